@@ -1,0 +1,65 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The file system that holds `location`, with the session's own settings and credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern, in name order."""
+        found = self._hadoop.globStatus(self._path(pattern)) or []
+        return sorted(found[i].getPath().toString() for i in range(len(found)))
+
+    def exists(self, pattern: str) -> bool:
+        """True if any path matches the pattern."""
+        return bool(self._hadoop.globStatus(self._path(pattern)))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
+    def modified_at(self, path: str) -> datetime:
+        millis = self._hadoop.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
+    def read_text(self, path: str) -> str:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = f"{path}.draft"
+        stream = self._hadoop.create(self._path(draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.rename(draft, path)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file a name that is not taken yet."""
+        if self._hadoop.exists(self._path(target)):
+            raise FileExistsError(target)
+        if not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not rename {source} to {target}")
+
+    def make_temporary_folder(self, path: str) -> None:
+        """Create a new folder that is removed again when the application ends."""
+        if self._hadoop.exists(self._path(path)):
+            raise FileExistsError(path)
+        self._hadoop.mkdirs(self._path(path))
+        self._hadoop.deleteOnExit(self._path(path))

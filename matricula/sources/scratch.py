@@ -1,0 +1,41 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import re
+import tempfile
+from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matricula.sources.filesystem import FileSystem
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="matricula-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder inside the shared one. It lasts until the application ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/matricula-{purpose}-{uuid4().hex}"
+    FileSystem(spark, folder).make_temporary_folder(folder)
+    return folder
+
+
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once and return them as a scratch Parquet table.
+
+    This cuts the lineage like a checkpoint. It also lets later steps read single columns, and gives
+    Spark a measured size when it decides whether to broadcast the rows.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(path)
