@@ -11,8 +11,7 @@ mask strikes out all unmatched letters, while each mask keeps at least about hal
 """
 
 import sys
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
@@ -29,92 +28,112 @@ TYPO_UNMATCHED = 2
 # Masks double with every digit. Beyond this many, the alphabet is dealt into sections instead:
 # one of them has no more than its share of the unmatched letters.
 _MOST_DIGITS = 8
+# With more sections than this, some have no letter at all, so such long texts simply all meet.
+_MOST_SECTIONS = 32
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Masks:
-    """A covering family of masks modulo `prime`. Those of fewer digits come first."""
-
-    def __init__(self, prime: int, digits: int):
-        self._prime = prime
-        self._places = prime ** np.arange(digits)
-        numbers = np.concatenate([np.arange(place, 2 * place) for place in self._places])
-        self._vectors = numbers[:, None] // self._places % prime
-        self._letters: dict[str, tuple[int, np.ndarray]] = {}
-
-    def _letter(self, letter: str) -> tuple[int, np.ndarray]:
-        """A letter's 64-bit hash, and which masks keep it."""
-        if letter not in self._letters:
-            code = int.from_bytes(blake2b(letter.encode(), digest_size=8).digest())
-            vector = (code >> 32) // self._places % self._prime
-            self._letters[letter] = code, self._vectors @ vector % self._prime != 0
-        return self._letters[letter]
-
-    def fingerprints(self, text: str, unmatched: int, sections: int = 1) -> np.ndarray:
-        """Hashes of which any text with at most `unmatched` unmatched characters shares one."""
-        masks = self._places[: unmatched // sections + 1].sum()
-        dealt: dict[int, list] = {}
-        for code, kept in map(self._letter, text):
-            dealt.setdefault(code % sections, []).append((code, kept))
-        found = [np.zeros(1, np.uint64)] if len(dealt) < sections else []
-        for letters in dealt.values():
-            codes = np.array([code for code, _ in letters], np.uint64)
-            kept = np.array([kept for _, kept in letters])[:, :masks]
-            powers = np.cumprod(np.full(len(letters) + 1, _HASH_BASE))
-            found.append(codes @ (powers[kept.cumsum(axis=0)] * kept))
-        return np.concatenate(found) + np.uint64(sections)
-
-    def letter_bits(self, text: str) -> int:
-        """63 bits of which every added or removed character flips exactly one."""
-        bits = 0
-        for letter, count in Counter(text).items():
-            code, _ = self._letter(letter)
-            for occurrence in range(count):
-                bits ^= 1 << (code + occurrence) % 63
-        return bits
-
-
 def typo_fingerprints(text: Column | str) -> Column:
     """A struct of `fingerprints`, one of which every text a typo away shares, and `letter_bits`.
 
     There are at most 31, and each keeps four fifths of the text, so few other texts share one.
     """
-    return _fingerprinted(
-        text, 5, TYPO_UNMATCHED + 1, lambda masks, word: masks.fingerprints(word, TYPO_UNMATCHED)
-    )
+    return _fingerprinted(text, typo_masks)
+
+
+def two_typo_fingerprints(text: Column | str) -> Column:
+    """Like `typo_fingerprints`, for two typos, and for more with `chance_of_meeting`."""
+    return _fingerprinted(text, two_typo_masks)
+
+
+def chance_of_meeting(unmatched_letters: str) -> str:
+    """SQL for the chance that two texts share one of their `two_typo_fingerprints`.
+
+    They do unless the vectors of their different unmatched letters span the whole space.
+    """
+    digits = range(2 * TYPO_UNMATCHED + 1)
+    return "1 - " + " * ".join(f"(1 - pow(2, {n} - {unmatched_letters}))" for n in digits)
 
 
 def cutoff_fingerprints(text: Column | str, cutoff: float) -> Column:
     """Like `typo_fingerprints`, for every text whose similarity to this one reaches `cutoff`."""
+    return _fingerprinted(text, lambda letters, length: cutoff_masks(letters, length, cutoff))
+
 
-    def most_unmatched(length: float) -> int:
-        return int(2 * length * (1 - cutoff) / cutoff + 1e-9)
+def typo_masks(letters: np.ndarray, length: int) -> np.ndarray:
+    """Which of the hashed `letters` (rows) each mask (columns) keeps, whatever the text's length."""
+    return _covering_masks(letters, prime=5, unmatched=TYPO_UNMATCHED)
 
-    def sections(length: float) -> int:
-        return 1 << (most_unmatched(length) // _MOST_DIGITS).bit_length()
 
-    def cover(masks: _Masks, word: str) -> np.ndarray:
-        # The shorter text of a pair sets the sections, so the longer one serves each choice.
-        fewest, most = sections(len(word) * cutoff / (2 - cutoff)), sections(len(word))
-        choices = [1 << power for power in range(fewest.bit_length() - 1, most.bit_length())]
-        unmatched = most_unmatched(len(word))
-        return np.concatenate([masks.fingerprints(word, unmatched, n) for n in choices])
+def two_typo_masks(letters: np.ndarray, length: int) -> np.ndarray:
+    return _covering_masks(letters, prime=2, unmatched=2 * TYPO_UNMATCHED)
 
-    return _fingerprinted(text, 2, _MOST_DIGITS, cover)
 
+def cutoff_masks(letters: np.ndarray, length: int, cutoff: float) -> np.ndarray:
+    """Like `typo_masks`, for all that a text of `length` can leave unmatched at `cutoff`."""
 
-def _fingerprinted(
-    text: Column | str, prime: int, digits: int, cover: Callable[[_Masks, str], np.ndarray]
-) -> Column:
+    def most_unmatched(matched: float) -> int:
+        return int(2 * matched * (1 - cutoff) / cutoff + 1e-9)
+
+    def halvings(matched: float) -> int:
+        return (most_unmatched(matched) // _MOST_DIGITS).bit_length()
+
+    # The shorter text of a pair sets the number of sections, so the longer one serves each choice.
+    families = []
+    for halved in range(halvings(length * cutoff / (2 - cutoff)), halvings(length) + 1):
+        sections = 2**halved
+        if sections > _MOST_SECTIONS:
+            families.append(np.zeros((len(letters), 1), bool))
+            continue
+        masks = _covering_masks(letters, prime=2, unmatched=most_unmatched(length) // sections)
+        families += [masks & (letters % sections == n)[:, None] for n in range(sections)]
+    return np.hstack(families)
+
+
+def _covering_masks(letters: np.ndarray, prime: int, unmatched: int) -> np.ndarray:
+    """The family for fewer unmatched characters is a subset of the family for more."""
+    places = prime ** np.arange(min(unmatched + 1, _MOST_DIGITS))
+    masks = np.concatenate([np.arange(place, 2 * place) for place in places])
+    letter_digits = (letters >> 32).astype(np.int64)[:, None] // places % prime
+    return letter_digits @ (masks[:, None] // places % prime).T % prime != 0
+
+
+def fingerprint_texts(
+    texts: pd.Series, masks_for: Callable[[np.ndarray, int], np.ndarray]
+) -> pd.DataFrame:
+    """Each text's distinct `fingerprints`, and its `letter_bits`.
+
+    Every added or removed character flips exactly one of those 63 bits, so the bits in which two
+    texts differ are a lower bound on their unmatched characters.
+    """
+    fingerprints = np.empty(len(texts), object)
+    letter_bits = np.zeros(len(texts), np.int64)
+    for length, rows in texts.groupby(texts.str.len()).indices.items():
+        points = np.frombuffer("".join(texts.iloc[rows]).encode("utf-32-le"), np.uint32)
+        alphabet, spelled = np.unique(points, return_inverse=True)
+        spelled = spelled.reshape(len(rows), length)
+        digests = b"".join(blake2b(chr(p).encode(), digest_size=8).digest() for p in alphabet)
+        letters = np.frombuffer(digests, "<u8")
+
+        # A polynomial hash of the kept letters, for all texts of this length and all masks at once.
+        kept = masks_for(letters, length)
+        factors, terms = np.where(kept, _HASH_BASE, 1), letters[:, None] * kept
+        hashes = np.zeros((len(rows), kept.shape[1]), np.uint64)
+        for letter in spelled.T:
+            hashes = hashes * factors[letter] + terms[letter]
+        for row, found in zip(rows, hashes.view(np.int64)):
+            fingerprints[row] = pd.unique(found)
+
+        in_order, places = np.sort(spelled), np.arange(length)
+        first_places = np.maximum.accumulate(places * (np.diff(in_order, prepend=-1) != 0), axis=1)
+        bits = ((letters % 63).astype(np.int64)[in_order] + places - first_places) % 63
+        letter_bits[rows] = np.bitwise_xor.reduce(1 << bits, axis=1)
+    return pd.DataFrame({"fingerprints": fingerprints, "letter_bits": letter_bits})
+
+
+def _fingerprinted(text: Column | str, masks_for: Callable[[np.ndarray, int], np.ndarray]) -> Column:
     @F.pandas_udf("fingerprints array<bigint>, letter_bits bigint")
-    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        masks = _Masks(prime, digits)
-        for words in batches:
-            yield pd.DataFrame(
-                {
-                    "fingerprints": [np.unique(cover(masks, w).view(np.int64)) for w in words],
-                    "letter_bits": [masks.letter_bits(w) for w in words],
-                }
-            )
+    def fingerprints(texts: pd.Series) -> pd.DataFrame:
+        return fingerprint_texts(texts, masks_for)
 
     return fingerprints(text)

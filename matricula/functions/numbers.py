@@ -2,13 +2,18 @@
 
 from collections.abc import Mapping
 
-from matricula.functions.text import if_matching, literal, strip, substitute
+from matricula.functions.text import literal, matches, strip, substitute
 
 # Spark's casts also accept '12d', 'NaN' and hexadecimal text, so a pattern goes first.
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMERAL = _MANTISSA + r"(?:[eE][+-]?[0-9]++)?"
 # Rescaling a decimal takes time in proportion to its exponent, so long ones never reach that cast.
-_MODERATE_NUMERAL = _MANTISSA + r"(?:[eE][+-]?0*[0-9]{1,4})?"
+# They make a number either too large or zero.
+_ZERO = r"[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)?"
+_NONZERO_NUMERAL = rf"(?!{_ZERO}\z){_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
+_VANISHING_NUMERAL = rf"{_ZERO}|{_MANTISSA}[eE]-[0-9]++"
+# The usual case, which is cast as it stands.
+_PLAIN_DIGITS = "[0-9]{1,9}"
 
 # The words that flags are written with, in lower case.
 YES_NO = {"да": True, "yes": True, "1": True, "нет": False, "no": False, "0": False}
@@ -17,13 +22,14 @@ YES_NO_TRUE_FALSE = {**YES_NO, "true": True, "false": False}
 
 def numeral(text: str) -> str:
     """The double that ASCII digits with optional sign, point and exponent stand for, else null."""
-    return f"try_cast({if_matching(text, _NUMERAL)} AS DOUBLE)"
+    return f"CASE WHEN {matches(text, _NUMERAL)} THEN double({text}) END"
 
 
 def whole_number(cell: str) -> str:
     """An integer if the cell is a numeral without a fraction: '3.0' is 3, '2.5' and '3,0' null."""
     value = numeral(strip(cell))
-    return f"CASE WHEN {value} % 1 = 0 THEN try_cast({value} AS INT) END"
+    return f"""CASE WHEN {matches(cell, _PLAIN_DIGITS)} THEN int({cell})
+        WHEN {value} % 1 = 0 THEN try_cast({value} AS INT) END"""
 
 
 def truncated_number(cell: str) -> str:
@@ -33,13 +39,13 @@ def truncated_number(cell: str) -> str:
 
 def spaced_decimal(cell: str, precision: int, scale: int) -> str:
     """A decimal from text like '245 000,50'. Only ordinary spaces may separate the digits."""
-    return _decimal(_without_spaces(cell), precision, scale)
+    return _decimal(cell, _without_spaces(cell), precision, scale)
 
 
 def loosely_spaced_decimal(cell: str, precision: int, scale: int) -> str:
     """Like `spaced_decimal`, but any white space may separate the digits."""
     packed = substitute(cell, r"(?U)\s")
-    return _decimal(f"replace({packed}, ',', '.')", precision, scale)
+    return _decimal(cell, f"replace({packed}, ',', '.')", precision, scale)
 
 
 def flag(cell: str, words: Mapping[str, bool]) -> str:
@@ -52,9 +58,9 @@ def _without_spaces(cell: str) -> str:
     return f"replace(replace({strip(cell)}, ' ', ''), ',', '.')"
 
 
-def _decimal(text: str, precision: int, scale: int) -> str:
-    """Round a numeral half away from zero, without a detour through binary floating point."""
+def _decimal(cell: str, text: str, precision: int, scale: int) -> str:
+    """Round the tidied `text` of a cell half away from zero, without going through a double."""
     target = f"DECIMAL({precision}, {scale})"
-    exact = f"try_cast({if_matching(text, _MODERATE_NUMERAL)} AS {target})"
-    vanishing = f"CASE WHEN {numeral(text)} = 0 THEN CAST(0 AS {target}) END"
-    return f"coalesce({exact}, {vanishing})"
+    return f"""CASE WHEN {matches(cell, _PLAIN_DIGITS)} THEN try_cast({cell} AS {target})
+        WHEN {matches(text, _NONZERO_NUMERAL)} THEN try_cast({text} AS {target})
+        WHEN {matches(text, _VANISHING_NUMERAL)} THEN CAST(0 AS {target}) END"""

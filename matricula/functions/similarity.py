@@ -24,14 +24,20 @@ def ratio(candidate: str, value: str) -> float:
     return SequenceMatcher(None, candidate, value, autojunk=False).ratio()
 
 
-def similarity(candidate: Column | str, value: Column | str) -> Column:
-    """`ratio` of two non-null text columns."""
+def comparison(candidate: Column | str, value: Column | str) -> Column:
+    """A struct of two texts' `similarity` and the number of their different `unmatched_letters`."""
 
-    @F.pandas_udf("double")
-    def gestalt_ratio(candidates: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series(map(ratio, candidates, values), dtype="float64")
+    def compare(a: str, b: str) -> tuple[float, int]:
+        matcher = SequenceMatcher(None, a, b, autojunk=False)
+        edits = [a[i:j] + b[k:m] for kind, i, j, k, m in matcher.get_opcodes() if kind != "equal"]
+        return matcher.ratio(), len(set("".join(edits)))
 
-    return gestalt_ratio(candidate, value)
+    @F.pandas_udf("similarity double, unmatched_letters int")
+    def compared(candidates: pd.Series, values: pd.Series) -> pd.DataFrame:
+        rows = map(compare, candidates, values)
+        return pd.DataFrame(rows, columns=["similarity", "unmatched_letters"])
+
+    return compared(candidate, value)
 
 
 def closest_term(value: Column | str, vocabulary: Sequence[str]) -> Column:

@@ -9,6 +9,10 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 
 # What a wrong decoding leaves behind: the replacement character and private-use characters.
 _DECODING_DEBRIS = r"[\x{FFFD}\p{Co}]"
+# Most cells need no cleaning: they are in a European alphabet, and start and end with a visible
+# character. Checking for that takes a third of the time that cleaning does.
+_VISIBLE = r"[!-~\xA1-\x{52F}]"
+_TIDY = rf"{_VISIBLE}[ -\x{{52F}}]*+(?<={_VISIBLE})"
 
 
 def literal(text: str) -> str:
@@ -55,7 +59,8 @@ def scrubbed_text(cell: str, limit: int | None = None) -> str:
 
     The steps run once and in that order, so the result can be empty or end in a space.
     """
-    text = substitute(f"nullif({strip(cell)}, '')", _DECODING_DEBRIS)
+    text = f"""CASE WHEN {matches(cell, _TIDY)} THEN {cell}
+        WHEN {strip(cell)} != '' THEN {substitute(strip(cell), _DECODING_DEBRIS)} END"""
     return text if limit is None else f"substring({text}, 1, {limit})"
 
 

@@ -1,122 +1,168 @@
-"""Exact similarity joins over spellings.
+"""Similarity joins over spellings.
 
 Texts meet in an equi-join on fingerprints that similar texts are certain to share. Cheap bounds in
-the JVM discard most of what meets, and only the rest is scored in Python. No pair that reaches the
-cutoff is missed, and no candidate list is capped.
+the JVM discard most of what meets, and only the rest is scored in Python. No candidate list is
+capped, and unless a lower recall is asked for, no pair that reaches the cutoff is missed.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matricula.functions.fingerprints import TYPO_UNMATCHED, cutoff_fingerprints, typo_fingerprints
-from matricula.functions.similarity import best_candidates, similarity
-from matricula.operators.joins import TILE_ROWS, join_in_tiles, lookup, with_key_not_in
+from matricula.functions.fingerprints import (
+    TYPO_UNMATCHED,
+    chance_of_meeting,
+    cutoff_fingerprints,
+    two_typo_fingerprints,
+    typo_fingerprints,
+)
+from matricula.functions.similarity import best_candidates, comparison
+from matricula.operators.dedup import stack
+from matricula.operators.joins import TILE_ROWS, join_in_tiles, lookup, with_key_in
 from matricula.sources.scratch import materialize
 
 # Spellings are few and short, but costly, so they are spread by their number, not by their bytes.
 _FEWEST_PER_TASK = 250
 _MOST_PER_TASK = 20_000
 
+_ROLES = ("is_value", "is_candidate")
+
+
+def _allowance(cutoff: float) -> str:
+    """SQL for the characters that a pair of a `total` length may leave unmatched at `cutoff`."""
+    return f"int(total * {1 - cutoff}D + 1e-9)"
+
 
 @dataclass(frozen=True)
-class _Spellings:
-    """A written table of distinct (field, text) rows, each with a unique id."""
+class _Search:
+    """A search among distinct (field, text) rows that have been written with a unique id each.
+
+    The rows marked `is_value` look for partners among those of their field marked `is_candidate`.
+    """
 
     rows: DataFrame
     count: int
     tile_rows: int
 
     @classmethod
-    def store(cls, texts: DataFrame, tile_rows: int) -> "_Spellings":
+    def among(cls, texts: DataFrame, tile_rows: int) -> "_Search":
+        """Texts without the two marks are both values and candidates."""
         rows = materialize(texts.withColumn("id", F.monotonically_increasing_id()), "spellings")
+        if "is_value" not in rows.columns:
+            rows = rows.selectExpr("*", "true AS is_value", "true AS is_candidate")
         return cls(rows, rows.count(), tile_rows)
 
-    @property
-    def fit_one_tile(self) -> bool:
-        return self.count <= self.tile_rows
-
     @property
     def tasks(self) -> int:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores, ceil(self.count / _FEWEST_PER_TASK))
         return max(1, worthwhile, ceil(self.count / _MOST_PER_TASK))
 
-    def pairs(
-        self,
-        values: DataFrame,
-        candidates: DataFrame,
-        fingerprinted: Column,
-        most_unmatched: Callable[[str], str],
-    ) -> DataFrame:
-        """Pairs that may be close enough: (id, text, other_id, other_text, ceiling).
-
-        `most_unmatched` gives, as SQL, the characters that a pair of a given total length may
-        leave unmatched. `ceiling` is a similarity that the pair cannot exceed.
+    def closest(self, cutoff: float) -> DataFrame:
+        """The values with their `closest` candidate and its `similarity`, null below the cutoff.
+
+        The misspellings of a name are all within the cutoff of each other, so searching at the
+        cutoff grows with the square of their number. But the more there are, the more of them have
+        a neighbour just one typo away. A narrow search settles those, and only the rest go on.
+        """
+        if self.count <= self.tile_rows:
+            best = self._best_within(cutoff)
+        else:
+            near = self._best_of(self._pairs(typo_fingerprints("text"), str(TYPO_UNMATCHED)))
+            unbeatable = f"2 * length(text) / (2 * length(text) + {TYPO_UNMATCHED + 1})"
+            certain = lookup(near, self.rows, ["id"]).where(f"similarity > {unbeatable}")
+            settled = materialize(certain.select(*near.columns), "settled")
+            still_open = F.expr("is_value AND closest IS NULL")
+            rest = lookup(self.rows, settled, ["id"]).withColumn("is_value", still_open)
+            best = settled.union(replace(self, rows=rest)._best_within(cutoff))
+        return lookup(self.rows.where("is_value"), best.where(F.col("similarity") >= cutoff), ["id"])
+
+    def alike(self, cutoff: float, recall: float) -> DataFrame:
+        """The (text, other_text, similarity) pairs that reach `cutoff`, or the share `recall`.
+
+        Searching for two typos takes a sixth of the fingerprints that the cutoff does, and finds
+        each more distant pair with a known chance. Weighting the pairs found by those chances
+        estimates how many there are. If too many are missing, the exact search is run after all.
         """
+        if recall < 1 and self.count > self.tile_rows:
+            found = self._scored(two_typo_fingerprints("text"), cutoff)
+            estimate = f"count(*) / sum(1 / ({chance_of_meeting('unmatched_letters')}))"
+            if found.selectExpr(f"coalesce({estimate}, 0)").first()[0] >= recall:
+                return found.drop("unmatched_letters")
+        return self._scored(cutoff_fingerprints("text", cutoff), cutoff).drop("unmatched_letters")
+
+    def _scored(self, fingerprinted: Column, cutoff: float) -> DataFrame:
+        pairs = self._pairs(fingerprinted, _allowance(cutoff))
+        compared = pairs.repartition(self.tasks, "id", "other_id").select(
+            "text", "other_text", comparison("text", "other_text").alias("result")
+        )
+        scored = materialize(compared.select("text", "other_text", "result.*"), "scored")
+        return scored.where(F.col("similarity") >= cutoff)
 
-        def keyed(side: DataFrame) -> DataFrame:
-            described = side.repartition(self.tasks, "id").withColumn("_print", fingerprinted)
-            # The plain explode would make Spark evaluate the UDF again to filter out empty arrays.
-            exploded = described.select("*", F.explode_outer("_print.fingerprints").alias("_one"))
-            return exploded.selectExpr(
-                "xxhash64(field, _one) AS key",
-                "id",
-                "length(text) AS length",
-                "_print.letter_bits AS bits",
-            )
+    def _best_within(self, cutoff: float) -> DataFrame:
+        return self._best_of(self._pairs(cutoff_fingerprints("text", cutoff), _allowance(cutoff)))
 
-        left = keyed(values)
-        right = keyed(candidates).toDF("key", "other_id", "other_length", "other_bits")
-        if self.fit_one_tile:
-            met = left.join(right.hint("shuffle_hash"), "key").where("id != other_id")
-        else:
-            met = join_in_tiles(left, right, "key", ("id", "other_id"), self.tile_rows)
+    def _pairs(self, fingerprinted: Column, most_unmatched: str) -> DataFrame:
+        """Pairs that meet and may be close enough: (id, text, other_id, other_text, ceiling).
 
+        `most_unmatched` is SQL over the `total` length of a pair, and `ceiling` is a similarity
+        that the pair cannot exceed.
+        """
         plausible = (
-            met.selectExpr(
+            self._meetings(fingerprinted)
+            .selectExpr(
                 "id",
                 "other_id",
                 "length + other_length AS total",
                 "bit_count(bits ^ other_bits) AS unmatched",
             )
-            .where(f"unmatched <= {most_unmatched('total')}")
+            .where(f"id != other_id AND unmatched <= {most_unmatched}")
             .distinct()
         )
         texts = self.rows.select("id", "text")
         spelled = lookup(plausible, texts, ["id"])
         spelled = lookup(spelled, texts.toDF("other_id", "other_text"), ["other_id"])
         # Matched characters form a common subsequence, so the edit distance is a bound as well.
-        edits = f"levenshtein(text, other_text, {most_unmatched('total')}) AS edits"
-        return (
-            spelled.selectExpr("*", edits)
-            .where("edits >= 0")
+        edits = f"levenshtein(text, other_text, {most_unmatched}) AS edits"
+        ceiling = "(total - greatest(unmatched, edits)) / total AS ceiling"
+        within = spelled.selectExpr("*", edits).where("edits >= 0")
+        return within.selectExpr("id", "text", "other_id", "other_text", ceiling)
+
+    def _meetings(self, fingerprinted: Column) -> DataFrame:
+        """A row for each fingerprint that a value shares with a candidate."""
+        small = self.count <= self.tile_rows
+        described = self.rows.repartition(self.tasks, "id").select(
+            *_ROLES, "id", "field", F.length("text").alias("length"), fingerprinted.alias("found")
+        )
+        # Where Spark can infer a null check on a UDF's result, it runs the UDF again just for that.
+        # The outer explode and the coalesce leave nothing to infer.
+        keyed = (
+            (described if small else materialize(described, "fingerprints"))
+            .withColumn("one", F.explode_outer("found.fingerprints"))
             .selectExpr(
+                *_ROLES,
+                "xxhash64(field, one) AS key",
                 "id",
-                "text",
-                "other_id",
-                "other_text",
-                "(total - greatest(unmatched, edits)) / total AS ceiling",
+                "length",
+                "coalesce(found.letter_bits, 0) AS bits",
             )
         )
-
-    def pairs_within(self, values: DataFrame, candidates: DataFrame, cutoff: float) -> DataFrame:
-        return self.pairs(
-            values,
-            candidates,
-            cutoff_fingerprints("text", cutoff),
-            lambda total: f"CAST({total} * {1 - cutoff}D + 1e-9 AS INT)",
-        )
-
-    def pairs_a_typo_apart(self, values: DataFrame, candidates: DataFrame) -> DataFrame:
-        return self.pairs(
-            values, candidates, typo_fingerprints("text"), lambda _: str(TYPO_UNMATCHED)
-        )
-
-    def best_of(self, pairs: DataFrame) -> DataFrame:
+        if not small:
+            # Most fingerprints belong to one text only, and need not be shuffled again.
+            holders = keyed.groupBy("key").agg(F.expr("count(*) > 1 AND any(is_value) AS shared"))
+            shared = holders.where("shared").hint("shuffle_hash")
+            keyed = materialize(with_key_in(keyed, shared, ["key"]), "shared")
+
+        values = keyed.where("is_value").drop(*_ROLES)
+        candidates = keyed.where("is_candidate").drop(*_ROLES)
+        candidates = candidates.toDF("key", "other_id", "other_length", "other_bits")
+        if small:
+            return values.join(candidates.hint("shuffle_hash"), "key")
+        return join_in_tiles(values, candidates, ["key"], self.tile_rows)
+
+    def _best_of(self, pairs: DataFrame) -> DataFrame:
         """Each value's (id, similarity, closest). Its candidates stream by in batches."""
         return (
             pairs.drop("other_id")
@@ -125,40 +171,19 @@ class _Spellings:
             .mapInPandas(best_candidates, "id bigint, similarity double, closest string")
         )
 
-    def closest(self, values: DataFrame, candidates: DataFrame, cutoff: float) -> DataFrame:
-        """`values` with their `closest` candidate and its `similarity`, null below the cutoff.
-
-        The misspellings of a name are all within the cutoff of each other, so searching at the
-        cutoff grows with the square of their number. But the more there are, the more of them have
-        a neighbour just one typo away. A narrow search settles those, and only the rest go on.
-        """
-        if self.fit_one_tile:
-            best = self.best_of(self.pairs_within(values, candidates, cutoff))
-        else:
-            near = self.best_of(self.pairs_a_typo_apart(values, candidates))
-            beyond = f"2 * length(text) / (2 * length(text) + {TYPO_UNMATCHED + 1})"
-            certain = lookup(near, values, ["id"]).where(f"similarity > {beyond}")
-            settled = materialize(certain.select(*near.columns), "settled")
-            rest = with_key_not_in(values, settled, ["id"])
-            best = settled.union(self.best_of(self.pairs_within(rest, candidates, cutoff)))
-        return lookup(values, best.where(F.col("similarity") >= cutoff), ["id"]).drop("id")
-
 
 def closest_matches(
     values: DataFrame, candidates: DataFrame, cutoff: float, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Match one column of texts to another: (text, similarity, closest) per distinct value.
 
-    Ties go to the greater candidate. Without a candidate that reaches `cutoff`, both are null.
+    A text is not its own match, and ties go to the greater candidate. Without a candidate that
+    reaches `cutoff`, the last two columns are null.
     """
-
-    def texts(side: DataFrame, is_value: bool) -> DataFrame:
-        distinct = side.toDF("text").dropna().distinct()
-        return distinct.withColumns({"field": F.lit(""), "is_value": F.lit(is_value)})
-
-    spellings = _Spellings.store(texts(values, True).union(texts(candidates, False)), tile_rows)
-    sides = spellings.rows.where("is_value"), spellings.rows.where("NOT is_value")
-    return spellings.closest(*sides, cutoff).select("text", "similarity", "closest")
+    sides = stack([values.toDF("text"), candidates.toDF("text")], rank_column="side").dropna()
+    roles = ["any(side = 0) AS is_value", "any(side = 1) AS is_candidate", "'' AS field"]
+    search = _Search.among(sides.groupBy("text").agg(*map(F.expr, roles)), tile_rows)
+    return search.closest(cutoff).select("text", "similarity", "closest")
 
 
 def spelling_map(uses: DataFrame, cutoff: float, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -167,10 +192,9 @@ def spelling_map(uses: DataFrame, cutoff: float, tile_rows: int = TILE_ROWS) ->
     A value adopts its single closest other value of the field, and only if that is used strictly
     more often. There is one hop, and no second choice.
     """
-    spellings = _Spellings.store(uses.withColumnRenamed("value", "text"), tile_rows)
-    matched = spellings.closest(spellings.rows, spellings.rows, cutoff)
-    rivals = spellings.rows.selectExpr("field", "text AS closest", "uses AS closest_uses")
-    return lookup(matched, rivals, ["field", "closest"]).selectExpr(
+    search = _Search.among(uses.withColumnRenamed("value", "text"), tile_rows)
+    rivals = search.rows.selectExpr("field", "text AS closest", "uses AS closest_uses")
+    return lookup(search.closest(cutoff), rivals, ["field", "closest"]).selectExpr(
         "field",
         "text AS value",
         "uses",
@@ -189,27 +213,22 @@ def respell(rows: DataFrame, spellings: DataFrame, *fields: str) -> DataFrame:
     return rows
 
 
-def similar_records(records: DataFrame, cutoff: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+def similar_records(
+    records: DataFrame, cutoff: float, recall: float = 1.0, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Pairs of (code, text) records whose texts reach `cutoff`, the smaller code first.
 
-    Returns (code_a, code_b, text_a, text_b, similarity), with `text_a` as the candidate. The
-    search runs over distinct texts, so a common text costs no more than a rare one.
+    Returns (code_a, code_b, text_a, text_b, similarity), with `text_a` as the candidate. All pairs
+    of equal texts are returned, and at least about the share `recall` of the others. The search
+    runs over distinct texts, so a common text costs no more than a rare one.
     """
     records = materialize(records.toDF("code", "text").dropna(), "records")
     counted = records.groupBy("text").agg(F.count("*").alias("holders"), F.lit("").alias("field"))
-    spellings = _Spellings.store(counted, tile_rows)
-
-    near = spellings.pairs_within(spellings.rows, spellings.rows, cutoff)
-    scored = near.repartition(spellings.tasks, "id", "other_id").select(
-        "text", "other_text", similarity("text", "other_text").alias("similarity")
-    )
-    shared = spellings.rows.where("holders > 1").selectExpr("text", "text", "1D")
-    alike = materialize(scored.union(shared).toDF("text_a", "text_b", "similarity"), "alike")
-
-    reaching = alike.where(F.col("similarity") >= cutoff)
-    firsts = lookup(records.toDF("code_a", "text_a"), reaching, ["text_a"], "inner")
-    seconds = records.toDF("code_b", "text_b")
-    pairs = join_in_tiles(firsts, seconds, "text_b", ("code_a", "code_b"), tile_rows)
-    return pairs.where("code_a < code_b").select(
-        "code_a", "code_b", "text_a", "text_b", "similarity"
-    )
+    search = _Search.among(counted, tile_rows)
+    same = search.rows.where("holders > 1").selectExpr("text", "text", "1D")
+    alike = search.alike(cutoff, recall).union(same).toDF("text_a", "text_b", "similarity")
+
+    firsts = lookup(records.toDF("code_a", "text_a"), alike, ["text_a"], "inner")
+    seconds = with_key_in(records.toDF("code_b", "text_b"), alike, ["text_b"])
+    pairs = join_in_tiles(firsts, seconds, ["text_b"], tile_rows).where("code_a < code_b")
+    return pairs.select("code_a", "code_b", "text_a", "text_b", "similarity")

@@ -37,46 +37,38 @@ def with_key_not_in(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> Da
 
 
 def join_in_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    ids: tuple[str, str],
-    tile_rows: int = TILE_ROWS,
+    left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """A many-to-many join in which no task sees much more than `tile_rows` of a key from each side.
+    """An inner many-to-many join in which a task sees about `tile_rows` of a key from each side.
 
     The work of such a join grows with its output, which adaptive execution cannot see. Here a
-    crowded key is cut into a grid of tiles by hashing each side's id column, and every row goes to
-    its strip of the grid. A row is not paired with one of the same id; no other pair is lost.
+    crowded key is cut into a grid of tiles, and every row goes to one strip of the grid, picked by
+    its hash. Each pair meets in exactly one tile.
     """
-    left_id, right_id = ids
-    members = left.select(key, F.col(left_id).alias("_id"), F.lit(True).alias("_left")).union(
-        right.select(key, right_id, F.lit(False))
-    )
+    sides = left.select(*key, F.lit(True).alias("_left")).union(right.select(*key, F.lit(False)))
     grids = (
-        members.groupBy(key)
+        sides.groupBy(*key)
         .agg(
-            F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _height"),
-            F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _width"),
-            F.expr("min(_id) < max(_id) AS _shared"),
+            F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _rows"),
+            F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _columns"),
         )
-        .where("_shared AND _height > 0 AND _width > 0")
+        .where("_rows * _columns > 1")
     )
 
     def strips(side: DataFrame, placed: str, spanned: str) -> DataFrame:
-        gridded = lookup(side, grids.hint("shuffle_hash"), [key], "inner")
-        return gridded.selectExpr(*map(quoted, side.columns), placed, spanned)
+        columns = [quoted(column) for column in side.columns]
+        return lookup(side, grids, key).selectExpr(
+            *columns,
+            f"pmod(xxhash64({', '.join(columns)}), coalesce({placed}s, 1)) AS {placed}",
+            f"explode(sequence(0, coalesce({spanned}s, 1) - 1)) AS {spanned}",
+        )
 
-    across = strips(
-        left,
-        f"pmod(xxhash64({quoted(left_id)}), _height) AS _row",
-        "explode(sequence(0, _width - 1)) AS _column",
-    )
-    down = strips(
-        right,
-        f"pmod(xxhash64({quoted(right_id)}), _width) AS _column",
-        "explode(sequence(0, _height - 1)) AS _row",
+    # A fixed number of tasks, since tiles are small in bytes and would be merged into few. And no
+    # broadcast, since Spark's size estimates ignore the rows that explode adds.
+    spark, tile = left.sparkSession, [*key, "_row", "_column"]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    across, down = (
+        side.withColumn("_tile", F.struct(*tile)).repartition(tasks, "_tile")
+        for side in (strips(left, "_row", "_column"), strips(right, "_column", "_row"))
     )
-    # Spark's size estimates ignore what explode adds, so they must not lead to a broadcast.
-    pairs = across.join(down.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
-    return pairs.where(F.col(left_id) != F.col(right_id))
+    return across.join(down.drop(*tile).hint("merge"), "_tile").drop("_tile", "_row", "_column")

@@ -37,8 +37,9 @@ def upsert(
     `lasting` columns keep their stored value. The batch has one row per key and day, so with a
     column as `day` it can hold many loads, and a key's group is never larger than their number.
     """
-    day = F.lit(day)
-    offered = batch.withColumns({"created_on": day, "updated_on": day})
+    offered = batch.withColumns({"created_on": F.lit(day), "updated_on": F.lit(day)})
+    if stored is None and isinstance(day, date):
+        return offered
     both = stack([offered] if stored is None else [stored, offered], rank_column="_source")
     in_turn = Window.partitionBy(*key).orderBy("_source", "updated_on")
     carried = {column: F.first(column).over(in_turn) for column in ("created_on", *lasting)}
@@ -50,8 +51,5 @@ def merge_dimension(
     stored: DataFrame | None, batch: DataFrame, key: Sequence[str], id_column: str, day: date
 ) -> DataFrame:
     """An `upsert` in which stored members keep their id and new ones get unused ids."""
-    if stored is None:
-        merged = batch.withColumns({"created_on": F.lit(day), "updated_on": F.lit(day)})
-    else:
-        merged = upsert(stored, batch, key, day, lasting=[id_column])
+    merged = upsert(stored, batch, key, day, lasting=[id_column])
     return with_ids(merged, id_column, key, after=highest_id(stored, id_column))

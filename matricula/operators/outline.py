@@ -45,4 +45,4 @@ def with_subtotals(lines: DataFrame, measures: Sequence[str], report: str) -> Da
             ELSE {measure} END, 0) AS {measure}"""
 
     columns = [rolled_up(quoted(c)) if c in measures else quoted(c) for c in lines.columns]
-    return lines.repartition(report).selectExpr(*columns)
+    return lines.selectExpr(*columns)

@@ -7,7 +7,7 @@ from matricula.functions.identifiers import displayed_application_number, person
 from matricula.functions.text import literals
 from matricula.operators.dedup import stack
 from matricula.operators.history import VALIDITY, open_versions
-from matricula.operators.joins import lookup
+from matricula.operators.joins import join_in_tiles, lookup
 from matricula.operators.pivot import pack_by_position, unpack_positions
 from matricula.plans.bachelor.dimensions import PROGRAM_KEY
 from matricula.plans.bachelor.typed import Records
@@ -191,9 +191,10 @@ def enriched_students(facts: Records, applicants: DataFrame) -> DataFrame:
         .selectExpr(*_CHOICE_KEY, f"{displayed_application_number('app_id')} AS id_application")
     )
     contracts = open_versions(facts.contracts).drop("full_name", "uniq_code", "id_application")
+    matched = join_in_tiles(contracts.select(*_CHOICE_KEY, "dogovor"), applied, _CHOICE_KEY)
     contracts = lookup(contracts, people, ["code_applicant"])
     contracts = lookup(contracts, _packed_choices(facts, applicants), ["person"])
-    students = lookup(contracts, applied, _CHOICE_KEY).select(
+    students = lookup(contracts, matched.drop(*_CHOICE_KEY), ["dogovor"]).select(
         "dogovor",
         "contract_date",
         "full_name",

@@ -135,10 +135,10 @@ def with_daily_change(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def store_snapshots(warehouse: Warehouse, snapshots: DataFrame, days: Sequence[date]) -> None:
-    """Replace the stored reports of `days`, and leave those of other days alone."""
+def store_snapshots(warehouse: Warehouse, snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Replace the stored reports of `days`, leave other days alone, and return the new rows."""
     replaced = warehouse.spark.sql(f"SELECT explode({day_list(days)}) AS report_date")
-    warehouse.table(REPORT_TABLE).upsert(
+    return warehouse.table(REPORT_TABLE).upsert(
         snapshots, ["report_date"], clearing=replaced, partition_by=["report_date"]
     )
 
@@ -161,7 +161,6 @@ def write_daily_report(
         snapshots = stack([snapshots, stored.where(F.col("report_date") == before)])
 
     report = with_daily_change(snapshots).where(F.col("report_date") == day)
-    store_snapshots(warehouse, report, [day])
-    written = read_snapshot(warehouse, day).count()
+    written = store_snapshots(warehouse, report, [day]).count()
     log.info("%s: %d rows for %s", REPORT_TABLE, written, day)
     return written

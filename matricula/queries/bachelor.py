@@ -1,6 +1,7 @@
 """Bachelor admissions: typed tables, spellings, dimensions, histories and marts."""
 
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from matricula.plans.star import Fact
 from matricula.plans.typed import TypedTable
 from matricula.queries.season import ALL_LOADS, FIRST_HALF, MID_SEASON, SEASON_END, SECOND_HALF
 from matricula.session import side_by_side
+from matricula.sources.scratch import materialize
 from matricula.sources.warehouse import Warehouse
 
 
@@ -23,13 +25,15 @@ class _Season:
     """A data folder's bachelor exports, loaded at once through append-only staging."""
 
     def __init__(self, spark: SparkSession, data_dir: str, loads: str = ALL_LOADS):
-        self._spark = spark
+        self.warehouse = Warehouse.temporary(spark)
         raw = (table.export.read(spark, data_dir).where(loads) for table in typed.RECORD_TABLES)
         self.records = Records(*map(TypedTable.current, typed.RECORD_TABLES, raw))
 
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        return Warehouse.temporary(self._spark)
+    def typed_once(self) -> Self:
+        """Write the typed rows out first. That pays for a query that reads them many times over."""
+        writes = (partial(materialize, rows, "typed") for rows in self.records)
+        self.records = Records(*side_by_side(self.warehouse.spark, writes))
+        return self
 
     @cached_property
     def spellings(self) -> DataFrame:
@@ -58,6 +62,10 @@ class _Season:
     def store_programs(self) -> DataFrame:
         return dimensions.PROGRAMS.load(self.warehouse, self.programs, SEASON_END)
 
+    def facts_and_applicants(self) -> tuple[Records, DataFrame]:
+        """The applicants are stored while the spellings for the facts are being worked out."""
+        return tuple(side_by_side(self.warehouse.spark, [lambda: self.facts, self.store_applicants]))
+
 
 def _typed(spark: SparkSession, data_dir: str, table: TypedTable) -> DataFrame:
     return table.rebuild(Warehouse.temporary(spark), table.export.read(spark, data_dir))
@@ -135,7 +143,7 @@ def applicant_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the three stored facts, with the dimension ids that they point at."""
-    season = _Season(spark, data_dir)
+    season = _Season(spark, data_dir).typed_once()
     warehouse = season.warehouse
     applicants, programs = side_by_side(spark, [season.store_applicants, season.store_programs])
     facts.open_facts(warehouse, season.respelled, applicants, programs, SEASON_END)
@@ -167,11 +175,11 @@ def score_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every contract by status and total, with its applicant and program."""
     season = _Season(spark, data_dir)
-    history, spellings = side_by_side(
-        spark,
-        [lambda: _history(spark, data_dir, typed.CONTRACTS, facts.CONTRACTS), lambda: season.spellings],
+    versions = partial(_history, spark, data_dir, typed.CONTRACTS, facts.CONTRACTS)
+    history, spellings, applicants = side_by_side(
+        spark, [versions, lambda: season.spellings, season.store_applicants]
     )
-    return marts.contract_history(respell(history, spellings, "program"), season.applicants)
+    return marts.contract_history(respell(history, spellings, "program"), applicants)
 
 
 def version_change_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,20 +194,20 @@ def version_change_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current applications with their applicant and respelled program."""
-    season = _Season(spark, data_dir)
-    return marts.application_view(season.facts.applications, season.applicants)
+    current, applicants = _Season(spark, data_dir).facts_and_applicants()
+    return marts.application_view(current.applications, applicants)
 
 
 def contract_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current contracts with their applicant, respelled program, status and total."""
-    season = _Season(spark, data_dir)
-    return marts.contract_view(season.facts.contracts, season.applicants)
+    current, applicants = _Season(spark, data_dir).facts_and_applicants()
+    return marts.contract_view(current.contracts, applicants)
 
 
 def score_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current exam results with their applicant and respelled program."""
-    season = _Season(spark, data_dir)
-    return marts.score_view(season.facts.scores, season.applicants)
+    current, applicants = _Season(spark, data_dir).facts_and_applicants()
+    return marts.score_view(current.scores, applicants)
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,14 +228,12 @@ def admission_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's first twenty choices side by side, with their points and payment status."""
-    season = _Season(spark, data_dir)
-    return marts.ranked_choices(season.facts, season.applicants)
+    return marts.ranked_choices(*_Season(spark, data_dir).facts_and_applicants())
 
 
 def enriched_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student mart: each contract beside its applicant's twenty ranked choices."""
-    season = _Season(spark, data_dir)
-    return marts.enriched_students(season.facts, season.applicants)
+    return marts.enriched_students(*_Season(spark, data_dir).typed_once().facts_and_applicants())
 
 
 def applicant_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

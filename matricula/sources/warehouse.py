@@ -26,9 +26,11 @@ from matricula.sources.scratch import scratch_folder
 
 _SCHEMA_FILE = "_schema.json"
 _REMOVED = "_removed"
-# Readers apply upserts with a join. Past either limit, the next upsert rewrites the table instead.
+# Readers apply upserts with a join. They are folded into the table when there are many, or when
+# they are too large to broadcast and a good share of the table.
 _MOST_UPSERTS = 8
-_LARGEST_UPSERT_SHARE = 0.25
+_SMALL_UPSERT_BYTES = 32 * 2**20
+_LARGEST_UPSERT_SHARE = 0.1
 
 
 class _Part(NamedTuple):
@@ -93,22 +95,24 @@ class Table:
         *,
         clearing: DataFrame | None = None,
         partition_by: Sequence[str] = (),
-    ) -> None:
-        """Put `rows` in the place of all stored rows with the same key, writing only `rows`.
+    ) -> DataFrame:
+        """Put `rows` in the place of all stored rows with the same key, and return them as stored.
 
-        Keys in `clearing` lose their stored rows too, even if `rows` has nothing for them.
+        Only `rows` are written. Keys in `clearing` lose their stored rows too, even if `rows` has
+        nothing for them.
         """
         parts = self._parts()
         if not parts:
-            self.replace(rows, partition_by)
-            return
+            return self.replace(rows, partition_by)
+        if parts[-1].key not in ([], list(key)):
+            self.replace(self.read(), partition_by)
         if clearing is not None:
             markers = clearing.select(*key, F.lit(True).alias(_REMOVED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        if self._due_for_rewrite(parts, list(key)):
-            self.replace(_without_removed(replace_by_key(self.read(), rows, key)), partition_by)
-        else:
-            self._write(rows, ".".join(["upsert", *key]), partition_by)
+        written = self._write(rows, ".".join(["upsert", *key]), partition_by)
+        if self._due_for_folding():
+            self.replace(self.read(), partition_by)
+        return _without_removed(written)
 
     def superseded(self) -> list[str]:
         """Folders from before the last replacement. Retention may remove them once reads end."""
@@ -126,14 +130,14 @@ class Table:
         replaced = [i for i, part in enumerate(parts) if part.mode == "replace"]
         return parts[max(replaced, default=0) :]
 
-    def _due_for_rewrite(self, parts: list[_Part], key: list[str]) -> bool:
-        upserts = [part for part in parts if part.mode == "upsert"]
-        if not upserts:
-            return False
-        if len(upserts) >= _MOST_UPSERTS or upserts[-1].key != key:
+    def _due_for_folding(self) -> bool:
+        parts = self._parts()
+        upserts = [self._files.size(part.path) for part in parts if part.mode == "upsert"]
+        if len(upserts) >= _MOST_UPSERTS:
             return True
-        sizes = {part.path: self._files.size(part.path) for part in parts}
-        return sum(sizes[p.path] for p in upserts) > _LARGEST_UPSERT_SHARE * sum(sizes.values())
+        if sum(upserts) <= _SMALL_UPSERT_BYTES:
+            return False
+        return sum(upserts) > _LARGEST_UPSERT_SHARE * sum(self._files.size(p.path) for p in parts)
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
         number = max((part.number for part in self._folders()), default=0) + 1
