@@ -55,20 +55,21 @@ def join_in_tiles(
         .where("_rows * _columns > 1")
     )
 
+    tile = [*key, "_row", "_column"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def strips(side: DataFrame, placed: str, spanned: str) -> DataFrame:
         columns = [quoted(column) for column in side.columns]
-        return lookup(side, grids, key).selectExpr(
+        tiled = lookup(side, grids, key).selectExpr(
             *columns,
             f"pmod(xxhash64({', '.join(columns)}), coalesce({placed}s, 1)) AS {placed}",
             f"explode(sequence(0, coalesce({spanned}s, 1) - 1)) AS {spanned}",
         )
-
-    # A fixed number of tasks, since tiles are small in bytes and would be merged into few. And no
-    # broadcast, since Spark's size estimates ignore the rows that explode adds.
-    spark, tile = left.sparkSession, [*key, "_row", "_column"]
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    across, down = (
-        side.withColumn("_tile", F.struct(*tile)).repartition(tasks, "_tile")
-        for side in (strips(left, "_row", "_column"), strips(right, "_column", "_row"))
-    )
-    return across.join(down.drop(*tile).hint("merge"), "_tile").drop("_tile", "_row", "_column")
+        # Tiles are small in bytes, so Spark would merge them into few tasks if it did the shuffle.
+        # It keeps this one only if both sides have exactly the same type.
+        address = F.struct(*tile).cast(tiled.select(*tile).schema.toNullable())
+        return tiled.withColumn("_tile", address).repartition(tasks, "_tile")
+
+    # No broadcast, since Spark's size estimates ignore the rows that explode adds.
+    down = strips(right, "_column", "_row").drop(*tile).hint("merge")
+    return strips(left, "_row", "_column").join(down, "_tile").drop("_tile", "_row", "_column")

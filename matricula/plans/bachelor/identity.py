@@ -33,8 +33,11 @@ def identity_groups(*records: DataFrame) -> DataFrame:
     return lookup(grouped, sizes, ["group_code"]).fillna({"group_size": 1})
 
 
-def similar_names(applicants: DataFrame) -> DataFrame:
-    """All pairs of applicants whose names are the same or nearly so."""
+def similar_names(applicants: DataFrame, recall: float = 0.97) -> DataFrame:
+    """Pairs of applicants whose names are the same, and the share `recall` of those nearly so.
+
+    Names at most two typos apart are always found. A `recall` of 1 costs several times as much.
+    """
     named = applicants.where("full_name != ''").select("code_applicant", "full_name")
-    pairs = similar_records(named, NAME_CUTOFF)
+    pairs = similar_records(named, NAME_CUTOFF, recall)
     return pairs.withColumnsRenamed({"text_a": "name_a", "text_b": "name_b"})

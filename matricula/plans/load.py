@@ -92,26 +92,32 @@ def load_warehouse(
     what is staged already. The load stops at its first failing step and reports that. `stop_after`
     ends it early at a named step, and starting again with the same `run_id` goes on from there.
     """
-    if layer not in LAYERS:
-        raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
-    if not run and layer in ("ods", "all"):
-        return LoadReport(preview=_preview(warehouse, feed, exports))
-    if not run:
-        return LoadReport(preview=rehearse_load(warehouse, feed, day, layer=layer))
 
     def stage_exports(target: Warehouse, _: date) -> None:
         jobs = (partial(stage, target, export, rows, staging) for export, rows in exports.items())
         side_by_side(target.spark, jobs)
 
     steps = [Step("staging", "ods", stage_exports), *feed.steps] if exports else feed.steps
-    steps = [step for step in steps if layer in (step.layer, "all")]
-    if stop_after:
-        steps = steps[: [step.name for step in steps].index(stop_after) + 1]
+    steps = _chosen_steps(steps, layer, stop_after)
+    if not run and layer in ("ods", "all"):
+        return LoadReport(preview=_preview(warehouse, feed, exports))
+    if not run:
+        return LoadReport(preview=rehearse_load(warehouse, feed, day, layer=layer))
     if layer != "mart":
         refuse_if_backdated(warehouse, feed, day)
     return LoadReport(Run(warehouse, feed.name, day, run_id or uuid4().hex).execute(steps))
 
 
+def _chosen_steps(steps: list[Step], layer: str, stop_after: str | None) -> list[Step]:
+    names = [step.name for step in steps]
+    if layer not in LAYERS:
+        raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
+    if stop_after not in (None, *names):
+        raise ValueError(f"Unknown step {stop_after!r}; choose from {', '.join(names)}")
+    reached = steps[: names.index(stop_after) + 1] if stop_after else steps
+    return [step for step in reached if layer in (step.layer, "all")]
+
+
 def refuse_if_backdated(warehouse: Warehouse, feed: Feed, day: date) -> None:
     """Raise `BackdatedRunError`, before anything is changed, if a fact is newer than `day`."""
     checks = (partial(fact.refuse_if_backdated, warehouse, day) for fact in feed.facts)

@@ -4,7 +4,6 @@ Every step is a DataFrame with a row per file or per chunk of records, so files
 parallel wherever Spark reads them.
 """
 
-import posixpath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +51,18 @@ def _require(spark: SparkSession, folder: str) -> FileSystem:
     return files
 
 
+def stream_drops(spark: SparkSession, pattern: str, feed: str) -> DataFrame:
+    """The files that appear in drop directories, as a stream in `FILES_SCHEMA`.
+
+    Spark's file source takes each name once and passes over empty files. Folders in which files
+    are rewritten need `read_drops`.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
+    depth = _depth(_require(spark, pattern), pattern)
+    return _as_dropped(reader.load(pattern), depth, feed)
+
+
 def _read_directories(spark: SparkSession, pattern: str, feed: str) -> DataFrame:
     files = _require(spark, pattern)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
@@ -60,12 +71,21 @@ def _read_directories(spark: SparkSession, pattern: str, feed: str) -> DataFrame
     # Spark lists empty files but gives them no row, and an empty export has to be reported.
     listed = spark.createDataFrame([(unquote(uri),) for uri in found.inputFiles()], "path string")
     listed = listed.selectExpr("replace(path, ':///', ':/') AS path")
-    skipped = with_key_not_in(listed, filled, ["path"]).toLocalIterator()
-    empty = [(row.path, files.modified_at(row.path), b"") for row in skipped]
+    skipped = with_key_not_in(listed, filled, ["path"]).collect()
+    if skipped:
+        empty = [(row.path, files.modified_at(row.path), b"") for row in skipped]
+        filled = filled.union(spark.createDataFrame(empty, filled.schema))
+    return _as_dropped(filled, _depth(files, pattern), feed)
+
+
+def _depth(files: FileSystem, pattern: str) -> int:
+    return len(files.qualified(pattern).split("/"))
+
 
-    depth = files.qualified(pattern).count(posixpath.sep) + 1
+def _as_dropped(found: DataFrame, depth: int, feed: str) -> DataFrame:
+    """Split each path into the drop folder, which is its first `depth` parts, and the name in it."""
     folder = f"substring_index(path, '/', {depth})"
-    return filled.union(spark.createDataFrame(empty, filled.schema)).selectExpr(
+    return found.selectExpr(
         "xxhash64(path) AS file_id",
         f"{literal(feed)} AS feed",
         f"{folder} AS folder",

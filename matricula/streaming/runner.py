@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matricula.operators.dedup import stack
 from matricula.operators.joins import with_key_in
@@ -10,14 +11,11 @@ from matricula.sources.warehouse import Table, Warehouse
 
 
 def read_landing(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear in `folder`, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).options(**_batching(files_per_batch)).parquet(folder)
-
-
-def _batching(files_per_batch: int | None) -> dict[str, int]:
-    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    batching = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**batching).parquet(folder)
 
 
 def drain(
