@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.plans import audits
+from matricula.plans.feeds import FEEDS
 from matricula.plans.fetch import fetch_folder
 from matricula.plans.load import LAYERS, load_warehouse
 from matricula.plans.master.load import store_outline
 from matricula.plans.master.report import outline_lines
 from matricula.plans.master.report_export import export_report
-from matricula.plans.nightly import FEEDS, run_night
+from matricula.plans.nightly import run_night
 from matricula.plans.runs import StepResult
 from matricula.plans.staging import StagingMode
 from matricula.session import build_session
-from matricula.sources.exports import EXPORTS_BY_FEED
+from matricula.sources.drop_folder import stream_drops
+from matricula.sources.exports import BACHELOR, EXPORTS_BY_FEED
 from matricula.sources.plain_csv import read_csv
 from matricula.sources.warehouse import Warehouse
+from matricula.streaming.folder_staging import load_dropped_files
 
 _ROWS_SHOWN = 300
 
@@ -79,6 +82,13 @@ def _night(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return max((_report(feed, results) for feed, results in outcomes.items()), default=0)
 
 
+def _stream(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """load only the bachelor files that are new since the last such run"""
+    files = stream_drops(warehouse.spark, args.folder, BACHELOR)
+    report = load_dropped_files(warehouse if args.run else warehouse.sandbox(), files, args.date)
+    return _report(BACHELOR, report.steps)
+
+
 def _outline(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """set the outline of the daily master report from a CSV file of row_num and label"""
     lines = read_csv(warehouse.spark, args.file, {"row_num": "string", "label": "string"})
@@ -137,6 +147,7 @@ _COMMANDS = {
     "fetch": (_fetch, "feed folder --date --run --strict --staging"),
     "load": (_load, "feed --date --run --layer --exports --staging --run-id --stop-after"),
     "night": (_night, "--bak --mag --date --run --staging --run-id --retry-delay"),
+    "stream": (_stream, "folder --date --run"),
     "outline": (_outline, "file --run"),
     "export": (_export, "folder --date"),
     "audit": (_audit, "feed"),

@@ -21,7 +21,7 @@ from matricula.functions.fingerprints import (
 from matricula.functions.similarity import best_candidates, comparison
 from matricula.operators.dedup import stack
 from matricula.operators.joins import TILE_ROWS, join_in_tiles, lookup, with_key_in
-from matricula.sources.scratch import materialize
+from matricula.scratch import materialize
 
 # Spellings are few and short, but costly, so they are spread by their number, not by their bytes.
 _FEWEST_PER_TASK = 250

@@ -1,10 +1,13 @@
 """Following links to their end, in a number of passes that is logarithmic in the longest chain."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.operators.joins import lookup
-from matricula.sources.scratch import materialize
+from matricula.scratch import materialize
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
             return reach.drop("ended")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, nodes_per_task: int = 500_000) -> DataFrame:
     """For undirected two-column links, (node, root) with the smallest node of each component.
 
     Roots themselves have no row. This is the large-star, small-star method of Kiveris and others
@@ -35,34 +38,45 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ordered = links.toDF("a", "b").where("a != b")
     ordered = ordered.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
-    edges = materialize(_contract_batches(ordered).distinct(), "edges")
+    edges = materialize(_shorten_locally(ordered, nodes_per_task).distinct(), "edges")
     while not _are_stars(edges):
         edges = materialize(_large_star(edges), "edges")
         edges = materialize(_small_star(edges), "edges")
     return edges
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
-    """Shorten the chains that lie within one Arrow batch, as a combiner does before a shuffle."""
+def _shorten_locally(edges: DataFrame, most_nodes: int) -> DataFrame:
+    """Shorten the chains within a task, as a combiner does, holding about `most_nodes` at a time.
 
-    def contract(batches):
-        for batch in batches:
-            parent = {}
+    The result depends on the order of the edges. They are sorted, so that a task that is run again
+    gives the same edges as the lost one.
+    """
 
-            def root_of(node):
-                while (above := parent.get(node, node)) != node:
-                    parent[node] = parent.get(above, above)
-                    node = parent[node]
-                return node
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parent = {}
 
+        def root_of(node):
+            while (above := parent.get(node, node)) != node:
+                parent[node] = parent.get(above, above)
+                node = parent[node]
+            return node
+
+        def take_stars() -> pd.DataFrame:
+            stars = pd.DataFrame({"node": list(parent), "root": list(map(root_of, list(parent)))})
+            parent.clear()
+            return stars
+
+        for batch in batches:
             for ends in zip(batch["node"], batch["root"]):
                 low, high = sorted(map(root_of, ends))
                 if low != high:
                     parent[high] = low
-            nodes = list(parent)
-            yield type(batch)({"node": nodes, "root": [root_of(node) for node in nodes]})
+                if len(parent) >= most_nodes:
+                    yield take_stars()
+        if parent:
+            yield take_stars()
 
-    return edges.mapInPandas(contract, edges.schema)
+    return edges.sortWithinPartitions("node", "root").mapInPandas(shorten, edges.schema)
 
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:

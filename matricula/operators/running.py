@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matricula.functions.text import literals
 from matricula.operators.joins import lookup
-from matricula.sources.scratch import materialize
+from matricula.scratch import materialize
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], column: str) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from matricula.operators.dedup import keep_last, stack
 from matricula.operators.joins import lookup
+from matricula.plans.bachelor.spelling import respelled
 from matricula.plans.bachelor.typed import Records
 from matricula.plans.staging import arrival_order
 from matricula.plans.star import Dimension
+from matricula.scratch import materialize
 
 # A program is taught in a field of study on a campus. The last two may be null.
 PROGRAM_KEY = ("program", "specialization", "city")
@@ -27,10 +29,18 @@ def applicants(records: Records) -> DataFrame:
     return winners.select("code_applicant", "full_name", "city", "uniq_code")
 
 
-def programs(respelled: Records) -> DataFrame:
-    """Every program that any record names, with or without an applicant."""
-    named = stack(rows.select(*PROGRAM_KEY) for rows in respelled)
-    return named.where("program IS NOT NULL").distinct()
+def program_uses(records: Records) -> DataFrame:
+    """How often the three tables name each program as spelled, with or without an applicant.
+
+    Both the spelling map and the dimension come from this small table, so it is written out.
+    """
+    named = stack(rows.select(*PROGRAM_KEY) for rows in records)
+    return materialize(named.groupBy(*PROGRAM_KEY).agg(F.count("*").alias("uses")), "program-uses")
+
+
+def programs(uses: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The programs of `program_uses` under their usual spelling."""
+    return respelled(uses.where("program IS NOT NULL"), spellings).select(*PROGRAM_KEY).distinct()
 
 
 def criteria(typed_criteria: DataFrame, dim_programs: DataFrame) -> DataFrame:

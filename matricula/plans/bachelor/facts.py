@@ -7,14 +7,13 @@ change, Parquet stores them almost for free, and the marts are spared a join on
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matricula.operators.joins import lookup
 from matricula.plans.bachelor.dimensions import PROGRAM_KEY
 from matricula.plans.bachelor.typed import RANKS, Records
-from matricula.plans.quarantine import quarantine
 from matricula.plans.star import Fact
 from matricula.session import side_by_side
 from matricula.sources.warehouse import Warehouse
@@ -103,10 +102,8 @@ def _store(
         write(fact, warehouse, lookup(linked, program_ids, PROGRAM_KEY, "inner"))
 
     def set_aside(fact: Fact, rows: DataFrame) -> None:
-        unresolved = rows.where(f"NOT ({_RESOLVABLE})").withColumn("rejected_on", F.lit(day))
-        reason = F.expr("if(code_applicant IS NULL, 'no applicant', 'no program')")
-        quarantine(warehouse, fact.table, unresolved, reason, [fact.key, "rejected_on"])
+        reason = "if(code_applicant IS NULL, 'no applicant', 'no program')"
+        fact.set_aside(warehouse, rows.where(f"NOT ({_RESOLVABLE})"), reason, day)
 
-    tables = list(zip(FACTS, respelled))
-    jobs = (partial(job, fact, rows) for job in (link_and_write, set_aside) for fact, rows in tables)
-    side_by_side(warehouse.spark, jobs)
+    jobs = product((link_and_write, set_aside), zip(FACTS, respelled))
+    side_by_side(warehouse.spark, (partial(job, *table) for job, table in jobs))

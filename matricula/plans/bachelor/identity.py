@@ -9,7 +9,7 @@ from matricula.operators.fuzzy import similar_records
 from matricula.operators.graph import connected_components
 from matricula.operators.joins import lookup
 from matricula.plans.bachelor.spelling import NAME_CUTOFF
-from matricula.sources.scratch import materialize
+from matricula.scratch import materialize
 
 
 def identity_groups(*records: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def _load_dimensions(warehouse: Warehouse, day: date) -> None:
         dimensions.APPLICANTS.load(warehouse, dimensions.applicants(records), day)
 
     def programs_and_criteria() -> None:
-        members = dimensions.programs(respelled(records, store_spellings(warehouse, records)))
+        uses = dimensions.program_uses(records)
+        members = dimensions.programs(uses, store_spellings(warehouse, uses))
         programs = dimensions.PROGRAMS.load(warehouse, members, day)
         load_criteria(warehouse, warehouse.read(typed.CRITERIA.table), programs, day)
 
@@ -53,14 +54,15 @@ def _load_dimensions(warehouse: Warehouse, day: date) -> None:
 
 
 def _load_facts(warehouse: Warehouse, day: date) -> None:
-    """An empty applicant or program dimension resolves no row, so it leaves the facts as they are."""
-    facts.load_facts(
-        warehouse,
-        respelled(_typed_records(warehouse), warehouse.read(SPELLING_TABLE)),
-        warehouse.read(dimensions.APPLICANTS.table),
-        warehouse.read(dimensions.PROGRAMS.table),
-        day,
-    )
+    applicants = warehouse.read(dimensions.APPLICANTS.table)
+    programs = warehouse.read(dimensions.PROGRAMS.table)
+    spellings = warehouse.read(SPELLING_TABLE)
+    records = _typed_records(warehouse).map(lambda rows: respelled(rows, spellings))
+    if applicants.isEmpty() or programs.isEmpty():
+        # The facts are offered nothing, but must exist for the marts to be built.
+        log.warning("Skipping the facts: the applicant or the program dimension is empty")
+        records = records.map(lambda rows: rows.limit(0))
+    facts.load_facts(warehouse, records, applicants, programs, day)
 
 
 def _load_mart(warehouse: Warehouse, _: date) -> None:

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matricula.operators.dedup import stack
 from matricula.operators.fuzzy import respell, spelling_map
 from matricula.operators.graph import chain_roots
 from matricula.operators.joins import lookup
-from matricula.plans.bachelor.typed import Records
 from matricula.sources.warehouse import Warehouse
 
 SPELLING_TABLE = "bak/spelling_map"
@@ -16,20 +14,19 @@ RESPELLED_FIELDS = ("program", "specialization")
 NAME_CUTOFF = 0.88
 
 
-def store_spellings(warehouse: Warehouse, records: Records) -> DataFrame:
-    """Work out the spelling map, with uses pooled over the three tables, and store it."""
-    names = stack(rows.select(*RESPELLED_FIELDS) for rows in records)
+def store_spellings(warehouse: Warehouse, program_uses: DataFrame) -> DataFrame:
+    """Work out the spelling map from `dimensions.program_uses`, and store it."""
     uses = (
-        names.unpivot([], list(RESPELLED_FIELDS), "field", "value")
+        program_uses.unpivot("uses", list(RESPELLED_FIELDS), "field", "value")
         .groupBy("field", "value")
-        .agg(F.count("*").alias("uses"))
+        .agg(F.sum("uses").alias("uses"))
         .where("value IS NOT NULL")
     )
     return warehouse.table(SPELLING_TABLE).replace(spelling_map(uses, NAME_CUTOFF))
 
 
-def respelled(records: Records, spellings: DataFrame) -> Records:
-    return Records(*(respell(rows, spellings, *RESPELLED_FIELDS) for rows in records))
+def respelled(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    return respell(rows, spellings, *RESPELLED_FIELDS)
 
 
 def spelling_chains(spellings: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The typed bachelor tables. The first row of each cleaned key stays."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -36,6 +37,9 @@ class Records(NamedTuple):
     scores: DataFrame
     contracts: DataFrame
 
+    def map(self, change: Callable[[DataFrame], DataFrame]) -> "Records":
+        return Records(*map(change, self))
+
 
 def _repair_contracts(contracts: DataFrame) -> DataFrame:
     some_day = F.expr(stand_in_date("dogovor", *SIGNING_PERIOD))

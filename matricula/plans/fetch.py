@@ -13,11 +13,11 @@ from matricula.operators.dedup import stack
 from matricula.operators.joins import lookup
 from matricula.operators.quality import fail_if_any
 from matricula.plans.quarantine import quarantine
-from matricula.plans.staging import StagingMode, read_staged, stage
+from matricula.plans.staging import StagingMode, read_staged, stage_and_count
+from matricula.scratch import materialize
 from matricula.session import side_by_side
 from matricula.sources import drop_folder
 from matricula.sources.exports import EXPORTS_BY_FEED, MASTER, Export
-from matricula.sources.scratch import materialize
 from matricula.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,8 @@ _COUNTS_SCHEMA = (
 
 @dataclass(frozen=True)
 class FetchReport:
+    """What a fetch did. A real run also appends this to the feed's file_log and staging_log."""
+
     # Each selected file: whether it was loaded, why not, and its missing and unknown columns.
     files: DataFrame
     # Rows offered, rejected, inserted and ignored for each export that had records.
@@ -62,18 +64,18 @@ def fetch_folder(
 
     def stage_export(export: Export) -> DataFrame:
         records = drop_folder.export_records(chunks.where("loaded"), export)
-        return stage(target, export, records.withColumn("load_date", F.lit(day)), staging)
+        return stage_and_count(target, export, records.withColumn("load_date", F.lit(day)), staging)
+
+    def record_files() -> DataFrame:
+        logged = target.table(f"{feed}/file_log").append(reports.withColumn("load_date", F.lit(day)))
+        quarantine_unreadable(target, f"{feed}/files", logged)
+        return logged
 
     delivered = _summarize(reports, feed)
-    _, _, *counts = side_by_side(
-        warehouse.spark,
-        [
-            lambda: quarantine_unreadable(target, f"{feed}/files", reports),
-            lambda: target.table(f"{feed}/fetch_log").append(reports.withColumn("day", F.lit(day))),
-            *(partial(stage_export, e) for e in EXPORTS_BY_FEED[feed] if e.name in delivered),
-        ],
-    )
-    return FetchReport(reports, stack(counts or [target.spark.createDataFrame([], _COUNTS_SCHEMA)]))
+    stagings = (partial(stage_export, e) for e in EXPORTS_BY_FEED[feed] if e.name in delivered)
+    logged, *counts = side_by_side(target.spark, [record_files, *stagings])
+    counts = counts or [target.spark.createDataFrame([], _COUNTS_SCHEMA)]
+    return FetchReport(logged, target.table(f"{feed}/staging_log").append(stack(counts)))
 
 
 def staged_records(warehouse: Warehouse, feed: str) -> DataFrame:

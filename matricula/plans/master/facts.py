@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from matricula.functions.program_names import short_name
 from matricula.operators.joins import with_key_in, with_key_not_in
-from matricula.plans.quarantine import quarantine
 from matricula.plans.star import Fact
 from matricula.sources.warehouse import Warehouse
 
+_COMPLETE_CONTRACT = "applicant_code IS NOT NULL AND specialization IS NOT NULL"
+
 CONTRACTS = Fact(
     "mag/fact_contracts",
     id_column="contract_id",
@@ -58,10 +59,15 @@ FACTS = (CONTRACTS, SCHEDULES, PAYMENTS)
 
 def contract_offers(contracts: DataFrame) -> DataFrame:
     """The typed contracts that have an applicant and a program, under the fact's column names."""
-    complete = contracts.where("applicant_code IS NOT NULL AND specialization IS NOT NULL")
-    return complete.withColumns(
-        {"ods_contract_code": F.col("code"), "program_name": F.expr(short_name("specialization"))}
-    )
+    complete = contracts.where(_COMPLETE_CONTRACT).withColumnRenamed("code", CONTRACTS.key)
+    return complete.withColumn("program_name", F.expr(short_name("specialization")))
+
+
+def quarantine_incomplete(warehouse: Warehouse, contracts: DataFrame, day: date) -> None:
+    """Record the contracts that `contract_offers` leaves out."""
+    rows = contracts.where(f"NOT ({_COMPLETE_CONTRACT})").withColumnRenamed("code", CONTRACTS.key)
+    reason = "if(applicant_code IS NULL, 'no applicant', 'no program')"
+    CONTRACTS.set_aside(warehouse, rows, reason, day)
 
 
 def applicant_offers(fact: Fact, typed: DataFrame, applicants: DataFrame) -> DataFrame:
@@ -73,8 +79,6 @@ def applicant_offers(fact: Fact, typed: DataFrame, applicants: DataFrame) -> Dat
 def quarantine_orphans(
     warehouse: Warehouse, fact: Fact, typed: DataFrame, applicants: DataFrame, day: date
 ) -> None:
-    """Record the rows that `applicant_offers` leaves out. A later run offers them again."""
-    orphans = with_key_not_in(typed, applicants, ["applicant_code"])
-    reason = F.expr("if(applicant_code IS NULL, 'no applicant', 'unknown applicant')")
-    identity = [fact.key, "load_date", "rejected_on"]
-    quarantine(warehouse, fact.table, orphans.withColumn("rejected_on", F.lit(day)), reason, identity)
+    """Record the rows that `applicant_offers` leaves out."""
+    reason = "if(applicant_code IS NULL, 'no applicant', 'unknown applicant')"
+    fact.set_aside(warehouse, with_key_not_in(typed, applicants, ["applicant_code"]), reason, day)

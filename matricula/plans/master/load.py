@@ -36,8 +36,10 @@ def _load_dimensions(warehouse: Warehouse, day: date) -> None:
 
 
 def _load_contract_fact(warehouse: Warehouse, day: date) -> None:
-    offers = facts.contract_offers(warehouse.read(typed.CONTRACTS.table))
-    facts.CONTRACTS.load(warehouse, offers, day)
+    contracts = warehouse.read(typed.CONTRACTS.table)
+    load = partial(facts.CONTRACTS.load, warehouse, facts.contract_offers(contracts), day)
+    set_aside = partial(facts.quarantine_incomplete, warehouse, contracts, day)
+    side_by_side(warehouse.spark, [load, set_aside])
 
 
 def _load_payment_facts(warehouse: Warehouse, day: date) -> None:

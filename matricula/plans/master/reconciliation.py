@@ -11,7 +11,7 @@ from matricula.operators.outline import DETAIL
 from matricula.plans.master import typed
 from matricula.plans.master.measures import NOT_DELETED, flagged, money, total_of
 from matricula.plans.staging import arrival_order
-from matricula.sources.scratch import materialize
+from matricula.scratch import materialize
 
 # An outline line at least this similar to an unlisted program is suggested for it.
 SUGGESTION_CUTOFF = 0.88

@@ -6,10 +6,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matricula.filesystem import FileSystem
 from matricula.functions.numbers import loosely_spaced_decimal
 from matricula.functions.text import literal, quoted, substitute
 from matricula.plans.master.report import read_snapshot
-from matricula.sources.filesystem import FileSystem
 from matricula.sources.plain_csv import read_csv, write_csv
 from matricula.sources.warehouse import Warehouse
 

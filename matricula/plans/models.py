@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matricula.functions.text import literal
 from matricula.operators.dedup import stack
 from matricula.plans.master.measures import PAID
-from matricula.sources.scratch import materialize
+from matricula.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -5,17 +5,14 @@ from datetime import date
 from functools import partial
 from uuid import uuid4
 
-from matricula.plans.bachelor.load import BACHELOR_FEED
+from matricula.plans.feeds import FEEDS
 from matricula.plans.fetch import fetch_folder
 from matricula.plans.load import Feed, refuse_if_backdated
-from matricula.plans.master.load import MASTER_FEED
 from matricula.plans.runs import Run, Step, StepResult
 from matricula.plans.staging import StagingMode
 from matricula.session import side_by_side
 from matricula.sources.warehouse import Warehouse
 
-FEEDS = {feed.name: feed for feed in (BACHELOR_FEED, MASTER_FEED)}
-
 
 def run_night(
     warehouse: Warehouse,

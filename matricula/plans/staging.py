@@ -69,8 +69,7 @@ def stage(
 ) -> DataFrame:
     """Merge one or many loads of an export into its staging table, in a single write.
 
-    Returns, for each load, how many rows were offered, rejected, inserted and ignored, and the
-    table's size after it. Offering a load again inserts nothing.
+    Returns the rows that were inserted. Offering a load again inserts nothing.
     """
     rows = conform(rows, export)
     keyed = rows.where(export.has_key)
@@ -91,12 +90,15 @@ def stage(
     inserted, _ = side_by_side(
         warehouse.spark, [merge, lambda: quarantine_keyless(warehouse, export, rows)]
     )
-    return _load_log(export, rows, inserted, table.read())
+    return inserted
 
 
-def _load_log(
-    export: Export, offered: DataFrame, inserted: DataFrame, staged: DataFrame
+def stage_and_count(
+    warehouse: Warehouse, export: Export, rows: DataFrame, mode: StagingMode = StagingMode.APPEND
 ) -> DataFrame:
+    """`stage`, returning each load's rows offered, rejected, inserted, ignored and held after it."""
+    inserted = stage(warehouse, export, rows, mode)
+    offered, staged = conform(rows, export), read_staged(warehouse, export)
     tallies = stack(
         [
             offered.selectExpr("load_date", "true AS offered", f"NOT {export.has_key} AS rejected"),

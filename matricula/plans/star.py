@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matricula.operators.history import VALIDITY, build_history, opened_on, version_changes
 from matricula.operators.ids import with_ids
 from matricula.operators.merge import merge_dimension
+from matricula.plans.quarantine import quarantine
 from matricula.sources.warehouse import Warehouse
 
 # Nearly every reader wants the open versions only.
@@ -79,6 +80,15 @@ class Fact:
         changes = with_ids(changes, self.id_column, [self.key, "is_current"], after=last_id)
         table.upsert(changes, [self.id_column], partition_by=_FACT_PARTITIONS)
 
+    def set_aside(self, warehouse: Warehouse, rows: DataFrame, reason: str, day: date) -> None:
+        """Quarantine typed rows that cannot be offered on `day`, for a reason given as SQL.
+
+        They stay in their typed table, so every later run tries them again.
+        """
+        dated = rows.withColumn("rejected_on", F.lit(day))
+        identity = [self.key, "load_date", "rejected_on"]
+        quarantine(warehouse, self.table, dated, F.expr(reason), identity)
+
     def refuse_if_backdated(self, warehouse: Warehouse, day: date) -> None:
         stored = warehouse.table(self.table).read_if_exists()
         if stored is not None:

@@ -16,8 +16,8 @@ from matricula.plans.bachelor.typed import Records
 from matricula.plans.star import Fact
 from matricula.plans.typed import TypedTable
 from matricula.queries.season import ALL_LOADS, FIRST_HALF, MID_SEASON, SEASON_END, SECOND_HALF
+from matricula.scratch import materialize
 from matricula.session import side_by_side
-from matricula.sources.scratch import materialize
 from matricula.sources.warehouse import Warehouse
 
 
@@ -35,13 +35,17 @@ class _Season:
         self.records = Records(*side_by_side(self.warehouse.spark, writes))
         return self
 
+    @cached_property
+    def program_uses(self) -> DataFrame:
+        return dimensions.program_uses(self.records)
+
     @cached_property
     def spellings(self) -> DataFrame:
-        return spelling.store_spellings(self.warehouse, self.records)
+        return spelling.store_spellings(self.warehouse, self.program_uses)
 
     @cached_property
     def respelled(self) -> Records:
-        return spelling.respelled(self.records, self.spellings)
+        return self.records.map(lambda rows: spelling.respelled(rows, self.spellings))
 
     @cached_property
     def applicants(self) -> DataFrame:
@@ -49,12 +53,12 @@ class _Season:
 
     @cached_property
     def programs(self) -> DataFrame:
-        return dimensions.programs(self.respelled)
+        return dimensions.programs(self.program_uses, self.spellings)
 
     @cached_property
     def facts(self) -> Records:
         """Staging lets no change through, so each key has a single version, and that is open."""
-        return Records(*(opened_on(facts.offers(rows), "load_date") for rows in self.respelled))
+        return self.respelled.map(lambda rows: opened_on(facts.offers(rows), "load_date"))
 
     def store_applicants(self) -> DataFrame:
         return dimensions.APPLICANTS.load(self.warehouse, self.applicants, SEASON_END)

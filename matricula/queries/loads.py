@@ -10,11 +10,12 @@ from matricula.operators.dedup import stack
 from matricula.operators.history import VALIDITY
 from matricula.plans.bachelor.dimensions import PROGRAM_KEY
 from matricula.plans.bachelor.load import BACHELOR_FEED
+from matricula.plans.feeds import FEEDS
 from matricula.plans.load import Feed, load_warehouse
 from matricula.plans.master.load import MASTER_FEED, store_outline
-from matricula.plans.nightly import FEEDS, run_night
+from matricula.plans.nightly import run_night
 from matricula.plans.runs import raise_first_error
-from matricula.plans.staging import StagingMode, stage
+from matricula.plans.staging import StagingMode, stage_and_count
 from matricula.queries.season import (
     FIRST_HALF,
     MID_SEASON,
@@ -104,7 +105,11 @@ def night_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the season's second half would do to the typed tables of the first. Nothing is written."""
+    """What the season's second half would do to the typed tables of the first half.
+
+    This is the preview that `load_warehouse` gives by default. Nothing at all is written, so the
+    keys of the first half are derived from the exports instead of being read from a warehouse.
+    """
     previews = []
     for table in (*BACHELOR_FEED.typed_tables, *MASTER_FEED.typed_tables):
         raw = table.export.read(spark, data_dir)
@@ -116,4 +121,5 @@ def staging_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows offered, rejected, inserted and ignored as each load of each export is staged."""
     warehouse = Warehouse.temporary(spark)
     exports = read_exports(spark, data_dir, EXPORTS)
-    return stack(side_by_side(spark, (partial(stage, warehouse, *item) for item in exports.items())))
+    jobs = (partial(stage_and_count, warehouse, export, rows) for export, rows in exports.items())
+    return stack(side_by_side(spark, jobs))

@@ -22,9 +22,9 @@ from matricula.plans.master.typed import Tables
 from matricula.plans.star import Dimension, Fact
 from matricula.plans.typed import TypedTable
 from matricula.queries.season import ALL_LOADS, SEASON_END, WEEK_BEFORE_END, loaded_by
+from matricula.scratch import scratch_folder
 from matricula.session import side_by_side
 from matricula.sources.exports import read_outline
-from matricula.sources.scratch import scratch_folder
 from matricula.sources.warehouse import Warehouse
 
 

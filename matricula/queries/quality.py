@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from matricula.operators.dedup import stack
 from matricula.plans import audits
 from matricula.plans.bachelor import typed as bachelor
+from matricula.plans.feeds import FEEDS
 from matricula.plans.master import typed as master
 from matricula.plans.master.typed import Tables
-from matricula.plans.nightly import FEEDS
 from matricula.queries.loads import loaded_warehouse
 from matricula.queries.master import MasterSeason
 from matricula.queries.season import read_exports

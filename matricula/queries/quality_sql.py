@@ -129,6 +129,9 @@ _UNRESOLVED_ROWS = bachelor_sql.LAYERS + union_all(
         FROM {entity} WHERE code_applicant IS NULL OR program IS NULL"""
     for entity in ("applications", "scores", "contracts")
 )
+_INCOMPLETE_ROWS = f"""{master_sql.LAYERS}
+    SELECT 'mag/fact_contracts', if(applicant_code IS NULL, 'no applicant', 'no program')
+    FROM contracts WHERE applicant_code IS NULL OR specialization IS NULL"""
 _ORPHAN_ROWS = master_sql.LAYERS + union_all(
     f"""SELECT 'mag/fact_{entity}', if(applicant_code IS NULL, 'no applicant', 'unknown applicant')
         FROM {entity} ANTI JOIN applicants USING (applicant_code)"""
@@ -137,4 +140,4 @@ _ORPHAN_ROWS = master_sql.LAYERS + union_all(
 
 QUARANTINE_SUMMARY = f"""
 SELECT table_name, reason, count(*) AS row_count
-FROM ({union_all([_KEYLESS_ROWS, _UNRESOLVED_ROWS, _ORPHAN_ROWS])}) GROUP BY ALL"""
+FROM ({union_all([_KEYLESS_ROWS, _UNRESOLVED_ROWS, _INCOMPLETE_ROWS, _ORPHAN_ROWS])}) GROUP BY ALL"""

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matricula.sources.filesystem import FileSystem
+from matricula.filesystem import FileSystem
 
 
 def shared_folder(spark: SparkSession) -> str:

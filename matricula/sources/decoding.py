@@ -12,9 +12,10 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime, time, timedelta
 from decimal import Decimal
-from itertools import batched
+from itertools import accumulate, batched, chain
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -30,12 +31,20 @@ _DELIMITERS = ",;\t|"
 
 # The number formats that the workbook standard (ECMA-376) reserves for dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
-_LAST_SHEET_COLUMN = 16_384
+# Addresses beyond these come only from damaged files.
+_LAST_SHEET_COLUMN, _LAST_SHEET_ROW = 16_384, 2**32
+
+# What the standard library raises for a damaged archive, and for parts that make no sense.
+_WORKBOOK_ERRORS = (
+    *(zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError),
+    *(LookupError, ValueError, ArithmeticError, RuntimeError),
+)
 
 _RECORDS_PER_CHUNK = 1_000
 _RECORDS_PER_BATCH = 20_000
 
-CHUNK_SCHEMA = pa.schema(
+_RECORD = pa.struct({"record_no": pa.int64(), "cells": pa.list_(pa.string())})
+_FILE_FACTS = pa.schema(
     {
         "chunk_no": pa.int32(),
         "problem": pa.string(),
@@ -43,18 +52,19 @@ CHUNK_SCHEMA = pa.schema(
         "delimiter": pa.string(),
         "header": pa.list_(pa.string()),
         "filled_records": pa.int64(),
-        "records": pa.list_(pa.struct({"record_no": pa.int64(), "cells": pa.list_(pa.string())})),
     }
 )
+CHUNK_SCHEMA = _FILE_FACTS.append(pa.field("records", pa.list_(_RECORD)))
 
 
-class UnreadableFile(ValueError):
+class UnreadableFile(Exception):
     """The file is broken. None of its records can be trusted."""
 
 
 class Sheet(NamedTuple):
     header: list[str]
-    records: list[tuple[int, list[str]]]
+    # (record_no, cells), read on demand. A fault further down raises `UnreadableFile` from here.
+    records: Iterator[tuple[int, list[str]]]
     encoding: str | None = None
     delimiter: str | None = None
 
@@ -62,88 +72,105 @@ class Sheet(NamedTuple):
 def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For `mapInArrow`: swap each file's `content` for one or more rows of `CHUNK_SCHEMA`."""
     for batch in batches:
-        described = batch.drop_columns(["content"])
-        chunks, owners, pending = [], [], 0
+        files = batch.drop_columns(["content"])
+        pending, pending_records = [], 0
         for index, (name, content) in enumerate(zip(batch["file_name"], batch["content"])):
-            for chunk in _chunks(name.as_py(), content.as_py()):
-                chunks.append(chunk)
-                owners.append(index)
-                pending += len(chunk["records"])
-                if pending >= _RECORDS_PER_BATCH:
-                    yield _beside(described.take(owners), chunks)
-                    chunks, owners, pending = [], [], 0
-        if chunks:
-            yield _beside(described.take(owners), chunks)
-
-
-def _beside(files: pa.RecordBatch, chunks: list[dict]) -> pa.RecordBatch:
-    decoded = pa.RecordBatch.from_pylist(chunks, CHUNK_SCHEMA)
-    return pa.record_batch(files.columns + decoded.columns, files.schema.names + CHUNK_SCHEMA.names)
-
-
-def _chunks(file_name: str, content: bytes) -> Iterator[dict]:
+            for facts, records in _chunks(name.as_py(), content.as_py()):
+                pending.append((index, facts, records))
+                pending_records += len(records)
+                if pending_records >= _RECORDS_PER_BATCH:
+                    yield _beside(files, pending)
+                    pending, pending_records = [], 0
+        if pending:
+            yield _beside(files, pending)
+
+
+def _beside(files: pa.RecordBatch, chunks: list[tuple[int, dict, pa.Array]]) -> pa.RecordBatch:
+    owners, facts, records = map(list, zip(*chunks))
+    offsets = list(accumulate(map(len, records), initial=0))
+    columns = [
+        *files.take(owners).columns,
+        *pa.RecordBatch.from_pylist(facts, _FILE_FACTS).columns,
+        pa.ListArray.from_arrays(offsets, pa.concat_arrays(records)),
+    ]
+    return pa.record_batch(columns, files.schema.names + CHUNK_SCHEMA.names)
+
+
+def _chunks(file_name: str, content: bytes) -> list[tuple[dict, pa.Array]]:
+    """No record may leave before the last is read. They wait in Arrow, which is compact."""
+    chunks, filled = [], 0
     try:
         sheet = decode_file(file_name, content)
+        for records in batched(sheet.records, _RECORDS_PER_CHUNK):
+            chunks.append(pa.array(records, _RECORD))
+            filled += sum(any(cells) for _, cells in records)
     except UnreadableFile as problem:
-        yield {"chunk_no": 0, "problem": str(problem), "records": []}
-        return
-    facts = sheet._asdict() | {"filled_records": sum(any(cells) for _, cells in sheet.records)}
-    for chunk_no, records in enumerate(list(batched(sheet.records, _RECORDS_PER_CHUNK)) or [()]):
-        yield facts | {"chunk_no": chunk_no, "records": list(records)}
+        chunks, facts = [], {"problem": str(problem)}
+    else:
+        facts = sheet._asdict() | {"filled_records": filled}
+    chunks = chunks or [pa.array([], _RECORD)]
+    return [(facts | {"chunk_no": n}, records) for n, records in enumerate(chunks)]
 
 
 def decode_file(file_name: str, content: bytes) -> Sheet:
-    """Read a file by its extension, or raise `UnreadableFile` with the reason."""
+    """Open a file by its extension, or raise `UnreadableFile` with the reason."""
     if file_name.endswith(".csv"):
         return _decode_csv(content)
-    if not file_name.endswith(".xlsx"):
-        raise UnreadableFile("unsupported format; save the file as .xlsx or .csv")
-    damage = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError)
-    nonsense = (LookupError, ValueError, ArithmeticError, RuntimeError)
-    try:
-        return _decode_workbook(zipfile.ZipFile(io.BytesIO(content)))
-    except (*damage, *nonsense) as error:
-        raise UnreadableFile(f"not a complete workbook: {error}") from error
+    if file_name.endswith(".xlsx"):
+        return _decode_workbook(content)
+    raise UnreadableFile("unsupported format; save the file as .xlsx or .csv")
 
 
 def _decode_csv(content: bytes) -> Sheet:
-    encoding, text = _decode_text(content)
-    first_line = re.match(r"(?:\r?\n)*([^\n]*)", text)[1]
+    encoding = _detect_encoding(content)
+    text = io.TextIOWrapper(io.BytesIO(content), _ENCODINGS[encoding], newline="\n")
+    first_line = next((line for line in text if line not in ("\n", "\r\n")), None)
+    if first_line is None:
+        raise UnreadableFile("no header")
     delimiter = max(_DELIMITERS, key=first_line.count)
+    records = _csv_records(chain([first_line], text), delimiter)
+    return Sheet(next(records), enumerate(records, start=1), encoding, delimiter)
+
 
+def _detect_encoding(content: bytes) -> str:
+    for encoding, codec in _ENCODINGS.items():
+        with suppress(UnicodeDecodeError):
+            content.decode(codec)
+            return encoding
+    raise UnreadableFile(f"neither {' nor '.join(_ENCODINGS)}")
+
+
+def _csv_records(lines: Iterable[str], delimiter: str) -> Iterator[list[str]]:
     # The csv module ends a record at a lone CR. A surrogate, which decoded text cannot contain,
-    # stands in for it while the text is split.
-    stand_in = chr(0xD800)
-    text, lone_returns = re.subn(r"\r(?!\n)", stand_in, text)
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, strict=True)
+    # stands in for it while the lines are split.
+    lone_return, stand_in = re.compile(r"\r(?!\n)"), chr(0xD800)
+    guarded = (lone_return.sub(stand_in, line) for line in lines)
+    csv.field_size_limit(2**31 - 1)
+    reader, width = csv.reader(guarded, delimiter=delimiter, strict=True), None
     try:
-        lines = [cells for cells in reader if cells]
+        for cells in filter(None, reader):
+            width = width or len(cells)
+            if len(cells) > width:
+                raise UnreadableFile(f"line {reader.line_num} has more cells than the header")
+            yield [cell.replace(stand_in, "\r") for cell in cells]
     except csv.Error as error:
         raise UnreadableFile(f"broken quoting in line {reader.line_num}: {error}") from error
-    if lone_returns:
-        lines = [[cell.replace(stand_in, "\r") for cell in cells] for cells in lines]
 
-    if not lines:
-        raise UnreadableFile("no header")
-    header, records = lines[0], list(enumerate(lines[1:], start=1))
-    for record_no, cells in records:
-        if len(cells) > len(header):
-            raise UnreadableFile(f"record {record_no} is longer than the header")
-    return Sheet(header, records, encoding, delimiter)
 
-
-def _decode_text(content: bytes) -> tuple[str, str]:
-    for encoding, codec in _ENCODINGS.items():
+def _decode_workbook(content: bytes) -> Sheet:
+    def filled_rows() -> Iterator[tuple[int, list[str]]]:
         try:
-            return encoding, content.decode(codec)
-        except UnicodeDecodeError:
-            continue
-    raise UnreadableFile(f"neither {' nor '.join(_ENCODINGS)}")
+            yield from _first_sheet(zipfile.ZipFile(io.BytesIO(content)))
+        except _WORKBOOK_ERRORS as error:
+            raise UnreadableFile(f"not a complete workbook: {error}") from error
+
+    rows = filled_rows()
+    number, cells = next(rows, (0, []))
+    return Sheet(cells, rows) if number == 0 else Sheet([], chain([(number, cells)], rows))
 
 
-def _decode_workbook(archive: zipfile.ZipFile) -> Sheet:
-    """The first sheet in the workbook's own order, whatever its part is called."""
+def _first_sheet(archive: zipfile.ZipFile) -> Iterator[tuple[int, list[str]]]:
+    """The rows with any text, counted from 0, of the first sheet in the workbook's own order."""
     book_path = _related_parts(archive, "")["officeDocument"]
     book = ElementTree.fromstring(archive.read(book_path))
     parts = _related_parts(archive, book_path)
@@ -151,18 +178,18 @@ def _decode_workbook(archive: zipfile.ZipFile) -> Sheet:
     link = [value for name, value in first_sheet.items() if name.endswith("}id")][0]
     cell_text = _cell_reader(archive, book, parts)
 
-    rows, row_number = {}, 0
+    row_number = 0
     for row in _elements(archive, parts[link], "row"):
         row_number = int(row.get("r", row_number + 1))
+        if not 1 <= row_number <= _LAST_SHEET_ROW:
+            raise ValueError(f"no such row: {row_number}")
         cells, column = {}, 0
         for cell in row.iterfind("{*}c"):
             column = _column_number(cell.get("r", "")) or column + 1
             if text := cell_text(cell):
                 cells[column] = text
         if cells:
-            rows[row_number] = [cells.get(n, "") for n in range(1, max(cells) + 1)]
-    header = rows.pop(1, [])
-    return Sheet(header, [(number - 1, cells) for number, cells in sorted(rows.items())])
+            yield row_number - 1, [cells.get(n, "") for n in range(1, max(cells) + 1)]
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:

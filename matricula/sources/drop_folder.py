@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from matricula.filesystem import FileSystem
 from matricula.functions.text import literal, literals, matches, quoted
 from matricula.operators.dedup import keep_last, stack
 from matricula.operators.joins import lookup, with_key_not_in
 from matricula.operators.running import number_rows
 from matricula.sources.decoding import CHUNK_SCHEMA, decode_batches
 from matricula.sources.exports import BACHELOR, EXPORTS, Export
-from matricula.sources.filesystem import FileSystem
 
 FILES_SCHEMA = (
     "file_id bigint, feed string, folder string, file_name string, "

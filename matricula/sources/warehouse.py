@@ -14,15 +14,17 @@ must be one writer per table at a time. Nothing is deleted here; see `Table.supe
 import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matricula.filesystem import FileSystem
+from matricula.operators.dedup import stack
 from matricula.operators.merge import replace_by_key
-from matricula.sources.filesystem import FileSystem
-from matricula.sources.scratch import scratch_folder
+from matricula.scratch import scratch_folder
 
 _SCHEMA_FILE = "_schema.json"
 _REMOVED = "_removed"
@@ -31,6 +33,8 @@ _REMOVED = "_removed"
 _MOST_UPSERTS = 8
 _SMALL_UPSERT_BYTES = 32 * 2**20
 _LARGEST_UPSERT_SHARE = 0.1
+# Appends cost readers only a listing each, so far more of them can wait.
+_MOST_APPENDS = 200
 
 
 class _Part(NamedTuple):
@@ -70,8 +74,9 @@ class Table:
         parts = self._parts()
         if not parts:
             return None
-        rows = self._scan([part.path for part in parts if part.mode != "upsert"])
-        upserts = [self._scan([part.path]) for part in parts if part.mode == "upsert"]
+        paths = {mode: [p.path for p in alike] for mode, alike in groupby(parts, lambda p: p.mode)}
+        upserts = [self._scan([path]) for path in paths.pop("upsert", [])]
+        rows = stack(map(self._scan, paths.values()))
         if not upserts:
             return rows
         key = parts[-1].key
@@ -84,7 +89,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` without touching a stored file, and return the added rows as stored."""
-        if any(part.mode == "upsert" for part in self._parts()):
+        parts = self._parts()
+        if len(parts) >= _MOST_APPENDS or any(part.mode == "upsert" for part in parts):
             self.replace(self.read())
         return self._write(rows, "append")
 

@@ -1,4 +1,4 @@
-"""Staging bachelor files as they are dropped."""
+"""Taking in bachelor files as they are dropped, without reading earlier files again."""
 
 from datetime import date
 from functools import partial
@@ -7,18 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.operators.dedup import keep_first
+from matricula.plans.bachelor.load import BACHELOR_FEED
 from matricula.plans.fetch import quarantine_unreadable
+from matricula.plans.load import LoadReport, load_warehouse, refuse_if_backdated
 from matricula.plans.staging import conform, quarantine_keyless, staging_table
+from matricula.scratch import materialize
 from matricula.session import side_by_side
 from matricula.sources import drop_folder
 from matricula.sources.exports import BACHELOR, EXPORTS_BY_FEED
-from matricula.sources.scratch import materialize
 from matricula.sources.warehouse import Warehouse
 from matricula.streaming.runner import drain, merge_batch
 
 _RECORD_ORDER = (*drop_folder.FILE_ORDER, "row_id")
 
 
+def load_dropped_files(warehouse: Warehouse, files: DataFrame, day: date) -> LoadReport:
+    """Stage the files that are new in the stream, then bring all later layers up to `day`."""
+    refuse_if_backdated(warehouse, BACHELOR_FEED, day)
+    stage_dropped_files(warehouse, files, day)
+    return load_warehouse(warehouse, BACHELOR_FEED, day, run=True)
+
+
 def stage_dropped_files(warehouse: Warehouse, files: DataFrame, day: date) -> None:
     """Merge a stream of files, in `drop_folder.FILES_SCHEMA`, into the bachelor staging tables.
 

@@ -55,10 +55,12 @@ def match_payments(warehouse: Warehouse, raw_payments: DataFrame, raw_contracts:
         affected = first_row(batch.where("payment_id IS NOT NULL").select(*_HELD))
         matching = warehouse.table(MATCHING_TABLE)
         if matching.exists():
-            held = matching.read().select(*_HELD)
+            held = matching.read()
             repeated = with_key_in(held, affected, ["payment_id"])
-            awaited = with_key_in(held, mentioned, ["applicant_code"])
-            affected = first_row(stack([affected, repeated, awaited]))
+            sooner = lookup(held, mentioned, ["applicant_code"], "inner").where(
+                "released_on IS NULL OR released_on > greatest(load_date, known_on)"
+            )
+            affected = first_row(stack([affected, repeated, sooner]).select(*_HELD))
         matching.upsert(_with_state(affected, applicants.read()), ["payment_id"])
 
     drain(warehouse, "payment_matching", stack([payments, mentions]), process)

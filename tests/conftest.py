@@ -9,14 +9,12 @@ from tests.messy import write_messy_season
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+def spark():
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

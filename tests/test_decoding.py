@@ -19,20 +19,20 @@ def test_csv_agrees_with_reading_cell_by_cell(text, codec):
     for content in (text.encode(codec), f"a,b,c\n{text}".encode(codec)):
         try:
             sheet = decode_file("a.csv", content)
+            decoded = sheet.encoding, sheet.delimiter, lines_of(sheet)
         except UnreadableFile:
-            assert parse_csv(content) is None
-        else:
-            assert (sheet.encoding, sheet.delimiter, lines_of(sheet)) == parse_csv(content)
+            decoded = None
+        assert decoded == parse_csv(content)
 
 
 def test_csv_keeps_cells_as_they_are():
     sheet = decode_file("a.csv", 'Код;b\r\n\r\n 007 ;"x;""y""\r\nz"\nnan\na"b;c\rd'.encode("cp1251"))
     assert (sheet.encoding, sheet.delimiter, sheet.header) == ("windows-1251", ";", ["Код", "b"])
-    assert sheet.records == [(1, [" 007 ", 'x;"y"\r\nz']), (2, ["nan"]), (3, ['a"b', "c\rd"])]
+    assert dict(sheet.records) == {1: [" 007 ", 'x;"y"\r\nz'], 2: ["nan"], 3: ['a"b', "c\rd"]}
 
 
 def test_csv_cells_can_be_very_long():
-    assert decode_file("a.csv", b"a\n" + b"x" * 500_000).records == [(1, ["x" * 500_000])]
+    assert lines_of(decode_file("a.csv", b"a\n" + b"x" * 500_000)) == [["a"], ["x" * 500_000]]
 
 
 BROKEN_FILES = {
@@ -45,6 +45,7 @@ BROKEN_FILES = {
     "legacy.xls": workbook(text_rows(["a"])),
     "empty.xlsx": b"",
     "cut off.xlsx": workbook(text_rows(["a"]))[:-40],
+    "bad address.xlsx": workbook('<row><c r="ZZZZ1"><v>1</v></c></row>'),
     "bad xml.xlsx": workbook("<row>"),
     "lost string.xlsx": workbook('<row><c t="s"><v>3</v></c></row>'),
 }
@@ -53,7 +54,7 @@ BROKEN_FILES = {
 @pytest.mark.parametrize("name", BROKEN_FILES)
 def test_broken_files_are_refused_with_a_reason(name):
     with pytest.raises(UnreadableFile, match=r"\w"):
-        decode_file(name, BROKEN_FILES[name])
+        lines_of(decode_file(name, BROKEN_FILES[name]))
 
 
 STRINGS = "<si><t> a </t></si><si><r><t>Ко</t></r><r><t>д</t></r><rPh><t>hint</t></rPh></si>"
@@ -88,7 +89,7 @@ def test_workbook_cells_become_text():
 
 def test_omitted_rows_and_cells_shift_nothing():
     sheet = decode_file("a.xlsx", workbook('<row r="4"><c r="A4"/><c r="AB4"><v>1</v></c></row>'))
-    assert (sheet.header, sheet.records) == ([], [(3, [""] * 27 + ["1"])])
+    assert (sheet.header, list(sheet.records)) == ([], [(3, [""] * 27 + ["1"])])
 
 
 def test_dates_follow_the_workbooks_calendar():

@@ -9,7 +9,7 @@ import pytest
 from matricula.operators.quality import DataQualityError
 from matricula.plans.fetch import check_files, fetch_folder
 from matricula.plans.quarantine import quarantine_of
-from matricula.plans.staging import StagingMode, stage
+from matricula.plans.staging import StagingMode, stage_and_count
 from matricula.queries import files, loads, loads_sql
 from matricula.queries.season import SEASON_END
 from matricula.sources import drop_folder
@@ -132,7 +132,8 @@ def test_a_long_file_is_decoded_whole_in_bounded_chunks(spark, tmp_path):
 def test_staging_modes(spark, warehouse, mode, totals, counts):
     def offer(day, *pairs):
         rows = ({"dogovor": key, "total": total, "load_date": day} for key, total in pairs)
-        return stage(warehouse, BAK_CONTRACTS, export_rows(spark, BAK_CONTRACTS, *rows), mode)
+        offered = export_rows(spark, BAK_CONTRACTS, *rows)
+        return stage_and_count(warehouse, BAK_CONTRACTS, offered, mode)
 
     offer(DAY1, ("K1", "1"), ("K2", "1"))
     log = offer(DAY2, ("K2", "2"), ("K3", "2"), ("K3", "3"), (None, "4"))

@@ -130,15 +130,14 @@ def test_chains_of_any_length_reach_their_root(spark):
     assert bag(chain_roots(links)) == bag([(n, 0, n) for n in range(1, 38)] + [(90, 99, 1)])
 
 
-@pytest.mark.parametrize("batch_rows", ["1", "10000"])
-def test_components_of_a_long_path_a_hub_and_a_loop(spark, set_options, batch_rows):
-    set_options({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+@pytest.mark.parametrize("nodes_per_task", [1, 20, 1_000])
+def test_components_of_a_long_path_a_hub_and_a_loop(spark, nodes_per_task):
     path = random.Random(0).sample(range(120), 120)
     links = [*zip(path, path[1:]), *((299, n) for n in range(200, 260)), (500, 500)]
     links += [(400, 401), (401, 402), (402, 400), (401, 400)]
 
     expected = [(n, 0) for n in range(1, 120)] + [(n, 200) for n in [*range(201, 260), 299]]
-    found = connected_components(frame(spark, "a int, b int", links))
+    found = connected_components(frame(spark, "a int, b int", links), nodes_per_task)
     assert bag(found) == bag([*expected, (401, 400), (402, 400)])
 
 

@@ -3,15 +3,14 @@
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
+from matricula.scratch import materialize, shared_folder
 from matricula.sources.database import Database
 from matricula.sources.exports import BAK_CRITERIA
 from matricula.sources.plain_csv import read_csv, read_fixed_export, write_csv
-from matricula.sources.scratch import materialize, shared_folder
 from matricula.sources.warehouse import Warehouse
 from tests.support import DAY1, bag, files_under, frame
 
@@ -118,8 +117,8 @@ def test_a_fixed_export_is_conformed_to_its_layout(spark, tmp_path):
 
 
 @pytest.fixture
-def database():
-    return Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true", connections=3)
+def database(spark):
+    return Database.in_memory(spark)
 
 
 def test_publishing_replaces_a_database_table_without_changing_a_value(spark, database):

@@ -17,7 +17,7 @@ from matricula.sources.drop_folder import FILES_SCHEMA, stream_drops
 from matricula.sources.exports import MAG_CONTRACTS, MAG_PAYMENTS
 from matricula.sources.warehouse import Table
 from matricula.streaming import contracts, payments
-from matricula.streaming.folder_staging import stage_dropped_files
+from matricula.streaming.folder_staging import load_dropped_files, stage_dropped_files
 from matricula.streaming.runner import read_landing
 from tests import brute_force
 from tests.support import DAY1, DAY2, assert_equals_sql, bag, export_rows
@@ -135,11 +135,14 @@ def test_streamed_files_are_staged_like_fetched_ones(warehouse, stream_season, s
     assert bag(quarantine_of(warehouse, "bak/files").read().select("file_id")) == bag(broken)
 
 
-def test_a_directory_is_streamed_file_by_file(spark, warehouse, tmp_path):
+def test_a_directory_is_streamed_to_the_facts_day_by_day(spark, warehouse, tmp_path):
     folder = tmp_path / "drops"
     folder.mkdir()
-    for day, content in [(DAY1, "dogovor\nK1\n"), (DAY2, "dogovor\nK1\nK2\n")]:
-        (folder / f"dogovor {day}.csv").write_text(content)
-        stage_dropped_files(warehouse, stream_drops(spark, str(folder), "bak"), day)
-    staged = warehouse.read("bak/stg_contracts").select("dogovor", "load_date")
-    assert bag(staged) == bag([("K1", DAY1), ("K2", DAY2)])
+    for day, records in [(DAY1, "K1,A1,Право\n"), (DAY2, "K1,A9,Право\nK2,A2,Право\n")]:
+        content = f"dogovor,code_applicant,program\n{records}"
+        (folder / f"dogovor {day}.csv").write_text(content, encoding="utf-8")
+        files = stream_drops(spark, str(folder), "bak")
+        load_dropped_files(warehouse, files, day).raise_on_failure()
+
+    versions = warehouse.read("bak/fact_contracts").select("dogovor", "code_applicant", "valid_from")
+    assert bag(versions) == bag([("K1", "A1", DAY1), ("K2", "A2", DAY2)])
