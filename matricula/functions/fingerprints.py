@@ -32,6 +32,8 @@ _MOST_DIGITS = 8
 _MOST_SECTIONS = 32
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
+MaskFamily = Callable[[np.ndarray, int], np.ndarray]
+
 
 def typo_fingerprints(text: Column | str) -> Column:
     """A struct of `fingerprints`, one of which every text a typo away shares, and `letter_bits`.
@@ -61,7 +63,7 @@ def cutoff_fingerprints(text: Column | str, cutoff: float) -> Column:
 
 
 def typo_masks(letters: np.ndarray, length: int) -> np.ndarray:
-    """Which of the hashed `letters` (rows) each mask (columns) keeps, whatever the text's length."""
+    """Which of the hashed `letters` (rows) each mask (columns) keeps, at any text length."""
     return _covering_masks(letters, prime=5, unmatched=TYPO_UNMATCHED)
 
 
@@ -98,9 +100,7 @@ def _covering_masks(letters: np.ndarray, prime: int, unmatched: int) -> np.ndarr
     return letter_digits @ (masks[:, None] // places % prime).T % prime != 0
 
 
-def fingerprint_texts(
-    texts: pd.Series, masks_for: Callable[[np.ndarray, int], np.ndarray]
-) -> pd.DataFrame:
+def fingerprint_texts(texts: pd.Series, masks_for: MaskFamily) -> pd.DataFrame:
     """Each text's distinct `fingerprints`, and its `letter_bits`.
 
     Every added or removed character flips exactly one of those 63 bits, so the bits in which two
@@ -131,7 +131,7 @@ def fingerprint_texts(
     return pd.DataFrame({"fingerprints": fingerprints, "letter_bits": letter_bits})
 
 
-def _fingerprinted(text: Column | str, masks_for: Callable[[np.ndarray, int], np.ndarray]) -> Column:
+def _fingerprinted(text: Column | str, masks_for: MaskFamily) -> Column:
     @F.pandas_udf("fingerprints array<bigint>, letter_bits bigint")
     def fingerprints(texts: pd.Series) -> pd.DataFrame:
         return fingerprint_texts(texts, masks_for)

@@ -77,7 +77,8 @@ class _Search:
             still_open = F.expr("is_value AND closest IS NULL")
             rest = lookup(self.rows, settled, ["id"]).withColumn("is_value", still_open)
             best = settled.union(replace(self, rows=rest)._best_within(cutoff))
-        return lookup(self.rows.where("is_value"), best.where(F.col("similarity") >= cutoff), ["id"])
+        close_enough = best.where(F.col("similarity") >= cutoff)
+        return lookup(self.rows.where("is_value"), close_enough, ["id"])
 
     def alike(self, cutoff: float, recall: float) -> DataFrame:
         """The (text, other_text, similarity) pairs that reach `cutoff`, or the share `recall`.

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matricula.functions.text import literal, literals, quoted, strip
+from matricula.operators.dedup import stack
 from matricula.operators.joins import with_key_not_in
 
 
@@ -43,6 +44,23 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, parent_key: st
     return with_key_not_in(children.where(F.isnotnull(column)), keys, [column])
 
 
+def row_counts(
+    spark: SparkSession, tables: Mapping[tuple[str, ...], DataFrame | None]
+) -> DataFrame:
+    """Each table's labels and its number of rows, from one aggregation. None counts as empty."""
+
+    def label(parts: tuple[str, ...]) -> str:
+        return f"struct({literals(parts)})"
+
+    zeros = spark.sql(f"SELECT explode(array({', '.join(map(label, tables))})) AS label, 0 AS n")
+    ones = [
+        rows.selectExpr(f"{label(parts)} AS label", "1 AS n")
+        for parts, rows in tables.items()
+        if rows is not None
+    ]
+    return stack([zeros, *ones]).groupBy("label").agg(F.sum("n").alias("n")).select("label.*", "n")
+
+
 def named_counts(rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:
     """Several SQL aggregates from one scan, as (check_name, value) rows."""
     wide = rows.selectExpr(*(f"{count} AS {quoted(name)}" for name, count in counts.items()))

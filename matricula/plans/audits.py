@@ -32,13 +32,15 @@ class Link:
 
 
 # Master applicants are known only from their contracts.
+_APPLICANTS = (master.CONTRACTS, "applicant_code")
+_CONTRACTS = (master.CONTRACTS, "code")
+_APPLICATIONS = (bachelor.APPLICATIONS, "app_id")
+
 LINKS = (
-    Link("schedule_applicant", master.SCHEDULES, "applicant_code", master.CONTRACTS, "applicant_code"),
-    Link("payment_applicant", master.PAYMENTS, "applicant_code", master.CONTRACTS, "applicant_code"),
-    Link("payment_contract", master.PAYMENTS, "contract_code", master.CONTRACTS, "code"),
-    Link(
-        "contract_application", bachelor.CONTRACTS, "id_application", bachelor.APPLICATIONS, "app_id"
-    ),
+    Link("schedule_applicant", master.SCHEDULES, "applicant_code", *_APPLICANTS),
+    Link("payment_applicant", master.PAYMENTS, "applicant_code", *_APPLICANTS),
+    Link("payment_contract", master.PAYMENTS, "contract_code", *_CONTRACTS),
+    Link("contract_application", bachelor.CONTRACTS, "id_application", *_APPLICATIONS),
 )
 
 
@@ -85,7 +87,11 @@ def audit_links(
 
 
 def master_checklist(
-    raw: Tables, contracts: DataFrame, applicants: DataFrame, programs: DataFrame, history: DataFrame
+    raw: Tables,
+    contracts: DataFrame,
+    applicants: DataFrame,
+    programs: DataFrame,
+    history: DataFrame,
 ) -> DataFrame:
     """Counts from each master layer that an operator compares after a load."""
     checks = [
@@ -105,7 +111,10 @@ def master_checklist(
         (programs, {"dim_programs": "count(*)"}),
         (
             history,
-            {"open_versions": "count_if(is_current)", "closed_versions": "count_if(NOT is_current)"},
+            {
+                "open_versions": "count_if(is_current)",
+                "closed_versions": "count_if(NOT is_current)",
+            },
         ),
     ]
     return stack(quality.named_counts(rows, counts) for rows, counts in checks)
@@ -128,26 +137,28 @@ def integrity(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
     Each value counts the breaches of one constraint, so all of them should be 0.
     """
+    layers = (*feed.typed_tables, *feed.dimensions, *feed.facts)
+    stored = {spec: warehouse.read(spec.table) for spec in layers}
 
-    def unique(table: str, check: str, rows: DataFrame, *key: str) -> DataFrame:
-        repeated = rows.groupBy(*key).count()
-        counted = quality.named_counts(repeated, {check: "count_if(count > 1)"})
-        return counted.select(F.lit(table).alias("table_name"), "*")
+    def repeated(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.groupBy(*key).count().where("count > 1")
 
-    checks = []
+    breaches = {}
     for spec in (*feed.typed_tables, *feed.dimensions):
-        checks.append(unique(spec.table, "repeated_keys", warehouse.read(spec.table), *spec.key))
-    for spec in (*feed.dimensions, *feed.facts):
-        checks.append(unique(spec.table, "repeated_ids", warehouse.read(spec.table), spec.id_column))
+        breaches[spec, "repeated_keys"] = repeated(stored[spec], *spec.key)
+        breaches[spec, "null_keys"] = stored[spec].where(F.isnull(spec.key[0]))
     for fact in feed.facts:
-        versions = warehouse.read(fact.table)
-        checks.append(unique(fact.table, "doubly_open_keys", open_versions(versions), fact.key))
-        for column, dimension in feed.foreign_keys.items():
-            if column in versions.columns:
-                loose = quality.orphans(versions, column, warehouse.read(dimension.table), column)
-                counted = quality.named_counts(loose, {f"unknown_{column}": "count(*)"})
-                checks.append(counted.select(F.lit(fact.table).alias("table_name"), "*"))
-    return stack(checks)
+        breaches[fact, "doubly_open_keys"] = repeated(open_versions(stored[fact]), fact.key)
+        breaches[fact, "null_keys"] = stored[fact].where(F.isnull(fact.key))
+    for spec in (*feed.dimensions, *feed.facts):
+        breaches[spec, "repeated_ids"] = repeated(stored[spec], spec.id_column)
+        for column, parent in feed.foreign_keys.items():
+            if spec is not parent and column in stored[spec].columns:
+                unknown = quality.orphans(stored[spec], column, stored[parent], column)
+                breaches[spec, f"unknown_{column}"] = unknown
+
+    counted = {(spec.table, check): rows for (spec, check), rows in breaches.items()}
+    return quality.row_counts(warehouse.spark, counted).toDF("table_name", "check_name", "value")
 
 
 def quarantine_summary(warehouse: Warehouse, feed: Feed) -> DataFrame:

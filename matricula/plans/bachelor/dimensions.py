@@ -20,7 +20,7 @@ CRITERIA = Dimension("bak/dim_criteria", "criteria_id", ("scep",))
 
 
 def applicants(records: Records) -> DataFrame:
-    """One whole row per applicant: contracts beat scores, scores beat applications, late beats early.
+    """One whole row per applicant: the last contract, else score, else application.
 
     Scores carry no `uniq_code`, so an applicant with scores but no contract has none.
     """

@@ -18,7 +18,8 @@ _QUANTILE_ACCURACY = 1_000
 
 def sketch_applicants(warehouse: Warehouse, raw_applications: DataFrame) -> None:
     """Add new rows to the stored sketches of each program and load. Earlier rows are not needed."""
-    applied = typed.APPLICATIONS.clean(raw_applications).dropna(subset=["program", "code_applicant"])
+    cleaned = typed.APPLICATIONS.clean(raw_applications)
+    applied = cleaned.dropna(subset=["program", "code_applicant"])
     # Sketches skip empty strings, and '' is a code, so they are given a hash of it.
     sketch = F.theta_sketch_agg(F.xxhash64("code_applicant"), _SKETCH_BITS)
     sketches = applied.groupBy(*_SKETCH_KEY).agg(sketch.alias("sketch"))

@@ -21,7 +21,7 @@ from matricula.sources import exports
 PAYMENT_STATUSES = ("Оплачен по квитанциям", "Ожидает оплаты", "Оплачен", "Оплачен частично")
 STATUS_CUTOFF = 0.75
 
-# The weeks in which contracts are signed. A contract without a readable date gets one of these days.
+# The weeks in which contracts are signed. A contract without a readable date gets a day of these.
 SIGNING_PERIOD = (date(2025, 6, 20), date(2025, 8, 3))
 
 RANKS = tuple(f"rank{n}" for n in range(1, 14))

@@ -3,7 +3,6 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +12,14 @@ from matricula.operators.dedup import stack
 from matricula.operators.joins import lookup
 from matricula.operators.quality import fail_if_any
 from matricula.plans.quarantine import quarantine
-from matricula.plans.staging import StagingMode, read_staged, stage_and_count
+from matricula.plans.staging import StagingMode, read_staged, stage_all, staging_counts
 from matricula.scratch import materialize
-from matricula.session import side_by_side
 from matricula.sources import drop_folder
 from matricula.sources.exports import EXPORTS_BY_FEED, MASTER, Export
 from matricula.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_COUNTS_SCHEMA = (
-    "table_name string, load_date date, offered bigint, rejected bigint, inserted bigint, "
-    "ignored bigint, rows_after bigint"
-)
-
 
 @dataclass(frozen=True)
 class FetchReport:
@@ -56,26 +49,21 @@ def fetch_folder(
     files = drop_folder.selected_files(drop_folder.read_drops(warehouse.spark, folder, feed), feed)
     decoded = drop_folder.match_headers(drop_folder.decode(files))
     chunks = _with_stops(materialize(decoded, "decoded", partition_by=["entity"]), feed)
-    reports = drop_folder.file_reports(chunks, "stopped_by", "loaded")
+    reports = drop_folder.file_reports(chunks, "stopped_by", "loaded", f"DATE '{day}' AS load_date")
     if strict:
         fail_if_any(reports.where("NOT readable"), "unreadable files")
 
     target = warehouse if run else warehouse.sandbox()
-
-    def stage_export(export: Export) -> DataFrame:
-        records = drop_folder.export_records(chunks.where("loaded"), export)
-        return stage_and_count(target, export, records.withColumn("load_date", F.lit(day)), staging)
-
-    def record_files() -> DataFrame:
-        logged = target.table(f"{feed}/file_log").append(reports.withColumn("load_date", F.lit(day)))
-        quarantine_unreadable(target, f"{feed}/files", logged)
-        return logged
-
+    reports = target.table(f"{feed}/file_log").append(reports)
+    quarantine_unreadable(target, f"{feed}/files", reports)
     delivered = _summarize(reports, feed)
-    stagings = (partial(stage_export, e) for e in EXPORTS_BY_FEED[feed] if e.name in delivered)
-    logged, *counts = side_by_side(target.spark, [record_files, *stagings])
-    counts = counts or [target.spark.createDataFrame([], _COUNTS_SCHEMA)]
-    return FetchReport(logged, target.table(f"{feed}/staging_log").append(stack(counts)))
+    records = {
+        export: drop_folder.export_records(chunks.where("loaded"), export, day)
+        for export in EXPORTS_BY_FEED[feed]
+        if export.name in delivered
+    }
+    counts = staging_counts(target, records, stage_all(target, records, staging))
+    return FetchReport(reports, target.table(f"{feed}/staging_log").append(counts))
 
 
 def staged_records(warehouse: Warehouse, feed: str) -> DataFrame:

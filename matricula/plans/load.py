@@ -7,12 +7,11 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matricula.functions.text import literal, literals
 from matricula.operators.dedup import stack
+from matricula.operators.quality import row_counts
 from matricula.plans.runs import Run, Step, StepResult, raise_first_error
-from matricula.plans.staging import StagingMode, read_staged, stage, staging_table
+from matricula.plans.staging import StagingMode, read_staged, stage_all, staging_table
 from matricula.plans.star import Dimension, Fact
 from matricula.plans.typed import TypedTable
 from matricula.session import side_by_side
@@ -49,15 +48,11 @@ class Feed:
 
     def row_counts(self, warehouse: Warehouse) -> DataFrame:
         """(table_name, row_count) for every table of the feed; 0 if it has not been written."""
-        names = {table: table.removeprefix(f"{self.name}/") for table in self.tables}
-        zeros = f"SELECT explode(array({literals(names.values())})) AS table_name, 0 AS n"
-        ones = [
-            stored.selectExpr(f"{literal(name)} AS table_name", "1 AS n")
-            for table, name in names.items()
-            if (stored := warehouse.table(table).read_if_exists()) is not None
-        ]
-        tallies = stack([warehouse.spark.sql(zeros), *ones])
-        return tallies.groupBy("table_name").agg(F.sum("n").alias("row_count"))
+        stored = {
+            (table.removeprefix(f"{self.name}/"),): warehouse.table(table).read_if_exists()
+            for table in self.tables
+        }
+        return row_counts(warehouse.spark, stored).toDF("table_name", "row_count")
 
     def _load_typed_tables(self, warehouse: Warehouse, day: date) -> None:
         side_by_side(warehouse.spark, (partial(t.load, warehouse, day) for t in self.typed_tables))
@@ -92,12 +87,8 @@ def load_warehouse(
     what is staged already. The load stops at its first failing step and reports that. `stop_after`
     ends it early at a named step, and starting again with the same `run_id` goes on from there.
     """
-
-    def stage_exports(target: Warehouse, _: date) -> None:
-        jobs = (partial(stage, target, export, rows, staging) for export, rows in exports.items())
-        side_by_side(target.spark, jobs)
-
-    steps = [Step("staging", "ods", stage_exports), *feed.steps] if exports else feed.steps
+    stage_exports = Step("staging", "ods", lambda target, _: stage_all(target, exports, staging))
+    steps = [stage_exports, *feed.steps] if exports else feed.steps
     steps = _chosen_steps(steps, layer, stop_after)
     if not run and layer in ("ods", "all"):
         return LoadReport(preview=_preview(warehouse, feed, exports))

@@ -62,7 +62,8 @@ def _metric_changes(versions: Tables) -> DataFrame:
         .groupBy("applicant_code")
         .agg(F.min("valid_from").alias("since"), F.lit(1).alias("discounted"))
     )
-    products = lookup(signings, stack([receipts, discounts]), ["applicant_code"], "inner").selectExpr(
+    accounts = stack([receipts, discounts])
+    products = lookup(signings, accounts, ["applicant_code"], "inner").selectExpr(
         "match_key",
         "greatest(day, since) AS day",
         f"{money('received * signings')} AS revenue",

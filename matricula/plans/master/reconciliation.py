@@ -75,12 +75,13 @@ def revenue_overcount(contracts: DataFrame, payments: DataFrame) -> DataFrame:
         F.expr("min(if(signed, contract_code, NULL)) AS first_contract"),
     )
     shares = lookup(entries.where("signed"), accounts, ["applicant_code"])
+    share = "live + if(contract_code = first_contract, unplaced, 0)"
     return (
         stack([shares, every.select("match_key")])
         .groupBy("match_key")
         .agg(
             total_of("all_received").alias("reported"),
-            total_of("live + if(contract_code = first_contract, unplaced, 0)").alias("counted_once"),
+            total_of(share).alias("counted_once"),
         )
         .selectExpr("*", f"{money('reported - counted_once')} AS overcount")
     )

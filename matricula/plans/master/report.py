@@ -1,4 +1,4 @@
-"""The daily master report: a hand-kept outline filled with plan, contract measures and subtotals."""
+"""The daily master report: a hand-kept outline filled with plan, measures and subtotals."""
 
 import logging
 from collections.abc import Sequence
@@ -31,7 +31,7 @@ MEASURES = ("signed", "paid", "revenue", "with_loan", "with_maternity_capital",
 
 
 def outline_lines(raw_outline: DataFrame) -> DataFrame:
-    """The numbered lines of the outline, with their level, their sections and their printed place."""
+    """The numbered lines of the outline, with their level, sections and printed place."""
     numbered = raw_outline.selectExpr(
         "row_id",
         f"try_cast({if_matching('trim(row_num)', '[0-9]+')} AS BIGINT) AS row_num",
@@ -152,7 +152,8 @@ def write_daily_report(
 ) -> int:
     """Store the report of `day`, compared with the newest earlier one. Returns its row count."""
     metrics = program_metrics(tables.contracts, tables.schedules, tables.payments)
-    dated = [t.withColumn("report_date", F.lit(day)) for t in (metrics, tables.criteria, tables.plan)]
+    figures = (metrics, tables.criteria, tables.plan)
+    dated = [rows.withColumn("report_date", F.lit(day)) for rows in figures]
     snapshots = fill_outline(outline_lines(raw_outline), [day], *dated)
 
     stored = warehouse.table(REPORT_TABLE).read_if_exists()

@@ -23,7 +23,7 @@ from matricula.scratch import materialize
 log = logging.getLogger(__name__)
 
 _HASHED_FEATURES = 2**15
-_ITERATIONS = 20
+_STOPPING = {"maxIter": 20, "tol": 1e-4}
 
 # Amounts enter by their order of magnitude, and percentages and exam points in bands of ten.
 _PAYMENT_FEATURES = {
@@ -58,20 +58,21 @@ def train_payment_model(contracts: DataFrame, path: str) -> None:
     # One blank example of each outcome keeps the model defined when an outcome is yet to be seen.
     prior = contracts.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label")
     examples = _with_features(stack([labelled, prior]), _PAYMENT_FEATURES)
-    learner = LogisticRegression(maxIter=_ITERATIONS, regParam=0.01, standardization=False, tol=1e-4)
+    learner = LogisticRegression(regParam=0.01, standardization=False, **_STOPPING)
     learner.fit(materialize(examples.select("features", "label"), "examples")).save(path)
 
 
 def payment_probabilities(contracts: DataFrame, path: str) -> DataFrame:
     """(code, paid, probability) for typed master contracts, by the model stored at `path`."""
-    scored = LogisticRegressionModel.load(path).transform(_with_features(contracts, _PAYMENT_FEATURES))
+    model = LogisticRegressionModel.load(path)
+    scored = model.transform(_with_features(contracts, _PAYMENT_FEATURES))
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select("code", F.expr(PAID).alias("paid"), probability.alias("probability"))
 
 
 def area_under_curve(probabilities: DataFrame) -> float:
     """The area under the ROC curve over the contracts whose outcome is known."""
-    known = probabilities.where("paid IS NOT NULL").selectExpr("double(paid) AS label", "probability")
+    known = probabilities.selectExpr("double(paid) AS label", "probability").dropna()
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(known)
     log.info("Payment model: area under the curve %.3f", area)
     return area
@@ -82,15 +83,19 @@ def train_total_model(contracts: DataFrame, path: str) -> None:
 
     Discounts multiply a program's price, so the model is linear in the inverse hyperbolic sine of
     the total. That is the logarithm, up to a constant, but also takes zero and negative totals.
+    Totals far outside the quartiles are pulled in, so that the odd ones do not bend the model that
+    is meant to expose them.
     """
     labelled = contracts.where("total IS NOT NULL").selectExpr("*", "asinh(total) AS label")
-    examples = _with_features(labelled, _TOTAL_FEATURES).select("features", "label")
-    examples = materialize(examples, "examples")
-    if examples.isEmpty():
-        blank = stack([labelled, contracts.sparkSession.sql("SELECT 0D AS label")])
-        examples = _with_features(blank, _TOTAL_FEATURES)
-    learner = LinearRegression(maxIter=_ITERATIONS, regParam=0.001, solver="l-bfgs", tol=1e-4)
-    learner.fit(examples).save(path)
+    quartiles = labelled.agg(F.percentile_approx("label", [0.25, 0.75])).first()[0]
+    if quartiles is None:
+        labelled = stack([labelled, contracts.sparkSession.sql("SELECT 0D AS label")])
+    low, high = quartiles or (0.0, 0.0)
+    reach = 1.5 * (high - low)
+    label = F.least(F.greatest("label", F.lit(low - reach)), F.lit(high + reach))
+    examples = _with_features(labelled, _TOTAL_FEATURES).select("features", label.alias("label"))
+    learner = LinearRegression(regParam=0.001, solver="l-bfgs", **_STOPPING)
+    learner.fit(materialize(examples, "examples")).save(path)
 
 
 def total_estimates(contracts: DataFrame, path: str) -> DataFrame:

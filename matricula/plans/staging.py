@@ -1,6 +1,8 @@
 """The staging layer: raw text, one row per exact natural key, with its origin."""
 
+from collections.abc import Mapping
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from matricula.sources.warehouse import Warehouse
 # The order in which rows arrived, which decides wherever the first or the last row wins. Only rows
 # from drop folders have the two file columns; their row_id is the record's number in the file.
 ARRIVAL = {"load_date": "date", "modified_at": "timestamp", "file_id": "bigint", "row_id": "bigint"}
+# What identifies a raw row. Drop folders are read again every night, so the load date does not.
+ORIGIN = ("source_file", "modified_at", "file_id", "row_id")
 
 
 class StagingMode(StrEnum):
@@ -53,15 +57,15 @@ def conform(rows: DataFrame, export: Export) -> DataFrame:
 def read_staged(warehouse: Warehouse, export: Export) -> DataFrame:
     """The staging table, empty if the export has never been delivered."""
     stored = warehouse.table(staging_table(export)).read_if_exists()
-    return conform(warehouse.spark.range(0).select(), export).limit(0) if stored is None else stored
+    if stored is None:
+        return conform(warehouse.spark.sql("SELECT 1 WHERE false"), export)
+    return stored
 
 
 def quarantine_keyless(warehouse: Warehouse, export: Export, rows: DataFrame) -> None:
     """Set aside the conformed rows that have a null key cell."""
     keyless = rows.where(f"NOT {export.has_key}")
-    # Drop folders are read again every night, so the load date is no part of a row's identity.
-    identity = ["source_file", "modified_at", "file_id", "row_id"]
-    quarantine(warehouse, staging_table(export), keyless, "null key", identity)
+    quarantine(warehouse, staging_table(export), keyless, "null key", ORIGIN)
 
 
 def stage(
@@ -93,23 +97,37 @@ def stage(
     return inserted
 
 
-def stage_and_count(
-    warehouse: Warehouse, export: Export, rows: DataFrame, mode: StagingMode = StagingMode.APPEND
+def stage_all(
+    warehouse: Warehouse,
+    exports: Mapping[Export, DataFrame],
+    mode: StagingMode = StagingMode.APPEND,
+) -> dict[Export, DataFrame]:
+    """`stage` several exports side by side, and return the inserted rows of each."""
+    jobs = (partial(stage, warehouse, export, rows, mode) for export, rows in exports.items())
+    return dict(zip(exports, side_by_side(warehouse.spark, jobs)))
+
+
+def staging_counts(
+    warehouse: Warehouse, offered: Mapping[Export, DataFrame], inserted: Mapping[Export, DataFrame]
 ) -> DataFrame:
-    """`stage`, returning each load's rows offered, rejected, inserted, ignored and held after it."""
-    inserted = stage(warehouse, export, rows, mode)
-    offered, staged = conform(rows, export), read_staged(warehouse, export)
-    tallies = stack(
-        [
-            offered.selectExpr("load_date", "true AS offered", f"NOT {export.has_key} AS rejected"),
-            inserted.selectExpr("load_date", "true AS inserted"),
-            staged.selectExpr("true AS staged"),
+    """For each export and load just staged: rows offered, rejected, inserted and ignored.
+
+    `rows_after` is the size that the table had after that load.
+    """
+    tallies = ["offered", "rejected", "inserted", "staged"]
+    blank = ["'' AS table_name", "date(NULL) AS load_date", *(f"false AS {t}" for t in tallies)]
+    marked = [warehouse.spark.sql(f"SELECT {', '.join(blank)} WHERE false")]
+    for export, rows in offered.items():
+        load = (f"{literal(export.name)} AS table_name", "load_date")
+        rejected = f"NOT {export.has_key} AS rejected"
+        marked += [
+            conform(rows, export).selectExpr(*load, "true AS offered", rejected),
+            inserted[export].selectExpr(*load, "true AS inserted"),
+            read_staged(warehouse, export).selectExpr(*load, "true AS staged"),
         ]
-    )
-    per_load = tallies.groupBy(F.expr(f"{literal(export.name)} AS table_name"), "load_date").agg(
-        *(F.count_if(tally).alias(tally) for tally in ("offered", "rejected", "inserted", "staged"))
-    )
-    later_loads = "PARTITION BY table_name ORDER BY load_date DESC"
+    counts = [F.count_if(tally).alias(tally) for tally in tallies]
+    per_load = stack(marked).groupBy("table_name", "load_date").agg(*counts)
+    since = "sum(inserted) OVER (PARTITION BY table_name ORDER BY load_date DESC) - inserted"
     return per_load.selectExpr(
         "table_name",
         "load_date",
@@ -117,6 +135,5 @@ def stage_and_count(
         "rejected",
         "inserted",
         "offered - rejected - inserted AS ignored",
-        f"""sum(staged) OVER (PARTITION BY table_name)
-            - sum(inserted) OVER ({later_loads}) + inserted AS rows_after""",
+        f"sum(staged) OVER (PARTITION BY table_name) - ({since}) AS rows_after",
     ).where("offered > 0")

@@ -61,7 +61,8 @@ class Fact:
     def start(self, warehouse: Warehouse, offers: DataFrame) -> None:
         """Replace the stored fact by one version per key, open since the row's `load_date`."""
         columns = (self.key, *self.links, *self.attributes, *VALIDITY)
-        versions = with_ids(opened_on(offers, "load_date").select(*columns), self.id_column, [self.key])
+        opened = opened_on(offers, "load_date").select(*columns)
+        versions = with_ids(opened, self.id_column, [self.key])
         warehouse.table(self.table).replace(versions, _FACT_PARTITIONS)
 
     def load(self, warehouse: Warehouse, offers: DataFrame, day: date) -> None:
@@ -98,5 +99,5 @@ class Fact:
         """Raise if `day` is too early, and return the highest id, which the same scan yields."""
         newest, last_id = stored.agg(F.max("valid_from"), F.max(self.id_column)).first()
         if newest is not None and day < newest:
-            raise BackdatedRunError(f"{self.table} has versions from {newest}, which is after {day}")
+            raise BackdatedRunError(f"{self.table} has versions from {newest}, later than {day}")
         return last_id or 0

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from matricula.functions.text import literal, quoted
 from matricula.operators.dedup import keep_first, keep_last, stack
 from matricula.operators.history import opened_on
+from matricula.operators.joins import with_key_in
 from matricula.operators.merge import upsert
 from matricula.plans.quarantine import quarantine
-from matricula.plans.staging import arrival_order, read_staged
+from matricula.plans.staging import ORIGIN, arrival_order, conform, read_staged
 from matricula.session import side_by_side
 from matricula.sources.exports import Export
 from matricula.sources.warehouse import Warehouse
@@ -82,7 +83,8 @@ class TypedTable:
 
     def rebuild(self, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         """Replace the stored table by `current` of landed exports, and return it as stored."""
-        return self._store(warehouse, self.current(raw), raw)
+        stamps = dict.fromkeys(["created_on", "updated_on"], F.col("load_date"))
+        return self._store(warehouse, self.current(raw).withColumns(stamps), raw)
 
     def load(self, warehouse: Warehouse, day: date) -> DataFrame:
         """Upsert the whole staging table into the stored table, and return that."""
@@ -92,10 +94,16 @@ class TypedTable:
         return self._store(warehouse, merged, staged)
 
     def upsert_loads(self, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-        """Upsert landed exports load by load, past staging and in one write. Returns the table."""
+        """Upsert landed exports load by load, past staging, and return the whole table.
+
+        There is a single write, and it holds only the keys that the exports have.
+        """
         table = warehouse.table(self.table)
-        merged = upsert(table.read_if_exists(), self.per_load(raw), self.key, F.col("load_date"))
-        return table.replace(merged)
+        touched = table.read_if_exists()
+        if touched is not None:
+            touched = with_key_in(touched, self.keys(raw).distinct(), self.key)
+        table.upsert(upsert(touched, self.per_load(raw), self.key, F.col("load_date")), self.key)
+        return table.read()
 
     def preview(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         """One row on what upserting a raw batch would do. Only key columns are read."""
@@ -118,6 +126,11 @@ class TypedTable:
             "count_if(typed OR stored) AS rows_after",
         )
 
+    def quarantine_keyless(self, warehouse: Warehouse, raw: DataFrame) -> None:
+        """Set aside the raw rows whose key cannot be read."""
+        keyless = conform(raw, self.export).where(f"NOT ({self.has_key})")
+        quarantine(warehouse, self.table, keyless, "unreadable key", ORIGIN)
+
     def _first_per_spelling(self, raw: DataFrame, within: list[str]) -> DataFrame:
         if not self.last_spelling_wins:
             return raw
@@ -144,8 +157,3 @@ class TypedTable:
             ],
         )
         return stored
-
-    def quarantine_keyless(self, warehouse: Warehouse, raw: DataFrame) -> None:
-        """Set aside the raw rows whose key cannot be read."""
-        keyless = raw.where(f"NOT ({self.has_key})")
-        quarantine(warehouse, self.table, keyless, "unreadable key", arrival_order(raw))

@@ -68,11 +68,13 @@ class _Season:
 
     def facts_and_applicants(self) -> tuple[Records, DataFrame]:
         """The applicants are stored while the spellings for the facts are being worked out."""
-        return tuple(side_by_side(self.warehouse.spark, [lambda: self.facts, self.store_applicants]))
+        jobs = [lambda: self.facts, self.store_applicants]
+        return tuple(side_by_side(self.warehouse.spark, jobs))
 
 
 def _typed(spark: SparkSession, data_dir: str, table: TypedTable) -> DataFrame:
-    return table.rebuild(Warehouse.temporary(spark), table.export.read(spark, data_dir))
+    stored = table.rebuild(Warehouse.temporary(spark), table.export.read(spark, data_dir))
+    return stored.drop("created_on", "updated_on")
 
 
 def _history(spark: SparkSession, data_dir: str, table: TypedTable, fact: Fact) -> DataFrame:

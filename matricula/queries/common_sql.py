@@ -179,7 +179,7 @@ def similarities(pairs: str) -> str:
             SELECT *, list_max(runs) AS n, list_position(runs, n) AS i,
                    strpos(b, substr(a, i, n)) AS j
             FROM (
-                SELECT *, [len([k FOR k IN range(1, len(a) - s + 2) IF contains(b, substr(a, s, k))])
+                SELECT *, [len([k FOR k IN range(1, len(a) - s + 2) IF substr(a, s, k) IN b])
                            FOR s IN range(1, len(a) + 1)] AS runs
                 FROM pieces WHERE a <> '' AND b <> ''
             )

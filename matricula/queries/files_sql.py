@@ -5,7 +5,7 @@ from matricula.queries.master_sql import TYPED_PAYMENTS
 MANIFEST = r"""
 WITH routed AS (
     SELECT file_id, feed, folder, file_name, modified_at,
-           CASE WHEN file_name LIKE '%/%' OR NOT regexp_matches(file_name, '\.(csv|xlsx?)$') THEN NULL
+           CASE WHEN NOT regexp_full_match(file_name, '[^/]*\.(csv|xlsx?)') THEN NULL
                 WHEN regexp_matches(name, '^bak:(заявлени|application)') THEN 'bak_applications'
                 WHEN regexp_matches(name, '^bak:(балл|ball)') THEN 'bak_scores'
                 WHEN regexp_matches(name, '^bak:(договор|dogovor)') THEN 'bak_contracts'

@@ -1,7 +1,6 @@
 """Whole loads of the warehouse: at once, in two runs with a restart, overnight and as a dry run."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from matricula.plans.load import Feed, load_warehouse
 from matricula.plans.master.load import MASTER_FEED, store_outline
 from matricula.plans.nightly import run_night
 from matricula.plans.runs import raise_first_error
-from matricula.plans.staging import StagingMode, stage_and_count
+from matricula.plans.staging import StagingMode, stage_all, staging_counts
 from matricula.queries.season import (
     FIRST_HALF,
     MID_SEASON,
@@ -24,7 +23,6 @@ from matricula.queries.season import (
     drop_archive,
     read_exports,
 )
-from matricula.session import side_by_side
 from matricula.sources.exports import EXPORTS, EXPORTS_BY_FEED, read_outline
 from matricula.sources.warehouse import Warehouse
 
@@ -74,7 +72,10 @@ def _load_with_restart(
     load(SECOND_HALF, SEASON_END, last_fact_step)
     return stack(
         warehouse.read(fact.table).select(
-            F.lit(export.entity).alias("entity"), F.col(fact.key).alias("row_key"), *columns, *VALIDITY
+            F.lit(export.entity).alias("entity"),
+            F.col(fact.key).alias("row_key"),
+            *columns,
+            *VALIDITY,
         )
         for export, fact in versioned
     )
@@ -121,5 +122,4 @@ def staging_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows offered, rejected, inserted and ignored as each load of each export is staged."""
     warehouse = Warehouse.temporary(spark)
     exports = read_exports(spark, data_dir, EXPORTS)
-    jobs = (partial(stage_and_count, warehouse, export, rows) for export, rows in exports.items())
-    return stack(side_by_side(spark, jobs))
+    return staging_counts(warehouse, exports, stage_all(warehouse, exports))

@@ -86,7 +86,8 @@ MASTER_LOAD = master_sql.LAYERS + _row_counts(
 )
 
 _BACHELOR_OFFERS = union_all(
-    f"""SELECT '{entity}' AS entity, {key} AS row_key, code_applicant, program, specialization, city,
+    f"""SELECT '{entity}' AS entity, {key} AS row_key,
+               code_applicant, program, specialization, city,
                [{", ".join(f"{column}::VARCHAR" for column in tracked)}] AS state
         FROM fact_{entity}"""
     for entity, key, tracked in [
@@ -106,7 +107,9 @@ def _two_runs(first: str, second: str) -> str:
 
 BACHELOR_LOAD_WITH_RESTART = _two_runs(
     bachelor_sql.layers_of(through) + _BACHELOR_OFFERS,
-    bachelor_sql.with_layers(*map(_overwritten, ["bak_applications", "bak_scores", "bak_contracts"]))
+    bachelor_sql.with_layers(
+        _overwritten("bak_applications"), _overwritten("bak_scores"), _overwritten("bak_contracts")
+    )
     + _BACHELOR_OFFERS,
 )
 
@@ -139,7 +142,8 @@ DRY_RUN = union_all(
         SELECT '{export}' AS table_name,
                (SELECT count(*) FROM {after(export, _MID_SEASON)}) AS offered,
                (SELECT count(*) FROM batch) AS typed,
-               (SELECT count(*) FROM batch ANTI JOIN stored USING ({", ".join(key)})) AS would_insert,
+               (SELECT count(*) FROM batch ANTI JOIN stored USING ({", ".join(key)}))
+                   AS would_insert,
                (SELECT count(*) FROM stored) AS rows_before
     )"""
     for export, key in _TYPED_KEYS.items()
@@ -148,7 +152,8 @@ DRY_RUN = union_all(
 STAGING_LOG = union_all(
     f"""
     SELECT '{export}' AS table_name, load_date, count(*) AS offered,
-           count(*) FILTER (NOT keyed) AS rejected, count(*) FILTER (keyed AND place = 1) AS inserted,
+           count(*) FILTER (NOT keyed) AS rejected,
+           count(*) FILTER (keyed AND place = 1) AS inserted,
            count(*) FILTER (keyed AND place > 1) AS ignored,
            (sum(inserted) OVER (ORDER BY load_date))::BIGINT AS rows_after
     FROM (

@@ -27,6 +27,8 @@ from matricula.session import side_by_side
 from matricula.sources.exports import read_outline
 from matricula.sources.warehouse import Warehouse
 
+_NAMING_PROGRAMS = (typed.CONTRACTS, typed.CRITERIA, typed.PLAN)
+
 
 class MasterSeason:
     """A data folder's master exports, and the tables derived from them on demand.
@@ -152,8 +154,7 @@ def typed_contract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_name_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decorated program name with its short name, match key and total-line flag."""
-    tables = (typed.CONTRACTS, typed.CRITERIA, typed.PLAN)
-    return dimensions.name_forms(*map(MasterSeason(spark, data_dir).current, tables))
+    return dimensions.name_forms(*map(MasterSeason(spark, data_dir).current, _NAMING_PROGRAMS))
 
 
 def dim_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ def dim_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The programs named in contracts, criteria and plan."""
-    tables = map(MasterSeason(spark, data_dir).current, (typed.CONTRACTS, typed.CRITERIA, typed.PLAN))
+    tables = map(MasterSeason(spark, data_dir).current, _NAMING_PROGRAMS)
     return _dimension(dimensions.PROGRAMS, dimensions.programs(*tables))
 
 

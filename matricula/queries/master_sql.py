@@ -68,7 +68,8 @@ _LAYOUTS = {
 def typed(export: str, source: str | None = None, batch: str = "0") -> str:
     """The typed rows of each batch alone: the first per raw key, then the last per typed key."""
     cells, raw_key, key = _LAYOUTS[export]
-    staged = f"FROM (SELECT *, {batch} AS batch FROM {source or export}) {first_by(f'batch, {raw_key}')}"
+    batched = f"SELECT *, {batch} AS batch FROM {source or export}"
+    staged = f"FROM ({batched}) {first_by(f'batch, {raw_key}')}"
     keyed = " AND ".join(f"{column} IS NOT NULL" for column in key.split(","))
     return f"""FROM (SELECT {cells}, load_date, row_id, batch FROM ({staged}))
                WHERE {keyed} {last_by(f"batch, {key}")}"""
@@ -78,14 +79,16 @@ CONTRACT_TRACKED = ["payment_status", "discount_percent", "semester_cost"]
 SCHEDULE_TRACKED = ["discount_value", "payment_status"]
 
 _CONTRACT_OFFERS = f"""
-    SELECT code AS ods_contract_code, applicant_code, {short_name("specialization")} AS program_name,
+    SELECT code AS ods_contract_code, applicant_code,
+           {short_name("specialization")} AS program_name,
            application_id, contract_date, has_files, is_active, payment_status, discount_percent,
            semester_cost, total_sum, load_date
     FROM contract_loads WHERE applicant_code IS NOT NULL AND specialization IS NOT NULL"""
 
 _SCHEDULE_OFFERS = f"""
     SELECT schedule_code, applicant_code, owner, discount_value, payment_status, load_date
-    FROM ({typed("mag_schedules", batch="load_date")}) SEMI JOIN applicants USING (applicant_code)"""
+    FROM ({typed("mag_schedules", batch="load_date")})
+    SEMI JOIN applicants USING (applicant_code)"""
 
 _PAYMENT_OFFERS = f"""
     SELECT payment_id::VARCHAR AS payment_id, applicant_code, contract_code, payment_date,
@@ -327,7 +330,7 @@ WHERE outline_lines <> 1 {first_by("match_key", "similarity DESC, candidate DESC
 
 
 def _reports(runs: str) -> str:
-    """The snapshot of each (report_date, cutoff) run, typed afresh from the rows up to its cutoff."""
+    """The snapshot of each (report_date, cutoff) run, typed afresh from the rows up to then."""
 
     def as_of(export: str) -> str:
         return typed(export, f"{export} JOIN runs ON load_date <= cutoff", batch="report_date")

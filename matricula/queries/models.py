@@ -9,6 +9,7 @@ from matricula.plans import models
 from matricula.plans.bachelor import typed as bachelor
 from matricula.plans.master import typed as master
 from matricula.queries.season import MID_SEASON, loaded_by
+from matricula.sources.exports import BAK_CONTRACTS, MAG_CONTRACTS
 from matricula.sources.warehouse import Warehouse
 
 _LAST_TRAINING_LOAD = date(2025, 7, 21)
@@ -17,7 +18,7 @@ _LAST_TRAINING_LOAD = date(2025, 7, 21)
 def payment_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each master contract from after mid-season, the probability that it gets paid."""
     warehouse = Warehouse.temporary(spark)
-    contracts = master.CONTRACTS.upsert_loads(warehouse, master.CONTRACTS.export.read(spark, data_dir))
+    contracts = master.CONTRACTS.upsert_loads(warehouse, MAG_CONTRACTS.read(spark, data_dir))
     earlier = F.col("created_on") <= MID_SEASON
     path = f"{warehouse.root}/models/payment"
     models.train_payment_model(contracts.where(earlier), path)
@@ -29,7 +30,7 @@ def payment_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated total for each bachelor contract that came late or has no readable total."""
     warehouse = Warehouse.temporary(spark)
-    contracts = bachelor.CONTRACTS.rebuild(warehouse, bachelor.CONTRACTS.export.read(spark, data_dir))
+    contracts = bachelor.CONTRACTS.rebuild(warehouse, BAK_CONTRACTS.read(spark, data_dir))
     learned = F.expr(f"{loaded_by(_LAST_TRAINING_LOAD)} AND total IS NOT NULL")
     path = f"{warehouse.root}/models/total"
     models.train_total_model(contracts.where(learned), path)

@@ -140,4 +140,5 @@ _ORPHAN_ROWS = master_sql.LAYERS + union_all(
 
 QUARANTINE_SUMMARY = f"""
 SELECT table_name, reason, count(*) AS row_count
-FROM ({union_all([_KEYLESS_ROWS, _UNRESOLVED_ROWS, _INCOMPLETE_ROWS, _ORPHAN_ROWS])}) GROUP BY ALL"""
+FROM ({union_all([_KEYLESS_ROWS, _UNRESOLVED_ROWS, _INCOMPLETE_ROWS, _ORPHAN_ROWS])})
+GROUP BY ALL"""

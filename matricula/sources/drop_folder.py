@@ -4,6 +4,7 @@ Every step is a DataFrame with a row per file or per chunk of records, so files
 parallel wherever Spark reads them.
 """
 
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ def stream_drops(spark: SparkSession, pattern: str, feed: str) -> DataFrame:
     are rewritten need `read_drops`.
     """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).format("binaryFile").options(recursiveFileLookup=True)
     depth = _depth(_require(spark, pattern), pattern)
     return _as_dropped(reader.load(pattern), depth, feed)
 
@@ -83,7 +84,7 @@ def _depth(files: FileSystem, pattern: str) -> int:
 
 
 def _as_dropped(found: DataFrame, depth: int, feed: str) -> DataFrame:
-    """Split each path into the drop folder, which is its first `depth` parts, and the name in it."""
+    """Split each path into the drop folder, which is its first `depth` parts, and the rest."""
     folder = f"substring_index(path, '/', {depth})"
     return found.selectExpr(
         "xxhash64(path) AS file_id",
@@ -220,7 +221,7 @@ def file_reports(matched: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def export_records(matched: DataFrame, export: Export) -> DataFrame:
+def export_records(matched: DataFrame, export: Export, load_date: date) -> DataFrame:
     """One export's records under its own columns. Absent columns and empty cells are null.
 
     `row_id` is the record's number within its file.
@@ -231,6 +232,7 @@ def export_records(matched: DataFrame, export: Export) -> DataFrame:
     rows = records.selectExpr(
         *FILE_ORDER,
         "record_no AS row_id",
+        f"DATE '{load_date}' AS load_date",
         "file_name AS source_file",
         *(
             f"nullif(get(cells, positions[{n}] - 1), '') AS {quoted(column)}"

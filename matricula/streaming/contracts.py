@@ -9,6 +9,7 @@ from matricula.operators.dedup import keep_first, keep_last
 from matricula.operators.joins import with_key_in
 from matricula.plans.master import facts, typed
 from matricula.plans.master.measures import CONTRACT_FLAGS, flagged
+from matricula.plans.staging import conform
 from matricula.sources.warehouse import Warehouse
 from matricula.streaming.runner import drain, merge_batch
 
@@ -27,18 +28,17 @@ def maintain_history(warehouse: Warehouse, raw_contracts: DataFrame) -> None:
     and the history of the contracts in a batch is derived from that afresh.
     """
     fact = facts.CONTRACTS
-    needed = {typed.CONTRACTS.source(c) for c in ("code", "specialization", *fact.attributes)}
-    blanks = {c: F.lit(None).cast("string") for c in typed.CONTRACTS.export.columns if c not in needed}
+    needed = [typed.CONTRACTS.source(c) for c in ("code", "specialization", *fact.attributes)]
     first_of_load = partial(keep_first, key=("contract_code", "load_date"), order=_ARRIVAL)
 
     def process(batch: DataFrame) -> None:
         code = F.expr(typed.CONTRACTS.expression("code"))
-        rows = batch.select(code.alias(fact.key), *_ARRIVAL, *sorted(needed)).dropna(subset=fact.key)
+        rows = batch.select(code.alias(fact.key), *_ARRIVAL, *needed).dropna(subset=fact.key)
         loads = warehouse.table(_LOADS_TABLE)
         merge_batch(loads, rows, [fact.key], first_of_load)
 
         touched = rows.select(fact.key).distinct()
-        said = with_key_in(loads.read(), touched, [fact.key]).withColumns(blanks)
+        said = conform(with_key_in(loads.read(), touched, [fact.key]), typed.CONTRACTS.export)
         versions = fact.history(facts.contract_offers(typed.CONTRACTS.per_load(said)))
         history = warehouse.table(HISTORY_TABLE)
         history.upsert(versions.drop(fact.id_column), [fact.key], clearing=touched)

@@ -4,7 +4,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matricula.operators.dedup import keep_first
 from matricula.plans.bachelor.load import BACHELOR_FEED
@@ -40,8 +39,7 @@ def stage_dropped_files(warehouse: Warehouse, files: DataFrame, day: date) -> No
         reports = drop_folder.file_reports(chunks)
         jobs = [partial(quarantine_unreadable, warehouse, f"{BACHELOR}/files", reports)]
         for export in EXPORTS_BY_FEED[BACHELOR]:
-            records = drop_folder.export_records(chunks, export).withColumn("load_date", F.lit(day))
-            rows = conform(records, export)
+            rows = conform(drop_folder.export_records(chunks, export, day), export)
             table = warehouse.table(staging_table(export))
             oldest = partial(keep_first, key=export.key, order=_RECORD_ORDER)
             jobs.append(partial(merge_batch, table, rows.where(export.has_key), export.key, oldest))

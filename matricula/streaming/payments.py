@@ -1,4 +1,4 @@
-"""Payments from a stream: a current typed table, and holding payments until their applicant is known."""
+"""Payments from a stream: a current typed table, and payments that wait for their applicant."""
 
 from functools import partial
 
@@ -25,7 +25,8 @@ def maintain_payments(warehouse: Warehouse, raw_payments: DataFrame) -> None:
 
     def process(batch: DataFrame) -> None:
         rows = typed.PAYMENTS.clean(batch).where("payment_id IS NOT NULL")
-        merge = partial(merge_batch, warehouse.table(PAYMENTS_TABLE), rows, ["payment_id"], last_row)
+        table = warehouse.table(PAYMENTS_TABLE)
+        merge = partial(merge_batch, table, rows, ["payment_id"], last_row)
         reject = partial(typed.PAYMENTS.quarantine_keyless, warehouse, batch)
         side_by_side(warehouse.spark, [merge, reject])
 

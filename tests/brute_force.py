@@ -73,7 +73,8 @@ def read_files(season):
     files = pq.read_table(f"{season}/drop_files.parquet").to_pylist()
     for file in files:
         name, content = file["file_name"], file["content"]
-        routes = [e for e in EXPORTS_BY_FEED[file["feed"]] if name.lower().startswith(e.file_prefixes)]
+        exports = EXPORTS_BY_FEED[file["feed"]]
+        routes = [export for export in exports if name.lower().startswith(export.file_prefixes)]
         routed = routes and "/" not in name and name.endswith((".csv", ".xlsx", ".xls"))
         file["export"], file["lines"] = routes[0] if routed else None, None
         if name.endswith(".xlsx"):
@@ -98,7 +99,8 @@ def loaded_files(files, feed):
     newest = {(file["folder"], file["export"]): file for file in routed}
     loaded = set()
     for folder in {file["folder"] for file in routed}:
-        for file in filter(None, (newest.get((folder, export)) for export in EXPORTS_BY_FEED[feed])):
+        in_turn = (newest.get((folder, export)) for export in EXPORTS_BY_FEED[feed])
+        for file in filter(None, in_turn):
             if not file["lines"]:
                 break
             loaded.add(file["file_id"])

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from matricula.sources.exports import EXPORTS, MASTER
 from tests.support import NO_BREAK_SPACE, PRIVATE_USE, REPLACEMENT
 
-LOADS = [date(2025, 7, 1), date(2025, 7, 15), date(2025, 7, 21), date(2025, 7, 29), date(2025, 8, 5)]
+LOADS = [*(date(2025, 7, day) for day in (1, 15, 21, 29)), date(2025, 8, 5)]
 
 JUNK = [None, None, "", " ", "None", "nan", "-", REPLACEMENT, f"\t{NO_BREAK_SPACE}", 'a"b,\\\r\nc']
 NUMBERS = [
@@ -47,7 +47,7 @@ LABELS = [
 
 POOLS = {
     "id id_application": [
-        *(spelling.format(n) for n in range(90) for spelling in ("{}", "{}.0", "00-{}", "00-{:09}")),
+        *(form.format(n) for n in range(90) for form in ("{}", "{}.0", "00-{}", "00-{:09}")),
         *["-7", "-0.5", "4.2e1", "1e25", "-12e45", "1e999", "00-x", "00-" + "9" * 25],
     ],
     "nomer dogovor scep schedule_code": [f"N{n}" for n in range(70)] + ["x" * 50 + s for s in "ab"],
@@ -92,7 +92,8 @@ def _export_table(rng, export, size):
     if export.entity in ("schedules", "payments"):
         rows += rows[: size // 10]
     stamps = {"row_id": pa.int64(), "load_date": pa.date32(), "source_file": pa.string()}
-    return pa.Table.from_pylist(rows, pa.schema(stamps | dict.fromkeys(export.columns, pa.string())))
+    schema = pa.schema(stamps | dict.fromkeys(export.columns, pa.string()))
+    return pa.Table.from_pylist(rows, schema)
 
 
 def _outline(rng, size):
@@ -127,6 +128,7 @@ def write_messy_season(folder, seed, size=300):
     """Write all tables of a season, with `size` rows in each export."""
     rng = random.Random(seed)
     tables = {export.name: _export_table(rng, export, size) for export in EXPORTS}
-    tables |= {"report_outline": _outline(rng, size // 6), "drop_files": _drop_files(rng, size // 3)}
+    tables["report_outline"] = _outline(rng, size // 6)
+    tables["drop_files"] = _drop_files(rng, size // 3)
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -30,7 +30,8 @@ def export_rows(spark, export, *rows):
     """Raw rows from dicts. They arrive in the order given, on `DAY1` unless they say otherwise."""
     stamps = {"load_date": DAY1, "source_file": "export.csv"}
     filled = (
-        {"row_id": n, **stamps, **dict.fromkeys(export.columns), **row} for n, row in enumerate(rows)
+        {"row_id": row_id, **stamps, **dict.fromkeys(export.columns), **row}
+        for row_id, row in enumerate(rows)
     )
     return frame(spark, export.schema, [tuple(row.values()) for row in filled])
 
@@ -38,7 +39,10 @@ def export_rows(spark, export, *rows):
 def bag(rows):
     """Rows as a multiset of tuples, with floats rounded."""
     rows = rows.collect() if hasattr(rows, "collect") else rows
-    return Counter(tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in r) for r in rows)
+    return Counter(
+        tuple(float(f"{cell:.12g}") if isinstance(cell, float) else cell for cell in row)
+        for row in rows
+    )
 
 
 def as_dict(rows, key, value):

@@ -29,8 +29,14 @@ EXAMPLES = {
             "№ 1\n2": "№ 1\n2",
         },
     ),
-    "cut text": (partial(text.scrubbed_text, limit=3), {f" a{REPLACEMENT}bcd": "abc", "ab c": "ab "}),
-    "trimmed text": (text.trimmed_text, {" a ": "a", "": None, "None": None, " None": "None", " ": ""}),
+    "cut text": (
+        partial(text.scrubbed_text, limit=3),
+        {f" a{REPLACEMENT}bcd": "abc", "ab c": "ab "},
+    ),
+    "trimmed text": (
+        text.trimmed_text,
+        {" a ": "a", "": None, "None": None, " None": "None", " ": ""},
+    ),
     "whole number": (
         numbers.whole_number,
         {"3": 3, " 3.0": 3, "1e2": 100, "-0": 0, "x": None, "1 000": None, "2.5": None, "3,0": None}
@@ -42,12 +48,14 @@ EXAMPLES = {
     ),
     "master amount": (
         master_amount,
-        {"245 000,50": Decimal("245000.5"), "-": None, "1,234.5": None, f"1{NO_BREAK_SPACE}000": None}
+        {"245 000,50": Decimal("245000.5"), "-": None, "1,234.5": None}
+        | {f"1{NO_BREAK_SPACE}000": None}
         | {"-0,00005": Decimal("-0.0001"), "1e16": None, "0e50": 0, "1e-999999999": 0},
     ),
     "bachelor rank": (
         bachelor_rank,
-        {f"1{NO_BREAK_SPACE}000": 1000, "999999.99994": Decimal("999999.9999"), "999999.99995": None}
+        {f"1{NO_BREAK_SPACE}000": 1000}
+        | {"999999.99994": Decimal("999999.9999"), "999999.99995": None}
         | {"1000000": None, "1e999999999": None},
     ),
     "bachelor flag": (
@@ -61,7 +69,8 @@ EXAMPLES = {
     "day-first date": (
         dates.day_first_date,
         {"23.04.2025": date(2025, 4, 23), " 3.4.2025 9:05:01": date(2025, 4, 3), "31.02.2025": None}
-        | dict.fromkeys(["2025-04-23", "23.04.2025 10:15", "1.1.2025 24:00:00", "1.1.25", "1.1.0000"]),
+        | dict.fromkeys(["2025-04-23", "23.04.2025 10:15", "1.1.2025 24:00:00"])
+        | dict.fromkeys(["1.1.25", "1.1.0000"]),
     ),
     "either date": (
         dates.day_or_year_first_date,
@@ -96,7 +105,8 @@ EXAMPLES = {
     ),
     "match key": (
         program_names.match_key,
-        {"38.04.01  Финансы (онлайн)": "финансы", "Право / Бизнес": "право", "3D дизайн": "d дизайн"}
+        {"38.04.01  Финансы (онлайн)": "финансы", "Право / Бизнес": "право"}
+        | {"3D дизайн": "d дизайн"}
         | {"A (x) B (y) C": "a c", "A (x": "a (x", " 1 A": "1 a"},
     ),
 }
@@ -152,7 +162,8 @@ def test_decimals_agree_with_python(spark, near_numerals):
         value = Decimal(cell).quantize(Decimal("0.0001"), ROUND_HALF_UP)
         return value if abs(value) < 10**16 else None
 
-    assert apply(spark, master_amount, near_numerals) == {cell: parse(cell) for cell in near_numerals}
+    found = apply(spark, master_amount, near_numerals)
+    assert found == {cell: parse(cell) for cell in near_numerals}
 
 
 def test_application_numbers_agree_with_python(spark, near_numerals):

@@ -14,7 +14,10 @@ def lines_of(sheet):
 
 
 @settings(max_examples=1_500, deadline=None, database=None)
-@given(st.text('aя ,,;\t|""\r\n\n\\\0', max_size=14), st.sampled_from(["utf-8", "utf-8-sig", "cp1251"]))
+@given(
+    text=st.text('aя ,,;\t|""\r\n\n\\\0', max_size=14),
+    codec=st.sampled_from(["utf-8", "utf-8-sig", "cp1251"]),
+)
 def test_csv_agrees_with_reading_cell_by_cell(text, codec):
     for content in (text.encode(codec), f"a,b,c\n{text}".encode(codec)):
         try:
@@ -26,7 +29,8 @@ def test_csv_agrees_with_reading_cell_by_cell(text, codec):
 
 
 def test_csv_keeps_cells_as_they_are():
-    sheet = decode_file("a.csv", 'Код;b\r\n\r\n 007 ;"x;""y""\r\nz"\nnan\na"b;c\rd'.encode("cp1251"))
+    text = 'Код;b\r\n\r\n 007 ;"x;""y""\r\nz"\nnan\na"b;c\rd'
+    sheet = decode_file("a.csv", text.encode("cp1251"))
     assert (sheet.encoding, sheet.delimiter, sheet.header) == ("windows-1251", ";", ["Код", "b"])
     assert dict(sheet.records) == {1: [" 007 ", 'x;"y"\r\nz'], 2: ["nan"], 3: ['a"b', "c\rd"]}
 

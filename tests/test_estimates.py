@@ -97,7 +97,8 @@ def test_probabilities_exist_without_enough_to_learn_from(spark, tmp_path, statu
     path, table = str(tmp_path / "model"), master_typed.CONTRACTS
     models.train_payment_model(typed_rows(spark, table, "payment_status", statuses), path)
     unseen = typed_rows(spark, table, "semester_cost", [None, "0", "-5", "1e15"])
-    assert all(0 < row.probability < 1 for row in models.payment_probabilities(unseen, path).collect())
+    scored = models.payment_probabilities(unseen, path).collect()
+    assert [0 < row.probability < 1 for row in scored] == [True] * 4
 
 
 @pytest.mark.parametrize(("totals", "expected"), [([], 0), (["500"], 500), (["-7", "0", "7"], 0)])

@@ -9,7 +9,7 @@ import pytest
 from matricula.operators.quality import DataQualityError
 from matricula.plans.fetch import check_files, fetch_folder
 from matricula.plans.quarantine import quarantine_of
-from matricula.plans.staging import StagingMode, stage_and_count
+from matricula.plans.staging import StagingMode, stage_all, staging_counts
 from matricula.queries import files, loads, loads_sql
 from matricula.queries.season import SEASON_END
 from matricula.sources import drop_folder
@@ -65,7 +65,8 @@ def test_every_readable_bachelor_file_is_staged_oldest_first(warehouse, bachelor
     again = fetch_folder(warehouse, "bak", bachelor_folder, DAY2, run=True)
     assert set(as_dict(again.counts, "table_name", "inserted").values()) == {0}
     assert bag(warehouse.read("bak/stg_contracts")) == bag(staged)
-    assert bag(quarantine_of(warehouse, "bak/stg_contracts").read().select("total")) == bag([("5",)])
+    keyless = quarantine_of(warehouse, "bak/stg_contracts").read()
+    assert bag(keyless.select("total")) == bag([("5",)])
     broken = quarantine_of(warehouse, "bak/files").read().select("file_name")
     assert bag(broken) == bag([("dogovor_4.xlsx",), ("dogovor 5.csv",)])
 
@@ -107,7 +108,8 @@ def test_a_broken_master_file_stops_only_the_rest_of_its_own_folder(warehouse, t
     )
     report = fetch_folder(warehouse, "mag", f"{tmp_path}/drops/*/mag", DAY1, run=True)
 
-    assert bag(warehouse.read("mag/stg_contracts").select("contract_code")) == bag([("N1",), ("S1",)])
+    contracts = warehouse.read("mag/stg_contracts")
+    assert bag(contracts.select("contract_code")) == bag([("N1",), ("S1",)])
     assert bag(warehouse.read("mag/stg_payments").select("payment_id")) == bag([("2",)])
     assert not warehouse.table("mag/stg_schedules").exists()
     held_back = as_dict(report.files.where("NOT loaded"), "file_name", "stopped_by")
@@ -132,8 +134,8 @@ def test_a_long_file_is_decoded_whole_in_bounded_chunks(spark, tmp_path):
 def test_staging_modes(spark, warehouse, mode, totals, counts):
     def offer(day, *pairs):
         rows = ({"dogovor": key, "total": total, "load_date": day} for key, total in pairs)
-        offered = export_rows(spark, BAK_CONTRACTS, *rows)
-        return stage_and_count(warehouse, BAK_CONTRACTS, offered, mode)
+        offered = {BAK_CONTRACTS: export_rows(spark, BAK_CONTRACTS, *rows)}
+        return staging_counts(warehouse, offered, stage_all(warehouse, offered, mode))
 
     offer(DAY1, ("K1", "1"), ("K2", "1"))
     log = offer(DAY2, ("K2", "2"), ("K3", "2"), ("K3", "3"), (None, "4"))

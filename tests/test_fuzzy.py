@@ -16,6 +16,7 @@ from matricula.plans.bachelor.typed import PAYMENT_STATUSES, STATUS_CUTOFF
 from tests.support import as_dict, bag, frame
 
 CUTOFF = 0.88
+USES_SCHEMA = "field string, value string, uses bigint"
 LETTERS = "абвгдежзик лмнопрстxy\N{GRADUATION CAP}"
 # With the smaller size the spellings no longer fit one tile, which brings in the large-scale path.
 TILE_SIZES = [4096, 16]
@@ -25,14 +26,16 @@ def misspell(rng, text, typos):
     for _ in range(typos):
         at, letter = rng.randrange(len(text) + 1), rng.choice(LETTERS)
         head, tail = text[:at], text[at:]
-        text = head + rng.choice([letter + tail, letter + tail[1:], tail[1:], tail[1::-1] + tail[2:]])
+        inserted, replaced, dropped = letter + tail, letter + tail[1:], tail[1:]
+        text = head + rng.choice([inserted, replaced, dropped, tail[1::-1] + tail[2:]])
     return text
 
 
 def vocabulary(seed):
     rng = random.Random(seed)
     names = ["".join(rng.choices(LETTERS, k=n)) for n in (1, 4, 8, 9, 17, 25, 28, 31, 45, 62, 130)]
-    return sorted({misspell(rng, name, rng.randrange(5)) for name in names * 18} | {"", "ааааааааа"})
+    spellings = {misspell(rng, name, rng.randrange(5)) for name in names * 18}
+    return sorted(spellings | {"", "ааааааааа"})
 
 
 def brute_closest(value, candidates):
@@ -41,7 +44,7 @@ def brute_closest(value, candidates):
 
 
 def canonicals(spark, uses):
-    rows = frame(spark, "field string, value string, uses bigint", [("f", *u) for u in uses.items()])
+    rows = frame(spark, USES_SCHEMA, [("f", value, count) for value, count in uses.items()])
     return as_dict(spelling_map(rows, CUTOFF), "value", "canonical")
 
 
@@ -89,14 +92,14 @@ def test_spelling_map_equals_scoring_every_pair(spark, tile_rows):
         adopted = uses.get((field, closest), 0) > count
         expected.append((field, value, count, closest, closest if adopted else value))
 
-    rows = frame(spark, "field string, value string, uses bigint", [row[:3] for row in expected])
+    rows = frame(spark, USES_SCHEMA, [row[:3] for row in expected])
     assert bag(spelling_map(rows, CUTOFF, tile_rows)) == bag(expected)
 
 
 @pytest.mark.parametrize("tile_rows", TILE_SIZES)
 def test_closest_matches_equal_scoring_every_pair(spark, tile_rows):
     values, candidates = vocabulary(2)[::2], vocabulary(2)[::3]
-    sides = (frame(spark, "t string", [(t,) for t in [*side, None]]) for side in (values, candidates))
+    sides = (frame(spark, "t string", zip([*side, None])) for side in (values, candidates))
     found = as_dict(closest_matches(*sides, CUTOFF, tile_rows), "text", "closest")
     assert found == {value: brute_closest(value, candidates) for value in values}
 
@@ -111,7 +114,7 @@ def test_similar_records_equal_scoring_every_pair(spark, tile_rows):
     texts = vocabulary(3)[1:] + vocabulary(3)[40:41] * 40
     random.Random(3).shuffle(texts)
     records = [(f"{n:03}", text) for n, text in enumerate(texts)]
-    found = similar_records(frame(spark, "c string, t string", records), CUTOFF, tile_rows=tile_rows)
+    found = similar_records(frame(spark, "c string, t string", records), CUTOFF, 1.0, tile_rows)
     assert bag(found) == brute_pairs(records)
 
 

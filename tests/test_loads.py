@@ -59,7 +59,7 @@ def load_master(spark, warehouse):
         contract_columns = ("contract_code", "applicant_code", "payment_status", "specialization")
         rows = {
             MAG_CONTRACTS: [dict(zip(contract_columns, (*c, "Право"))) | stamp for c in contracts],
-            MAG_PAYMENTS: [dict(zip(("payment_id", "applicant_code"), p)) | stamp for p in payments],
+            MAG_PAYMENTS: [{"payment_id": n, "applicant_code": a} | stamp for n, a in payments],
         }
         exports = {export: export_rows(spark, export, *lines) for export, lines in rows.items()}
         return load_warehouse(
@@ -79,7 +79,8 @@ def test_append_only_staging_lets_no_change_through_but_admits_an_orphan(warehou
     assert warehouse.read("mag/fact_payments").isEmpty()
     load_master(DAY2, [("K1", "A1", "paid"), ("K2", "A2", "paid")], run=True).raise_on_failure()
 
-    assert contract_versions(warehouse) == bag([("K1", "waiting", DAY1, None), ("K2", "paid", DAY2, None)])
+    expected = [("K1", "waiting", DAY1, None), ("K2", "paid", DAY2, None)]
+    assert contract_versions(warehouse) == bag(expected)
     assert as_dict(warehouse.read("mag/fact_payments"), "payment_id", "valid_from") == {"7": DAY2}
     refused = quarantine_of(warehouse, "mag/fact_payments").read()
     assert bag(refused.select("rejected_on", "reason")) == bag([(DAY1, "unknown applicant")])
@@ -121,7 +122,8 @@ def test_a_run_that_crashes_inside_a_step_is_resumed(warehouse, load_master, mon
 
     resumed = load_master(DAY2, [("K1", "A1", "paid")], run_id="second", **options)
     assert [step.status for step in resumed.steps] == ["skipped"] * 3 + ["succeeded"] * 2
-    assert contract_versions(warehouse) == bag([("K1", "waiting", DAY1, DAY2), ("K1", "paid", DAY2, None)])
+    expected = [("K1", "waiting", DAY1, DAY2), ("K1", "paid", DAY2, None)]
+    assert contract_versions(warehouse) == bag(expected)
 
 
 def test_integrity_checks_notice_damage(warehouse, load_master):
@@ -130,7 +132,8 @@ def test_integrity_checks_notice_damage(warehouse, load_master):
     fact.replace(fact.read().union(fact.read()))
     applicants.replace(applicants.read().limit(0))
 
-    found = as_dict(audits.integrity(warehouse, MASTER_FEED).where("value > 0"), "check_name", "value")
+    breaches = audits.integrity(warehouse, MASTER_FEED).where("value > 0")
+    found = as_dict(breaches, "check_name", "value")
     assert found == {"repeated_ids": 1, "doubly_open_keys": 1, "unknown_applicant_code": 2}
 
 

@@ -23,7 +23,8 @@ def with_hot_key(spark, rows):
 
 
 def test_first_and_last_rows_are_kept_whole(spark):
-    rows = frame(spark, "k string, n int, v string", [("a", 2, None), ("a", 1, "x"), (None, 3, "y")])
+    values = [("a", 2, None), ("a", 1, "x"), (None, 3, "y")]
+    rows = frame(spark, "k string, n int, v string", values)
     assert bag(keep_first(rows, ["k"], ["n"])) == bag([("a", 1, "x"), (None, 3, "y")])
     assert bag(keep_last(rows, ["k"], ["n"])) == bag([("a", 2, None), (None, 3, "y")])
 
@@ -61,7 +62,8 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, set_options):
 
 
 def test_tiles_give_every_pair_once_and_spread_a_crowded_key(spark):
-    left = [(key, n) for key in ("hot", None) for n in range(60)] + [("rare", 0)] * 2 + [("left", 0)]
+    left = [(key, n) for key in ("hot", None) for n in range(60)]
+    left += [("rare", 0), ("rare", 0), ("left", 0)]
     right = [(key, n) for key in ("hot", None) for n in range(45)] + [("rare", 0), ("right", 0)]
     sides = frame(spark, "k string, a int", left), frame(spark, "k string, b int", right)
     pairs = join_in_tiles(*sides, ["k"], tile_rows=8).withColumn("task", F.spark_partition_id())

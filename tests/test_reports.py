@@ -59,7 +59,9 @@ def tables(spark):
             ("2", "A1", "50", "Да"),
             ("3", "A2", "70", None),
         ),
-        current(spark, typed.CRITERIA, "program_name criteria_id", ("Финансы", "60"), ("Финансы", "70")),
+        current(
+            spark, typed.CRITERIA, "program_name criteria_id", ("Финансы", "60"), ("Финансы", "70")
+        ),
         current(
             spark,
             typed.PLAN,
@@ -108,7 +110,8 @@ def test_the_export_is_one_ordered_file_and_never_overwrites(warehouse, tables,
     report.write_daily_report(warehouse, tables, outline, DAY1)
     first, second = (Path(export_report(warehouse, DAY1, str(tmp_path))) for _ in range(2))
 
-    assert [first.name, second.name] == ["master_report_2025-07-01.csv", "master_report_2025-07-01_2.csv"]
+    assert first.name == "master_report_2025-07-01.csv"
+    assert second.name == "master_report_2025-07-01_2.csv"
     assert first.read_text(encoding="utf-8").splitlines()[:5] == [
         "1,2,3,4,5,6,7,8,9,11,12,14,row_class",
         "1,Очное обучение,40,,2,0,2,1,300.0000,1,0,2,top",
@@ -129,7 +132,8 @@ def test_an_export_that_went_through_a_spreadsheet_is_read_in_row_order(spark, t
 
 @pytest.mark.parametrize(("count_once", "paid"), [(False, 300), (True, 150)])
 def test_total_paid_counts_payments_per_version_unless_told_not_to(tables, count_once, paid):
-    applicants = master_dimensions.APPLICANTS.numbered(master_dimensions.applicants(tables.contracts))
+    members = master_dimensions.applicants(tables.contracts)
+    applicants = master_dimensions.APPLICANTS.numbered(members)
     contracts = facts.CONTRACTS.history(facts.contract_offers(tables.contracts))
     summary = applicant_summary(applicants, contracts, opened_on(tables.payments, DAY1), count_once)
     assert as_dict(summary, "applicant_code", "total_paid") == {"A1": paid, "A2": 70, "A3": 0}
@@ -139,10 +143,21 @@ def test_the_student_mart_lays_choices_out_by_priority(spark):
     who = "code_applicant uniq_code priority city program"
     choices = [("1", "A", "Z"), ("1", "B", "Y"), ("2", "A", "X"), ("21", "A", "W")]
     applications = [(str(n), "S1", "55", *choice) for n, choice in enumerate(choices)]
+    under_second_code = ("9", "S2", "55.0", "3", "A", "V")
     records = bachelor.Records(
-        current(spark, bachelor.APPLICATIONS, f"id {who}", *applications, ("9", "S2", "55.0", "3", "A", "V")),
-        current(spark, bachelor.SCORES, "nomer code_applicant priority city program rank2", ("N", "S1", "2", "A", "X", "250")),
-        current(spark, bachelor.CONTRACTS, f"dogovor {who} payment_status", ("D", "S1", "55", "2", "A", "X", "Оплачен")),
+        current(spark, bachelor.APPLICATIONS, f"id {who}", *applications, under_second_code),
+        current(
+            spark,
+            bachelor.SCORES,
+            "nomer code_applicant priority city program rank2",
+            ("N", "S1", "2", "A", "X", "250"),
+        ),
+        current(
+            spark,
+            bachelor.CONTRACTS,
+            f"dogovor {who} payment_status",
+            ("D", "S1", "55", "2", "A", "X", "Оплачен"),
+        ),
     )
     stored = bachelor.Records(*(opened_on(rows, DAY1) for rows in records))
     (student,) = marts.enriched_students(stored, dimensions.applicants(records)).collect()

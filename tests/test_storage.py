@@ -132,13 +132,13 @@ def test_publishing_replaces_a_database_table_without_changing_a_value(spark, da
 
 
 def test_rows_that_a_retried_task_wrote_twice_are_not_published(spark, database, monkeypatch):
-    append, faults = Database._append, iter([True])
+    append, faults = Database.append, iter([True])
 
     def append_with_one_retry(self, rows, table):
         append(self, rows, table)
         if not rows.isEmpty() and next(faults, False):
             append(self, rows, table)
 
-    monkeypatch.setattr(Database, "_append", append_with_one_retry)
+    monkeypatch.setattr(Database, "append", append_with_one_retry)
     database.publish(spark.range(3), "t")
     assert bag(database.read(spark, "t", split_on="id")) == bag([(0,), (1,), (2,)])

@@ -97,23 +97,25 @@ def test_a_late_row_can_remove_versions(spark, warehouse, tmp_path):
     ) == bag([("K1", DAY1, None)])
 
 
-def test_program_counts_follow_each_contracts_last_row(spark, warehouse, stream_season, messy_season):
+def test_counts_follow_each_contracts_last_row(spark, warehouse, stream_season, messy_season):
     stream_season(contracts.maintain_program_counts, messy_season, "mag_contracts")
     rows = typed.CONTRACTS.clean(MAG_CONTRACTS.read(spark, messy_season)).dropna(subset="code")
     counts = {}
     for row in {r.code: r for r in in_order(flagged(rows, "code", "load_date", "row_id"))}.values():
-        counts.setdefault(row.match_key, Counter()).update(n=1, **{f: row[f] for f in CONTRACT_FLAGS})
+        flags = {flag: row[flag] for flag in CONTRACT_FLAGS}
+        counts.setdefault(row.match_key, Counter()).update(contracts=1, **flags)
 
     expected = [(key, *count.values()) for key, count in counts.items()]
     assert bag(warehouse.read(contracts.COUNTS_TABLE)) == bag(expected)
 
 
-def test_payments_wait_until_their_applicant_is_known(spark, warehouse, stream_season, sample_season):
+def test_payments_wait_for_their_applicant(spark, warehouse, stream_season, sample_season):
     stream_season(payments.match_payments, sample_season, "mag_payments", "mag_contracts")
     mentions = typed.CONTRACTS.clean(MAG_CONTRACTS.read(spark, sample_season))
     mentions = in_order(mentions.dropna(subset=["code", "applicant_code"]))
     known = {row.applicant_code: row.load_date for row in reversed(mentions)}
-    receipts = typed.PAYMENTS.clean(MAG_PAYMENTS.read(spark, sample_season)).dropna(subset="payment_id")
+    receipts = typed.PAYMENTS.clean(MAG_PAYMENTS.read(spark, sample_season))
+    receipts = receipts.dropna(subset="payment_id")
 
     expected = []
     for row in {r.payment_id: r for r in reversed(in_order(receipts))}.values():
@@ -121,7 +123,8 @@ def test_payments_wait_until_their_applicant_is_known(spark, warehouse, stream_s
         if row.applicant_code in known:
             released_on = max(row.load_date, known[row.applicant_code])
             state = ("released", released_on, (released_on - row.load_date).days)
-        expected.append((row.payment_id, row.applicant_code, row.payment_amount, row.load_date, *state))
+        payment = (row.payment_id, row.applicant_code, row.payment_amount, row.load_date)
+        expected.append(payment + state)
     assert {row[4] for row in expected} == {"released", "waiting", "rejected"}
     assert bag(warehouse.read(payments.MATCHING_TABLE).drop("row_id")) == bag(expected)
 
@@ -130,8 +133,10 @@ def test_streamed_files_are_staged_like_fetched_ones(warehouse, stream_season, s
     stream_season(partial(stage_dropped_files, day=DAY1), sample_season, "drop_files")
     files = brute_force.read_files(sample_season)
 
-    assert bag(staged_records(warehouse, "bak")) == bag(brute_force.staged_records(files, "bak", DAY1))
-    broken = [(f["file_id"],) for f in files if f["feed"] == "bak" and f["export"] and not f["lines"]]
+    expected = brute_force.staged_records(files, "bak", DAY1)
+    assert bag(staged_records(warehouse, "bak")) == bag(expected)
+    routed = [file for file in files if file["feed"] == "bak" and file["export"]]
+    broken = [(file["file_id"],) for file in routed if not file["lines"]]
     assert bag(quarantine_of(warehouse, "bak/files").read().select("file_id")) == bag(broken)
 
 
@@ -144,5 +149,6 @@ def test_a_directory_is_streamed_to_the_facts_day_by_day(spark, warehouse, tmp_p
         files = stream_drops(spark, str(folder), "bak")
         load_dropped_files(warehouse, files, day).raise_on_failure()
 
-    versions = warehouse.read("bak/fact_contracts").select("dogovor", "code_applicant", "valid_from")
+    fact = warehouse.read("bak/fact_contracts")
+    versions = fact.select("dogovor", "code_applicant", "valid_from")
     assert bag(versions) == bag([("K1", "A1", DAY1), ("K2", "A2", DAY2)])
