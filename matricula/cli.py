@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -71,15 +72,18 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 def _night(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """fetch and load both feeds, retrying failed steps"""
+    folders = {feed: folder for feed in FEEDS if (folder := getattr(args, feed))}
+    if not folders:
+        raise ValueError("Name the drop folders of at least one feed, with --bak or --mag")
     outcomes = run_night(
         warehouse if args.run else warehouse.sandbox(),
-        {feed: folder for feed in FEEDS if (folder := getattr(args, feed))},
+        folders,
         args.date,
         staging=args.staging,
         run_id=args.run_id,
         retry_delay=args.retry_delay,
     )
-    return max((_report(feed, results) for feed, results in outcomes.items()), default=0)
+    return max(_report(feed, results) for feed, results in outcomes.items())
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> int:
@@ -168,4 +172,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("matricula").setLevel(logging.INFO)
-    return args.action(Warehouse(build_session(), args.warehouse), args)
+    try:
+        return args.action(Warehouse(build_session(), args.warehouse), args)
+    except (FileNotFoundError, ValueError) as refusal:
+        print(f"matricula: {refusal}", file=sys.stderr)
+        return 1

@@ -48,14 +48,12 @@ class FileSystem:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.rename(draft, path)
+        self._rename(self._hadoop, draft, path)
 
-    def rename(self, source: str, target: str) -> None:
-        """Give a file a name that is not taken yet."""
-        if self._hadoop.exists(self._path(target)):
-            raise FileExistsError(target)
-        if not self._hadoop.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not rename {source} to {target}")
+    def hand_over(self, source: str, target: str) -> None:
+        """Rename a file that people may edit, without the checksum that would then reject it."""
+        summed = "getRawFileSystem" in dir(self._hadoop)
+        self._rename(self._hadoop.getRawFileSystem() if summed else self._hadoop, source, target)
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed again when the application ends."""
@@ -63,3 +61,10 @@ class FileSystem:
             raise FileExistsError(path)
         self._hadoop.mkdirs(self._path(path))
         self._hadoop.deleteOnExit(self._path(path))
+
+    def _rename(self, hadoop, source: str, target: str) -> None:
+        """Give a file a name that is not taken yet."""
+        if hadoop.exists(self._path(target)):
+            raise FileExistsError(target)
+        if not hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not rename {source} to {target}")

@@ -7,6 +7,8 @@ from matricula.functions.text import if_matching, literal, matches, strip, subst
 _PREFIX = "00-"
 _WIDTH = 9
 _IN_SENTENCE = r"(?U)Заявление\s+([0-9]+-[0-9]+)"
+# Prefixed digits, or a whole number that a double holds exactly, need no arithmetic.
+_SIMPLE_SPELLING = rf"(?:{_PREFIX}(?=[0-9]+\z)|(?![0-9]{{16}}))([0-9]+)(?:\.0*)?"
 
 _LARGEST_BIGINT = 2**63 - 1
 
@@ -17,19 +19,24 @@ def application_number(cell: str) -> str:
     Blank cells, 'nan' and 'None' are null. Other text is only stripped.
     """
     text = strip(cell)
-    digits = f"substring({text}, {len(_PREFIX) + 1})"
-    padded = substitute(f"concat('{'0' * _WIDTH}', {digits})", rf"\A0*(?=[0-9]{{{_WIDTH}}})")
     value = numeral(text)
+    digits = f"concat('{'0' * _WIDTH}', {if_matching(text, _SIMPLE_SPELLING, group=1)})"
+    padded = substitute(digits, rf"\A0*(?=[0-9]{{{_WIDTH}}})")
     return f"""CASE
         WHEN {matches(cell, f"{_PREFIX}[0-9]{{{_WIDTH}}}")} THEN {cell}
-        WHEN {matches(text, f"{_PREFIX}[0-9]+")} THEN concat('{_PREFIX}', {padded})
+        WHEN {matches(text, _SIMPLE_SPELLING)} THEN concat('{_PREFIX}', {padded})
         WHEN abs({value}) < 1e18
             THEN format_string('{_PREFIX}%0{_WIDTH}d', try_cast({value} AS BIGINT))
         WHEN abs({value}) < double('Infinity') THEN concat('{_PREFIX}', {_all_digits(value)})
-        WHEN {text} NOT IN ('', 'nan', 'None') THEN {text}
+        WHEN {has_application_number(cell)} THEN {text}
     END"""
 
 
+def has_application_number(cell: str) -> str:
+    """Whether `application_number` is not null, at a fraction of the cost."""
+    return f"coalesce({strip(cell)} NOT IN ('', 'nan', 'None'), false)"
+
+
 def _all_digits(value: str) -> str:
     """Every digit of a double beyond 64 bits, where Spark's formats stop after seventeen.
 

@@ -114,10 +114,10 @@ class _Search:
         plausible = (
             self._meetings(fingerprinted)
             .selectExpr(
-                "id",
+                "own_id AS id",
                 "other_id",
-                "length + other_length AS total",
-                "bit_count(bits ^ other_bits) AS unmatched",
+                "own_length + other_length AS total",
+                "bit_count(own_bits ^ other_bits) AS unmatched",
             )
             .where(f"id != other_id AND unmatched <= {most_unmatched}")
             .distinct()
@@ -153,12 +153,14 @@ class _Search:
         if not small:
             # Most fingerprints belong to one text only, and need not be shuffled again.
             holders = keyed.groupBy("key").agg(F.expr("count(*) > 1 AND any(is_value) AS shared"))
-            shared = holders.where("shared").hint("shuffle_hash")
-            keyed = materialize(with_key_in(keyed, shared, ["key"]), "shared")
+            keyed = materialize(with_key_in(keyed, holders.where("shared"), ["key"]), "shared")
 
-        values = keyed.where("is_value").drop(*_ROLES)
-        candidates = keyed.where("is_candidate").drop(*_ROLES)
-        candidates = candidates.toDF("key", "other_id", "other_length", "other_bits")
+        values, candidates = (
+            keyed.where(role)
+            .drop(*_ROLES)
+            .toDF("key", f"{side}_id", f"{side}_length", f"{side}_bits")
+            for role, side in zip(_ROLES, ("own", "other"))
+        )
         if small:
             return values.join(candidates.hint("shuffle_hash"), "key")
         return join_in_tiles(values, candidates, ["key"], self.tile_rows)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.functions.dates import day_or_year_first_date, stand_in_date
-from matricula.functions.identifiers import application_number
+from matricula.functions.identifiers import application_number, has_application_number
 from matricula.functions.numbers import YES_NO, flag, loosely_spaced_decimal, whole_number
 from matricula.functions.similarity import closest_term, snapped
 from matricula.functions.text import scrubbed_text
@@ -67,6 +67,7 @@ APPLICATIONS = TypedTable(
         "sspvo_status": scrubbed_text,
     },
     sources={"app_id": "id"},
+    key_test=has_application_number("id"),
 )
 
 SCORES = TypedTable(

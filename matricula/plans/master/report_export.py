@@ -65,7 +65,7 @@ def export_report(warehouse: Warehouse, day: date, folder: str) -> str | None:
     write_csv(form, f"{draft}/form")
     names = (f"{folder}/master_report_{day}{f'_{n}' if n > 1 else ''}.csv" for n in count(1))
     path = next(name for name in names if not files.exists(name))
-    files.rename(files.glob(f"{draft}/form/part-*.csv")[0], path)
+    files.hand_over(files.glob(f"{draft}/form/part-*.csv")[0], path)
     return path
 
 

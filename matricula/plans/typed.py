@@ -33,6 +33,8 @@ class TypedTable:
     sources: Mapping[str, str] = field(default_factory=dict)
     # Staging keeps the first row of each spelling of a key. Of those, the first normally wins.
     last_spelling_wins: bool = False
+    # A SQL condition that tells more cheaply than the key's rule whether a raw key can be read.
+    key_test: str | None = None
     # A last step for what takes more than one cell.
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
@@ -47,7 +49,8 @@ class TypedTable:
     @property
     def has_key(self) -> str:
         """A SQL condition on raw rows: every cell of the key can be read."""
-        return " AND ".join(f"({self.expression(column)}) IS NOT NULL" for column in self.key)
+        readable = (f"({self.expression(column)}) IS NOT NULL" for column in self.key)
+        return self.key_test or " AND ".join(readable)
 
     def source(self, column: str) -> str:
         return self.sources.get(column, column)
@@ -58,12 +61,11 @@ class TypedTable:
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Type every row in one projection, dropping and merging none. Works on streams too."""
-        typed = [f"{self.expression(column)} AS {quoted(column)}" for column in self.rules]
-        return self.finish(raw.selectExpr(*typed, *arrival_order(raw)))
+        return self._project(raw, done={})
 
     def keys(self, raw: DataFrame) -> DataFrame:
         """The keys of `current`, possibly repeated, without the cost of choosing their rows."""
-        return self.clean(raw).select(*self.key).dropna()
+        return self.clean(raw.where(self.has_key)).select(*self.key)
 
     def current(self, raw: DataFrame) -> DataFrame:
         """One row per key: what append-only staging lets through of all these loads together."""
@@ -139,14 +141,15 @@ class TypedTable:
     def _one_per_key(self, raw: DataFrame, within: list[str]) -> DataFrame:
         """Only keys are cleaned before the shuffle, so no time is spent on rows that lose."""
         keys = {f"_key_{column}": F.expr(self.expression(column)) for column in self.key}
-        keyed = raw.withColumns(keys).dropna(subset=list(keys))
+        keyed = raw.where(self.has_key).withColumns(keys)
         keep = keep_last if self.last_spelling_wins else keep_first
         winners = keep(keyed, [*keys, *within], arrival_order(raw))
-        typed = [
-            f"{f'_key_{column}' if column in self.key else self.expression(column)} AS {column}"
-            for column in self.rules
-        ]
-        return self.finish(winners.selectExpr(*typed, *arrival_order(raw)))
+        return self._project(winners, done=dict(zip(self.key, keys)))
+
+    def _project(self, raw: DataFrame, done: Mapping[str, str]) -> DataFrame:
+        """The typed columns. `done` names the columns that already hold some of them."""
+        typed = [f"{done.get(c) or self.expression(c)} AS {quoted(c)}" for c in self.rules]
+        return self.finish(raw.selectExpr(*typed, *arrival_order(raw)))
 
     def _store(self, warehouse: Warehouse, rows: DataFrame, raw: DataFrame) -> DataFrame:
         stored, _ = side_by_side(

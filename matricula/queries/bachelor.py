@@ -56,8 +56,8 @@ class _Season:
         return dimensions.programs(self.program_uses, self.spellings)
 
     @cached_property
-    def facts(self) -> Records:
-        """Staging lets no change through, so each key has a single version, and that is open."""
+    def current(self) -> Records:
+        """The facts. Staging lets no change through, so each key has one version, an open one."""
         return self.respelled.map(lambda rows: opened_on(facts.offers(rows), "load_date"))
 
     def store_applicants(self) -> DataFrame:
@@ -68,7 +68,7 @@ class _Season:
 
     def facts_and_applicants(self) -> tuple[Records, DataFrame]:
         """The applicants are stored while the spellings for the facts are being worked out."""
-        jobs = [lambda: self.facts, self.store_applicants]
+        jobs = [lambda: self.current, self.store_applicants]
         return tuple(side_by_side(self.warehouse.spark, jobs))
 
 
@@ -218,18 +218,18 @@ def score_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract totals by program, campus and payment status."""
-    return marts.payment_summary(_Season(spark, data_dir).facts.contracts)
+    return marts.payment_summary(_Season(spark, data_dir).current.contracts)
 
 
 def admission_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants, contracts and the range of points for every program and campus."""
     season = _Season(spark, data_dir)
-    return marts.admission_stats(season.facts, season.programs)
+    return marts.admission_stats(season.current, season.programs)
 
 
 def admission_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each program's applicants go on to pass, to sign and to pay."""
-    return marts.admission_funnel(_Season(spark, data_dir).facts)
+    return marts.admission_funnel(_Season(spark, data_dir).current)
 
 
 def ranked_choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,4 +262,4 @@ def approx_applicant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low, median and high total points of each program."""
-    return estimates.score_quantiles(_Season(spark, data_dir).facts.scores)
+    return estimates.score_quantiles(_Season(spark, data_dir).current.scores)

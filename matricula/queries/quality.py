@@ -1,5 +1,6 @@
 """Data quality: keys, orphans, counts per layer, unreadable cells and refused rows."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from matricula.operators.dedup import stack
 from matricula.plans import audits
 from matricula.plans.bachelor import typed as bachelor
 from matricula.plans.feeds import FEEDS
+from matricula.plans.load import Feed
 from matricula.plans.master import typed as master
 from matricula.plans.master.typed import Tables
 from matricula.queries.loads import loaded_warehouse
@@ -48,8 +50,10 @@ def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unreadable_cells({table: table.export.read(spark, data_dir) for table in tables})
 
 
-def _audit_both_feeds(spark: SparkSession, data_dir: str, audit) -> DataFrame:
-    def load_and_audit(feed) -> DataFrame:
+def _audit_both_feeds(
+    spark: SparkSession, data_dir: str, audit: Callable[[Warehouse, Feed], DataFrame]
+) -> DataFrame:
+    def load_and_audit(feed: Feed) -> DataFrame:
         return audit(loaded_warehouse(spark, data_dir, feed), feed)
 
     return stack(side_by_side(spark, (partial(load_and_audit, feed) for feed in FEEDS.values())))

@@ -4,6 +4,7 @@ Every step is a DataFrame with a row per file or per chunk of records, so files
 parallel wherever Spark reads them.
 """
 
+from collections.abc import Callable
 from datetime import date
 from urllib.parse import unquote
 
@@ -70,6 +71,7 @@ def _read_directories(spark: SparkSession, pattern: str, feed: str) -> DataFrame
     filled = found.select("path", "modificationTime", "content")
 
     # Spark lists empty files but gives them no row, and an empty export has to be reported.
+    # Only the names of those are collected, out of the listing that Spark holds here anyway.
     listed = spark.createDataFrame([(unquote(uri),) for uri in found.inputFiles()], "path string")
     listed = listed.selectExpr("replace(path, ':///', ':/') AS path")
     skipped = with_key_not_in(listed, filled, ["path"]).collect()
@@ -176,7 +178,7 @@ def match_headers(chunks: DataFrame) -> DataFrame:
     lists `missing` and `unknown`. Of several headers for one column, the leftmost counts.
     """
 
-    def by_entity(describe) -> str:
+    def by_entity(describe: Callable[[Export], str]) -> str:
         branches = " ".join(f"WHEN {literal(e.name)} THEN {describe(e)}" for e in EXPORTS)
         return f"CASE entity {branches} END"
 

@@ -80,6 +80,7 @@ EXAMPLES = {
         identifiers.application_number,
         dict.fromkeys(["42", "42.9", " 00-42", "00-0000000000042", "4.2e1"], "00-000000042")
         | {"1234567890": "00-1234567890", "-7": "00--00000007", "00-0": "00-000000000"}
+        | {"00-42.0": "00-42.0", "9007199254740993": "00-9007199254740992"}
         | {"00-x": "00-x", "nan": None, " ": None, "1e999": "1e999", "1e308": f"00-{int(1e308)}"},
     ),
     "quoted application number": (
@@ -177,3 +178,5 @@ def test_application_numbers_agree_with_python(spark, near_numerals):
 
     found = apply(spark, identifiers.application_number, near_numerals)
     assert found == {cell: parse(cell) for cell in near_numerals}
+    present = apply(spark, identifiers.has_application_number, [*near_numerals, None])
+    assert present == {cell: found.get(cell) is not None for cell in present}

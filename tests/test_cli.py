@@ -1,7 +1,9 @@
-"""Two nights from the command line, on made-up drop folders."""
+"""The command line, on made-up drop folders."""
 
 import os
 
+import pytest
+
 from matricula.cli import main
 
 
@@ -37,3 +39,16 @@ def test_two_nights_from_folders_to_an_exported_report(spark, tmp_path, capsys):
     _, path = matricula("export", tmp_path / "outbox", "--date", "2025-07-02")
     with open(path.strip(), encoding="utf-8") as export:
         assert export.readlines()[-1] == "2,ИТОГО,0,,1,0,1,1,1000.5000,0,0,0,top\n"
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        ("fetch bak nowhere", "No drop folder at nowhere"),
+        ("night --run", "Name the drop folders"),
+        ("load bak --stop-after lunch", "Unknown step 'lunch'"),
+    ],
+)
+def test_a_mistake_ends_with_a_plain_message(spark, tmp_path, capsys, arguments, message):
+    assert main(["--warehouse", str(tmp_path), *arguments.split()]) == 1
+    assert capsys.readouterr().err.startswith(f"matricula: {message}")

@@ -102,6 +102,12 @@ def test_dry_runs_and_backdated_runs_change_nothing(warehouse, load_master):
     assert files_under(warehouse.root) == stored
 
 
+def test_a_backdated_night_is_not_retried(warehouse, load_master, tmp_path):
+    load_master(DAY2, [("K1", "A1", "paid")], run=True).raise_on_failure()
+    (result,) = run_night(warehouse, {"mag": str(tmp_path)}, DAY1, retry_delay=0)["mag"]
+    assert (type(result.error), result.attempts) == (BackdatedRunError, 1)
+
+
 def test_a_run_that_crashes_inside_a_step_is_resumed(warehouse, load_master, monkeypatch):
     options = {"run": True, "staging": StagingMode.LATEST}
     load_master(DAY1, [("K1", "A1", "waiting")], **options).raise_on_failure()

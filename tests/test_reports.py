@@ -120,6 +120,9 @@ def test_the_export_is_one_ordered_file_and_never_overwrites(warehouse, tables,
         '4,"Аудит, ""вечерний"" (онлайн)",0,,0,0,0,0,0.0000,0,0,0,detail',
     ]
 
+    first.write_bytes(first.read_bytes().replace(b"300.0000", b"301.0000"))
+    assert read_report_export(warehouse.spark, str(first)).first().revenue == 301
+
 
 def test_an_export_that_went_through_a_spreadsheet_is_read_in_row_order(spark, tmp_path):
     path = tmp_path / "edited.csv"
