@@ -3,4 +3,7 @@
 A rule takes a Spark SQL expression, usually a column name, and returns another. Rules nest, stay
 inside generated JVM code, and fit ``selectExpr``, ``F.expr`` and ``spark.sql`` alike. None of them
 raises on bad input, with or without ANSI mode: what cannot be read becomes null.
+
+Rules are text, not Column objects, because every Column operation is a call into the JVM. Built
+from Columns, the plan of one wide table takes longer to make than a small load takes to run.
 """

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _REMEMBERED_SPELLINGS = 100_000
+# From this many characters in both texts together, `may_reach` is cheaper than an edit distance.
+LONG_PAIR = 200
 
 
 def ratio(candidate: str, value: str) -> float:
@@ -24,10 +27,40 @@ def ratio(candidate: str, value: str) -> float:
     return SequenceMatcher(None, candidate, value, autojunk=False).ratio()
 
 
-def comparison(candidate: Column | str, value: Column | str) -> Column:
-    """A struct of two texts' `similarity` and the number of their different `unmatched_letters`."""
+def may_reach(candidate: str, value: str, score: float) -> bool:
+    """False if a long pair has too short a common subsequence for its `ratio` to be `score`.
+
+    The subsequence is measured a whole row of bits at a time (Allison and Dix, 1986).
+    """
+    total = len(candidate) + len(value)
+    if total < LONG_PAIR:
+        return True
+    places = _places_of_letters(value)
+    unmatched = everywhere = (1 << len(value)) - 1
+    for letter in candidate:
+        hits = unmatched & places.get(letter, 0)
+        unmatched = (unmatched + hits) | (unmatched - hits)
+    return 2 * (len(value) - (unmatched & everywhere).bit_count()) / total >= score
+
+
+def _places_of_letters(text: str) -> dict[str, int]:
+    """For each letter, a number with a bit for every place where it stands."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return {
+        letter: int.from_bytes(np.packbits(points == ord(letter), bitorder="little"), "little")
+        for letter in set(text)
+    }
+
+
+def comparison(candidate: Column | str, value: Column | str, cutoff: float) -> Column:
+    """A struct of two texts' `similarity` and the number of their different `unmatched_letters`.
+
+    Both may be 0 for a pair that stays below `cutoff`.
+    """
 
     def compare(a: str, b: str) -> tuple[float, int]:
+        if not may_reach(a, b, cutoff):
+            return 0.0, 0
         matcher = SequenceMatcher(None, a, b, autojunk=False)
         edits = [a[i:j] + b[k:m] for kind, i, j, k, m in matcher.get_opcodes() if kind != "equal"]
         return matcher.ratio(), len(set("".join(edits)))
@@ -70,11 +103,12 @@ def snapped(value: Column, vocabulary: Sequence[str], cutoff: float) -> Column:
     return F.when(match["similarity"] >= cutoff, match["closest"]).otherwise(value)
 
 
-def best_candidates(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def best_candidates(batches: Iterable[pd.DataFrame], cutoff: float) -> Iterator[pd.DataFrame]:
     """Reduce (id, text, other_text, ceiling) rows to (id, similarity, closest), for `mapInPandas`.
 
     Rows must come grouped by id, with the highest `ceiling`, a bound on the similarity, first. A
     candidate that cannot reach the best score so far is not scored. Ties go to the greater text.
+    A result below `cutoff` only means that no candidate reaches it.
     """
     columns = ["id", "similarity", "closest"]
     current, best = None, (-1.0, "")
@@ -86,7 +120,7 @@ def best_candidates(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if current is not None:
                     finished.append((current, *best))
                 current, best = text_id, (-1.0, "")
-            if (ceiling, candidate) > best:
+            if (ceiling, candidate) > best and may_reach(candidate, text, max(cutoff, best[0])):
                 best = max(best, (ratio(candidate, text), candidate))
         if finished:
             yield pd.DataFrame(finished, columns=columns)

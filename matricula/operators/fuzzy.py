@@ -6,6 +6,7 @@ capped, and unless a lower recall is asked for, no pair that reaches the cutoff
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -18,23 +19,20 @@ from matricula.functions.fingerprints import (
     two_typo_fingerprints,
     typo_fingerprints,
 )
-from matricula.functions.similarity import best_candidates, comparison
+from matricula.functions.similarity import LONG_PAIR, best_candidates, comparison
 from matricula.operators.dedup import stack
 from matricula.operators.joins import TILE_ROWS, join_in_tiles, lookup, with_key_in
 from matricula.scratch import materialize
 
-# Spellings are few and short, but costly, so they are spread by their number, not by their bytes.
-_FEWEST_PER_TASK = 250
-_MOST_PER_TASK = 20_000
+# Spellings are small but costly, so a task gets far fewer characters than Spark would give it.
+_FEWEST_PER_TASK = 6_000
+_MOST_PER_TASK = 500_000
+# Narrow searches pay off once the pairs that share a word would fill this much of a tile.
+_CROWDED_SHARE = 1 / 8
 
 _ROLES = ("is_value", "is_candidate")
 
 
-def _allowance(cutoff: float) -> str:
-    """SQL for the characters that a pair of a `total` length may leave unmatched at `cutoff`."""
-    return f"int(total * {1 - cutoff}D + 1e-9)"
-
-
 @dataclass(frozen=True)
 class _Search:
     """A search among distinct (field, text) rows that have been written with a unique id each.
@@ -44,66 +42,97 @@ class _Search:
 
     rows: DataFrame
     count: int
+    characters: int
+    cutoff: float
     tile_rows: int
 
     @classmethod
-    def among(cls, texts: DataFrame, tile_rows: int) -> "_Search":
+    def among(cls, texts: DataFrame, cutoff: float, tile_rows: int) -> "_Search":
         """Texts without the two marks are both values and candidates."""
         rows = materialize(texts.withColumn("id", F.monotonically_increasing_id()), "spellings")
         if "is_value" not in rows.columns:
             rows = rows.selectExpr("*", "true AS is_value", "true AS is_candidate")
-        return cls(rows, rows.count(), tile_rows)
+        count, characters = rows.selectExpr("count(*)", "coalesce(sum(length(text)), 0)").first()
+        return cls(rows, count, characters, cutoff, tile_rows)
 
     @property
     def tasks(self) -> int:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, ceil(self.count / _FEWEST_PER_TASK))
-        return max(1, worthwhile, ceil(self.count / _MOST_PER_TASK))
+        worthwhile = min(cores, ceil(self.characters / _FEWEST_PER_TASK))
+        return max(1, worthwhile, ceil(self.characters / _MOST_PER_TASK))
 
-    def closest(self, cutoff: float) -> DataFrame:
+    @property
+    def allowance(self) -> str:
+        """SQL for the characters that a pair of a `total` length may leave unmatched."""
+        return f"int(total * {1 - self.cutoff}D + 1e-9)"
+
+    def closest(self) -> DataFrame:
         """The values with their `closest` candidate and its `similarity`, null below the cutoff.
 
         The misspellings of a name are all within the cutoff of each other, so searching at the
         cutoff grows with the square of their number. But the more there are, the more of them have
-        a neighbour just one typo away. A narrow search settles those, and only the rest go on.
+        a neighbour just a typo or two away. Narrow searches settle those, and only the rest go on.
         """
-        if self.count <= self.tile_rows:
-            best = self._best_within(cutoff)
-        else:
-            near = self._best_of(self._pairs(typo_fingerprints("text"), str(TYPO_UNMATCHED)))
-            unbeatable = f"2 * length(text) / (2 * length(text) + {TYPO_UNMATCHED + 1})"
-            certain = lookup(near, self.rows, ["id"]).where(f"similarity > {unbeatable}")
-            settled = materialize(certain.select(*near.columns), "settled")
-            still_open = F.expr("is_value AND closest IS NULL")
-            rest = lookup(self.rows, settled, ["id"]).withColumn("is_value", still_open)
-            best = settled.union(replace(self, rows=rest)._best_within(cutoff))
-        close_enough = best.where(F.col("similarity") >= cutoff)
+        search, found = self, []
+        for typos, fingerprinted in enumerate((typo_fingerprints, two_typo_fingerprints), start=1):
+            large = not found and self.count > self.tile_rows
+            if not (large or search._is_crowded()):
+                break
+            found.append(search._settle(fingerprinted("text"), typos * TYPO_UNMATCHED))
+            search = search._without_values(found[-1])
+        if not found or not search.rows.where("is_value").isEmpty():
+            widest = search._pairs(cutoff_fingerprints("text", self.cutoff), self.allowance)
+            found.append(search._best_of(widest))
+        close_enough = stack(found).where(F.col("similarity") >= self.cutoff)
         return lookup(self.rows.where("is_value"), close_enough, ["id"])
 
-    def alike(self, cutoff: float, recall: float) -> DataFrame:
-        """The (text, other_text, similarity) pairs that reach `cutoff`, or the share `recall`.
+    def alike(self, recall: float) -> DataFrame:
+        """The (text, other_text, similarity) pairs that reach the cutoff, or the share `recall`.
 
         Searching for two typos takes a sixth of the fingerprints that the cutoff does, and finds
         each more distant pair with a known chance. Weighting the pairs found by those chances
         estimates how many there are. If too many are missing, the exact search is run after all.
         """
         if recall < 1 and self.count > self.tile_rows:
-            found = self._scored(two_typo_fingerprints("text"), cutoff)
+            found = self._scored(two_typo_fingerprints("text"))
             estimate = f"count(*) / sum(1 / ({chance_of_meeting('unmatched_letters')}))"
             if found.selectExpr(f"coalesce({estimate}, 0)").first()[0] >= recall:
                 return found.drop("unmatched_letters")
-        return self._scored(cutoff_fingerprints("text", cutoff), cutoff).drop("unmatched_letters")
+        return self._scored(cutoff_fingerprints("text", self.cutoff)).drop("unmatched_letters")
 
-    def _scored(self, fingerprinted: Column, cutoff: float) -> DataFrame:
-        pairs = self._pairs(fingerprinted, _allowance(cutoff))
+    def _scored(self, fingerprinted: Column) -> DataFrame:
+        pairs = self._pairs(fingerprinted, self.allowance)
         compared = pairs.repartition(self.tasks, "id", "other_id").select(
-            "text", "other_text", comparison("text", "other_text").alias("result")
+            "text", "other_text", comparison("text", "other_text", self.cutoff).alias("result")
         )
         scored = materialize(compared.select("text", "other_text", "result.*"), "scored")
-        return scored.where(F.col("similarity") >= cutoff)
+        return scored.where(F.col("similarity") >= self.cutoff)
+
+    def _is_crowded(self) -> bool:
+        """Whether a search at the cutoff would meet many pairs, going by the words they share.
+
+        This only chooses between ways to the same result.
+        """
+        words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}{4,}"), 0)))
+        sharing = (
+            self.rows.select("field", *_ROLES, words.alias("word"))
+            .groupBy("field", "word")
+            .agg(F.expr("double(count_if(is_value)) * count_if(is_candidate) AS pairs"))
+        )
+        return (sharing.agg(F.sum("pairs")).first()[0] or 0) > self.tile_rows**2 * _CROWDED_SHARE
+
+    def _settle(self, fingerprinted: Column, most_unmatched: int) -> DataFrame:
+        """The best matches of a narrow search that no candidate outside it could equal."""
+        near = self._best_of(self._pairs(fingerprinted, str(most_unmatched)))
+        beyond = f"2 * length(text) / (2 * length(text) + {most_unmatched + 1})"
+        certain = lookup(near, self.rows, ["id"]).where(f"similarity > {beyond}")
+        return materialize(certain.select(*near.columns), "settled")
 
-    def _best_within(self, cutoff: float) -> DataFrame:
-        return self._best_of(self._pairs(cutoff_fingerprints("text", cutoff), _allowance(cutoff)))
+    def _without_values(self, settled: DataFrame) -> "_Search":
+        """The same search, in which the settled values remain only as candidates."""
+        marked = lookup(self.rows, settled.select("id", "closest"), ["id"])
+        rows = marked.withColumn("is_value", F.expr("is_value AND closest IS NULL"))
+        return replace(self, rows=rows.drop("closest"))
 
     def _pairs(self, fingerprinted: Column, most_unmatched: str) -> DataFrame:
         """Pairs that meet and may be close enough: (id, text, other_id, other_text, ceiling).
@@ -117,7 +146,8 @@ class _Search:
                 "own_id AS id",
                 "other_id",
                 "own_length + other_length AS total",
-                "bit_count(own_bits ^ other_bits) AS unmatched",
+                """greatest(bit_count(own_bits ^ other_bits), abs(own_length - other_length))
+                   AS unmatched""",
             )
             .where(f"id != other_id AND unmatched <= {most_unmatched}")
             .distinct()
@@ -126,7 +156,8 @@ class _Search:
         spelled = lookup(plausible, texts, ["id"])
         spelled = lookup(spelled, texts.toDF("other_id", "other_text"), ["other_id"])
         # Matched characters form a common subsequence, so the edit distance is a bound as well.
-        edits = f"levenshtein(text, other_text, {most_unmatched}) AS edits"
+        distance = f"levenshtein(text, other_text, {most_unmatched})"
+        edits = f"if(total < {LONG_PAIR}, {distance}, 0) AS edits"
         ceiling = "(total - greatest(unmatched, edits)) / total AS ceiling"
         within = spelled.selectExpr("*", edits).where("edits >= 0")
         return within.selectExpr("id", "text", "other_id", "other_text", ceiling)
@@ -167,11 +198,12 @@ class _Search:
 
     def _best_of(self, pairs: DataFrame) -> DataFrame:
         """Each value's (id, similarity, closest). Its candidates stream by in batches."""
+        best = partial(best_candidates, cutoff=self.cutoff)
         return (
             pairs.drop("other_id")
             .repartition(self.tasks, "id")
             .sortWithinPartitions("id", F.desc("ceiling"), F.desc("other_text"))
-            .mapInPandas(best_candidates, "id bigint, similarity double, closest string")
+            .mapInPandas(best, "id bigint, similarity double, closest string")
         )
 
 
@@ -185,8 +217,8 @@ def closest_matches(
     """
     sides = stack([values.toDF("text"), candidates.toDF("text")], rank_column="side").dropna()
     roles = ["any(side = 0) AS is_value", "any(side = 1) AS is_candidate", "'' AS field"]
-    search = _Search.among(sides.groupBy("text").agg(*map(F.expr, roles)), tile_rows)
-    return search.closest(cutoff).select("text", "similarity", "closest")
+    search = _Search.among(sides.groupBy("text").agg(*map(F.expr, roles)), cutoff, tile_rows)
+    return search.closest().select("text", "similarity", "closest")
 
 
 def spelling_map(uses: DataFrame, cutoff: float, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -195,9 +227,9 @@ def spelling_map(uses: DataFrame, cutoff: float, tile_rows: int = TILE_ROWS) ->
     A value adopts its single closest other value of the field, and only if that is used strictly
     more often. There is one hop, and no second choice.
     """
-    search = _Search.among(uses.withColumnRenamed("value", "text"), tile_rows)
+    search = _Search.among(uses.withColumnRenamed("value", "text"), cutoff, tile_rows)
     rivals = search.rows.selectExpr("field", "text AS closest", "uses AS closest_uses")
-    return lookup(search.closest(cutoff), rivals, ["field", "closest"]).selectExpr(
+    return lookup(search.closest(), rivals, ["field", "closest"]).selectExpr(
         "field",
         "text AS value",
         "uses",
@@ -227,9 +259,9 @@ def similar_records(
     """
     records = materialize(records.toDF("code", "text").dropna(), "records")
     counted = records.groupBy("text").agg(F.count("*").alias("holders"), F.lit("").alias("field"))
-    search = _Search.among(counted, tile_rows)
+    search = _Search.among(counted, cutoff, tile_rows)
     same = search.rows.where("holders > 1").selectExpr("text", "text", "1D")
-    alike = search.alike(cutoff, recall).union(same).toDF("text_a", "text_b", "similarity")
+    alike = search.alike(recall).union(same).toDF("text_a", "text_b", "similarity")
 
     firsts = lookup(records.toDF("code_a", "text_a"), alike, ["text_a"], "inner")
     seconds = with_key_in(records.toDF("code_b", "text_b"), alike, ["text_b"])

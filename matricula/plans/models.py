@@ -83,15 +83,15 @@ def train_total_model(contracts: DataFrame, path: str) -> None:
 
     Discounts multiply a program's price, so the model is linear in the inverse hyperbolic sine of
     the total. That is the logarithm, up to a constant, but also takes zero and negative totals.
-    Totals far outside the quartiles are pulled in, so that the odd ones do not bend the model that
-    is meant to expose them.
+    Totals far outside the usual range are pulled in, so that the odd ones do not bend the model
+    that is meant to expose them.
     """
     labelled = contracts.where("total IS NOT NULL").selectExpr("*", "asinh(total) AS label")
-    quartiles = labelled.agg(F.percentile_approx("label", [0.25, 0.75])).first()[0]
-    if quartiles is None:
+    usual = labelled.agg(F.percentile_approx("label", [0.05, 0.95])).first()[0]
+    if usual is None:
         labelled = stack([labelled, contracts.sparkSession.sql("SELECT 0D AS label")])
-    low, high = quartiles or (0.0, 0.0)
-    reach = 1.5 * (high - low)
+    low, high = usual or (0.0, 0.0)
+    reach = (high - low) / 2
     label = F.least(F.greatest("label", F.lit(low - reach)), F.lit(high + reach))
     examples = _with_features(labelled, _TOTAL_FEATURES).select("features", label.alias("label"))
     learner = LinearRegression(regParam=0.001, solver="l-bfgs", **_STOPPING)

@@ -64,11 +64,14 @@ def assert_equals_sql(rows, season, sql):
     assert bag(rows.select(*columns)) == bag(expected)
 
 
+def executed_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows):
     """The physical plan that running `rows` ended with."""
     rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
+    return executed_plan(rows)
 
 
 def files_under(folder):

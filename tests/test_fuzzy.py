@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from matricula.functions import fingerprints
-from matricula.functions.similarity import ratio, snapped
+from matricula.functions.similarity import may_reach, ratio, snapped
+from matricula.operators import fuzzy
 from matricula.operators.fuzzy import closest_matches, respell, similar_records, spelling_map
 from matricula.plans.bachelor.typed import PAYMENT_STATUSES, STATUS_CUTOFF
 from tests.support import as_dict, bag, frame
@@ -71,6 +72,16 @@ def test_similar_texts_always_share_a_fingerprint(seed, length, typos):
         assert set(one.fingerprints) & set(other.fingerprints) or not must_meet
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.integers(), st.integers(0, 80))
+def test_the_bound_for_long_texts_rules_out_only_what_is_out_of_reach(seed, typos):
+    rng = random.Random(seed)
+    text, unrelated = ("".join(rng.choices(LETTERS, k=300)) for _ in range(2))
+    misspelled = misspell(rng, text, typos)
+    assert may_reach(misspelled, text, ratio(misspelled, text))
+    assert not may_reach(unrelated, text, CUTOFF)
+
+
 @pytest.mark.parametrize("length", [22, 29, 30, 58, 59, 900, 940, 3000])
 def test_a_text_meets_its_longest_possible_partner(length):
     rng = random.Random(length)
@@ -104,6 +115,14 @@ def test_closest_matches_equal_scoring_every_pair(spark, tile_rows):
     assert found == {value: brute_closest(value, candidates) for value in values}
 
 
+def test_a_crowd_of_near_copies_is_settled_without_a_search_at_the_cutoff(spark, monkeypatch):
+    monkeypatch.delattr(fuzzy, "cutoff_fingerprints")
+    crowd = [f"Прикладная ботаника горных склонов {n}" for n in range(900)]
+    found = spelling_map(frame(spark, USES_SCHEMA, [("f", value, 1) for value in crowd]), CUTOFF)
+    closest = as_dict(found, "value", "closest")
+    assert [closest[v] for v in crowd[::37]] == [brute_closest(v, crowd) for v in crowd[::37]]
+
+
 def brute_pairs(records):
     scored = ((a, b, x, y, ratio(x, y)) for a, x in records for b, y in records if a < b)
     return bag(pair for pair in scored if pair[-1] >= CUTOFF)
