@@ -38,7 +38,12 @@ def connected_components(links: DataFrame, nodes_per_task: int = 500_000) -> Dat
     """
     ordered = links.toDF("a", "b").where("a != b")
     ordered = ordered.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
-    edges = materialize(_shorten_locally(ordered, nodes_per_task).distinct(), "edges")
+    return contract_to_stars(_shorten_locally(ordered, nodes_per_task))
+
+
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """`connected_components` in the JVM alone, for (node, root) edges whose root is the smaller."""
+    edges = materialize(edges.distinct(), "edges")
     while not _are_stars(edges):
         edges = materialize(_large_star(edges), "edges")
         edges = materialize(_small_star(edges), "edges")
