@@ -8,30 +8,30 @@ a piece's id is its rank. Nothing is trained.
 import base64
 import os
 import struct
-from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from matricula.llm.arrays import Ragged, portions, running_totals
+from matricula.llm.arrays import Ragged, numbers, portions, running_totals
 
 # The pre-tokens of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-CACHED_PRE_TOKENS = 400_000
-CACHED_LENGTH = 64
+_CHUNKS_AT_ONCE = 1 << 15
+_IDS_AT_ONCE = 1 << 18
 
 # Bytes stand for the letters from U+0100, none of which SentencePiece treats specially.
-_TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
-_TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
+_FIRST_LETTER = 0x100
 
 # Field numbers and enum values of SentencePiece's ModelProto.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
@@ -45,10 +45,9 @@ class ByteBpe:
     """A tokenizer as Spark column functions. `model` is a complete SentencePiece model file."""
 
     model: bytes
-    pattern: str = SPLIT_PATTERN
 
     @staticmethod
-    def from_ranks(path: str | Path | None = None, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
+    def from_ranks(path: str | Path | None = None) -> "ByteBpe":
         """Read lines of a base64 token and its rank; by default `DEFAULT_RANKS` in TOKENIZER_DIR.
 
         Only the calling process needs the file. Tasks are sent the model, about a megabyte.
@@ -58,21 +57,14 @@ class ByteBpe:
         tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
         if sorted(tokens) != list(range(len(tokens))):
             raise ValueError(f"The ranks in {path} do not count up from 0")
-        return ByteBpe(serialize_model([tokens[rank] for rank in sorted(tokens)]), pattern)
+        return ByteBpe(serialize_model([tokens[rank] for rank in sorted(tokens)]))
 
     def encode(self, text: Column) -> Column:
         """The token ids of a whole text, without special tokens. Null and empty texts have none."""
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            split, ids_of = regex.compile(self.pattern).findall, _PreTokenIds(self.model)
-            for texts in batches:
-                ids, ends = array("i"), [0]
-                for data in Ragged.of_bytes(texts):
-                    pre_tokens = split(data.tobytes().decode(errors="surrogateescape"))
-                    ids.frombytes(b"".join(map(ids_of.__getitem__, pre_tokens)))
-                    ends.append(len(ids))
-                yield Ragged(np.frombuffer(ids, np.int32), np.array(ends)).to_lists()
+            return map(_Codec(self.model).encode, batches)
 
         return encode(text)
 
@@ -81,14 +73,10 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=self.model)
-            pieces = processor.id_to_piece(list(range(processor.unk_id())))
-            data = np.frombuffer("".join(pieces).translate(_TO_BYTES).encode("latin-1"), np.uint8)
-            tokens = Ragged(data, running_totals(np.array([len(piece) for piece in pieces])))
+            codec = _Codec(self.model)
             for batch in batches:
-                sizes = Ragged.of_lists(batch).sizes
-                parts = [_spelled(batch[rows], tokens) for rows in portions(sizes, 1 << 18)]
-                yield pa.concat_arrays(parts)
+                parts = portions(Ragged.of_lists(batch).sizes, _IDS_AT_ONCE)
+                yield pa.concat_arrays([codec.decode(batch[rows]) for rows in parts])
 
         return decode(ids)
 
@@ -124,31 +112,60 @@ def _varint(value: int) -> bytes:
     return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
 
 
-def _letters(data: bytes) -> str:
-    return data.decode("latin-1").translate(_TO_LETTERS)
+def _letters(data: bytes | np.ndarray) -> str:
+    points = np.frombuffer(data, np.uint8).astype("<u2") + _FIRST_LETTER
+    return points.tobytes().decode("utf-16-le")
 
 
-def _spelled(lists: pa.Array, tokens: Ragged) -> pa.Array:
-    ids = Ragged.of_lists(lists)
-    spelled = Ragged.of_bytes(tokens.to_binary().take(ids.values))
-    return Ragged(spelled.values, spelled.bounds[ids.bounds]).to_binary()
-
-
-class _PreTokenIds(dict):
-    """The packed ids of pre-tokens. A bounded number of short ones are remembered."""
+class _Codec:
+    """A loaded model, and the bytes that each of its pieces maps back to."""
 
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
-        self._unknown = self._processor.unk_id()
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
+        letters = np.frombuffer("".join(pieces).encode("utf-16-le"), "<u2")
+        bounds = running_totals(np.array([len(piece) for piece in pieces]))
+        self._tokens = Ragged((letters - _FIRST_LETTER).astype(np.uint8), bounds).to_binary()
 
-    def __missing__(self, pre_token: str) -> bytes:
-        letters = _letters(pre_token.encode(errors="surrogateescape"))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Encode each distinct chunk of a batch once.
+
+        No pre-token holds a visible character and then a space, so texts are cut between the two.
+        """
+        text = Ragged.of_bytes(texts)
+        data, is_cut = text.values, np.zeros(len(text.values) + 1, bool)
+        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_cut[text.bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        chunks = pc.dictionary_encode(Ragged(data, cuts).to_binary())
+        distinct = chunks.dictionary
+        starts = range(0, max(len(distinct), 1), _CHUNKS_AT_ONCE)
+        known = [self._encode_chunks(distinct.slice(first, _CHUNKS_AT_ONCE)) for first in starts]
+        ids = pa.concat_arrays(known).take(chunks.indices)
+        return _regrouped(ids, np.searchsorted(cuts, text.bounds.astype(np.int32)))
+
+    def decode(self, lists: pa.Array) -> pa.BinaryArray:
+        ids = Ragged.of_lists(lists)
+        spelled = Ragged.of_bytes(self._tokens.take(ids.values))
+        return Ragged(spelled.values, spelled.bounds[ids.bounds]).to_binary()
+
+    def _encode_chunks(self, chunks: pa.BinaryArray) -> pa.ListArray:
+        parts, ends = [], [0]
+        for chunk in chunks.to_numpy(zero_copy_only=False):
+            parts += self._split(chunk.decode("utf-8", "surrogateescape"))
+            ends.append(len(parts))
+        pre_tokens = pa.array([p.encode("utf-8", "surrogateescape") for p in parts], pa.binary())
         # A pre-token that is in the vocabulary is one token, even if no merges lead to it.
-        whole = self._processor.piece_to_id(letters)
-        ids = self._processor.encode(letters) if whole == self._unknown else [whole]
-        packed = array("i", ids).tobytes()
-        if len(pre_token) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PRE_TOKENS:
-                self.clear()
-            self[pre_token] = packed
-        return packed
+        whole = numbers(pc.index_in(pre_tokens, self._tokens).fill_null(-1))
+        rest = Ragged.of_bytes(pre_tokens.filter(whole < 0))
+        letters = _letters(rest.values)
+        spelled = [letters[first:end] for first, end in pairwise(rest.bounds.tolist())]
+        merged = iter(self._processor.encode(spelled, num_threads=1))
+        ids = [[rank] if rank >= 0 else next(merged) for rank in whole.tolist()]
+        return _regrouped(pa.array(ids, pa.list_(pa.int32())), np.array(ends))
+
+
+def _regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """Join the lists between each two `bounds`."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
