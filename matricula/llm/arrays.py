@@ -44,9 +44,18 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's number, and the distinct values in order of first appearance."""
-    encoded = pc.dictionary_encode(pa.array(values))
-    return encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+    """Each 64-bit value's number among the distinct values, and those in ascending order."""
+    bits = len(values).bit_length()
+    if values.view(np.uint64).max(initial=0) >> (63 - bits):
+        order = np.argsort(values)
+        ordered = values[order]
+    else:
+        # Small values have room to carry their place, and a plain sort is several times faster.
+        placed = np.sort(values << bits | np.arange(len(values), dtype=values.dtype))
+        order, ordered = placed.view(np.int64) & (1 << bits) - 1, placed >> bits
+    new, codes = run_starts(ordered), np.empty(len(values), np.int32)
+    codes[order] = np.cumsum(new, dtype=np.int32) - 1
+    return codes, ordered[new]
 
 
 def find(values: np.ndarray, pool: np.ndarray) -> np.ndarray:

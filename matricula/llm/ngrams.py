@@ -54,13 +54,13 @@ def count_grams(
     counts = np.bincount(stream[counted], minlength=size)
     levels = [Grams(mix(vocabulary), counts, none, np.arange(size), none)]
     # The number of the gram that ends at each place, or -1 if its document began too recently.
-    ending = stream
+    ending, bits = stream, size.bit_length()
     for _ in range(1, order):
         before = np.roll(ending, 1)
         before[tokens.bounds[:-1]] = -1
         places = np.flatnonzero(before >= 0)
-        codes, pairs = factorize(before[places].astype(np.int64) << 32 | stream[places])
-        history, word = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        codes, pairs = factorize(before[places].astype(np.int64) << bits | stream[places])
+        history, word = (pairs >> bits).astype(np.int32), (pairs & (1 << bits) - 1).astype(np.int32)
         suffix = np.empty(len(pairs), np.int32)
         suffix[codes] = ending[places]
         keys = mix(levels[-1].keys[history] * GOLDEN + vocabulary[word])
