@@ -8,14 +8,20 @@ The masks form a covering family (Pagh, "Locality-sensitive hashing without fals
 2016). Each letter has a vector of `d + 1` digits modulo a prime, and a mask is another such vector
 that strikes out the letters orthogonal to it. Any `d` vectors have a common orthogonal one, so some
 mask strikes out all unmatched letters, while each mask keeps at least about half of a text.
+
+A long text may leave so many letters unmatched that a mask would have to strike out most of the
+alphabet. But they cannot be dense everywhere: somewhere, several matched characters follow each
+other with at most one character between them. Such *skip-grams* are the fingerprints of long texts.
 """
 
 import sys
 from collections.abc import Callable
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,14 +31,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # One typo leaves at most this many characters unmatched: one in each text.
 TYPO_UNMATCHED = 2
-# Masks double with every digit. Beyond this many, the alphabet is dealt into sections instead:
-# one of them has no more than its share of the unmatched letters.
-_MOST_DIGITS = 8
-# With more sections than this, some have no letter at all, so such long texts simply all meet.
-_MOST_SECTIONS = 32
+# Masks double with every unmatched character. Pairs with more than this many meet on skip-grams.
+_MOST_MASKED = 8
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
-MaskFamily = Callable[[np.ndarray, int], np.ndarray]
+# From hashed letters, and texts of one length as rows of their numbers, to rows of fingerprints.
+Scheme = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def typo_fingerprints(text: Column | str) -> Column:
@@ -40,67 +44,76 @@ def typo_fingerprints(text: Column | str) -> Column:
 
     There are at most 31, and each keeps four fifths of the text, so few other texts share one.
     """
-    return _fingerprinted(text, typo_masks)
+    return _fingerprinted(text, typo_scheme)
 
 
 def two_typo_fingerprints(text: Column | str) -> Column:
-    """Like `typo_fingerprints`, for two typos, and for more with `chance_of_meeting`."""
-    return _fingerprinted(text, two_typo_masks)
-
-
-def chance_of_meeting(unmatched_letters: str) -> str:
-    """SQL for the chance that two texts share one of their `two_typo_fingerprints`.
-
-    They do unless the vectors of their different unmatched letters span the whole space.
-    """
-    digits = range(2 * TYPO_UNMATCHED + 1)
-    return "1 - " + " * ".join(f"(1 - pow(2, {n} - {unmatched_letters}))" for n in digits)
+    """Like `typo_fingerprints`, for two typos."""
+    return _fingerprinted(text, two_typo_scheme)
 
 
 def cutoff_fingerprints(text: Column | str, cutoff: float) -> Column:
     """Like `typo_fingerprints`, for every text whose similarity to this one reaches `cutoff`."""
-    return _fingerprinted(text, lambda letters, length: cutoff_masks(letters, length, cutoff))
+    return _fingerprinted(text, partial(cutoff_scheme, cutoff=cutoff))
+
 
+def typo_scheme(letters: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+    return _masked(letters, spelled, prime=5, unmatched=TYPO_UNMATCHED)
 
-def typo_masks(letters: np.ndarray, length: int) -> np.ndarray:
-    """Which of the hashed `letters` (rows) each mask (columns) keeps, at any text length."""
-    return _covering_masks(letters, prime=5, unmatched=TYPO_UNMATCHED)
 
+def two_typo_scheme(letters: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+    return _masked(letters, spelled, prime=2, unmatched=2 * TYPO_UNMATCHED)
 
-def two_typo_masks(letters: np.ndarray, length: int) -> np.ndarray:
-    return _covering_masks(letters, prime=2, unmatched=2 * TYPO_UNMATCHED)
 
+def cutoff_scheme(letters: np.ndarray, spelled: np.ndarray, cutoff: float) -> np.ndarray:
+    """Masks for the partners that match few characters, and skip-grams for those that match many.
 
-def cutoff_masks(letters: np.ndarray, length: int, cutoff: float) -> np.ndarray:
-    """Like `typo_masks`, for all that a text of `length` can leave unmatched at `cutoff`."""
+    A text of middling length can have partners of both kinds, and gets both.
+    """
+    per_matched = 2 * (1 - cutoff) / cutoff + 1e-9
+    length = spelled.shape[1]
+    fewest, most = (int(per_matched * m) for m in (length * cutoff / (2 - cutoff), length))
+    found = []
+    if fewest <= _MOST_MASKED:
+        found.append(_masked(letters, spelled, prime=2, unmatched=min(most, _MOST_MASKED)))
+    if most > _MOST_MASKED:
+        found.append(_skip_grams(letters[spelled], _certain_gram(per_matched)))
+    return np.hstack(found)
+
+
+def _masked(letters: np.ndarray, spelled: np.ndarray, prime: int, unmatched: int) -> np.ndarray:
+    """A hash of what each mask keeps. Fewer unmatched characters use a subset of the masks."""
+    places = prime ** np.arange(unmatched + 1)
+    masks = np.concatenate([np.arange(place, 2 * place) for place in places])
+    letter_digits = (letters >> 32).astype(np.int64)[:, None] // places % prime
+    kept = letter_digits @ (masks[:, None] // places % prime).T % prime != 0
+    factors, terms = np.where(kept, _HASH_BASE, 1), letters[:, None] * kept
+    hashes = np.zeros((len(spelled), len(masks)), np.uint64)
+    for letter in spelled.T:
+        hashes = hashes * factors[letter] + terms[letter]
+    return hashes
 
-    def most_unmatched(matched: float) -> int:
-        return int(2 * matched * (1 - cutoff) / cutoff + 1e-9)
 
-    def halvings(matched: float) -> int:
-        return (most_unmatched(matched) // _MOST_DIGITS).bit_length()
+def _certain_gram(per_matched: float) -> int:
+    """The longest skip-gram that all pairs beyond the masks share.
 
-    # The shorter text of a pair sets the number of sections, so the longer one serves each choice.
-    families = []
-    for halved in range(halvings(length * cutoff / (2 - cutoff)), halvings(length) + 1):
-        sections = 2**halved
-        if sections > _MOST_SECTIONS:
-            families.append(np.zeros((len(letters), 1), bool))
-            continue
-        masks = _covering_masks(letters, prime=2, unmatched=most_unmatched(length) // sections)
-        families += [masks & (letters % sections == n)[:, None] for n in range(sections)]
-    return np.hstack(families)
+    The gaps between their matched characters fall into blocks of one less than that length. It
+    takes two unmatched characters to spoil a block, and they have too few to spoil all.
+    """
+    unmatched = np.arange(_MOST_MASKED + 1, 1000)
+    fewest_gaps = np.ceil(unmatched / per_matched) - 1
+    return 1 + int((fewest_gaps // (unmatched // 2 + 1)).min())
 
 
-def _covering_masks(letters: np.ndarray, prime: int, unmatched: int) -> np.ndarray:
-    """The family for fewer unmatched characters is a subset of the family for more."""
-    places = prime ** np.arange(min(unmatched + 1, _MOST_DIGITS))
-    masks = np.concatenate([np.arange(place, 2 * place) for place in places])
-    letter_digits = (letters >> 32).astype(np.int64)[:, None] // places % prime
-    return letter_digits @ (masks[:, None] // places % prime).T % prime != 0
+def _skip_grams(texts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every `size` letters that stand in a row, or with one other letter among them."""
+    windows = sliding_window_view(np.pad(texts, ((0, 0), (0, 1))), size + 1, axis=1)
+    powers = _HASH_BASE ** np.arange(size, dtype=np.uint64)
+    weights = np.array([np.insert(powers, skipped, 0) for skipped in range(1, size + 1)])
+    return (windows @ weights.T).reshape(len(texts), -1)
 
 
-def fingerprint_texts(texts: pd.Series, masks_for: MaskFamily) -> pd.DataFrame:
+def fingerprint_texts(texts: pd.Series, scheme: Scheme) -> pd.DataFrame:
     """Each text's distinct `fingerprints`, and its `letter_bits`.
 
     Every added or removed character flips exactly one of those 63 bits, so the bits in which two
@@ -115,13 +128,7 @@ def fingerprint_texts(texts: pd.Series, masks_for: MaskFamily) -> pd.DataFrame:
         digests = b"".join(blake2b(chr(p).encode(), digest_size=8).digest() for p in alphabet)
         letters = np.frombuffer(digests, "<u8")
 
-        # A polynomial hash of the kept letters, for all texts of this length and all masks at once.
-        kept = masks_for(letters, length)
-        factors, terms = np.where(kept, _HASH_BASE, 1), letters[:, None] * kept
-        hashes = np.zeros((len(rows), kept.shape[1]), np.uint64)
-        for letter in spelled.T:
-            hashes = hashes * factors[letter] + terms[letter]
-        for row, found in zip(rows, hashes.view(np.int64)):
+        for row, found in zip(rows, scheme(letters, spelled).view(np.int64)):
             fingerprints[row] = pd.unique(found)
 
         in_order, places = np.sort(spelled), np.arange(length)
@@ -131,9 +138,9 @@ def fingerprint_texts(texts: pd.Series, masks_for: MaskFamily) -> pd.DataFrame:
     return pd.DataFrame({"fingerprints": fingerprints, "letter_bits": letter_bits})
 
 
-def _fingerprinted(text: Column | str, masks_for: MaskFamily) -> Column:
+def _fingerprinted(text: Column | str, scheme: Scheme) -> Column:
     @F.pandas_udf("fingerprints array<bigint>, letter_bits bigint")
     def fingerprints(texts: pd.Series) -> pd.DataFrame:
-        return fingerprint_texts(texts, masks_for)
+        return fingerprint_texts(texts, scheme)
 
     return fingerprints(text)

@@ -52,25 +52,15 @@ def _places_of_letters(text: str) -> dict[str, int]:
     }
 
 
-def comparison(candidate: Column | str, value: Column | str, cutoff: float) -> Column:
-    """A struct of two texts' `similarity` and the number of their different `unmatched_letters`.
+def similarity(candidate: Column | str, value: Column | str, cutoff: float) -> Column:
+    """The `ratio` of two texts. It may be 0 for a pair that stays below `cutoff`."""
 
-    Both may be 0 for a pair that stays below `cutoff`.
-    """
-
-    def compare(a: str, b: str) -> tuple[float, int]:
-        if not may_reach(a, b, cutoff):
-            return 0.0, 0
-        matcher = SequenceMatcher(None, a, b, autojunk=False)
-        edits = [a[i:j] + b[k:m] for kind, i, j, k, m in matcher.get_opcodes() if kind != "equal"]
-        return matcher.ratio(), len(set("".join(edits)))
-
-    @F.pandas_udf("similarity double, unmatched_letters int")
-    def compared(candidates: pd.Series, values: pd.Series) -> pd.DataFrame:
-        rows = map(compare, candidates, values)
-        return pd.DataFrame(rows, columns=["similarity", "unmatched_letters"])
+    @F.pandas_udf("double")
+    def scores(candidates: pd.Series, values: pd.Series) -> pd.Series:
+        pairs = zip(candidates, values)
+        return pd.Series([ratio(*pair) if may_reach(*pair, cutoff) else 0.0 for pair in pairs])
 
-    return compared(candidate, value)
+    return scores(candidate, value)
 
 
 def closest_term(value: Column | str, vocabulary: Sequence[str]) -> Column:

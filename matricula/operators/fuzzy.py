@@ -2,7 +2,7 @@
 
 Texts meet in an equi-join on fingerprints that similar texts are certain to share. Cheap bounds in
 the JVM discard most of what meets, and only the rest is scored in Python. No candidate list is
-capped, and unless a lower recall is asked for, no pair that reaches the cutoff is missed.
+capped, and no pair that reaches the cutoff is missed.
 """
 
 from dataclasses import dataclass, replace
@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from matricula.functions.fingerprints import (
     TYPO_UNMATCHED,
-    chance_of_meeting,
     cutoff_fingerprints,
     two_typo_fingerprints,
     typo_fingerprints,
 )
-from matricula.functions.similarity import LONG_PAIR, best_candidates, comparison
+from matricula.functions.similarity import LONG_PAIR, best_candidates, similarity
 from matricula.operators.dedup import stack
 from matricula.operators.joins import TILE_ROWS, join_in_tiles, lookup, with_key_in
 from matricula.scratch import materialize
@@ -86,27 +85,13 @@ class _Search:
         close_enough = stack(found).where(F.col("similarity") >= self.cutoff)
         return lookup(self.rows.where("is_value"), close_enough, ["id"])
 
-    def alike(self, recall: float) -> DataFrame:
-        """The (text, other_text, similarity) pairs that reach the cutoff, or the share `recall`.
-
-        Searching for two typos takes a sixth of the fingerprints that the cutoff does, and finds
-        each more distant pair with a known chance. Weighting the pairs found by those chances
-        estimates how many there are. If too many are missing, the exact search is run after all.
-        """
-        if recall < 1 and self.count > self.tile_rows:
-            found = self._scored(two_typo_fingerprints("text"))
-            estimate = f"count(*) / sum(1 / ({chance_of_meeting('unmatched_letters')}))"
-            if found.selectExpr(f"coalesce({estimate}, 0)").first()[0] >= recall:
-                return found.drop("unmatched_letters")
-        return self._scored(cutoff_fingerprints("text", self.cutoff)).drop("unmatched_letters")
-
-    def _scored(self, fingerprinted: Column) -> DataFrame:
-        pairs = self._pairs(fingerprinted, self.allowance)
-        compared = pairs.repartition(self.tasks, "id", "other_id").select(
-            "text", "other_text", comparison("text", "other_text", self.cutoff).alias("result")
+    def alike(self) -> DataFrame:
+        """All (text, other_text, similarity) pairs that reach the cutoff."""
+        pairs = self._pairs(cutoff_fingerprints("text", self.cutoff), self.allowance)
+        scored = pairs.repartition(self.tasks, "id", "other_id").select(
+            "text", "other_text", similarity("text", "other_text", self.cutoff).alias("similarity")
         )
-        scored = materialize(compared.select("text", "other_text", "result.*"), "scored")
-        return scored.where(F.col("similarity") >= self.cutoff)
+        return materialize(scored, "scored").where(F.col("similarity") >= self.cutoff)
 
     def _is_crowded(self) -> bool:
         """Whether a search at the cutoff would meet many pairs, going by the words they share.
@@ -248,20 +233,17 @@ def respell(rows: DataFrame, spellings: DataFrame, *fields: str) -> DataFrame:
     return rows
 
 
-def similar_records(
-    records: DataFrame, cutoff: float, recall: float = 1.0, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """Pairs of (code, text) records whose texts reach `cutoff`, the smaller code first.
+def similar_records(records: DataFrame, cutoff: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """All pairs of (code, text) records whose texts reach `cutoff`, the smaller code first.
 
-    Returns (code_a, code_b, text_a, text_b, similarity), with `text_a` as the candidate. All pairs
-    of equal texts are returned, and at least about the share `recall` of the others. The search
+    Returns (code_a, code_b, text_a, text_b, similarity), with `text_a` as the candidate. The search
     runs over distinct texts, so a common text costs no more than a rare one.
     """
     records = materialize(records.toDF("code", "text").dropna(), "records")
     counted = records.groupBy("text").agg(F.count("*").alias("holders"), F.lit("").alias("field"))
     search = _Search.among(counted, cutoff, tile_rows)
     same = search.rows.where("holders > 1").selectExpr("text", "text", "1D")
-    alike = search.alike(recall).union(same).toDF("text_a", "text_b", "similarity")
+    alike = search.alike().union(same).toDF("text_a", "text_b", "similarity")
 
     firsts = lookup(records.toDF("code_a", "text_a"), alike, ["text_a"], "inner")
     seconds = with_key_in(records.toDF("code_b", "text_b"), alike, ["text_b"])

@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from itertools import combinations
 
 import pandas as pd
 import pytest
@@ -32,6 +33,17 @@ def misspell(rng, text, typos):
     return text
 
 
+def random_words(rng, length):
+    alphabet = [chr(point) for point in range(ord("а"), ord("я") + 1)]
+    words = ("".join(rng.choices(alphabet, k=rng.randint(4, 11))) for _ in range(length))
+    return " ".join(words)[:length]
+
+
+def cutoff_sets(texts, cutoff=CUTOFF):
+    scheme = partial(fingerprints.cutoff_scheme, cutoff=cutoff)
+    return list(map(set, fingerprints.fingerprint_texts(pd.Series(texts), scheme).fingerprints))
+
+
 def vocabulary(seed):
     rng = random.Random(seed)
     names = ["".join(rng.choices(LETTERS, k=n)) for n in (1, 4, 8, 9, 17, 25, 28, 31, 45, 62, 130)]
@@ -62,12 +74,12 @@ def test_similar_texts_always_share_a_fingerprint(seed, length, typos):
     pair = pd.Series([text, misspell(rng, text, typos)])
     unmatched = round((1 - ratio(*pair)) * pair.str.len().sum())
     guaranteed = {
-        fingerprints.typo_masks: unmatched <= 2,
-        fingerprints.two_typo_masks: unmatched <= 4,
-        partial(fingerprints.cutoff_masks, cutoff=CUTOFF): ratio(*pair) >= CUTOFF,
+        fingerprints.typo_scheme: unmatched <= 2,
+        fingerprints.two_typo_scheme: unmatched <= 4,
+        partial(fingerprints.cutoff_scheme, cutoff=CUTOFF): ratio(*pair) >= CUTOFF,
     }
-    for masks, must_meet in guaranteed.items():
-        one, other = fingerprints.fingerprint_texts(pair, masks).itertuples()
+    for scheme, must_meet in guaranteed.items():
+        one, other = fingerprints.fingerprint_texts(pair, scheme).itertuples()
         assert (one.letter_bits ^ other.letter_bits).bit_count() <= unmatched
         assert set(one.fingerprints) & set(other.fingerprints) or not must_meet
 
@@ -82,14 +94,31 @@ def test_the_bound_for_long_texts_rules_out_only_what_is_out_of_reach(seed, typo
     assert not may_reach(unrelated, text, CUTOFF)
 
 
-@pytest.mark.parametrize("length", [22, 29, 30, 58, 59, 900, 940, 3000])
+@pytest.mark.parametrize("length", [22, 29, 30, 32, 33, 58, 59, 900, 940, 3000])
 def test_a_text_meets_its_longest_possible_partner(length):
     rng = random.Random(length)
     text = "".join(rng.choices(LETTERS, k=length))
     longer = text + "".join(chr(0x4E00 + n) for n in range(length * 3 // 11))
-    masks = partial(fingerprints.cutoff_masks, cutoff=CUTOFF)
-    one, other = fingerprints.fingerprint_texts(pd.Series([text, longer]), masks).fingerprints
-    assert set(one) & set(other)
+    assert set.intersection(*cutoff_sets([text, longer]))
+
+
+@pytest.mark.parametrize("cutoff", [0.6, 0.8, CUTOFF, 0.95])
+@pytest.mark.parametrize("burst", [1, 2])
+def test_evenly_spread_insertions_leave_a_common_fingerprint(cutoff, burst):
+    for length in range(1, 130):
+        text = [chr(0x4E00 + n) for n in range(length)]
+        longer, bursts = text.copy(), int(2 * length * (1 - cutoff) / cutoff + 1e-9) // burst
+        for n in range(bursts, 0, -1):
+            longer.insert(n * length // (bursts + 1), (chr(0x5E00 + n) + chr(0x6E00 + n))[:burst])
+        assert set.intersection(*cutoff_sets(["".join(text), "".join(longer)], cutoff))
+
+
+@pytest.mark.parametrize("length", [27, 35, 45, 60, 80, 400])
+def test_few_unrelated_texts_meet(length):
+    rng = random.Random(length)
+    sets = cutoff_sets([random_words(rng, length) for _ in range(200)])
+    meeting = [not one.isdisjoint(other) for one, other in combinations(sets, 2)]
+    assert sum(meeting) < 0.04 * len(meeting)
 
 
 @pytest.mark.parametrize("tile_rows", TILE_SIZES)
@@ -133,20 +162,29 @@ def test_similar_records_equal_scoring_every_pair(spark, tile_rows):
     texts = vocabulary(3)[1:] + vocabulary(3)[40:41] * 40
     random.Random(3).shuffle(texts)
     records = [(f"{n:03}", text) for n, text in enumerate(texts)]
-    found = similar_records(frame(spark, "c string, t string", records), CUTOFF, 1.0, tile_rows)
+    found = similar_records(frame(spark, "c string, t string", records), CUTOFF, tile_rows)
     assert bag(found) == brute_pairs(records)
 
 
 @pytest.mark.parametrize("typos", [2, 5])
-def test_the_asked_recall_holds_for_near_and_for_distant_pairs(spark, typos):
+def test_near_and_distant_pairs_are_all_found(spark, typos):
     rng = random.Random(4)
     names = ["".join(rng.choices(LETTERS, k=42)) for _ in range(70)]
     texts = names + [misspell(rng, name, typos) for name in names]
     records = [(f"{n:03}", text) for n, text in enumerate(texts)]
 
-    found = bag(similar_records(frame(spark, "c string, t string", records), CUTOFF, 0.97, 16))
-    assert found <= brute_pairs(records)
-    assert found.total() >= 0.97 * brute_pairs(records).total() > 50
+    found = bag(similar_records(frame(spark, "c string, t string", records), CUTOFF, 16))
+    assert found == brute_pairs(records)
+    assert found.total() > 50
+
+
+def test_latin_look_alikes_are_found_among_thousands_of_names(spark):
+    rng = random.Random(5)
+    names = [f"{random_words(rng, 12)} аео {random_words(rng, 9)}" for _ in range(4200)]
+    planted = {(name, name.replace(" аео ", " aeo ")) for name in names[:100]}
+    records = [(f"{n:04}", text) for n, text in enumerate(names + [b for _, b in planted])]
+    found = similar_records(frame(spark, "c string, t string", records), CUTOFF)
+    assert bag(found.select("text_a", "text_b")) == bag(planted)
 
 
 def test_a_correction_is_one_hop(spark):
