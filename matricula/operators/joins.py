@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.functions.text import quoted
+from matricula.scratch import materialize
 
 TILE_ROWS = 4096
 
@@ -19,7 +20,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 
     Adaptive execution splits a hot key's partition only if both sides of the join come straight
     from a shuffle, and a table just aggregated by the key would not be shuffled again. Null-safe
-    keys are hashed differently from plain ones, so this join always has the shape that splits.
+    keys are hashed differently from plain ones, so this join has the shape that splits. That does
+    not hold if a side is itself the result of a lookup on the same key, whose shuffle it reuses.
     """
     other = {column: f"_other_{column}" for column in key}
     same_key = " AND ".join(f"{quoted(left)} <=> {quoted(right)}" for left, right in other.items())
@@ -45,16 +47,7 @@ def join_in_tiles(
     crowded key is cut into a grid of tiles, and every row goes to one strip of the grid, picked by
     its hash. Each pair meets in exactly one tile.
     """
-    sides = left.select(*key, F.lit(True).alias("_left")).union(right.select(*key, F.lit(False)))
-    grids = (
-        sides.groupBy(*key)
-        .agg(
-            F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _rows"),
-            F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _columns"),
-        )
-        .where("_rows * _columns > 1")
-    )
-
+    grids = _grids(left, right, key, tile_rows)
     tile = [*key, "_row", "_column"]
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -73,3 +66,28 @@ def join_in_tiles(
     # No broadcast, since Spark's size estimates ignore the rows that explode adds.
     down = strips(right, "_column", "_row").drop(*tile).hint("merge")
     return strips(left, "_row", "_column").join(down, "_tile").drop("_tile", "_row", "_column")
+
+
+def left_join_many(
+    left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """A many-to-many left join that pays for `join_in_tiles` only on crowded keys, if any."""
+    crowded = materialize(_grids(left, right, key, tile_rows), "crowded-keys")
+    if crowded.isEmpty():
+        return lookup(left, right, key)
+    plain = lookup(*(with_key_not_in(side, crowded, key) for side in (left, right)), key)
+    tiled = (with_key_in(side, crowded, key) for side in (left, right))
+    return plain.unionByName(join_in_tiles(*tiled, key, tile_rows))
+
+
+def _grids(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int) -> DataFrame:
+    """The `_rows` and `_columns` of tiles for each key that needs more than one."""
+    sides = left.select(*key, F.lit(True).alias("_left")).union(right.select(*key, F.lit(False)))
+    return (
+        sides.groupBy(*key)
+        .agg(
+            F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _rows"),
+            F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _columns"),
+        )
+        .where("_rows * _columns > 1")
+    )

@@ -1,14 +1,13 @@
-"""Reports whose tree shows only in the order and the levels of their lines.
-
-The windows here run over a report's outline: the hand-kept lines of one printed document. Facts are
-aggregated down to those lines before they get here.
-"""
+"""Reports whose tree shows only in the order and the levels of their lines."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matricula.functions.text import quoted
+from matricula.operators.joins import lookup
+from matricula.operators.running import running_counts
+from matricula.scratch import materialize
 
 TOTAL, FORM, DIRECTION, DETAIL = range(4)
 
@@ -20,12 +19,11 @@ def with_sections(lines: DataFrame) -> DataFrame:
     `row_no` numbers the lines that are printed, which are those with a label.
     """
     labelled = "trim(label) != ''"
-    return lines.selectExpr(
-        "*",
-        f"int(count_if(level <= {FORM}) OVER (ORDER BY row_num)) AS form_no",
-        f"int(count_if(level <= {DIRECTION}) OVER (ORDER BY row_num)) AS direction_no",
-        f"""CASE WHEN {labelled}
-            THEN int(count_if({labelled}) OVER (ORDER BY row_num, row_id)) END AS row_no""",
+    headings = {"form_no": f"level <= {FORM}", "direction_no": f"level <= {DIRECTION}"}
+    counted = running_counts(lines, ["row_num", "row_id"], headings | {"row_no": labelled})
+    sections = counted.groupBy("row_num").agg(*(F.max(h).cast("int").alias(h) for h in headings))
+    return lookup(counted.drop(*headings), sections, ["row_num"]).select(
+        *lines.columns, *headings, F.expr(f"if({labelled}, int(row_no), NULL) AS row_no")
     )
 
 
@@ -35,14 +33,16 @@ def with_subtotals(lines: DataFrame, measures: Sequence[str], report: str) -> Da
     The column `report` tells apart several reports over one outline. Missing values become 0.
     Unlike `rollup`, this keeps empty sections and the position of every line.
     """
-
-    def rolled_up(measure: str) -> str:
-        details = f"sum(if(level = {DETAIL}, {measure}, NULL)) OVER (PARTITION BY {quoted(report)}"
-        return f"""coalesce(CASE level
-            WHEN {TOTAL} THEN {details})
-            WHEN {FORM} THEN {details}, form_no)
-            WHEN {DIRECTION} THEN {details}, direction_no)
-            ELSE {measure} END, 0) AS {measure}"""
-
-    columns = [rolled_up(quoted(c)) if c in measures else quoted(c) for c in lines.columns]
-    return lines.selectExpr(*columns)
+    lines = materialize(lines, "report-lines")
+    is_detail = F.col("level") == DETAIL
+    section_by_level = F.array(F.lit(0), "form_no", "direction_no")
+    sums = (
+        lines.where(is_detail)
+        .select(report, *measures, F.posexplode(section_by_level).alias("level", "_section"))
+        .groupBy(report, "level", "_section")
+        .agg(F.struct(*(F.sum(measure).alias(measure) for measure in measures)).alias("_sums"))
+    )
+    placed = lines.withColumn("_section", F.get(section_by_level, F.col("level")))
+    shown = {m: F.when(is_detail, F.col(m)).otherwise(F.col("_sums")[m]) for m in measures}
+    filled = lookup(placed, sums, [report, "level", "_section"])
+    return filled.withColumns({m: F.zeroifnull(shown[m]) for m in measures}).select(*lines.columns)

@@ -1,9 +1,10 @@
 """Running numbers and totals that never put a large group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matricula.functions.text import literals
@@ -17,9 +18,7 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], column
     Rows are range-partitioned, so a large group spans several slices. Each slice numbers its own
     rows and adds the sizes of the group's earlier slices.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    # Range bounds differ from one evaluation to the next, so the slices are fixed by writing them.
-    sliced = materialize(ranged, "slices")
+    sliced = _in_slices(rows, [*by, *order])
     earlier = Window.partitionBy(*by).orderBy("_slice")
     offsets = (
         sliced.groupBy(*by, "_slice")
@@ -31,6 +30,32 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], column
     return numbered.withColumn(column, F.col(column) + F.col("_offset")).drop("_slice", "_offset")
 
 
+def running_counts(rows: DataFrame, order: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
+    """Add, for each named SQL condition, how many rows up to this one meet it.
+
+    `order` must be unique. Each slice counts for itself, and adds the totals of the slices before
+    it. Those are collected: one row for each shuffle partition.
+    """
+    sliced = _in_slices(rows, order)
+    tallies = {name: F.count_if(F.expr(condition)) for name, condition in counted.items()}
+    totals = sliced.groupBy("_slice").agg(*(tally.alias(name) for name, tally in tallies.items()))
+    totals = {row["_slice"]: row for row in totals.collect()}
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
+
+    def offset(name: str) -> Column:
+        sizes = (totals[n][name] if n in totals else 0 for n in range(max(totals, default=0)))
+        return F.expr(f"array({', '.join(map(str, accumulate(sizes, initial=0)))})[_slice]")
+
+    counts = {name: tally.over(in_slice) + offset(name) for name, tally in tallies.items()}
+    return sliced.withColumns(counts).drop("_slice")
+
+
+def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    ranged = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    # Range bounds differ from one evaluation to the next, so the slices are fixed by writing them.
+    return materialize(ranged, "slices")
+
+
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The dates in a column, in order. The calendar bounds the list, whatever the table's size."""
     return sorted(rows.agg(F.collect_set(column)).first()[0])

@@ -7,7 +7,7 @@ from matricula.functions.identifiers import displayed_application_number, person
 from matricula.functions.text import literals
 from matricula.operators.dedup import stack
 from matricula.operators.history import VALIDITY, open_versions
-from matricula.operators.joins import join_in_tiles, lookup
+from matricula.operators.joins import left_join_many, lookup
 from matricula.operators.pivot import pack_by_position, unpack_positions
 from matricula.plans.bachelor.dimensions import PROGRAM_KEY
 from matricula.plans.bachelor.typed import Records
@@ -146,11 +146,8 @@ def admission_funnel(facts: Records) -> DataFrame:
     return reached.where("applied").groupBy("program").agg(*map(F.expr, counts))
 
 
-def _packed_choices(facts: Records, applicants: DataFrame) -> DataFrame:
-    """Each person's current applications by priority, with the points and status of each.
-
-    People who registered twice have two codes but one national number, which is the key here.
-    """
+def _choices(facts: Records) -> DataFrame:
+    """Each choice that has a current application, with its points and its payment status."""
     parts = stack(
         [
             open_versions(facts.applications).selectExpr(*_CHOICE_KEY, "true AS applied"),
@@ -158,26 +155,32 @@ def _packed_choices(facts: Records, applicants: DataFrame) -> DataFrame:
             open_versions(facts.contracts).select(*_CHOICE_KEY, "payment_status"),
         ]
     )
-    choices = (
+    return (
         parts.groupBy(*_CHOICE_KEY)
         .agg(*(F.max(column).alias(column) for column in ("applied", "rank2", "payment_status")))
         .where("applied")
     )
-    numbers = applicants.selectExpr("code_applicant", f"{person_number('uniq_code')} AS person")
-    of_people = lookup(choices, numbers.where("person IS NOT NULL"), ["code_applicant"], "inner")
-    return pack_by_position(of_people, "person", "priority", list(_CHOICE_COLUMNS), CHOICES)
 
 
-def ranked_choices(facts: Records, applicants: DataFrame) -> DataFrame:
+def _packed_by_person(choices: DataFrame) -> DataFrame:
+    """People who registered twice have two codes but one national number, which is the key here."""
+    return pack_by_position(choices, "person", "priority", list(_CHOICE_COLUMNS), CHOICES)
+
+
+def ranked_choices(facts: Records) -> DataFrame:
     """One row per person number, with five columns for each of the first twenty priorities.
 
-    Where two choices share a priority, each cell is the greater of the two on its own.
+    The number is the one on the application itself; placeholders below 1 name nobody. Where two
+    choices share a priority, each cell is the greater of the two on its own.
     """
-    return unpack_positions(_packed_choices(facts, applicants), _CHOICE_COLUMNS, CHOICES)
+    person = f"{person_number('uniq_code')} AS person"
+    claims = open_versions(facts.applications).selectExpr(*_CHOICE_KEY, person).where("person >= 1")
+    packed = _packed_by_person(lookup(claims, _choices(facts), _CHOICE_KEY, "inner"))
+    return unpack_positions(packed, _CHOICE_COLUMNS, CHOICES)
 
 
 def enriched_students(facts: Records, applicants: DataFrame) -> DataFrame:
-    """Each current contract beside all `ranked_choices` of its applicant.
+    """Each current contract beside the ranked choices of all codes with its applicant's number.
 
     `id_application` is that of the application for the same program and priority. A contract with
     several such applications is listed once for each, and one with none is listed without.
@@ -191,10 +194,10 @@ def enriched_students(facts: Records, applicants: DataFrame) -> DataFrame:
         .selectExpr(*_CHOICE_KEY, f"{displayed_application_number('app_id')} AS id_application")
     )
     contracts = open_versions(facts.contracts).drop("full_name", "uniq_code", "id_application")
-    matched = join_in_tiles(contracts.select(*_CHOICE_KEY, "dogovor"), applied, _CHOICE_KEY)
-    contracts = lookup(contracts, people, ["code_applicant"])
-    contracts = lookup(contracts, _packed_choices(facts, applicants), ["person"])
-    students = lookup(contracts, matched.drop(*_CHOICE_KEY), ["dogovor"]).select(
+    matched = lookup(left_join_many(contracts, applied, _CHOICE_KEY), people, ["code_applicant"])
+    numbers = people.select("code_applicant", "person").dropna()
+    packed = _packed_by_person(lookup(_choices(facts), numbers, ["code_applicant"], "inner"))
+    students = lookup(matched, packed, ["person"]).select(
         "dogovor",
         "contract_date",
         "full_name",

@@ -149,8 +149,12 @@ def contract_history(contracts: DataFrame, applicants: DataFrame, programs: Data
 
 def schedule_summary(schedules: DataFrame, payments: DataFrame, applicants: DataFrame) -> DataFrame:
     """Each current schedule with its applicant's payments, so these repeat across schedules."""
-    current = _with_applicant(open_versions(schedules), applicants)
-    return _with_payment_totals(current, payments).selectExpr(
+    accounts = _with_payment_totals(applicants.select("applicant_code", "full_name"), payments)
+    # Under another type the key is shuffled afresh, which lets Spark split a crowded applicant.
+    account = F.col("applicant_code").cast("binary")
+    current = open_versions(schedules).withColumn("account", account)
+    accounts = accounts.withColumn("account", account).drop("applicant_code")
+    return lookup(current, accounts, ["account"]).selectExpr(
         "fact_schedule_id",
         "schedule_code",
         "owner",

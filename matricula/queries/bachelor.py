@@ -29,8 +29,14 @@ class _Season:
         raw = (table.export.read(spark, data_dir).where(loads) for table in typed.RECORD_TABLES)
         self.records = Records(*map(TypedTable.current, typed.RECORD_TABLES, raw))
 
-    def typed_once(self) -> Self:
-        """Write the typed rows out first. That pays for a query that reads them many times over."""
+    def typed_once(self, *columns: str) -> Self:
+        """Write the typed rows out first, or just `columns` and those that place a fact.
+
+        That pays for a query that reads them more than once.
+        """
+        if columns:
+            kept = {"code_applicant", *dimensions.PROGRAM_KEY, "load_date", *columns}
+            self.records = self.records.map(lambda rows: rows.drop(*set(rows.columns) - kept))
         writes = (partial(materialize, rows, "typed") for rows in self.records)
         self.records = Records(*side_by_side(self.warehouse.spark, writes))
         return self
@@ -223,18 +229,20 @@ def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admission_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants, contracts and the range of points for every program and campus."""
-    season = _Season(spark, data_dir)
+    season = _Season(spark, data_dir).typed_once("rank2", "dogovor")
     return marts.admission_stats(season.current, season.programs)
 
 
 def admission_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each program's applicants go on to pass, to sign and to pay."""
-    return marts.admission_funnel(_Season(spark, data_dir).current)
+    season = _Season(spark, data_dir).typed_once("all_vi_passed", "payment_status")
+    return marts.admission_funnel(season.current)
 
 
 def ranked_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's first twenty choices side by side, with their points and payment status."""
-    return marts.ranked_choices(*_Season(spark, data_dir).facts_and_applicants())
+    season = _Season(spark, data_dir).typed_once("priority", "uniq_code", "rank2", "payment_status")
+    return marts.ranked_choices(season.current)
 
 
 def enriched_students(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -310,14 +310,18 @@ _PIVOTED = ", ".join(
     for n in range(1, 21)
     for name, cell in _CHOICE_CELLS.items()
 )
-_CHOICES = f"""
-SELECT {person_number("a.uniq_code")} AS person, {_PIVOTED}
-FROM fact_applications AS f JOIN applicants AS a USING (code_applicant)
-LEFT JOIN fact_scores AS s ON {_same_choice("s", "f")}
-LEFT JOIN fact_contracts AS c ON {_same_choice("c", "f")}
-WHERE person IS NOT NULL AND f.priority BETWEEN 1 AND 20 GROUP BY person"""
 
-RANKED_CHOICES = f"{LAYERS} {_CHOICES}"
+
+def _choices(number: str) -> str:
+    return f"""
+    SELECT {person_number(number)} AS person, {_PIVOTED}
+    FROM fact_applications AS f JOIN applicants AS a USING (code_applicant)
+    LEFT JOIN fact_scores AS s ON {_same_choice("s", "f")}
+    LEFT JOIN fact_contracts AS c ON {_same_choice("c", "f")}
+    WHERE person IS NOT NULL AND f.priority BETWEEN 1 AND 20 GROUP BY person"""
+
+
+RANKED_CHOICES = f"{LAYERS} FROM ({_choices('f.uniq_code')}) WHERE person >= 1"
 
 STUDENTS = f"""
 SELECT c.dogovor, c.contract_date, a.full_name, a.code_applicant, a.uniq_code, c.city, c.program,
@@ -326,7 +330,8 @@ SELECT c.dogovor, c.contract_date, a.full_name, a.code_applicant, a.uniq_code, c
        choices.* EXCLUDE (person)
 FROM fact_contracts AS c JOIN applicants AS a USING (code_applicant)
 LEFT JOIN fact_applications AS f ON {_same_choice("f", "c")}
-LEFT JOIN ({_CHOICES}) AS choices ON choices.person = {person_number("a.uniq_code")}"""
+LEFT JOIN ({_choices("a.uniq_code")}) AS choices
+    ON choices.person = {person_number("a.uniq_code")}"""
 
 ENRICHED_STUDENTS = f"{LAYERS} {STUDENTS}"
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,16 @@ from matricula.plans.master.typed import Tables
 from matricula.plans.star import Dimension, Fact
 from matricula.plans.typed import TypedTable
 from matricula.queries.season import ALL_LOADS, SEASON_END, WEEK_BEFORE_END, loaded_by
-from matricula.scratch import scratch_folder
+from matricula.scratch import materialize, scratch_folder
 from matricula.session import side_by_side
 from matricula.sources.exports import read_outline
 from matricula.sources.warehouse import Warehouse
 
 _NAMING_PROGRAMS = (typed.CONTRACTS, typed.CRITERIA, typed.PLAN)
+_DESCRIBING_COLUMNS = (
+    *("code", "contract_date", "applicant_code", "applicant_name", "email"),
+    *("specialization", "program_name", "faculty"),
+)
 
 
 class MasterSeason:
@@ -50,6 +55,11 @@ class MasterSeason:
     def per_load(self, table: TypedTable) -> DataFrame:
         return table.per_load(self.raw(table))
 
+    def typed_once(self) -> Self:
+        """Write out what the dimensions need of the typed contracts, for a query with many uses."""
+        self.contracts = materialize(self.contracts.select(*_DESCRIBING_COLUMNS), "typed")
+        return self
+
     @cached_property
     def contracts(self) -> DataFrame:
         return self.current(typed.CONTRACTS)
@@ -199,13 +209,13 @@ def payment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current contracts with their applicant and program."""
-    season = MasterSeason(spark, data_dir)
+    season = MasterSeason(spark, data_dir).typed_once()
     return marts.contract_view(season.contract_history, season.applicants, season.programs)
 
 
 def payment_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current payments with their applicant and the present state of their contract."""
-    season = MasterSeason(spark, data_dir)
+    season = MasterSeason(spark, data_dir).typed_once()
     payments = season.history(facts.PAYMENTS, typed.PAYMENTS)
     return marts.payment_view(payments, season.contract_history, season.applicants, season.programs)
 
@@ -219,13 +229,13 @@ def admission_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contract version, numbered, with its applicant and program."""
-    season = MasterSeason(spark, data_dir)
+    season = MasterSeason(spark, data_dir).typed_once()
     return marts.contract_history(season.contract_history, season.applicants, season.programs)
 
 
 def schedule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current schedule with the count, sum and last date of its applicant's payments."""
-    season = MasterSeason(spark, data_dir)
+    season = MasterSeason(spark, data_dir).typed_once()
     schedules = season.history(facts.SCHEDULES, typed.SCHEDULES)
     payments = season.history(facts.PAYMENTS, typed.PAYMENTS)
     return marts.schedule_summary(schedules, payments, season.applicants)
@@ -233,7 +243,7 @@ def schedule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applicant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's contract versions, programs and payments."""
-    season = MasterSeason(spark, data_dir)
+    season = MasterSeason(spark, data_dir).typed_once()
     payments = season.history(facts.PAYMENTS, typed.PAYMENTS)
     return marts.applicant_summary(season.applicants, season.contract_history, payments)
 

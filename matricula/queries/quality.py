@@ -34,7 +34,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checklist of row, non-null, distinct, open and closed counts of the master layers."""
-    season = MasterSeason(spark, data_dir)
+    season = MasterSeason(spark, data_dir).typed_once()
     return audits.master_checklist(
         Tables(*map(season.raw, master.TABLES)),
         season.contracts,

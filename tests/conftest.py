@@ -45,6 +45,8 @@ def set_options(spark):
 @pytest.fixture(scope="session")
 def sample_season():
     """A season of realistic exports."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
