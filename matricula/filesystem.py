@@ -2,7 +2,29 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+
+def plain_path(uri: str) -> Column:
+    """A column of escaped URIs as the paths that the `binaryFile` source shows."""
+    return F.expr(f"replace(url_decode(replace({uri}, '+', '%2B')), ':///', ':/')")
+
+
+def input_paths(files: DataFrame) -> DataFrame:
+    """The `path` of every file behind a scan, empty ones included. The list stays in the JVM."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(plain_path("value").alias("path"))
+
+
+def load_paths(reader: DataFrameReader, paths: DataFrame) -> DataFrame:
+    """Read just the files in a `path` column. The list goes from the JVM straight to the reader."""
+    spark = paths.sparkSession
+    literal = paths.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0"))
+    strings = getattr(literal._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(reader._jreader.load(strings.collect()), spark)
 
 
 class FileSystem:

@@ -2,14 +2,14 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.functions.text import literal, literals, quoted
 from matricula.operators.dedup import stack
-from matricula.operators.joins import lookup
+from matricula.operators.joins import lookup, with_key_not_in
 from matricula.operators.quality import fail_if_any
 from matricula.plans.quarantine import quarantine
 from matricula.plans.staging import StagingMode, read_staged, stage_all, staging_counts
@@ -20,12 +20,14 @@ from matricula.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FILE_VERSION = ("folder", "file_name", *drop_folder.FILE_ORDER)
+
 
 @dataclass(frozen=True)
 class FetchReport:
     """What a fetch did. A real run also appends this to the feed's file_log and staging_log."""
 
-    # Each selected file: whether it was loaded, why not, and its missing and unknown columns.
+    # Each file that was read: whether it was loaded, why not, and its missing and unknown columns.
     files: DataFrame
     # Rows offered, rejected, inserted and ignored for each export that had records.
     counts: DataFrame
@@ -40,13 +42,22 @@ def fetch_folder(
     run: bool = False,
     strict: bool = False,
     staging: StagingMode = StagingMode.APPEND,
+    replay: bool = False,
 ) -> FetchReport:
     """Stage a feed's dropped files under the load date `day`. Without `run`, only report.
 
     Unreadable files are quarantined, or fail the fetch if `strict`. A master folder's exports
     depend on each other, so there an unreadable file also holds back the exports that follow it.
+    Append-only staging takes nothing from a file twice, so there an unchanged file is read once.
+    To `replay` a past day, the files modified after it, in UTC, are ignored.
     """
-    files = drop_folder.selected_files(drop_folder.read_drops(warehouse.spark, folder, feed), feed)
+    files = drop_folder.read_drops(warehouse.spark, folder, feed)
+    if replay:
+        files = files.where(f"modified_at < TIMESTAMP '{day + timedelta(1)} 00:00:00Z'")
+    files = drop_folder.selected_files(files, feed)
+    finished = warehouse.table(f"{feed}/staged_files").read_if_exists()
+    if finished is not None and staging == StagingMode.APPEND:
+        files = with_key_not_in(files, finished, _FILE_VERSION)
     decoded = drop_folder.match_headers(drop_folder.decode(files))
     chunks = _with_stops(materialize(decoded, "decoded", partition_by=["entity"]), feed)
     reports = drop_folder.file_reports(chunks, "stopped_by", "loaded", f"DATE '{day}' AS load_date")
@@ -63,7 +74,9 @@ def fetch_folder(
         if export.name in delivered
     }
     counts = staging_counts(target, records, stage_all(target, records, staging))
-    return FetchReport(reports, target.table(f"{feed}/staging_log").append(counts))
+    counts = target.table(f"{feed}/staging_log").append(counts)
+    target.table(f"{feed}/staged_files").append(reports.where("loaded").select(*_FILE_VERSION))
+    return FetchReport(reports, counts)
 
 
 def staged_records(warehouse: Warehouse, feed: str) -> DataFrame:

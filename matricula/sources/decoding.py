@@ -10,12 +10,11 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from datetime import datetime, time, timedelta
 from decimal import Decimal
-from itertools import accumulate, batched, chain
+from itertools import accumulate, batched, chain, groupby
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -34,12 +33,6 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 # Addresses beyond these come only from damaged files.
 _LAST_SHEET_COLUMN, _LAST_SHEET_ROW = 16_384, 2**32
 
-# What the standard library raises for a damaged archive, and for parts that make no sense.
-_WORKBOOK_ERRORS = (
-    *(zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError),
-    *(LookupError, ValueError, ArithmeticError, RuntimeError),
-)
-
 _RECORDS_PER_CHUNK = 1_000
 _RECORDS_PER_BATCH = 20_000
 
@@ -112,6 +105,28 @@ def _chunks(file_name: str, content: bytes) -> list[tuple[dict, pa.Array]]:
     return [(facts | {"chunk_no": n}, records) for n, records in enumerate(chunks)]
 
 
+def decode_line_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For `mapInArrow`: decode CSV files of any size, from their (file_id, is_utf8, line) in order.
+
+    Records leave as they are read. Chunk 0 comes last and has none; if it names a problem, the
+    file's other chunks are void.
+    """
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (file_id, is_utf8), lines in groupby(rows, lambda row: row[:2]):
+        file, filled = pa.record_batch({"file_id": [file_id]}), 0
+        encoding = list(_ENCODINGS)[not is_utf8]
+        try:
+            sheet = _csv_sheet((f"{line.decode(encoding)}\n" for *_, line in lines), encoding)
+            for number, records in enumerate(batched(sheet.records, _RECORDS_PER_CHUNK), start=1):
+                filled += sum(any(cells) for _, cells in records)
+                facts = sheet._asdict() | {"chunk_no": number}
+                yield _beside(file, [(0, facts, pa.array(records, _RECORD))])
+            facts = sheet._asdict() | {"filled_records": filled}
+        except (UnreadableFile, UnicodeDecodeError) as problem:
+            facts = {"problem": str(problem)}
+        yield _beside(file, [(0, facts | {"chunk_no": 0}, pa.array([], _RECORD))])
+
+
 def decode_file(file_name: str, content: bytes) -> Sheet:
     """Open a file by its extension, or raise `UnreadableFile` with the reason."""
     if file_name.endswith(".csv"):
@@ -124,6 +139,10 @@ def decode_file(file_name: str, content: bytes) -> Sheet:
 def _decode_csv(content: bytes) -> Sheet:
     encoding = _detect_encoding(content)
     text = io.TextIOWrapper(io.BytesIO(content), _ENCODINGS[encoding], newline="\n")
+    return _csv_sheet(text, encoding)
+
+
+def _csv_sheet(text: Iterator[str], encoding: str) -> Sheet:
     first_line = next((line for line in text if line not in ("\n", "\r\n")), None)
     if first_line is None:
         raise UnreadableFile("no header")
@@ -161,7 +180,10 @@ def _decode_workbook(content: bytes) -> Sheet:
     def filled_rows() -> Iterator[tuple[int, list[str]]]:
         try:
             yield from _first_sheet(zipfile.ZipFile(io.BytesIO(content)))
-        except _WORKBOOK_ERRORS as error:
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Every compression method and XML encoding has errors of its own for damaged input.
             raise UnreadableFile(f"not a complete workbook: {error}") from error
 
     rows = filled_rows()

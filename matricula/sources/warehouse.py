@@ -83,6 +83,18 @@ class Table:
         changes = reduce(lambda older, newer: replace_by_key(older, newer, key), upserts)
         return _without_removed(replace_by_key(rows, changes, key))
 
+    def last_write(self) -> str | None:
+        """A name for the table's present state."""
+        return next((part.path for part in reversed(self._parts())), None)
+
+    def written_after(self, write: str | None) -> DataFrame | None:
+        """The rows written since that `last_write`, or None if the table has been replaced."""
+        paths = [part.path for part in self._parts()]
+        if write not in paths:
+            return None
+        later = (self._scan([path]) for path in paths[paths.index(write) + 1 :])
+        return _without_removed(stack([self._scan([write]).limit(0), *later]))
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's content, and return them as stored."""
         return self._write(rows, "replace", partition_by)

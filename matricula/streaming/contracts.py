@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matricula.operators.dedup import keep_first, keep_last
+from matricula.operators.dedup import keep_first, keep_last, stack
 from matricula.operators.joins import with_key_in
 from matricula.plans.master import facts, typed
 from matricula.plans.master.measures import CONTRACT_FLAGS, flagged
 from matricula.plans.staging import conform
+from matricula.scratch import materialize
 from matricula.sources.warehouse import Warehouse
 from matricula.streaming.runner import drain, merge_batch
 
@@ -17,6 +18,7 @@ HISTORY_TABLE = "live/contract_history"
 COUNTS_TABLE = "live/program_counts"
 _LOADS_TABLE = "live/contract_loads"
 _LATEST_TABLE = "live/contract_flags"
+_TALLIES_TABLE = "live/program_tallies"
 
 _ARRIVAL = ("load_date", "row_id")
 
@@ -47,15 +49,37 @@ def maintain_history(warehouse: Warehouse, raw_contracts: DataFrame) -> None:
 
 
 def maintain_program_counts(warehouse: Warehouse, raw_contracts: DataFrame) -> None:
-    """Keep `COUNTS_TABLE` at the contract counts per program, each contract by its last row."""
+    """Keep `COUNTS_TABLE` at the contract counts per program, each contract by its last row.
+
+    A batch withdraws what its contracts counted for and adds what they count for now. The tallies
+    are written before the contracts' rows, and name the write of those that they started from. So
+    a batch that is replayed between the two writes is recognised, and after both it nets to zero.
+    """
     last_row = partial(keep_last, key=["code"], order=_ARRIVAL)
+    measures = ("contracts", *CONTRACT_FLAGS)
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        flags = (f"{sign} * {flag} AS {flag}" for flag in CONTRACT_FLAGS)
+        return rows.selectExpr("match_key", f"{sign} AS contracts", *flags)
 
     def process(batch: DataFrame) -> None:
-        latest = warehouse.table(_LATEST_TABLE)
-        merge_batch(latest, batch, ["code"], last_row)
-        sums = [F.sum(flag).alias(flag) for flag in CONTRACT_FLAGS]
-        counts = latest.read().groupBy("match_key").agg(F.count("*").alias("contracts"), *sums)
-        warehouse.table(COUNTS_TABLE).replace(counts)
+        latest, tallies = warehouse.table(_LATEST_TABLE), warehouse.table(_TALLIES_TABLE)
+        stored, counted = latest.read_if_exists(), tallies.read_if_exists()
+        offered = last_row(batch)
+        rivals = [] if stored is None else [with_key_in(stored, offered, ["code"])]
+        touched = materialize(stack([offered, *rivals], "is_stored"), "touched")
+        winners = last_row(touched).drop("is_stored")
+
+        started_from = F.lit(latest.last_write() or "")
+        if counted is None or counted.where(F.col("started_from") == started_from).isEmpty():
+            changes = [signed(winners, 1), signed(touched.where("is_stored = 1"), -1)]
+            sums = stack(changes if counted is None else [counted, *changes]).groupBy("match_key")
+            sums = sums.agg(*(F.sum(measure).alias(measure) for measure in measures))
+            counted = tallies.replace(
+                sums.where("contracts > 0").withColumn("started_from", started_from)
+            )
+        latest.upsert(winners, ["code"])
+        warehouse.table(COUNTS_TABLE).replace(counted.drop("started_from"))
 
     contracts = typed.CONTRACTS.clean(raw_contracts).where("code IS NOT NULL")
     drain(warehouse, "program_counts", flagged(contracts, "code", *_ARRIVAL), process)

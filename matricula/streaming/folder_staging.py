@@ -20,24 +20,30 @@ from matricula.streaming.runner import drain, merge_batch
 _RECORD_ORDER = (*drop_folder.FILE_ORDER, "row_id")
 
 
-def load_dropped_files(warehouse: Warehouse, files: DataFrame, day: date) -> LoadReport:
-    """Stage the files that are new in the stream, then bring all later layers up to `day`."""
+def load_dropped_files(warehouse: Warehouse, folder: str, day: date) -> LoadReport:
+    """Stage the files that are new in the drop directories, then bring all layers up to `day`."""
     refuse_if_backdated(warehouse, BACHELOR_FEED, day)
-    stage_dropped_files(warehouse, files, day)
+    stage_directories(warehouse, folder, day)
     return load_warehouse(warehouse, BACHELOR_FEED, day, run=True)
 
 
+def stage_directories(warehouse: Warehouse, folder: str, day: date) -> None:
+    """`stage_dropped_files` from a directory or a glob of them, reporting empty files too."""
+    stage_dropped_files(warehouse, drop_folder.stream_drops(warehouse.spark, folder, BACHELOR), day)
+    empty = drop_folder.empty_drops(warehouse.spark, folder, BACHELOR)
+    if not empty.isEmpty():
+        _report_unreadable(warehouse, _decoded(empty))
+
+
 def stage_dropped_files(warehouse: Warehouse, files: DataFrame, day: date) -> None:
-    """Merge a stream of files, in `drop_folder.FILES_SCHEMA`, into the bachelor staging tables.
+    """Merge a stream of dropped files into the bachelor staging tables.
 
     Each key keeps the record of its oldest file, even if that file is the last to be streamed.
     """
 
     def process(batch: DataFrame) -> None:
-        decoded = drop_folder.decode(drop_folder.selected_files(batch, BACHELOR))
-        chunks = materialize(drop_folder.match_headers(decoded), "decoded", ["entity"])
-        reports = drop_folder.file_reports(chunks)
-        jobs = [partial(quarantine_unreadable, warehouse, f"{BACHELOR}/files", reports)]
+        chunks = materialize(_decoded(batch), "decoded", ["entity"])
+        jobs = [partial(_report_unreadable, warehouse, chunks)]
         for export in EXPORTS_BY_FEED[BACHELOR]:
             rows = conform(drop_folder.export_records(chunks, export, day), export)
             table = warehouse.table(staging_table(export))
@@ -47,3 +53,12 @@ def stage_dropped_files(warehouse: Warehouse, files: DataFrame, day: date) -> No
         side_by_side(warehouse.spark, jobs)
 
     drain(warehouse, "folder_staging", files, process)
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    selected = drop_folder.selected_files(files, BACHELOR)
+    return drop_folder.match_headers(drop_folder.decode(selected))
+
+
+def _report_unreadable(warehouse: Warehouse, chunks: DataFrame) -> None:
+    quarantine_unreadable(warehouse, f"{BACHELOR}/files", drop_folder.file_reports(chunks))

@@ -7,15 +7,16 @@ from pyspark.sql.types import StructType
 
 from matricula.operators.dedup import stack
 from matricula.operators.joins import with_key_in
+from matricula.sources.drop_folder import ANY_FILE_AGE
 from matricula.sources.warehouse import Table, Warehouse
 
 
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in `folder`, as a stream with a declared schema."""
+    """The Parquet files that appear in `folder`, however old, as a stream of that schema."""
     batching = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**batching).parquet(folder)
+    return spark.readStream.schema(schema).options(**batching, **ANY_FILE_AGE).parquet(folder)
 
 
 def drain(

@@ -83,7 +83,7 @@ _SHEET_NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def workbook(rows_xml, strings="", styles="", properties=""):
+def workbook(rows_xml, strings="", styles="", properties="", compression=zipfile.ZIP_DEFLATED):
     """An XLSX file whose first sheet has these rows. It is stored second, behind a decoy."""
 
     def links(*targets):
@@ -113,12 +113,19 @@ def workbook(rows_xml, strings="", styles="", properties=""):
         "xl/styles.xml": f"<styleSheet {_SHEET_NS}>{styles}</styleSheet>",
     }
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", compression) as archive:
         for name, xml in parts.items():
             archive.writestr(name, xml)
     return content.getvalue()
 
 
+def damaged_workbook(compression):
+    """A workbook whose first part is corrupted on purpose, inside its compressed data."""
+    content = bytearray(workbook(text_rows(["dogovor"], ["K1"]), compression=compression))
+    content[46:70] = b"\xff" * 24
+    return bytes(content)
+
+
 def text_rows(*rows):
     """Sheet rows of inline strings, without addresses."""
     cell = '<c t="inlineStr"><is><t>{}</t></is></c>'

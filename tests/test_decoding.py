@@ -1,12 +1,14 @@
 """Decoding single files. All content is made up, and some of it is broken on purpose."""
 
+import zipfile
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matricula.sources.decoding import UnreadableFile, decode_file
 from tests.brute_force import parse_csv
-from tests.support import text_rows, workbook
+from tests.support import damaged_workbook, text_rows, workbook
 
 
 def lines_of(sheet):
@@ -50,6 +52,9 @@ BROKEN_FILES = {
     "empty.xlsx": b"",
     "cut off.xlsx": workbook(text_rows(["a"]))[:-40],
     "bad address.xlsx": workbook('<row><c r="ZZZZ1"><v>1</v></c></row>'),
+    "damaged deflate.xlsx": damaged_workbook(zipfile.ZIP_DEFLATED),
+    "damaged bzip2.xlsx": damaged_workbook(zipfile.ZIP_BZIP2),
+    "damaged lzma.xlsx": damaged_workbook(zipfile.ZIP_LZMA),
     "bad xml.xlsx": workbook("<row>"),
     "lost string.xlsx": workbook('<row><c t="s"><v>3</v></c></row>'),
 }

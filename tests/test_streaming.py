@@ -1,6 +1,8 @@
 """Streams end where a batch job would, whatever the order, after a crash and after a replay."""
 
+import os
 import random
+import time
 from collections import Counter
 from functools import partial
 
@@ -8,16 +10,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matricula.plans.fetch import staged_records
+from matricula.plans.fetch import fetch_folder, staged_records
 from matricula.plans.master import typed
 from matricula.plans.master.measures import CONTRACT_FLAGS, flagged
 from matricula.plans.quarantine import quarantine_of
 from matricula.queries import master_sql
-from matricula.sources.drop_folder import FILES_SCHEMA, stream_drops
+from matricula.sources.drop_folder import FILES_SCHEMA
 from matricula.sources.exports import MAG_CONTRACTS, MAG_PAYMENTS
-from matricula.sources.warehouse import Table
+from matricula.sources.warehouse import Table, Warehouse
 from matricula.streaming import contracts, payments
-from matricula.streaming.folder_staging import load_dropped_files, stage_dropped_files
+from matricula.streaming.folder_staging import (
+    load_dropped_files,
+    stage_directories,
+    stage_dropped_files,
+)
 from matricula.streaming.runner import read_landing
 from tests import brute_force
 from tests.support import DAY1, DAY2, assert_equals_sql, bag, export_rows
@@ -146,9 +152,57 @@ def test_a_directory_is_streamed_to_the_facts_day_by_day(spark, warehouse, tmp_p
     for day, records in [(DAY1, "K1,A1,Право\n"), (DAY2, "K1,A9,Право\nK2,A2,Право\n")]:
         content = f"dogovor,code_applicant,program\n{records}"
         (folder / f"dogovor {day}.csv").write_text(content, encoding="utf-8")
-        files = stream_drops(spark, str(folder), "bak")
-        load_dropped_files(warehouse, files, day).raise_on_failure()
+        load_dropped_files(warehouse, str(folder), day).raise_on_failure()
 
     fact = warehouse.read("bak/fact_contracts")
     versions = fact.select("dogovor", "code_applicant", "valid_from")
     assert bag(versions) == bag([("K1", "A1", DAY1), ("K2", "A2", DAY2)])
+
+
+def date_back(path, days):
+    moment = time.time() - days * 86_400
+    os.utime(path, (moment, moment))
+
+
+def test_old_and_empty_files_dropped_late_are_taken_as_by_a_fetch(spark, warehouse, tmp_path):
+    folder = tmp_path / "drops"
+    folder.mkdir()
+    (folder / "dogovor_new.csv").write_text("dogovor,total\nK1,new\n")
+    stage_directories(warehouse, str(folder), DAY1)
+    (folder / "dogovor_old.csv").write_text("dogovor,total\nK1,old\nK2,old\n")
+    date_back(folder / "dogovor_old.csv", 30)
+    (folder / "dogovor_empty.csv").touch()
+    stage_directories(warehouse, str(folder), DAY1)
+
+    fetched = Warehouse.temporary(spark)
+    fetch_folder(fetched, "bak", str(folder), DAY1, run=True)
+    assert bag(staged_records(warehouse, "bak")) == bag(staged_records(fetched, "bak"))
+    assert bag(warehouse.read("bak/stg_contracts").select("total")) == {("old",): 2}
+    refused = quarantine_of(warehouse, "bak/files").read().select("file_name", "reason")
+    assert bag(refused) == bag([("dogovor_empty.csv", "no header")])
+
+
+def test_a_landed_file_is_read_however_old_it_is(spark, warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for age in (0, 30):
+        path = tmp_path / "landing" / f"{age}.parquet"
+        pq.write_table(export_rows(spark, MAG_PAYMENTS, {"payment_id": str(age)}).toArrow(), path)
+        date_back(path, age)
+        landed = read_landing(spark, str(path.parent), MAG_PAYMENTS.schema)
+        payments.maintain_payments(warehouse, landed)
+    assert bag(warehouse.read(payments.PAYMENTS_TABLE).select("payment_id")) == bag([(0,), (30,)])
+
+
+def test_counts_survive_a_crash_between_their_two_writes(spark, warehouse, tmp_path, monkeypatch):
+    def deliver(*programs):
+        rows = ({"contract_code": "K1", "specialization": p, "load_date": d} for p, d in programs)
+        export_rows(spark, MAG_CONTRACTS, *rows).write.parquet(f"{tmp_path}/in", mode="append")
+        landed = read_landing(spark, f"{tmp_path}/in", MAG_CONTRACTS.schema)
+        contracts.maintain_program_counts(warehouse, landed)
+
+    deliver(("a", DAY1))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.delattr(Table, "upsert")
+        deliver(("b", DAY2))
+    deliver()
+    assert bag(warehouse.read(contracts.COUNTS_TABLE)) == bag([("b", 1, 0, 0, 0, 0)])
