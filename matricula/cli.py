@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from matricula.plans import audits
 from matricula.plans.feeds import FEEDS
 from matricula.plans.fetch import fetch_folder
-from matricula.plans.load import LAYERS, load_warehouse
+from matricula.plans.load import LAYERS, ORPHAN_POLICIES, LoadOptions, load_warehouse
 from matricula.plans.master.load import store_outline
 from matricula.plans.master.report import outline_lines
 from matricula.plans.master.report_export import export_report
 from matricula.plans.nightly import run_night
 from matricula.plans.runs import StepResult
 from matricula.plans.staging import StagingMode
+from matricula.plans.views import FILE_FORMATS, export_rows, export_view, open_views
 from matricula.session import build_session
-from matricula.sources.drop_folder import stream_drops
 from matricula.sources.exports import BACHELOR, EXPORTS_BY_FEED
 from matricula.sources.plain_csv import read_csv
 from matricula.sources.warehouse import Warehouse
@@ -64,9 +64,11 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> int:
         staging=args.staging,
         run_id=args.run_id,
         stop_after=args.stop_after,
+        options=LoadOptions(args.on_orphan, args.outbox),
     )
-    if report.preview is not None:
-        _show(report.preview)
+    for foreseen in (report.preview, report.impact):
+        if foreseen is not None:
+            _show(foreseen)
     return _report(args.feed, report.steps)
 
 
@@ -82,15 +84,16 @@ def _night(warehouse: Warehouse, args: argparse.Namespace) -> int:
         staging=args.staging,
         run_id=args.run_id,
         retry_delay=args.retry_delay,
+        options=LoadOptions(args.on_orphan, args.outbox if args.run else None),
+        replay=args.replay,
     )
     return max(_report(feed, results) for feed, results in outcomes.items())
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """load only the bachelor files that are new since the last such run"""
-    files = stream_drops(warehouse.spark, args.folder, BACHELOR)
-    report = load_dropped_files(warehouse if args.run else warehouse.sandbox(), files, args.date)
-    return _report(BACHELOR, report.steps)
+    target = warehouse if args.run else warehouse.sandbox()
+    return _report(BACHELOR, load_dropped_files(target, args.folder, args.date).steps)
 
 
 def _outline(warehouse: Warehouse, args: argparse.Namespace) -> int:
@@ -122,10 +125,18 @@ def _audit(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """run a SQL query over the views"""
-    for feed in FEEDS.values():
-        if all(warehouse.table(fact.table).exists() for fact in feed.facts):
-            warehouse.publish(feed.views(warehouse))
-    _show(warehouse.spark.sql(args.query))
+    open_views(warehouse)
+    rows = warehouse.spark.sql(args.query)
+    if args.out:
+        export_rows(rows, args.out, args.format)
+    else:
+        _show(rows)
+    return 0
+
+
+def _view(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """write all rows of a view to a new folder"""
+    export_view(warehouse, args.name, args.folder, args.format)
     return 0
 
 
@@ -134,6 +145,12 @@ _ARGUMENTS = {
     "folder": {},
     "file": {},
     "query": {},
+    "name": {},
+    "--out": {"metavar": "FOLDER", "help": "write all rows there instead of showing the first"},
+    "--format": {"choices": FILE_FORMATS, "default": "parquet"},
+    "--on-orphan": {"choices": ORPHAN_POLICIES, "default": "quarantine"},
+    "--outbox": {"metavar": "FOLDER", "help": "export the daily master report there"},
+    "--replay": {"action": "store_true", "help": "ignore files modified after the date"},
     "--date": {"type": date.fromisoformat, "default": date.today(), "help": "today by default"},
     "--run": {"action": "store_true", "help": "write to the warehouse"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable file"},
@@ -147,15 +164,17 @@ _ARGUMENTS = {
     "--mag": {"metavar": "FOLDER", "help": "the master drop folders"},
 }
 
+_LOADING = "--date --run --staging --run-id --on-orphan --outbox"
 _COMMANDS = {
     "fetch": (_fetch, "feed folder --date --run --strict --staging"),
-    "load": (_load, "feed --date --run --layer --exports --staging --run-id --stop-after"),
-    "night": (_night, "--bak --mag --date --run --staging --run-id --retry-delay"),
+    "load": (_load, f"feed {_LOADING} --layer --exports --stop-after"),
+    "night": (_night, f"--bak --mag {_LOADING} --retry-delay --replay"),
     "stream": (_stream, "folder --date --run"),
     "outline": (_outline, "file --run"),
     "export": (_export, "folder --date"),
     "audit": (_audit, "feed"),
-    "sql": (_sql, "query"),
+    "sql": (_sql, "query --out --format"),
+    "view": (_view, "name folder --format"),
 }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matricula.operators.dedup import keep_first, stack
 from matricula.operators.ids import highest_id, with_ids
-from matricula.operators.joins import with_key_not_in
+from matricula.operators.joins import with_key_in, with_key_not_in
 
 
 def unseen_rows(
@@ -47,9 +47,10 @@ def upsert(
     return merged.where("_next IS NULL").drop("_source", "_next")
 
 
-def merge_dimension(
+def merge_members(
     stored: DataFrame | None, batch: DataFrame, key: Sequence[str], id_column: str, day: date
 ) -> DataFrame:
-    """An `upsert` in which stored members keep their id and new ones get unused ids."""
-    merged = upsert(stored, batch, key, day, lasting=[id_column])
+    """The batch's own rows after an `upsert`: stored members keep their id, new ones get one."""
+    touched = None if stored is None else with_key_in(stored, batch, key)
+    merged = upsert(touched, batch, key, day, lasting=[id_column])
     return with_ids(merged, id_column, key, after=highest_id(stored, id_column))

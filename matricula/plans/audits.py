@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matricula.functions.text import literal
+from matricula.functions.text import literal, quoted
 from matricula.operators import quality
 from matricula.operators.dedup import stack
 from matricula.operators.history import open_versions
@@ -15,6 +15,7 @@ from matricula.plans.load import Feed
 from matricula.plans.master import typed as master
 from matricula.plans.master.typed import Tables
 from matricula.plans.quarantine import quarantine_of
+from matricula.plans.staging import read_staged, staging_table
 from matricula.plans.typed import TypedTable
 from matricula.sources.exports import Export
 from matricula.sources.warehouse import Warehouse
@@ -43,6 +44,9 @@ LINKS = (
     Link("contract_application", bachelor.CONTRACTS, "id_application", *_APPLICATIONS),
 )
 
+# A bachelor program may lack its field of study and its campus.
+_OPTIONAL_KEY_COLUMNS = ("specialization", "city")
+
 
 def audit_keys(warehouse: Warehouse, exports: Mapping[Export, DataFrame]) -> DataFrame:
     """Store and return the null and repeated natural keys of raw exports.
@@ -137,28 +141,34 @@ def integrity(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
     Each value counts the breaches of one constraint, so all of them should be 0.
     """
-    layers = (*feed.typed_tables, *feed.dimensions, *feed.facts)
-    stored = {spec: warehouse.read(spec.table) for spec in layers}
+    specs = (*feed.typed_tables, *feed.dimensions, *feed.facts)
+    stored = {spec.table: warehouse.read(spec.table) for spec in specs}
+    keys = {spec.table: spec.key for spec in (*feed.typed_tables, *feed.dimensions)}
+    for export in (typed.export for typed in feed.typed_tables):
+        stored[staging_table(export)] = read_staged(warehouse, export)
+        keys[staging_table(export)] = export.key
 
     def repeated(rows: DataFrame, *key: str) -> DataFrame:
         return rows.groupBy(*key).count().where("count > 1")
 
     breaches = {}
-    for spec in (*feed.typed_tables, *feed.dimensions):
-        breaches[spec, "repeated_keys"] = repeated(stored[spec], *spec.key)
-        breaches[spec, "null_keys"] = stored[spec].where(F.isnull(spec.key[0]))
+    for table, key in keys.items():
+        required = (quoted(column) for column in key if column not in _OPTIONAL_KEY_COLUMNS)
+        breaches[table, "repeated_keys"] = repeated(stored[table], *key)
+        incomplete = " OR ".join(f"{column} IS NULL" for column in required)
+        breaches[table, "null_keys"] = stored[table].where(incomplete)
     for fact in feed.facts:
-        breaches[fact, "doubly_open_keys"] = repeated(open_versions(stored[fact]), fact.key)
-        breaches[fact, "null_keys"] = stored[fact].where(F.isnull(fact.key))
+        rows = stored[fact.table]
+        breaches[fact.table, "doubly_open_keys"] = repeated(open_versions(rows), fact.key)
+        breaches[fact.table, "null_keys"] = rows.where(F.isnull(fact.key))
     for spec in (*feed.dimensions, *feed.facts):
-        breaches[spec, "repeated_ids"] = repeated(stored[spec], spec.id_column)
+        rows = stored[spec.table]
+        breaches[spec.table, "repeated_ids"] = repeated(rows, spec.id_column)
         for column, parent in feed.foreign_keys.items():
-            if spec is not parent and column in stored[spec].columns:
-                unknown = quality.orphans(stored[spec], column, stored[parent], column)
-                breaches[spec, f"unknown_{column}"] = unknown
-
-    counted = {(spec.table, check): rows for (spec, check), rows in breaches.items()}
-    return quality.row_counts(warehouse.spark, counted).toDF("table_name", "check_name", "value")
+            if spec is not parent and column in rows.columns:
+                unknown = quality.orphans(rows, column, stored[parent.table], column)
+                breaches[spec.table, f"unknown_{column}"] = unknown
+    return quality.row_counts(warehouse.spark, breaches).toDF("table_name", "check_name", "value")
 
 
 def quarantine_summary(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -32,7 +32,7 @@ def load_criteria(
 ) -> DataFrame:
     """Merge the criteria dimension, warn of ambiguous program names, and return it."""
     members = dimensions.criteria(typed_criteria, programs)
-    stored = dimensions.CRITERIA.load(warehouse, members, day)
+    stored = dimensions.CRITERIA.refresh(warehouse, members, day)
     if ambiguous := stored.where("ambiguous").count():
         log.warning("%d criteria name several programs; see the column 'ambiguous'", ambiguous)
     return stored
@@ -42,12 +42,12 @@ def _load_dimensions(warehouse: Warehouse, day: date) -> None:
     records = _typed_records(warehouse)
 
     def applicants() -> None:
-        dimensions.APPLICANTS.load(warehouse, dimensions.applicants(records), day)
+        dimensions.APPLICANTS.refresh(warehouse, dimensions.applicants(records), day)
 
     def programs_and_criteria() -> None:
         uses = dimensions.program_uses(records)
         members = dimensions.programs(uses, store_spellings(warehouse, uses))
-        programs = dimensions.PROGRAMS.load(warehouse, members, day)
+        programs = dimensions.PROGRAMS.refresh(warehouse, members, day)
         load_criteria(warehouse, warehouse.read(typed.CRITERIA.table), programs, day)
 
     side_by_side(warehouse.spark, [applicants, programs_and_criteria])
@@ -72,6 +72,18 @@ def _load_mart(warehouse: Warehouse, _: date) -> None:
     warehouse.publish(views(warehouse))
 
 
+def _offers(warehouse: Warehouse, _: date) -> dict[str, DataFrame | None]:
+    records, spellings = _typed_records(warehouse), warehouse.read(SPELLING_TABLE)
+    criteria, programs = map(warehouse.read, (typed.CRITERIA.table, dimensions.PROGRAMS.table))
+    return {
+        dimensions.APPLICANTS.table: dimensions.applicants(records),
+        dimensions.PROGRAMS.table: dimensions.programs(dimensions.program_uses(records), spellings),
+        dimensions.CRITERIA.table: dimensions.criteria(criteria, programs),
+        **{fact.table: facts.offers(rows) for fact, rows in zip(facts.FACTS, records)},
+        STUDENT_MART: warehouse.table(STUDENT_MART).read_if_exists(),
+    }
+
+
 def views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The six bachelor views over the stored dimensional layer, by name."""
     stored = stored_facts(warehouse)
@@ -94,10 +106,11 @@ BACHELOR_FEED = Feed(
     facts=facts.FACTS,
     foreign_keys={"applicant_id": dimensions.APPLICANTS, "program_id": dimensions.PROGRAMS},
     mart_table=STUDENT_MART,
-    later_steps=(
+    later_steps=lambda _: [
         Step("dimensions", "dds", _load_dimensions),
         Step("facts", "dds", _load_facts),
         Step("mart", "mart", _load_mart),
-    ),
+    ],
+    offers=_offers,
     views=views,
 )

@@ -1,12 +1,13 @@
 """Loading a feed through the layers of the warehouse."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matricula.operators.dedup import stack
 from matricula.operators.quality import row_counts
@@ -19,6 +20,21 @@ from matricula.sources.exports import Export
 from matricula.sources.warehouse import Warehouse
 
 LAYERS = ("ods", "dds", "mart", "all")
+ORPHAN_POLICIES = ("quarantine", "fail")
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """Choices for the master feed. Bachelor facts have no orphans, and no report to export."""
+
+    # What a schedule or payment of an unknown applicant does: one of `ORPHAN_POLICIES`.
+    on_orphan: str = "quarantine"
+    # A folder to which the mart step exports the day's report.
+    outbox: str | None = None
+
+    def __post_init__(self):
+        if self.on_orphan not in ORPHAN_POLICIES:
+            raise ValueError(f"For orphans, choose from {', '.join(ORPHAN_POLICIES)}")
 
 
 @dataclass(frozen=True)
@@ -33,12 +49,13 @@ class Feed:
     foreign_keys: Mapping[str, Dimension]
     mart_table: str
     # The steps that follow the typed layer.
-    later_steps: tuple[Step, ...]
+    later_steps: Callable[[LoadOptions], list[Step]]
+    # What the run of a day gave each dimension, fact and mart, from the tables that it left.
+    offers: Callable[[Warehouse, date], dict[str, DataFrame | None]]
     views: Callable[[Warehouse], dict[str, DataFrame]]
 
-    @property
-    def steps(self) -> list[Step]:
-        return [Step("typed", "ods", self._load_typed_tables), *self.later_steps]
+    def steps(self, options: LoadOptions = LoadOptions()) -> list[Step]:
+        return [Step("typed", "ods", self._load_typed_tables), *self.later_steps(options)]
 
     @property
     def tables(self) -> list[str]:
@@ -60,10 +77,13 @@ class Feed:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The outcome of each step of a real run, or the `preview` of a dry run."""
+    """The outcome of each step of a real run, or what a dry run foresees."""
 
     steps: list[StepResult] = field(default_factory=list)
+    # For the typed layer; see `TypedTable.preview`.
     preview: DataFrame | None = None
+    # For the dimensional and mart layers; see `rehearse_load`.
+    impact: DataFrame | None = None
 
     def raise_on_failure(self) -> None:
         raise_first_error(self.steps)
@@ -80,6 +100,7 @@ def load_warehouse(
     staging: StagingMode = StagingMode.APPEND,
     run_id: str | None = None,
     stop_after: str | None = None,
+    options: LoadOptions = LoadOptions(),
 ) -> LoadReport:
     """Load one layer of a feed, or all of them, as of `day`. Without `run`, only preview it.
 
@@ -88,12 +109,14 @@ def load_warehouse(
     ends it early at a named step, and starting again with the same `run_id` goes on from there.
     """
     stage_exports = Step("staging", "ods", lambda target, _: stage_all(target, exports, staging))
-    steps = [stage_exports, *feed.steps] if exports else feed.steps
+    steps = [stage_exports, *feed.steps(options)] if exports else feed.steps(options)
     steps = _chosen_steps(steps, layer, stop_after)
-    if not run and layer in ("ods", "all"):
-        return LoadReport(preview=_preview(warehouse, feed, exports))
     if not run:
-        return LoadReport(preview=rehearse_load(warehouse, feed, day, layer=layer))
+        layers = {step.layer for step in steps}
+        plan = {"exports": exports, "layer": layer, "staging": staging, "stop_after": stop_after}
+        impact = rehearse_load(warehouse, feed, day, options, **plan) if layers - {"ods"} else None
+        preview = _preview(warehouse, feed, exports) if "ods" in layers else None
+        return LoadReport(preview=preview, impact=impact)
     if layer != "mart":
         refuse_if_backdated(warehouse, feed, day)
     return LoadReport(Run(warehouse, feed.name, day, run_id or uuid4().hex).execute(steps))
@@ -115,12 +138,45 @@ def refuse_if_backdated(warehouse: Warehouse, feed: Feed, day: date) -> None:
     side_by_side(warehouse.spark, checks)
 
 
-def rehearse_load(warehouse: Warehouse, feed: Feed, day: date, **options) -> DataFrame:
-    """Run `load_warehouse` in a sandbox, and compare each table's size before and after."""
+def rehearse_load(
+    warehouse: Warehouse, feed: Feed, day: date, options: LoadOptions = LoadOptions(), **plan
+) -> DataFrame:
+    """Run `load_warehouse` in a sandbox, and tell what it does to each dimension, fact and mart.
+
+    Returns (table_name, offered, would_insert, would_replace, rows_after). A dimension replaces the
+    offered members that it has, changed or not, and a fact the versions that close. A mart inserts
+    all that it is offered, and replaces the rows that this displaces. Nothing is exported.
+    """
     sandbox = warehouse.sandbox()
-    load_warehouse(sandbox, feed, day, run=True, **options).raise_on_failure()
-    before = feed.row_counts(warehouse).toDF("table_name", "rows_before")
-    return before.join(feed.row_counts(sandbox).toDF("table_name", "rows_after"), "table_name")
+    unsent = replace(options, outbox=None)
+    report = load_warehouse(sandbox, feed, day, run=True, options=unsent, **plan)
+    report.raise_on_failure()
+
+    layers = {step.layer for step in report.steps}
+    counted = {}
+    for table, offered in feed.offers(sandbox, day).items():
+        layer = "mart" if table == feed.mart_table else "dds"
+        if layer not in layers:
+            continue
+        labels = (table.removeprefix(f"{feed.name}/"), layer)
+        counted[*labels, "offered"] = offered
+        for moment, state in (("before", warehouse), ("after", sandbox)):
+            rows = counted[*labels, moment] = state.table(table).read_if_exists()
+            if rows is not None and "is_current" in rows.columns:
+                counted[*labels, f"closed_{moment}"] = rows.where("NOT is_current")
+
+    figures = ("offered", "before", "after", "closed_before", "closed_after")
+    counts = row_counts(warehouse.spark, counted).toDF("table_name", "layer", "figure", "n")
+    wide = counts.groupBy("table_name", "layer").agg(
+        *(F.expr(f"max(if(figure = '{figure}', n, NULL)) AS {figure}") for figure in figures)
+    )
+    return wide.withColumn("closed", F.expr("closed_after - zeroifnull(closed_before)")).selectExpr(
+        "table_name",
+        "offered",
+        "if(layer = 'mart', offered, after - before - zeroifnull(closed)) AS would_insert",
+        "coalesce(closed, offered + before - after) AS would_replace",
+        "after AS rows_after",
+    )
 
 
 def _preview(

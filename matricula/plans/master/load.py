@@ -5,14 +5,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from matricula.operators.quality import orphans
 from matricula.plans.load import Feed
 from matricula.plans.master import dimensions, facts, marts, report, typed
+from matricula.plans.master.report_export import export_report
 from matricula.plans.master.typed import Tables
 from matricula.plans.runs import Step
+from matricula.plans.star import Dimension, Fact, OrphanError
 from matricula.session import side_by_side
 from matricula.sources.exports import MASTER
 from matricula.sources.warehouse import Warehouse
 
+# The facts that take only rows of known applicants, in the order in which they are loaded.
+APPLICANT_FACTS = {facts.SCHEDULES: typed.SCHEDULES, facts.PAYMENTS: typed.PAYMENTS}
+
 
 def store_outline(warehouse: Warehouse, raw_outline: DataFrame) -> None:
     """Set the (row_id, row_num, label) outline that every later daily report is laid out by."""
@@ -23,15 +29,18 @@ def typed_tables(warehouse: Warehouse) -> Tables:
     return Tables(*(warehouse.read(table.table) for table in typed.TABLES))
 
 
-def _load_dimensions(warehouse: Warehouse, day: date) -> None:
-    tables = typed_tables(warehouse)
-    members = {
+def _members(tables: Tables) -> dict[Dimension, DataFrame]:
+    return {
         dimensions.APPLICANTS: dimensions.applicants(tables.contracts),
         dimensions.PROGRAMS: dimensions.programs(tables.contracts, tables.criteria, tables.plan),
         dimensions.CRITERIA: dimensions.criteria(tables.criteria),
         dimensions.PLANS: dimensions.plans(tables.plan),
     }
-    loads = (partial(dimension.load, warehouse, rows, day) for dimension, rows in members.items())
+
+
+def _load_dimensions(warehouse: Warehouse, day: date) -> None:
+    members = _members(typed_tables(warehouse)).items()
+    loads = (partial(dimension.refresh, warehouse, rows, day) for dimension, rows in members)
     side_by_side(warehouse.spark, loads)
 
 
@@ -42,21 +51,46 @@ def _load_contract_fact(warehouse: Warehouse, day: date) -> None:
     side_by_side(warehouse.spark, [load, set_aside])
 
 
-def _load_payment_facts(warehouse: Warehouse, day: date) -> None:
+def _load_payment_facts(warehouse: Warehouse, day: date, on_orphan: str) -> None:
+    """A fact that stops the load is left as it was, and so is the one after it."""
     applicants = warehouse.read(dimensions.APPLICANTS.table)
-    jobs = []
-    for fact, table in ((facts.SCHEDULES, typed.SCHEDULES), (facts.PAYMENTS, typed.PAYMENTS)):
+    jobs, refusal = [], None
+    for fact, table in APPLICANT_FACTS.items():
+        if on_orphan == "fail" and (count := stored_orphans(warehouse, fact).count()):
+            refusal = OrphanError(fact.table, count)
+            break
         rows = warehouse.read(table.table)
         offers = facts.applicant_offers(fact, rows, applicants)
         jobs.append(partial(fact.load, warehouse, offers, day))
         jobs.append(partial(facts.quarantine_orphans, warehouse, fact, rows, applicants, day))
     side_by_side(warehouse.spark, jobs)
+    if refusal:
+        raise refusal
+
+
+def stored_orphans(warehouse: Warehouse, fact: Fact) -> DataFrame:
+    """The typed rows behind one of `APPLICANT_FACTS` that name an unknown applicant."""
+    rows, known = map(warehouse.read, (APPLICANT_FACTS[fact].table, dimensions.APPLICANTS.table))
+    return orphans(rows, "applicant_code", known, "applicant_code")
 
 
-def _load_mart(warehouse: Warehouse, day: date) -> None:
+def _load_mart(warehouse: Warehouse, day: date, outbox: str | None) -> None:
     outline = warehouse.read(report.OUTLINE_TABLE)
     report.write_daily_report(warehouse, typed_tables(warehouse), outline, day)
     warehouse.publish(views(warehouse))
+    if outbox:
+        export_report(warehouse, day, outbox)
+
+
+def _offers(warehouse: Warehouse, day: date) -> dict[str, DataFrame | None]:
+    tables, applicants = typed_tables(warehouse), warehouse.read(dimensions.APPLICANTS.table)
+    offers = {dimension.table: rows for dimension, rows in _members(tables).items()}
+    offers[facts.CONTRACTS.table] = facts.contract_offers(tables.contracts)
+    for fact, table in APPLICANT_FACTS.items():
+        offers[fact.table] = facts.applicant_offers(fact, warehouse.read(table.table), applicants)
+    has_reports = warehouse.table(report.REPORT_TABLE).exists()
+    offers[report.REPORT_TABLE] = report.read_snapshot(warehouse, day) if has_reports else None
+    return offers
 
 
 def views(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -82,11 +116,12 @@ MASTER_FEED = Feed(
     facts=facts.FACTS,
     foreign_keys={"applicant_code": dimensions.APPLICANTS, "program_name": dimensions.PROGRAMS},
     mart_table=report.REPORT_TABLE,
-    later_steps=(
+    later_steps=lambda options: [
         Step("dimensions", "dds", _load_dimensions),
         Step("contract_fact", "dds", _load_contract_fact),
-        Step("payment_facts", "dds", _load_payment_facts),
-        Step("mart", "mart", _load_mart),
-    ),
+        Step("payment_facts", "dds", partial(_load_payment_facts, on_orphan=options.on_orphan)),
+        Step("mart", "mart", partial(_load_mart, outbox=options.outbox)),
+    ],
+    offers=_offers,
     views=views,
 )

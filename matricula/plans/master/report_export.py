@@ -36,6 +36,11 @@ ROW_CLASSES = {
 }
 
 
+def export_path(folder: str, day: date, number: int = 1) -> str:
+    """The file of the first export of a day's report, or of a later one."""
+    return f"{folder}/master_report_{day}{f'_{number}' if number > 1 else ''}.csv"
+
+
 def export_report(warehouse: Warehouse, day: date, folder: str) -> str | None:
     """Write the stored report of `day` as one CSV file in `folder`, and return the file's path.
 
@@ -63,7 +68,7 @@ def export_report(warehouse: Warehouse, day: date, folder: str) -> str | None:
     draft = f"{folder}/_draft-{uuid4().hex}"
     files.make_temporary_folder(draft)
     write_csv(form, f"{draft}/form")
-    names = (f"{folder}/master_report_{day}{f'_{n}' if n > 1 else ''}.csv" for n in count(1))
+    names = (export_path(folder, day, number) for number in count(1))
     path = next(name for name in names if not files.exists(name))
     files.hand_over(files.glob(f"{draft}/form/part-*.csv")[0], path)
     return path

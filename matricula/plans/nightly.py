@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from matricula.plans.feeds import FEEDS
 from matricula.plans.fetch import fetch_folder
-from matricula.plans.load import Feed, refuse_if_backdated
+from matricula.plans.load import Feed, LoadOptions, refuse_if_backdated
 from matricula.plans.runs import Run, Step, StepResult
 from matricula.plans.staging import StagingMode
 from matricula.session import side_by_side
@@ -23,22 +23,25 @@ def run_night(
     run_id: str | None = None,
     retries: int = 3,
     retry_delay: float = 600.0,
+    options: LoadOptions = LoadOptions(),
+    replay: bool = False,
 ) -> dict[str, list[StepResult]]:
     """Fetch and load each feed in `folders`, side by side, and return every step's outcome.
 
     A failed step is retried on its own, `retry_delay` seconds apart. If it keeps failing its feed
     stops and the other goes on. Passing the `run_id` of a stopped night resumes that night.
+    To `replay` a past night, the files modified after it are ignored.
     """
     run_id = run_id or uuid4().hex
 
     def night_of(feed: Feed) -> list[StepResult]:
         def fetch(target: Warehouse, load_date: date) -> None:
             refuse_if_backdated(target, feed, load_date)
-            folder = folders[feed.name]
-            fetch_folder(target, feed.name, folder, load_date, run=True, staging=staging)
+            how = {"run": True, "staging": staging, "replay": replay}
+            fetch_folder(target, feed.name, folders[feed.name], load_date, **how)
 
         run = Run(warehouse, feed.name, day, run_id, retries, retry_delay)
-        return run.execute([Step("fetch", "stg", fetch), *feed.steps])
+        return run.execute([Step("fetch", "stg", fetch), *feed.steps(options)])
 
     results = side_by_side(warehouse.spark, (partial(night_of, FEEDS[name]) for name in folders))
     return dict(zip(folders, results))

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from matricula.plans.star import BackdatedRunError
+from matricula.plans.star import BackdatedRunError, OrphanError
 from matricula.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,7 @@ class Run:
     def _run(self, step: Step) -> StepResult:
         result = self._attempt(step, 1)
         while result.error and result.attempts <= self.retries:
-            if isinstance(result.error, BackdatedRunError):
+            if isinstance(result.error, BackdatedRunError | OrphanError):
                 break
             time.sleep(self.retry_delay)
             result = self._attempt(step, result.attempts + 1)

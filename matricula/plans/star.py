@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from matricula.operators.history import VALIDITY, build_history, opened_on, version_changes
 from matricula.operators.ids import with_ids
-from matricula.operators.merge import merge_dimension
+from matricula.operators.joins import with_key_not_in
+from matricula.operators.merge import merge_members
 from matricula.plans.quarantine import quarantine
+from matricula.scratch import materialize
 from matricula.sources.warehouse import Warehouse
 
 # Nearly every reader wants the open versions only.
@@ -20,6 +22,14 @@ class BackdatedRunError(ValueError):
     """A run is dated before the newest stored version, so it would corrupt the history."""
 
 
+class OrphanError(ValueError):
+    """A fact is offered rows of unknown applicants, and the load was told to stop on those."""
+
+    def __init__(self, table: str, orphans: int):
+        super().__init__(f"Layer dds stopped at {table}: {orphans} rows name an unknown applicant")
+        self.table, self.orphans = table, orphans
+
+
 @dataclass(frozen=True)
 class Dimension:
     table: str
@@ -31,10 +41,20 @@ class Dimension:
         return with_ids(members, self.id_column, self.key)
 
     def load(self, warehouse: Warehouse, members: DataFrame, day: date) -> DataFrame:
-        """Merge members into the stored dimension, keeping ids, and return all of it."""
+        """Write these members into the stored dimension, keeping ids, and return all of it."""
         table = warehouse.table(self.table)
-        merged = merge_dimension(table.read_if_exists(), members, self.key, self.id_column, day)
-        return table.replace(merged)
+        merged = merge_members(table.read_if_exists(), members, self.key, self.id_column, day)
+        table.upsert(merged, self.key)
+        return table.read()
+
+    def refresh(self, warehouse: Warehouse, members: DataFrame, day: date) -> DataFrame:
+        """`load` only the members that are new or have changed."""
+        stored = warehouse.table(self.table).read_if_exists()
+        if stored is not None:
+            members = materialize(with_key_not_in(members, stored, members.columns), "members")
+            if members.isEmpty():
+                return stored
+        return self.load(warehouse, members, day)
 
 
 @dataclass(frozen=True)

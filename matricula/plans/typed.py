@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from matricula.operators.history import opened_on
 from matricula.operators.joins import with_key_in
 from matricula.operators.merge import upsert
 from matricula.plans.quarantine import quarantine
-from matricula.plans.staging import ORIGIN, arrival_order, conform, read_staged
+from matricula.plans.staging import ORIGIN, arrival_order, conform, read_staged, staging_table
 from matricula.session import side_by_side
 from matricula.sources.exports import Export
-from matricula.sources.warehouse import Warehouse
+from matricula.sources.warehouse import Table, Warehouse
 
 type Rule = Callable[[str], str]
 
@@ -86,14 +87,30 @@ class TypedTable:
     def rebuild(self, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         """Replace the stored table by `current` of landed exports, and return it as stored."""
         stamps = dict.fromkeys(["created_on", "updated_on"], F.col("load_date"))
-        return self._store(warehouse, self.current(raw).withColumns(stamps), raw)
+        write = partial(warehouse.table(self.table).replace, self.current(raw).withColumns(stamps))
+        return self._store(warehouse, write, raw)
 
-    def load(self, warehouse: Warehouse, day: date) -> DataFrame:
-        """Upsert the whole staging table into the stored table, and return that."""
+    def load(self, warehouse: Warehouse, day: date) -> None:
+        """Type and upsert the keys that staging has received since this table's last finished load.
+
+        All staged spellings of such a key compete. Other keys are neither shuffled nor written.
+        """
+        staging, table = warehouse.table(staging_table(self.export)), warehouse.table(self.table)
+        progress = warehouse.table(f"progress/{self.table}")
+        seen = progress.read().first().seen if progress.exists() and table.exists() else None
+        if (newest := staging.last_write() or "") == seen:
+            return
         staged = read_staged(warehouse, self.export)
-        stored = warehouse.table(self.table).read_if_exists()
-        merged = upsert(stored, self._one_per_key(staged, []), self.key, day)
-        return self._store(warehouse, merged, staged)
+        keyed = self._with_keys(staged)
+        if (fresh := staging.written_after(seen)) is not None:
+            if fresh.isEmpty():
+                return
+            touched = self._with_keys(fresh).select(*self._key_columns).distinct()
+            keyed = with_key_in(keyed, touched, self._key_columns)
+        raw = staged if fresh is None else fresh
+        merged = upsert(self._stored_for(table, raw), self._winners(keyed, []), self.key, day)
+        self._store(warehouse, partial(table.upsert, merged, self.key), raw)
+        progress.replace(warehouse.spark.sql(f"SELECT {literal(newest)} AS seen"))
 
     def upsert_loads(self, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         """Upsert landed exports load by load, past staging, and return the whole table.
@@ -101,9 +118,7 @@ class TypedTable:
         There is a single write, and it holds only the keys that the exports have.
         """
         table = warehouse.table(self.table)
-        touched = table.read_if_exists()
-        if touched is not None:
-            touched = with_key_in(touched, self.keys(raw).distinct(), self.key)
+        touched = self._stored_for(table, raw)
         table.upsert(upsert(touched, self.per_load(raw), self.key, F.col("load_date")), self.key)
         return table.read()
 
@@ -138,25 +153,36 @@ class TypedTable:
             return raw
         return keep_first(raw, [*self.export.key, *within], arrival_order(raw))
 
+    @property
+    def _key_columns(self) -> list[str]:
+        return [f"_key_{column}" for column in self.key]
+
+    def _with_keys(self, raw: DataFrame) -> DataFrame:
+        """The raw rows whose key can be read, with that key in `_key_columns`."""
+        cleaned = (F.expr(self.expression(column)) for column in self.key)
+        return raw.where(self.has_key).withColumns(dict(zip(self._key_columns, cleaned)))
+
     def _one_per_key(self, raw: DataFrame, within: list[str]) -> DataFrame:
+        return self._winners(self._with_keys(raw), within)
+
+    def _winners(self, keyed: DataFrame, within: list[str]) -> DataFrame:
         """Only keys are cleaned before the shuffle, so no time is spent on rows that lose."""
-        keys = {f"_key_{column}": F.expr(self.expression(column)) for column in self.key}
-        keyed = raw.where(self.has_key).withColumns(keys)
         keep = keep_last if self.last_spelling_wins else keep_first
-        winners = keep(keyed, [*keys, *within], arrival_order(raw))
-        return self._project(winners, done=dict(zip(self.key, keys)))
+        winners = keep(keyed, [*self._key_columns, *within], arrival_order(keyed))
+        return self._project(winners, done=dict(zip(self.key, self._key_columns)))
+
+    def _stored_for(self, table: Table, raw: DataFrame) -> DataFrame | None:
+        """The stored rows of the keys in `raw`."""
+        stored = table.read_if_exists()
+        return None if stored is None else with_key_in(stored, self.keys(raw).distinct(), self.key)
 
     def _project(self, raw: DataFrame, done: Mapping[str, str]) -> DataFrame:
         """The typed columns. `done` names the columns that already hold some of them."""
         typed = [f"{done.get(c) or self.expression(c)} AS {quoted(c)}" for c in self.rules]
         return self.finish(raw.selectExpr(*typed, *arrival_order(raw)))
 
-    def _store(self, warehouse: Warehouse, rows: DataFrame, raw: DataFrame) -> DataFrame:
-        stored, _ = side_by_side(
-            warehouse.spark,
-            [
-                lambda: warehouse.table(self.table).replace(rows),
-                lambda: self.quarantine_keyless(warehouse, raw),
-            ],
-        )
-        return stored
+    def _store(
+        self, warehouse: Warehouse, write: Callable[[], DataFrame], raw: DataFrame
+    ) -> DataFrame:
+        set_aside = partial(self.quarantine_keyless, warehouse, raw)
+        return side_by_side(warehouse.spark, [write, set_aside])[0]

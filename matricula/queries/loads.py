@@ -1,31 +1,56 @@
 """Whole loads of the warehouse: at once, in two runs with a restart, overnight and as a dry run."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matricula.filesystem import FileSystem
 from matricula.operators.dedup import stack
 from matricula.operators.history import VALIDITY
+from matricula.operators.quality import row_counts
 from matricula.plans.bachelor.dimensions import PROGRAM_KEY
 from matricula.plans.bachelor.load import BACHELOR_FEED
 from matricula.plans.feeds import FEEDS
-from matricula.plans.load import Feed, load_warehouse
-from matricula.plans.master.load import MASTER_FEED, store_outline
+from matricula.plans.load import Feed, LoadOptions, LoadReport, load_warehouse
+from matricula.plans.master.load import APPLICANT_FACTS, MASTER_FEED, store_outline, stored_orphans
+from matricula.plans.master.report_export import export_path, read_report_export
 from matricula.plans.nightly import run_night
 from matricula.plans.runs import raise_first_error
 from matricula.plans.staging import StagingMode, stage_all, staging_counts
+from matricula.plans.star import OrphanError
+from matricula.plans.views import export_rows, open_views
 from matricula.queries.season import (
     FIRST_HALF,
     MID_SEASON,
     SEASON_END,
     SECOND_HALF,
+    WEEK_BEFORE_END,
     drop_archive,
     read_exports,
 )
-from matricula.sources.exports import EXPORTS, EXPORTS_BY_FEED, read_outline
+from matricula.scratch import scratch_folder
+from matricula.session import side_by_side
+from matricula.sources.exports import EXPORTS, EXPORTS_BY_FEED, MASTER, read_outline
 from matricula.sources.warehouse import Warehouse
 
+# The titles under which the views are handed out.
+_VIEW_TITLES = {
+    "v_bak_applications": "bak_application_view",
+    "v_bak_contracts": "bak_contract_view",
+    "v_bak_scores": "bak_score_view",
+    "v_bak_payment_summary": "bak_payment_summary",
+    "v_bak_admission_stats": "bak_admission_stats",
+    "v_bak_contract_history": "bak_contract_history",
+    "v_mag_contracts": "mag_contract_view",
+    "v_mag_payments": "mag_payment_view",
+    "v_mag_admission_stats": "mag_admission_stats",
+    "v_mag_contract_history": "mag_contract_history",
+    "v_mag_schedule_summary": "mag_schedule_summary",
+    "v_mag_applicant_summary": "mag_applicant_summary",
+}
+
 
 def loaded_warehouse(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:
     """A temporary warehouse into which one run has loaded a feed's whole season."""
@@ -47,6 +72,90 @@ def master_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return MASTER_FEED.row_counts(loaded_warehouse(spark, data_dir, MASTER_FEED))
 
 
+def master_load_with_orphan_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each master table after a load that stops on orphans, and after one that sets them aside."""
+    warehouse = Warehouse.temporary(spark)
+    store_outline(warehouse, read_outline(spark, data_dir))
+    exports = read_exports(spark, data_dir, EXPORTS_BY_FEED[MASTER])
+    load = partial(load_warehouse, warehouse, MASTER_FEED, SEASON_END, exports=exports, run=True)
+
+    def attempt(number: int, on_orphan: str) -> DataFrame:
+        error = load(options=LoadOptions(on_orphan)).steps[-1].error
+        if error and not isinstance(error, OrphanError):
+            raise error
+        orphans = {fact.table: stored_orphans(warehouse, fact) for fact in APPLICANT_FACTS}
+        tables, counted = MASTER_FEED.tables, {}
+        stop = tables.index(error.table) if error else len(tables)
+        for place, table in enumerate(tables):
+            state = "loaded" if place < stop else "failed" if place == stop else "skipped"
+            labels = (table.removeprefix(f"{MASTER}/"), state)
+            counted[*labels, "row_count"] = warehouse.table(table).read_if_exists()
+            counted[*labels, "orphans"] = orphans.get(table) if place <= stop else None
+        counts = row_counts(spark, counted).toDF("table_name", "state", "figure", "n")
+        by_table = counts.groupBy(F.lit(number).alias("attempt"), "table_name", "state")
+        return by_table.pivot("figure", ["row_count", "orphans"]).sum("n")
+
+    return stack([attempt(1, "fail"), attempt(2, "quarantine")])
+
+
+def _last_fact_step(feed: Feed) -> str:
+    return [step.name for step in feed.steps() if step.layer == "dds"][-1]
+
+
+def _load_half(warehouse: Warehouse, data_dir: str, feed: Feed, day: date, **how) -> LoadReport:
+    """Offer a feed the half of the season that ends on `day`, through emptied staging."""
+    loads = FIRST_HALF if day == MID_SEASON else SECOND_HALF
+    exports = read_exports(warehouse.spark, data_dir, EXPORTS_BY_FEED[feed.name], loads)
+    return load_warehouse(warehouse, feed, day, exports=exports, staging=StagingMode.REPLACE, **how)
+
+
+def impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the season's second half would do to each stored dimension, fact and mart."""
+    warehouse = Warehouse.temporary(spark)
+    store_outline(warehouse, read_outline(spark, data_dir))
+
+    def preview(feed: Feed) -> DataFrame:
+        _load_half(warehouse, data_dir, feed, MID_SEASON, run=True).raise_on_failure()
+        impact = _load_half(warehouse, data_dir, feed, SEASON_END).impact
+        return impact.select(F.lit(feed.name).alias("feed"), "*")
+
+    return stack(side_by_side(spark, (partial(preview, feed) for feed in FEEDS.values())))
+
+
+def exported_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all twelve views as a later session exports them, after two runs of each feed.
+
+    `cells` shows a row as text, without generated ids, stand-in dates and floating-point means.
+    """
+    warehouse = Warehouse.temporary(spark)
+
+    def load_both_halves(feed: Feed) -> None:
+        for day in (MID_SEASON, SEASON_END):
+            how = {"run": True, "stop_after": _last_fact_step(feed)}
+            _load_half(warehouse, data_dir, feed, day, **how).raise_on_failure()
+
+    side_by_side(spark, (partial(load_both_halves, feed) for feed in FEEDS.values()))
+    later = spark.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    open_views(Warehouse(later, warehouse.root))
+    outbox = scratch_folder(spark, "views")
+
+    def export(view: str) -> DataFrame:
+        rows, folder = later.table(view), f"{outbox}/{view}"
+        export_rows(rows, folder)
+        cells = [
+            F.col(column).cast("string")
+            for column, kind in rows.dtypes
+            if kind != "double" and column != "contract_date"
+            if not (kind == "bigint" and column.endswith("_id"))
+        ]
+        line = F.array_join(F.array(*cells), "|", "").alias("cells")
+        exported = spark.read.schema(rows.schema).parquet(folder)
+        return exported.select(F.lit(_VIEW_TITLES[view]).alias("view_name"), line)
+
+    return stack(side_by_side(spark, (partial(export, view) for view in _VIEW_TITLES)))
+
+
 def _load_with_restart(
     spark: SparkSession, data_dir: str, feed: Feed, stop_after: str, *columns: str
 ) -> DataFrame:
@@ -66,10 +175,9 @@ def _load_with_restart(
             stop_after=last_step,
         ).raise_on_failure()
 
-    last_fact_step = [step.name for step in feed.steps if step.layer == "dds"][-1]
-    load(FIRST_HALF, MID_SEASON, last_fact_step)
+    load(FIRST_HALF, MID_SEASON, _last_fact_step(feed))
     load(SECOND_HALF, SEASON_END, stop_after)
-    load(SECOND_HALF, SEASON_END, last_fact_step)
+    load(SECOND_HALF, SEASON_END, _last_fact_step(feed))
     return stack(
         warehouse.read(fact.table).select(
             F.lit(export.entity).alias("entity"),
@@ -105,10 +213,26 @@ def night_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that two nights, a week apart, export from the master drop folders."""
+    warehouse, outbox = Warehouse.temporary(spark), scratch_folder(spark, "outbox")
+    store_outline(warehouse, read_outline(spark, data_dir))
+    folders, options = {MASTER: drop_archive(data_dir)}, LoadOptions(outbox=outbox)
+
+    def night(day: date) -> DataFrame:
+        how = {"retry_delay": 0, "options": options, "replay": day < SEASON_END}
+        raise_first_error(run_night(warehouse, folders, day, **how)[MASTER])
+        path = export_path(outbox, day)
+        delivered = path if FileSystem(spark, path).exists(path) else scratch_folder(spark, "none")
+        return read_report_export(spark, delivered).select(F.lit(day).alias("report_date"), "*")
+
+    return stack([night(WEEK_BEFORE_END), night(SEASON_END)])
+
+
 def dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the season's second half would do to the typed tables of the first half.
 
-    This is the preview that `load_warehouse` gives by default. Nothing at all is written, so the
+    This is the `preview` that `load_warehouse` gives by default. Nothing at all is written, so the
     keys of the first half are derived from the exports instead of being read from a warehouse.
     """
     previews = []

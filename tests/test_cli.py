@@ -32,7 +32,16 @@ def test_two_nights_from_folders_to_an_exported_report(spark, tmp_path, capsys):
 
     write("mag/dogovor.csv", f"{header}K1;A1;Право / Law;2;Оплачен\n")
     write("mag/kvitanc.csv", "Номер;Регистрационный номер;Сумма\n1;A1;1 000,50\n")
-    assert matricula(*night, "--date", "2025-07-02", "--run")[0] == 0
+    sending = ("--date", "2025-07-02", "--outbox", tmp_path / "sent")
+    assert "daily_report" in matricula("load", "mag", *sending)[1]
+    assert not os.path.exists(tmp_path / "sent")
+    assert matricula(*night, *sending, "--run")[0] == 0
+    assert os.path.exists(tmp_path / "sent/master_report_2025-07-02.csv")
+
+    assert matricula("view", "v_mag_contract_history", tmp_path / "all", "--format", "csv")[0] == 0
+    assert spark.read.csv(str(tmp_path / "all"), header=True).count() == 2
+    assert matricula("sql", "SELECT * FROM range(999)", "--out", tmp_path / "rows")[0] == 0
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 999
 
     assert "|2 " in matricula("sql", "SELECT max(version_num) FROM v_mag_contract_history")[1]
     assert matricula("audit", "mag")[0] == 0
@@ -45,6 +54,7 @@ def test_two_nights_from_folders_to_an_exported_report(spark, tmp_path, capsys):
     ("arguments", "message"),
     [
         ("fetch bak nowhere", "No drop folder at nowhere"),
+        ("view v_lunch out", "Unknown view 'v_lunch'"),
         ("night --run", "Name the drop folders"),
         ("load bak --stop-after lunch", "Unknown step 'lunch'"),
     ],

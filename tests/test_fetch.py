@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import zipfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +11,23 @@ from matricula.operators.quality import DataQualityError
 from matricula.plans.fetch import check_files, fetch_folder
 from matricula.plans.quarantine import quarantine_of
 from matricula.plans.staging import StagingMode, stage_all, staging_counts
-from matricula.queries import files, loads, loads_sql
-from matricula.queries.season import SEASON_END
+from matricula.queries import files, loads, loads_sql, master_sql
+from matricula.queries.season import SEASON_END, WEEK_BEFORE_END
 from matricula.sources import drop_folder
 from matricula.sources.exports import BAK_CONTRACTS, EXPORTS_BY_FEED
 from tests import brute_force
-from tests.support import DAY1, DAY2, as_dict, bag, export_rows, run_sql, text_rows, workbook
+from tests.support import (
+    DAY1,
+    DAY2,
+    as_dict,
+    bag,
+    damaged_workbook,
+    export_rows,
+    final_plan,
+    run_sql,
+    text_rows,
+    workbook,
+)
 
 
 def drop(folder, contents):
@@ -63,7 +75,8 @@ def test_every_readable_bachelor_file_is_staged_oldest_first(warehouse, bachelor
     assert not warehouse.table("bak/stg_scores").exists()
 
     again = fetch_folder(warehouse, "bak", bachelor_folder, DAY2, run=True)
-    assert set(as_dict(again.counts, "table_name", "inserted").values()) == {0}
+    assert again.counts.isEmpty()
+    assert set(as_dict(again.files, "file_name", "readable")) == {"dogovor_4.xlsx", "dogovor 5.csv"}
     assert bag(warehouse.read("bak/stg_contracts")) == bag(staged)
     keyless = quarantine_of(warehouse, "bak/stg_contracts").read()
     assert bag(keyless.select("total")) == bag([("5",)])
@@ -123,6 +136,38 @@ def test_a_long_file_is_decoded_whole_in_bounded_chunks(spark, tmp_path):
     assert drop_folder.cells(chunks).where("value = record_no").count() == 45_000
 
 
+def test_files_beyond_the_size_limit_are_streamed_or_set_aside(warehouse, set_options, tmp_path):
+    limits = ("spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes")
+    set_options(dict.fromkeys(limits, "20000"))
+    cells = {f"{n}": f'Я,"{n}"\r\n\nx\ry' for n in range(2500)}
+
+    def table(prefix):
+        lines = (f'{prefix}{n},"{cell.replace('"', '""')}"\r\n' for n, cell in cells.items())
+        return "dogovor,total\n" + "".join(lines)
+
+    contents = {
+        "dogovor [a]+.csv": table("A").encode("utf-8-sig"),
+        "dogovor {б}.csv": table("B").encode("cp1251"),
+        "dogovor_open_quote.csv": table("C") + '"',
+        "dogovor_large.xlsx": workbook(text_rows(*zip(cells)), compression=zipfile.ZIP_STORED),
+        "dogovor_lzma.xlsx": damaged_workbook(zipfile.ZIP_LZMA),
+    }
+    report = fetch_folder(warehouse, "bak", drop(tmp_path / "in 100%", contents), DAY1, run=True)
+
+    staged = warehouse.read("bak/stg_contracts").select("dogovor", "total", "row_id")
+    assert bag(staged) == bag((p + n, cell, int(n) + 1) for p in "AB" for n, cell in cells.items())
+    records = as_dict(report.files, "file_name", "records")
+    assert records == dict(zip(contents, [2500, 2500, None, None, None]))
+
+
+def test_only_the_newest_master_file_is_opened(spark, tmp_path):
+    folder = drop(tmp_path, {"dogovor_old.csv": "Код\nOLD\n", "dogovor_new.csv": "Код\nNEW\n"})
+    selected = drop_folder.selected_files(drop_folder.read_drops(spark, folder, "mag"), "mag")
+    assert "content" not in final_plan(selected)
+    opened = [path for path in drop_folder.decode(selected).inputFiles() if path.endswith(".csv")]
+    assert list(map(os.path.basename, opened)) == ["dogovor_new.csv"]
+
+
 @pytest.mark.parametrize(
     ("mode", "totals", "counts"),
     [
@@ -205,3 +250,21 @@ def test_the_night_equals_loading_the_staged_records(spark, sample_season, dropp
     statements = {"bak": loads_sql.BACHELOR_LOAD, "mag": loads_sql.MASTER_LOAD}
     expected = [(f, *row) for f, sql in statements.items() for row in run_sql(tmp_path, sql)[1]]
     assert bag(loads.night_run(spark, sample_season)) == bag(expected)
+
+
+def test_two_nights_deliver_reports_of_what_they_staged(spark, sample_season, dropped, tmp_path):
+    shutil.copy(f"{sample_season}/report_outline.parquet", tmp_path)
+    early = [file for file in dropped if file["modified_at"].date() <= WEEK_BEFORE_END]
+    staged = [
+        (file["export"], record | {"load_date": day})
+        for day, seen in ((WEEK_BEFORE_END, early), (SEASON_END, dropped))
+        for file, _, record in brute_force.staged(seen, "mag")
+    ]
+    for export in EXPORTS_BY_FEED["mag"]:
+        rows = export_rows(spark, export, *(record for of, record in staged if of is export))
+        pq.write_table(rows.toArrow(), tmp_path / f"{export.name}.parquet")
+
+    delivered = loads.delivered_reports(spark, sample_season).collect()
+    first, second = ([r for r in delivered if r[0] == day] for day in (WEEK_BEFORE_END, SEASON_END))
+    assert bag(row[1:] for row in second) == bag(run_sql(tmp_path, master_sql.REPORT_EXPORT)[1])
+    assert [row.signed_prev for row in first] == [0] * len(second)

@@ -5,22 +5,32 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from matricula.operators.quality import DataQualityError
 from matricula.plans import audits
 from matricula.plans.bachelor.load import BACHELOR_FEED
-from matricula.plans.load import load_warehouse, rehearse_load
+from matricula.plans.load import LoadOptions, load_warehouse, rehearse_load
 from matricula.plans.master.load import MASTER_FEED, store_outline
 from matricula.plans.nightly import run_night
 from matricula.plans.quarantine import quarantine_of
 from matricula.plans.runs import Run, Step, run_log
 from matricula.plans.staging import StagingMode
-from matricula.plans.star import BackdatedRunError
-from matricula.queries import loads_sql
+from matricula.plans.star import BackdatedRunError, OrphanError
+from matricula.queries import loads, loads_sql, quality, quality_sql
 from matricula.queries.season import SEASON_END, read_exports
 from matricula.sources.exports import EXPORTS_BY_FEED, MAG_CONTRACTS, MAG_PAYMENTS, read_outline
 from matricula.sources.warehouse import Table
-from tests.support import DAY1, DAY2, as_dict, assert_equals_sql, bag, export_rows, files_under
+from tests.support import (
+    DAY1,
+    DAY2,
+    as_dict,
+    assert_equals_sql,
+    bag,
+    export_rows,
+    files_under,
+    run_sql,
+)
 
 
 @pytest.mark.parametrize(
@@ -94,9 +104,11 @@ def test_dry_runs_and_backdated_runs_change_nothing(warehouse, load_master):
     load_master(DAY2, [("K9", "A9", "paid")], run=True, layer="ods").raise_on_failure()
     stored = files_under(warehouse.root)
 
-    preview = load_master(DAY2, [(" K1", "A1", "x"), ("K2", "A1", "x"), ("", "A1", "x")]).preview
-    assert ("mag_contracts", 3, 2, 1, 1, 3) in bag(preview)
-    assert ("fact_contracts", 1, 2) in bag(rehearse_load(warehouse, MASTER_FEED, DAY2, layer="dds"))
+    foreseen = load_master(DAY2, [(" K1", "A1", "x"), ("K2", "A1", "x"), ("", "A1", "x")])
+    assert ("mag_contracts", 3, 2, 1, 1, 3) in bag(foreseen.preview)
+    assert ("dim_applicants", 2, 1, 1, 2) in bag(foreseen.impact)
+    rehearsed = rehearse_load(warehouse, MASTER_FEED, DAY2, layer="dds")
+    assert ("fact_contracts", 2, 1, 0, 2) in bag(rehearsed)
     with pytest.raises(BackdatedRunError):
         load_master(DAY1, [("K3", "A1", "paid")], run=True)
     assert files_under(warehouse.root) == stored
@@ -143,6 +155,99 @@ def test_integrity_checks_notice_damage(warehouse, load_master):
     assert found == {"repeated_ids": 1, "doubly_open_keys": 1, "unknown_applicant_code": 2}
 
 
+def test_integrity_checks_cover_staging_and_every_key_column(spark, messy_season, monkeypatch):
+    def load_and_damage(*arguments, load=quality.loaded_warehouse):
+        warehouse = load(*arguments)
+        if (criteria := warehouse.table("mag/stg_criteria")).exists():
+            copied = criteria.read().limit(1)
+            criteria.append(copied.union(copied.withColumn("criteria_id", F.lit(None))))
+        return warehouse
+
+    monkeypatch.setattr(quality, "loaded_warehouse", load_and_damage)
+    checks = quality.warehouse_integrity(spark, messy_season).collect()
+    assert len({row.table_name for row in checks if "/stg_" in row.table_name}) == 9
+    assert bag(row for row in checks if row.value) == bag(
+        [("mag/stg_criteria", "repeated_keys", 1), ("mag/stg_criteria", "null_keys", 1)]
+    )
+
+
+def test_a_later_load_writes_only_the_keys_that_it_touches(spark, warehouse, load_master):
+    def last_written(table, *columns):
+        return bag(spark.read.parquet(warehouse.table(table).last_write()).select(*columns))
+
+    many = [(f"K{n}", f"A{n}", "waiting") for n in range(50)]
+    load_master(DAY1, many, [("7", "A1")], run=True).raise_on_failure()
+    ids = as_dict(warehouse.read("mag/dim_applicants"), "applicant_code", "applicant_id")
+    idle = {t: warehouse.table(t).last_write() for t in ("mag/ods_payments", "mag/dim_programs")}
+    news = [(" K1", "A1", "paid"), ("K50", "A50", "paid")]
+    load_master(DAY2, many + news, run=True).raise_on_failure()
+
+    typed = last_written("mag/ods_contracts", "code", "payment_status", "created_on")
+    assert typed == bag([("K1", "paid", DAY1), ("K50", "paid", DAY2)])
+    assert last_written("mag/dim_applicants", "applicant_code") == bag([("A50",)])
+    assert {table: warehouse.table(table).last_write() for table in idle} == idle
+    now = as_dict(warehouse.read("mag/dim_applicants"), "applicant_code", "applicant_id")
+    assert now.items() > ids.items() and len(set(now.values())) == 51
+
+
+def test_a_load_can_stop_on_an_orphan_but_not_on_a_missing_code(warehouse, load_master):
+    strict = {"run": True, "options": LoadOptions(on_orphan="fail")}
+    load_master(DAY1, [("K1", "A1", "paid")], [("1", "A1"), ("2", None)], **strict)
+    stopped = load_master(DAY2, [("K2", "A1", "paid")], [("3", "A1"), ("4", "A9")], **strict)
+    with pytest.raises(OrphanError, match="dds stopped at mag/fact_payments: 1 "):
+        stopped.raise_on_failure()
+    assert len(contract_versions(warehouse)) == 2
+    assert bag(warehouse.read("mag/fact_payments").select("payment_id")) == bag([("1",)])
+
+
+def test_a_second_attempt_finishes_a_load_that_orphans_stopped(spark, messy_season):
+    found = loads.master_load_with_orphan_stop(spark, messy_season).collect()
+    first, second = ({r.table_name: r[2:] for r in found if r.attempt == n} for n in (1, 2))
+    complete = dict(run_sql(messy_season, loads_sql.MASTER_LOAD)[1])
+    rules = Counter(rule for rule, *_ in run_sql(messy_season, quality_sql.ORPHAN_REFERENCES)[1])
+    orphans = {f"fact_{kind}s": rules[f"{kind}_applicant"] for kind in ("schedule", "payment")}
+    assert second == {t: ("loaded", rows, orphans.get(t, 0)) for t, rows in complete.items()}
+    unfinished = dict.fromkeys(["fact_payments", "daily_report"], ("skipped", 0, 0))
+    unfinished["fact_schedules"] = ("failed", 0, orphans["fact_schedules"])
+    assert first == second | unfinished
+
+
+@pytest.fixture(scope="module")
+def versions_of_two_runs(messy_season):
+    """(feed, entity, key, valid_from, is_current) after one run for each half of the season."""
+    texts = {"bak": loads_sql.BACHELOR_LOAD_WITH_RESTART, "mag": loads_sql.MASTER_LOAD_WITH_RESTART}
+    rows = ((feed, row) for feed, sql in texts.items() for row in run_sql(messy_season, sql)[1])
+    return [(feed, *row[:2], row[-3], row[-1]) for feed, row in rows]
+
+
+def test_the_impact_preview_foresees_the_second_run(spark, messy_season, versions_of_two_runs):
+    impact = {row[:2]: row for row in loads.impact_preview(spark, messy_season).collect()}
+    assert len(impact) == 15
+    for feed, entity in {version[:2] for version in versions_of_two_runs}:
+        own = [version for version in versions_of_two_runs if version[:2] == (feed, entity)]
+        opened = sum(valid_from == SEASON_END for *_, valid_from, _ in own)
+        closed = sum(not is_current for *_, is_current in own)
+        assert impact[feed, f"fact_{entity}"][3:] == (opened - closed, closed, len(own))
+    report, students = impact["mag", "daily_report"], impact["bak", "enriched_students"]
+    assert report[3:] == (report.offered, 0, 2 * report.offered)
+    assert students.offered == students.would_insert == students.rows_after > 0
+
+
+def test_exported_views_show_the_state_after_both_runs(spark, messy_season, versions_of_two_runs):
+    rows = loads.exported_views(spark, messy_season).collect()
+    sizes = Counter(row.view_name for row in rows)
+    current = Counter(version[:2] for version in versions_of_two_runs if version[-1])
+    assert len(sizes) == 12
+    assert sizes["mag_schedule_summary"] == current.pop(("mag", "schedules"))
+    assert {key: sizes[f"{key[0]}_{key[1][:-1]}_view"] for key in current} == current
+    history = [row.cells.split("|") for row in rows if row.view_name == "bak_contract_history"]
+    assert bag((cells[0], cells[-3], cells[-1]) for cells in history) == bag(
+        (key, str(valid_from), str(is_current).lower())
+        for *table, key, valid_from, is_current in versions_of_two_runs
+        if table == ["bak", "contracts"]
+    )
+
+
 def test_the_link_audit_can_be_strict(spark, warehouse, messy_season):
     linked = {table for link in audits.LINKS for table in (link.child, link.parent)}
     tables = {table: table.current(table.export.read(spark, messy_season)) for table in linked}

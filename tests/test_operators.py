@@ -11,9 +11,17 @@ from matricula.operators import quality
 from matricula.operators.dedup import keep_first, keep_last, stack
 from matricula.operators.graph import chain_roots, connected_components
 from matricula.operators.ids import with_ids
-from matricula.operators.joins import join_in_tiles, lookup, with_key_in, with_key_not_in
-from matricula.operators.merge import merge_dimension, unseen_rows, upsert
+from matricula.operators.joins import (
+    join_in_tiles,
+    left_join_many,
+    lookup,
+    with_key_in,
+    with_key_not_in,
+)
+from matricula.operators.merge import unseen_rows, upsert
+from matricula.operators.outline import with_sections, with_subtotals
 from matricula.operators.running import interval_edges, number_rows, totals_as_of
+from matricula.plans.star import Dimension
 from tests.support import DAY1, DAY2, DAY3, as_dict, bag, final_plan, frame
 
 
@@ -73,6 +81,15 @@ def test_tiles_give_every_pair_once_and_spread_a_crowded_key(spark):
     assert max(Counter(p.task for p in pairs if p.k == "hot").values()) < 60 * 45 / 3
 
 
+@pytest.mark.parametrize("tile_rows", [8, 100])
+def test_a_left_join_keeps_unmatched_rows_beside_crowded_keys(spark, tile_rows):
+    left = [(key, n) for key in ("hot", "alone") for n in range(30)] + [(None, 0)]
+    right = [("hot", 0)] * 20 + [(None, 1), ("right", 2)]
+    sides = frame(spark, "k string, a int", left), frame(spark, "k string, b int", right)
+    expected = [(k, a, b) for k, a in left for b in [b for j, b in right if j == k] or [None]]
+    assert bag(left_join_many(*sides, ["k"], tile_rows)) == bag(expected)
+
+
 def test_ids_are_unique_and_do_not_depend_on_row_order(spark):
     rows = spark.range(500).repartition(4, "id")
     numbered = as_dict(with_ids(rows, "n", ["id"], after=7), "id", "n")
@@ -96,8 +113,8 @@ def test_upsert_overwrites_with_nulls_and_never_deletes(spark):
 
 def test_dimension_members_keep_their_ids_even_with_a_null_in_the_key(spark, warehouse):
     def merge(rows, day):
-        table, batch = warehouse.table("dim"), frame(spark, "k string, v int", rows)
-        return table.replace(merge_dimension(table.read_if_exists(), batch, ["k"], "id", day))
+        members = frame(spark, "k string, v int", rows)
+        return Dimension("dim", "id", ("k",)).load(warehouse, members, day)
 
     first = as_dict(merge([("b", 1), (None, 1)], DAY1), "k", "id")
     second = merge([("a", 2), (None, 2)], DAY2)
@@ -113,6 +130,28 @@ def test_rows_of_a_large_group_are_numbered_across_slices(spark, set_options):
     assert as_dict(numbered, "id", "n") == {n: 1 if n % 3 else n // 3 + 1 for n in range(900)}
 
 
+def test_an_outline_is_numbered_and_summed_across_slices(spark, set_options):
+    set_options({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng = random.Random(0)
+    lines = [(n, rng.randrange(40), rng.choice(["a", " "]), rng.randrange(4)) for n in range(150)]
+    outline = frame(spark, "row_id long, row_num long, label string, level int", lines)
+    sectioned = with_sections(outline)
+    summed = with_subtotals(sectioned.selectExpr("*", "row_id AS x", "0 AS day"), ["x"], "day")
+
+    def sections(number):
+        return [0, *(sum(n <= number and lv <= top for _, n, _, lv in lines) for top in (1, 2))]
+
+    details = [(row_id, sections(number)) for row_id, number, _, level in lines if level == 3]
+    printed = sorted((number, row_id) for row_id, number, label, _ in lines if label == "a")
+    for row in summed.collect():
+        own, place = sections(row.row_num), (row.row_num, row.row_id)
+        assert [0, row.form_no, row.direction_no] == own
+        assert row.row_no == (printed.index(place) + 1 if place in printed else None)
+        inside = (row_id for row_id, other in details if other[row.level] == own[row.level])
+        assert row.x == (row.row_id if row.level == 3 else sum(inside))
+    assert "SinglePartition" not in final_plan(sectioned) + final_plan(summed)
+
+
 def test_totals_as_of_equal_counting_what_is_in_force(spark):
     rng = random.Random(0)
     days = [DAY1 + timedelta(n) for n in range(8)]
