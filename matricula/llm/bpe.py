@@ -73,13 +73,21 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _Codec(self.model)
-            for batch in batches:
-                parts = portions(Ragged.of_lists(batch).sizes, _IDS_AT_ONCE)
-                yield pa.concat_arrays([codec.decode(batch[rows]) for rows in parts])
+            return map(_Codec(self.model).decode, batches)
 
         return decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's `ids` and their `decoded` bytes, from one visit to Python."""
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _Codec(self.model)
+            for ids in map(codec.encode, batches):
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+        return round_trip(text)
+
 
 def serialize_model(tokens: Sequence[bytes]) -> bytes:
     """A SentencePiece BPE model of tokens in rank order. The obligatory unknown piece is last."""
@@ -146,6 +154,10 @@ class _Codec:
         return _regrouped(ids, np.searchsorted(cuts, text.bounds.astype(np.int32)))
 
     def decode(self, lists: pa.Array) -> pa.BinaryArray:
+        parts = portions(Ragged.of_lists(lists).sizes, _IDS_AT_ONCE)
+        return pa.concat_arrays([self._spelled(lists[rows]) for rows in parts])
+
+    def _spelled(self, lists: pa.Array) -> pa.BinaryArray:
         ids = Ragged.of_lists(lists)
         spelled = Ragged.of_bytes(self._tokens.take(ids.values))
         return Ragged(spelled.values, spelled.bounds[ids.bounds]).to_binary()

@@ -11,7 +11,7 @@ from matricula.llm.near_dedup import Likeness, near_duplicate_groups
 from matricula.llm.quality import ACCEPTED_FROM, QualityModel, train_quality_model
 from matricula.llm.sharding import assign_shards
 from matricula.llm.substring_dedup import remove_repeated_passages
-from matricula.llm.tables import checkpoint
+from matricula.llm.tables import checkpoint, limit_arrow_batches
 
 SHARDS = 16
 QUALITY_FOLDS = 3
@@ -105,14 +105,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the number and digest of its token ids, and the digest of their bytes."""
-    tokenizer = ByteBpe.from_ranks()
+    limit_arrow_batches(spark)
     docs = read_table(spark, data_dir, "documents")
-    ids = F.col("ids")
-    return docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids")).select(
+    ids = F.col("tokens.ids")
+    return docs.withColumn("tokens", ByteBpe.from_ranks().round_trip(F.col("text"))).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

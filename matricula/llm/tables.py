@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matricula.functions.text import quoted
 from matricula.scratch import scratch_folder
 
 BROADCAST_IDS = 4_000_000
+ARROW_BATCH_BYTES = 8 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -30,6 +31,14 @@ def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on, have the session hand Python `ARROW_BATCH_BYTES` at a time.
+
+    A column function answers a whole batch at once, and token ids outweigh their text.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
