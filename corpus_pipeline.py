@@ -12,7 +12,7 @@ from matricula.llm.mixing import mixed_documents
 from matricula.llm.near_dedup import drop_near_duplicates
 from matricula.llm.queries import mixture_plan, quality_model, read_table, stored_size
 from matricula.llm.substring_dedup import remove_repeated_passages
-from matricula.llm.tables import checkpoint, packed, unpacked
+from matricula.llm.tables import checkpoint, limit_arrow_batches, packed, unpacked
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,16 +46,17 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, and whether they decode to its text. A null text has none."""
-    tokenizer = ByteBpe.from_ranks()
-    text, ids = F.coalesce("text", F.lit("")), F.col("token_ids")
-    encoded = docs.withColumns({"digest": F.sha2(text, 256), "token_ids": tokenizer.encode(text)})
+    limit_arrow_batches(spark)
+    text, ids = F.coalesce("text", F.lit("")), F.col("tokens.ids")
+    tokens = ByteBpe.from_ranks().round_trip(text)
+    encoded = docs.withColumns({"digest": F.sha2(text, 256), "tokens": tokens})
     return encoded.select(
         "doc_id",
         "lang",
         "source",
-        ids,
+        ids.alias("token_ids"),
         F.size(ids).cast("long").alias("n_tokens"),
-        (F.sha2(tokenizer.decode(ids), 256) == F.col("digest")).alias("round_trip"),
+        (F.sha2("tokens.decoded", 256) == F.col("digest")).alias("round_trip"),
     )
 
 
