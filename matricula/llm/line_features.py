@@ -22,7 +22,6 @@ _BYTE_CLASSES = {
 FEATURES = (
     *_BYTE_CLASSES,
     "words",
-    "words_in_text",
     "word_length",
     "short_words",
     "stuttered_words",
@@ -75,7 +74,6 @@ def describe_lines(texts: pa.Array) -> Lines:
         [
             counts.reshape(len(lines), len(_BYTE_CLASSES)) / letters[:, None],
             lines.sizes,
-            words.hashes.sizes[text_of[first_words]],
             letters / lines.sizes,
             share(word_sizes <= 3),
             share(hashes == previous),
