@@ -15,14 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.llm.arrays import Ragged, factorize, mix, numbers
 from matricula.llm.components import components, with_component
 from matricula.llm.superminhash import band_keys
 from matricula.llm.tables import checkpoint, packed, split_by_ids, unpacked
-from matricula.llm.tiles import in_tiles, map_tiles
+from matricula.llm.tiles import in_tiles, map_tiles, with_centre
 from matricula.llm.words import in_portions, text_shingles
 from matricula.operators.joins import lookup, with_key_in
 
@@ -131,16 +131,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """Pair each member with its bucket's centre: the member with most company over all bands.
-
-    Among edited copies that is the least edited one, which links with most of the others. It also
-    wins in nearly all of their buckets, so a member has few distinct centres.
-    """
-    company = F.sum("size").over(Window.partitionBy("doc_id"))
-    ranked = members.withColumn("standing", F.struct(company, "doc_id"))
-    centres = ranked.groupBy("bucket").agg(F.max("standing")["doc_id"].alias("centre"))
-    pairs = lookup(members, centres, ["bucket"]).where("doc_id != centre")
-    return pairs.select("doc_id", "centre").distinct()
+    pairs = with_centre(members, "doc_id").selectExpr("doc_id", "centre.doc_id AS centre")
+    return pairs.where("doc_id != centre").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -176,10 +168,10 @@ def _remaining_links(members: DataFrame, sets: DataFrame, likeness: Likeness) ->
     firsts = members.groupBy("bucket").agg(F.min("doc_id").alias("first"))
     crowds = components(lookup(members, firsts, ["bucket"]).select("doc_id", "first").distinct())
     docs = members.select("doc_id", "component", "weight").distinct()
-    docs = checkpoint(with_component(docs, "doc_id", crowds, "crowd"), "crowds")
+    docs = with_component(docs, "doc_id", crowds, "crowd")
     sizes = docs.groupBy("crowd", "component").count()
     largest = sizes.groupBy("crowd").agg(F.expr("max(struct(count, component)).component largest"))
-    docs = lookup(docs, largest, ["crowd"])
+    docs = checkpoint(lookup(docs, largest, ["crowd"]), "crowds")
     tiled = in_tiles(
         docs, "crowd", "doc_id", likeness.block_shingles, "weight", settled="component = largest"
     )

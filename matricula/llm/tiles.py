@@ -3,13 +3,25 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matricula.llm.tables import shuffle_partitions
 from matricula.operators.joins import lookup
 
 
+def with_centre(members: DataFrame, member: str) -> DataFrame:
+    """To rows of `member`, `bucket` and its `size`, add the bucket's `centre`: (company, member).
+
+    That is the member with most company over all of its buckets. Among edited copies it is the
+    least edited one, which links with most of the others and wins in nearly all of their buckets.
+    """
+    company = F.sum("size").over(Window.partitionBy(member)).alias("company")
+    ranked = members.withColumn("centre", F.struct(company, member))
+    centres = ranked.groupBy("bucket").agg(F.max("centre").alias("centre"))
+    return lookup(members, centres, ["bucket"])
+
+
 def in_tiles(
     members: DataFrame,
     group: str,
