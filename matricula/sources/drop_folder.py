@@ -33,6 +33,7 @@ _SPREADSHEET_NAME = r"[^/]*\.(?:csv|xlsx|xls)"
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A longer CSV file is decoded as a stream of lines, so that no task has to hold it.
 _LONGEST_HELD_CSV = 64 * 2**20
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def read_drops(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -157,7 +158,11 @@ def decode(files: DataFrame) -> DataFrame:
     """
     if "content" not in files.columns:
         return _decode_in_directories(materialize(files, "listing"))
-    return _decode_contents(files)
+    # Decoding costs much per byte, so an archive too small to split must still reach every core.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    size = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = size < cores * _SMALLEST_SPLIT
+    return _decode_contents(files.repartition(cores, "file_id") if is_small else files)
 
 
 def _decode_contents(files: DataFrame) -> DataFrame:
