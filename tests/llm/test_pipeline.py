@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from matricula.llm.queries import read_table
 from matricula.llm.tables import checkpoint
