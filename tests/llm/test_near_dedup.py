@@ -4,12 +4,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from matricula.llm import queries
+from matricula.llm import queries, queries_sql
 from matricula.llm.arrays import Ragged, mix, running_totals
 from matricula.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
 from matricula.llm.superminhash import signatures
 from tests.llm.texts import AWKWARD, documents, edited, prose, runs, smallest_reachable, words
-from tests.support import bag, frame
+from tests.support import bag, frame, run_sql
 
 
 def groups_by_brute_force(docs, width):
@@ -74,7 +74,9 @@ def test_crowds_chains_and_ties_are_grouped_as_by_brute_force(spark):
 
 def test_the_sample_corpus_is_grouped_as_by_brute_force(spark, sample_season):
     docs = queries.read_table(spark, sample_season, "documents")
-    assert bag(queries.near_duplicates(spark, sample_season)) == groups_by_brute_force(docs, 4)
+    found = bag(queries.near_duplicates(spark, sample_season))
+    assert found == groups_by_brute_force(docs, 4)
+    assert found == bag(run_sql(sample_season, queries_sql.NEAR_DUPLICATES)[1])
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
