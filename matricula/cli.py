@@ -42,6 +42,11 @@ def _report(feed: str, results: Iterable[StepResult]) -> int:
     return int(failed)
 
 
+def _load_options(args: argparse.Namespace) -> LoadOptions:
+    options = LoadOptions(args.on_orphan, args.outbox, args.database)
+    return options if args.run else options.for_rehearsal()
+
+
 def _fetch(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """stage the files in a feed's drop folders"""
     options = {"run": args.run, "strict": args.strict, "staging": args.staging}
@@ -64,7 +69,7 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> int:
         staging=args.staging,
         run_id=args.run_id,
         stop_after=args.stop_after,
-        options=LoadOptions(args.on_orphan, args.outbox),
+        options=_load_options(args),
     )
     for foreseen in (report.preview, report.impact):
         if foreseen is not None:
@@ -84,7 +89,7 @@ def _night(warehouse: Warehouse, args: argparse.Namespace) -> int:
         staging=args.staging,
         run_id=args.run_id,
         retry_delay=args.retry_delay,
-        options=LoadOptions(args.on_orphan, args.outbox if args.run else None),
+        options=_load_options(args),
         replay=args.replay,
     )
     return max(_report(feed, results) for feed, results in outcomes.items())
@@ -150,6 +155,7 @@ _ARGUMENTS = {
     "--format": {"choices": FILE_FORMATS, "default": "parquet"},
     "--on-orphan": {"choices": ORPHAN_POLICIES, "default": "quarantine"},
     "--outbox": {"metavar": "FOLDER", "help": "export the daily master report there"},
+    "--database": {"help": "publish the views in this database of the Spark catalog"},
     "--replay": {"action": "store_true", "help": "ignore files modified after the date"},
     "--date": {"type": date.fromisoformat, "default": date.today(), "help": "today by default"},
     "--run": {"action": "store_true", "help": "write to the warehouse"},
@@ -164,7 +170,7 @@ _ARGUMENTS = {
     "--mag": {"metavar": "FOLDER", "help": "the master drop folders"},
 }
 
-_LOADING = "--date --run --staging --run-id --on-orphan --outbox"
+_LOADING = "--date --run --staging --run-id --on-orphan --outbox --database"
 _COMMANDS = {
     "fetch": (_fetch, "feed folder --date --run --strict --staging"),
     "load": (_load, f"feed {_LOADING} --layer --exports --stop-after"),

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matricula.functions.text import literal, quoted
 from matricula.operators.dedup import stack
 from matricula.operators.quality import row_counts
 from matricula.plans.runs import Run, Step, StepResult, raise_first_error
@@ -25,17 +26,23 @@ ORPHAN_POLICIES = ("quarantine", "fail")
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """Choices for the master feed. Bachelor facts have no orphans, and no report to export."""
+    """How strict a load is, and where it sends its results besides the warehouse."""
 
-    # What a schedule or payment of an unknown applicant does: one of `ORPHAN_POLICIES`.
+    # What a master schedule or payment of an unknown applicant does: one of `ORPHAN_POLICIES`.
     on_orphan: str = "quarantine"
-    # A folder to which the mart step exports the day's report.
+    # A folder to which the mart step exports the day's master report.
     outbox: str | None = None
+    # A database of the session's catalog in which to publish the views, for any SQL client.
+    database: str | None = None
 
     def __post_init__(self):
         if self.on_orphan not in ORPHAN_POLICIES:
             raise ValueError(f"For orphans, choose from {', '.join(ORPHAN_POLICIES)}")
 
+    def for_rehearsal(self) -> "LoadOptions":
+        """The same choices, with nothing sent anywhere."""
+        return replace(self, outbox=None, database=None)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -55,7 +62,10 @@ class Feed:
     views: Callable[[Warehouse], dict[str, DataFrame]]
 
     def steps(self, options: LoadOptions = LoadOptions()) -> list[Step]:
-        return [Step("typed", "ods", self._load_typed_tables), *self.later_steps(options)]
+        steps = [Step("typed", "ods", self._load_typed_tables), *self.later_steps(options)]
+        if options.database:
+            steps.append(Step("views", "mart", partial(self._publish_views, options.database)))
+        return steps
 
     @property
     def tables(self) -> list[str]:
@@ -74,6 +84,20 @@ class Feed:
     def _load_typed_tables(self, warehouse: Warehouse, day: date) -> None:
         side_by_side(warehouse.spark, (partial(t.load, warehouse, day) for t in self.typed_tables))
 
+    def _publish_views(self, database: str, warehouse: Warehouse, _: date) -> None:
+        """Store each view's rows, then point a catalog view at them. Readers never see a mix."""
+        sql, home = warehouse.spark.sql, quoted(database)
+        sql(f"CREATE DATABASE IF NOT EXISTS {home} LOCATION {literal(f'{warehouse.root}/catalog')}")
+
+        def publish(name: str, rows: DataFrame) -> None:
+            table = warehouse.table(f"views/{name}")
+            table.replace(rows)
+            files = f"parquet.{quoted(table.last_write())}"
+            sql(f"CREATE OR REPLACE VIEW {home}.{name} AS SELECT * FROM {files}")
+
+        views = self.views(warehouse).items()
+        side_by_side(warehouse.spark, (partial(publish, *view) for view in views))
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -148,8 +172,7 @@ def rehearse_load(
     all that it is offered, and replaces the rows that this displaces. Nothing is exported.
     """
     sandbox = warehouse.sandbox()
-    unsent = replace(options, outbox=None)
-    report = load_warehouse(sandbox, feed, day, run=True, options=unsent, **plan)
+    report = load_warehouse(sandbox, feed, day, run=True, options=options.for_rehearsal(), **plan)
     report.raise_on_failure()
 
     layers = {step.layer for step in report.steps}

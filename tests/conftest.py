@@ -9,11 +9,12 @@ from tests.messy import write_messy_season
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -32,11 +32,13 @@ def test_two_nights_from_folders_to_an_exported_report(spark, tmp_path, capsys):
 
     write("mag/dogovor.csv", f"{header}K1;A1;Право / Law;2;Оплачен\n")
     write("mag/kvitanc.csv", "Номер;Регистрационный номер;Сумма\n1;A1;1 000,50\n")
-    sending = ("--date", "2025-07-02", "--outbox", tmp_path / "sent")
+    sending = ("--date", "2025-07-02", "--outbox", tmp_path / "sent", "--database", "shared")
     assert "daily_report" in matricula("load", "mag", *sending)[1]
-    assert not os.path.exists(tmp_path / "sent")
+    assert not os.path.exists(tmp_path / "sent") and not spark.catalog.databaseExists("shared")
     assert matricula(*night, *sending, "--run")[0] == 0
     assert os.path.exists(tmp_path / "sent/master_report_2025-07-02.csv")
+    assert spark.newSession().table("shared.v_mag_contract_history").count() == 2
+    assert spark.newSession().table("shared.v_mag_schedule_summary").isEmpty()
 
     assert matricula("view", "v_mag_contract_history", tmp_path / "all", "--format", "csv")[0] == 0
     assert spark.read.csv(str(tmp_path / "all"), header=True).count() == 2
