@@ -141,6 +141,8 @@ class _Codec:
 
         No pre-token holds a visible character and then a space, so texts are cut between the two.
         """
+        # A worker outlives its tasks, and Arrow's allocator would keep all that they have freed.
+        pa.default_memory_pool().release_unused()
         text = Ragged.of_bytes(texts)
         data, is_cut = text.values, np.zeros(len(text.values) + 1, bool)
         is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)

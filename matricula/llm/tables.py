@@ -9,7 +9,7 @@ from matricula.functions.text import quoted
 from matricula.scratch import scratch_folder
 
 BROADCAST_IDS = 4_000_000
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 2 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
