@@ -37,8 +37,7 @@ class _Season:
         if columns:
             kept = {"code_applicant", *dimensions.PROGRAM_KEY, "load_date", *columns}
             self.records = self.records.map(lambda rows: rows.drop(*set(rows.columns) - kept))
-        writes = (partial(materialize, rows, "typed") for rows in self.records)
-        self.records = Records(*side_by_side(self.warehouse.spark, writes))
+        self.records = _stored(self.records)
         return self
 
     @cached_property
@@ -78,6 +77,11 @@ class _Season:
         return tuple(side_by_side(self.warehouse.spark, jobs))
 
 
+def _stored(records: Records) -> Records:
+    writes = (partial(materialize, rows, "records") for rows in records)
+    return Records(*side_by_side(records.contracts.sparkSession, writes))
+
+
 def _typed(spark: SparkSession, data_dir: str, table: TypedTable) -> DataFrame:
     stored = table.rebuild(Warehouse.temporary(spark), table.export.read(spark, data_dir))
     return stored.drop("created_on", "updated_on")
@@ -247,7 +251,10 @@ def ranked_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student mart: each contract beside its applicant's twenty ranked choices."""
-    return marts.enriched_students(*_Season(spark, data_dir).typed_once().facts_and_applicants())
+    current, applicants = _Season(spark, data_dir).typed_once().facts_and_applicants()
+    unused = {*typed.RANKS, "full_name", "uniq_code", "reg_number", "sspvo_status"} - {"rank2"}
+    respelled_once = _stored(current.map(lambda rows: rows.drop(*unused)))
+    return marts.enriched_students(respelled_once, applicants)
 
 
 def applicant_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,7 +186,7 @@ def test_each_backfilled_report_knows_only_the_loads_up_to_its_date(spark, seaso
         (master.applicant_summary, "mag_contracts.parquet", 1),
         (quality.layer_counts, "mag_contracts.parquet", 2),
         (bachelor.admission_stats, "bak_[a-z]+.parquet", 0),
-        (bachelor.enriched_students, "", 12),
+        (bachelor.enriched_students, "", 7),
     ],
 )
 def test_tables_are_not_scanned_over_and_over(spark, set_options, season, query, table, most_scans):
