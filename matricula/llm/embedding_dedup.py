@@ -4,6 +4,9 @@ Equal vectors are folded into one point. The tables hold only the points' 32-byt
 travel only to the buckets in which they have a candidate. A pair is judged once, in the first table
 that holds it. Crowded buckets are cut into tiles, never capped, and a tile returns counts and a
 spanning forest instead of its pairs.
+
+Points within half the linking angle of one centre all link with each other. A crowd of near copies
+is thus counted as a clique, at one comparison per member, and meets only outsiders in the tiles.
 """
 
 from collections.abc import Iterator
@@ -18,9 +21,11 @@ from matricula.llm.arrays import Ragged, numbers
 from matricula.llm.components import components, union_find, with_component
 from matricula.llm.itq import CODE_WORDS, HammingTables, Quantiser, scaled, unit
 from matricula.llm.tables import checkpoint
-from matricula.llm.tiles import in_tiles, map_tiles
-from matricula.operators.joins import lookup
+from matricula.llm.tiles import in_tiles, map_tiles, with_centre
+from matricula.operators.joins import lookup, with_key_not_in
 
+_LINKS = "point long, links long, root long"
+_ROUNDING = 1e-9
 _USABLE = (
     "vec_id IS NOT NULL AND exists(embedding, x -> x != 0)"
     " AND forall(embedding, x -> abs(x) < double('inf'))"
@@ -32,13 +37,15 @@ class Closeness:
     """When two vectors link, and how hard to look.
 
     The index is fitted on `sample_size` distinct vectors, so as to find `recall` of the pairs at
-    exactly `cosine`; closer pairs are found more surely. Every vector is indexed.
+    exactly `cosine`; closer pairs are found more surely. Every vector is indexed. Cliques are
+    sought in the buckets of more than `crowd_points`.
     """
 
     cosine: float = 0.9
     recall: float = 0.995
     sample_size: int = 4096
     block_points: int = 1024
+    crowd_points: int = 256
     seed: int = 0
 
 
@@ -63,7 +70,7 @@ def near_duplicate_vectors(vectors: DataFrame, closeness: Closeness = Closeness(
         F.count("*").alias("copies"),
     )
     points = checkpoint(points.withColumn("point", F.monotonically_increasing_id()), "points")
-    found = checkpoint(_linked_points(points, closeness), "neighbours")
+    found = _linked_points(points, closeness)
 
     roots = components(found.select("point", "root"))
     grouped = with_component(points.drop("embedding"), "point", roots, "root")
@@ -79,7 +86,7 @@ def near_duplicate_vectors(vectors: DataFrame, closeness: Closeness = Closeness(
 
 
 def _linked_points(points: DataFrame, closeness: Closeness) -> DataFrame:
-    """For each tile in which a point has links: (point, links, root), the root being the tile's."""
+    """A row of `_LINKS` for each clique or tile in which a point has any, with its root there."""
     sample = points.orderBy("digest").limit(closeness.sample_size).select("embedding")
     sample = Ragged.of_lists(sample.toArrow()["embedding"])
     if not len(sample):
@@ -90,8 +97,11 @@ def _linked_points(points: DataFrame, closeness: Closeness) -> DataFrame:
     tables = HammingTables.fit(
         quantiser, sample, points.count(), closeness.cosine, closeness.recall, random
     )
-    entries = _table_entries(checkpoint(_coded(points, quantiser), "codes"), tables)
-    tiled = in_tiles(entries, "bucket", "point", closeness.block_points).drop("bucket")
+    coded = checkpoint(_coded(points, quantiser), "codes")
+    cliques = checkpoint(_cliques(_table_entries(coded, tables), points, closeness), "cliques")
+    entries = _marked_entries(coded, cliques, tables)
+    tiled = in_tiles(entries, "bucket", "point", closeness.block_points, settled="settled")
+    tiled = tiled.drop("bucket", "settled")
 
     def retrieve(tile: pa.Table) -> pa.Table:
         return tile.filter(np.bincount(_candidates(tile, tables).ravel(), minlength=len(tile)) > 0)
@@ -101,7 +111,41 @@ def _linked_points(points: DataFrame, closeness: Closeness) -> DataFrame:
 
     retrieved = map_tiles(tiled, retrieve, tiled.schema)
     loaded = lookup(retrieved, points.select("point", "copies", "embedding"), ["point"], "inner")
-    return map_tiles(loaded, rerank, "point long, links long, root long")
+    totals = cliques.groupBy("clique").agg(F.expr("sum(copies) total"), F.expr("min(point) root"))
+    inside = lookup(cliques, totals, ["clique"]).selectExpr("point", "total - copies links", "root")
+    return inside.union(checkpoint(map_tiles(loaded, rerank, _LINKS), "reranked"))
+
+
+def _cliques(entries: DataFrame, points: DataFrame, closeness: Closeness) -> DataFrame:
+    """(point, copies, clique) for the points that lie close enough to the centre of their crowd."""
+
+    @F.arrow_udf("double")
+    def cosines(one: pa.Array, other: pa.Array) -> pa.Array:
+        one, other = (unit(scaled(v, v.sizes.max())) for v in map(Ragged.of_lists, (one, other)))
+        return pa.array((one * other).sum(axis=1))
+
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    crowded = sizes.where(F.col("size") > closeness.crowd_points)
+    members = lookup(entries.select("point", "bucket"), crowded, ["bucket"], "inner")
+    centred = with_centre(checkpoint(members, "crowds"), "point")
+    chosen = centred.groupBy("point").agg(F.max("centre")["point"].alias("clique"))
+    own = lookup(chosen, points.select("point", "copies", "embedding"), ["point"], "inner")
+    both = lookup(own, points.selectExpr("point clique", "embedding centre"), ["clique"], "inner")
+    of_half_angle = ((1 + closeness.cosine) / 2) ** 0.5 + _ROUNDING
+    close = both.where(cosines("embedding", "centre") >= of_half_angle)
+    return close.select("point", "copies", "clique")
+
+
+def _marked_entries(coded: DataFrame, cliques: DataFrame, tables: HammingTables) -> DataFrame:
+    """The table entries with their `clique`. The largest one in each bucket is `settled`."""
+    alone = with_key_not_in(coded, cliques, ["point"]).selectExpr("*", "-1 - point AS clique")
+    joined = lookup(coded, cliques.drop("copies"), ["point"], "inner")
+    entries = _table_entries(joined, tables)
+    sizes = entries.groupBy("bucket", "clique").count()
+    largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, clique)).clique AS largest"))
+    marked = lookup(entries, largest, ["bucket"]).withColumn("settled", F.expr("clique = largest"))
+    unsettled = _table_entries(alone, tables).withColumn("settled", F.lit(False))
+    return unsettled.unionByName(checkpoint(marked.drop("largest"), "clique-entries"))
 
 
 def _coded(points: DataFrame, quantiser: Quantiser) -> DataFrame:
@@ -122,7 +166,7 @@ def _table_entries(coded: DataFrame, tables: HammingTables) -> DataFrame:
     masks = f"CAST(array({masks}) AS ARRAY<ARRAY<BIGINT>>)"
     key = ", ".join(f"code[{word}] & mask[{word}]" for word in range(CODE_WORDS))
     entries = coded.selectExpr("*", f"posexplode({masks}) AS (number, mask)")
-    return entries.selectExpr("point", "code", "number", f"xxhash64(number, size, {key}) bucket")
+    return entries.selectExpr("*", f"xxhash64(number, size, {key}) AS bucket").drop("size", "mask")
 
 
 def _candidates(tile: pa.Table, tables: HammingTables) -> np.ndarray:
@@ -131,7 +175,8 @@ def _candidates(tile: pa.Table, tables: HammingTables) -> np.ndarray:
     on_left, on_right = numbers(tile["on_left"]), numbers(tile["on_right"])
     left, right = np.flatnonzero(on_left), np.flatnonzero(on_right)
     first, second = tables.candidates(codes[left], codes[right], tile["number"][0].as_py())
-    pairs = np.array([left[first], right[second]])
+    pairs, clique = np.array([left[first], right[second]]), numbers(tile["clique"])
+    pairs = pairs[:, clique[pairs[0]] != clique[pairs[1]]]
     return pairs[:, pairs[0] < pairs[1]] if on_left[0] and on_right[0] else pairs
 
 

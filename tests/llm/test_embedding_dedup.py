@@ -58,14 +58,26 @@ def test_the_recall_holds_when_every_hyperplane_cuts_through_one_crowd(spark):
     assert 0.99 * 150 * 149 <= sum(row.n_links for row in found) <= 150 * 149
 
 
-def test_a_crowd_with_copies_is_counted_exactly_across_tiles(spark):
+@pytest.mark.parametrize("crowd_points", [20, 1000], ids=["as a clique", "in tiles"])
+def test_a_crowd_with_copies_is_counted_exactly(spark, crowd_points):
     random = np.random.default_rng(2)
     crowd = crowd_of(150, random)
     points = np.vstack([random.normal(size=(300, 32)), crowd, crowd[:5], crowd[[0] * 40]])
     links = true_links(points)
     roots = smallest_reachable(range(len(points)), np.argwhere(links).tolist())
     expected = [(n, links[n].sum(), root, n == root) for n, root in roots.items()]
-    assert bag(search(spark, points, block_points=40)) == bag(expected)
+    assert bag(search(spark, points, block_points=40, crowd_points=crowd_points)) == bag(expected)
+
+
+def test_a_clique_still_meets_its_fringe_and_invents_no_link(spark):
+    random = np.random.default_rng(3)
+    centre = np.tile(unit(random.normal(size=(1, 8))), (300, 1))
+    crowd = at_cosine(centre, 1 - np.geomspace(1e-4, 0.15, 300)[:, None], random)
+    points = np.vstack([crowd, random.normal(size=(300, 8))])
+    found = np.array([row.n_links for row in search(spark, points, crowd_points=20)])
+    expected = true_links(points).sum(axis=1)
+    assert (found <= expected).all()
+    assert found[200:].sum() >= 0.99 * expected[200:].sum()
 
 
 def test_unusable_vectors_link_with_nothing(spark):
