@@ -96,8 +96,7 @@ class TypedTable:
         All staged spellings of such a key compete. Other keys are neither shuffled nor written.
         """
         staging, table = warehouse.table(staging_table(self.export)), warehouse.table(self.table)
-        progress = warehouse.table(f"progress/{self.table}")
-        seen = progress.read().first().seen if progress.exists() and table.exists() else None
+        seen = table.note()
         if (newest := staging.last_write() or "") == seen:
             return
         staged = read_staged(warehouse, self.export)
@@ -110,7 +109,7 @@ class TypedTable:
         raw = staged if fresh is None else fresh
         merged = upsert(self._stored_for(table, raw), self._winners(keyed, []), self.key, day)
         self._store(warehouse, partial(table.upsert, merged, self.key), raw)
-        progress.replace(warehouse.spark.sql(f"SELECT {literal(newest)} AS seen"))
+        table.leave_note(newest)
 
     def upsert_loads(self, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         """Upsert landed exports load by load, past staging, and return the whole table.

@@ -27,6 +27,7 @@ from matricula.operators.merge import replace_by_key
 from matricula.scratch import scratch_folder
 
 _SCHEMA_FILE = "_schema.json"
+_NOTE_FILE = "_note.txt"
 _REMOVED = "_removed"
 # Readers apply upserts with a join. They are folded into the table when there are many, or when
 # they are too large to broadcast and a good share of the table.
@@ -95,6 +96,14 @@ class Table:
         later = (self._scan([path]) for path in paths[paths.index(write) + 1 :])
         return _without_removed(stack([self._scan([write]).limit(0), *later]))
 
+    def leave_note(self, text: str) -> None:
+        """Attach a text to the write just made. It holds until the next one."""
+        self._files.write_text(f"{self.last_write()}/{_NOTE_FILE}", text)
+
+    def note(self) -> str | None:
+        path = f"{self.last_write() or self.path}/{_NOTE_FILE}"
+        return self._files.read_text(path) if self._files.exists(path) else None
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's content, and return them as stored."""
         return self._write(rows, "replace", partition_by)
