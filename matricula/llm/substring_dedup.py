@@ -59,8 +59,10 @@ def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> Da
     touched, clean = split_by_ids(docs, findings.select("doc_id"))
     touched = lookup(packed(touched, **identity), findings, _TEXT_KEY)
     no_sources = F.array().cast("array<long>")
+    # Otherwise a caller's filter on the result would make Spark cut every text twice.
+    cut_once = cut.asNondeterministic()
     shortened = unpacked(
-        touched.withColumn("cut", cut("row.text", "matches", "repeated")),
+        touched.withColumn("cut", cut_once("row.text", "matches", "repeated")),
         text=F.when(F.col("row.text").isNotNull(), F.col("cut.text")),
         removed_words=F.col("cut.removed_words"),
         spans=F.col("cut.spans"),

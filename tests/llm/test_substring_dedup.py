@@ -10,7 +10,7 @@ from matricula.llm.compact_windows import compact_windows
 from matricula.llm.passages import Passages
 from matricula.llm.substring_dedup import remove_repeated_passages
 from tests.llm.texts import AWKWARD, documents, edited, prose, runs, words
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 
 def wide_nodes(ranks, left, right, width):
@@ -85,6 +85,7 @@ def test_passages_are_cut_from_all_but_their_first_document(spark):
     expected = [(), range(10, 60), (), range(10, 130), range(81), (), range(120)]
     result = remove_repeated_passages(docs)
     assert removed_places(docs, result) == dict(enumerate(map(set, expected)))
+    assert final_plan(result.where("text != ''")).count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("rule", [Passages(percent=100), Passages(12, 3, 100, hashes=4, enough=4)])
