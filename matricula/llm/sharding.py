@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from matricula.llm.arrays import Ragged
 from matricula.llm.tables import checkpoint, cuts_below, packed, unpacked
+from matricula.operators.running import number_rows
 
 OVERSAMPLING = 16
+# Where `range_size` asks for more ranges than this, they grow instead, which bounds the sample.
+MOST_SIZED_RANGES = 1 << 16
 
 # A position is a key and its tie-breaker as one unsigned 128-bit number.
 _TIES = 1 << 64
@@ -50,8 +53,8 @@ def assign_shards(
     the mean by at most two ranges or the largest record. Partitioning does not change the result.
 
     Null keys and ties sort first, and a size that is null or below 1 counts as 1. Records that are
-    equal in key and tie get distinct slots in no particular order. With few records, some shards
-    stay empty.
+    equal in key and tie get distinct slots in no particular order, and a crowd of them is spread
+    over tasks like any other records. With few records, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -62,7 +65,8 @@ def assign_shards(
 
     cuts: list[int] = []
     ranges = _measured(loads, cuts)
-    target = min(sum(part.size for part in ranges) / (shards * ranges_per_shard), range_size)
+    total = sum(part.size for part in ranges)
+    target = min(total / (shards * ranges_per_shard), max(range_size, total / MOST_SIZED_RANGES))
     for attempt in count():
         overfull = [part for part in ranges if part.size > 2 * target and part.first < part.last]
         if not overfull:
@@ -71,11 +75,8 @@ def assign_shards(
         cuts = sorted({*cuts, *(cut for sample in samples for cut in _splitters(sample, target))})
         ranges = _measured(loads, cuts)
 
-    earlier_rows = list(accumulate((part.rows for part in ranges[:-1]), initial=0))
-    ranged = keyed.withColumn("earlier", _by_range([p.first for p in ranges[1:]], earlier_rows))
-    in_range = F.row_number().over(Window.partitionBy("earlier").orderBy("position"))
     starts = _shard_starts(ranges, shards)
-    numbered = ranged.withColumn("number", F.col("earlier") + in_range)
+    numbered = _numbered(keyed, ranges, 2 * target)
     sharded = numbered.withColumn("shard", cuts_below(F.col("number"), starts[1:]))
     slot = F.expr(f"number - 1 - array({', '.join(map(str, starts))})[shard]")
     return unpacked(sharded, shard=F.col("shard"), slot=slot)
@@ -145,6 +146,27 @@ def _splitters(sample: Sequence[tuple[int, float]], target: float) -> Iterator[i
         filled += weight
 
 
+def _numbered(keyed: DataFrame, ranges: Sequence[_Range], full: float) -> DataFrame:
+    """Add each record's `number` from 1, in the order of positions.
+
+    A range that is still larger than `full` has a single position. Nothing in its records tells
+    them apart, so they are stored with a serial number, and divided among tasks by that.
+    """
+    earlier_rows = list(accumulate((part.rows for part in ranges[:-1]), initial=0))
+    ranged = keyed.withColumn("earlier", _by_range([p.first for p in ranges[1:]], earlier_rows))
+    in_range = F.row_number().over(Window.partitionBy("earlier").orderBy("position"))
+    crowds = [n for n, part in zip(earlier_rows, ranges) if part.size > full and part.rows > 1]
+    if crowds:
+        in_crowd = F.col("earlier").isin(crowds)
+        serial = ranged.where(in_crowd).withColumn("serial", F.monotonically_increasing_id())
+        crowded = number_rows(checkpoint(serial, "crowds"), ["earlier"], ["serial"], "place")
+        others = ranged.where(~in_crowd).withColumn("place", in_range)
+        placed = others.unionByName(crowded.drop("serial"))
+    else:
+        placed = ranged.withColumn("place", in_range)
+    return placed.withColumn("number", F.col("earlier") + F.col("place"))
+
+
 def _shard_starts(ranges: Sequence[_Range], shards: int) -> list[int]:
     """How many records precede each shard.
 
