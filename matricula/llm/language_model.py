@@ -36,6 +36,7 @@ def score_documents(
     order: int = 3,
     novelty: float = 5.0,
     block_tokens: int = 750_000,
+    fan_in: int = 16_384,
 ) -> DataFrame:
     """Learn from the rows for which `training` is true, and score all rows.
 
@@ -44,31 +45,35 @@ def score_documents(
     two log10 probabilities of the text. `base_score` is that of the automaton's last resort, in
     which a token seen c times has (c + 0.5) / (N + 0.5 (V + 1)) for V distinct tokens; all unknown
     words count as one more. `score` is that of the whole model, of n-grams up to `order`. A higher
-    `novelty` leaves more to shorter histories; 1 is plain Witten-Bell smoothing.
+    `novelty` leaves more to shorter histories; 1 is plain Witten-Bell smoothing. `block_tokens`
+    and `fan_in`, the number of blocks whose counts meet in a task, only bound a task's memory.
 
     Null and blank texts are a lone end mark. A null `training` is false. Repeated rows are counted
     and scored as often as they occur, and ids may be null. Other columns are ignored.
     """
     if order < 1 or novelty <= 0:
         raise ValueError("The order and the novelty must be positive")
+    if fan_in < 2:
+        raise ValueError("A task must sum the counts of at least two blocks")
     flag = F.coalesce(training, F.lit(False)).alias("training")
     blocks = _blocks(docs.select(F.col("doc_id").cast("long"), "text", flag), block_tokens)
     totals = blocks.agg(F.zeroifnull(F.sum("n_tokens")), F.zeroifnull(F.sum("train_tokens")))
     all_tokens, train_tokens = totals.first()
-    shards = all_tokens // block_tokens + 1
+    full_blocks = all_tokens // block_tokens + 1
+    shards = min(full_blocks, fan_in)
 
     # Longest first: the number of distinct words after a history is a count of longer grams.
     answers: dict[int, DataFrame] = {}
     for length in range(order, 0, -1):
         questions = _questions(blocks, answers.get(length + 1), length, shards)
-        answers[length] = checkpoint(tallies.answer(questions), "ngram-counts")
+        answers[length] = checkpoint(tallies.answer(questions, full_blocks, fan_in), "ngram-counts")
     with_start_mark = answers[1].agg(F.zeroifnull(F.sum("owned"))).first()[0]
     unigram_total = train_tokens + 0.5 * max(with_start_mark, 1)
 
     def score(block: pa.StructScalar) -> pa.RecordBatch:
         tokens, levels = _unpack(block, order)
         sums = [
-            tallies.read(block[f"answers_{length}"], grams.keys, shards)[1]
+            tallies.read(block[f"answers_{length}"].values, grams.keys, shards)[1]
             for length, grams in enumerate(levels, 1)
         ]
         counts, followers = [rows[0] for rows in sums], [rows[-1] for rows in sums]
@@ -157,7 +162,7 @@ def _questions(blocks: DataFrame, longer: DataFrame | None, length: int, shards:
                 continue
             grams, histories = levels[length - 1], np.zeros(0, np.int32)
             if len(levels) > length:
-                owns, _ = tallies.read(block["longer"], levels[length].keys, shards)
+                owns, _ = tallies.read(block["longer"].values, levels[length].keys, shards)
                 histories = levels[length].history[owns]
             counts = [grams.counts]
             if is_history:

@@ -4,6 +4,10 @@ A block of the corpus sends its distinct keys with its own counts, and gets the
 back in the same order. Keys are dealt to shards by their hash. A key has one entry per block, so a
 frequent one weighs no more than that. One row carries all entries from a block to a shard: that is
 about seven bytes per key, where a row per key takes three times the bytes and far more time.
+
+A shard hears from about `fan_in` blocks at most. More blocks are dealt into regions, and the shards
+of each region ask for their keys as if they were blocks. At any size of the corpus, a task thus
+holds about a block's worth of entries, however common its keys are, and rows stay well filled.
 """
 
 from collections.abc import Sequence
@@ -13,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matricula.llm.arrays import Ragged, factorize, run_starts, running_totals
+from matricula.llm.arrays import Ragged, factorize, mix, numbers, run_starts, running_totals
+from matricula.llm.tables import checkpoint
 
 QUESTIONS = "block long, shard long, keys binary, counts binary"
 
+_ANSWERS = "block long, shard long, sums binary, owned long"
 # A key's high bits pick its shard, and its low 48 tell it from the shard's other million.
 _KEY_BYTES = 6
 
@@ -63,35 +69,20 @@ def ask(block: int, keys: np.ndarray, counts: Sequence[np.ndarray], shards: int)
     )
 
 
-def answer(questions: DataFrame) -> DataFrame:
-    """(block, shard, sums, owned) for each question.
+def answer(questions: DataFrame, blocks: int, fan_in: int) -> DataFrame:
+    """(block, shard, sums, owned) for each question, from the equivalent of `blocks` full blocks.
 
-    Of the blocks that have a positive first count for a key, the first owns it. Summing anything
+    Of the blocks that have a positive first count for a key, exactly one owns it. Summing anything
     over the owned keys of all blocks therefore counts each key once.
     """
+    if blocks > fan_in:
+        return _answer_by_regions(questions, -(-blocks // fan_in), fan_in)
 
-    def tally(asked: pa.Table) -> pa.Table:
-        asked = asked.sort_by("block")
-        short = Ragged.of_bytes(asked["keys"])
-        keys = np.zeros((len(short.values) // _KEY_BYTES, 8), np.uint8)
-        keys[:, :_KEY_BYTES] = short.values.reshape(-1, _KEY_BYTES)
-        codes, distinct = factorize(keys.view("<u8").ravel())
-        entries = Ragged(codes, short.bounds // _KEY_BYTES)
-        counts = from_varints(Ragged.of_bytes(asked["counts"]).values).reshape(len(codes), -1)
-
-        holders = np.flatnonzero(counts[:, 0])
-        owner = np.full(len(distinct), len(codes))
-        np.minimum.at(owner, codes[holders], holders)
-        owns = owner[codes] == np.arange(len(codes))
-        for column in counts.T:
-            column[:] = np.bincount(codes, column)[codes]
-        counts[:, 0] = counts[:, 0] << 1 | owns
-        sums = to_varints(Ragged(counts.ravel(), entries.bounds * counts.shape[1])).to_binary()
-        names = ["block", "shard", "sums", "owned"]
-        return pa.table([asked["block"], asked["shard"], sums, entries.sums(owns)], names)
+    def reply(asked: pa.Table) -> pa.Table:
+        tally = _Tally(asked)
+        return tally.answers(tally.sums[0] > 0, tally.sums)
 
-    schema = "block long, shard long, sums binary, owned long"
-    return questions.groupBy("shard").applyInArrow(tally, schema)
+    return questions.groupBy("shard").applyInArrow(reply, _ANSWERS)
 
 
 def by_block(answers: DataFrame, column: str) -> DataFrame:
@@ -100,9 +91,9 @@ def by_block(answers: DataFrame, column: str) -> DataFrame:
     return answers.groupBy("block").agg(in_order["sums"].alias(column))
 
 
-def read(answers: pa.ListScalar, keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+def read(answers: pa.Array, keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """For the keys that a block asked about: which it owns, and a row of sums for each count."""
-    cells = from_varints(Ragged.of_bytes(answers.values).values).reshape(len(keys), -1)
+    cells = from_varints(Ragged.of_bytes(answers).values).reshape(len(keys), -1)
     sums = np.empty(cells.T.shape, np.int64)
     sums[:, _by_shard(keys, shards)[0]] = cells.T
     owns = sums[0] & 1 == 1
@@ -110,6 +101,58 @@ def read(answers: pa.ListScalar, keys: np.ndarray, shards: int) -> tuple[np.ndar
     return owns, sums
 
 
+class _Tally:
+    """The questions to one shard: their distinct `keys`, and a row of `sums` for each count."""
+
+    def __init__(self, asked: pa.Table):
+        asked = asked.sort_by("block")
+        short = Ragged.of_bytes(asked["keys"])
+        keys = np.zeros((len(short.values) // _KEY_BYTES, 8), np.uint8)
+        keys[:, :_KEY_BYTES] = short.values.reshape(-1, _KEY_BYTES)
+        codes, self.keys = factorize(keys.view("<u8").ravel())
+        counts = from_varints(Ragged.of_bytes(asked["counts"]).values).reshape(len(codes), -1)
+        self.sums = np.array([np.bincount(codes, column) for column in counts.T], np.int64)
+        self._askers = asked.select(["block", "shard"])
+        self._entries = Ragged(codes, short.bounds // _KEY_BYTES)
+        self._holders = np.flatnonzero(counts[:, 0])
+
+    def answers(self, owned: np.ndarray, totals: np.ndarray) -> pa.Table:
+        """Tell each block the `totals` of its keys. An `owned` key goes to its first holder."""
+        entries, codes = self._entries, self._entries.values
+        first_holder = np.full(len(self.keys), len(codes))
+        np.minimum.at(first_holder, codes[self._holders], self._holders)
+        owns = np.zeros(len(codes), bool)
+        owns[first_holder[owned]] = True
+        cells = np.column_stack([totals[0][codes] << 1 | owns, *(row[codes] for row in totals[1:])])
+        sums = to_varints(Ragged(cells.ravel(), entries.bounds * len(totals))).to_binary()
+        columns = [*self._askers.columns, sums, entries.sums(owns)]
+        return pa.table(columns, ["block", "shard", "sums", "owned"])
+
+
+def _answer_by_regions(questions: DataFrame, regions: int, fan_in: int) -> DataFrame:
+    """Sum within each region, ask for the sums of all regions, and hand those back down."""
+    parts = min(regions, fan_in)
+
+    def onward_keys(tally: _Tally) -> np.ndarray:
+        return tally.keys | mix(tally.keys, regions) << 8 * _KEY_BYTES
+
+    def ask_onward(asked: pa.Table) -> pa.Table:
+        tally, region, shard = _Tally(asked), asked["region"][0].as_py(), asked["shard"][0].as_py()
+        onward = pa.table(ask(region, onward_keys(tally), tally.sums, parts))
+        return onward.set_column(1, "shard", pa.array(shard * parts + numbers(onward["shard"])))
+
+    def hand_down(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        tally = _Tally(asked)
+        return tally.answers(*read(replies.sort_by("part")["sums"], onward_keys(tally), parts))
+
+    dealt = questions.withColumn("region", F.pmod(F.xxhash64("block"), F.lit(regions)))
+    by_region = checkpoint(dealt, "questions").groupBy("region", "shard")
+    replies = answer(by_region.applyInArrow(ask_onward, QUESTIONS), regions, fan_in)
+    replies = checkpoint(replies.selectExpr("block AS region", "shard AS part", "sums"), "replies")
+    replies = replies.withColumn("shard", F.expr(f"part DIV {parts}"))
+    return by_region.cogroup(replies.groupBy("region", "shard")).applyInArrow(hand_down, _ANSWERS)
+
+
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     shard = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")

@@ -69,6 +69,18 @@ def test_the_automaton_scores_as_the_plain_model_across_blocks(spark, order):
         assert row[2:] == pytest.approx(model.figures(text), rel=1e-9)
 
 
+def test_counts_summed_through_two_levels_of_regions_give_the_same_scores(spark):
+    draw = random.Random(1)
+    vocabulary = ["the"] * 20 + [f"w{n}" for n in range(40)]
+    texts = [" ".join(draw.choices(vocabulary, k=draw.randint(0, 60))) for _ in range(300)]
+    rows = [(n, text, n % 4 > 0) for n, text in enumerate([*texts, *AWKWARD])]
+    model = PlainModel([text for _, text, training in rows if training], order=3)
+    docs = frame(spark, SCHEMA, rows).repartition(12)
+    found = sorted(score_documents(docs, F.col("score"), block_tokens=800, fan_in=3).collect())
+    expected = [pytest.approx(model.figures(text), rel=1e-9) for _, text, _ in rows]
+    assert [row[2:] for row in found] == expected
+
+
 @pytest.mark.parametrize(
     "rows", [[], [(None, None, True)] * 2, [(1, "nothing was learned", False)] * 2]
 )
