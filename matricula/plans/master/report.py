@@ -147,21 +147,31 @@ def read_snapshot(warehouse: Warehouse, day: date) -> DataFrame:
     return warehouse.read(REPORT_TABLE).where(F.col("report_date") == day).drop("report_date")
 
 
-def write_daily_report(
-    warehouse: Warehouse, tables: Tables, raw_outline: DataFrame, day: date
-) -> int:
-    """Store the report of `day`, compared with the newest earlier one. Returns its row count."""
+def filled_report(tables: Tables, lines: DataFrame, day: date) -> DataFrame:
+    """`outline_lines` with the figures of `day`. It depends on no stored report."""
     metrics = program_metrics(tables.contracts, tables.schedules, tables.payments)
     figures = (metrics, tables.criteria, tables.plan)
     dated = [rows.withColumn("report_date", F.lit(day)) for rows in figures]
-    snapshots = fill_outline(outline_lines(raw_outline), [day], *dated)
+    return fill_outline(lines, [day], *dated)
+
 
+def write_daily_report(
+    warehouse: Warehouse, tables: Tables, raw_outline: DataFrame, day: date
+) -> int:
+    """Fill the outline from the typed tables, and `store_daily_report`."""
+    snapshot = filled_report(tables, outline_lines(raw_outline), day)
+    return store_daily_report(warehouse, snapshot, day)
+
+
+def store_daily_report(warehouse: Warehouse, snapshot: DataFrame, day: date) -> int:
+    """Store the report of `day`, compared with the newest earlier one. Returns its row count."""
+    snapshots = [snapshot]
     stored = warehouse.table(REPORT_TABLE).read_if_exists()
     if stored is not None:
         before = stored.where(F.col("report_date") < day).agg(F.max("report_date")).first()[0]
-        snapshots = stack([snapshots, stored.where(F.col("report_date") == before)])
+        snapshots.append(stored.where(F.col("report_date") == before))
 
-    report = with_daily_change(snapshots).where(F.col("report_date") == day)
+    report = with_daily_change(stack(snapshots)).where(F.col("report_date") == day)
     written = store_snapshots(warehouse, report, [day]).count()
     log.info("%s: %d rows for %s", REPORT_TABLE, written, day)
     return written

@@ -1,7 +1,7 @@
 """Master admissions: typed tables, dimensions, histories, views and the daily report."""
 
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -294,16 +294,18 @@ def report_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.coverage_gaps(contracts, report_outline_sections(spark, data_dir))
 
 
-def _write_report(warehouse: Warehouse, data_dir: str, day: date, loads: str) -> None:
-    spark = warehouse.spark
-    tables = Tables(*map(MasterSeason(spark, data_dir, loads).current, typed.TABLES))
-    report.write_daily_report(warehouse, tables, read_outline(spark, data_dir), day)
+def _filled_report(lines: DataFrame, data_dir: str, day: date, loads: str) -> DataFrame:
+    tables = Tables(*map(MasterSeason(lines.sparkSession, data_dir, loads).current, typed.TABLES))
+    return report.filled_report(tables, lines, day)
 
 
 def _write_last_two_reports(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    _write_report(warehouse, data_dir, WEEK_BEFORE_END, loaded_by(WEEK_BEFORE_END))
-    _write_report(warehouse, data_dir, SEASON_END, ALL_LOADS)
+    """Both are filled at once from one numbering of the outline, and then stored in turn."""
+    warehouse, lines = Warehouse.temporary(spark), report_outline_sections(spark, data_dir)
+    days = {WEEK_BEFORE_END: loaded_by(WEEK_BEFORE_END), SEASON_END: ALL_LOADS}
+    fills = (partial(_filled_report, lines, data_dir, day, loads) for day, loads in days.items())
+    for day, snapshot in zip(days, side_by_side(spark, fills)):
+        report.store_daily_report(warehouse, snapshot, day)
     return warehouse
 
 
@@ -326,5 +328,7 @@ def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     days = distinct_days(raw.contracts, "load_date")
     backfill.backfill_reports(warehouse, raw, read_outline(spark, data_dir), days)
     if days:
-        _write_report(warehouse, data_dir, days[0], loaded_by(days[0]))
+        lines, first = report_outline_sections(spark, data_dir), days[0]
+        again = _filled_report(lines, data_dir, first, loaded_by(first))
+        report.store_daily_report(warehouse, again, first)
     return warehouse.read(report.REPORT_TABLE)
