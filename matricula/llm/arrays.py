@@ -74,6 +74,17 @@ def overlaps(firsts: np.ndarray, ends: np.ndarray, depth: int = 1) -> tuple[np.n
     return firsts[opens], ends[np.roll(opens, -1)]
 
 
+def overlapping_sets(firsts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """A column of rising indexes for every `size` of the sorted intervals that share a place."""
+    members, reach = np.arange(len(firsts))[None], ends
+    for _ in range(1, size):
+        counts = np.searchsorted(firsts, reach) - members[-1] - 1
+        added = spread(members[-1] + 1, counts)
+        members = np.vstack([np.repeat(members, counts, axis=1), added])
+        reach = np.minimum(np.repeat(reach, counts), ends[added])
+    return members
+
+
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut rows into consecutive slices, each of which passes `budget` by one row at most."""
     starts = np.flatnonzero(run_starts(running_totals(sizes)[:-1] // budget))

@@ -5,6 +5,7 @@ Positions count a text's shingles, so position `i` is also its word `i`. A run i
 """
 
 from dataclasses import dataclass
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from matricula.llm.arrays import (
     list_fields,
     mix,
     numbers,
+    overlapping_sets,
     overlaps,
     run_starts,
     running_totals,
@@ -26,6 +28,7 @@ from matricula.llm.compact_windows import compact_windows
 from matricula.llm.words import shingles, split_words, text_shingles
 
 PIECE_SHINGLES = 64
+MOST_JOINTS_OF_A_RUN = 256
 
 # Intervals of many rows are swept at once, as positions with the row's number in the high half.
 _POSITION = (1 << 32) - 1
@@ -50,6 +53,8 @@ class Passages:
     def __post_init__(self):
         if not (0 < self.shingle_words <= self.min_words and 0 < self.enough <= self.hashes):
             raise ValueError("A shingle must fit a passage, and `enough` must not exceed `hashes`")
+        if comb(self.hashes, self.enough) > MOST_JOINTS_OF_A_RUN:
+            raise ValueError(f"Over {MOST_JOINTS_OF_A_RUN} ways to choose `enough` of `hashes`")
 
     @property
     def width(self) -> int:
@@ -81,10 +86,11 @@ def interval_join(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
 
     Returns the pieces of earlier documents `wanted` for verification: those where enough colliding
     windows overlap on both sides. Also returns the `contested` runs, which lost so many of their
-    min-hashes to earlier windows that a later copy could not find them.
+    min-hashes to earlier windows that a later copy could not find them, and the scattered `joints`.
     """
     rows, collisions = list_fields(docs["collisions"])
-    source, edition, source_first, source_end, first, end = map(numbers, collisions.columns)
+    rows, later = rows[numbers(collisions["later"])], collisions.filter(collisions["later"])
+    source, edition, source_first, source_end, first, end = map(numbers, later.columns[:6])
     lost = overlaps(rows << 32 | first, rows << 32 | end, rule.hashes - rule.enough + 1)
 
     new_pair = run_starts(rows, source, edition)
@@ -110,6 +116,7 @@ def interval_join(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
         contested=struct_lists(
             lost[0] >> 32, len(docs), first=lost[0] & _POSITION, end=lost[1] & _POSITION
         ),
+        joints=_scattered_joints(docs, rule),
     )
 
 
@@ -215,6 +222,37 @@ def _identified(docs: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordB
     return pa.record_batch(identity | columns)
 
 
+def _scattered_joints(docs: pa.RecordBatch, rule: Passages) -> pa.ListArray:
+    """Each text's joints whose windows did not first occur together, in one run of one text.
+
+    A joint is `enough` overlapping windows, and stands for the runs with all of their min-hashes.
+    It `asks` for its earliest holder, unless all of those runs have a source to compare with.
+    """
+    rows, collisions = list_fields(docs["collisions"])
+    placed = collisions.take(np.argsort(rows << 32 | numbers(collisions["first"])))
+    source, edition, source_first, source_end, first, end = map(numbers, placed.columns[:6])
+    first, end = rows << 32 | first, rows << 32 | end
+    members = overlapping_sets(first, end, rule.enough)
+    first, end = first[members[-1]], end[members].min(axis=0)
+
+    together = source_first[members].max(axis=0) < source_end[members].min(axis=0)
+    for name in (source, edition):
+        together &= (name[members[1:]] == name[members[0]]).all(axis=0)
+    borrowed = (source != numbers(docs["doc_id"])[rows])[members].all(axis=0)
+    served_first, served_end = overlaps(first[together & borrowed], end[together & borrowed])
+
+    first, end = first[~together], end[~together]
+    served = end <= np.append(served_end, 0)[np.searchsorted(served_first, first, "right") - 1]
+    return struct_lists(
+        first >> 32,
+        len(docs),
+        min_hash=numbers(placed["min_hash"])[members[:, ~together]].sum(axis=0),
+        first=(first & _POSITION).astype(np.int32),
+        end=(end & _POSITION).astype(np.int32),
+        asks=borrowed[~together] & ~served,
+    )
+
+
 def _run_sums(values: np.ndarray, width: int) -> np.ndarray:
     totals = running_totals(values)
     return totals[width:] - totals[:-width]

@@ -4,11 +4,13 @@
 2. A window collides with the earliest window of its min-hash, never with all of them. A passage
    that a third of the corpus shares thus costs one row per copy.
 3. An interval join finds where enough of a document's collisions with one source overlap.
-4. Only those pieces of the source travel to the document, where the match is verified.
-5. A first occurrence can lose min-hashes to still earlier texts that hold fragments of it, and is
-   then invisible to its copies. Such runs are few, and meet on the hash of the whole run instead.
+4. The larger the corpus, the more min-hashes first occur in unrelated texts. Overlapping windows
+   with scattered origins are therefore joined, and seek the earliest run that has them all.
+5. Only those pieces of the sources travel to the document, where the match is verified.
+6. Runs that lost most of their min-hashes to earlier texts also meet on the hash of the whole run.
 
-So every word-for-word repeat is found, and near repeats with high probability.
+So every word-for-word repeat is found. And at any size of the corpus, a run that agrees with
+earlier documents' runs in enough min-hashes is compared with at least one of them.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.llm import passages
+from matricula.llm.arrays import numbers, portions
 from matricula.llm.passages import Passages
 from matricula.llm.tables import checkpoint, packed, split_by_ids, unpacked
 from matricula.llm.words import in_portions, text_portions
@@ -27,6 +30,13 @@ _TEXT_KEY = ["doc_id", "edition"]
 _PIECE_KEY = ["source", "source_edition", "piece"]
 _INTERVALS = "array<struct<first: long, end: long>>"
 _SPANS = "array<struct<start: long, end: long>>"
+_LEADS = (
+    "doc_id long, edition long,"
+    " wanted array<struct<source: long, source_edition: long, piece: long>>,"
+    f" contested {_INTERVALS},"
+    " joints array<struct<min_hash: long, first: int, end: int, asks: boolean>>"
+)
+_WINDOWS_AT_ONCE = 1 << 14
 
 
 def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> DataFrame:
@@ -91,31 +101,46 @@ def _colliding_windows(texts: DataFrame, rule: Passages) -> DataFrame:
     return checkpoint(with_key_in(windows, repeated, ["min_hash"]), "windows")
 
 
-def _leads(windows: DataFrame, rule: Passages) -> DataFrame:
-    """The interval join. A document has at most one collision for each of its own windows."""
+def _with_origins(windows: DataFrame) -> DataFrame:
+    """Add each window's `place`, and as `origin` the earliest place with its min-hash."""
     placed = windows.withColumn("place", F.struct("doc_id", "edition", "first", "end"))
     earliest = placed.groupBy("min_hash").agg(F.min("place").alias("origin"))
-    later = lookup(placed, earliest, ["min_hash"], "inner").where("place != origin")
+    return lookup(placed, earliest, ["min_hash"], "inner")
+
+
+def _leads(windows: DataFrame, rule: Passages) -> DataFrame:
+    """The interval join. A document has at most one collision for each of its own windows."""
     collision = F.expr(
         "struct(origin.doc_id AS source, origin.edition AS source_edition,"
-        " origin.first AS source_first, origin.end AS source_end, first, end)"
+        " origin.first AS source_first, origin.end AS source_end, first, end,"
+        " min_hash, place != origin AS later)"
     )
     fewest = min(rule.enough, rule.hashes - rule.enough + 1)
-    grouped = later.groupBy(*_TEXT_KEY).agg(
-        F.sort_array(F.collect_list(collision)).alias("collisions")
-    )
+    by_text = _with_origins(windows).groupBy(*_TEXT_KEY)
+    grouped = by_text.agg(F.sort_array(F.collect_list(collision)).alias("collisions"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (passages.interval_join(batch, rule) for batch in batches)
+        for batch in batches:
+            for rows in portions(numbers(batch["collisions"].value_lengths()), _WINDOWS_AT_ONCE):
+                yield passages.interval_join(batch[rows], rule)
+
+    leads = grouped.where(F.size("collisions") >= fewest).mapInArrow(join, _LEADS)
+    return leads.where("size(wanted) + size(contested) + size(joints) > 0")
 
-    wanted = "array<struct<source: long, source_edition: long, piece: long>>"
-    schema = f"doc_id long, edition long, wanted {wanted}, contested {_INTERVALS}"
-    leads = grouped.where(F.size("collisions") >= fewest).mapInArrow(join, schema)
-    return leads.where("size(wanted) + size(contested) > 0")
+
+def _wanted_pieces(leads: DataFrame, rule: Passages) -> DataFrame:
+    """The pieces that the interval join named, and those around the origins of scattered joints."""
+    joints = _with_origins(leads.select(*_TEXT_KEY, F.inline("joints")))
+    low = f"greatest(origin.first - {rule.width}, 0) DIV {passages.PIECE_SHINGLES}"
+    high = f"(origin.end + {2 * rule.width}) DIV {passages.PIECE_SHINGLES}"
+    hidden = joints.where("asks AND origin.doc_id < doc_id").selectExpr(
+        *_TEXT_KEY, "origin.doc_id", "origin.edition", f"explode(sequence({low}, {high}))"
+    )
+    return leads.select(*_TEXT_KEY, F.inline("wanted")).union(hidden).distinct()
 
 
 def _verified(texts: DataFrame, leads: DataFrame, rule: Passages) -> DataFrame:
-    wanted = leads.select(*_TEXT_KEY, F.inline("wanted"))
+    wanted = checkpoint(_wanted_pieces(leads, rule), "wanted")
     sources, _ = split_by_ids(texts, wanted.select("source"))
     pieces = _by_text(sources, passages.pieces, rule, "piece long, shingles array<long>")
     delivered = (
@@ -123,8 +148,10 @@ def _verified(texts: DataFrame, leads: DataFrame, rule: Passages) -> DataFrame:
         .groupBy(*_TEXT_KEY)
         .agg(F.sort_array(F.collect_list(F.struct(*_PIECE_KEY, "shingles"))).alias("pieces"))
     )
-    suspects, _ = split_by_ids(texts, leads.select("doc_id"))
-    cases = suspects.join(leads.drop("wanted"), _TEXT_KEY).join(delivered, _TEXT_KEY, "left")
+    contests = leads.select(*_TEXT_KEY, "contested")
+    contesting = contests.where("size(contested) > 0").select("doc_id")
+    suspects, _ = split_by_ids(texts, wanted.select("doc_id").union(contesting))
+    cases = suspects.join(contests, _TEXT_KEY).join(delivered, _TEXT_KEY, "left")
     schema = f"matches {_INTERVALS}, source_ids array<long>, unsettled array<long>"
     return _by_text(cases, passages.verify, rule, schema)
 

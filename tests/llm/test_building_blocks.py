@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from matricula.llm import tables
-from matricula.llm.arrays import Ragged, overlaps
+from matricula.llm.arrays import Ragged, overlapping_sets, overlaps
 from matricula.llm.components import components, union_find
 from matricula.llm.tallies import from_varints, to_varints
 from matricula.llm.tiles import in_tiles
@@ -57,6 +57,15 @@ def test_overlaps_are_the_places_covered_often_enough(intervals, depth):
     assert (starts[1:] > ends[:-1]).all()
 
 
+@patiently
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(1, 8)), max_size=12), st.integers(1, 4))
+def test_overlapping_sets_are_all_choices_with_a_common_place(intervals, size):
+    firsts, sizes = np.array(sorted(intervals), int).reshape(-1, 2).T
+    ends, choices = firsts + sizes, map(list, combinations(range(len(intervals)), size))
+    expected = [chosen for chosen in choices if firsts[chosen].max() < ends[chosen].min()]
+    assert overlapping_sets(firsts, ends, size).T.tolist() == expected
+
+
 @patiently
 @given(st.lists(st.integers(0, 2**62) | st.integers(0, 300)))
 def test_varints_round_trip(values):

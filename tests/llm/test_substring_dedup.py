@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -105,6 +106,20 @@ def test_no_verbatim_repeat_hides_behind_earlier_fragments(spark, rule):
     assert removed_places(docs, result) == verbatim_repeats(docs, length)
 
 
+def test_near_repeats_are_found_however_many_of_their_phrases_occur_earlier(spark):
+    draw, shares = random.Random(3), [0, 0.3, 0.6, 1] * 100
+    originals = [prose(seed, 99) for seed in range(len(shares))]
+    common = [r for text, s in zip(originals, shares) for r in runs(text, 5) if draw.random() < s]
+    draw.shuffle(common)
+    earlier = [[word for phrase in common[n::900] for word in phrase] for n in range(900)]
+    # An edit in the middle leaves no run of 50 words as it was.
+    docs = documents(spark, [*earlier, *originals, *(edited(text, {49}) for text in originals)])
+    removed = [row.removed_words for row in sorted(remove_repeated_passages(docs).collect())]
+    found = Counter(share for share, n in zip(shares, removed[-len(shares) :]) if n == 99)
+    assert not any(removed[: -len(shares)])
+    assert all(found[share] >= 98 for share in shares), found
+
+
 def test_the_sample_corpus_loses_every_verbatim_repeat_and_little_else(spark, sample_season):
     docs = queries.read_table(spark, sample_season, "documents")
     removed = removed_places(docs, queries.repeated_passages(spark, sample_season))
