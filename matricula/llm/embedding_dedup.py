@@ -85,6 +85,34 @@ def near_duplicate_vectors(vectors: DataFrame, closeness: Closeness = Closeness(
     )
 
 
+def measure_recall(
+    vectors: DataFrame, found: DataFrame, cosine: float = Closeness.cosine, probes: int = 1024
+) -> float:
+    """The share of the true links that are in `found`, a result of `near_duplicate_vectors`.
+
+    At most `probes` vectors, picked by a hash of their id, are sent to every task and compared with
+    all rows by brute force. Unusable vectors and repeated ids are never probes. If the probes have
+    no link at all, the recall is 1.
+    """
+    usable = vectors.select("vec_id", "embedding").where(_USABLE)
+    counted = found.groupBy("vec_id").agg(F.expr("max(n_links) links"), F.expr("count(*) = 1 once"))
+    eligible = lookup(usable, counted.where("once"), ["vec_id"], "inner")
+    sample = eligible.orderBy(F.xxhash64("vec_id")).limit(probes).toArrow()
+    if not len(sample):
+        return 1.0
+    chosen = Ragged.of_lists(sample["embedding"])
+    sizes, directions = chosen.sizes, unit(scaled(chosen, chosen.sizes.max()))
+
+    @F.arrow_udf("long")
+    def close_probes(embeddings: pa.Array) -> pa.Array:
+        block = Ragged.of_lists(embeddings)
+        close = unit(scaled(block, sizes.max())) @ directions.T >= cosine
+        return pa.array((close & (block.sizes[:, None] == sizes)).sum(axis=1))
+
+    true_links = usable.agg(F.sum(close_probes("embedding"))).first()[0] - len(sample)
+    return int(numbers(sample["links"]).sum()) / true_links if true_links > 0 else 1.0
+
+
 def _linked_points(points: DataFrame, closeness: Closeness) -> DataFrame:
     """A row of `_LINKS` for each clique or tile in which a point has any, with its root there."""
     sample = points.orderBy("digest").limit(closeness.sample_size).select("embedding")

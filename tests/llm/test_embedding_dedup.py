@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from matricula.llm.embedding_dedup import Closeness, near_duplicate_vectors
+from matricula.llm.embedding_dedup import Closeness, measure_recall, near_duplicate_vectors
 from matricula.llm.itq import Quantiser, learn_rotation, unit
 from tests.llm.texts import smallest_reachable
 from tests.support import bag, frame
@@ -80,6 +80,17 @@ def test_a_clique_still_meets_its_fringe_and_invents_no_link(spark):
     assert found[200:].sum() >= 0.99 * expected[200:].sum()
 
 
+def test_recall_is_measured_against_all_rows(spark):
+    random = np.random.default_rng(4)
+    points = np.vstack([crowd_of(21, random), random.normal(size=(40, 32))])
+    odd = [(70, None), (71, [0.0] * 32), (72, [*points[0].tolist(), 0.0])]
+    vectors = frame(spark, SCHEMA, [*enumerate(points.tolist()), *odd])
+    found = vectors.selectExpr("vec_id", "if(vec_id < 21, 15L, 0L) AS n_links")
+    assert measure_recall(vectors, found) == measure_recall(vectors, found, probes=16) == 15 / 20
+    assert measure_recall(vectors.where("vec_id >= 21"), found) == 1
+    assert measure_recall(vectors.limit(0), found) == 1
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf], [1.0]]
     rows = [(n, vector) for n, vector in enumerate([*alone, [1.0, 1.0, 0.0]])]
