@@ -66,10 +66,14 @@ def _load_facts(warehouse: Warehouse, day: date) -> None:
 
 
 def _load_mart(warehouse: Warehouse, _: date) -> None:
-    applicants = warehouse.read(dimensions.APPLICANTS.table)
-    students = marts.enriched_students(stored_facts(warehouse), applicants)
-    log.info("%s: %d rows", STUDENT_MART, warehouse.table(STUDENT_MART).replace(students).count())
-    warehouse.publish(views(warehouse))
+    def write() -> int:
+        applicants = warehouse.read(dimensions.APPLICANTS.table)
+        students = marts.enriched_students(stored_facts(warehouse), applicants)
+        return warehouse.table(STUDENT_MART).replace(students).count()
+
+    written, planned_views = side_by_side(warehouse.spark, [write, lambda: views(warehouse)])
+    log.info("%s: %d rows", STUDENT_MART, written)
+    warehouse.publish(planned_views)
 
 
 def _offers(warehouse: Warehouse, _: date) -> dict[str, DataFrame | None]:

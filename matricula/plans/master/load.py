@@ -76,8 +76,9 @@ def stored_orphans(warehouse: Warehouse, fact: Fact) -> DataFrame:
 
 def _load_mart(warehouse: Warehouse, day: date, outbox: str | None) -> None:
     outline = warehouse.read(report.OUTLINE_TABLE)
-    report.write_daily_report(warehouse, typed_tables(warehouse), outline, day)
-    warehouse.publish(views(warehouse))
+    write = partial(report.write_daily_report, warehouse, typed_tables(warehouse), outline, day)
+    _, planned_views = side_by_side(warehouse.spark, [write, partial(views, warehouse)])
+    warehouse.publish(planned_views)
     if outbox:
         export_report(warehouse, day, outbox)
 

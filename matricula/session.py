@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates several hundred classes, and its later steps reuse many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling generated code asks the cluster for each class.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Spark renders a query's plan as text after every stage, even with no page to show it on.
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
