@@ -25,6 +25,7 @@ from matricula.operators.joins import lookup
 MOST_SOURCES = 100_000
 LONGEST_PERIOD = 1_000_000
 SLICE_SIZE = 1 << 26
+EPOCHS_AT_ONCE = 1 << 12
 
 type Source = str | None
 
@@ -106,16 +107,13 @@ def mix_sources(
     # Both tables are broadcast: `MOST_SOURCES` and `LONGEST_PERIOD` bound them.
     in_last_period = Counter(order[: blocks % period])
     slice_size = min(sum(sizes.values()) / (8 * shuffle_partitions(docs)), SLICE_SIZE)
+    wanted = {
+        name: (blocks // period * quota + in_last_period[number]) * block_size
+        for number, (name, quota) in enumerate(quotas.items())
+    }
     plans = [
-        (
-            source,
-            number,
-            quota,
-            sizes[source],
-            (blocks // period * quota + in_last_period[number]) * block_size,
-            math.ceil(sizes[source] / slice_size),
-        )
-        for number, (source, quota) in enumerate(quotas.items())
+        (name, number, quota, sizes[name], wanted[name], math.ceil(sizes[name] / slice_size))
+        for number, (name, quota) in enumerate(quotas.items())
     ]
     plans = _small_table(plans, "source", "number", "quota", "available", "wanted", "slices")
     turns, slots = Counter(), []
@@ -127,7 +125,9 @@ def mix_sources(
     draw = F.xxhash64("doc_id", size, F.lit(seed))
     rows = packed(docs, source=F.col("source"), size=_at_least_one(size), draw=draw)
     rows = lookup(rows, F.broadcast(spark.createDataFrame(plans)), ["source"], "inner")
-    pieces = _pieces(_with_offsets(rows), block_size).withColumn("turn", F.expr("block % quota"))
+    most_epochs = max((-(-wanted[name] // sizes[name]) for name in quotas), default=0)
+    rows = _with_epochs(_with_offsets(rows), most_epochs)
+    pieces = _pieces(rows, block_size).withColumn("turn", F.expr("block % quota"))
     placed = pieces.join(F.broadcast(spark.createDataFrame(slots)), ["number", "turn"])
     return unpacked(
         placed.withColumn("slot", F.expr(f"block DIV quota * {period} + phase")),
@@ -192,15 +192,38 @@ def _with_offsets(rows: DataFrame) -> DataFrame:
     return rows.join(slices, ["number", "slice"]).withColumn("offset", offset)
 
 
+def _with_epochs(rows: DataFrame, most_epochs: int) -> DataFrame:
+    """One row for each `epoch` that reaches a document.
+
+    A tiny source in a long mixture repeats very often. Its rows multiply by `EPOCHS_AT_ONCE` at a
+    time and are dealt out anew in between, so that no array and no task holds all of its epochs.
+    """
+
+    def unfold(rows: DataFrame, step: int) -> DataFrame:
+        last = f"least(last_epoch, epoch + {step * EPOCHS_AT_ONCE - 1})"
+        return rows.withColumn("epoch", F.explode(F.expr(f"sequence(epoch, {last}, {step}L)")))
+
+    rows = rows.where("offset < wanted").selectExpr(
+        "*", "0L AS epoch", "(wanted - 1 - offset) DIV available AS last_epoch"
+    )
+    steps = [1]
+    while steps[0] * EPOCHS_AT_ONCE < most_epochs:
+        steps.insert(0, steps[0] * EPOCHS_AT_ONCE)
+    if len(steps) > 1:
+        is_frequent = F.col("last_epoch") >= EPOCHS_AT_ONCE
+        frequent = rows.where(is_frequent)
+        for step in steps[:-1]:
+            frequent = unfold(frequent, step).repartition(shuffle_partitions(rows), "draw", "epoch")
+        rows = rows.where(~is_frequent).union(frequent)
+    return unfold(rows, 1)
+
+
 def _pieces(rows: DataFrame, block_size: int) -> DataFrame:
-    """One row for each `epoch` that reaches a document, and each `block` that it then lies in."""
-    epochs = F.expr("sequence(0L, (wanted - 1 - offset) DIV available)")
+    """One row for each `block` that a document lies in during its `epoch`."""
     last = "least(start + size, wanted) - 1"
     blocks = F.expr(f"sequence(start DIV {block_size}, ({last}) DIV {block_size})")
     return (
-        rows.where("offset < wanted")
-        .withColumn("epoch", F.explode(epochs))
-        .withColumn("start", F.expr("epoch * available + offset"))
+        rows.withColumn("start", F.expr("epoch * available + offset"))
         .withColumn("block", F.explode(blocks))
         .withColumn("piece_from", F.expr(f"greatest(start, block * {block_size})"))
     )

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matricula.llm import queries
+from matricula.llm import mixing, queries
 from matricula.llm.mixing import mix_sources, mixed_documents, pfair_period
 from tests.support import bag, frame
 
@@ -65,6 +65,25 @@ def test_whole_documents_come_interleaved_with_their_own_columns(spark):
     assert bag(mixed) == bag(rows[:6])
 
 
+def test_a_tiny_source_can_repeat_more_often_than_an_array_can_hold(spark):
+    docs = frame(spark, SCHEMA, [(1, "a", 1)])
+    pieces = mix_sources(docs, {"a": 1}, F.col("size"), 4096, blocks=1 << 20).take(5)
+    assert len({piece.epoch for piece in pieces}) == 5
+    assert all(piece.position == piece.epoch for piece in pieces)
+
+
+@pytest.mark.parametrize("epochs", [3, 4, 9, 10, 100])
+def test_epochs_that_are_unfolded_in_steps_all_come_once(spark, monkeypatch, epochs):
+    monkeypatch.setattr(mixing, "EPOCHS_AT_ONCE", 3)
+    docs = frame(spark, SCHEMA, [(0, "tiny", 5), *((n, "web", 7) for n in range(1, 41))])
+    mixture = mix_sources(docs, {"tiny": 1, "web": 1}, F.col("size"), 5, blocks=2 * epochs)
+    pieces = mixture.withColumn("task", F.spark_partition_id()).collect()
+    assert assert_fair(pieces, {"tiny": 0.5, "web": 0.5}, 5) == 10 * epochs
+    repeats = [piece for piece in pieces if piece.source == "tiny"]
+    assert sorted(piece.epoch for piece in repeats) == list(range(epochs))
+    assert max(Counter(piece.task for piece in repeats).values()) <= 33
+
+
 def test_nothing_to_mix(spark):
     assert mix_sources(frame(spark, SCHEMA, []), {"a": 1}, F.lit(1), 1, 5).collect() == []
     assert mix_sources(frame(spark, SCHEMA, [(1, "a", 1)]), {}, F.lit(1), 1).collect() == []
