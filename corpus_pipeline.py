@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, mix the sources and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns that they were given. An empty table stays empty.
+tables. All but the last return the columns that they were given, whatever their names. Texts of any
+length are read whole. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +17,27 @@ from matricula.llm.tables import checkpoint, limit_arrow_batches, packed, unpack
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the line classifier rejects, which includes null and blank texts."""
+    """Drop what the line classifier rejects, which includes null and blank texts.
+
+    Only the text decides, so rows with equal texts stay or go together.
+    """
     labelled = read_table(spark, sf_dir, "documents")
     return quality_model(spark, labelled, sf_dir).accepted(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id among near duplicates, and one of several rows with that id."""
+    """Keep the smallest id among near duplicates, and one of several rows with that id.
+
+    Null and blank texts, and rows without an id, are nobody's duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that a smaller id has too. A document goes only if that leaves no word of it."""
+    """Cut passages that a smaller id has too. A document goes only if that leaves no word of it.
+
+    Null and blank texts, and rows without an id, pass unchanged. Repeated rows stay repeated.
+    """
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     without_text = F.col("row").withField("text", F.lit(""))
     rows = remove_repeated_passages(rows.withColumn("row", without_text))
@@ -40,12 +50,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select and interleave documents so that sources weigh as the square roots of their sizes."""
+    """Select and interleave documents so that sources weigh as the square roots of their sizes.
+
+    Null is a source too, a null or empty text weighs one byte, and repeated rows are separate
+    documents. The documents of a source that is too small for its weight come more than once.
+    """
     return mixed_documents(docs, **mixture_plan(docs, stored_size()))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `token_ids`, and whether they decode to its text. A null text has none."""
+    """Each row's `token_ids`, and whether they decode to its text.
+
+    Null and empty texts have none. Of the given columns, `doc_id`, `lang` and `source` remain.
+    """
     limit_arrow_batches(spark)
     text, ids = F.coalesce("text", F.lit("")), F.col("tokens.ids")
     tokens = ByteBpe.from_ranks().round_trip(text)

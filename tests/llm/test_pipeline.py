@@ -6,7 +6,32 @@ import corpus_pipeline
 from matricula.llm.queries import read_table
 from matricula.llm.tables import checkpoint
 from tests.llm.texts import runs, words
-from tests.support import frame
+from tests.support import bag, frame
+
+# Extra columns, named like those that the stages work with.
+CLASHING = ("row", "size", "count", "kept", "spans", "position", "epoch", "digest", "tokens", "a.b")
+
+
+@pytest.fixture(scope="module")
+def awkward(spark):
+    """Made-up documents with nulls, a repeated row, a tie, and an empty and a very long text."""
+
+    def text(stem, length):
+        return " ".join(f"{stem}{number}" for number in range(length))
+
+    shared = text("shared", 80)
+    rows = [
+        (1, shared, "en", "web", len(shared)),
+        (1, shared, "en", "web", len(shared)),
+        (2, shared, None, None, None),
+        (3, None, None, None, None),
+        (4, "", "en", "web", 0),
+        (5, text("long", 150_000), "en", "books", None),
+        (None, text("nameless", 80), "en", "web", None),
+        (None, None, None, None, None),
+    ]
+    docs = frame(spark, "doc_id long, text string, lang string, source string, n_chars long", rows)
+    return checkpoint(docs.selectExpr("*", *(f"'{n}' AS `{n}`" for n in CLASHING)), "awkward")
 
 
 def after_each_stage(spark, docs, folder):
@@ -61,6 +86,41 @@ def test_every_stage_takes_effect(spark, sample_season):
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_the_quality_stage_drops_rows_without_words_and_alters_none(spark, sample_season, awkward):
+    kept = corpus_pipeline.keep_good_documents(spark, awkward, sample_season)
+    rows = kept.collect()
+    assert kept.dtypes == awkward.dtypes
+    assert set(rows) <= {row for row in awkward.collect() if row.text}
+    assert sum(row.doc_id in (1, 2) for row in rows) in (0, 3)
+
+
+def test_the_near_duplicate_stage_drops_only_copies(spark, sample_season, awkward):
+    kept = corpus_pipeline.keep_one_of_each_group(spark, awkward, sample_season)
+    assert kept.dtypes == awkward.dtypes
+    assert bag(kept) == bag({row for row in awkward.collect() if row.doc_id != 2})
+
+
+def test_the_passage_stage_drops_only_a_wholly_repeated_text(spark, sample_season, awkward):
+    kept = corpus_pipeline.cut_repeated_passages(spark, awkward, sample_season)
+    assert kept.dtypes == awkward.dtypes
+    assert bag(kept) == bag(row for row in awkward.collect() if row.doc_id != 2)
+
+
+def test_the_mixing_stage_serves_every_source_and_alters_no_row(spark, sample_season, awkward):
+    mixed = corpus_pipeline.mix_to_target_weights(spark, awkward, sample_season)
+    rows = mixed.collect()
+    assert mixed.dtypes == awkward.dtypes
+    assert set(rows) <= set(awkward.collect())
+    assert {row.source for row in rows} == {"web", "books", None}
+
+
+def test_the_token_stage_encodes_every_row(spark, sample_season, awkward):
+    encoded = corpus_pipeline.encode_tokens(spark, awkward, sample_season).collect()
+    has_text = Counter((row.doc_id, bool(row.text)) for row in awkward.collect())
+    assert Counter((row.doc_id, row.n_tokens > 0) for row in encoded) == has_text
+    assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in encoded)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, sample_season, tmp_path):
     for table in ("documents", "labels"):
         empty = read_table(spark, sample_season, table).limit(0)
