@@ -37,8 +37,8 @@ def compact_windows(ranks: np.ndarray, width: int) -> Windows:
     nodes are never built: a token is a wide node exactly if it is the minimum of some `width`
     consecutive ones, and the stretch of a wide node ends at wide nodes, its ancestors.
     """
-    minima = _sliding(np.minimum, np.pad(ranks, width - 1), width)
-    wide = np.flatnonzero(ranks == _sliding(np.maximum, minima, width))
+    minima = sliding(np.minimum, np.pad(ranks, width - 1), width)
+    wide = np.flatnonzero(ranks == sliding(np.maximum, minima, width))
     opens = np.ones(len(wide), bool)
     opens[1:] = (ranks[wide[1:]] != ranks[wide[:-1]]) | (np.diff(wide) > width)
     first, last = wide[opens], wide[np.roll(opens, -1)]
@@ -49,7 +49,7 @@ def compact_windows(ranks: np.ndarray, width: int) -> Windows:
     return Windows(last[before[real]] + 1, first[real], last[real], first[after[real]] - 1)
 
 
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every `width` consecutive values, by doubling."""
     covered = 1
     while covered < width:

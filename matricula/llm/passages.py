@@ -19,12 +19,13 @@ from matricula.llm.arrays import (
     numbers,
     overlapping_sets,
     overlaps,
+    portions,
     run_starts,
     running_totals,
     spread,
     struct_lists,
 )
-from matricula.llm.compact_windows import compact_windows
+from matricula.llm.compact_windows import compact_windows, sliding
 from matricula.llm.words import shingles, split_words, text_shingles
 
 PIECE_SHINGLES = 64
@@ -273,20 +274,106 @@ def _excerpts(lists: pa.Array, salts: np.ndarray, gap: int) -> tuple[np.ndarray,
 def _near_runs(
     stream: np.ndarray, excerpts: np.ndarray, places: np.ndarray, among: np.ndarray, rule: Passages
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The runs that match the run of `excerpts` aligned at their middle shingle, and that run."""
-    needed = -(-2 * rule.width * rule.percent // (100 + rule.percent))
+    """The runs that match any run of `excerpts`, and one such run for each.
+
+    Most match where their middle shingle first stands. The others try every run around every place
+    of their rarest shingles, until one matches.
+    """
+    width, percent = rule.width, rule.percent
+    sizes, common = _sizes_and_common(stream, stream != 0, places >= 0, width)
+    starts = np.flatnonzero(among & (common > 0) & (100 * common >= percent * sizes))
+    if not len(starts):
+        return starts, starts
+    codes = find(excerpts, stream).astype(np.int64)
+    other_sizes, other_common = _sizes_and_common(excerpts, excerpts != 1, codes >= 0, width)
+    here, there = (sliding_window_view(x.astype(np.uint32), width) for x in (stream, excerpts))
+    none = len(excerpts)
+    partners = np.full(len(sizes), none)
+
+    def compare(own: np.ndarray, other: np.ndarray) -> None:
+        most = np.minimum(common[own], other_common[other])
+        hopeful = (100 + percent) * most >= percent * (sizes[own] + other_sizes[other])
+        pairs = np.sort(own[hopeful] << 32 | other[hopeful])
+        pairs = pairs[run_starts(pairs)]
+        for first in range(0, len(pairs), _RUNS_AT_ONCE):
+            own, other = np.divmod(pairs[first : first + _RUNS_AT_ONCE], 1 << 32)
+            union = _set_sizes(np.hstack([here[own], there[other]]))
+            similar = 100 * (sizes[own] + other_sizes[other] - union) >= percent * union
+            np.minimum.at(partners, own[similar], other[similar])
+
     shared = np.flatnonzero(places >= 0)
-    starts = np.flatnonzero(among & (_run_sums(places >= 0, rule.width) >= needed))
-    middles = shared[np.searchsorted(shared, starts) + needed // 2]
-    partners = places[middles] - (middles - starts)
-    here, there = (sliding_window_view(x.astype(np.uint32), rule.width) for x in (stream, excerpts))
-    similar = np.zeros(len(starts), bool)
+    middles = shared[np.searchsorted(shared, starts) + common[starts] // 2]
+    compare(starts, places[middles] - (middles - starts))
+
+    at = np.flatnonzero(codes >= 0)
+    keys = codes[at] << 32 | _smallest_around(at, other_sizes, other_common > 0, width)
+    order = np.argsort(keys, kind="stable")
+    at, keys = at[order], keys[order]
+    holders = np.where(places >= 0, np.bincount(codes[at])[codes[places]], 0)
+    asking, code, largest = _rarest(stream, starts[partners[starts] == none], holders, rule)
+    low = np.searchsorted(keys, code << 32)
+    high = np.searchsorted(keys, code << 32 | largest, "right")
+    step = 1
+    while (waiting := (low < high) & (partners[asking] == none)).any():
+        asking, low, high = asking[waiting], low[waiting], high[waiting]
+        counts = np.minimum(high - low, step)
+        for some in portions(counts, _RUNS_AT_ONCE):
+            around = at[spread(low[some], counts[some]), None] - np.arange(width)
+            compare(np.repeat(asking[some], counts[some] * width), around.ravel())
+        low, step = low + counts, min(2 * step, _RUNS_AT_ONCE)
+    near = np.flatnonzero(partners != none)
+    return near, partners[near]
+
+
+def _rarest(
+    stream: np.ndarray, starts: np.ndarray, holders: np.ndarray, rule: Passages
+) -> np.ndarray:
+    """The prefix filter: for each run, its rarest shingles, of which any matching run has one.
+
+    Returns three rows: the run, the shingle's first place in `stream`, and the most distinct
+    shingles that a matching run can have if it lacks all rarer ones. Shingles without `holders`
+    count as lacking.
+    """
+    ranks = sliding_window_view(holders << 32 | find(stream, stream), rule.width)
+    found = [np.empty((3, 0), np.int64)]
     for first in range(0, len(starts), _RUNS_AT_ONCE):
-        some = slice(first, first + _RUNS_AT_ONCE)
-        own, other = here[starts[some]], there[partners[some]]
-        union = _set_sizes(np.hstack([own, other]))
-        similar[some] = 100 * (_set_sizes(own) + _set_sizes(other) - union) >= rule.percent * union
-    return starts[similar], partners[similar]
+        some = starts[first : first + _RUNS_AT_ONCE]
+        ordered = np.sort(ranks[some], axis=1)
+        new = np.diff(ordered, axis=1, prepend=-1) != 0
+        lacking = np.cumsum(new, axis=1) - 1
+        sizes = lacking[:, -1:] + 1
+        left = sizes - lacking
+        chosen = np.nonzero(new & (ordered > _POSITION) & (100 * left >= rule.percent * sizes))
+        largest = np.minimum(100 * left[chosen] // rule.percent - lacking[chosen], rule.width)
+        found.append(np.stack([some[chosen[0]], ordered[chosen] & _POSITION, largest]))
+    return np.hstack(found)
+
+
+def _sizes_and_common(
+    values: np.ndarray, real: np.ndarray, shared: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each run's distinct shingles, and how many are `shared`: none unless all are `real`."""
+    whole = _run_sums(real, width) == width
+    return _distinct_counts(values, real, width), _distinct_counts(values, shared, width) * whole
+
+
+def _distinct_counts(values: np.ndarray, counted: np.ndarray, width: int) -> np.ndarray:
+    """For each run, the number of different values at its `counted` places."""
+    at = np.flatnonzero(counted)
+    placed = np.sort(values[at].view(np.int64) << 32 | at)
+    at = placed & _POSITION
+    again = ~run_starts(placed >> 32)[1:] & (np.diff(at) < width)
+    steps = np.bincount(np.maximum(at[1:][again] - width + 1, 0), minlength=len(values))
+    steps -= np.bincount(at[:-1][again] + 1, minlength=len(values))
+    counts = _run_sums(counted, width)
+    return counts - np.cumsum(steps)[: len(counts)]
+
+
+def _smallest_around(
+    places: np.ndarray, sizes: np.ndarray, among: np.ndarray, width: int
+) -> np.ndarray:
+    """For each place, the least of the `sizes` `among` the runs that cover it."""
+    return sliding(np.minimum, np.where(among, sizes, width + 1), width)[places - width + 1]
 
 
 def _set_sizes(rows: np.ndarray) -> np.ndarray:

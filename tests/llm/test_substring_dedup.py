@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matricula.llm import queries
+from matricula.llm import passages, queries
+from matricula.llm.arrays import find
 from matricula.llm.compact_windows import compact_windows
 from matricula.llm.passages import Passages
 from matricula.llm.substring_dedup import remove_repeated_passages
@@ -33,6 +34,10 @@ def verbatim_repeats(docs, length):
     return repeats
 
 
+def similar(one, other, percent):
+    return 100 * len(one & other) >= percent * len(one | other)
+
+
 def removed_places(docs, result):
     """For each id, the places of the removed words. Also checks the text against the spans."""
     texts, removed = dict(docs.select("doc_id", "text").collect()), {}
@@ -69,6 +74,30 @@ def test_every_subsequence_is_in_one_window_despite_ties(ranks, width):
     assert covered == [(n, min(run)) for n, run in enumerate(runs(padded, width)) if min(run)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(2, 14), min_size=1, max_size=30), min_size=2, max_size=4),
+    st.integers(1, 12),
+    st.sampled_from([50, 80, 100]),
+)
+def test_verification_finds_what_comparing_all_runs_finds(texts, width, percent):
+    own, *sources = texts
+    stream = [0] * width + own + [0] * width
+    excerpts = [1] * width + [value for source in sources for value in source + [1] * width]
+    others = [set(run) for source in sources for run in runs(source, width)]
+    expected = [
+        start
+        for start, run in enumerate(runs(own, width), width)
+        if any(similar(set(run), other, percent) for other in others)
+    ]
+    here, there = np.array(stream, np.uint64), np.array(excerpts, np.uint64)
+    among, rule = np.ones(len(stream) - width + 1, bool), Passages(width, 1, percent)
+    starts, partners = passages._near_runs(here, there, find(here, there), among, rule)
+    assert starts.tolist() == expected
+    for start, partner in zip(starts, partners):
+        assert similar(set(stream[start:][:width]), set(excerpts[partner:][:width]), percent)
+
+
 def test_passages_are_cut_from_all_but_their_first_document(spark):
     passage = prose(0, 120)
     docs = documents(
@@ -120,6 +149,14 @@ def test_near_repeats_are_found_however_many_of_their_phrases_occur_earlier(spar
     assert all(found[share] >= 98 for share in shares), found
 
 
+def test_a_near_repeat_is_found_when_its_source_has_its_middle_twice(spark):
+    originals = [prose(seed, 60) for seed in range(30)]
+    sources = [text[18:42] + prose(100 + n, 3) + text for n, text in enumerate(originals)]
+    docs = documents(spark, [*sources, *(edited(text, {30}) for text in originals)])
+    removed = removed_places(docs, remove_repeated_passages(docs))
+    assert sum(places == set(range(60)) for places in removed.values()) >= 27
+
+
 def test_the_sample_corpus_loses_every_verbatim_repeat_and_little_else(spark, sample_season):
     docs = queries.read_table(spark, sample_season, "documents")
     removed = removed_places(docs, queries.repeated_passages(spark, sample_season))
