@@ -87,7 +87,8 @@ def interval_join(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
 
     Returns the pieces of earlier documents `wanted` for verification: those where enough colliding
     windows overlap on both sides. Also returns the `contested` runs, which lost so many of their
-    min-hashes to earlier windows that a later copy could not find them, and the scattered `joints`.
+    min-hashes to earlier windows that a later copy could not find them, the scattered `joints`,
+    and the runs whose joints first occurred `together`.
     """
     rows, collisions = list_fields(docs["collisions"])
     rows, later = rows[numbers(collisions["later"])], collisions.filter(collisions["later"])
@@ -117,7 +118,7 @@ def interval_join(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
         contested=struct_lists(
             lost[0] >> 32, len(docs), first=lost[0] & _POSITION, end=lost[1] & _POSITION
         ),
-        joints=_scattered_joints(docs, rule),
+        **_joints(docs, rule),
     )
 
 
@@ -133,14 +134,12 @@ def pieces(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
 def verify(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
     """Compare each text with its sorted `pieces` of earlier documents.
 
-    Returns the `matches` as spans of words, their `source_ids`, and the hashes of the `unsettled`
-    runs: those that are contested and were not found word for word.
+    Returns the `matches`: consecutive runs found in one `source`, with the words from `low` to
+    `high` that they share. Also returns the `verbatim` runs, and the hashes of the `unsettled`
+    ones: those that are contested and were not found word for word.
     """
     width, count = rule.width, len(docs)
-    own = text_shingles(docs["text"], rule.shingle_words)
-    # Every row's shingles get a salt of their own, so that one search serves the whole batch.
-    salts = mix(np.arange(count, dtype=np.uint64))
-    stream, offsets = Ragged(own.values + salts[own.owners()], own.bounds).spaced(width)
+    stream, offsets, salts = _salted(docs, rule)
     excerpts, source_at = _excerpts(docs["pieces"], salts, width)
 
     runs = _run_sums(stream, width)
@@ -151,15 +150,14 @@ def verify(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
     partners[near] = near_partners
 
     starts, shared = np.flatnonzero(partners >= 0), np.flatnonzero(places >= 0)
-    firsts, ends = overlaps(starts, starts + width)
-    stretch = np.searchsorted(firsts, starts, "right") - 1
-    firsts = shared[np.searchsorted(shared, firsts)]
-    ends = shared[np.searchsorted(shared, ends) - 1] + rule.shingle_words
-    long = ends - firsts >= rule.min_words
-    rows = np.searchsorted(offsets, firsts, "right") - 1
-    spans = {"first": (firsts - offsets[rows])[long], "end": (ends - offsets[rows])[long]}
-    cited = long[stretch]
-    sources = Ragged.of_owners(source_at[partners[starts[cited]]], rows[stretch[cited]], count)
+    source = source_at[partners[starts]]
+    opens = run_starts(source, starts - np.arange(len(starts)))
+    firsts, lasts = starts[opens], starts[np.roll(opens, -1)]
+    low = shared[np.searchsorted(shared, firsts)]
+    high = shared[np.searchsorted(shared, lasts + width) - 1] + rule.shingle_words
+    rows, spans = _in_rows(offsets, first=firsts, end=lasts + 1, low=low, high=high)
+    first, end = overlaps(np.flatnonzero(verbatim), np.flatnonzero(verbatim) + 1)
+    copiers, copies = _in_rows(offsets, first=first, end=end)
 
     holders, contested = list_fields(docs["contested"])
     first, end = map(numbers, contested.columns)
@@ -169,12 +167,66 @@ def verify(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
     return _identified(
         docs,
         np.arange(count),
-        matches=struct_lists(rows[long], count, **spans),
-        source_ids=sources.distinct().to_lists(),
+        matches=struct_lists(rows, count, **spans, source=source[opens]),
+        verbatim=struct_lists(copiers, count, **copies),
         unsettled=unsettled.distinct().to_lists(),
     )
 
 
+def postings(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
+    """Each `shingle` in an original run, its `place`, and as `fewest` such runs' least set size."""
+    stream, offsets, salts = _salted(docs, rule)
+    original = _original_runs(docs, stream, offsets, salts, rule.width)
+    starts = np.flatnonzero(original)
+    firsts, ends = overlaps(starts, starts + rule.width)
+    at = spread(firsts, ends - firsts)
+    rows, places = _in_rows(offsets, first=at)
+    sizes = _distinct_counts(stream, stream != 0, rule.width)
+    return _identified(
+        docs,
+        rows,
+        shingle=(stream[at] - salts[rows]).view(np.int64),
+        fewest=_smallest_around(at, sizes, original, rule.width).astype(np.int32),
+        place=places["first"].astype(np.int32),
+    )
+
+
+def probes(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
+    """The rarest shingles of each original `run` without a match, if enough are `borrowed`."""
+    stream, offsets, salts = _salted(docs, rule)
+    unmatched = _original_runs(docs, stream, offsets, salts, rule.width)
+    unmatched[_listed(docs["matches"], offsets)] = False
+    rows, borrowed = list_fields(docs["borrowed"])
+    holders = np.zeros(len(stream), np.int64)
+    crowds = np.minimum(numbers(borrowed["holders"]), _POSITION >> 1)
+    holders[offsets[rows] + numbers(borrowed["place"])] = crowds
+    sizes, common = _sizes_and_common(stream, stream != 0, holders > 0, rule.width)
+    starts = np.flatnonzero(unmatched & (100 * common >= rule.percent * sizes))
+    starts, at, largest = _rarest(stream, starts, holders, rule)
+    rows, places = _in_rows(offsets, first=starts)
+    shingle = (stream[at] - salts[rows]).view(np.int64)
+    return _identified(docs, rows, run=places["first"], shingle=shingle, largest=largest)
+
+
+def join_matches(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
+    """Overlapping `matches` as spans of at least `min_words` words, and their `source_ids`."""
+    rows, matches = list_fields(docs["matches"])
+    first, end, low, high, source = map(numbers, matches.columns)
+    firsts, _ = overlaps(rows << 32 | first, rows << 32 | end - 1 + rule.width)
+    stretch = np.searchsorted(firsts, rows << 32 | first, "right") - 1
+    lows, highs = np.full_like(firsts, _POSITION), np.zeros_like(firsts)
+    np.minimum.at(lows, stretch, low)
+    np.maximum.at(highs, stretch, high)
+    long = highs - lows >= rule.min_words
+    cited = long[stretch]
+    return _identified(
+        docs,
+        np.arange(len(docs)),
+        matches=struct_lists(firsts[long] >> 32, len(docs), first=lows[long], end=highs[long]),
+        source_ids=Ragged.of_owners(source[cited], rows[cited], len(docs)).distinct().to_lists(),
+    )
+
+
 def cut(texts: pa.Array, matches: pa.Array, repeated: pa.Array, rule: Passages) -> pa.StructArray:
     """Remove the spans of words in `matches`, and the runs whose hash is in `repeated`."""
     words = split_words(texts)
@@ -223,11 +275,48 @@ def _identified(docs: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordB
     return pa.record_batch(identity | columns)
 
 
-def _scattered_joints(docs: pa.RecordBatch, rule: Passages) -> pa.ListArray:
-    """Each text's joints whose windows did not first occur together, in one run of one text.
+def _salted(docs: pa.RecordBatch, rule: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All shingles with a run of zeros around each row's, where each row starts, and its salt."""
+    own = text_shingles(docs["text"], rule.shingle_words)
+    # Every row's shingles get a salt of their own, so that one search serves the whole batch.
+    salts = mix(np.arange(len(docs), dtype=np.uint64))
+    return *Ragged(own.values + salts[own.owners()], own.bounds).spaced(rule.width), salts
+
+
+def _in_rows(offsets: np.ndarray, **places: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The row of each `first` place of a stream, and all `places` counted from that row's start."""
+    rows = np.searchsorted(offsets, places["first"], "right") - 1
+    return rows, {name: at - offsets[rows] for name, at in places.items()}
+
+
+def _listed(intervals: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """The places of a stream that lie in its rows' `intervals`."""
+    rows, fields = list_fields(intervals)
+    first, end = map(numbers, fields.columns[:2])
+    return spread(offsets[rows] + first, end - first)
+
+
+def _original_runs(
+    docs: pa.RecordBatch, stream: np.ndarray, offsets: np.ndarray, salts: np.ndarray, width: int
+) -> np.ndarray:
+    """True for the `alike` runs that no earlier text has word for word."""
+    runs = _run_sums(stream, width)
+    original = np.zeros(len(runs), bool)
+    original[_listed(docs["alike"], offsets)] = True
+    original[_listed(docs["verbatim"], offsets)] = False
+    repeated = Ragged.of_lists(docs["repeated"])
+    salted = repeated.values.view(np.uint64) + salts[repeated.owners()] * np.uint64(width)
+    starts = np.flatnonzero(original)
+    original[starts] = find(runs[starts], salted) < 0
+    return original
+
+
+def _joints(docs: pa.RecordBatch, rule: Passages) -> dict[str, pa.ListArray]:
+    """Each text's `joints` whose windows did not first occur together, in one run of one text.
 
     A joint is `enough` overlapping windows, and stands for the runs with all of their min-hashes.
     It `asks` for its earliest holder, unless all of those runs have a source to compare with.
+    Of the other joints only the runs are returned, as `together`.
     """
     rows, collisions = list_fields(docs["collisions"])
     placed = collisions.take(np.argsort(rows << 32 | numbers(collisions["first"])))
@@ -241,10 +330,11 @@ def _scattered_joints(docs: pa.RecordBatch, rule: Passages) -> pa.ListArray:
         together &= (name[members[1:]] == name[members[0]]).all(axis=0)
     borrowed = (source != numbers(docs["doc_id"])[rows])[members].all(axis=0)
     served_first, served_end = overlaps(first[together & borrowed], end[together & borrowed])
+    low, high = overlaps(first[together], end[together])
 
     first, end = first[~together], end[~together]
     served = end <= np.append(served_end, 0)[np.searchsorted(served_first, first, "right") - 1]
-    return struct_lists(
+    scattered = struct_lists(
         first >> 32,
         len(docs),
         min_hash=numbers(placed["min_hash"])[members[:, ~together]].sum(axis=0),
@@ -252,6 +342,8 @@ def _scattered_joints(docs: pa.RecordBatch, rule: Passages) -> pa.ListArray:
         end=(end & _POSITION).astype(np.int32),
         asks=borrowed[~together] & ~served,
     )
+    runs = struct_lists(low >> 32, len(docs), first=low & _POSITION, end=high & _POSITION)
+    return {"joints": scattered, "together": runs}
 
 
 def _run_sums(values: np.ndarray, width: int) -> np.ndarray:

@@ -1,21 +1,25 @@
 """Removing passages that an earlier document has, word for word or nearly so.
 
 1. Every text becomes compact windows, each a group of subsequences with one min-hash.
-2. A window collides with the earliest window of its min-hash, never with all of them. A passage
+2. A window collides with the earliest window of its min-hash, not yet with the others. A passage
    that a third of the corpus shares thus costs one row per copy.
 3. An interval join finds where enough of a document's collisions with one source overlap.
 4. The larger the corpus, the more min-hashes first occur in unrelated texts. Overlapping windows
    with scattered origins are therefore joined, and seek the earliest run that has them all.
 5. Only those pieces of the sources travel to the document, where the match is verified.
 6. Runs that lost most of their min-hashes to earlier texts also meet on the hash of the whole run.
+7. Runs that share a joint and still have no match go on to all other earlier runs that could match.
+   Equal runs are folded into their earliest, and the rest meet on their rarest shingles. A crowd is
+   tried in growing turns, so that a run stops at its first match and otherwise meets all of it.
 
-So every word-for-word repeat is found. And at any size of the corpus, a run that agrees with
-earlier documents' runs in enough min-hashes is compared with at least one of them.
+So every word-for-word repeat is found. And at any size of the corpus, a run is found if it matches
+any run of an earlier document with which it agrees in enough min-hashes.
 """
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +27,29 @@ from matricula.llm import passages
 from matricula.llm.arrays import numbers, portions
 from matricula.llm.passages import Passages
 from matricula.llm.tables import checkpoint, packed, split_by_ids, unpacked
-from matricula.llm.words import in_portions, text_portions
-from matricula.operators.joins import lookup, with_key_in
+from matricula.llm.words import PORTION_BYTES, in_portions, text_portions
+from matricula.operators.joins import join_in_tiles, lookup, with_key_in, with_key_not_in
 
 _TEXT_KEY = ["doc_id", "edition"]
 _PIECE_KEY = ["source", "source_edition", "piece"]
+_CROWD_KEY = ["shingle", "fewest"]
 _INTERVALS = "array<struct<first: long, end: long>>"
 _SPANS = "array<struct<start: long, end: long>>"
 _LEADS = (
     "doc_id long, edition long,"
     " wanted array<struct<source: long, source_edition: long, piece: long>>,"
     f" contested {_INTERVALS},"
-    " joints array<struct<min_hash: long, first: int, end: int, asks: boolean>>"
+    " joints array<struct<min_hash: long, first: int, end: int, asks: boolean>>,"
+    f" together {_INTERVALS}"
+)
+_VERDICTS = (
+    "doc_id long, edition long,"
+    " matches array<struct<first: long, end: long, low: long, high: long, source: long>>,"
+    f" verbatim {_INTERVALS}, unsettled array<long>"
 )
 _WINDOWS_AT_ONCE = 1 << 14
+_HOLDERS_AT_ONCE = 8
+_TURN_GROWTH = 32
 
 
 def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> DataFrame:
@@ -58,7 +71,14 @@ def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> Da
     texts = texts if unique else texts.distinct()
 
     leads = checkpoint(_leads(_colliding_windows(texts, rule), rule), "leads")
-    findings = checkpoint(_findings(checkpoint(_verified(texts, leads, rule), "matches")), "cuts")
+    joints = checkpoint(_shared_joints(leads), "joints")
+    verified = checkpoint(_verified(texts, leads, joints, rule), "matches")
+    repeats = checkpoint(_repeats(verified), "repeats")
+    cases = checkpoint(_cases(texts, leads, joints, verified, repeats), "cases")
+    matches = verified.select(*_TEXT_KEY, "matches")
+    for further in _further_matches(cases, rule):
+        matches = matches.union(further)
+    findings = checkpoint(_findings(matches, repeats, rule), "cuts")
 
     @F.arrow_udf(f"text string, removed_words long, spans {_SPANS}")
     def cut(text: pa.Array, matches: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -128,45 +148,160 @@ def _leads(windows: DataFrame, rule: Passages) -> DataFrame:
     return leads.where("size(wanted) + size(contested) + size(joints) > 0")
 
 
-def _wanted_pieces(leads: DataFrame, rule: Passages) -> DataFrame:
-    """The pieces that the interval join named, and those around the origins of scattered joints."""
-    joints = _with_origins(leads.select(*_TEXT_KEY, F.inline("joints")))
-    low = f"greatest(origin.first - {rule.width}, 0) DIV {passages.PIECE_SHINGLES}"
-    high = f"(origin.end + {2 * rule.width}) DIV {passages.PIECE_SHINGLES}"
-    hidden = joints.where("asks AND origin.doc_id < doc_id").selectExpr(
-        *_TEXT_KEY, "origin.doc_id", "origin.edition", f"explode(sequence({low}, {high}))"
+def _shared_joints(leads: DataFrame) -> DataFrame:
+    """For each text: the runs with a scattered joint that another has, and the origins to ask."""
+    place = F.struct(*_TEXT_KEY, "first", "end")
+    joints = leads.select(*_TEXT_KEY, F.inline("joints"))
+    ends = joints.groupBy("min_hash").agg(F.min(place).alias("origin"), F.expr("max(doc_id) top"))
+    shared = lookup(joints, ends.where("origin.doc_id < top"), ["min_hash"], "inner")
+    return shared.groupBy(*_TEXT_KEY).agg(
+        F.collect_set(F.struct("first", "end")).cast(_INTERVALS).alias("scattered"),
+        F.expr("collect_set(if(asks AND origin.doc_id < doc_id, origin, NULL)) AS origins"),
     )
+
+
+def _wanted_pieces(leads: DataFrame, joints: DataFrame, rule: Passages) -> DataFrame:
+    """The pieces that the interval join named, and those around the origins of scattered joints."""
+    around = _pieces_between(f"origin.first - {rule.width}", f"origin.end + {2 * rule.width}")
+    origins = joints.select(*_TEXT_KEY, F.explode("origins").alias("origin"))
+    hidden = origins.selectExpr(*_TEXT_KEY, "origin.doc_id", "origin.edition", around)
     return leads.select(*_TEXT_KEY, F.inline("wanted")).union(hidden).distinct()
 
 
-def _verified(texts: DataFrame, leads: DataFrame, rule: Passages) -> DataFrame:
-    wanted = checkpoint(_wanted_pieces(leads, rule), "wanted")
+def _pieces_between(first: str, last: str) -> str:
+    size = passages.PIECE_SHINGLES
+    return f"explode(sequence(greatest({first}, 0) DIV {size}, ({last}) DIV {size})) AS piece"
+
+
+def _delivered(texts: DataFrame, wanted: DataFrame, rule: Passages) -> DataFrame:
+    """The sorted `pieces` for each value of the other columns of `wanted`."""
     sources, _ = split_by_ids(texts, wanted.select("source"))
     pieces = _by_text(sources, passages.pieces, rule, "piece long, shingles array<long>")
-    delivered = (
+    return (
         lookup(wanted, pieces.toDF(*_PIECE_KEY, "shingles"), _PIECE_KEY, "inner")
-        .groupBy(*_TEXT_KEY)
+        .groupBy(*wanted.drop(*_PIECE_KEY).columns)
         .agg(F.sort_array(F.collect_list(F.struct(*_PIECE_KEY, "shingles"))).alias("pieces"))
     )
+
+
+def _compared(cases: DataFrame, rule: Passages) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches):
+            counts = numbers(pc.list_value_length(batch["pieces"]).fill_null(0))
+            for rows in portions(counts, PORTION_BYTES // passages.PIECE_SHINGLES):
+                yield passages.verify(batch[rows], rule)
+
+    return cases.mapInArrow(verify, _VERDICTS)
+
+
+def _verified(texts: DataFrame, leads: DataFrame, joints: DataFrame, rule: Passages) -> DataFrame:
+    wanted = checkpoint(_wanted_pieces(leads, joints, rule), "wanted")
+    delivered = _delivered(texts, wanted, rule)
     contests = leads.select(*_TEXT_KEY, "contested")
     contesting = contests.where("size(contested) > 0").select("doc_id")
     suspects, _ = split_by_ids(texts, wanted.select("doc_id").union(contesting))
-    cases = suspects.join(contests, _TEXT_KEY).join(delivered, _TEXT_KEY, "left")
-    schema = f"matches {_INTERVALS}, source_ids array<long>, unsettled array<long>"
-    return _by_text(cases, passages.verify, rule, schema)
+    return _compared(suspects.join(contests, _TEXT_KEY).join(delivered, _TEXT_KEY, "left"), rule)
 
 
-def _findings(verified: DataFrame) -> DataFrame:
-    """For each text with anything to cut: its matches, and the unsettled runs that are repeats."""
+def _repeats(verified: DataFrame) -> DataFrame:
+    """For each text, the unsettled runs that are `repeated` word for word, and their `sources`."""
     runs = verified.select(*_TEXT_KEY, F.explode("unsettled").alias("run"))
     holders = runs.groupBy("run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("top"))
-    repeats = (
+    return (
         lookup(runs, holders.where("source < top"), ["run"], "inner")
         .where("source < doc_id")
         .groupBy(*_TEXT_KEY)
         .agg(F.collect_list("run").alias("repeated"), F.collect_set("source").alias("sources"))
     )
-    found = verified.join(repeats, _TEXT_KEY, "left")
+
+
+def _cases(
+    texts: DataFrame, leads: DataFrame, joints: DataFrame, verified: DataFrame, repeats: DataFrame
+) -> DataFrame:
+    """The texts with `alike` runs, which may share a joint with another, and what is settled."""
+    alike = leads.join(joints, _TEXT_KEY, "left").selectExpr(
+        *_TEXT_KEY, "concat(together, coalesce(scattered, array())) AS alike"
+    )
+    alike = alike.where("size(alike) > 0")
+    suspects, _ = split_by_ids(texts, alike.select("doc_id"))
+    return (
+        suspects.join(alike, _TEXT_KEY)
+        .join(verified.drop("unsettled"), _TEXT_KEY, "left")
+        .join(repeats.drop("sources"), _TEXT_KEY, "left")
+    )
+
+
+def _shared_postings(cases: DataFrame, rule: Passages) -> DataFrame:
+    """The places of the shingles that original runs of several documents have."""
+    postings = _by_text(cases, passages.postings, rule, "shingle long, fewest int, place int")
+    ends = postings.groupBy("shingle").agg(
+        F.min("doc_id").alias("bottom"), F.max("doc_id").alias("top"), F.count("*").alias("holders")
+    )
+    shared = lookup(postings, ends.where("bottom < top"), ["shingle"], "inner")
+    return shared.selectExpr(*postings.columns, "holders", "bottom < doc_id AS later")
+
+
+def _questions(cases: DataFrame, postings: DataFrame, rule: Passages) -> DataFrame:
+    """Each unmatched `run` with the crowds of postings in which a match could be."""
+    later = postings.where("later").groupBy(*_TEXT_KEY)
+    borrowed = later.agg(F.collect_list(F.struct("place", "holders")).alias("borrowed"))
+    schema = "run long, shingle long, largest long"
+    probes = _by_text(cases.join(borrowed, _TEXT_KEY), passages.probes, rule, schema)
+    crowds = postings.groupBy(*_CROWD_KEY).agg(
+        F.count("*").alias("crowd"), F.min("doc_id").alias("earliest")
+    )
+    asked = lookup(probes, crowds, ["shingle"], "inner")
+    return asked.where("fewest <= largest AND earliest < doc_id").drop("largest")
+
+
+def _further_matches(cases: DataFrame, rule: Passages) -> Iterator[DataFrame]:
+    """The `matches` of each turn, until every run has one or has met all of its crowds."""
+    texts = cases.select(*_TEXT_KEY, "text")
+    postings = checkpoint(_shared_postings(cases, rule), "postings")
+    questions = checkpoint(_questions(cases, postings, rule), "questions")
+    # A hash orders a crowd without sorting it in one task, and orders all crowds alike.
+    draw = "floor(shiftrightunsigned(xxhash64(doc_id, edition), 32) / pow(2, 32) * crowd)"
+    around = _pieces_between(f"place - {rule.width - 1}", f"place + {rule.width - 1}")
+    tried, reach = 0, _HOLDERS_AT_ONCE
+    while not questions.isEmpty():
+        crowds = questions.select(*_CROWD_KEY, "crowd", "earliest").distinct()
+        holders = lookup(postings, crowds, _CROWD_KEY, "inner").selectExpr(
+            *_CROWD_KEY,
+            "doc_id AS source",
+            "edition AS source_edition",
+            "place",
+            f"if(doc_id = earliest, 0, {draw}) AS rank",
+        )
+        holders = checkpoint(holders.where(F.col("rank").between(tried, reach - 1)), "holders")
+        askers = questions.select(*_TEXT_KEY, *_CROWD_KEY).distinct()
+        pairs = join_in_tiles(askers, holders, _CROWD_KEY).where("source < doc_id")
+        wanted = pairs.selectExpr(
+            *_TEXT_KEY, f"rank DIV {_HOLDERS_AT_ONCE} AS tile", "source", "source_edition", around
+        )
+        wanted = checkpoint(wanted.distinct(), "wanted")
+        suspects, _ = split_by_ids(texts, wanted.select("doc_id"))
+        tiles = lookup(_delivered(texts, wanted, rule), suspects, _TEXT_KEY, "inner")
+        found = _compared(tiles.withColumn("contested", F.array().cast(_INTERVALS)), rule)
+        found = checkpoint(found.select(*_TEXT_KEY, "matches"), "matches")
+        yield found
+
+        settled = found.select(*_TEXT_KEY, F.inline("matches")).selectExpr(
+            *_TEXT_KEY, "explode(sequence(first, end - 1)) AS run"
+        )
+        left = questions.where(F.col("crowd") > reach)
+        questions = checkpoint(with_key_not_in(left, settled, [*_TEXT_KEY, "run"]), "questions")
+        tried, reach = reach, reach * _TURN_GROWTH
+
+
+def _findings(matches: DataFrame, repeats: DataFrame, rule: Passages) -> DataFrame:
+    """For each text with anything to cut: its matches, and the unsettled runs that are repeats."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (passages.join_matches(batch, rule) for batch in batches)
+
+    by_text = matches.groupBy(*_TEXT_KEY).agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    schema = f"doc_id long, edition long, matches {_INTERVALS}, source_ids array<long>"
+    found = by_text.mapInArrow(join, schema).join(repeats, _TEXT_KEY, "left")
     return found.where("size(matches) > 0 OR repeated IS NOT NULL").selectExpr(
         *_TEXT_KEY,
         "matches",

@@ -1,7 +1,8 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -157,6 +158,49 @@ def test_a_near_repeat_is_found_when_its_source_has_its_middle_twice(spark):
     assert sum(places == set(range(60)) for places in removed.values()) >= 27
 
 
+def near_repeats(family, rule):
+    """For each text, by comparing all runs: the words it must lose, and those that it may."""
+    table = {"doc_id": range(len(family)), "edition": [0] * len(family)}
+    batch = pa.record_batch(table | {"text": [" ".join(text) for text in family]})
+    keys = defaultdict(set)
+    for window in passages.windows(batch, rule).to_pylist():
+        for start in range(window["first"], window["end"]):
+            keys[window["doc_id"], start].add(window["min_hash"])
+    earlier = []
+    for number, text in enumerate(family):
+        own = runs(list(map(hash, runs(text, rule.shingle_words))), rule.width)
+        must, may = set(), set()
+        for start, run in enumerate(own):
+            members, places = set(run), range(start, start + rule.min_words)
+            for other, other_keys in earlier:
+                if similar(members, other, rule.percent):
+                    may.update(places)
+                    agreeing = len(keys[number, start] & other_keys)
+                    if agreeing >= rule.enough and {run[0], run[-1]} <= other:
+                        must.update(places)
+        earlier += [(set(run), keys[number, start]) for start, run in enumerate(own)]
+        yield must, may
+
+
+def test_no_near_repeat_hides_behind_earlier_fragments_or_variants(spark):
+    families = []
+    for seed in range(30):
+        text = prose(seed, 60)
+        fragment = prose(100 + seed, 10) + text[8:52] + prose(200 + seed, 10)
+        families.append([fragment, text, text, edited(text, {30})])
+        text = prose(300 + seed, 60)
+        families.append([edited(text, {20}), text, edited(text, {35}), edited(text, {15, 40})])
+    for seed in range(400, 405):
+        text = prose(seed, 52)
+        crowd = [edited(text, {6 + n % 12, 32 + n % 13}, f"v{n}-") for n in range(40)]
+        families.append([*crowd, text, edited(text, {25})])
+    docs = documents(spark, [text for family in families for text in family])
+    removed = removed_places(docs, remove_repeated_passages(docs, Passages(percent=80)))
+    bounds = [pair for family in families for pair in near_repeats(family, Passages(percent=80))]
+    assert sum(bool(must) for must, _ in bounds) > 100
+    assert [n for n, (must, may) in enumerate(bounds) if not must <= removed[n] <= may] == []
+
+
 def test_the_sample_corpus_loses_every_verbatim_repeat_and_little_else(spark, sample_season):
     docs = queries.read_table(spark, sample_season, "documents")
     removed = removed_places(docs, queries.repeated_passages(spark, sample_season))
