@@ -56,6 +56,16 @@ def blocks_without_repeats(
     return min((sizes[s] // block_size * period // quota for s, quota in quotas.items()), default=0)
 
 
+def blocks_with_everything(
+    sizes: Mapping[Source, int], weights: Mapping[Source, float], block_size: int
+) -> int:
+    """The length of a mixture in which every source completes its first epoch."""
+    quotas = _quotas(sizes, weights)
+    period = sum(quotas.values())
+    needed = {name: -(-sizes[name] // block_size) for name in quotas}
+    return max((-(-needed[name] * period // quota) for name, quota in quotas.items()), default=0)
+
+
 def pfair_period(quotas: Sequence[int]) -> list[int]:
     """The source of each slot in a period in which source `i` has `quotas[i]` blocks.
 

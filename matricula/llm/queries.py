@@ -44,12 +44,14 @@ def mixture_plan(docs: DataFrame, size: Column) -> dict:
     """Arguments for mixing the sources by the square root of their sizes.
 
     The mixture ends before anything repeats, unless that would leave less than half of the corpus.
-    Then it is half as large as the corpus, and the smallest sources repeat.
+    Then the smaller sources repeat, and the mixture goes on until it holds every document.
     """
     sizes = mixing.source_sizes(docs, size)
     weights = mixing.tempered_weights(sizes, MIX_EXPONENT)
     half = -(-sum(sizes.values()) // (2 * MIX_BLOCK_BYTES))
-    blocks = max(mixing.blocks_without_repeats(sizes, weights, MIX_BLOCK_BYTES), half)
+    blocks = mixing.blocks_without_repeats(sizes, weights, MIX_BLOCK_BYTES)
+    if blocks < half:
+        blocks = mixing.blocks_with_everything(sizes, weights, MIX_BLOCK_BYTES)
     return {"weights": weights, "size": size, "block_size": MIX_BLOCK_BYTES, "blocks": blocks}
 
 

@@ -84,6 +84,17 @@ def test_epochs_that_are_unfolded_in_steps_all_come_once(spark, monkeypatch, epo
     assert max(Counter(piece.task for piece in repeats).values()) <= 33
 
 
+def test_a_source_that_has_to_repeat_costs_the_others_no_document(spark):
+    rows = [(n, "web" if n % 4 else "books", 2000 + n) for n in range(400)] + [(400, "new", 3000)]
+    docs = frame(spark, SCHEMA, rows)
+    pieces = mix_sources(docs, **queries.mixture_plan(docs, F.col("size"))).collect()
+    assert_fair(pieces, {piece.source: piece.weight for piece in pieces}, queries.MIX_BLOCK_BYTES)
+    scheduled = Counter()
+    for piece in pieces:
+        scheduled[piece.doc_id] += piece.piece_size * (piece.epoch == 0)
+    assert scheduled == {doc_id: size for doc_id, _, size in rows}
+
+
 def test_nothing_to_mix(spark):
     assert mix_sources(frame(spark, SCHEMA, []), {"a": 1}, F.lit(1), 1, 5).collect() == []
     assert mix_sources(frame(spark, SCHEMA, [(1, "a", 1)]), {}, F.lit(1), 1).collect() == []
