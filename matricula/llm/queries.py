@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from matricula.llm import mixing
 from matricula.llm.bpe import ByteBpe
 from matricula.llm.embedding_dedup import near_duplicate_vectors
+from matricula.llm.filter_audit import audit_filters, failures
 from matricula.llm.language_model import score_documents
+from matricula.llm.license_scan import with_licenses
+from matricula.llm.license_templates import FAMILY_NAMES
 from matricula.llm.near_dedup import Likeness, near_duplicate_groups
 from matricula.llm.quality import ACCEPTED_FROM, QualityModel, train_quality_model
 from matricula.llm.sharding import assign_shards
@@ -34,6 +37,11 @@ def stored_size() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("long") + 1
 
 
+def text_words() -> Column:
+    """A text's words as they are written, between spaces and U+0009 to U+000D. Null has none."""
+    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """The line classifier, trained on the labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~held_out(QUALITY_FOLDS))
@@ -128,3 +136,40 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         *scores.columns[2:],
         "power(10, -score / n_tokens) AS perplexity",
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, at every step of all their 120 orders.
+
+    A text fails A with under 100 words, B if under 80% of them are distinct, C with over 10% of
+    capitals, D with a symbol of markup, and E if a smaller id has the same text.
+    """
+    text, words = F.coalesce("text", F.lit("")), text_words()
+    conditions = [
+        F.size(words) < 100,
+        F.size(F.array_distinct(words)).cast("long") * 100 < F.size(words).cast("long") * 80,
+        F.regexp_count(text, F.lit("[A-Z]")).cast("long") * 10 > F.length(text),
+        text.rlike("[#$%&*|]"),
+    ]
+    judged = failures(read_table(spark, data_dir, "documents"), conditions, keep=["lang"])
+    marks = (F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    language = F.coalesce("lang", F.lit(""))
+    return audit_filters(judged.join(labels, "doc_id", "left"), "ABCDE", language, losses)
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of the four common license families, and all its labels."""
+    scanned = with_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    named = F.filter("matches", lambda match: match["template"] < len(FAMILY_NAMES))
+    return scanned.withColumn("base", named).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )

@@ -1,4 +1,4 @@
-"""The corpus queries that SQL can state, in DuckDB's dialect, by comparing all pairs."""
+"""The corpus queries that SQL can state, in DuckDB's dialect, by brute force."""
 
 import string
 
@@ -36,3 +36,43 @@ reach AS (
 )
 SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = component_id AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * len(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed,
+    doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+    doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM worded
+),
+chains AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM chains, unnest(['A', 'B', 'C', 'D', 'E']) AS names(letter)
+    WHERE NOT contains(filter_order, letter)
+),
+fates AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') = failed AS arrives
+    FROM judged, chains, range(1, 6) AS steps(step) WHERE len(filter_order) = 5
+)
+SELECT part, filter_order, step::INTEGER AS step,
+       count(*) FILTER (arrives AND NOT fails) AS kept,
+       count(*) FILTER (arrives AND fails) AS removed,
+       count(*) FILTER (fails AND NOT arrives) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (arrives AND fails AND good) AS good_lost,
+       count(*) FILTER (arrives AND fails AND toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       letter AS "filter"
+FROM fates GROUP BY part, filter_order, step, letter"""
