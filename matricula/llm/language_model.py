@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matricula.llm import tallies
 from matricula.llm.arrays import Ragged, numbers, running_totals
 from matricula.llm.ngrams import BackoffAutomaton, Grams, count_grams, marked_tokens
 from matricula.llm.tables import checkpoint
+from matricula.llm.tallies import QUESTIONS, answer, ask, by_block, from_varints, read, to_varints
 from matricula.llm.words import in_portions, split_words
 
 _BLOCKS = (
@@ -49,7 +49,8 @@ def score_documents(
     and `fan_in`, the number of blocks whose counts meet in a task, only bound a task's memory.
 
     Null and blank texts are a lone end mark. A null `training` is false. Repeated rows are counted
-    and scored as often as they occur, and ids may be null. Other columns are ignored.
+    and scored as often as they occur, and ids may be null. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if order < 1 or novelty <= 0:
         raise ValueError("The order and the novelty must be positive")
@@ -66,14 +67,14 @@ def score_documents(
     answers: dict[int, DataFrame] = {}
     for length in range(order, 0, -1):
         questions = _questions(blocks, answers.get(length + 1), length, shards)
-        answers[length] = checkpoint(tallies.answer(questions, full_blocks, fan_in), "ngram-counts")
+        answers[length] = checkpoint(answer(questions, full_blocks, fan_in), "ngram-counts")
     with_start_mark = answers[1].agg(F.zeroifnull(F.sum("owned"))).first()[0]
     unigram_total = train_tokens + 0.5 * max(with_start_mark, 1)
 
     def score(block: pa.StructScalar) -> pa.RecordBatch:
         tokens, levels = _unpack(block, order)
         sums = [
-            tallies.read(block[f"answers_{length}"].values, grams.keys, shards)[1]
+            read(block[f"answers_{length}"].values, grams.keys, shards)[1]
             for length, grams in enumerate(levels, 1)
         ]
         counts, followers = [rows[0] for rows in sums], [rows[-1] for rows in sums]
@@ -99,7 +100,7 @@ def score_documents(
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (score(block) for batch in batches for block in batch.to_struct_array())
 
-    gathered = (tallies.by_block(rows, f"answers_{length}") for length, rows in answers.items())
+    gathered = (by_block(rows, f"answers_{length}") for length, rows in answers.items())
     informed = reduce(lambda left, right: left.join(right, "block", "left"), gathered, blocks)
     return informed.mapInArrow(score_all, _SCORES)
 
@@ -112,7 +113,7 @@ def _blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
         sizes = np.concatenate([words.sizes for _, words in held])
         words = Ragged(np.concatenate([words.values for _, words in held]), running_totals(sizes))
         tokens, vocabulary = marked_tokens(words)
-        stream = tallies.to_varints(Ragged(tokens, np.array([0, len(tokens)])))
+        stream = to_varints(Ragged(tokens, np.array([0, len(tokens)])))
         whole = pa.array([0, len(rows)], pa.int32())
         return pa.record_batch(
             {
@@ -144,7 +145,7 @@ def _blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
 
 def _unpack(block: pa.StructScalar, order: int) -> tuple[Ragged, list[Grams]]:
     """A block's tokens, and its grams of each length up to `order` that it has any of."""
-    stream = tallies.from_varints(np.frombuffer(block["tokens"].as_buffer(), np.uint8))
+    stream = from_varints(np.frombuffer(block["tokens"].as_buffer(), np.uint8))
     tokens = Ragged(stream.astype(np.int32), running_totals(numbers(block["sizes"].values)))
     vocabulary = np.frombuffer(block["vocabulary"].as_py(), np.uint64)
     levels = count_grams(tokens, vocabulary, numbers(block["training"].values), order)
@@ -155,20 +156,20 @@ def _questions(blocks: DataFrame, longer: DataFrame | None, length: int, shards:
     """Each block's grams of `length`, with their counts and those of the longer ones it owns."""
     is_history = longer is not None
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_struct_array()):
             _, levels = _unpack(block, length + is_history)
             if len(levels) < length:
                 continue
             grams, histories = levels[length - 1], np.zeros(0, np.int32)
             if len(levels) > length:
-                owns, _ = tallies.read(block["longer"].values, levels[length].keys, shards)
+                owns, _ = read(block["longer"].values, levels[length].keys, shards)
                 histories = levels[length].history[owns]
             counts = [grams.counts]
             if is_history:
                 counts.append(np.bincount(histories, minlength=len(grams.keys)))
-            yield tallies.ask(block["block"].as_py(), grams.keys, counts, shards)
+            yield ask(block["block"].as_py(), grams.keys, counts, shards)
 
     if is_history:
-        blocks = blocks.join(tallies.by_block(longer, "longer"), "block", "left")
-    return blocks.mapInArrow(ask, tallies.QUESTIONS)
+        blocks = blocks.join(by_block(longer, "longer"), "block", "left")
+    return blocks.mapInArrow(ask_all, QUESTIONS)
