@@ -31,11 +31,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     URLs are aliases if they have one `urls.address`, or are connected, in any direction and over
     any distance, by canonical links, meta refreshes and the two-column `redirects`. An alias need
-    not be among the pages. A page's own rule always holds. A page without one is blocked if a rule
-    blocks an alias and no rule allows one. `decided_by` is ``rule``, ``alias`` or ``default``.
+    not be among the pages. A page's own rule always holds, so an explicit allow beats any block
+    of an alias. A page without a rule is blocked if a rule blocks an alias. Allows do not spread,
+    or any page could lift a block by its links. `decided_by` is ``rule``, ``alias`` or ``default``.
 
     A null URL, or one without ``://``, has an empty host and path and no rule. A null URL has no
-    aliases, and null HTML no links. Repeated rows each get their row. Other columns are ignored.
+    aliases, and null HTML no links. Repeated rows each get their row. Other columns are ignored,
+    and an empty table gives no rows.
     """
     url = F.col("url")
     targets = urls.declared_targets(url, F.col("html")).alias("targets")
@@ -52,7 +54,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     ruled = lookup(known, _winning_rules(known, rules), ["url"])
     ruled = ruled.withColumn("node", urls.address(url))
     ruled = checkpoint(with_component(ruled, "node", roots, "alias_group").drop("node"), "aliases")
-    groups = ruled.dropna().groupBy("alias_group").agg(F.bool_or("allows").alias("group_allows"))
+    blocked = ruled.dropna().where("NOT allows")
+    groups = blocked.selectExpr("alias_group", "false AS group_allows").distinct()
 
     judged = lookup(crawled, lookup(ruled, groups, ["alias_group"]), ["url"])
     return judged.select(

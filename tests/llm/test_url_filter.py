@@ -48,15 +48,16 @@ def test_the_longest_fitting_rule_decides(spark):
     assert [row[1:5] for row in found] == list(cases.values()) * 2
 
 
-def test_blocks_reach_distant_aliases_unless_one_is_allowed(spark):
+def test_blocks_reach_all_aliases_that_no_rule_allows(spark):
     refresh = "<meta content='0; URL=//bad.test/gone' http-equiv='Refresh'>"
     cases = [
         ("http://a.test/1", canonical("2"), "block", "alias"),
         ("http://a.test/2", refresh, "block", "alias"),
         ("https://www.a.test/2/?utm_source=x#top", None, "block", "alias"),
         ("http://hop0.test/", "", "block", "alias"),
-        ("http://b.test/", canonical("http://bad.test/mirror"), "allow", "alias"),
+        ("http://b.test/", canonical("http://bad.test/mirror"), "block", "alias"),
         ("http://bad.test/mirror", canonical("http://good.test/home"), "block", "rule"),
+        ("http://outside.test/", canonical("http://good.test/home") + refresh, "block", "alias"),
         ("http://good.test/home", None, "allow", "rule"),
         ("http://c.test/", f"<!-- {canonical('http://bad.test/')} -->", "allow", "default"),
         ("http://a.test/2?page=3", canonical("#top"), "allow", "default"),
