@@ -57,7 +57,7 @@ def near_duplicate_vectors(vectors: DataFrame, closeness: Closeness = Closeness(
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     and so do rows without an id. Vectors of different lengths never link. Repeated rows and ids
-    count as separate vectors. Other columns are ignored.
+    count as separate vectors. Other columns are ignored, and an empty table gives no rows.
     """
     rows = vectors.selectExpr(
         "CAST(vec_id AS BIGINT)",

@@ -56,7 +56,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     The component is the smallest id that can be reached by links, and that document is kept. A text
     with fewer words than a shingle has its whole sequence as one. Null and blank texts have none
     and link with nothing, and so do rows without an id, which are kept. Rows that share an id are
-    one document, with the links of all their texts. Other columns are ignored.
+    one document, with the links of all their texts. Other columns are ignored, and an empty table
+    gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = checkpoint(_sketches(texts, likeness), "sketches")

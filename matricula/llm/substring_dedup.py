@@ -61,6 +61,7 @@ def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> Da
 
     Repeats within one document stay. Null, blank and short texts are returned as they are, and so
     are rows without an id. Rows that share an id are each cut, but never because of one another.
+    An empty table stays empty.
     """
     ids = docs.groupBy("doc_id").count()
     unique = ids.where("doc_id IS NOT NULL AND count > 1").isEmpty()
