@@ -26,6 +26,8 @@ MOST_SOURCES = 100_000
 LONGEST_PERIOD = 1_000_000
 SLICE_SIZE = 1 << 26
 EPOCHS_AT_ONCE = 1 << 12
+# With this many parts, rounding moves the weight of a source by 1% at most.
+_FEWEST_PARTS = 50
 
 type Source = str | None
 
@@ -42,9 +44,16 @@ def source_sizes(docs: DataFrame, size: Column) -> dict[Source, int]:
 def tempered_weights(
     sizes: Mapping[Source, int], exponent: float, parts: int = 10_000
 ) -> dict[Source, int]:
-    """About `parts` parts, at least one each, in proportion to a power of the sources' sizes."""
-    total = sum(size**exponent for size in sizes.values())
-    return {name: max(round(parts * size**exponent / total), 1) for name, size in sizes.items()}
+    """Whole parts in proportion to a power of the sources' sizes.
+
+    There are about `parts`, or as many more, up to `LONGEST_PERIOD`, as the smallest source needs
+    to get its true share. Only a source with under a millionth of the weight is rounded up.
+    """
+    powers = {name: size**exponent for name, size in sizes.items()}
+    total = sum(powers.values())
+    needed = _FEWEST_PARTS * total / min(powers.values(), default=1)
+    parts = min(max(parts, needed), LONGEST_PERIOD - len(sizes))
+    return {name: max(round(parts * power / total), 1) for name, power in powers.items()}
 
 
 def blocks_without_repeats(
@@ -99,12 +108,13 @@ def mix_sources(
     Adds to the document's columns: its source's `weight` and `block`, that block's `release`,
     `deadline` and `slot`, the `epoch`, the piece's `piece_start` and `piece_size` in the document,
     and its `position` in the mixture. Sizes are in the units of `size`: bytes, tokens, or 1 to mix
-    by documents. By default the mixture ends before anything repeats; in a longer one, a source
-    that runs out starts another epoch.
+    by documents. By default the mixture goes on until it holds every document whole, and a source
+    that runs out starts another epoch. For one without repeats, ask for `blocks_without_repeats`.
 
     Weights are relative, and taken exactly as written. Sources without a positive weight are left
     out, and the weight of one without documents goes to the others. The null source has the key
-    None. A size that is null or below 1 counts as 1. Repeated rows are separate documents.
+    None. A size that is null or below 1 counts as 1. Repeated rows are separate documents, rows
+    with the same id and size are ordered by their other columns, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     sizes = source_sizes(docs, size)
@@ -112,7 +122,7 @@ def mix_sources(
     order = pfair_period(list(quotas.values()))
     period = max(len(order), 1)
     if blocks is None:
-        blocks = blocks_without_repeats(sizes, weights, block_size)
+        blocks = blocks_with_everything(sizes, weights, block_size)
 
     # Both tables are broadcast: `MOST_SOURCES` and `LONGEST_PERIOD` bound them.
     in_last_period = Counter(order[: blocks % period])
@@ -133,7 +143,8 @@ def mix_sources(
     slots = _small_table(slots, "number", "turn", "phase")
 
     draw = F.xxhash64("doc_id", size, F.lit(seed))
-    rows = packed(docs, source=F.col("source"), size=_at_least_one(size), draw=draw)
+    tie = F.xxhash64(F.struct("*").cast("string"))
+    rows = packed(docs, source=F.col("source"), size=_at_least_one(size), draw=draw, tie=tie)
     rows = lookup(rows, F.broadcast(spark.createDataFrame(plans)), ["source"], "inner")
     most_epochs = max((-(-wanted[name] // sizes[name]) for name in quotas), default=0)
     rows = _with_epochs(_with_offsets(rows), most_epochs)
@@ -195,7 +206,7 @@ def _with_offsets(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("slice", F.pmod("draw", "slices"))
     before = (Window.unboundedPreceding, -1)
     in_source = Window.partitionBy("number").orderBy("slice").rowsBetween(*before)
-    in_slice = Window.partitionBy("number", "slice").orderBy("draw").rowsBetween(*before)
+    in_slice = Window.partitionBy("number", "slice").orderBy("draw", "tie").rowsBetween(*before)
     slices = rows.groupBy("number", "slice").agg(F.sum("size").alias("size"))
     slices = slices.select("number", "slice", F.sum("size").over(in_source).alias("earlier"))
     offset = F.zeroifnull("earlier") + F.zeroifnull(F.sum("size").over(in_slice))

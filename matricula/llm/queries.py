@@ -51,16 +51,10 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
 def mixture_plan(docs: DataFrame, size: Column) -> dict:
     """Arguments for mixing the sources by the square root of their sizes.
 
-    The mixture ends before anything repeats, unless that would leave less than half of the corpus.
-    Then the smaller sources repeat, and the mixture goes on until it holds every document.
+    The mixture goes on until it holds every document whole, so the smaller sources repeat.
     """
-    sizes = mixing.source_sizes(docs, size)
-    weights = mixing.tempered_weights(sizes, MIX_EXPONENT)
-    half = -(-sum(sizes.values()) // (2 * MIX_BLOCK_BYTES))
-    blocks = mixing.blocks_without_repeats(sizes, weights, MIX_BLOCK_BYTES)
-    if blocks < half:
-        blocks = mixing.blocks_with_everything(sizes, weights, MIX_BLOCK_BYTES)
-    return {"weights": weights, "size": size, "block_size": MIX_BLOCK_BYTES, "blocks": blocks}
+    weights = mixing.tempered_weights(mixing.source_sizes(docs, size), MIX_EXPONENT)
+    return {"weights": weights, "size": size, "block_size": MIX_BLOCK_BYTES}
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +71,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of nearly equal bytes, with equal texts side by side."""
+    """Each document's place in 16 shards of nearly equal bytes, with equal texts side by side.
+
+    A null text counts as an empty one.
+    """
     text = F.coalesce("text", F.lit(""))
     digests = read_table(spark, data_dir, "documents").select(
         "doc_id",

@@ -1,5 +1,7 @@
+import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
@@ -43,7 +45,9 @@ def test_a_skewed_corpus_is_mixed_to_its_weights(spark, blocks):
     docs = frame(spark, SCHEMA, [(n, s, draw.randint(1, 150)) for n, s in enumerate(sources)])
     weights = {"web": 0.45, "books": 0.3, None: 0.25}
     given_weights = weights | {"absent": 0.5, "unwanted": 0}
-    pieces = mix_sources(docs, given_weights, F.col("size"), 100, blocks).collect()
+    sizes = mixing.source_sizes(docs, F.col("size"))
+    length = blocks or mixing.blocks_without_repeats(sizes, given_weights, 100)
+    pieces = mix_sources(docs, given_weights, F.col("size"), 100, length).collect()
     filled = assert_fair(pieces, weights, 100)
     assert max(Counter((p.doc_id, p.epoch, p.piece_start) for p in pieces).values()) == 1
     if blocks:
@@ -53,7 +57,7 @@ def test_a_skewed_corpus_is_mixed_to_its_weights(spark, blocks):
         scarce = sum(row.size for row in docs.collect() if row.source is None)
         assert filled == scarce // 100 * 4 * 100
         assert not any(piece.epoch for piece in pieces)
-    again = mix_sources(docs.repartition(7), given_weights, F.col("size"), 100, blocks)
+    again = mix_sources(docs.repartition(7), given_weights, F.col("size"), 100, length)
     assert bag(again) == bag(pieces)
 
 
@@ -84,8 +88,9 @@ def test_epochs_that_are_unfolded_in_steps_all_come_once(spark, monkeypatch, epo
     assert max(Counter(piece.task for piece in repeats).values()) <= 33
 
 
-def test_a_source_that_has_to_repeat_costs_the_others_no_document(spark):
-    rows = [(n, "web" if n % 4 else "books", 2000 + n) for n in range(400)] + [(400, "new", 3000)]
+@pytest.mark.parametrize("more", [[], [(400, "new", 3000)]])
+def test_the_planned_mixture_holds_every_byte_of_every_document(spark, more):
+    rows = [(n, "web" if n % 4 else "books", 2000 + n) for n in range(400)] + more
     docs = frame(spark, SCHEMA, rows)
     pieces = mix_sources(docs, **queries.mixture_plan(docs, F.col("size"))).collect()
     assert_fair(pieces, {piece.source: piece.weight for piece in pieces}, queries.MIX_BLOCK_BYTES)
@@ -95,6 +100,18 @@ def test_a_source_that_has_to_repeat_costs_the_others_no_document(spark):
     assert scheduled == {doc_id: size for doc_id, _, size in rows}
 
 
+def test_a_tiny_source_keeps_its_true_weight():
+    weights = mixing.tempered_weights({"note": 3_000, "web": 10**14}, 0.5)
+    assert weights["web"] / weights["note"] == pytest.approx((10**14 / 3_000) ** 0.5, rel=0.1)
+
+
+def test_rows_that_tie_come_in_the_same_order_however_they_arrive(spark):
+    rows = [(1, "a", 1, note) for note in "stuvwxyz"]
+    tables = (frame(spark, f"{SCHEMA}, note string", rows[::step]) for step in (1, -1))
+    one, other = (mixed_documents(docs, {"a": 1}, F.col("size"), 1).collect() for docs in tables)
+    assert one == other
+
+
 def test_nothing_to_mix(spark):
     assert mix_sources(frame(spark, SCHEMA, []), {"a": 1}, F.lit(1), 1, 5).collect() == []
     assert mix_sources(frame(spark, SCHEMA, [(1, "a", 1)]), {}, F.lit(1), 1).collect() == []
@@ -106,8 +123,21 @@ def test_weights_with_an_endless_period_are_refused(spark):
         mix_sources(docs, {"a": 2**0.5, "b": 1}, F.lit(1), 1)
 
 
-def test_the_sample_corpus_is_mixed_fairly(spark, sample_season):
+def test_the_whole_sample_corpus_is_mixed_by_earliest_deadline(spark, sample_season):
     pieces = queries.source_mixture(spark, sample_season).collect()
     weights = {piece.source: piece.weight for piece in pieces}
     assert sum(weights.values()) == pytest.approx(1)
     assert assert_fair(pieces, weights, queries.MIX_BLOCK_BYTES) > 1_000_000
+
+    docs = queries.read_table(spark, sample_season, "documents").collect()
+    first_epoch = Counter()
+    for piece in pieces:
+        first_epoch[piece.doc_id] += piece.piece_size * (piece.epoch == 0)
+    assert first_epoch == {row.doc_id: len(row.text.encode()) + 1 for row in docs}
+
+    shares = {s: Fraction(weight).limit_denominator(10**6) for s, weight in sorted(weights.items())}
+    taken = Counter()
+    for slot, source in sorted({(piece.slot, piece.source) for piece in pieces}):
+        released = [s for s, share in shares.items() if taken[s] // share <= slot]
+        assert source == min(released, key=lambda s: math.ceil((taken[s] + 1) / shares[s]))
+        taken[source] += 1

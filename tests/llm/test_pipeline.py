@@ -80,7 +80,7 @@ def test_every_stage_takes_effect(spark, sample_season):
     roots = sum(size**0.5 for size in before.values())
     shares = {source: size / after.total() for source, size in after.items()}
     assert shares == pytest.approx({s: size**0.5 / roots for s, size in before.items()}, abs=0.02)
-    assert set(mixed) < set(cut)
+    assert set(mixed) == set(cut)
 
     assert Counter(row.doc_id for row in encoded) == Counter(row.doc_id for row in mixed)
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
@@ -110,7 +110,7 @@ def test_the_mixing_stage_serves_every_source_and_alters_no_row(spark, sample_se
     mixed = corpus_pipeline.mix_to_target_weights(spark, awkward, sample_season)
     rows = mixed.collect()
     assert mixed.dtypes == awkward.dtypes
-    assert set(rows) <= set(awkward.collect())
+    assert set(rows) == set(awkward.collect())
     assert {row.source for row in rows} == {"web", "books", None}
 
 
