@@ -37,6 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages that a smaller id has too. A document goes only if that leaves no word of it.
 
     Null and blank texts, and rows without an id, pass unchanged. Repeated rows stay repeated.
+    The table needs `n_chars`, which is corrected where a text was cut.
     """
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     without_text = F.col("row").withField("text", F.lit(""))
@@ -50,7 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select and interleave documents so that sources weigh as the square roots of their sizes.
+    """Interleave all documents so that sources weigh as the square roots of their sizes.
 
     Null is a source too, a null or empty text weighs one byte, and repeated rows are separate
     documents. The documents of a source that is too small for its weight come more than once.
