@@ -9,9 +9,11 @@ The masks form a covering family (Pagh, "Locality-sensitive hashing without fals
 that strikes out the letters orthogonal to it. Any `d` vectors have a common orthogonal one, so some
 mask strikes out all unmatched letters, while each mask keeps at least about half of a text.
 
-A long text may leave so many letters unmatched that a mask would have to strike out most of the
-alphabet. But they cannot be dense everywhere: somewhere, several matched characters follow each
-other with at most one character between them. Such *skip-grams* are the fingerprints of long texts.
+A longer text may leave so many letters unmatched that a mask would have to strike out most of the
+alphabet. Such texts meet on their rarest grams instead; see `operators.rare_grams`. A text far
+longer than any name has too many short grams to be told apart by them. But its unmatched letters
+cannot be dense everywhere: somewhere, several matched characters follow each other with at most one
+character between them. Such *skip-grams* are the fingerprints of the longest texts.
 """
 
 import sys
@@ -31,8 +33,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # One typo leaves at most this many characters unmatched: one in each text.
 TYPO_UNMATCHED = 2
-# Masks double with every unmatched character. Pairs with more than this many meet on skip-grams.
-_MOST_MASKED = 8
+# Masks double with every unmatched character. Pairs that may have more than this many meet on rare
+# grams, and those that may have more than the second number on skip-grams.
+MOST_MASKED = 8
+MOST_BY_GRAMS = 32
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 # From hashed letters, and texts of one length as rows of their numbers, to rows of fingerprints.
@@ -53,10 +57,15 @@ def two_typo_fingerprints(text: Column | str) -> Column:
 
 
 def cutoff_fingerprints(text: Column | str, cutoff: float) -> Column:
-    """Like `typo_fingerprints`, for every text whose similarity to this one reaches `cutoff`."""
+    """Like `typo_fingerprints`, for the partners at `cutoff` that are not left to rare grams."""
     return _fingerprinted(text, partial(cutoff_scheme, cutoff=cutoff))
 
 
+def unmatched_per_matched(cutoff: float) -> float:
+    """The most characters that a pair at `cutoff` leaves over for each one that it matches."""
+    return 2 * (1 - cutoff) / cutoff + 1e-9
+
+
 def typo_scheme(letters: np.ndarray, spelled: np.ndarray) -> np.ndarray:
     return _masked(letters, spelled, prime=5, unmatched=TYPO_UNMATCHED)
 
@@ -68,15 +77,15 @@ def two_typo_scheme(letters: np.ndarray, spelled: np.ndarray) -> np.ndarray:
 def cutoff_scheme(letters: np.ndarray, spelled: np.ndarray, cutoff: float) -> np.ndarray:
     """Masks for the partners that match few characters, and skip-grams for those that match many.
 
-    A text of middling length can have partners of both kinds, and gets both.
+    A text of middling length can have partners of both kinds, or of neither.
     """
-    per_matched = 2 * (1 - cutoff) / cutoff + 1e-9
+    per_matched = unmatched_per_matched(cutoff)
     length = spelled.shape[1]
     fewest, most = (int(per_matched * m) for m in (length * cutoff / (2 - cutoff), length))
-    found = []
-    if fewest <= _MOST_MASKED:
-        found.append(_masked(letters, spelled, prime=2, unmatched=min(most, _MOST_MASKED)))
-    if most > _MOST_MASKED:
+    found = [np.zeros((len(spelled), 0), np.uint64)]
+    if fewest <= MOST_MASKED:
+        found.append(_masked(letters, spelled, prime=2, unmatched=min(most, MOST_MASKED)))
+    if most > MOST_BY_GRAMS:
         found.append(_skip_grams(letters[spelled], _certain_gram(per_matched)))
     return np.hstack(found)
 
@@ -95,12 +104,12 @@ def _masked(letters: np.ndarray, spelled: np.ndarray, prime: int, unmatched: int
 
 
 def _certain_gram(per_matched: float) -> int:
-    """The longest skip-gram that all pairs beyond the masks share.
+    """The longest skip-gram that all pairs beyond the rare grams share.
 
     The gaps between their matched characters fall into blocks of one less than that length. It
     takes two unmatched characters to spoil a block, and they have too few to spoil all.
     """
-    unmatched = np.arange(_MOST_MASKED + 1, 1000)
+    unmatched = np.arange(MOST_BY_GRAMS + 1, 1000)
     fewest_gaps = np.ceil(unmatched / per_matched) - 1
     return 1 + int((fewest_gaps // (unmatched // 2 + 1)).min())
 

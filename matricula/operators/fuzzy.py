@@ -1,13 +1,15 @@
 """Similarity joins over spellings.
 
-Texts meet in an equi-join on fingerprints that similar texts are certain to share. Cheap bounds in
-the JVM discard most of what meets, and only the rest is scored in Python. No candidate list is
-capped, and no pair that reaches the cutoff is missed.
+Texts meet in an equi-join on keys that similar texts are certain to share: fingerprints, and the
+rarest grams of longer texts. Cheap bounds in the join discard most pairs that share a key, and only
+the rest is scored in Python. No candidate list is capped, and no pair at the cutoff is missed.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,12 @@ from matricula.functions.fingerprints import (
 from matricula.functions.similarity import LONG_PAIR, best_candidates, similarity
 from matricula.operators.dedup import stack
 from matricula.operators.joins import TILE_ROWS, join_in_tiles, lookup, with_key_in
+from matricula.operators.rare_grams import GramFilter
 from matricula.scratch import materialize
 
+# How far from a text a search looks.
+REACHES = ONE_TYPO, TWO_TYPOS, AT_CUTOFF = ("one_typo", "two_typos", "at_cutoff")
+
 # Spellings are small but costly, so a task gets far fewer characters than Spark would give it.
 _FEWEST_PER_TASK = 6_000
 _MOST_PER_TASK = 500_000
@@ -33,7 +39,7 @@ _ROLES = ("is_value", "is_candidate")
 
 
 @dataclass(frozen=True)
-class _Search:
+class Search:
     """A search among distinct (field, text) rows that have been written with a unique id each.
 
     The rows marked `is_value` look for partners among those of their field marked `is_candidate`.
@@ -46,13 +52,15 @@ class _Search:
     tile_rows: int
 
     @classmethod
-    def among(cls, texts: DataFrame, cutoff: float, tile_rows: int) -> "_Search":
-        """Texts without the two marks are both values and candidates."""
-        rows = materialize(texts.withColumn("id", F.monotonically_increasing_id()), "spellings")
+    def among(cls, texts: DataFrame, cutoff: float, tile_rows: int = TILE_ROWS, **more) -> Self:
+        """Texts without an id get one, and those without the two marks play both roles."""
+        if "id" not in texts.columns:
+            texts = texts.withColumn("id", F.monotonically_increasing_id())
+        rows = materialize(texts, "spellings")
         if "is_value" not in rows.columns:
             rows = rows.selectExpr("*", "true AS is_value", "true AS is_candidate")
         count, characters = rows.selectExpr("count(*)", "coalesce(sum(length(text)), 0)").first()
-        return cls(rows, count, characters, cutoff, tile_rows)
+        return cls(rows, count, characters, cutoff, tile_rows, **more)
 
     @property
     def tasks(self) -> int:
@@ -73,26 +81,58 @@ class _Search:
         a neighbour just a typo or two away. Narrow searches settle those, and only the rest go on.
         """
         search, found = self, []
-        for typos, fingerprinted in enumerate((typo_fingerprints, two_typo_fingerprints), start=1):
+        for typos, reach in enumerate((ONE_TYPO, TWO_TYPOS), start=1):
             large = not found and self.count > self.tile_rows
             if not (large or search._is_crowded()):
                 break
-            found.append(search._settle(fingerprinted("text"), typos * TYPO_UNMATCHED))
+            found.append(search._settle(reach, typos * TYPO_UNMATCHED))
             search = search._without_values(found[-1])
         if not found or not search.rows.where("is_value").isEmpty():
-            widest = search._pairs(cutoff_fingerprints("text", self.cutoff), self.allowance)
-            found.append(search._best_of(widest))
+            found.append(search._best_of(search._pairs(AT_CUTOFF, self.allowance)))
         close_enough = stack(found).where(F.col("similarity") >= self.cutoff)
         return lookup(self.rows.where("is_value"), close_enough, ["id"])
 
     def alike(self) -> DataFrame:
         """All (text, other_text, similarity) pairs that reach the cutoff."""
-        pairs = self._pairs(cutoff_fingerprints("text", self.cutoff), self.allowance)
+        pairs = self._pairs(AT_CUTOFF, self.allowance)
         scored = pairs.repartition(self.tasks, "id", "other_id").select(
             "text", "other_text", similarity("text", "other_text", self.cutoff).alias("similarity")
         )
         return materialize(scored, "scored").where(F.col("similarity") >= self.cutoff)
 
+    def fingerprints(self, reach: str) -> Column:
+        if reach == AT_CUTOFF:
+            return cutoff_fingerprints("text", self.cutoff)
+        return typo_fingerprints("text") if reach == ONE_TYPO else two_typo_fingerprints("text")
+
+    def meetings(self, reach: str, most_unmatched: str) -> DataFrame:
+        """The pairs that the join lets through: (id, other_id, total, unmatched).
+
+        `most_unmatched` is SQL over the `total` length of a pair, and `unmatched` a lower bound.
+        """
+
+        def join(values: DataFrame, candidates: DataFrame) -> DataFrame:
+            values, candidates = (
+                keys.withColumnsRenamed({c: f"{side}_{c}" for c in keys.columns if c != "key"})
+                for keys, side in ((values, "own"), (candidates, "other"))
+            )
+            if self.count <= self.tile_rows:
+                return values.join(candidates.hint("shuffle_hash"), "key")
+            return join_in_tiles(values, candidates, ["key"], self.tile_rows)
+
+        sharing = stack(join(*sides) for sides in self._sides(reach)).selectExpr(
+            "*",
+            "own_id AS id",
+            "own_length + other_length AS total",
+            "greatest(bit_count(own_bits ^ other_bits), abs(own_length - other_length)) unmatched",
+        )
+        plausible = sharing.where(f"id != other_id AND unmatched <= {most_unmatched}")
+        if reach == AT_CUTOFF:
+            anchors = GramFilter(self.cutoff).may_anchor(most_unmatched)
+            plausible = plausible.where(f"own_place IS NULL OR {anchors}")
+        pairs = plausible.groupBy("id", "other_id", "total")
+        return pairs.agg(F.max("unmatched").alias("unmatched"))
+
     def _is_crowded(self) -> bool:
         """Whether a search at the cutoff would meet many pairs, going by the words they share.
 
@@ -106,39 +146,26 @@ class _Search:
         )
         return (sharing.agg(F.sum("pairs")).first()[0] or 0) > self.tile_rows**2 * _CROWDED_SHARE
 
-    def _settle(self, fingerprinted: Column, most_unmatched: int) -> DataFrame:
+    def _settle(self, reach: str, most_unmatched: int) -> DataFrame:
         """The best matches of a narrow search that no candidate outside it could equal."""
-        near = self._best_of(self._pairs(fingerprinted, str(most_unmatched)))
+        near = self._best_of(self._pairs(reach, str(most_unmatched)))
         beyond = f"2 * length(text) / (2 * length(text) + {most_unmatched + 1})"
         certain = lookup(near, self.rows, ["id"]).where(f"similarity > {beyond}")
         return materialize(certain.select(*near.columns), "settled")
 
-    def _without_values(self, settled: DataFrame) -> "_Search":
+    def _without_values(self, settled: DataFrame) -> Self:
         """The same search, in which the settled values remain only as candidates."""
         marked = lookup(self.rows, settled.select("id", "closest"), ["id"])
         rows = marked.withColumn("is_value", F.expr("is_value AND closest IS NULL"))
         return replace(self, rows=rows.drop("closest"))
 
-    def _pairs(self, fingerprinted: Column, most_unmatched: str) -> DataFrame:
-        """Pairs that meet and may be close enough: (id, text, other_id, other_text, ceiling).
+    def _pairs(self, reach: str, most_unmatched: str) -> DataFrame:
+        """The `meetings` that may be close enough: (id, text, other_id, other_text, ceiling).
 
-        `most_unmatched` is SQL over the `total` length of a pair, and `ceiling` is a similarity
-        that the pair cannot exceed.
+        `ceiling` is a similarity that the pair cannot exceed.
         """
-        plausible = (
-            self._meetings(fingerprinted)
-            .selectExpr(
-                "own_id AS id",
-                "other_id",
-                "own_length + other_length AS total",
-                """greatest(bit_count(own_bits ^ other_bits), abs(own_length - other_length))
-                   AS unmatched""",
-            )
-            .where(f"id != other_id AND unmatched <= {most_unmatched}")
-            .distinct()
-        )
         texts = self.rows.select("id", "text")
-        spelled = lookup(plausible, texts, ["id"])
+        spelled = lookup(self.meetings(reach, most_unmatched), texts, ["id"])
         spelled = lookup(spelled, texts.toDF("other_id", "other_text"), ["other_id"])
         # Matched characters form a common subsequence, so the edit distance is a bound as well.
         distance = f"levenshtein(text, other_text, {most_unmatched})"
@@ -147,39 +174,29 @@ class _Search:
         within = spelled.selectExpr("*", edits).where("edits >= 0")
         return within.selectExpr("id", "text", "other_id", "other_text", ceiling)
 
-    def _meetings(self, fingerprinted: Column) -> DataFrame:
-        """A row for each fingerprint that a value shares with a candidate."""
-        small = self.count <= self.tile_rows
-        described = self.rows.repartition(self.tasks, "id").select(
-            *_ROLES, "id", "field", F.length("text").alias("length"), fingerprinted.alias("found")
-        )
-        # Where Spark can infer a null check on a UDF's result, it runs the UDF again just for that.
-        # The outer explode and the coalesce leave nothing to infer.
-        keyed = (
-            (described if small else materialize(described, "fingerprints"))
-            .withColumn("one", F.explode_outer("found.fingerprints"))
-            .selectExpr(
-                *_ROLES,
-                "xxhash64(field, one) AS key",
-                "id",
-                "length",
-                "coalesce(found.letter_bits, 0) AS bits",
-            )
-        )
-        if not small:
-            # Most fingerprints belong to one text only, and need not be shuffled again.
-            holders = keyed.groupBy("key").agg(F.expr("count(*) > 1 AND any(is_value) AS shared"))
-            keyed = materialize(with_key_in(keyed, holders.where("shared"), ["key"]), "shared")
-
-        values, candidates = (
-            keyed.where(role)
-            .drop(*_ROLES)
-            .toDF("key", f"{side}_id", f"{side}_length", f"{side}_bits")
-            for role, side in zip(_ROLES, ("own", "other"))
-        )
-        if small:
-            return values.join(candidates.hint("shuffle_hash"), "key")
-        return join_in_tiles(values, candidates, ["key"], self.tile_rows)
+    def _keys(self, reach: str) -> DataFrame:
+        """A row for each key of each text."""
+        spread = self.rows.select("id", "field", "text").repartition(self.tasks, "id")
+        keys = [fingerprint_keys(spread.withColumn("found", self.fingerprints(reach)))]
+        if reach == AT_CUTOFF:
+            grams = GramFilter(self.cutoff)
+            keys.append(grams.prefixes(spread, grams.frequencies(self.rows)))
+        return stack(keys) if self.count <= self.tile_rows else materialize(stack(keys), "keys")
+
+    def _sides(self, reach: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The keys of values, and those of the candidates that they are to be joined with."""
+        keys = self._keys(reach)
+        keys = keys if self.count <= self.tile_rows else self._shared(keys)
+        yield self._of(keys, "is_value"), self._of(keys, "is_candidate")
+
+    def _shared(self, keys: DataFrame) -> DataFrame:
+        """Most keys belong to one text only, or to no value, and need not be shuffled again."""
+        holders = lookup(keys, self.rows.select("id", "is_value"), ["id"], "inner").groupBy("key")
+        shared = holders.agg(F.expr("count(*) > 1 AND any(is_value) AS shared")).where("shared")
+        return materialize(with_key_in(keys, shared, ["key"]), "shared")
+
+    def _of(self, keys: DataFrame, condition: str) -> DataFrame:
+        return keys.join(self.rows.where(condition).select("id"), "id", "left_semi")
 
     def _best_of(self, pairs: DataFrame) -> DataFrame:
         """Each value's (id, similarity, closest). Its candidates stream by in batches."""
@@ -192,6 +209,19 @@ class _Search:
         )
 
 
+def fingerprint_keys(texts: DataFrame) -> DataFrame:
+    """(id, length, bits, key) for each fingerprint in the `found` column of some texts."""
+    # Where Spark can infer a null check on a UDF's result, it runs the UDF again just for that.
+    # The outer explode and the coalesce leave nothing to infer.
+    each = texts.withColumn("one", F.explode_outer("found.fingerprints")).where("one IS NOT NULL")
+    return each.selectExpr(
+        "id",
+        "length(text) AS length",
+        "coalesce(found.letter_bits, 0) AS bits",
+        "xxhash64(field, one) AS key",
+    )
+
+
 def closest_matches(
     values: DataFrame, candidates: DataFrame, cutoff: float, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -202,7 +232,7 @@ def closest_matches(
     """
     sides = stack([values.toDF("text"), candidates.toDF("text")], rank_column="side").dropna()
     roles = ["any(side = 0) AS is_value", "any(side = 1) AS is_candidate", "'' AS field"]
-    search = _Search.among(sides.groupBy("text").agg(*map(F.expr, roles)), cutoff, tile_rows)
+    search = Search.among(sides.groupBy("text").agg(*map(F.expr, roles)), cutoff, tile_rows)
     return search.closest().select("text", "similarity", "closest")
 
 
@@ -212,14 +242,20 @@ def spelling_map(uses: DataFrame, cutoff: float, tile_rows: int = TILE_ROWS) ->
     A value adopts its single closest other value of the field, and only if that is used strictly
     more often. There is one hop, and no second choice.
     """
-    search = _Search.among(uses.withColumnRenamed("value", "text"), cutoff, tile_rows)
-    rivals = search.rows.selectExpr("field", "text AS closest", "uses AS closest_uses")
-    return lookup(search.closest(), rivals, ["field", "closest"]).selectExpr(
+    search = Search.among(uses.withColumnRenamed("value", "text"), cutoff, tile_rows)
+    return with_canonical(search.closest(), search.rows).drop("similarity")
+
+
+def with_canonical(matched: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The rows of a spelling map, from texts with their `uses`, `closest` and `similarity`."""
+    rivals = vocabulary.selectExpr("field", "text AS closest", "uses AS closest_uses")
+    return lookup(matched, rivals, ["field", "closest"]).selectExpr(
         "field",
         "text AS value",
         "uses",
         "closest",
         "if(closest_uses > uses, closest, text) AS canonical",
+        "similarity",
     )
 
 
@@ -241,7 +277,7 @@ def similar_records(records: DataFrame, cutoff: float, tile_rows: int = TILE_ROW
     """
     records = materialize(records.toDF("code", "text").dropna(), "records")
     counted = records.groupBy("text").agg(F.count("*").alias("holders"), F.lit("").alias("field"))
-    search = _Search.among(counted, cutoff, tile_rows)
+    search = Search.among(counted, cutoff, tile_rows)
     same = search.rows.where("holders > 1").selectExpr("text", "text", "1D")
     alike = search.alike().union(same).toDF("text_a", "text_b", "similarity")
 

@@ -2,7 +2,7 @@
 
 import random
 from functools import partial
-from itertools import combinations
+from itertools import combinations, product
 
 import pandas as pd
 import pytest
@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 from matricula.functions import fingerprints
 from matricula.functions.similarity import may_reach, ratio, snapped
 from matricula.operators import fuzzy
-from matricula.operators.fuzzy import closest_matches, respell, similar_records, spelling_map
+from matricula.operators.fuzzy import (
+    AT_CUTOFF,
+    Search,
+    closest_matches,
+    respell,
+    similar_records,
+    spelling_map,
+)
+from matricula.operators.rare_grams import GramFilter
 from matricula.plans.bachelor.typed import PAYMENT_STATUSES, STATUS_CUTOFF
+from matricula.queries import bachelor
 from tests.support import as_dict, bag, frame
 
 CUTOFF = 0.88
@@ -39,9 +48,16 @@ def random_words(rng, length):
     return " ".join(words)[:length]
 
 
-def cutoff_sets(texts, cutoff=CUTOFF):
-    scheme = partial(fingerprints.cutoff_scheme, cutoff=cutoff)
-    return list(map(set, fingerprints.fingerprint_texts(pd.Series(texts), scheme).fingerprints))
+def search_among(spark, fields, cutoff=CUTOFF):
+    """A search in one field for each list of texts."""
+    rows = [(str(field), text) for field, texts in enumerate(fields) for text in set(texts)]
+    return Search.among(frame(spark, "field string, text string", rows), cutoff)
+
+
+def assert_all_meet(spark, pairs, cutoff=CUTOFF):
+    pairs = [pair for pair in pairs if pair[0] != pair[1]]
+    search = search_among(spark, pairs, cutoff)
+    assert search.meetings(AT_CUTOFF, search.allowance).count() == 2 * len(pairs) > 0
 
 
 def vocabulary(seed):
@@ -73,10 +89,13 @@ def test_similar_texts_always_share_a_fingerprint(seed, length, typos):
     text = "".join(rng.choices(LETTERS, k=length))
     pair = pd.Series([text, misspell(rng, text, typos)])
     unmatched = round((1 - ratio(*pair)) * pair.str.len().sum())
+    matched = (pair.str.len().sum() - unmatched) // 2
+    allowed = int(matched * fingerprints.unmatched_per_matched(CUTOFF))
+    by_grams = fingerprints.MOST_MASKED < allowed <= fingerprints.MOST_BY_GRAMS
     guaranteed = {
         fingerprints.typo_scheme: unmatched <= 2,
         fingerprints.two_typo_scheme: unmatched <= 4,
-        partial(fingerprints.cutoff_scheme, cutoff=CUTOFF): ratio(*pair) >= CUTOFF,
+        partial(fingerprints.cutoff_scheme, cutoff=CUTOFF): ratio(*pair) >= CUTOFF and not by_grams,
     }
     for scheme, must_meet in guaranteed.items():
         one, other = fingerprints.fingerprint_texts(pair, scheme).itertuples()
@@ -94,31 +113,60 @@ def test_the_bound_for_long_texts_rules_out_only_what_is_out_of_reach(seed, typo
     assert not may_reach(unrelated, text, CUTOFF)
 
 
-@pytest.mark.parametrize("length", [22, 29, 30, 32, 33, 58, 59, 900, 940, 3000])
-def test_a_text_meets_its_longest_possible_partner(length):
-    rng = random.Random(length)
-    text = "".join(rng.choices(LETTERS, k=length))
-    longer = text + "".join(chr(0x4E00 + n) for n in range(length * 3 // 11))
-    assert set.intersection(*cutoff_sets([text, longer]))
+@pytest.mark.parametrize("order", ["frequency", "-frequency", "pmod(key, 3)", "bigint(NULL)"])
+def test_similar_texts_meet_whatever_the_order_of_the_grams(spark, monkeypatch, order):
+    def reordered(grams, texts, counted=GramFilter.frequencies):
+        return counted(grams, texts).withColumn("frequency", F.expr(order))
+
+    monkeypatch.setattr(GramFilter, "frequencies", reordered)
+    rng = random.Random(order)
+    alphabets = [LETTERS[:3], LETTERS, LETTERS]
+    texts = ["".join(rng.choices(rng.choice(alphabets), k=n)) for n in [*range(20, 170)] * 8]
+    pairs = [(text, misspell(rng, text, rng.randint(1, len(text) // 6))) for text in texts]
+    assert_all_meet(spark, [pair for pair in pairs if ratio(*pair) >= CUTOFF])
+
+
+def test_a_text_meets_its_longest_possible_partner(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(LETTERS, k=n)) for n in [*range(4, 170), 900, 940, 3000]]
+    added = ["".join(chr(0x4E00 + n) for n in range(len(text) * 3 // 11)) for text in texts]
+    assert_all_meet(spark, [(t, end) for t, more in zip(texts, added) for end in (t + more, more + t)])
 
 
 @pytest.mark.parametrize("cutoff", [0.6, 0.8, CUTOFF, 0.95])
-@pytest.mark.parametrize("burst", [1, 2])
-def test_evenly_spread_insertions_leave_a_common_fingerprint(cutoff, burst):
-    for length in range(1, 130):
+def test_evenly_spread_insertions_leave_a_common_key(spark, cutoff):
+    pairs = []
+    for length, burst in product(range(1, 170), (1, 2)):
         text = [chr(0x4E00 + n) for n in range(length)]
         longer, bursts = text.copy(), int(2 * length * (1 - cutoff) / cutoff + 1e-9) // burst
         for n in range(bursts, 0, -1):
             longer.insert(n * length // (bursts + 1), (chr(0x5E00 + n) + chr(0x6E00 + n))[:burst])
-        assert set.intersection(*cutoff_sets(["".join(text), "".join(longer)], cutoff))
+        pairs.append(("".join(text), "".join(longer)))
+    assert_all_meet(spark, pairs, cutoff)
+
+
+def test_few_unrelated_texts_share_a_key(spark):
+    rng, lengths = random.Random(0), [27, 35, 45, 60, 80, 400]
+    search = search_among(spark, [[random_words(rng, n) for _ in range(200)] for n in lengths])
+    keys = search._keys(AT_CUTOFF).groupBy("length", "id").agg(F.collect_set("key")).collect()
+    for length in lengths:
+        sets = [set(row[-1]) for row in keys if row.length == length]
+        sharing = [not one.isdisjoint(other) for one, other in combinations(sets, 2)]
+        assert sum(sharing) < 0.04 * len(sharing)
+
+
+def test_a_word_that_all_texts_have_is_no_key(spark):
+    rng = random.Random(1)
+    search = search_among(spark, [[f"Прикладная {random_words(rng, 36)}" for _ in range(300)]])
+    holders = search._keys(AT_CUTOFF).groupBy("key").count()
+    assert holders.agg(F.max("count")).first()[0] < 30
 
 
-@pytest.mark.parametrize("length", [27, 35, 45, 60, 80, 400])
-def test_few_unrelated_texts_meet(length):
-    rng = random.Random(length)
-    sets = cutoff_sets([random_words(rng, length) for _ in range(200)])
-    meeting = [not one.isdisjoint(other) for one, other in combinations(sets, 2)]
-    assert sum(meeting) < 0.04 * len(meeting)
+def test_few_long_spellings_of_the_sample_meet(spark, sample_season):
+    names = bachelor.program_spelling_map(spark, sample_season).where("field = 'program'")
+    search = Search.among(names.selectExpr("field", "value text").where("length(text) > 32"), CUTOFF)
+    meeting = search.meetings(AT_CUTOFF, search.allowance).count()
+    assert 0 < meeting < 0.05 * search.count * (search.count - 1)
 
 
 @pytest.mark.parametrize("tile_rows", TILE_SIZES)
