@@ -4,6 +4,7 @@ Spark's CSV reader needs the encoding and the delimiter up front and mends broke
 silence, and it has no reader for workbooks. Drop folders need both decided file by file.
 """
 
+import codecs
 import csv
 import io
 import posixpath
@@ -14,18 +15,20 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from datetime import datetime, time, timedelta
 from decimal import Decimal
-from itertools import accumulate, batched, chain, groupby
-from typing import NamedTuple
+from itertools import accumulate, batched, chain
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from matricula.sources.listing import READ_BYTES, open_file
+
 # This module travels with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Tried in this order.
-_ENCODINGS = {"utf-8": "utf-8-sig", "windows-1251": "cp1251"}
+_ENCODINGS = ("utf-8", "windows-1251")
 _DELIMITERS = ",;\t|"
 
 # The number formats that the workbook standard (ECMA-376) reserves for dates and times.
@@ -35,6 +38,7 @@ _LAST_SHEET_COLUMN, _LAST_SHEET_ROW = 16_384, 2**32
 
 _RECORDS_PER_CHUNK = 1_000
 _RECORDS_PER_BATCH = 20_000
+_MOST_CHUNKS_HELD = 200
 
 _RECORD = pa.struct({"record_no": pa.int64(), "cells": pa.list_(pa.string())})
 _FILE_FACTS = pa.schema(
@@ -63,7 +67,7 @@ class Sheet(NamedTuple):
 
 
 def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For `mapInArrow`: swap each file's `content` for one or more rows of `CHUNK_SCHEMA`."""
+    """For `mapInArrow`: swap each `content`, bytes or their path, for rows of `CHUNK_SCHEMA`."""
     for batch in batches:
         files = batch.drop_columns(["content"])
         pending, pending_records = [], 0
@@ -89,60 +93,42 @@ def _beside(files: pa.RecordBatch, chunks: list[tuple[int, dict, pa.Array]]) ->
     return pa.record_batch(columns, files.schema.names + CHUNK_SCHEMA.names)
 
 
-def _chunks(file_name: str, content: bytes) -> list[tuple[dict, pa.Array]]:
-    """No record may leave before the last is read. They wait in Arrow, which is compact."""
-    chunks, filled = [], 0
-    try:
-        sheet = decode_file(file_name, content)
-        for records in batched(sheet.records, _RECORDS_PER_CHUNK):
-            chunks.append(pa.array(records, _RECORD))
-            filled += sum(any(cells) for _, cells in records)
-    except UnreadableFile as problem:
-        chunks, facts = [], {"problem": str(problem)}
-    else:
-        facts = sheet._asdict() | {"filled_records": filled}
-    chunks = chunks or [pa.array([], _RECORD)]
-    return [(facts | {"chunk_no": n}, records) for n, records in enumerate(chunks)]
-
-
-def decode_line_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For `mapInArrow`: decode CSV files of any size, from their (file_id, is_utf8, line) in order.
-
-    Records leave as they are read. Chunk 0 comes last and has none; if it names a problem, the
-    file's other chunks are void.
-    """
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (file_id, is_utf8), lines in groupby(rows, lambda row: row[:2]):
-        file, filled = pa.record_batch({"file_id": [file_id]}), 0
-        encoding = list(_ENCODINGS)[not is_utf8]
+def _chunks(file_name: str, content: bytes | str) -> Iterator[tuple[dict, pa.Array]]:
+    """No record may leave before the last has been read. Too many to hold are read a second time."""
+    with open_file(content) if isinstance(content, str) else io.BytesIO(content) as file:
+        chunks, filled = [], 0
         try:
-            sheet = _csv_sheet((f"{line.decode(encoding)}\n" for *_, line in lines), encoding)
-            for number, records in enumerate(batched(sheet.records, _RECORDS_PER_CHUNK), start=1):
+            sheet = decode_file(file_name, file)
+            for records in batched(sheet.records, _RECORDS_PER_CHUNK):
                 filled += sum(any(cells) for _, cells in records)
-                facts = sheet._asdict() | {"chunk_no": number}
-                yield _beside(file, [(0, facts, pa.array(records, _RECORD))])
+                if len(chunks) < _MOST_CHUNKS_HELD:
+                    chunks.append(pa.array(records, _RECORD))
             facts = sheet._asdict() | {"filled_records": filled}
-        except (UnreadableFile, UnicodeDecodeError) as problem:
-            facts = {"problem": str(problem)}
-        yield _beside(file, [(0, facts | {"chunk_no": 0}, pa.array([], _RECORD))])
+        except UnreadableFile as problem:
+            chunks, facts = [], {"problem": str(problem)}
+        if len(chunks) == _MOST_CHUNKS_HELD:
+            again = batched(decode_file(file_name, file).records, _RECORDS_PER_CHUNK)
+            chunks = (pa.array(records, _RECORD) for records in again)
+        for number, records in enumerate(chunks or [pa.array([], _RECORD)]):
+            yield facts | {"chunk_no": number}, records
 
 
-def decode_file(file_name: str, content: bytes) -> Sheet:
+def decode_file(file_name: str, content: bytes | BinaryIO) -> Sheet:
     """Open a file by its extension, or raise `UnreadableFile` with the reason."""
+    file = io.BytesIO(content) if isinstance(content, bytes) else content
     if file_name.endswith(".csv"):
-        return _decode_csv(content)
+        return _decode_csv(file)
     if file_name.endswith(".xlsx"):
-        return _decode_workbook(content)
+        return _decode_workbook(file)
     raise UnreadableFile("unsupported format; save the file as .xlsx or .csv")
 
 
-def _decode_csv(content: bytes) -> Sheet:
-    encoding = _detect_encoding(content)
-    text = io.TextIOWrapper(io.BytesIO(content), _ENCODINGS[encoding], newline="\n")
-    return _csv_sheet(text, encoding)
-
-
-def _csv_sheet(text: Iterator[str], encoding: str) -> Sheet:
+def _decode_csv(file: BinaryIO) -> Sheet:
+    encoding = _detect_encoding(file)
+    file.seek(0)
+    if encoding != "utf-8" or file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        file.seek(0)
+    text = (line.decode(encoding) for line in file)
     first_line = next((line for line in text if line not in ("\n", "\r\n")), None)
     if first_line is None:
         raise UnreadableFile("no header")
@@ -151,10 +137,12 @@ def _csv_sheet(text: Iterator[str], encoding: str) -> Sheet:
     return Sheet(next(records), enumerate(records, start=1), encoding, delimiter)
 
 
-def _detect_encoding(content: bytes) -> str:
-    for encoding, codec in _ENCODINGS.items():
+def _detect_encoding(file: BinaryIO) -> str:
+    for encoding in _ENCODINGS:
+        file.seek(0)
         with suppress(UnicodeDecodeError):
-            content.decode(codec)
+            while lines := file.read(READ_BYTES) + file.readline():
+                lines.decode(encoding)
             return encoding
     raise UnreadableFile(f"neither {' nor '.join(_ENCODINGS)}")
 
@@ -176,10 +164,10 @@ def _csv_records(lines: Iterable[str], delimiter: str) -> Iterator[list[str]]:
         raise UnreadableFile(f"broken quoting in line {reader.line_num}: {error}") from error
 
 
-def _decode_workbook(content: bytes) -> Sheet:
+def _decode_workbook(file: BinaryIO) -> Sheet:
     def filled_rows() -> Iterator[tuple[int, list[str]]]:
         try:
-            yield from _first_sheet(zipfile.ZipFile(io.BytesIO(content)))
+            yield from _first_sheet(zipfile.ZipFile(file))
         except MemoryError:
             raise
         except Exception as error:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from matricula.filesystem import FileSystem, input_paths, load_paths, plain_path
+from matricula.filesystem import FileSystem
 from matricula.functions.text import literal, literals, matches, quoted
 from matricula.operators.dedup import keep_last, stack
-from matricula.operators.joins import lookup, with_key_in, with_key_not_in
+from matricula.operators.joins import estimated_bytes, lookup, with_key_in
 from matricula.operators.running import number_rows
-from matricula.scratch import materialize
-from matricula.sources.decoding import CHUNK_SCHEMA, decode_batches, decode_line_batches
+from matricula.sources.decoding import CHUNK_SCHEMA, decode_batches
 from matricula.sources.exports import BACHELOR, EXPORTS, Export
+from matricula.sources.listing import ARROW_SCHEMES, list_files
 
 FILES_SCHEMA = (
     "file_id bigint, feed string, folder string, file_name string, "
@@ -31,8 +31,6 @@ ANY_FILE_AGE = {"maxFileAge": "100000d"}
 
 _SPREADSHEET_NAME = r"[^/]*\.(?:csv|xlsx|xls)"
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# A longer CSV file is decoded as a stream of lines, so that no task has to hold it.
-_LONGEST_HELD_CSV = 64 * 2**20
 _SMALLEST_SPLIT = 4 * 2**20
 
 
@@ -41,12 +39,17 @@ def read_drops(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
     `folder` is a directory, a glob of directories such as ``/drops/*/bak``, or an archive: a
     ``.parquet`` table into which the files of many folders have been packed, in `FILES_SCHEMA`.
-    Files in directories have their `length` in place of `content`, and are not opened yet.
+    Directories are listed by the executors. Their files have a `length` in place of `content`, and
+    are not opened yet. On a file system that only Hadoop knows, Spark's own source reads them, and
+    that passes over empty files and refuses those over 2 GB.
     """
     if folder.rstrip("/").endswith(".parquet"):
         return read_archive(spark, folder).where(F.col("feed") == feed)
-    filled = _as_dropped(_directory_scan(spark, folder), folder, feed)
-    return filled.union(empty_drops(spark, folder, feed))
+    pattern = _require(spark, folder).qualified(folder)
+    if pattern.partition(":")[0] in ARROW_SCHEMES:
+        return _as_dropped(list_files(spark, pattern), pattern, feed)
+    found = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+    return _as_dropped(found, pattern, feed)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -65,34 +68,17 @@ def _require(spark: SparkSession, folder: str) -> FileSystem:
 def stream_drops(spark: SparkSession, pattern: str, feed: str) -> DataFrame:
     """`read_drops` as a stream of the files that appear in directories, however old they are.
 
-    Spark's file source takes each name once, and passes over the `empty_drops`. Folders in which
-    files are rewritten need `read_drops`.
+    Spark's file source takes each name once, and passes over empty files. Folders in which files
+    are rewritten need `read_drops`.
     """
-    _require(spark, pattern)
+    pattern = _require(spark, pattern).qualified(pattern)
     reader = spark.readStream.schema(_BINARY_SCHEMA).format("binaryFile").options(**ANY_FILE_AGE)
     return _as_dropped(reader.load(pattern, recursiveFileLookup=True), pattern, feed)
 
 
-def empty_drops(spark: SparkSession, pattern: str, feed: str) -> DataFrame:
-    """The files of no bytes, which Spark lists but gives no row, although they must be reported.
-
-    No reader tells their times, so these alone are looked up one by one.
-    """
-    files, found = _require(spark, pattern), _directory_scan(spark, pattern)
-    skipped = with_key_not_in(input_paths(found), found, ["path"]).collect()
-    rows = [(path, files.modified_at(path), 0, b"") for (path,) in skipped]
-    empty = spark.createDataFrame(rows, _BINARY_SCHEMA) if rows else found.limit(0)
-    return _as_dropped(empty, pattern, feed)
-
-
-def _directory_scan(spark: SparkSession, pattern: str) -> DataFrame:
-    _require(spark, pattern)
-    return spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
-
-
 def _as_dropped(found: DataFrame, pattern: str, feed: str) -> DataFrame:
     """Split each path into the drop folder, which has as many parts as `pattern`, and the rest."""
-    depth = len(FileSystem(found.sparkSession, pattern).qualified(pattern).split("/"))
+    depth = len(pattern.split("/"))
     folder = f"substring_index(path, '/', {depth})"
     return found.selectExpr(
         "xxhash64(path) AS file_id",
@@ -100,7 +86,7 @@ def _as_dropped(found: DataFrame, pattern: str, feed: str) -> DataFrame:
         f"{folder} AS folder",
         f"substring(path, length({folder}) + 2) AS file_name",
         "modificationTime AS modified_at",
-        "length",
+        "length" if pattern.partition(":")[0] in ARROW_SCHEMES else "content",
     )
 
 
@@ -156,64 +142,19 @@ def decode(files: DataFrame) -> DataFrame:
 
     Chunk 0 exists for every file. A broken file has only that, with the `problem` and no records.
     """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    schema = StructType([*files.drop("content", "length").schema, *from_arrow_schema(CHUNK_SCHEMA)])
     if "content" not in files.columns:
-        return _decode_in_directories(materialize(files, "listing"))
-    # Decoding costs much per byte, so an archive too small to split must still reach every core.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    size = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    is_small = size < cores * _SMALLEST_SPLIT
-    return _decode_contents(files.repartition(cores, "file_id") if is_small else files)
-
-
-def _decode_contents(files: DataFrame) -> DataFrame:
-    schema = StructType([*files.drop("content").schema, *from_arrow_schema(CHUNK_SCHEMA)])
+        tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        located = files.drop("length").selectExpr("*", "folder || '/' || file_name AS content")
+        files = located.repartition(tasks, "file_id")
+    elif estimated_bytes(files) < cores * _SMALLEST_SPLIT:
+        # Decoding costs much per byte, so an archive too small to split must reach every core.
+        files = files.repartition(cores, "file_id")
     return files.mapInArrow(decode_batches, schema)
 
 
-def _decode_in_directories(files: DataFrame) -> DataFrame:
-    """Open the listed files, and no others."""
-    spark = files.sparkSession
-    limit = int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
-    placed = files.selectExpr(
-        "file_id",
-        "file_name",
-        "folder || '/' || file_name AS path",
-        f"""CASE WHEN length = 0 THEN 'empty'
-            WHEN endswith(file_name, '.csv') AND length > {min(limit, _LONGEST_HELD_CSV)}
-            THEN 'lines' WHEN length > {limit} THEN 'refused' ELSE 'whole' END AS way""",
-    )
-    whole = load_paths(spark.read.format("binaryFile"), placed.where("way = 'whole'"))
-    contents = whole.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content")
-    empty = placed.where("way = 'empty'").selectExpr("file_id", "file_name", "X'' AS content")
-    problem = "'too large; save the file as .csv' AS problem"
-    refused = placed.where("way = 'refused'").selectExpr("file_id", "0 AS chunk_no", problem)
-    chunks = [_decode_contents(contents.union(empty)).drop("file_name"), refused]
-    if not (long := placed.where("way = 'lines'")).isEmpty():
-        chunks.append(_decode_lines(long))
-    return lookup(stack(chunks), files.drop("length"), ["file_id"], "inner")
-
-
-def _decode_lines(files: DataFrame) -> DataFrame:
-    """Spark reads the lines in parallel and checks their encoding; one task follows the quoting."""
-    reader = files.sparkSession.read.format("text").option("lineSep", "\n")
-    lines = load_paths(reader, files).select(
-        F.xxhash64(plain_path("_metadata.file_path")).alias("file_id"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        "value",
-    )
-    encodings = lines.groupBy("file_id").agg(F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"))
-    ordered = (
-        lookup(lines, encodings, ["file_id"])
-        .repartition("file_id")
-        .sortWithinPartitions("file_id", "place")
-        .selectExpr("file_id", "is_utf8", "binary(value) AS line")
-    )
-    schema = StructType([files.schema["file_id"], *from_arrow_schema(CHUNK_SCHEMA)])
-    chunks = materialize(ordered.mapInArrow(decode_line_batches, schema), "long-files")
-    void = chunks.where("problem IS NOT NULL").selectExpr("file_id", "true AS void")
-    return lookup(chunks, void, ["file_id"]).where("chunk_no = 0 OR void IS NULL").drop("void")
-
-
 def cells(chunks: DataFrame) -> DataFrame:
     """A row per non-empty cell, with the file's columns, its place, `header` and `value`."""
     records = chunks.selectExpr("*", "inline(records)").drop("records")

@@ -30,8 +30,8 @@ def load_dropped_files(warehouse: Warehouse, folder: str, day: date) -> LoadRepo
 def stage_directories(warehouse: Warehouse, folder: str, day: date) -> None:
     """`stage_dropped_files` from a directory or a glob of them, reporting empty files too."""
     stage_dropped_files(warehouse, drop_folder.stream_drops(warehouse.spark, folder, BACHELOR), day)
-    empty = drop_folder.empty_drops(warehouse.spark, folder, BACHELOR)
-    if not empty.isEmpty():
+    listed = drop_folder.read_drops(warehouse.spark, folder, BACHELOR)
+    if "length" in listed.columns and not (empty := listed.where("length = 0")).isEmpty():
         _report_unreadable(warehouse, _decoded(empty))
 
 
