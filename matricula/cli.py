@@ -43,7 +43,7 @@ def _report(feed: str, results: Iterable[StepResult]) -> int:
 
 
 def _load_options(args: argparse.Namespace) -> LoadOptions:
-    options = LoadOptions(args.on_orphan, args.outbox, args.database)
+    options = LoadOptions(args.on_orphan, args.outbox, args.database, args.change_log)
     return options if args.run else options.for_rehearsal()
 
 
@@ -128,6 +128,22 @@ def _audit(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return int(bool(breaches))
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """rewrite a feed's keyed tables without their superseded rows"""
+    feed = FEEDS[args.feed]
+    for name in (*feed.tables, *feed.working_tables):
+        print(f"{name}: {len(warehouse.table(name).state().writes)} writes")
+    if args.run:
+        feed.compact(warehouse)
+    return 0
+
+
+def _table(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """write all rows of a stored table, such as bak/file_log or mag/change_log, to a new folder"""
+    export_rows(warehouse.read(args.name), args.folder, args.format)
+    return 0
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """run a SQL query over the views"""
     open_views(warehouse)
@@ -156,6 +172,7 @@ _ARGUMENTS = {
     "--on-orphan": {"choices": ORPHAN_POLICIES, "default": "quarantine"},
     "--outbox": {"metavar": "FOLDER", "help": "export the daily master report there"},
     "--database": {"help": "publish the views in this database of the Spark catalog"},
+    "--change-log": {"action": "store_true", "help": "list each changed member and fact"},
     "--replay": {"action": "store_true", "help": "ignore files modified after the date"},
     "--date": {"type": date.fromisoformat, "default": date.today(), "help": "today by default"},
     "--run": {"action": "store_true", "help": "write to the warehouse"},
@@ -170,7 +187,7 @@ _ARGUMENTS = {
     "--mag": {"metavar": "FOLDER", "help": "the master drop folders"},
 }
 
-_LOADING = "--date --run --staging --run-id --on-orphan --outbox --database"
+_LOADING = "--date --run --staging --run-id --on-orphan --outbox --database --change-log"
 _COMMANDS = {
     "fetch": (_fetch, "feed folder --date --run --strict --staging"),
     "load": (_load, f"feed {_LOADING} --layer --exports --stop-after"),
@@ -179,6 +196,8 @@ _COMMANDS = {
     "outline": (_outline, "file --run"),
     "export": (_export, "folder --date"),
     "audit": (_audit, "feed"),
+    "compact": (_compact, "feed --run"),
+    "table": (_table, "name folder --format"),
     "sql": (_sql, "query --out --format"),
     "view": (_view, "name folder --format"),
 }
@@ -187,6 +206,7 @@ _COMMANDS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="matricula", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+    parser.add_argument("--buckets", type=int, help="buckets for each new or compacted keyed table")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, accepted) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__)
@@ -198,7 +218,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("matricula").setLevel(logging.INFO)
     try:
-        return args.action(Warehouse(build_session(), args.warehouse), args)
+        return args.action(Warehouse(build_session(), args.warehouse, args.buckets), args)
     except (FileNotFoundError, ValueError) as refusal:
         print(f"matricula: {refusal}", file=sys.stderr)
         return 1

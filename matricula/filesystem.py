@@ -1,30 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from datetime import UTC, datetime
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-
-
-def plain_path(uri: str) -> Column:
-    """A column of escaped URIs as the paths that the `binaryFile` source shows."""
-    return F.expr(f"replace(url_decode(replace({uri}, '+', '%2B')), ':///', ':/')")
-
-
-def input_paths(files: DataFrame) -> DataFrame:
-    """The `path` of every file behind a scan, empty ones included. The list stays in the JVM."""
-    spark, jvm = files.sparkSession, files.sparkSession._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).select(plain_path("value").alias("path"))
-
-
-def load_paths(reader: DataFrameReader, paths: DataFrame) -> DataFrame:
-    """Read just the files in a `path` column. The list goes from the JVM straight to the reader."""
-    spark = paths.sparkSession
-    literal = paths.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0"))
-    strings = getattr(literal._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(reader._jreader.load(strings.collect()), spark)
+from pyspark.sql import SparkSession
 
 
 class FileSystem:
@@ -43,17 +21,22 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern)) or []
         return sorted(found[i].getPath().toString() for i in range(len(found)))
 
+    def last(self, pattern: str) -> str | None:
+        """The last path, in name order, that matches a pattern."""
+        found = self._hadoop.globStatus(self._path(pattern))
+        return found[-1].getPath().toString() if found else None
+
     def exists(self, pattern: str) -> bool:
         """True if any path matches the pattern."""
         return bool(self._hadoop.globStatus(self._path(pattern)))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file or under a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
-
-    def modified_at(self, path: str) -> datetime:
-        millis = self._hadoop.getFileStatus(self._path(path)).getModificationTime()
-        return datetime.fromtimestamp(millis / 1000, UTC)
+    def claim(self, folder: str) -> bool:
+        """Create a folder, unless it is there already."""
+        if self._hadoop.exists(self._path(folder)):
+            return False
+        if not self._hadoop.mkdirs(self._path(folder)):
+            raise OSError(f"Could not create {folder}")
+        return True
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -64,7 +47,7 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = f"{path}.draft"
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
         stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))

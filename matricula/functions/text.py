@@ -30,6 +30,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def cell_list(columns: Iterable[str]) -> str:
+    """Columns of any type as one text, separated by '|'. A null is empty."""
+    return f"array_join(array({', '.join(f'string({quoted(c)})' for c in columns)}), '|', '')"
+
+
 def strip(cell: str) -> str:
     """Remove Unicode white space from both ends."""
     return f"btrim({cell}, {literal(WHITE_SPACE)})"

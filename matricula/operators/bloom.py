@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.functions.text import quoted
+from matricula.operators.joins import fits_broadcast, with_key_in
 
 BLOOM_WORDS = 1 << 21
 
@@ -42,3 +43,11 @@ class BloomFilter:
     def ruled_out(self, rows: DataFrame) -> DataFrame:
         """The rows that are not `possible`."""
         return rows.join(F.broadcast(self.words), F.expr(self.holds_key), "left_anti")
+
+
+def with_key_among(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`with_key_in` for a large table: at most its possible matches are shuffled."""
+    keys = batch.select(*key)
+    if fits_broadcast(keys):
+        return with_key_in(rows, keys, key)
+    return with_key_in(BloomFilter.of(keys, key).possible(rows), keys.distinct(), key)

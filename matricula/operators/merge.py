@@ -6,17 +6,42 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matricula.operators.dedup import keep_first, stack
-from matricula.operators.ids import highest_id, with_ids
-from matricula.operators.joins import with_key_in, with_key_not_in
+from matricula.operators.bloom import BloomFilter
+from matricula.operators.dedup import stack
+from matricula.operators.ids import with_ids
+from matricula.operators.joins import lookup, with_key_not_in
 
 
 def unseen_rows(
     stored: DataFrame | None, batch: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """What an insert-only table takes from a batch: the first row of each key that it lacks."""
-    firsts = keep_first(batch, key, order)
-    return firsts if stored is None else with_key_not_in(firsts, stored, key)
+    return offers_by_key(stored, batch, key, order).where("is_new").select("row.*")
+
+
+def offers_by_key(
+    stored: DataFrame | None,
+    batch: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    last: bool = False,
+    tallies: Sequence[Column] = (),
+) -> DataFrame:
+    """Each key of a batch with its first or `last` whole `row`, and any aggregates in `tallies`.
+
+    `is_new` tells whether the table lacks the key, and `is_later` whether the row is new or comes
+    after the stored one. A Bloom filter of the batch's keys is applied where the table is scanned,
+    so only possible matches are shuffled for the exact join.
+    """
+    place = F.struct(*order)
+    row = (F.max_by if last else F.min_by)(F.struct("*"), place).alias("row")
+    offers = batch.groupBy(*key).agg(row, *tallies)
+    if stored is None:
+        return offers.selectExpr("*", "true AS is_new", "true AS is_later")
+    rivals = BloomFilter.of(batch, key).possible(stored).select(*key, place.alias("_held"))
+    is_later = F.struct(*(f"row.{column}" for column in order)) > F.col("_held")
+    verdicts = {"is_new": F.isnull("_held"), "is_later": F.coalesce(is_later, F.lit(True))}
+    return lookup(offers, rivals, key).withColumns(verdicts).drop("_held")
 
 
 def replace_by_key(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,9 +73,13 @@ def upsert(
 
 
 def merge_members(
-    stored: DataFrame | None, batch: DataFrame, key: Sequence[str], id_column: str, day: date
+    touched: DataFrame | None,
+    batch: DataFrame,
+    key: Sequence[str],
+    id_column: str,
+    day: date,
+    last_id: int,
 ) -> DataFrame:
-    """The batch's own rows after an `upsert`: stored members keep their id, new ones get one."""
-    touched = None if stored is None else with_key_in(stored, batch, key)
+    """`upsert` a batch into its own stored rows. They keep their id, and new ones get a higher."""
     merged = upsert(touched, batch, key, day, lasting=[id_column])
-    return with_ids(merged, id_column, key, after=highest_id(stored, id_column))
+    return with_ids(merged, id_column, key, after=last_id)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matricula.operators.dedup import keep_last, stack
+from matricula.operators.contest import Contest
+from matricula.operators.dedup import stack
 from matricula.operators.joins import lookup
 from matricula.plans.bachelor.spelling import respelled
-from matricula.plans.bachelor.typed import Records
+from matricula.plans.bachelor.typed import RECORD_TABLES, Records
+from matricula.plans.members import Members
 from matricula.plans.staging import arrival_order
 from matricula.plans.star import Dimension
 from matricula.scratch import materialize
@@ -14,19 +16,27 @@ from matricula.scratch import materialize
 # A program is taught in a field of study on a campus. The last two may be null.
 PROGRAM_KEY = ("program", "specialization", "city")
 
-APPLICANTS = Dimension("bak/dim_applicants", "applicant_id", ("code_applicant",))
+APPLICANTS = Dimension("bak/dim_applicants", "applicant_id", ("code_applicant",), bucketed=True)
 PROGRAMS = Dimension("bak/dim_programs", "program_id", PROGRAM_KEY)
 CRITERIA = Dimension("bak/dim_criteria", "criteria_id", ("scep",))
 
+_PERSONAL = ("full_name", "city", "uniq_code")
+
+
+def _mentions(*records: DataFrame) -> DataFrame:
+    mentions = stack(records, rank_column="source").where("code_applicant IS NOT NULL")
+    return mentions.select("code_applicant", *_PERSONAL, "source", *arrival_order(mentions))
+
+
+APPLICANT_MEMBERS = Members(APPLICANTS, Contest(APPLICANTS.key, _PERSONAL, _mentions), RECORD_TABLES)
+
 
 def applicants(records: Records) -> DataFrame:
     """One whole row per applicant: the last contract, else score, else application.
 
     Scores carry no `uniq_code`, so an applicant with scores but no contract has none.
     """
-    mentions = stack(records, rank_column="source").where("code_applicant IS NOT NULL")
-    winners = keep_last(mentions, ["code_applicant"], ["source", *arrival_order(mentions)])
-    return winners.select("code_applicant", "full_name", "city", "uniq_code")
+    return APPLICANT_MEMBERS.contest.members(*records)
 
 
 def program_uses(records: Records) -> DataFrame:

@@ -19,6 +19,7 @@ from matricula.session import side_by_side
 from matricula.sources.warehouse import Warehouse
 
 _LINKS = ("applicant_id", "program_id")
+_SUBJECT = ("code_applicant", "program")
 _CHOICE = ("code_applicant", *PROGRAM_KEY, "priority")
 _RESOLVABLE = "code_applicant IS NOT NULL AND program IS NOT NULL"
 
@@ -29,6 +30,7 @@ APPLICATIONS = Fact(
     attributes=(*_CHOICE, "reg_number", "uniq_code", "sspvo_status"),
     tracked=("sspvo_status", "priority"),
     links=_LINKS,
+    subject=_SUBJECT,
 )
 
 SCORES = Fact(
@@ -38,6 +40,7 @@ SCORES = Fact(
     attributes=(*_CHOICE, "score_without_vi", "all_vi_passed", *RANKS),
     tracked=("rank2", "rank3", "rank4", "rank5", "rank6"),
     links=_LINKS,
+    subject=_SUBJECT,
 )
 
 CONTRACTS = Fact(
@@ -60,6 +63,7 @@ CONTRACTS = Fact(
     ),
     tracked=("payment_status", "total"),
     links=_LINKS,
+    subject=_SUBJECT,
 )
 
 # In the order of `Records`.

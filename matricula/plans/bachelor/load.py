@@ -2,14 +2,18 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from matricula.plans.bachelor import dimensions, facts, marts, typed
-from matricula.plans.bachelor.spelling import SPELLING_TABLE, respelled, store_spellings
+from matricula.operators.dedup import stack
+from matricula.plans.bachelor import dimensions, facts, marts, programs, typed
+from matricula.plans.bachelor.spelling import SPELLING_TABLE, respelled
 from matricula.plans.bachelor.typed import Records
+from matricula.plans.changes import changes_for, marks
 from matricula.plans.load import Feed
 from matricula.plans.runs import Step
+from matricula.plans.star import Progress
 from matricula.session import side_by_side
 from matricula.sources.exports import BACHELOR
 from matricula.sources.warehouse import Warehouse
@@ -28,78 +32,77 @@ def stored_facts(warehouse: Warehouse) -> Records:
 
 
 def load_criteria(
-    warehouse: Warehouse, typed_criteria: DataFrame, programs: DataFrame, day: date
+    warehouse: Warehouse,
+    typed_criteria: DataFrame,
+    dim_programs: DataFrame,
+    day: date,
+    progress: Progress = None,
 ) -> DataFrame:
     """Merge the criteria dimension, warn of ambiguous program names, and return it."""
-    members = dimensions.criteria(typed_criteria, programs)
-    stored = dimensions.CRITERIA.refresh(warehouse, members, day)
+    members = dimensions.criteria(typed_criteria, dim_programs)
+    stored = dimensions.CRITERIA.refresh(warehouse, members, day, progress)
     if ambiguous := stored.where("ambiguous").count():
         log.warning("%d criteria name several programs; see the column 'ambiguous'", ambiguous)
     return stored
 
 
 def _load_dimensions(warehouse: Warehouse, day: date) -> None:
-    records = _typed_records(warehouse)
-
-    def applicants() -> None:
-        dimensions.APPLICANTS.refresh(warehouse, dimensions.applicants(records), day)
-
     def programs_and_criteria() -> None:
-        uses = dimensions.program_uses(records)
-        members = dimensions.programs(uses, store_spellings(warehouse, uses))
-        programs = dimensions.PROGRAMS.refresh(warehouse, members, day)
-        load_criteria(warehouse, warehouse.read(typed.CRITERIA.table), programs, day)
+        programs.load_programs(warehouse, day)
+        sources = [warehouse.table(spec.table) for spec in (typed.CRITERIA, dimensions.PROGRAMS)]
+        changes = changes_for(warehouse.table(dimensions.CRITERIA.table), sources)
+        if any(news.fresh for news in changes):
+            load_criteria(warehouse, *(source.read() for source in sources), day, marks(changes))
 
+    applicants = partial(dimensions.APPLICANT_MEMBERS.load, warehouse, day)
     side_by_side(warehouse.spark, [applicants, programs_and_criteria])
 
 
 def _load_facts(warehouse: Warehouse, day: date) -> None:
+    """Offer the typed rows that have changed. No other could open a version."""
+    tables = [warehouse.table(fact.table) for fact in facts.FACTS]
+    sources = (warehouse.table(source.table) for source in typed.RECORD_TABLES)
+    changes = [changes_for(table, [source])[0] for table, source in zip(tables, sources)]
+    if not any(news.fresh for news in changes):
+        return
+    # A row is offered once, so it must find its ids even if it was typed after the last step.
+    _load_dimensions(warehouse, day)
+    records = Records(*(news.rows for news in changes))
+    named = None if all(n.is_whole for n in changes) else stack(records).select("code_applicant")
+    applicants = warehouse.table(dimensions.APPLICANTS.table).read(named)
+    spellings, known = map(warehouse.read, (SPELLING_TABLE, dimensions.PROGRAMS.table))
+    offered = records.map(lambda rows: respelled(rows, spellings))
+    facts.load_facts(warehouse, offered, applicants, known, day)
+    for table, news in zip(tables, changes):
+        table.note(marks([news]))
+
+
+def _students(warehouse: Warehouse, _: date) -> DataFrame:
     applicants = warehouse.read(dimensions.APPLICANTS.table)
-    programs = warehouse.read(dimensions.PROGRAMS.table)
-    spellings = warehouse.read(SPELLING_TABLE)
-    records = _typed_records(warehouse).map(lambda rows: respelled(rows, spellings))
-    if applicants.isEmpty() or programs.isEmpty():
-        # The facts are offered nothing, but must exist for the marts to be built.
-        log.warning("Skipping the facts: the applicant or the program dimension is empty")
-        records = records.map(lambda rows: rows.limit(0))
-    facts.load_facts(warehouse, records, applicants, programs, day)
+    return marts.enriched_students(stored_facts(warehouse), applicants)
 
 
-def _load_mart(warehouse: Warehouse, _: date) -> None:
-    def write() -> int:
-        applicants = warehouse.read(dimensions.APPLICANTS.table)
-        students = marts.enriched_students(stored_facts(warehouse), applicants)
-        return warehouse.table(STUDENT_MART).replace(students).count()
+def _load_mart(warehouse: Warehouse, day: date) -> None:
+    def write() -> None:
+        table = warehouse.table(STUDENT_MART)
+        sources = (warehouse.table(spec.table) for spec in (*facts.FACTS, dimensions.APPLICANTS))
+        changes = changes_for(table, sources)
+        if any(news.fresh for news in changes):
+            written = table.replace(_students(warehouse, day), progress=marks(changes))
+            log.info("%s: %d rows", STUDENT_MART, written.count())
 
-    written, planned_views = side_by_side(warehouse.spark, [write, lambda: views(warehouse)])
-    log.info("%s: %d rows", STUDENT_MART, written)
-    warehouse.publish(planned_views)
+    side_by_side(warehouse.spark, [write, partial(BACHELOR_FEED.publish_views, warehouse)])
 
 
-def _offers(warehouse: Warehouse, _: date) -> dict[str, DataFrame | None]:
+def _offers(warehouse: Warehouse) -> dict[str, DataFrame]:
     records, spellings = _typed_records(warehouse), warehouse.read(SPELLING_TABLE)
-    criteria, programs = map(warehouse.read, (typed.CRITERIA.table, dimensions.PROGRAMS.table))
+    criteria, known = map(warehouse.read, (typed.CRITERIA.table, dimensions.PROGRAMS.table))
+    uses = warehouse.read(programs.USES_TABLE).where("uses > 0")
     return {
-        dimensions.APPLICANTS.table: dimensions.applicants(records),
-        dimensions.PROGRAMS.table: dimensions.programs(dimensions.program_uses(records), spellings),
-        dimensions.CRITERIA.table: dimensions.criteria(criteria, programs),
+        dimensions.APPLICANTS.table: warehouse.read(dimensions.APPLICANT_MEMBERS.winners_table),
+        dimensions.PROGRAMS.table: dimensions.programs(uses, spellings),
+        dimensions.CRITERIA.table: dimensions.criteria(criteria, known),
         **{fact.table: facts.offers(rows) for fact, rows in zip(facts.FACTS, records)},
-        STUDENT_MART: warehouse.table(STUDENT_MART).read_if_exists(),
-    }
-
-
-def views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The six bachelor views over the stored dimensional layer, by name."""
-    stored = stored_facts(warehouse)
-    applicants = warehouse.read(dimensions.APPLICANTS.table)
-    programs = warehouse.read(dimensions.PROGRAMS.table)
-    return {
-        "v_bak_applications": marts.application_view(stored.applications, applicants),
-        "v_bak_contracts": marts.contract_view(stored.contracts, applicants),
-        "v_bak_scores": marts.score_view(stored.scores, applicants),
-        "v_bak_payment_summary": marts.payment_summary(stored.contracts),
-        "v_bak_admission_stats": marts.admission_stats(stored, programs),
-        "v_bak_contract_history": marts.contract_history(stored.contracts, applicants),
     }
 
 
@@ -116,5 +119,7 @@ BACHELOR_FEED = Feed(
         Step("mart", "mart", _load_mart),
     ],
     offers=_offers,
-    views=views,
+    mart=_students,
+    reporting_views=marts.VIEWS,
+    working_tables=(dimensions.APPLICANT_MEMBERS.winners_table, programs.USES_TABLE, SPELLING_TABLE),
 )

@@ -1,4 +1,4 @@
-"""The bachelor views and reports, as functions of the facts and dimensions."""
+"""The bachelor views and reports. Each can be called on any rows of its facts and dimensions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from matricula.functions.identifiers import displayed_application_number, person_number
 from matricula.functions.text import literals
 from matricula.operators.dedup import stack
-from matricula.operators.history import VALIDITY, open_versions
+from matricula.operators.history import open_versions
 from matricula.operators.joins import left_join_many, lookup
 from matricula.operators.pivot import pack_by_position, unpack_positions
-from matricula.plans.bachelor.dimensions import PROGRAM_KEY
+from matricula.plans.bachelor.dimensions import APPLICANTS, PROGRAM_KEY, PROGRAMS
+from matricula.plans.bachelor.facts import APPLICATIONS, CONTRACTS, SCORES
 from matricula.plans.bachelor.typed import Records
+from matricula.plans.sql_views import View
+from matricula.plans.star import Fact
 
 # The statuses of a contract that is paid in full.
 PAID_STATUSES = ("Оплачен", "Оплачен по квитанциям")
@@ -26,107 +29,98 @@ _CHOICE_COLUMNS = {
 }
 
 _CHOICE_KEY = ("code_applicant", *PROGRAM_KEY, "priority")
-_WHO_AND_WHAT = ("code_applicant", "full_name", "city", "program", "specialization", "priority")
+_APPLICANT = "LEFT JOIN {applicants} AS a ON f.code_applicant <=> a.code_applicant"
 
 
-def _current_with_applicant(fact: DataFrame, applicants: DataFrame) -> DataFrame:
+def _current_view(name: str, fact: Fact, first: str, last: str) -> View:
     """Open versions with the applicant's name, and the applicant's city in place of the campus."""
-    people = applicants.select("code_applicant", "full_name", "city")
-    current = open_versions(fact).drop("full_name", "city")
-    return lookup(current, people, ["code_applicant"]).withColumn("load_date", F.col("valid_from"))
-
-
-def application_view(applications: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Current applications with their applicant and program."""
-    return _current_with_applicant(applications, applicants).select(
-        "app_id", *_WHO_AND_WHAT, "sspvo_status", "reg_number", "load_date"
-    )
-
-
-def contract_view(contracts: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Current contracts with their applicant, program, payment status and total."""
-    return _current_with_applicant(contracts, applicants).select(
-        "dogovor",
-        "contract_date",
-        *_WHO_AND_WHAT,
-        "payment_status",
-        "admission_plan",
-        "ege",
-        "bvi",
-        "individual_achievements",
-        "total",
-        "name_parent",
-        "number_parent",
-        "load_date",
-    )
-
-
-def score_view(scores: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Current exam results with their applicant and program, without the tie-breaking ranks."""
-    ranks = [f"rank{n}" for n in (1, 2, 3, 4, 5, 6, 13)]
-    return _current_with_applicant(scores, applicants).select(
-        "nomer", *_WHO_AND_WHAT, "score_without_vi", "all_vi_passed", *ranks, "load_date"
-    )
-
-
-def contract_history(contracts: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Every version of every contract, ordered by contract and date."""
-    named = lookup(contracts, applicants.select("code_applicant", "full_name"), ["code_applicant"])
-    return named.select(
-        "dogovor",
-        "contract_date",
-        "code_applicant",
-        "full_name",
-        "program",
-        "payment_status",
-        "total",
-        *VALIDITY,
-    ).orderBy("dogovor", "valid_from", F.asc_nulls_last("valid_to"))
-
-
-def payment_summary(contracts: DataFrame) -> DataFrame:
-    """The count, sum and mean of current contract totals by program, campus and payment status."""
-    total = "sum(CAST(total AS DECIMAL(38, 2)))"
-    return (
-        open_versions(contracts)
-        .groupBy(*PROGRAM_KEY, "payment_status")
-        .agg(
-            F.count("*").alias("contracts"),
-            F.expr(f"{total} AS total_sum"),
-            F.expr(f"try_divide(double({total}), count(total)) AS avg_sum"),
-        )
-    )
-
-
-def admission_stats(facts: Records, programs: DataFrame) -> DataFrame:
-    """Applicants, contracts and the range of total points for every program, even an empty one.
-
-    The facts are stacked and aggregated together. Nothing is joined, so one kind of fact cannot
-    multiply the rows of another.
-    """
-    contributions = stack(
-        [
-            programs.select(*PROGRAM_KEY),
-            open_versions(facts.applications).select(*PROGRAM_KEY, "code_applicant"),
-            open_versions(facts.scores).select(*PROGRAM_KEY, "rank2"),
-            open_versions(facts.contracts).select(*PROGRAM_KEY, "dogovor"),
-        ]
-    )
-    # Whole hundredths by integer division: Spark's decimal mean is rounded once already.
-    mean = "(abs(points) * 200 + results) DIV (2 * results) * if(points < 0, -0.01, 0.01)"
-    return (
-        contributions.groupBy(*PROGRAM_KEY)
-        .agg(
-            F.count_distinct("code_applicant").alias("applicants"),
-            F.count("dogovor").alias("contracts"),
-            F.min("rank2").alias("best_rank2"),
-            F.max("rank2").alias("worst_rank2"),
-            F.sum("rank2").alias("points"),
-            F.count("rank2").alias("results"),
-        )
-        .withColumn("avg_rank2", F.expr(f"CAST(if(results > 0, {mean}, NULL) AS DECIMAL(10, 2))"))
-        .drop("points", "results")
+    query = f"""SELECT {first},
+           f.code_applicant, a.full_name, a.city, program, specialization, priority,
+           {last}, valid_from AS load_date
+    FROM {{fact}} AS f {_APPLICANT}
+    WHERE is_current"""
+    return View(name, {"fact": fact, "applicants": APPLICANTS}, query)
+
+
+# Current applications with their applicant and program.
+application_view = _current_view(
+    "v_bak_applications", APPLICATIONS, "app_id", "sspvo_status, reg_number"
+)
+
+# Current contracts with their applicant, program, payment status and total.
+contract_view = _current_view(
+    "v_bak_contracts",
+    CONTRACTS,
+    "dogovor, contract_date",
+    """payment_status, admission_plan, ege, bvi, individual_achievements, total,
+           name_parent, number_parent""",
+)
+
+# Current exam results with their applicant and program, without the tie-breaking ranks.
+score_view = _current_view(
+    "v_bak_scores",
+    SCORES,
+    "nomer",
+    "score_without_vi, all_vi_passed, rank1, rank2, rank3, rank4, rank5, rank6, rank13",
+)
+
+# Every version of every contract, ordered by contract and date.
+contract_history = View(
+    "v_bak_contract_history",
+    {"contracts": CONTRACTS, "applicants": APPLICANTS},
+    f"""SELECT dogovor, contract_date, f.code_applicant, a.full_name, program, payment_status,
+           total, valid_from, valid_to, is_current
+    FROM {{contracts}} AS f {_APPLICANT}
+    ORDER BY dogovor, valid_from, valid_to NULLS LAST""",
+)
+
+# The count, sum and mean of current contract totals by program, campus and payment status.
+payment_summary = View(
+    "v_bak_payment_summary",
+    {"contracts": CONTRACTS},
+    """SELECT program, specialization, city, payment_status, count(*) AS contracts,
+           sum(CAST(total AS DECIMAL(38, 2))) AS total_sum,
+           try_divide(double(sum(CAST(total AS DECIMAL(38, 2)))), count(total)) AS avg_sum
+    FROM {contracts} WHERE is_current
+    GROUP BY program, specialization, city, payment_status""",
+)
+
+# Applicants, contracts and the range of total points for every program, even an empty one. The
+# facts are stacked and not joined, so one kind cannot multiply the rows of another. The mean is
+# taken in whole hundredths by integer division, since Spark's own is rounded once already.
+admission_stats = View(
+    "v_bak_admission_stats",
+    {"applications": APPLICATIONS, "scores": SCORES, "contracts": CONTRACTS, "programs": PROGRAMS},
+    """SELECT program, specialization, city,
+           count(DISTINCT code_applicant) AS applicants,
+           count(dogovor) AS contracts,
+           min(rank2) AS best_rank2,
+           max(rank2) AS worst_rank2,
+           CAST(
+               (abs(sum(rank2)) * 200 + count(rank2)) DIV nullif(2 * count(rank2), 0)
+               * if(sum(rank2) < 0, -0.01, 0.01) AS DECIMAL(10, 2)
+           ) AS avg_rank2
+    FROM (
+        SELECT program, specialization, city, NULL AS code_applicant, NULL AS rank2, NULL AS dogovor
+        FROM {programs}
+        UNION ALL SELECT program, specialization, city, code_applicant, NULL, NULL
+        FROM {applications} WHERE is_current
+        UNION ALL SELECT program, specialization, city, NULL, rank2, NULL
+        FROM {scores} WHERE is_current
+        UNION ALL SELECT program, specialization, city, NULL, NULL, dogovor
+        FROM {contracts} WHERE is_current
     )
+    GROUP BY program, specialization, city""",
+)
+
+VIEWS = (
+    application_view,
+    contract_view,
+    score_view,
+    payment_summary,
+    admission_stats,
+    contract_history,
+)
 
 
 def admission_funnel(facts: Records) -> DataFrame:

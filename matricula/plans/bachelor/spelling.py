@@ -1,28 +1,78 @@
 """The usual spelling of bachelor program and specialization names."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matricula.operators.fuzzy import respell, spelling_map
+from matricula.operators.fuzzy import Search, respell, spelling_map
 from matricula.operators.graph import chain_roots
-from matricula.operators.joins import lookup
+from matricula.operators.ids import highest_id, with_ids
+from matricula.operators.joins import lookup, with_key_not_in
+from matricula.operators.rare_grams import GramFilter
+from matricula.operators.spelling_index import first_map, index_entries, revised_map
+from matricula.scratch import materialize
+from matricula.session import side_by_side
 from matricula.sources.warehouse import Warehouse
 
 SPELLING_TABLE = "bak/spelling_map"
+INDEX_TABLE = "bak/spelling_index"
+GRAM_TABLE = "bak/spelling_grams"
 RESPELLED_FIELDS = ("program", "specialization")
 # Names at least this similar are taken for spellings of one name.
 NAME_CUTOFF = 0.88
 
 
 def store_spellings(warehouse: Warehouse, program_uses: DataFrame) -> DataFrame:
-    """Work out the spelling map from `dimensions.program_uses`, and store it."""
-    uses = (
+    """Work out the spelling map from `dimensions.program_uses` at once, and store it."""
+    spellings = spelling_map(_value_uses(program_uses), NAME_CUTOFF)
+    return warehouse.table(SPELLING_TABLE).replace(spellings)
+
+
+def revise_spellings(
+    warehouse: Warehouse, program_uses: DataFrame, progress: Mapping[str, int] | None = None
+) -> None:
+    """Make the stored map what `store_spellings` would give, with each `similarity` beside it.
+
+    Only spellings that it lacks are searched for, and only the rows that change are written.
+    """
+    table, key = warehouse.table(SPELLING_TABLE), ["field", "value"]
+    uses, known = _value_uses(program_uses), table.read_if_exists()
+    if known is None or "similarity" not in known.columns:
+        jobs = [lambda: table.replace(first_map(uses, NAME_CUTOFF), progress=progress)]
+        side_by_side(warehouse.spark, [*jobs, lambda: _indexed(warehouse, uses)])
+        return
+    uses = materialize(uses, "value-uses")
+    revised = revised_map(known, uses, _indexed(warehouse, uses), NAME_CUTOFF)
+    changed = with_key_not_in(revised, known, known.columns)
+    table.upsert(changed, key, clearing=with_key_not_in(known, uses, key), progress=progress)
+
+
+def _value_uses(program_uses: DataFrame) -> DataFrame:
+    return (
         program_uses.unpivot("uses", list(RESPELLED_FIELDS), "field", "value")
         .groupBy("field", "value")
         .agg(F.sum("uses").alias("uses"))
-        .where("value IS NOT NULL")
+        .where("value IS NOT NULL AND uses > 0")
     )
-    return warehouse.table(SPELLING_TABLE).replace(spelling_map(uses, NAME_CUTOFF))
+
+
+def _indexed(warehouse: Warehouse, uses: DataFrame) -> DataFrame:
+    """Add the values that it lacks to the stored index, and return all of it.
+
+    A gram keeps the frequency that it had on the night when it first appeared. So the order of the
+    grams in a stored spelling never changes, and its row stays right.
+    """
+    index, grams = warehouse.table(INDEX_TABLE), warehouse.table(GRAM_TABLE)
+    stored, texts = index.read_if_exists(), uses.selectExpr("field", "value AS text")
+    if stored is not None:
+        texts = with_key_not_in(texts, stored, texts.columns)
+    new = Search.among(with_ids(texts, "id", texts.columns, highest_id(stored, "id")), NAME_CUTOFF)
+    if stored is None or new.count:
+        counted, ordered = GramFilter(NAME_CUTOFF).frequencies(new.rows), grams.read_if_exists()
+        grams.append(counted if ordered is None else with_key_not_in(counted, ordered, ["key"]))
+        index.append(index_entries(new, grams.read()))
+    return index.read()
 
 
 def respelled(rows: DataFrame, spellings: DataFrame) -> DataFrame:

@@ -124,6 +124,7 @@ CRITERIA = TypedTable(
         "program_name": scrubbed_text,
         "criteria_value": scrubbed_text,
     },
+    is_sheet=True,
 )
 
 RECORD_TABLES = (APPLICATIONS, SCORES, CONTRACTS)

@@ -73,7 +73,7 @@ def fetch_folder(
         for export in EXPORTS_BY_FEED[feed]
         if export.name in delivered
     }
-    counts = staging_counts(target, records, stage_all(target, records, staging))
+    counts = staging_counts(target.spark, stage_all(target, records, staging, counted=[day]))
     counts = target.table(f"{feed}/staging_log").append(counts)
     target.table(f"{feed}/staged_files").append(reports.where("loaded").select(*_FILE_VERSION))
     return FetchReport(reports, counts)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from matricula.functions.text import literal, quoted
 from matricula.operators.dedup import stack
 from matricula.operators.quality import row_counts
+from matricula.plans.change_log import log_changes
+from matricula.plans.changes import compact
 from matricula.plans.runs import Run, Step, StepResult, raise_first_error
+from matricula.plans.sql_views import View, view_statements
 from matricula.plans.staging import StagingMode, read_staged, stage_all, staging_table
 from matricula.plans.star import Dimension, Fact
 from matricula.plans.typed import TypedTable
@@ -34,6 +37,8 @@ class LoadOptions:
     outbox: str | None = None
     # A database of the session's catalog in which to publish the views, for any SQL client.
     database: str | None = None
+    # Whether to list each changed member and fact in the feed's change log.
+    change_log: bool = False
 
     def __post_init__(self):
         if self.on_orphan not in ORPHAN_POLICIES:
@@ -57,15 +62,22 @@ class Feed:
     mart_table: str
     # The steps that follow the typed layer.
     later_steps: Callable[[LoadOptions], list[Step]]
-    # What the run of a day gave each dimension, fact and mart, from the tables that it left.
-    offers: Callable[[Warehouse, date], dict[str, DataFrame | None]]
-    views: Callable[[Warehouse], dict[str, DataFrame]]
+    # What the whole typed tables give each dimension and fact, as of the last run.
+    offers: Callable[[Warehouse], dict[str, DataFrame]]
+    # The rows that the mart gets on a day.
+    mart: Callable[[Warehouse, date], DataFrame]
+    reporting_views: tuple[View, ...]
+    # The keyed tables in which a load keeps what the next one starts from.
+    working_tables: tuple[str, ...]
 
     def steps(self, options: LoadOptions = LoadOptions()) -> list[Step]:
         steps = [Step("typed", "ods", self._load_typed_tables), *self.later_steps(options)]
+        if options.change_log:
+            log = partial(log_changes, feed=self.name, tables=(*self.dimensions, *self.facts))
+            steps.append(Step("change_log", "dds", log))
         if options.database:
-            steps.append(Step("views", "mart", partial(self._publish_views, options.database)))
-        return steps
+            steps.append(Step("views", "mart", partial(self._declare_views, options.database)))
+        return sorted(steps, key=lambda step: LAYERS.index(step.layer))
 
     @property
     def tables(self) -> list[str]:
@@ -81,22 +93,39 @@ class Feed:
         }
         return row_counts(warehouse.spark, stored).toDF("table_name", "row_count")
 
+    def views(self, warehouse: Warehouse) -> dict[str, DataFrame]:
+        """The feed's six views over the dimensional layer as it stands, by name."""
+        read = cache(warehouse.read)
+        return {v.name: v(*(read(t.table) for t in v.tables.values())) for v in self.reporting_views}
+
+    def publish_script(self, warehouse: Warehouse) -> str:
+        """Put the SQL that declares the views beside the tables, once, and return the file's path."""
+        path = f"{warehouse.root}/{self.name}/views.sql"
+        if not warehouse.files.exists(path):
+            statements = view_statements(warehouse, self.reporting_views)
+            warehouse.files.write_text(path, "".join(f"{text};\n\n" for text in statements))
+        return path
+
+    def publish_views(self, warehouse: Warehouse) -> None:
+        """Name the views in this session, and `publish_script` for all others."""
+        if not warehouse.base:
+            warehouse.publish(self.views(warehouse))
+            self.publish_script(warehouse)
+
+    def compact(self, warehouse: Warehouse) -> None:
+        """Rewrite the feed's keyed tables without their superseded rows. Run it between loads."""
+        names = [spec.table for spec in (*self.typed_tables, *self.dimensions, *self.facts)]
+        tables = map(warehouse.table, [*names, *self.working_tables])
+        side_by_side(warehouse.spark, (partial(compact, table) for table in tables))
+
     def _load_typed_tables(self, warehouse: Warehouse, day: date) -> None:
         side_by_side(warehouse.spark, (partial(t.load, warehouse, day) for t in self.typed_tables))
 
-    def _publish_views(self, database: str, warehouse: Warehouse, _: date) -> None:
-        """Store each view's rows, then point a catalog view at them. Readers never see a mix."""
-        sql, home = warehouse.spark.sql, quoted(database)
-        sql(f"CREATE DATABASE IF NOT EXISTS {home} LOCATION {literal(f'{warehouse.root}/catalog')}")
-
-        def publish(name: str, rows: DataFrame) -> None:
-            table = warehouse.table(f"views/{name}")
-            table.replace(rows)
-            files = f"parquet.{quoted(table.last_write())}"
-            sql(f"CREATE OR REPLACE VIEW {home}.{name} AS SELECT * FROM {files}")
-
-        views = self.views(warehouse).items()
-        side_by_side(warehouse.spark, (partial(publish, *view) for view in views))
+    def _declare_views(self, database: str, warehouse: Warehouse, _: date) -> None:
+        location = literal(warehouse.files.qualified(f"{warehouse.root}/catalog"))
+        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
+        for statement in view_statements(warehouse, self.reporting_views, database):
+            warehouse.spark.sql(statement)
 
 
 @dataclass(frozen=True)
@@ -137,8 +166,7 @@ def load_warehouse(
     steps = _chosen_steps(steps, layer, stop_after)
     if not run:
         layers = {step.layer for step in steps}
-        plan = {"exports": exports, "layer": layer, "staging": staging, "stop_after": stop_after}
-        impact = rehearse_load(warehouse, feed, day, options, **plan) if layers - {"ods"} else None
+        impact = _rehearse(warehouse, feed, day, steps) if layers - {"ods"} else None
         preview = _preview(warehouse, feed, exports) if "ods" in layers else None
         return LoadReport(preview=preview, impact=impact)
     if layer != "mart":
@@ -165,34 +193,44 @@ def refuse_if_backdated(warehouse: Warehouse, feed: Feed, day: date) -> None:
 def rehearse_load(
     warehouse: Warehouse, feed: Feed, day: date, options: LoadOptions = LoadOptions(), **plan
 ) -> DataFrame:
-    """Run `load_warehouse` in a sandbox, and tell what it does to each dimension, fact and mart.
+    """What `load_warehouse` would do to each dimension, fact and mart.
 
     Returns (table_name, offered, would_insert, would_replace, rows_after). A dimension replaces the
     offered members that it has, changed or not, and a fact the versions that close. A mart inserts
-    all that it is offered, and replaces the rows that this displaces. Nothing is exported.
+    all that it is offered, and replaces the rows that this displaces.
     """
-    sandbox = warehouse.sandbox()
-    report = load_warehouse(sandbox, feed, day, run=True, options=options.for_rehearsal(), **plan)
-    report.raise_on_failure()
+    return load_warehouse(warehouse, feed, day, options=options, **plan).impact
+
+
+def _rehearse(warehouse: Warehouse, feed: Feed, day: date, steps: list[Step]) -> DataFrame:
+    """The changed rows go to a sandbox. The mart is only counted, and nothing is sent anywhere."""
+    sandbox, layers = warehouse.sandbox(), {step.layer for step in steps}
+    if layers != {"mart"}:
+        refuse_if_backdated(warehouse, feed, day)
+    for step in (step for step in steps if step.layer != "mart"):
+        step.action(sandbox, day)
 
-    layers = {step.layer for step in report.steps}
     counted = {}
-    for table, offered in feed.offers(sandbox, day).items():
-        layer = "mart" if table == feed.mart_table else "dds"
-        if layer not in layers:
-            continue
-        labels = (table.removeprefix(f"{feed.name}/"), layer)
+    for table, offered in (feed.offers(sandbox) if "dds" in layers else {}).items():
+        labels = (table.removeprefix(f"{feed.name}/"), "dds")
         counted[*labels, "offered"] = offered
         for moment, state in (("before", warehouse), ("after", sandbox)):
             rows = counted[*labels, moment] = state.table(table).read_if_exists()
             if rows is not None and "is_current" in rows.columns:
                 counted[*labels, f"closed_{moment}"] = rows.where("NOT is_current")
-
-    figures = ("offered", "before", "after", "closed_before", "closed_after")
+    if "mart" in layers:
+        labels = (feed.mart_table.removeprefix(f"{feed.name}/"), "mart")
+        stored = counted[*labels, "before"] = warehouse.table(feed.mart_table).read_if_exists()
+        is_dated = stored is not None and "report_date" in stored.columns
+        counted[*labels, "offered"] = feed.mart(sandbox, day)
+        counted[*labels, "kept"] = stored.where(F.col("report_date") != day) if is_dated else None
+
+    figures = ("offered", "before", "after", "kept", "closed_before", "closed_after")
     counts = row_counts(warehouse.spark, counted).toDF("table_name", "layer", "figure", "n")
     wide = counts.groupBy("table_name", "layer").agg(
         *(F.expr(f"max(if(figure = '{figure}', n, NULL)) AS {figure}") for figure in figures)
     )
+    wide = wide.withColumn("after", F.expr("coalesce(after, kept + offered)"))
     return wide.withColumn("closed", F.expr("closed_after - zeroifnull(closed_before)")).selectExpr(
         "table_name",
         "offered",

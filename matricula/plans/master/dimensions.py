@@ -3,26 +3,27 @@
 from pyspark.sql import DataFrame
 
 from matricula.functions.program_names import is_total, match_key, short_name
-from matricula.operators.dedup import keep_first, keep_last, stack
+from matricula.operators.contest import Contest
+from matricula.operators.dedup import stack
+from matricula.plans.master import typed
+from matricula.plans.members import Members
 from matricula.plans.star import Dimension
 
-APPLICANTS = Dimension("mag/dim_applicants", "applicant_id", ("applicant_code",))
+APPLICANTS = Dimension("mag/dim_applicants", "applicant_id", ("applicant_code",), bucketed=True)
 PROGRAMS = Dimension("mag/dim_programs", "program_id", ("program_name",))
 CRITERIA = Dimension("mag/dim_criteria", "dim_criteria_id", ("program_name", "criteria_id"))
 PLANS = Dimension("mag/dim_plans", "plan_id", ("program_name",))
 
+_SEATS = ("budget_seats", "contract_seats")
 
-def applicants(contracts: DataFrame) -> DataFrame:
-    """Each applicant's name and email, both from the contract with the greatest code."""
-    last = keep_last(contracts.where("applicant_code IS NOT NULL"), ["applicant_code"], ["code"])
-    return last.selectExpr("applicant_code", "applicant_name AS full_name", "email")
 
+def _applicant_claims(contracts: DataFrame) -> DataFrame:
+    named = contracts.where("applicant_code IS NOT NULL")
+    return named.selectExpr("applicant_code", "applicant_name AS full_name", "email", "code")
 
-def programs(contracts: DataFrame, typed_criteria: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every short program name, described by its contract with the smallest code, if it has one.
 
-    Contracts have program and field of study under each other's names; here they are put right.
-    """
+def _program_claims(contracts: DataFrame, typed_criteria: DataFrame, plan: DataFrame) -> DataFrame:
+    """Contracts have program and field of study under each other's names; here they swap back."""
     contracted = contracts.where("specialization IS NOT NULL").selectExpr(
         f"{short_name('specialization')} AS program_name",
         "program_name AS specialization",
@@ -30,18 +31,48 @@ def programs(contracts: DataFrame, typed_criteria: DataFrame, plan: DataFrame) -
         "code",
     )
     named = stack([contracted, _programs_only(typed_criteria), _programs_only(plan)], "source")
-    return keep_first(named, ["program_name"], ["source", "code"]).drop("source", "code")
+    return named.select("program_name", "specialization", "faculty", "source", "code")
+
+
+def _criteria_claims(typed_criteria: DataFrame) -> DataFrame:
+    return _programs_only(typed_criteria, "criteria_id")
+
+
+def _seat_claims(plan: DataFrame) -> DataFrame:
+    return _programs_only(plan, *_SEATS, "program_name AS long_name")
+
+
+_APPLICANTS = Contest(APPLICANTS.key, ("full_name", "email"), _applicant_claims)
+_PROGRAMS = Contest(PROGRAMS.key, ("specialization", "faculty"), _program_claims, lowest_wins=True)
+_CRITERIA = Contest(CRITERIA.key, (), _criteria_claims)
+_PLANS = Contest(PLANS.key, _SEATS, _seat_claims)
+
+MEMBERS = (
+    Members(APPLICANTS, _APPLICANTS, [typed.CONTRACTS]),
+    Members(PROGRAMS, _PROGRAMS, [typed.CONTRACTS, typed.CRITERIA, typed.PLAN]),
+    Members(CRITERIA, _CRITERIA, [typed.CRITERIA]),
+    Members(PLANS, _PLANS, [typed.PLAN]),
+)
+
+
+def applicants(contracts: DataFrame) -> DataFrame:
+    """Each applicant's name and email, both from the contract with the greatest code."""
+    return _APPLICANTS.members(contracts)
+
+
+def programs(contracts: DataFrame, typed_criteria: DataFrame, plan: DataFrame) -> DataFrame:
+    """Every short program name, described by its contract with the smallest code, if it has one."""
+    return _PROGRAMS.members(contracts, typed_criteria, plan)
 
 
 def criteria(typed_criteria: DataFrame) -> DataFrame:
     """The different points that each program asks for."""
-    return _programs_only(typed_criteria, "criteria_id").distinct()
+    return _CRITERIA.members(typed_criteria)
 
 
 def plans(plan: DataFrame) -> DataFrame:
     """Each program's seats. Of names that shorten alike the greatest counts; none are summed."""
-    seats = _programs_only(plan, "budget_seats", "contract_seats", "program_name AS long_name")
-    return keep_last(seats, ["program_name"], ["long_name"]).drop("long_name")
+    return _PLANS.members(plan)
 
 
 def name_forms(contracts: DataFrame, typed_criteria: DataFrame, plan: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ CONTRACTS = Fact(
         "total_sum",
     ),
     tracked=("payment_status", "discount_percent", "semester_cost"),
+    subject=("applicant_code",),
 )
 
 SCHEDULES = Fact(
@@ -37,6 +38,7 @@ SCHEDULES = Fact(
     key="schedule_code",
     attributes=("applicant_code", "owner", "discount_value", "payment_status"),
     tracked=("discount_value", "payment_status"),
+    subject=("applicant_code",),
 )
 
 PAYMENTS = Fact(
@@ -52,6 +54,7 @@ PAYMENTS = Fact(
         "has_security_payment",
     ),
     tracked=("payment_amount",),
+    subject=("applicant_code",),
 )
 
 FACTS = (CONTRACTS, SCHEDULES, PAYMENTS)

@@ -5,16 +5,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from matricula.operators.merge import replace_by_key
 from matricula.operators.quality import orphans
+from matricula.plans.changes import Changes, changes_for, marks
 from matricula.plans.load import Feed
 from matricula.plans.master import dimensions, facts, marts, report, typed
 from matricula.plans.master.report_export import export_report
 from matricula.plans.master.typed import Tables
 from matricula.plans.runs import Step
-from matricula.plans.star import Dimension, Fact, OrphanError
+from matricula.plans.star import Fact, OrphanError
 from matricula.session import side_by_side
 from matricula.sources.exports import MASTER
-from matricula.sources.warehouse import Warehouse
+from matricula.sources.warehouse import Table, Warehouse
 
 # The facts that take only rows of known applicants, in the order in which they are loaded.
 APPLICANT_FACTS = {facts.SCHEDULES: typed.SCHEDULES, facts.PAYMENTS: typed.PAYMENTS}
@@ -29,87 +31,90 @@ def typed_tables(warehouse: Warehouse) -> Tables:
     return Tables(*(warehouse.read(table.table) for table in typed.TABLES))
 
 
-def _members(tables: Tables) -> dict[Dimension, DataFrame]:
-    return {
-        dimensions.APPLICANTS: dimensions.applicants(tables.contracts),
-        dimensions.PROGRAMS: dimensions.programs(tables.contracts, tables.criteria, tables.plan),
-        dimensions.CRITERIA: dimensions.criteria(tables.criteria),
-        dimensions.PLANS: dimensions.plans(tables.plan),
-    }
-
-
 def _load_dimensions(warehouse: Warehouse, day: date) -> None:
-    members = _members(typed_tables(warehouse)).items()
-    loads = (partial(dimension.refresh, warehouse, rows, day) for dimension, rows in members)
-    side_by_side(warehouse.spark, loads)
+    side_by_side(warehouse.spark, (partial(m.load, warehouse, day) for m in dimensions.MEMBERS))
 
 
 def _load_contract_fact(warehouse: Warehouse, day: date) -> None:
-    contracts = warehouse.read(typed.CONTRACTS.table)
-    load = partial(facts.CONTRACTS.load, warehouse, facts.contract_offers(contracts), day)
-    set_aside = partial(facts.quarantine_incomplete, warehouse, contracts, day)
-    side_by_side(warehouse.spark, [load, set_aside])
+    """Offer the typed contracts that have changed. No other could open a version."""
+    table = warehouse.table(facts.CONTRACTS.table)
+    (news,) = changes_for(table, [warehouse.table(typed.CONTRACTS.table)])
+    if news.fresh:
+        load = partial(facts.CONTRACTS.load, warehouse, facts.contract_offers(news.rows), day)
+        set_aside = partial(facts.quarantine_incomplete, warehouse, news.rows, day)
+        side_by_side(warehouse.spark, [load, set_aside])
+        table.note(marks([news]))
+
+
+def waiting_orphans(warehouse: Warehouse, fact: Fact) -> Table:
+    """The typed rows that one of `APPLICANT_FACTS` holds back until their applicant arrives."""
+    return warehouse.table(f"{fact.table}_waiting")
+
+
+def _unsettled(warehouse: Warehouse, fact: Fact) -> tuple[list[Changes], DataFrame, DataFrame]:
+    """What the fact has not taken in, its changed and waiting rows, and their known applicants."""
+    source, known = map(warehouse.table, (APPLICANT_FACTS[fact].table, dimensions.APPLICANTS.table))
+    changes = news, _ = changes_for(warehouse.table(fact.table), [source, known])
+    if news.is_whole:
+        return changes, news.rows, known.read()
+    rows = replace_by_key(waiting_orphans(warehouse, fact).read(), news.rows, [fact.key])
+    return changes, rows, known.read(rows.select("applicant_code"))
 
 
 def _load_payment_facts(warehouse: Warehouse, day: date, on_orphan: str) -> None:
     """A fact that stops the load is left as it was, and so is the one after it."""
-    applicants = warehouse.read(dimensions.APPLICANTS.table)
-    jobs, refusal = [], None
-    for fact, table in APPLICANT_FACTS.items():
+
+    def load(fact: Fact) -> None:
+        changes, rows, known = _unsettled(warehouse, fact)
+        if any(news.fresh for news in changes):
+            offer = partial(fact.load, warehouse, facts.applicant_offers(fact, rows, known), day)
+            set_aside = partial(facts.quarantine_orphans, warehouse, fact, rows, known, day)
+            side_by_side(warehouse.spark, [offer, set_aside])
+            # A row may stop waiting only once the fact has it.
+            held_back = orphans(rows, "applicant_code", known, "applicant_code")
+            waiting_orphans(warehouse, fact).replace(held_back)
+            warehouse.table(fact.table).note(marks(changes))
+
+    admitted, refusal = [], None
+    for fact in APPLICANT_FACTS:
         if on_orphan == "fail" and (count := stored_orphans(warehouse, fact).count()):
             refusal = OrphanError(fact.table, count)
             break
-        rows = warehouse.read(table.table)
-        offers = facts.applicant_offers(fact, rows, applicants)
-        jobs.append(partial(fact.load, warehouse, offers, day))
-        jobs.append(partial(facts.quarantine_orphans, warehouse, fact, rows, applicants, day))
-    side_by_side(warehouse.spark, jobs)
+        admitted.append(partial(load, fact))
+    side_by_side(warehouse.spark, admitted)
     if refusal:
         raise refusal
 
 
 def stored_orphans(warehouse: Warehouse, fact: Fact) -> DataFrame:
     """The typed rows behind one of `APPLICANT_FACTS` that name an unknown applicant."""
-    rows, known = map(warehouse.read, (APPLICANT_FACTS[fact].table, dimensions.APPLICANTS.table))
+    _, rows, known = _unsettled(warehouse, fact)
     return orphans(rows, "applicant_code", known, "applicant_code")
 
 
+def _daily_report(warehouse: Warehouse, day: date) -> DataFrame:
+    lines = report.outline_lines(warehouse.read(report.OUTLINE_TABLE))
+    return report.filled_report(typed_tables(warehouse), lines, day)
+
+
 def _load_mart(warehouse: Warehouse, day: date, outbox: str | None) -> None:
-    outline = warehouse.read(report.OUTLINE_TABLE)
-    write = partial(report.write_daily_report, warehouse, typed_tables(warehouse), outline, day)
-    _, planned_views = side_by_side(warehouse.spark, [write, partial(views, warehouse)])
-    warehouse.publish(planned_views)
+    def write() -> None:
+        report.store_daily_report(warehouse, _daily_report(warehouse, day), day)
+
+    side_by_side(warehouse.spark, [write, partial(MASTER_FEED.publish_views, warehouse)])
     if outbox:
         export_report(warehouse, day, outbox)
 
 
-def _offers(warehouse: Warehouse, day: date) -> dict[str, DataFrame | None]:
-    tables, applicants = typed_tables(warehouse), warehouse.read(dimensions.APPLICANTS.table)
-    offers = {dimension.table: rows for dimension, rows in _members(tables).items()}
-    offers[facts.CONTRACTS.table] = facts.contract_offers(tables.contracts)
+def _offers(warehouse: Warehouse) -> dict[str, DataFrame]:
+    offers = {m.dimension.table: warehouse.read(m.winners_table) for m in dimensions.MEMBERS}
+    offers[facts.CONTRACTS.table] = facts.contract_offers(warehouse.read(typed.CONTRACTS.table))
+    applicants = warehouse.read(dimensions.APPLICANTS.table)
     for fact, table in APPLICANT_FACTS.items():
         offers[fact.table] = facts.applicant_offers(fact, warehouse.read(table.table), applicants)
-    has_reports = warehouse.table(report.REPORT_TABLE).exists()
-    offers[report.REPORT_TABLE] = report.read_snapshot(warehouse, day) if has_reports else None
     return offers
 
 
-def views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The six master views over the stored dimensional layer, by name."""
-    contracts, schedules, payments = (warehouse.read(fact.table) for fact in facts.FACTS)
-    applicants = warehouse.read(dimensions.APPLICANTS.table)
-    programs = warehouse.read(dimensions.PROGRAMS.table)
-    plans = warehouse.read(dimensions.PLANS.table)
-    return {
-        "v_mag_contracts": marts.contract_view(contracts, applicants, programs),
-        "v_mag_payments": marts.payment_view(payments, contracts, applicants, programs),
-        "v_mag_admission_stats": marts.admission_stats(contracts, programs, plans),
-        "v_mag_contract_history": marts.contract_history(contracts, applicants, programs),
-        "v_mag_schedule_summary": marts.schedule_summary(schedules, payments, applicants),
-        "v_mag_applicant_summary": marts.applicant_summary(applicants, contracts, payments),
-    }
-
-
 MASTER_FEED = Feed(
     MASTER,
     typed_tables=typed.TABLES,
@@ -124,5 +129,7 @@ MASTER_FEED = Feed(
         Step("mart", "mart", partial(_load_mart, outbox=options.outbox)),
     ],
     offers=_offers,
-    views=views,
+    mart=_daily_report,
+    reporting_views=marts.VIEWS,
+    working_tables=tuple(members.winners_table for members in dimensions.MEMBERS),
 )

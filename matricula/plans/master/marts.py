@@ -1,172 +1,150 @@
-"""The six master views, as functions of the facts and dimensions.
+"""The six master views. Each can also be called on any rows of its facts and dimensions.
 
 A fact whose applicant, program or contract is unknown stays in its view, with nulls for the rest.
+The joins are null-safe, which is the shape in which Spark splits a hot key; see `joins.lookup`.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matricula.operators.history import VALIDITY, open_versions, with_version_numbers
-from matricula.operators.joins import lookup
-from matricula.plans.master.measures import money, total_of
+from matricula.plans.master import dimensions, facts
+from matricula.plans.master.measures import money
+from matricula.plans.sql_views import View
 
 # Shown as the last payment date of an applicant who has paid nothing.
 _NEVER = "DATE '1900-01-01'"
 
-_DATED = (*VALIDITY, "valid_from AS load_date")
-
-
-def _with_applicant(rows: DataFrame, applicants: DataFrame) -> DataFrame:
-    people = applicants.select("applicant_id", "applicant_code", "full_name", "email")
-    return lookup(rows, people, ["applicant_code"])
-
-
-def _with_program(rows: DataFrame, programs: DataFrame) -> DataFrame:
-    described = programs.select("program_id", "program_name", "specialization", "faculty")
-    return lookup(rows, described, ["program_name"])
-
-
-def _with_payment_totals(rows: DataFrame, payments: DataFrame) -> DataFrame:
-    """Payments are summed before the join, so an applicant with very many multiplies nothing."""
-    totals = (
-        open_versions(payments)
-        .groupBy("applicant_code")
-        .agg(
-            F.count("*").alias("payments"),
-            total_of("payment_amount").alias("paid"),
-            F.max("payment_date").alias("last_paid_on"),
-        )
-    )
-    return lookup(rows, totals, ["applicant_code"])
-
-
-def contract_view(contracts: DataFrame, applicants: DataFrame, programs: DataFrame) -> DataFrame:
-    """Current contracts with their applicant and program."""
-    current = _with_applicant(open_versions(contracts), applicants)
-    return _with_program(current, programs).selectExpr(
-        "contract_id",
-        "ods_contract_code",
-        "application_id",
-        "applicant_id",
-        "applicant_code",
-        "full_name",
-        "email",
-        "program_id",
-        "program_name",
-        "specialization",
-        "faculty",
-        "payment_status",
-        "discount_percent",
-        "semester_cost",
-        "total_sum",
-        "has_files",
-        "is_active",
-        *_DATED,
-    )
-
-
-def payment_view(
-    payments: DataFrame, contracts: DataFrame, applicants: DataFrame, programs: DataFrame
-) -> DataFrame:
-    """Current payments with their applicant, and the present state of the contract they name."""
-    named = open_versions(contracts).selectExpr(
-        "ods_contract_code AS contract_code",
-        "program_name",
-        "payment_status AS contract_status",
-        "discount_percent AS contract_discount",
-    )
-    current = _with_applicant(open_versions(payments), applicants)
-    return _with_program(lookup(current, named, ["contract_code"]), programs).selectExpr(
-        "fact_payment_id",
-        "payment_id",
-        "contract_code",
-        "applicant_id",
-        "applicant_code",
-        "full_name",
-        "program_name",
-        "specialization",
-        "payment_date",
-        "payment_amount",
-        "payment_name",
-        "has_security_payment",
-        "contract_status",
-        "contract_discount",
-        *_DATED,
-    )
-
-
-def admission_stats(contracts: DataFrame, programs: DataFrame, plans: DataFrame) -> DataFrame:
-    """Applicants, contracts and revenue per program and payment status, beside planned seats."""
-    discounts = total_of("discount_percent").cast("double")
-    mean_discount = F.try_divide(discounts, F.count("discount_percent"))
-    stats = (
-        open_versions(contracts)
-        .groupBy("program_name", "payment_status")
-        .agg(
-            F.count_distinct("applicant_code").alias("applicant_count"),
-            F.count("*").alias("contract_count"),
-            total_of("total_sum").alias("total_revenue"),
-            F.coalesce(mean_discount, F.lit(0.0)).alias("avg_discount"),
-            total_of("semester_cost").alias("total_semester_cost"),
-        )
-    )
-    seats = plans.select("program_name", "budget_seats", "contract_seats")
-    return lookup(_with_program(stats, programs), seats, ["program_name"]).select(
-        "program_id",
-        "program_name",
-        "specialization",
-        "faculty",
-        "payment_status",
-        "applicant_count",
-        "contract_count",
-        "total_revenue",
-        "avg_discount",
-        "total_semester_cost",
-        "budget_seats",
-        "contract_seats",
-    )
-
-
-def contract_history(contracts: DataFrame, applicants: DataFrame, programs: DataFrame) -> DataFrame:
-    """Every version of every contract, numbered, with its applicant and program."""
-    numbered = with_version_numbers(contracts, "ods_contract_code")
-    return _with_program(_with_applicant(numbered, applicants), programs).selectExpr(
-        "contract_id",
-        "ods_contract_code",
-        "application_id",
-        "applicant_code",
-        "full_name",
-        "program_name",
-        "specialization",
-        "faculty",
-        "payment_status",
-        "discount_percent",
-        "semester_cost",
-        *_DATED,
-        "version_num",
-    )
-
-
-def schedule_summary(schedules: DataFrame, payments: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Each current schedule with its applicant's payments, so these repeat across schedules."""
-    accounts = _with_payment_totals(applicants.select("applicant_code", "full_name"), payments)
-    # Under another type the key is shuffled afresh, which lets Spark split a crowded applicant.
-    account = F.col("applicant_code").cast("binary")
-    current = open_versions(schedules).withColumn("account", account)
-    accounts = accounts.withColumn("account", account).drop("applicant_code")
-    return lookup(current, accounts, ["account"]).selectExpr(
-        "fact_schedule_id",
-        "schedule_code",
-        "owner",
-        "applicant_code",
-        "full_name",
-        "payment_status",
-        "discount_value",
-        "coalesce(payments, 0) AS payment_count",
-        f"{money('paid')} AS total_paid",
-        f"coalesce(last_paid_on, {_NEVER}) AS last_payment_date",
-        *VALIDITY,
-    )
+_TABLES = {
+    "contracts": facts.CONTRACTS,
+    "schedules": facts.SCHEDULES,
+    "payments": facts.PAYMENTS,
+    "applicants": dimensions.APPLICANTS,
+    "programs": dimensions.PROGRAMS,
+    "plans": dimensions.PLANS,
+}
+
+# Payments are summed before they are joined, so an applicant with very many multiplies nothing.
+_PAYMENT_TOTALS = f"""(
+        SELECT applicant_code, count(*) AS payments, sum({money("payment_amount")}) AS paid,
+               max(payment_date) AS last_paid_on
+        FROM {{payments}} WHERE is_current GROUP BY applicant_code
+    )"""
+
+
+def _view(name: str, tables: str, query: str) -> View:
+    return View(name, {table: _TABLES[table] for table in tables.split()}, query)
+
+
+# Current contracts with their applicant and program.
+contract_view = _view(
+    "v_mag_contracts",
+    "contracts applicants programs",
+    """SELECT c.contract_id, c.ods_contract_code, c.application_id,
+           a.applicant_id, c.applicant_code, a.full_name, a.email,
+           g.program_id, c.program_name, g.specialization, g.faculty,
+           c.payment_status, c.discount_percent, c.semester_cost, c.total_sum, c.has_files,
+           c.is_active, c.valid_from, c.valid_to, c.is_current, c.valid_from AS load_date
+    FROM {contracts} AS c
+    LEFT JOIN {applicants} AS a ON c.applicant_code <=> a.applicant_code
+    LEFT JOIN {programs} AS g ON c.program_name <=> g.program_name
+    WHERE c.is_current""",
+)
+
+# Current payments with their applicant, and the present state of the contract they name.
+payment_view = _view(
+    "v_mag_payments",
+    "payments contracts applicants programs",
+    """SELECT p.fact_payment_id, p.payment_id, p.contract_code,
+           a.applicant_id, p.applicant_code, a.full_name, c.program_name, g.specialization,
+           p.payment_date, p.payment_amount, p.payment_name, p.has_security_payment,
+           c.payment_status AS contract_status, c.discount_percent AS contract_discount,
+           p.valid_from, p.valid_to, p.is_current, p.valid_from AS load_date
+    FROM {payments} AS p
+    LEFT JOIN {applicants} AS a ON p.applicant_code <=> a.applicant_code
+    LEFT JOIN {contracts} AS c ON p.contract_code <=> c.ods_contract_code AND c.is_current
+    LEFT JOIN {programs} AS g ON c.program_name <=> g.program_name
+    WHERE p.is_current""",
+)
+
+# Applicants, contracts and revenue per program and payment status, beside planned seats.
+admission_stats = _view(
+    "v_mag_admission_stats",
+    "contracts programs plans",
+    f"""SELECT g.program_id, c.program_name, g.specialization, g.faculty, c.payment_status,
+           applicant_count, contract_count, total_revenue, avg_discount, total_semester_cost,
+           s.budget_seats, s.contract_seats
+    FROM (
+        SELECT program_name, payment_status,
+               count(DISTINCT applicant_code) AS applicant_count,
+               count(*) AS contract_count,
+               sum({money("total_sum")}) AS total_revenue,
+               zeroifnull(try_divide(
+                   double(sum({money("discount_percent")})), count(discount_percent)
+               )) AS avg_discount,
+               sum({money("semester_cost")}) AS total_semester_cost
+        FROM {{contracts}} WHERE is_current GROUP BY program_name, payment_status
+    ) AS c
+    LEFT JOIN {{programs}} AS g ON c.program_name <=> g.program_name
+    LEFT JOIN {{plans}} AS s ON c.program_name <=> s.program_name""",
+)
+
+# Every version of every contract, numbered, with its applicant and program. The open version is
+# last, even after a change on the same day.
+contract_history = _view(
+    "v_mag_contract_history",
+    "contracts applicants programs",
+    """SELECT c.contract_id, c.ods_contract_code, c.application_id, c.applicant_code, a.full_name,
+           c.program_name, g.specialization, g.faculty,
+           c.payment_status, c.discount_percent, c.semester_cost,
+           c.valid_from, c.valid_to, c.is_current, c.valid_from AS load_date, c.version_num
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY ods_contract_code ORDER BY valid_from, valid_to NULLS LAST
+        ) AS version_num
+        FROM {contracts}
+    ) AS c
+    LEFT JOIN {applicants} AS a ON c.applicant_code <=> a.applicant_code
+    LEFT JOIN {programs} AS g ON c.program_name <=> g.program_name""",
+)
+
+# Each current schedule with its applicant's payments, so these repeat across schedules. Under
+# another type the key is shuffled afresh, which lets Spark split a crowded applicant.
+schedule_summary = _view(
+    "v_mag_schedule_summary",
+    "schedules payments applicants",
+    f"""SELECT s.fact_schedule_id, s.schedule_code, s.owner, s.applicant_code, account.full_name,
+           s.payment_status, s.discount_value,
+           coalesce(payments, 0) AS payment_count,
+           {money("paid")} AS total_paid,
+           coalesce(last_paid_on, {_NEVER}) AS last_payment_date,
+           s.valid_from, s.valid_to, s.is_current
+    FROM {{schedules}} AS s
+    LEFT JOIN (
+        SELECT binary(a.applicant_code) AS code, a.full_name, t.payments, t.paid, t.last_paid_on
+        FROM {{applicants}} AS a
+        LEFT JOIN {_PAYMENT_TOTALS} AS t ON a.applicant_code <=> t.applicant_code
+    ) AS account ON binary(s.applicant_code) <=> account.code
+    WHERE s.is_current""",
+)
+
+
+def _applicant_summary(times_counted: str) -> View:
+    query = f"""SELECT a.applicant_id, a.applicant_code, a.full_name, a.email,
+           coalesce(active, 0) AS active_contracts,
+           coalesce(closed, 0) AS closed_contracts,
+           coalesce(payments, 0) AS payments_count,
+           programs,
+           {money(f"paid * {times_counted}")} AS total_paid
+    FROM {{applicants}} AS a
+    LEFT JOIN (
+        SELECT applicant_code, count_if(is_current) AS active, count_if(NOT is_current) AS closed,
+               array_join(sort_array(collect_set(program_name)), ', ') AS programs
+        FROM {{contracts}} GROUP BY applicant_code
+    ) AS c ON a.applicant_code <=> c.applicant_code
+    LEFT JOIN {_PAYMENT_TOTALS} AS t ON a.applicant_code <=> t.applicant_code"""
+    return _view("v_mag_applicant_summary", "applicants contracts payments", query)
+
+
+_SUMMARY_AS_REPORTED = _applicant_summary("coalesce(active + closed, 1)")
 
 
 def applicant_summary(
@@ -177,21 +155,15 @@ def applicant_summary(
     As the offices' figures always have, `total_paid` counts an applicant's payments once for each
     contract version. With `count_once` it is the plain sum.
     """
-    versions = contracts.groupBy("applicant_code").agg(
-        F.expr("count_if(is_current) AS active"),
-        F.expr("count_if(NOT is_current) AS closed"),
-        F.expr("array_join(sort_array(collect_set(program_name)), ', ') AS programs"),
-    )
-    times = "1" if count_once else "coalesce(active + closed, 1)"
-    described = lookup(applicants, versions, ["applicant_code"])
-    return _with_payment_totals(described, payments).selectExpr(
-        "applicant_id",
-        "applicant_code",
-        "full_name",
-        "email",
-        "coalesce(active, 0) AS active_contracts",
-        "coalesce(closed, 0) AS closed_contracts",
-        "coalesce(payments, 0) AS payments_count",
-        "programs",
-        f"{money(f'paid * {times}')} AS total_paid",
-    )
+    view = _applicant_summary("1") if count_once else _SUMMARY_AS_REPORTED
+    return view(applicants, contracts, payments)
+
+
+VIEWS = (
+    contract_view,
+    payment_view,
+    admission_stats,
+    contract_history,
+    schedule_summary,
+    _SUMMARY_AS_REPORTED,
+)

@@ -1,7 +1,7 @@
 """The daily master report as a file to send out, under the column numbers of the printed form."""
 
 from datetime import date
-from itertools import count
+from itertools import count, takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,12 @@ def export_path(folder: str, day: date, number: int = 1) -> str:
     return f"{folder}/master_report_{day}{f'_{number}' if number > 1 else ''}.csv"
 
 
+def latest_export(spark: SparkSession, folder: str, day: date) -> str | None:
+    """The newest file that a day's report has been exported to, if any."""
+    names = (export_path(folder, day, number) for number in count(1))
+    return [None, *takewhile(FileSystem(spark, folder).exists, names)][-1]
+
+
 def export_report(warehouse: Warehouse, day: date, folder: str) -> str | None:
     """Write the stored report of `day` as one CSV file in `folder`, and return the file's path.
 

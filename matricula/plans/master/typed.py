@@ -108,6 +108,7 @@ CRITERIA = TypedTable(
     exports.MAG_CRITERIA,
     key=("program_name", "criteria_id"),
     rules={"program_name": trimmed_text, "criteria_id": truncated_number},
+    is_sheet=True,
 )
 
 PLAN = TypedTable(
@@ -119,6 +120,7 @@ PLAN = TypedTable(
         "contract_seats": truncated_number,
     },
     last_spelling_wins=True,
+    is_sheet=True,
 )
 
 TABLES = (CONTRACTS, SCHEDULES, PAYMENTS, CRITERIA, PLAN)

@@ -1,20 +1,20 @@
 """The staging layer: raw text, one row per exact natural key, with its origin."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from enum import StrEnum
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matricula.functions.text import literal, quoted
-from matricula.operators.dedup import keep_first, keep_last, stack
-from matricula.operators.joins import with_key_in, with_key_not_in
-from matricula.operators.merge import unseen_rows
+from matricula.operators.merge import offers_by_key
 from matricula.plans.quarantine import quarantine
 from matricula.session import side_by_side
 from matricula.sources.exports import Export
-from matricula.sources.warehouse import Warehouse
+from matricula.sources.warehouse import Table, Warehouse
 
 # The order in which rows arrived, which decides wherever the first or the last row wins. Only rows
 # from drop folders have the two file columns; their row_id is the record's number in the file.
@@ -32,6 +32,18 @@ class StagingMode(StrEnum):
     REPLACE = "replace"
 
 
+class LoadCounts(NamedTuple):
+    """What staging made of one load of one export, and the size that the table had after it."""
+
+    table_name: str
+    load_date: date
+    offered: int
+    rejected: int
+    inserted: int
+    ignored: int
+    rows_after: int
+
+
 def arrival_order(rows: DataFrame) -> list[str]:
     """Those of the `ARRIVAL` columns that `rows` has."""
     columns = rows.columns
@@ -69,71 +81,74 @@ def quarantine_keyless(warehouse: Warehouse, export: Export, rows: DataFrame) ->
 
 
 def stage(
-    warehouse: Warehouse, export: Export, rows: DataFrame, mode: StagingMode = StagingMode.APPEND
-) -> DataFrame:
+    warehouse: Warehouse,
+    export: Export,
+    rows: DataFrame,
+    mode: StagingMode = StagingMode.APPEND,
+    counted: Sequence[date] = (),
+) -> list[LoadCounts]:
     """Merge one or many loads of an export into its staging table, in a single write.
 
-    Returns the rows that were inserted. Offering a load again inserts nothing.
+    Offering a load again inserts nothing. If the dates of the loads are given as `counted`, their
+    counts are returned. They are observed in the last stage of the write, so nothing is read again
+    for them, and work that is redone after an executor is lost does not count twice.
     """
-    rows = conform(rows, export)
-    keyed = rows.where(export.has_key)
-    table = warehouse.table(staging_table(export))
-    stored = table.read_if_exists()
-
-    def merge() -> DataFrame:
-        if mode == StagingMode.APPEND:
-            return table.append(unseen_rows(stored, keyed, export.key, ARRIVAL))
-        if mode == StagingMode.REPLACE:
-            return table.replace(keep_first(keyed, export.key, ARRIVAL))
-        if stored is None:
-            return table.replace(keep_last(keyed, export.key, ARRIVAL))
-        rivals = with_key_in(stored, keyed.select(*export.key).distinct(), export.key)
-        table.upsert(keep_last(stack([rivals, keyed]), export.key, ARRIVAL), export.key)
-        return with_key_not_in(table.read(), stored, [*export.key, *ARRIVAL])
-
-    inserted, _ = side_by_side(
-        warehouse.spark, [merge, lambda: quarantine_keyless(warehouse, export, rows)]
-    )
-    return inserted
+    rows, table = conform(rows, export), warehouse.table(staging_table(export))
+    stored = None if mode == StagingMode.REPLACE else table.read_if_exists()
+    size = _size(table) if counted and stored is not None else 0
+    latest, days = mode == StagingMode.LATEST, sorted(counted)
+    tallies = [F.expr(f"count_if(load_date = DATE '{day}') AS `{day}`") for day in days]
+    offers = offers_by_key(stored, rows, export.key, list(ARRIVAL), latest, tallies)
+    taken = f"{export.has_key} AND {'is_later' if latest else 'is_new'}"
+
+    def figures(day: date) -> str:
+        inserted = f"{taken} AND row.load_date = DATE '{day}'"
+        return f"""array(sum(`{day}`), sum(if({export.has_key}, 0, `{day}`)),
+            count_if({inserted}), count_if({inserted} AND is_new)) AS `{day}`"""
+
+    seen = Observation()
+    offers = offers.observe(seen, *(F.expr(figures(day)) for day in days)) if days else offers
+    write = {
+        StagingMode.APPEND: table.append,
+        StagingMode.LATEST: partial(table.upsert, key=export.key),
+        StagingMode.REPLACE: table.replace,
+    }[mode]
+    set_aside = partial(quarantine_keyless, warehouse, export, rows)
+    side_by_side(warehouse.spark, [partial(write, offers.where(taken).select("row.*")), set_aside])
+
+    counts = []
+    for day in days:
+        offered, rejected, inserted, added = seen.get.get(str(day)) or [0] * 4
+        if offered:
+            size += added
+            ignored = offered - rejected - inserted
+            counts.append(LoadCounts(export.name, day, offered, rejected, inserted, ignored, size))
+    if days:
+        table.note({"size": size, "sized_at": table.state().last_write})
+    return counts
+
+
+def _size(table: Table) -> int:
+    """A staging table's rows. They are counted only after a write that kept no count."""
+    state = table.state()
+    is_known = state.progress.get("sized_at") == state.last_write
+    return state.progress["size"] if is_known else table.read().count()
 
 
 def stage_all(
     warehouse: Warehouse,
     exports: Mapping[Export, DataFrame],
     mode: StagingMode = StagingMode.APPEND,
-) -> dict[Export, DataFrame]:
-    """`stage` several exports side by side, and return the inserted rows of each."""
-    jobs = (partial(stage, warehouse, export, rows, mode) for export, rows in exports.items())
-    return dict(zip(exports, side_by_side(warehouse.spark, jobs)))
-
-
-def staging_counts(
-    warehouse: Warehouse, offered: Mapping[Export, DataFrame], inserted: Mapping[Export, DataFrame]
-) -> DataFrame:
-    """For each export and load just staged: rows offered, rejected, inserted and ignored.
-
-    `rows_after` is the size that the table had after that load.
-    """
-    tallies = ["offered", "rejected", "inserted", "staged"]
-    blank = ["'' AS table_name", "date(NULL) AS load_date", *(f"false AS {t}" for t in tallies)]
-    marked = [warehouse.spark.sql(f"SELECT {', '.join(blank)} WHERE false")]
-    for export, rows in offered.items():
-        load = (f"{literal(export.name)} AS table_name", "load_date")
-        rejected = f"NOT {export.has_key} AS rejected"
-        marked += [
-            conform(rows, export).selectExpr(*load, "true AS offered", rejected),
-            inserted[export].selectExpr(*load, "true AS inserted"),
-            read_staged(warehouse, export).selectExpr(*load, "true AS staged"),
-        ]
-    counts = [F.count_if(tally).alias(tally) for tally in tallies]
-    per_load = stack(marked).groupBy("table_name", "load_date").agg(*counts)
-    since = "sum(inserted) OVER (PARTITION BY table_name ORDER BY load_date DESC) - inserted"
-    return per_load.selectExpr(
-        "table_name",
-        "load_date",
-        "offered",
-        "rejected",
-        "inserted",
-        "offered - rejected - inserted AS ignored",
-        f"sum(staged) OVER (PARTITION BY table_name) - ({since}) AS rows_after",
-    ).where("offered > 0")
+    counted: Sequence[date] = (),
+) -> list[LoadCounts]:
+    """`stage` several exports side by side."""
+    jobs = (partial(stage, warehouse, *offer, mode, counted) for offer in exports.items())
+    return [load for loads in side_by_side(warehouse.spark, jobs) for load in loads]
+
+
+def staging_counts(spark: SparkSession, counts: Iterable[LoadCounts]) -> DataFrame:
+    """Counts as a table, to show or to log."""
+    rows = (f"({literal(name)}, DATE '{day}', {', '.join(map(str, n))})" for name, day, *n in counts)
+    types = zip(LoadCounts._fields, ["string", "date", *["bigint"] * 5])
+    layout = ", ".join(f"{name}: {kind}" for name, kind in types)
+    return spark.sql(f"SELECT inline(CAST(array({', '.join(rows)}) AS array<struct<{layout}>>))")

@@ -1,7 +1,8 @@
 """The dimensional layer: dimensions that are overwritten in place, and facts that keep versions."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from matricula.operators.history import VALIDITY, build_history, opened_on, vers
 from matricula.operators.ids import with_ids
 from matricula.operators.joins import with_key_not_in
 from matricula.operators.merge import merge_members
+from matricula.plans.changes import changes_for, marks
 from matricula.plans.quarantine import quarantine
 from matricula.scratch import materialize
-from matricula.sources.warehouse import Warehouse
+from matricula.sources.warehouse import Table, Warehouse
 
-# Nearly every reader wants the open versions only.
-_FACT_PARTITIONS = ("is_current",)
+type Progress = Mapping[str, int] | None
+
+_EPOCH = date(1970, 1, 1)
 
 
 class BackdatedRunError(ValueError):
@@ -30,35 +33,70 @@ class OrphanError(ValueError):
         self.table, self.orphans = table, orphans
 
 
+def _maxima(table: Table, **terms: str) -> dict[str, int]:
+    """The greatest value that each SQL term has ever had in a table, or 0, as progress to store.
+
+    Only the writes since it was last stored are read.
+    """
+    (news,) = changes_for(table, [table])
+    found = {name: table.state().progress.get(name, 0) for name in terms}
+    if news.fresh:
+        fresh = news.rows.selectExpr(*(f"max({term})" for term in terms.values())).first()
+        found = {name: max(known, new or 0) for (name, known), new in zip(found.items(), fresh)}
+    return found | marks([news])
+
+
 @dataclass(frozen=True)
 class Dimension:
     table: str
     id_column: str
     key: tuple[str, ...]
+    # For a dimension that grows with the facts, and whose key is never null.
+    bucketed: bool = False
+
+    @property
+    def bucket_by(self) -> tuple[str, ...]:
+        return self.key if self.bucketed else ()
+
+    @property
+    def stored_key(self) -> tuple[str, ...]:
+        return self.key
 
     def numbered(self, members: DataFrame) -> DataFrame:
         """The members with ids, for a one-off result that is not stored."""
         return with_ids(members, self.id_column, self.key)
 
-    def load(self, warehouse: Warehouse, members: DataFrame, day: date) -> DataFrame:
+    def load(
+        self, warehouse: Warehouse, members: DataFrame, day: date, progress: Progress = None
+    ) -> DataFrame:
         """Write these members into the stored dimension, keeping ids, and return all of it."""
         table = warehouse.table(self.table)
-        merged = merge_members(table.read_if_exists(), members, self.key, self.id_column, day)
-        table.upsert(merged, self.key)
+        last_id = _maxima(table, last_id=self.id_column)["last_id"]
+        touched = table.read_if_exists(members.select(*self.key))
+        merged = merge_members(touched, members, self.key, self.id_column, day, last_id)
+        table.upsert(merged, self.key, bucket_by=self.bucket_by, progress=progress)
+        if table.state().buckets:
+            table.note(_maxima(table, last_id=self.id_column))
         return table.read()
 
-    def refresh(self, warehouse: Warehouse, members: DataFrame, day: date) -> DataFrame:
+    def refresh(
+        self, warehouse: Warehouse, members: DataFrame, day: date, progress: Progress = None
+    ) -> DataFrame:
         """`load` only the members that are new or have changed."""
-        stored = warehouse.table(self.table).read_if_exists()
-        if stored is not None:
-            members = materialize(with_key_not_in(members, stored, members.columns), "members")
+        table = warehouse.table(self.table)
+        if table.exists():
+            touched = table.read(members.select(*self.key) if self.bucketed else None)
+            members = materialize(with_key_not_in(members, touched, members.columns), "members")
             if members.isEmpty():
-                return stored
-        return self.load(warehouse, members, day)
+                table.note(progress or {})
+                return table.read()
+        return self.load(warehouse, members, day, progress)
 
 
 @dataclass(frozen=True)
 class Fact:
+    """Stored in buckets by key, so a batch is shuffled to the versions and they stay in place."""
+
     table: str
     id_column: str
     key: str
@@ -67,6 +105,13 @@ class Fact:
     tracked: tuple[str, ...]
     # Ids of dimension rows. They exist only in a warehouse.
     links: tuple[str, ...] = ()
+    # The attributes that tell a reader of the change log whom and what a version is about.
+    subject: tuple[str, ...] = ()
+
+    @property
+    def stored_key(self) -> tuple[str, ...]:
+        """A key's open version gives way to its next one. Closed versions all stay."""
+        return self.key, "is_current", f"if(is_current, NULL, {self.id_column})"
 
     def history(self, offers: DataFrame) -> DataFrame:
         """All versions, with ids, from one row per key and `load_date`."""
@@ -76,14 +121,14 @@ class Fact:
 
     def rebuild(self, warehouse: Warehouse, offers: DataFrame) -> DataFrame:
         """Replace the stored fact by the `history` of many loads, and return it as stored."""
-        return warehouse.table(self.table).replace(self.history(offers), _FACT_PARTITIONS)
+        return warehouse.table(self.table).replace(self.history(offers), **self._layout)
 
     def start(self, warehouse: Warehouse, offers: DataFrame) -> None:
         """Replace the stored fact by one version per key, open since the row's `load_date`."""
         columns = (self.key, *self.links, *self.attributes, *VALIDITY)
         opened = opened_on(offers, "load_date").select(*columns)
         versions = with_ids(opened, self.id_column, [self.key])
-        warehouse.table(self.table).replace(versions, _FACT_PARTITIONS)
+        warehouse.table(self.table).replace(versions, **self._layout)
 
     def load(self, warehouse: Warehouse, offers: DataFrame, day: date) -> None:
         """Apply one row per key as of `day`.
@@ -92,32 +137,36 @@ class Fact:
         """
         batch = offers.select(self.key, *self.links, *self.attributes)
         table = warehouse.table(self.table)
-        stored = table.read_if_exists()
-        if stored is None:
-            changes, last_id = opened_on(batch, day), 0
-        else:
-            last_id = self._check_date(stored, day)
+        self.refuse_if_backdated(warehouse, day)
+        if table.exists():
+            batch = materialize(batch, "offers")
+            stored = table.read(batch.select(self.key))
             changes = version_changes(stored, batch, self.key, self.tracked, day)
+        else:
+            changes = opened_on(batch, day)
+        last_id = self._newest(table)["last_id"]
         changes = with_ids(changes, self.id_column, [self.key, "is_current"], after=last_id)
-        table.upsert(changes, [self.id_column], partition_by=_FACT_PARTITIONS)
+        table.upsert(changes, self.stored_key, **self._layout)
+        table.note(self._newest(table))
 
     def set_aside(self, warehouse: Warehouse, rows: DataFrame, reason: str, day: date) -> None:
         """Quarantine typed rows that cannot be offered on `day`, for a reason given as SQL.
 
-        They stay in their typed table, so every later run tries them again.
+        They stay in their typed table, and are tried again when they change.
         """
         dated = rows.withColumn("rejected_on", F.lit(day))
         identity = [self.key, "load_date", "rejected_on"]
         quarantine(warehouse, self.table, dated, F.expr(reason), identity)
 
     def refuse_if_backdated(self, warehouse: Warehouse, day: date) -> None:
-        stored = warehouse.table(self.table).read_if_exists()
-        if stored is not None:
-            self._check_date(stored, day)
-
-    def _check_date(self, stored: DataFrame, day: date) -> int:
-        """Raise if `day` is too early, and return the highest id, which the same scan yields."""
-        newest, last_id = stored.agg(F.max("valid_from"), F.max(self.id_column)).first()
-        if newest is not None and day < newest:
+        newest = _EPOCH + timedelta(self._newest(warehouse.table(self.table))["last_day"])
+        if day < newest:
             raise BackdatedRunError(f"{self.table} has versions from {newest}, later than {day}")
-        return last_id or 0
+
+    def _newest(self, table: Table) -> dict[str, int]:
+        return _maxima(table, last_day="unix_date(valid_from)", last_id=self.id_column)
+
+    @property
+    def _layout(self) -> dict[str, list[str]]:
+        """Nearly every reader wants the open versions only."""
+        return {"bucket_by": [self.key], "partition_by": ["is_current"]}

@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matricula.functions.text import literal, quoted
+from matricula.operators.bloom import with_key_among
 from matricula.operators.dedup import keep_first, keep_last, stack
 from matricula.operators.history import opened_on
-from matricula.operators.joins import with_key_in
 from matricula.operators.merge import upsert
+from matricula.plans.changes import changes_for, marks
 from matricula.plans.quarantine import quarantine
 from matricula.plans.staging import ORIGIN, arrival_order, conform, read_staged, staging_table
 from matricula.session import side_by_side
 from matricula.sources.exports import Export
-from matricula.sources.warehouse import Table, Warehouse
+from matricula.sources.warehouse import Warehouse
 
 type Rule = Callable[[str], str]
 
+# In a typed table's progress: 1 while every row is the winner among rows that are still staged.
+_MIRRORS_STAGING = "mirrors_staging"
+
 
 @dataclass(frozen=True, eq=False)
 class TypedTable:
@@ -38,6 +42,8 @@ class TypedTable:
     key_test: str | None = None
     # A last step for what takes more than one cell.
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    # A hand-kept sheet stays small. All other tables are stored in buckets by their key.
+    is_sheet: bool = False
 
     @property
     def table(self) -> str:
@@ -87,29 +93,39 @@ class TypedTable:
     def rebuild(self, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         """Replace the stored table by `current` of landed exports, and return it as stored."""
         stamps = dict.fromkeys(["created_on", "updated_on"], F.col("load_date"))
-        write = partial(warehouse.table(self.table).replace, self.current(raw).withColumns(stamps))
+        rows = self.current(raw).withColumns(stamps)
+        write = partial(warehouse.table(self.table).replace, rows, bucket_by=self._bucket_by)
         return self._store(warehouse, write, raw)
 
     def load(self, warehouse: Warehouse, day: date) -> None:
         """Type and upsert the keys that staging has received since this table's last finished load.
 
-        All staged spellings of such a key compete. Other keys are neither shuffled nor written.
+        All staged spellings of such a key compete. While staging only adds rows, the stored row
+        stands for the earlier ones, and they are not read. Nor are the partitions of other keys.
         """
         staging, table = warehouse.table(staging_table(self.export)), warehouse.table(self.table)
-        seen = table.note()
-        if (newest := staging.last_write() or "") == seen:
+        (news,) = changes_for(table, [staging])
+        if table.exists() and not news.fresh:
             return
-        staged = read_staged(warehouse, self.export)
-        keyed = self._with_keys(staged)
-        if (fresh := staging.written_after(seen)) is not None:
-            if fresh.isEmpty():
-                return
-            touched = self._with_keys(fresh).select(*self._key_columns).distinct()
-            keyed = with_key_in(keyed, touched, self._key_columns)
-        raw = staged if fresh is None else fresh
-        merged = upsert(self._stored_for(table, raw), self._winners(keyed, []), self.key, day)
-        self._store(warehouse, partial(table.upsert, merged, self.key), raw)
-        table.leave_note(newest)
+        raw = news.rows if news.fresh else read_staged(warehouse, self.export)
+        stored = table.read_if_exists(self.keys(raw))
+        progress = table.state().progress
+        was_emptied = news.is_whole and progress.get(staging.name) != 0
+        mirrors = stored is None or (progress.get(_MIRRORS_STAGING) == 1 and not was_emptied)
+        if stored is None or not raw.isEmpty():
+            keyed = self._with_keys(raw)
+            if news.is_whole:
+                winners = self._winners(keyed, [])
+            elif mirrors and set(news.fresh).isdisjoint(staging.state().upserts):
+                rivals = stack([self._winners(keyed, []), stored.drop("created_on", "updated_on")])
+                winners = self._keep(rivals, self.key, arrival_order(rivals))
+            else:
+                spellings = with_key_among(self._with_keys(staging.read()), keyed, self._key_columns)
+                winners = self._winners(spellings, [])
+            merged = upsert(stored, winners, self.key, day)
+            write = partial(table.upsert, merged, self.key, bucket_by=self._bucket_by)
+            self._store(warehouse, write, raw)
+        table.note(marks([news]) | {_MIRRORS_STAGING: int(mirrors)})
 
     def upsert_loads(self, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         """Upsert landed exports load by load, past staging, and return the whole table.
@@ -117,8 +133,9 @@ class TypedTable:
         There is a single write, and it holds only the keys that the exports have.
         """
         table = warehouse.table(self.table)
-        touched = self._stored_for(table, raw)
-        table.upsert(upsert(touched, self.per_load(raw), self.key, F.col("load_date")), self.key)
+        touched = table.read_if_exists(self.keys(raw))
+        merged = upsert(touched, self.per_load(raw), self.key, F.col("load_date"))
+        table.upsert(merged, self.key, bucket_by=self._bucket_by, progress={_MIRRORS_STAGING: 0})
         return table.read()
 
     def preview(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -152,6 +169,14 @@ class TypedTable:
             return raw
         return keep_first(raw, [*self.export.key, *within], arrival_order(raw))
 
+    @property
+    def _bucket_by(self) -> tuple[str, ...]:
+        return () if self.is_sheet else self.key
+
+    @property
+    def _keep(self) -> Callable[..., DataFrame]:
+        return keep_last if self.last_spelling_wins else keep_first
+
     @property
     def _key_columns(self) -> list[str]:
         return [f"_key_{column}" for column in self.key]
@@ -166,15 +191,9 @@ class TypedTable:
 
     def _winners(self, keyed: DataFrame, within: list[str]) -> DataFrame:
         """Only keys are cleaned before the shuffle, so no time is spent on rows that lose."""
-        keep = keep_last if self.last_spelling_wins else keep_first
-        winners = keep(keyed, [*self._key_columns, *within], arrival_order(keyed))
+        winners = self._keep(keyed, [*self._key_columns, *within], arrival_order(keyed))
         return self._project(winners, done=dict(zip(self.key, self._key_columns)))
 
-    def _stored_for(self, table: Table, raw: DataFrame) -> DataFrame | None:
-        """The stored rows of the keys in `raw`."""
-        stored = table.read_if_exists()
-        return None if stored is None else with_key_in(stored, self.keys(raw).distinct(), self.key)
-
     def _project(self, raw: DataFrame, done: Mapping[str, str]) -> DataFrame:
         """The typed columns. `done` names the columns that already hold some of them."""
         typed = [f"{done.get(c) or self.expression(c)} AS {quoted(c)}" for c in self.rules]

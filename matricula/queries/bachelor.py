@@ -10,7 +10,16 @@ from matricula.operators.dedup import stack
 from matricula.operators.fuzzy import respell
 from matricula.operators.history import VALIDITY, build_history, classify_changes, opened_on
 from matricula.operators.joins import lookup
-from matricula.plans.bachelor import dimensions, estimates, facts, identity, marts, spelling, typed
+from matricula.plans.bachelor import (
+    dimensions,
+    estimates,
+    facts,
+    identity,
+    marts,
+    offers,
+    spelling,
+    typed,
+)
 from matricula.plans.bachelor.load import load_criteria
 from matricula.plans.bachelor.typed import Records
 from matricula.plans.star import Fact
@@ -88,8 +97,8 @@ def _typed(spark: SparkSession, data_dir: str, table: TypedTable) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str, table: TypedTable, fact: Fact) -> DataFrame:
-    offers = facts.offers(table.per_load(table.export.read(spark, data_dir)))
-    return fact.rebuild(Warehouse.temporary(spark), offers)
+    offered = facts.offers(table.per_load(table.export.read(spark, data_dir)))
+    return fact.rebuild(Warehouse.temporary(spark), offered)
 
 
 def typed_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +156,7 @@ def dim_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applicant_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicant dimension after a mid-season and a final run, with the ids of the first."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, bucketed=True)
     first, merged = (
         dimensions.APPLICANTS.load(warehouse, _Season(spark, data_dir, loads).applicants, day)
         for loads, day in ((FIRST_HALF, MID_SEASON), (SECOND_HALF, SEASON_END))
@@ -234,7 +243,7 @@ def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def admission_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants, contracts and the range of points for every program and campus."""
     season = _Season(spark, data_dir).typed_once("rank2", "dogovor")
-    return marts.admission_stats(season.current, season.programs)
+    return marts.admission_stats(*season.current, season.programs)
 
 
 def admission_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,6 +266,13 @@ def enriched_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.enriched_students(respelled_once, applicants)
 
 
+def offer_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each applicant's best choice for which their points suffice, and their place in it."""
+    current, applicants = _Season(spark, data_dir).typed_once().facts_and_applicants()
+    criteria = typed.CRITERIA.current(typed.CRITERIA.export.read(spark, data_dir))
+    return offers.offer_list(current, applicants, criteria)
+
+
 def applicant_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicant codes grouped by the national person numbers that they share."""
     records = _Season(spark, data_dir).records

@@ -361,3 +361,22 @@ SELECT a.code_applicant AS code_a, b.code_applicant AS code_b, candidate AS name
 FROM ({similarities(_NAME_PAIRS)})
 JOIN applicants AS a ON a.full_name = candidate JOIN applicants AS b ON b.full_name = value
 WHERE similarity >= 0.88 AND a.code_applicant < b.code_applicant"""
+
+OFFER_LIST = f"""{LAYERS},
+judged AS (
+    SELECT code_applicant, app_id, priority, program, specialization, city,
+           (SELECT max(rank2) FROM fact_scores AS s WHERE {_same_choice("s", "a")}) AS points,
+           (SELECT max({bachelor_decimal("criteria_value", "DECIMAL(10, 4)")})
+            FROM ({TYPED_CRITERIA}) WHERE program_name = a.program) AS criterion,
+           EXISTS (FROM fact_contracts AS c WHERE {_same_choice("c", "a")}) AS has_contract
+    FROM fact_applications AS a
+),
+best AS (
+    FROM judged WHERE priority >= 1 AND points >= criterion
+    {first_by("code_applicant", "priority, app_id")}
+)
+SELECT code_applicant, full_name, app_id, priority, program, specialization, best.city,
+       points, criterion,
+       rank() OVER (PARTITION BY program, specialization, best.city ORDER BY points DESC) AS place,
+       has_contract
+FROM best JOIN applicants USING (code_applicant)"""

@@ -34,6 +34,12 @@ def complete(columns: list[str]) -> str:
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
 
+def cells(columns: str) -> str:
+    """Columns, named with spaces between them, as one text with '|' between them."""
+    texts = (f"coalesce({column}::VARCHAR, '')" for column in columns.split())
+    return f"concat_ws('|', {', '.join(texts)})"
+
+
 def first_by(partition: str, order: str = "load_date, row_id") -> str:
     return f"QUALIFY row_number() OVER (PARTITION BY {partition} ORDER BY {order}) = 1"
 

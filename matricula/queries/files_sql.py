@@ -1,6 +1,7 @@
 """Those file and table queries that DuckDB's SQL can state. Decoding bytes is beyond it."""
 
-from matricula.queries.master_sql import TYPED_PAYMENTS
+from matricula.queries.common_sql import cells, union_all
+from matricula.queries.master_sql import TYPED_PAYMENTS, typed
 
 MANIFEST = r"""
 WITH routed AS (
@@ -31,3 +32,22 @@ DATABASE_PUBLISH = f"""
 SELECT payment_id, deletion_mark, payment_amount, contract_code, applicant_code, applicant_name,
        payment_date, comments
 FROM ({TYPED_PAYMENTS})"""
+
+_EXTRACTED = {
+    "contracts": """code has_files is_active contract_code applicant_code payment_status
+        applicant_name contract_date source city specialization faculty program_name application_id
+        discount_percent semester_cost total_sum email""",
+    "schedules": "schedule_code owner applicant_code discount_value payment_status discount_percent",
+    "payments": """payment_id contract_code payment_date payment_amount applicant_code payment_name
+        has_security_payment""",
+    "criteria": "program_name criteria_id",
+    "plan": "program_name budget_seats contract_seats",
+}
+
+DATABASE_EXTRACTS = union_all(
+    f"""SELECT '{entity}' AS entity,
+               row_number() OVER (ORDER BY {", ".join(columns.split()[:2])}) AS row_no,
+               {cells(columns)} AS cells
+        FROM ({typed(f"mag_{entity}")})"""
+    for entity, columns in _EXTRACTED.items()
+)

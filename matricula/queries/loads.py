@@ -1,21 +1,25 @@
 """Whole loads of the warehouse: at once, in two runs with a restart, overnight and as a dry run."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matricula.filesystem import FileSystem
+from matricula.functions.text import literal
 from matricula.operators.dedup import stack
 from matricula.operators.history import VALIDITY
 from matricula.operators.quality import row_counts
+from matricula.operators.running import distinct_days
 from matricula.plans.bachelor.dimensions import PROGRAM_KEY
 from matricula.plans.bachelor.load import BACHELOR_FEED
+from matricula.plans.bachelor.typed import RECORD_TABLES
+from matricula.plans.change_log import change_log
 from matricula.plans.feeds import FEEDS
 from matricula.plans.load import Feed, LoadOptions, LoadReport, load_warehouse
 from matricula.plans.master.load import APPLICANT_FACTS, MASTER_FEED, store_outline, stored_orphans
-from matricula.plans.master.report_export import export_path, read_report_export
+from matricula.plans.master.report_export import latest_export, read_report_export
 from matricula.plans.nightly import run_night
 from matricula.plans.runs import raise_first_error
 from matricula.plans.staging import StagingMode, stage_all, staging_counts
@@ -23,6 +27,7 @@ from matricula.plans.star import OrphanError
 from matricula.plans.views import export_rows, open_views
 from matricula.queries.season import (
     FIRST_HALF,
+    LAST_NIGHTS,
     MID_SEASON,
     SEASON_END,
     SECOND_HALF,
@@ -32,29 +37,29 @@ from matricula.queries.season import (
 )
 from matricula.scratch import scratch_folder
 from matricula.session import side_by_side
-from matricula.sources.exports import EXPORTS, EXPORTS_BY_FEED, MASTER, read_outline
+from matricula.sources.exports import EXPORTS, EXPORTS_BY_FEED, MASTER, Export, read_outline
 from matricula.sources.warehouse import Warehouse
 
-# The titles under which the views are handed out.
-_VIEW_TITLES = {
-    "v_bak_applications": "bak_application_view",
-    "v_bak_contracts": "bak_contract_view",
-    "v_bak_scores": "bak_score_view",
-    "v_bak_payment_summary": "bak_payment_summary",
-    "v_bak_admission_stats": "bak_admission_stats",
-    "v_bak_contract_history": "bak_contract_history",
-    "v_mag_contracts": "mag_contract_view",
-    "v_mag_payments": "mag_payment_view",
-    "v_mag_admission_stats": "mag_admission_stats",
-    "v_mag_contract_history": "mag_contract_history",
-    "v_mag_schedule_summary": "mag_schedule_summary",
-    "v_mag_applicant_summary": "mag_applicant_summary",
+# The title under which each view is handed out, what a summary groups it by, and the money in it.
+_VIEWS = {
+    "v_bak_applications": ("bak_application_view", "program", "NULL"),
+    "v_bak_contracts": ("bak_contract_view", "program", "total"),
+    "v_bak_scores": ("bak_score_view", "program", "NULL"),
+    "v_bak_payment_summary": ("bak_payment_summary", "program", "total_sum"),
+    "v_bak_admission_stats": ("bak_admission_stats", "program", "NULL"),
+    "v_bak_contract_history": ("bak_contract_history", "program", "total"),
+    "v_mag_contracts": ("mag_contract_view", "program_name", "total_sum"),
+    "v_mag_payments": ("mag_payment_view", "program_name", "payment_amount"),
+    "v_mag_admission_stats": ("mag_admission_stats", "program_name", "total_revenue"),
+    "v_mag_contract_history": ("mag_contract_history", "program_name", "semester_cost"),
+    "v_mag_schedule_summary": ("mag_schedule_summary", "payment_status", "total_paid"),
+    "v_mag_applicant_summary": ("mag_applicant_summary", "programs", "total_paid"),
 }
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:
     """A temporary warehouse into which one run has loaded a feed's whole season."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, bucketed=True)
     if feed is MASTER_FEED:
         store_outline(warehouse, read_outline(spark, data_dir))
     exports = read_exports(spark, data_dir, EXPORTS_BY_FEED[feed.name])
@@ -74,7 +79,7 @@ def master_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_load_with_orphan_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master table after a load that stops on orphans, and after one that sets them aside."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, bucketed=True)
     store_outline(warehouse, read_outline(spark, data_dir))
     exports = read_exports(spark, data_dir, EXPORTS_BY_FEED[MASTER])
     load = partial(load_warehouse, warehouse, MASTER_FEED, SEASON_END, exports=exports, run=True)
@@ -111,7 +116,7 @@ def _load_half(warehouse: Warehouse, data_dir: str, feed: Feed, day: date, **how
 
 def impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the season's second half would do to each stored dimension, fact and mart."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, bucketed=True)
     store_outline(warehouse, read_outline(spark, data_dir))
 
     def preview(feed: Feed) -> DataFrame:
@@ -122,21 +127,57 @@ def impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(side_by_side(spark, (partial(preview, feed) for feed in FEEDS.values())))
 
 
+def _load_both_feeds(warehouse: Warehouse, data_dir: str, day: date) -> None:
+    def load(feed: Feed) -> None:
+        how = {"run": True, "stop_after": _last_fact_step(feed)}
+        _load_half(warehouse, data_dir, feed, day, **how).raise_on_failure()
+
+    side_by_side(warehouse.spark, (partial(load, feed) for feed in FEEDS.values()))
+
+
+def _other_session(spark: SparkSession) -> SparkSession:
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    return other
+
+
+def client_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and money per program in each view, as a client finds them after each of two runs.
+
+    The client has a session of its own and sends only SQL. It runs the published scripts once.
+    """
+    warehouse, client = Warehouse.temporary(spark, bucketed=True), _other_session(spark)
+    summary = " UNION ALL ".join(
+        f"""SELECT {literal(title)} AS view_name, {group} AS group_value, count(*) AS row_count,
+            sum(CAST({amount} AS DECIMAL(38, 4))) AS amount FROM {view} GROUP BY {group}"""
+        for view, (title, group, amount) in _VIEWS.items()
+    )
+
+    def report(day: date) -> DataFrame:
+        answer, folder = client.sql(summary), f"{scratch_folder(spark, 'report')}/rows"
+        answer.write.parquet(folder)
+        saved = spark.read.schema(answer.schema).parquet(folder)
+        return saved.select(F.lit(day).alias("run_date"), "*")
+
+    _load_both_feeds(warehouse, data_dir, MID_SEASON)
+    for feed in FEEDS.values():
+        script = warehouse.files.read_text(feed.publish_script(warehouse))
+        for statement in script.split(";\n")[:-1]:
+            client.sql(statement)
+    first = report(MID_SEASON)
+    _load_both_feeds(warehouse, data_dir, SEASON_END)
+    return stack([first, report(SEASON_END)])
+
+
 def exported_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all twelve views as a later session exports them, after two runs of each feed.
 
     `cells` shows a row as text, without generated ids, stand-in dates and floating-point means.
     """
-    warehouse = Warehouse.temporary(spark)
-
-    def load_both_halves(feed: Feed) -> None:
-        for day in (MID_SEASON, SEASON_END):
-            how = {"run": True, "stop_after": _last_fact_step(feed)}
-            _load_half(warehouse, data_dir, feed, day, **how).raise_on_failure()
-
-    side_by_side(spark, (partial(load_both_halves, feed) for feed in FEEDS.values()))
-    later = spark.newSession()
-    later.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    warehouse = Warehouse.temporary(spark, bucketed=True)
+    for day in (MID_SEASON, SEASON_END):
+        _load_both_feeds(warehouse, data_dir, day)
+    later = _other_session(spark)
     open_views(Warehouse(later, warehouse.root))
     outbox = scratch_folder(spark, "views")
 
@@ -151,16 +192,16 @@ def exported_views(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         line = F.array_join(F.array(*cells), "|", "").alias("cells")
         exported = spark.read.schema(rows.schema).parquet(folder)
-        return exported.select(F.lit(_VIEW_TITLES[view]).alias("view_name"), line)
+        return exported.select(F.lit(_VIEWS[view][0]).alias("view_name"), line)
 
-    return stack(side_by_side(spark, (partial(export, view) for view in _VIEW_TITLES)))
+    return stack(side_by_side(spark, (partial(export, view) for view in _VIEWS)))
 
 
 def _load_with_restart(
     spark: SparkSession, data_dir: str, feed: Feed, stop_after: str, *columns: str
 ) -> DataFrame:
     """All fact versions after one run for each half of the season, the second in two sittings."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, bucketed=True)
     versioned = list(zip((table.export for table in feed.typed_tables), feed.facts))
 
     def load(loads: str, day: date, last_step: str) -> None:
@@ -200,9 +241,31 @@ def master_load_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_with_restart(spark, data_dir, MASTER_FEED, "contract_fact", "applicant_code")
 
 
+def _nightly_changes(
+    spark: SparkSession, data_dir: str, feed: Feed, delivered: Iterable[Export]
+) -> DataFrame:
+    warehouse, options = Warehouse.temporary(spark, bucketed=True), LoadOptions(change_log=True)
+    how = {"run": True, "staging": StagingMode.REPLACE, "stop_after": "change_log"}
+    for day, loads in LAST_NIGHTS.items():
+        exports = read_exports(spark, data_dir, delivered, loads)
+        report = load_warehouse(warehouse, feed, day, exports=exports, options=options, **how)
+        report.raise_on_failure()
+    return change_log(warehouse, feed.name).read()
+
+
+def bachelor_nightly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applicants, programs and facts that each of the season's last two nights changes."""
+    return _nightly_changes(spark, data_dir, BACHELOR_FEED, [t.export for t in RECORD_TABLES])
+
+
+def master_nightly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members and facts that each of the last two nights changes, admitted orphans included."""
+    return _nightly_changes(spark, data_dir, MASTER_FEED, EXPORTS_BY_FEED[MASTER])
+
+
 def night_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every table after one night has taken both feeds from drop folders to marts."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, bucketed=True)
     store_outline(warehouse, read_outline(spark, data_dir))
     folders = dict.fromkeys(FEEDS, drop_archive(data_dir))
     for results in run_night(warehouse, folders, SEASON_END, retry_delay=0).values():
@@ -215,15 +278,14 @@ def night_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that two nights, a week apart, export from the master drop folders."""
-    warehouse, outbox = Warehouse.temporary(spark), scratch_folder(spark, "outbox")
+    warehouse, outbox = Warehouse.temporary(spark, bucketed=True), scratch_folder(spark, "outbox")
     store_outline(warehouse, read_outline(spark, data_dir))
     folders, options = {MASTER: drop_archive(data_dir)}, LoadOptions(outbox=outbox)
 
     def night(day: date) -> DataFrame:
         how = {"retry_delay": 0, "options": options, "replay": day < SEASON_END}
         raise_first_error(run_night(warehouse, folders, day, **how)[MASTER])
-        path = export_path(outbox, day)
-        delivered = path if FileSystem(spark, path).exists(path) else scratch_folder(spark, "none")
+        delivered = latest_export(spark, outbox, day) or scratch_folder(spark, "none")
         return read_report_export(spark, delivered).select(F.lit(day).alias("report_date"), "*")
 
     return stack([night(WEEK_BEFORE_END), night(SEASON_END)])
@@ -244,6 +306,7 @@ def dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows offered, rejected, inserted and ignored as each load of each export is staged."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, bucketed=True)
     exports = read_exports(spark, data_dir, EXPORTS)
-    return staging_counts(warehouse, exports, stage_all(warehouse, exports))
+    days = distinct_days(stack(rows.select("load_date") for rows in exports.values()), "load_date")
+    return staging_counts(spark, stage_all(warehouse, exports, counted=days))

@@ -4,6 +4,7 @@ from matricula.queries import bachelor_sql, master_sql
 from matricula.queries.common_sql import (
     NATURAL_KEYS,
     after,
+    cells,
     complete,
     first_by,
     through,
@@ -163,3 +164,88 @@ STAGING_LOG = union_all(
     ) GROUP BY load_date"""
     for export, key in NATURAL_KEYS.items()
 )
+
+_NIGHTS = ("2025-08-01", "2025-08-04", _SEASON_END)
+_NIGHT_OF_LOAD = f"(load_date > DATE '{_NIGHTS[0]}')::INT + (load_date > DATE '{_NIGHTS[1]}')::INT"
+
+
+def _typed_by(night: int, export: str) -> str:
+    """A typed table after the runs through a night, each of which typed its own rows."""
+    runs = union_all(
+        _typed(export, lambda table, _, run=run: f"(FROM {table} WHERE {_NIGHT_OF_LOAD} = {run})")
+        for run in range(night + 1)
+    )
+    return f"FROM ({runs}) {first_by(', '.join(_TYPED_KEYS[export]), 'load_date DESC')}"
+
+
+def _offered(table: str, rows: str, key: str, shown: str, compared: str | None = None) -> str:
+    """What a full rebuild offers a table: each key, its cells, and the state that is compared."""
+
+    def listed(columns: str) -> str:
+        return f"[{', '.join(f'{column}::VARCHAR' for column in columns.split())}]"
+
+    return f"""SELECT '{table}' AS table_name, {listed(key)} AS key, {cells(shown)} AS cells,
+        {listed(compared or shown)} AS state, {shown.split()[0]}::VARCHAR AS owner FROM {rows}"""
+
+
+def _offered_fact(table: str, rows: str, key: str, subject: str, tracked: list[str]) -> str:
+    return _offered(table, rows, key, " ".join([subject, *sorted(tracked)]), " ".join(tracked))
+
+
+def _change_log(offers_by, admitted: str = "true") -> str:
+    nights = union_all(
+        f"SELECT *, DATE '{day}' AS load_date FROM ({offers_by(night)})"
+        for night, day in enumerate(_NIGHTS)
+    )
+    return f"""
+    WITH nights AS MATERIALIZED ({nights})
+    SELECT load_date AS night, table_name, key[1] AS row_key,
+           CASE WHEN lag(cells) OVER kept IS NULL THEN 'insert'
+                WHEN table_name LIKE 'dim%' THEN 'update' ELSE 'version' END AS action,
+           lag(cells) OVER kept AS old_cells, cells AS new_cells
+    FROM ({versions(f"FROM nights AS o WHERE {admitted}", "table_name, key", ["state"])})
+    WINDOW kept AS (PARTITION BY table_name, key ORDER BY load_date)
+    QUALIFY load_date > DATE '{_NIGHTS[0]}'"""
+
+
+def _bachelor_night(night: int) -> str:
+    tables = (_typed_by(night, f"bak_{name}") for name in ("applications", "scores", "contracts"))
+    facts = [
+        ("fact_applications", "app_id", ["sspvo_status", "priority"]),
+        ("fact_scores", "nomer", bachelor_sql.TRACKED_RANKS),
+        ("fact_contracts", "dogovor", ["payment_status", "total"]),
+    ]
+    offers = [
+        _offered("dim_applicants", "applicants", "code_applicant", "full_name city uniq_code"),
+        _offered("dim_programs", "programs", "program specialization city", "specialization city"),
+        *(_offered_fact(t, t, key, "code_applicant program", tracked) for t, key, tracked in facts),
+    ]
+    return bachelor_sql.with_layers(*tables) + union_all(offers)
+
+
+def _master_night(night: int) -> str:
+    contracts = "contracts WHERE specialization IS NOT NULL"
+    facts = [
+        ("fact_contracts", contracts, "code", master_sql.CONTRACT_TRACKED),
+        ("fact_schedules", "schedules", "schedule_code", master_sql.SCHEDULE_TRACKED),
+        ("fact_payments", "payments", "payment_id", ["payment_amount"]),
+    ]
+    offers = [
+        _offered("dim_applicants", "applicants", "applicant_code", "full_name email"),
+        _offered("dim_programs", "programs", "program_name", "specialization faculty"),
+        _offered("dim_criteria", "dim_criteria", "program_name criteria_id", "criteria_id"),
+        _offered("dim_plans", "plans", "program_name", "budget_seats contract_seats"),
+        *(_offered_fact(*fact, "applicant_code", tracked) for *fact, tracked in facts),
+    ]
+    return master_sql.with_dimensions(lambda name: _typed_by(night, name)) + union_all(offers)
+
+
+BACHELOR_NIGHTLY_CHANGES = _change_log(_bachelor_night)
+
+MASTER_NIGHTLY_CHANGES = _change_log(
+    _master_night,
+    """table_name LIKE 'dim%' OR EXISTS (
+        FROM nights AS a
+        WHERE a.table_name = 'dim_applicants' AND a.key[1] = o.owner AND a.load_date <= o.load_date
+    )""",
+)

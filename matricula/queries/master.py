@@ -140,7 +140,8 @@ def typed_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_contract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed contracts after every load has been upserted, the newest into the stored table."""
-    warehouse, raw = Warehouse.temporary(spark), typed.CONTRACTS.export.read(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, bucketed=True)
+    raw = typed.CONTRACTS.export.read(spark, data_dir)
     newest = raw.agg(F.max("load_date")).first()[0]
     typed.CONTRACTS.upsert_loads(warehouse, raw.where(F.col("load_date") < newest))
     return typed.CONTRACTS.upsert_loads(warehouse, raw.where(F.col("load_date") == newest)).select(

@@ -95,10 +95,7 @@ _PAYMENT_OFFERS = f"""
            payment_amount, payment_name, has_security_payment, load_date
     FROM ({typed("mag_payments", batch="load_date")}) SEMI JOIN applicants USING (applicant_code)"""
 
-LAYERS = f"""
-WITH contracts AS ({typed("mag_contracts")}), schedules AS ({typed("mag_schedules")}),
-payments AS ({typed("mag_payments")}), criteria AS ({typed("mag_criteria")}),
-plan AS ({typed("mag_plan")}), contract_loads AS ({typed("mag_contracts", batch="load_date")}),
+_DIMENSIONS = f"""
 applicants AS (
     SELECT applicant_code, applicant_name AS full_name, email FROM contracts
     WHERE applicant_code IS NOT NULL {first_by("applicant_code", "code DESC")}
@@ -120,7 +117,17 @@ programs AS (
         {first_by(short_name("c.specialization"), "code")}
     ) FULL JOIN (SELECT program_name FROM dim_criteria UNION SELECT program_name FROM plans)
     USING (program_name)
-),
+)"""
+
+
+def with_dimensions(typed_table) -> str:
+    """A WITH clause from the typed rows that `typed_table` gives each export to the dimensions."""
+    entities = ("contracts", "schedules", "payments", "criteria", "plan")
+    return f"WITH {''.join(f'{e} AS ({typed_table(f"mag_{e}")}), ' for e in entities)}{_DIMENSIONS}"
+
+
+LAYERS = f"""{with_dimensions(typed)},
+contract_loads AS ({typed("mag_contracts", batch="load_date")}),
 contract_versions AS ({versions(_CONTRACT_OFFERS, "ods_contract_code", CONTRACT_TRACKED)}),
 schedule_versions AS ({versions(_SCHEDULE_OFFERS, "schedule_code", SCHEDULE_TRACKED)}),
 payment_versions AS ({versions(_PAYMENT_OFFERS, "payment_id", ["payment_amount"])}),

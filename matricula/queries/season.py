@@ -15,6 +15,13 @@ ALL_LOADS = "true"
 FIRST_HALF = f"load_date <= DATE '{MID_SEASON}'"
 SECOND_HALF = f"load_date > DATE '{MID_SEASON}'"
 
+# A run over most of the season and the two small nights after it, with the loads that each takes.
+LAST_NIGHTS = {
+    date(2025, 8, 1): "load_date <= DATE '2025-08-01'",
+    date(2025, 8, 4): "load_date BETWEEN DATE '2025-08-02' AND DATE '2025-08-04'",
+    SEASON_END: "load_date > DATE '2025-08-04'",
+}
+
 
 def loaded_by(day: date) -> str:
     return f"load_date <= DATE '{day}'"

@@ -1,218 +1,208 @@
-"""Stored tables as folders of Parquet.
+"""Stored tables: ordinary Parquet, partitioned by the number of the write that added the rows.
 
-Spark cannot overwrite Parquet that it is reading, and a failed overwrite loses the table. So every
-write goes to a new numbered folder, and counts once its schema file has been put beside the data::
+    ods_contracts/rows/write_no=2/...    the rows of one write, which never change
+    ods_contracts/log/000000002.json     which writes count; added once the rows are complete
 
-    fact_contracts/000001.replace/               the whole table
-    fact_contracts/000002.upsert.contract_id/    rows that supersede those with the same key
-    stg_contracts/000007.append/                 rows to add
-
-A write that fails leaves the table as it was, and readers keep the state they started with. There
-must be one writer per table at a time. Nothing is deleted here; see `Table.superseded`.
+The newest write of a key wins, so plain SQL can read a table too, and a failed write leaves it as
+it was. There must be one writer per table at a time. Nothing is deleted; see `Table.superseded`.
 """
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from itertools import groupby
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matricula.filesystem import FileSystem
+from matricula.operators.bloom import with_key_among
 from matricula.operators.dedup import stack
-from matricula.operators.merge import replace_by_key
 from matricula.scratch import scratch_folder
+from matricula.sources.buckets import KEY_HASH, WRITE_NO, BucketedFiles, default_buckets
 
-_SCHEMA_FILE = "_schema.json"
-_NOTE_FILE = "_note.txt"
-_REMOVED = "_removed"
-# Readers apply upserts with a join. They are folded into the table when there are many, or when
-# they are too large to broadcast and a good share of the table.
-_MOST_UPSERTS = 8
-_SMALL_UPSERT_BYTES = 32 * 2**20
-_LARGEST_UPSERT_SHARE = 0.1
-# Appends cost readers only a listing each, so far more of them can wait.
-_MOST_APPENDS = 200
+_CLEARED = "_cleared"
 
 
-class _Part(NamedTuple):
-    """The folder of one write."""
+@dataclass(frozen=True)
+class State:
+    """An entry of a table's log."""
 
-    path: str
-    number: int
-    mode: str
-    key: list[str]
+    entry: int = 0
+    schema: str = ""
+    writes: Sequence[int] = ()
+    # The writes that supersede earlier rows with the same `key`, which is a list of SQL terms.
+    upserts: Sequence[int] = ()
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
+    # What the job that loads the table must remember, such as how far it has read its sources.
+    progress: Mapping[str, int] = field(default_factory=dict)
 
-    @classmethod
-    def at(cls, path: str) -> "_Part":
-        number, mode, *key = path.rsplit("/", 1)[1].split(".")
-        return cls(path, int(number), mode, key)
+    @property
+    def last_write(self) -> int:
+        return max(self.writes, default=0)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
 
 
 class Table:
-    """One stored table. Get it from `Warehouse.table`."""
+    """One stored table. Get it from `Warehouse.table`.
 
-    def __init__(self, spark: SparkSession, files: FileSystem, path: str, base: "Table | None"):
-        self._spark = spark
-        self._files = files
-        self._base = base
-        self.path = path
+    Every write takes `progress`, and the first also the table's `partition_by` and `bucket_by`.
+    """
+
+    def __init__(self, warehouse: "Warehouse", name: str, base: "Table | None"):
+        self.name, self.path = name, f"{warehouse.root}/{name}"
+        self._warehouse, self._files, self._base = warehouse, warehouse.files, base
+
+    def state(self) -> State:
+        if newest := self._files.last(f"{self.path}/log/*.json"):
+            return State(**json.loads(self._files.read_text(newest)))
+        return replace(self._base.state(), buckets=0) if self._base else State()
 
     def exists(self) -> bool:
-        return bool(self._parts())
+        return bool(self.state().writes)
+
+    def read(self, keys: DataFrame | None = None, writes: Sequence[int] = ()) -> DataFrame:
+        """The table as it stands, or only the rows of some `keys`, or what some `writes` amount to.
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes don't affect the returned DataFrame."""
-        rows = self.read_if_exists()
-        if rows is None:
+        Later writes don't affect the returned DataFrame. The rows of other keys are not shuffled.
+        """
+        if (rows := self.read_if_exists(keys, writes)) is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return rows
 
-    def read_if_exists(self) -> DataFrame | None:
-        parts = self._parts()
-        if not parts:
-            return None
-        paths = {mode: [p.path for p in alike] for mode, alike in groupby(parts, lambda p: p.mode)}
-        upserts = [self._scan([path]) for path in paths.pop("upsert", [])]
-        rows = stack(map(self._scan, paths.values()))
-        if not upserts:
-            return rows
-        key = parts[-1].key
-        changes = reduce(lambda older, newer: replace_by_key(older, newer, key), upserts)
-        return _without_removed(replace_by_key(rows, changes, key))
-
-    def last_write(self) -> str | None:
-        """A name for the table's present state."""
-        return next((part.path for part in reversed(self._parts())), None)
-
-    def written_after(self, write: str | None) -> DataFrame | None:
-        """The rows written since that `last_write`, or None if the table has been replaced."""
-        paths = [part.path for part in self._parts()]
-        if write not in paths:
+    def read_if_exists(
+        self, keys: DataFrame | None = None, writes: Sequence[int] = ()
+    ) -> DataFrame | None:
+        state = self.state()
+        if not (writes := list(writes or state.writes)):
             return None
-        later = (self._scan([path]) for path in paths[paths.index(write) + 1 :])
-        return _without_removed(stack([self._scan([write]).limit(0), *later]))
-
-    def leave_note(self, text: str) -> None:
-        """Attach a text to the write just made. It holds until the next one."""
-        self._files.write_text(f"{self.last_write()}/{_NOTE_FILE}", text)
-
-    def note(self) -> str | None:
-        path = f"{self.last_write() or self.path}/{_NOTE_FILE}"
-        return self._files.read_text(path) if self._files.exists(path) else None
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        rows = self._scan(state, writes, keys)
+        if upserts := ", ".join(str(n) for n in writes[1:] if n in state.upserts):
+            newest = f"max(if({WRITE_NO} IN ({upserts}), {WRITE_NO}, 0))"
+            stands = f"{WRITE_NO} >= {newest} OVER (PARTITION BY {', '.join(state.key)})"
+            rows = rows.selectExpr("*", f"{stands} AS _stands").where("_stands")
+        rows = rows.where(f"{_CLEARED} IS NULL").drop(_CLEARED, WRITE_NO, KEY_HASH, "_stands")
+        return rows if rows.columns == state.columns.names else rows.select(*state.columns.names)
+
+    def replace(self, rows: DataFrame, **how) -> DataFrame:
         """Make `rows` the table's content, and return them as stored."""
-        return self._write(rows, "replace", partition_by)
+        return self._write(rows, replace(self.state(), writes=(), upserts=(), progress={}), **how)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` without touching a stored file, and return the added rows as stored."""
-        parts = self._parts()
-        if len(parts) >= _MOST_APPENDS or any(part.mode == "upsert" for part in parts):
-            self.replace(self.read())
-        return self._write(rows, "append")
+    def append(self, rows: DataFrame, **how) -> DataFrame:
+        """Add `rows` without touching a stored file, and return them as stored."""
+        return self._write(rows, self.state(), **how)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        *,
-        clearing: DataFrame | None = None,
-        partition_by: Sequence[str] = (),
+        self, rows: DataFrame, key: Sequence[str], clearing: DataFrame | None = None, **how
     ) -> DataFrame:
-        """Put `rows` in the place of all stored rows with the same key, and return them as stored.
-
-        Only `rows` are written. Keys in `clearing` lose their stored rows too, even if `rows` has
-        nothing for them.
-        """
-        parts = self._parts()
-        if not parts:
-            return self.replace(rows, partition_by)
-        if parts[-1].key not in ([], list(key)):
-            self.replace(self.read(), partition_by)
+        """Put `rows` in the place of the stored rows of their keys and of those in `clearing`."""
+        state = self.state()
+        if state.upserts and list(key) != list(state.key):
+            raise ValueError(f"{self.name} is keyed by {', '.join(state.key)}")
         if clearing is not None:
-            markers = clearing.select(*key, F.lit(True).alias(_REMOVED))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        written = self._write(rows, ".".join(["upsert", *key]), partition_by)
-        if self._due_for_folding():
-            self.replace(self.read(), partition_by)
-        return _without_removed(written)
+            rows = stack([rows, clearing.select(*key, F.lit(True).alias(_CLEARED))])
+        return self._write(rows, replace(state, key=key), supersedes=True, **how)
+
+    def note(self, progress: Mapping[str, int]) -> None:
+        """Record progress that brought no rows."""
+        self._log(self.state(), progress)
 
     def superseded(self) -> list[str]:
         """Folders from before the last replacement. Retention may remove them once reads end."""
-        parts = self._parts()
-        return [p.path for p in self._folders() if parts and p.number < parts[0].number]
-
-    def _folders(self) -> list[_Part]:
-        return [_Part.at(path) for path in self._files.glob(f"{self.path}/[0-9]*.*")]
-
-    def _parts(self) -> list[_Part]:
-        """The finished writes since the last replacement, oldest first."""
-        markers = self._files.glob(f"{self.path}/[0-9]*.*/{_SCHEMA_FILE}")
-        parts = [] if self._base is None else self._base._parts()
-        parts += sorted((_Part.at(m.rsplit("/", 1)[0]) for m in markers), key=lambda p: p.number)
-        replaced = [i for i, part in enumerate(parts) if part.mode == "replace"]
-        return parts[max(replaced, default=0) :]
-
-    def _due_for_folding(self) -> bool:
-        parts = self._parts()
-        upserts = [self._files.size(part.path) for part in parts if part.mode == "upsert"]
-        if len(upserts) >= _MOST_UPSERTS:
-            return True
-        if sum(upserts) <= _SMALL_UPSERT_BYTES:
-            return False
-        return sum(upserts) > _LARGEST_UPSERT_SHARE * sum(self._files.size(p.path) for p in parts)
-
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        number = max((part.number for part in self._folders()), default=0) + 1
-        path = f"{self.path}/{number:06d}.{kind}"
-        rows.write.parquet(path, partitionBy=list(partition_by))
-        self._files.write_text(f"{path}/{_SCHEMA_FILE}", rows.schema.json())
-        return self._scan([path])
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        stored = self._files.read_text(f"{paths[-1]}/{_SCHEMA_FILE}")
-        schema = StructType.fromJson(json.loads(stored))
-        rows = self._spark.read.schema(schema).parquet(*paths)
-        # Spark moves partition columns to the end.
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
-
-
-def _without_removed(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnull(_REMOVED)).drop(_REMOVED) if _REMOVED in rows.columns else rows
+        first = min(self.state().writes, default=0)
+        return [path for n in range(1, first) if self._files.exists(path := self._folder(n))]
+
+    def _write(
+        self,
+        rows: DataFrame,
+        state: State,
+        supersedes: bool = False,
+        progress: Mapping[str, int] | None = None,
+        **layout: Sequence[str],
+    ) -> DataFrame:
+        state = replace(state, schema=rows.drop(_CLEARED).schema.toNullable().json())
+        if not state.writes:
+            state = replace(state, **layout)
+            state = replace(state, buckets=self._warehouse.buckets if state.bucket_by else 0)
+        number = state.entry + 1
+        # A failed write keeps its number, so that its files can never pass for another's.
+        while not self._files.claim(self._folder(number)):
+            number += 1
+        if state.buckets:
+            marked = rows if _CLEARED in rows.columns else rows.withColumn(_CLEARED, F.lit(None))
+            self._bucketed(state).write(marked, number, state.last_write)
+        else:
+            rows.write.parquet(self._folder(number), "append", list(state.partition_by))
+        upserts = [*state.upserts, number] if supersedes else state.upserts
+        state = replace(state, entry=number - 1, writes=[*state.writes, number], upserts=upserts)
+        self._log(state, progress or {})
+        return self.read(writes=[number])
+
+    def _log(self, state: State, progress: Mapping[str, int]) -> None:
+        state = replace(state, entry=state.entry + 1, progress={**state.progress, **progress})
+        self._files.write_text(f"{self.path}/log/{state.entry:09d}.json", json.dumps(asdict(state)))
+
+    def _scan(self, state: State, writes: list[int], keys: DataFrame | None) -> DataFrame:
+        base = self._base.state() if self._base else State()
+        own = [n for n in writes if not self._base or self._files.exists(self._folder(n))]
+        if inherited := [n for n in writes if n not in own]:
+            rows = self._base._scan(base, inherited, keys)
+            return stack([rows, self._scan(state, own, keys)]) if own else rows
+        if state.buckets and (keys is None or keys.columns == list(state.bucket_by)):
+            return self._bucketed(state).scan(writes, keys)
+        reader = self._warehouse.spark.read.schema(_file_schema(state))
+        rows = reader.option("basePath", f"{self.path}/rows").parquet(*map(self._folder, writes))
+        return rows if keys is None else with_key_among(rows, keys, keys.columns)
+
+    def _bucketed(self, state: State) -> BucketedFiles:
+        layout = (list(state.bucket_by), state.buckets, list(state.partition_by))
+        folder = self._files.qualified(f"{self.path}/rows")
+        files = BucketedFiles(self._warehouse.spark, folder, _file_schema(state), *layout)
+        return self._warehouse.declared.setdefault(repr((folder, state.schema, layout)), files)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/rows/{WRITE_NO}={number}"
+
+
+def _file_schema(state: State) -> StructType:
+    return state.columns.add(_CLEARED, "boolean").add(WRITE_NO, "integer")
 
 
 class Warehouse:
-    """A folder of stored tables, on any file system that all executors share."""
+    """A folder of stored tables, on any file system that all executors share.
+
+    Keyed tables that are created or replaced through it get `buckets` buckets, or none for 0.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, base: "Warehouse | None" = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._files = FileSystem(spark, root)
-        self._base = base
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, base=None):
+        self.spark, self.root, self.files = spark, root.rstrip("/"), FileSystem(spark, root)
+        self.buckets = default_buckets(spark) if buckets is None else buckets
+        self.base: Warehouse | None = base
+        self.declared: dict[str, BucketedFiles] = {}
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder. It lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def temporary(cls, spark: SparkSession, bucketed: bool = False) -> "Warehouse":
+        """An empty warehouse that ends with the application. Buckets pay only if loads follow."""
+        return cls(spark, scratch_folder(spark, "warehouse"), None if bucketed else 0)
 
     def sandbox(self) -> "Warehouse":
         """A temporary warehouse that starts with this one's tables and keeps changes to itself."""
-        return Warehouse(self.spark, scratch_folder(self.spark, "sandbox"), base=self)
+        return Warehouse(self.spark, scratch_folder(self.spark, "sandbox"), 0, base=self)
 
     def table(self, name: str) -> Table:
         """The table of a name like ``bak/dim_programs``, whether or not it has been written."""
-        base = None if self._base is None else self._base.table(name)
-        return Table(self.spark, self._files, f"{self.root}/{name}", base)
+        return Table(self, name, self.base and self.base.table(name))
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
     def publish(self, views: Mapping[str, DataFrame]) -> None:
         """Make views available to ``spark.sql`` in this session. A sandbox publishes nothing."""
-        if self._base is None:
-            for name, rows in views.items():
-                rows.createOrReplaceTempView(name)
+        for name, rows in ({} if self.base else views).items():
+            rows.createOrReplaceTempView(name)

@@ -1,5 +1,6 @@
 """Keeping tables current from streams of exports, whatever their order and batching.
 
-State lives in the stored tables, so no watermark is needed and no row is too late. Each job takes
-what has arrived since its last run and then ends. A batch that is delivered again changes nothing.
+Spark's state store keeps the winning row of each key, with no watermark, so no row is too late. A
+batch writes only its own keys, and reads only their partitions. Each job takes what has arrived
+since its last run and then ends. A batch that is delivered again changes nothing.
 """

@@ -1,24 +1,19 @@
 """Master contracts from a stream: their version history, and live counts per program."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matricula.operators.dedup import keep_first, keep_last, stack
-from matricula.operators.joins import with_key_in
+from matricula.operators.dedup import stack
 from matricula.plans.master import facts, typed
 from matricula.plans.master.measures import CONTRACT_FLAGS, flagged
 from matricula.plans.staging import conform
-from matricula.scratch import materialize
 from matricula.sources.warehouse import Warehouse
-from matricula.streaming.runner import drain, merge_batch
+from matricula.streaming.runner import drain_winners
 
 HISTORY_TABLE = "live/contract_history"
 COUNTS_TABLE = "live/program_counts"
 _LOADS_TABLE = "live/contract_loads"
 _LATEST_TABLE = "live/contract_flags"
-_TALLIES_TABLE = "live/program_tallies"
 
 _ARRIVAL = ("load_date", "row_id")
 
@@ -31,55 +26,45 @@ def maintain_history(warehouse: Warehouse, raw_contracts: DataFrame) -> None:
     """
     fact = facts.CONTRACTS
     needed = [typed.CONTRACTS.source(c) for c in ("code", "specialization", *fact.attributes)]
-    first_of_load = partial(keep_first, key=("contract_code", "load_date"), order=_ARRIVAL)
-
-    def process(batch: DataFrame) -> None:
-        code = F.expr(typed.CONTRACTS.expression("code"))
-        rows = batch.select(code.alias(fact.key), *_ARRIVAL, *needed).dropna(subset=fact.key)
-        loads = warehouse.table(_LOADS_TABLE)
-        merge_batch(loads, rows, [fact.key], first_of_load)
-
-        touched = rows.select(fact.key).distinct()
-        said = conform(with_key_in(loads.read(), touched, [fact.key]), typed.CONTRACTS.export)
+    code, key = F.expr(typed.CONTRACTS.expression("code")), [fact.key]
+    rows = raw_contracts.select(code.alias(fact.key), *_ARRIVAL, *needed).dropna(subset=key)
+    per_load = [*key, "contract_code", "load_date"]
+    loads, history = warehouse.table(_LOADS_TABLE), warehouse.table(HISTORY_TABLE)
+
+    def process(firsts: DataFrame) -> None:
+        loads.upsert(firsts, per_load, bucket_by=key)
+        touched = firsts.select(*key).distinct()
+        said = conform(loads.read(touched), typed.CONTRACTS.export)
         versions = fact.history(facts.contract_offers(typed.CONTRACTS.per_load(said)))
-        history = warehouse.table(HISTORY_TABLE)
-        history.upsert(versions.drop(fact.id_column), [fact.key], clearing=touched)
+        history.upsert(versions.drop(fact.id_column), key, clearing=touched, bucket_by=key)
 
-    drain(warehouse, "contract_history", raw_contracts, process)
+    drain_winners(warehouse, "contract_history", rows, process, per_load, _ARRIVAL)
 
 
 def maintain_program_counts(warehouse: Warehouse, raw_contracts: DataFrame) -> None:
     """Keep `COUNTS_TABLE` at the contract counts per program, each contract by its last row.
 
-    A batch withdraws what its contracts counted for and adds what they count for now. The tallies
+    A batch withdraws what its contracts counted for and adds what they count for now. The counts
     are written before the contracts' rows, and name the write of those that they started from. So
     a batch that is replayed between the two writes is recognised, and after both it nets to zero.
     """
-    last_row = partial(keep_last, key=["code"], order=_ARRIVAL)
     measures = ("contracts", *CONTRACT_FLAGS)
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         flags = (f"{sign} * {flag} AS {flag}" for flag in CONTRACT_FLAGS)
         return rows.selectExpr("match_key", f"{sign} AS contracts", *flags)
 
-    def process(batch: DataFrame) -> None:
-        latest, tallies = warehouse.table(_LATEST_TABLE), warehouse.table(_TALLIES_TABLE)
-        stored, counted = latest.read_if_exists(), tallies.read_if_exists()
-        offered = last_row(batch)
-        rivals = [] if stored is None else [with_key_in(stored, offered, ["code"])]
-        touched = materialize(stack([offered, *rivals], "is_stored"), "touched")
-        winners = last_row(touched).drop("is_stored")
-
-        started_from = F.lit(latest.last_write() or "")
-        if counted is None or counted.where(F.col("started_from") == started_from).isEmpty():
-            changes = [signed(winners, 1), signed(touched.where("is_stored = 1"), -1)]
-            sums = stack(changes if counted is None else [counted, *changes]).groupBy("match_key")
-            sums = sums.agg(*(F.sum(measure).alias(measure) for measure in measures))
-            counted = tallies.replace(
-                sums.where("contracts > 0").withColumn("started_from", started_from)
-            )
-        latest.upsert(winners, ["code"])
-        warehouse.table(COUNTS_TABLE).replace(counted.drop("started_from"))
+    def process(winners: DataFrame) -> None:
+        latest, counts = warehouse.table(_LATEST_TABLE), warehouse.table(COUNTS_TABLE)
+        started_from = {latest.name: latest.state().last_write}
+        if counts.state().progress != started_from:
+            parts = [signed(winners, 1)]
+            if latest.exists():
+                parts += [signed(latest.read(winners.select("code")), -1), counts.read()]
+            sums = stack(parts).groupBy("match_key").agg(*(F.sum(m).alias(m) for m in measures))
+            counts.replace(sums.where("contracts > 0"), progress=started_from)
+        latest.upsert(winners, ["code"], bucket_by=["code"])
 
     contracts = typed.CONTRACTS.clean(raw_contracts).where("code IS NOT NULL")
-    drain(warehouse, "program_counts", flagged(contracts, "code", *_ARRIVAL), process)
+    rows = flagged(contracts, "code", *_ARRIVAL)
+    drain_winners(warehouse, "program_counts", rows, process, ["code"], _ARRIVAL, last=True)

@@ -4,33 +4,38 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from matricula.operators.dedup import keep_first, keep_last, stack
-from matricula.operators.joins import lookup, with_key_in
+from matricula.operators.dedup import stack
+from matricula.operators.joins import lookup
+from matricula.operators.merge import replace_by_key
 from matricula.plans.master import typed
 from matricula.session import side_by_side
 from matricula.sources.warehouse import Warehouse
-from matricula.streaming.runner import drain, merge_batch
+from matricula.streaming.runner import drain_winners
 
 PAYMENTS_TABLE = "live/payments"
 MATCHING_TABLE = "live/payment_matching"
 _APPLICANTS_TABLE = "live/known_applicants"
+# The payments that have had to wait: the only ones that a contract can still release sooner.
+_DELAYED_TABLE = "live/delayed_payments"
 
+_KEY = ["payment_id"]
 _ARRIVAL = ("load_date", "row_id")
 _HELD = ("payment_id", "applicant_code", "payment_amount", *_ARRIVAL)
 
 
 def maintain_payments(warehouse: Warehouse, raw_payments: DataFrame) -> None:
     """Keep `PAYMENTS_TABLE` at the last typed row of each payment, so that corrections get in."""
-    last_row = partial(keep_last, key=["payment_id"], order=_ARRIVAL)
 
-    def process(batch: DataFrame) -> None:
-        rows = typed.PAYMENTS.clean(batch).where("payment_id IS NOT NULL")
-        table = warehouse.table(PAYMENTS_TABLE)
-        merge = partial(merge_batch, table, rows, ["payment_id"], last_row)
-        reject = partial(typed.PAYMENTS.quarantine_keyless, warehouse, batch)
-        side_by_side(warehouse.spark, [merge, reject])
+    def process(winners: DataFrame) -> None:
+        rows = typed.PAYMENTS.clean(winners).where("payment_id IS NOT NULL")
+        store = partial(warehouse.table(PAYMENTS_TABLE).upsert, rows, _KEY, bucket_by=_KEY)
+        reject = partial(typed.PAYMENTS.quarantine_keyless, warehouse, winners)
+        side_by_side(warehouse.spark, [store, reject])
 
-    drain(warehouse, "payments", raw_payments, process)
+    # A row without a number competes with nobody.
+    number = typed.PAYMENTS.expression("payment_id")
+    key = [number, f"if({number} IS NULL, row_id, NULL)"]
+    drain_winners(warehouse, "payments", raw_payments, process, key, _ARRIVAL, last=True)
 
 
 def match_payments(warehouse: Warehouse, raw_payments: DataFrame, raw_contracts: DataFrame) -> None:
@@ -43,28 +48,31 @@ def match_payments(warehouse: Warehouse, raw_payments: DataFrame, raw_contracts:
     mentions = (
         typed.CONTRACTS.clean(raw_contracts)
         .dropna(subset=["code", "applicant_code"])
-        .selectExpr("applicant_code", "load_date AS known_on")
+        .select("applicant_code", *_ARRIVAL)
     )
-    earliest = partial(keep_first, key=["applicant_code"], order=["known_on"])
-    first_row = partial(keep_first, key=["payment_id"], order=_ARRIVAL)
-
-    def process(batch: DataFrame) -> None:
-        mentioned = earliest(batch.where("known_on IS NOT NULL").select(*mentions.columns))
-        applicants = warehouse.table(_APPLICANTS_TABLE)
-        merge_batch(applicants, mentioned, ["applicant_code"], earliest)
-
-        affected = first_row(batch.where("payment_id IS NOT NULL").select(*_HELD))
-        matching = warehouse.table(MATCHING_TABLE)
-        if matching.exists():
-            held = matching.read()
-            repeated = with_key_in(held, affected, ["payment_id"])
+    applicants, matching, delayed = map(
+        warehouse.table, (_APPLICANTS_TABLE, MATCHING_TABLE, _DELAYED_TABLE)
+    )
+
+    def process(winners: DataFrame) -> None:
+        mentioned = winners.where("payment_id IS NULL").select("applicant_code", "load_date")
+        mentioned = mentioned.withColumnRenamed("load_date", "known_on")
+        applicants.upsert(mentioned, ["applicant_code"], bucket_by=["applicant_code"])
+
+        affected = winners.where("payment_id IS NOT NULL")
+        if delayed.exists():
+            held = matching.read(delayed.read(mentioned.select("applicant_code")).select(*_KEY))
             sooner = lookup(held, mentioned, ["applicant_code"], "inner").where(
                 "released_on IS NULL OR released_on > greatest(load_date, known_on)"
             )
-            affected = first_row(stack([affected, repeated, sooner]).select(*_HELD))
-        matching.upsert(_with_state(affected, applicants.read()), ["payment_id"])
-
-    drain(warehouse, "payment_matching", stack([payments, mentions]), process)
+            affected = replace_by_key(sooner.select(*_HELD), affected, _KEY)
+        known = applicants.read(winners.select("applicant_code"))
+        judged = matching.upsert(_with_state(affected, known), _KEY, bucket_by=_KEY)
+        late = judged.where("state = 'waiting' OR days_waited > 0")
+        delayed.append(late.select("applicant_code", *_KEY))
+
+    key = [*_KEY, "if(payment_id IS NULL, applicant_code, NULL)"]
+    drain_winners(warehouse, "payment_matching", stack([payments, mentions]), process, key, _ARRIVAL)
 
 
 def _with_state(payments: DataFrame, applicants: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
-"""What all streaming jobs share: reading a landing folder, and merging a batch into a table."""
+"""What all streaming jobs share: a landing folder, running winners, and batches to merge."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matricula.operators.dedup import stack
-from matricula.operators.joins import with_key_in
+from matricula.scratch import materialize
 from matricula.sources.drop_folder import ANY_FILE_AGE
 from matricula.sources.warehouse import Table, Warehouse
 
@@ -19,6 +20,26 @@ def read_landing(
     return spark.readStream.schema(schema).options(**batching, **ANY_FILE_AGE).parquet(folder)
 
 
+def drain_winners(
+    warehouse: Warehouse,
+    job: str,
+    stream: DataFrame,
+    process: Callable[[DataFrame], None],
+    key: Sequence[str],
+    order: Sequence[str],
+    last: bool = False,
+) -> None:
+    """`drain` the first or the `last` row so far of each key, given as SQL terms, in a batch.
+
+    Spark keeps those rows in its state store, so a late or repeated row is judged without reading
+    any table. There is no watermark: the state has one row per key, and no row is too late.
+    """
+    winner = (F.max_by if last else F.min_by)(F.struct("*"), F.struct(*order))
+    winners = stream.groupBy(*map(F.expr, key)).agg(winner.alias("row")).select("row.*")
+    # A batch updates the state when it is read, which must happen once and in full.
+    drain(warehouse, job, winners, lambda batch: process(materialize(batch, "winners")))
+
+
 def drain(
     warehouse: Warehouse, job: str, stream: DataFrame, process: Callable[[DataFrame], None]
 ) -> None:
@@ -28,6 +49,7 @@ def drain(
     """
     query = (
         stream.writeStream.foreachBatch(lambda batch, _: process(batch))
+        .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/stream_progress/{job}")
         .trigger(availableNow=True)
         .start()
@@ -40,11 +62,12 @@ def merge_batch(
 ) -> None:
     """Rewrite the keys that a batch touches as `resolve` of their stored and their new rows.
 
+    This is for a table that other jobs load too, so that no stream's state can speak for it.
     `resolve` must pick its winners by their values alone. Then it can thin out the batch before
     the stored rows join it, and neither order nor repeats of batches affect the table.
     """
     offered = resolve(batch)
-    stored = table.read_if_exists()
+    stored = table.read_if_exists(batch.select(*key))
     if stored is not None:
-        offered = resolve(stack([with_key_in(stored, offered, key), offered]))
+        offered = resolve(stack([stored, offered]))
     table.upsert(offered, key)

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -79,6 +80,18 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def unreadable(paths):
+    """Corrupt a test's own files on purpose for a while, so that any job that reads them fails."""
+    saved = {path: path.read_bytes() for path in paths}
+    assert saved
+    for path, content in saved.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in saved.items():
+        path.write_bytes(content)
+
+
 _SHEET_NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 

@@ -6,6 +6,7 @@ import zipfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from matricula.operators.quality import DataQualityError
 from matricula.plans.fetch import check_files, fetch_folder
@@ -129,14 +130,18 @@ def test_a_broken_master_file_stops_only_the_rest_of_its_own_folder(warehouse, t
     assert held_back == {"grafic_2.csv": "grafic_2.csv", "kvitanc.csv": "grafic_2.csv"}
 
 
-def test_a_long_file_is_decoded_whole_in_bounded_chunks(spark, tmp_path):
-    folder = drop(tmp_path, {"dogovor.csv": "dogovor\n" + "\n".join(map(str, range(1, 45_001)))})
+@pytest.mark.parametrize("records", [45_000, 205_000])
+def test_a_long_file_is_decoded_whole_in_bounded_chunks(spark, tmp_path, records):
+    lines = "".join(f"{number}\n" for number in range(1, records + 1))
+    folder = drop(tmp_path, {"dogovor.csv": f"dogovor\n{lines}last\r"})
     chunks = drop_folder.decode(drop_folder.read_drops(spark, folder, "bak"))
     assert chunks.selectExpr("max(size(records))").first()[0] == 1_000
-    assert drop_folder.cells(chunks).where("value = record_no").count() == 45_000
+    others = F.expr("nullif(value, string(record_no))")
+    found = drop_folder.cells(chunks).groupBy(others).count()
+    assert bag(found) == bag([(None, records), ("last\r", 1)])
 
 
-def test_files_beyond_the_size_limit_are_streamed_or_set_aside(warehouse, set_options, tmp_path):
+def test_no_file_is_refused_for_its_size(warehouse, set_options, tmp_path):
     limits = ("spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes")
     set_options(dict.fromkeys(limits, "20000"))
     cells = {f"{n}": f'Я,"{n}"\r\n\nx\ry' for n in range(2500)}
@@ -157,15 +162,35 @@ def test_files_beyond_the_size_limit_are_streamed_or_set_aside(warehouse, set_op
     staged = warehouse.read("bak/stg_contracts").select("dogovor", "total", "row_id")
     assert bag(staged) == bag((p + n, cell, int(n) + 1) for p in "AB" for n, cell in cells.items())
     records = as_dict(report.files, "file_name", "records")
-    assert records == dict(zip(contents, [2500, 2500, None, None, None]))
+    assert records == dict(zip(contents, [2500, 2500, None, 2499, None]))
 
 
 def test_only_the_newest_master_file_is_opened(spark, tmp_path):
     folder = drop(tmp_path, {"dogovor_old.csv": "Код\nOLD\n", "dogovor_new.csv": "Код\nNEW\n"})
     selected = drop_folder.selected_files(drop_folder.read_drops(spark, folder, "mag"), "mag")
     assert "content" not in final_plan(selected)
-    opened = [path for path in drop_folder.decode(selected).inputFiles() if path.endswith(".csv")]
-    assert list(map(os.path.basename, opened)) == ["dogovor_new.csv"]
+    assert bag(drop_folder.decode(selected).select("file_name")) == bag([("dogovor_new.csv",)])
+
+
+@pytest.mark.parametrize(
+    ("pattern", "offices"),
+    [
+        ("*/bak", "north|south|a.b 1%"),
+        ("{north,west}/b?k", "north"),
+        ("[!n]*/bak/", "south|a.b 1%"),
+        ("a.b 1%/bak", "a.b 1%"),
+    ],
+)
+def test_folders_are_listed_by_the_tasks(spark, tmp_path, pattern, offices):
+    for office in ("north", "south", "a.b 1%"):
+        drop(tmp_path / office, {"bak/a.csv": "", "bak/old/b.csv": "xy", "bak/.c": "", "mag/d": "z"})
+    listed = drop_folder.read_drops(spark, f"{tmp_path}/{pattern}", "bak")
+    assert not listed.inputFiles() and "LocalTableScan" not in final_plan(listed)
+    assert bag(listed.selectExpr("folder", "file_name", "length", "bigint(modified_at)")) == bag(
+        (f"file:{tmp_path}/{office}/bak", *file)
+        for office in offices.split("|")
+        for file in [("a.csv", 0, 1_750_000_000), ("old/b.csv", 2, 1_750_000_001)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -180,7 +205,7 @@ def test_staging_modes(spark, warehouse, mode, totals, counts):
     def offer(day, *pairs):
         rows = ({"dogovor": key, "total": total, "load_date": day} for key, total in pairs)
         offered = {BAK_CONTRACTS: export_rows(spark, BAK_CONTRACTS, *rows)}
-        return staging_counts(warehouse, offered, stage_all(warehouse, offered, mode))
+        return staging_counts(spark, stage_all(warehouse, offered, mode, counted=[day]))
 
     offer(DAY1, ("K1", "1"), ("K2", "1"))
     log = offer(DAY2, ("K2", "2"), ("K3", "2"), ("K3", "3"), (None, "4"))
@@ -188,6 +213,18 @@ def test_staging_modes(spark, warehouse, mode, totals, counts):
     assert bag(log) == bag([("bak_contracts", DAY2, *counts)])
 
 
+def test_staging_counts_come_from_the_write(spark, warehouse, monkeypatch):
+    def offer(day, *keys):
+        rows = export_rows(spark, BAK_CONTRACTS, *({"dogovor": k, "load_date": day} for k in keys))
+        return stage_all(warehouse, {BAK_CONTRACTS: rows}, counted=[day])
+
+    monkeypatch.delattr(type(spark.range(0)), "count")
+    assert offer(DAY1) == []
+    assert offer(DAY1, "K1", "K2") == [("bak_contracts", DAY1, 2, 0, 2, 0, 2)]
+    assert offer(DAY2, "K2", None) == [("bak_contracts", DAY2, 2, 1, 0, 1, 2)]
+    assert offer(DAY2) == []
+
+
 @pytest.fixture(scope="module")
 def dropped(sample_season):
     return brute_force.read_files(sample_season)

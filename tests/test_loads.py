@@ -171,21 +171,24 @@ def test_integrity_checks_cover_staging_and_every_key_column(spark, messy_season
     )
 
 
-def test_a_later_load_writes_only_the_keys_that_it_touches(spark, warehouse, load_master):
+def test_a_later_load_writes_only_the_keys_that_it_touches(warehouse, load_master):
     def last_written(table, *columns):
-        return bag(spark.read.parquet(warehouse.table(table).last_write()).select(*columns))
+        return bag(warehouse.table(table).read(writes=[last_write(table)]).select(*columns))
+
+    def last_write(table):
+        return warehouse.table(table).state().last_write
 
     many = [(f"K{n}", f"A{n}", "waiting") for n in range(50)]
     load_master(DAY1, many, [("7", "A1")], run=True).raise_on_failure()
     ids = as_dict(warehouse.read("mag/dim_applicants"), "applicant_code", "applicant_id")
-    idle = {t: warehouse.table(t).last_write() for t in ("mag/ods_payments", "mag/dim_programs")}
+    idle = {t: last_write(t) for t in ("mag/ods_payments", "mag/dim_programs")}
     news = [(" K1", "A1", "paid"), ("K50", "A50", "paid")]
     load_master(DAY2, many + news, run=True).raise_on_failure()
 
     typed = last_written("mag/ods_contracts", "code", "payment_status", "created_on")
     assert typed == bag([("K1", "paid", DAY1), ("K50", "paid", DAY2)])
     assert last_written("mag/dim_applicants", "applicant_code") == bag([("A50",)])
-    assert {table: warehouse.table(table).last_write() for table in idle} == idle
+    assert {table: last_write(table) for table in idle} == idle
     now = as_dict(warehouse.read("mag/dim_applicants"), "applicant_code", "applicant_id")
     assert now.items() > ids.items() and len(set(now.values())) == 51
 

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from matricula.plans.changes import compact
 from matricula.scratch import materialize, shared_folder
 from matricula.sources.database import Database
 from matricula.sources.exports import BAK_CRITERIA
@@ -38,7 +39,7 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_state(ware
     table.replace(before.withColumn("v", F.col("v") + 1))
     assert bag(Warehouse(warehouse.spark, warehouse.root).read("t")) == bag([("a", 2)])
     assert bag(before) == bag([("a", 1)])
-    assert [Path(path).name for path in table.superseded()] == ["000001.replace"]
+    assert [Path(path).name for path in table.superseded()] == ["write_no=1"]
 
 
 def test_an_append_leaves_stored_files_untouched(warehouse, rows):
@@ -64,7 +65,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, rows, write
     assert bag(table.read()) == bag([("a", 1), ("b", 2)])
 
 
-def test_upserts_replace_and_clear_keys_and_are_folded_in_time(warehouse, rows):
+def test_upserts_replace_and_clear_keys_and_can_be_compacted(warehouse, rows):
     table = warehouse.table("t")
     table.upsert(rows(("a", 0), ("a", 0), ("b", 0), ("c", 0), (None, 0)), ["k"])
     table.upsert(rows(("a", 1), (None, 1)), ["k"], clearing=rows(("a", 0), ("b", 0)))
@@ -73,9 +74,11 @@ def test_upserts_replace_and_clear_keys_and_are_folded_in_time(warehouse, rows):
 
     for value in range(2, 10):
         table.upsert(rows(("a", value)), ["k"])
-    assert table.superseded()
     table.append(rows(("a", 10)))
-    assert bag(table.read()) == bag([("a", 9), ("a", 10), ("c", 0), (None, 1)])
+    expected = bag([("a", 9), ("a", 10), ("c", 0), (None, 1)])
+    assert bag(table.read()) == expected
+    compact(table)
+    assert (bag(table.read()), len(table.superseded())) == (expected, 11)
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(warehouse, rows):
@@ -142,3 +145,21 @@ def test_rows_that_a_retried_task_wrote_twice_are_not_published(spark, database,
     monkeypatch.setattr(Database, "append", append_with_one_retry)
     database.publish(spark.range(3), "t")
     assert bag(database.read(spark, "t", split_on="id")) == bag([(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("key", [["name"], ["number"], ["name", "number"]])
+def test_a_table_is_read_in_even_parts_by_any_key(spark, database, key):
+    names = ["7", "7 ", "", " ", "it's", "{7}", "a\\", "Ёж", "🙂", None, *map(str, range(40))]
+    values = [(name, None if n == 3 else n, "unread") for n, name in enumerate(names * 2)]
+    database.publish(frame(spark, "name string, number int, other string", values), "t")
+    for parts in (1, 5):
+        found = database.read_by_key(spark, "t", key, ["number", "name"], parts)
+        assert bag(found) == bag((number, name) for name, number, _ in values)
+        sizes = bag(found.select(F.spark_partition_id()))
+        assert len(sizes) == parts and max(sizes.values()) <= 100 / parts + 4
+
+
+def test_more_parts_than_rows_lose_nothing(spark, database, rows):
+    for values in ([], [("a", 1), (None, 2)]):
+        database.publish(rows(*values), "t")
+        assert bag(database.read_by_key(spark, "t", ["k"], ["k", "v"], parts=4)) == bag(values)

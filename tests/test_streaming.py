@@ -5,6 +5,7 @@ import random
 import time
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,7 +27,7 @@ from matricula.streaming.folder_staging import (
 )
 from matricula.streaming.runner import read_landing
 from tests import brute_force
-from tests.support import DAY1, DAY2, assert_equals_sql, bag, export_rows
+from tests.support import DAY1, DAY2, assert_equals_sql, bag, export_rows, unreadable
 
 SCHEMAS = {
     "mag_contracts": MAG_CONTRACTS.schema,
@@ -206,3 +207,17 @@ def test_counts_survive_a_crash_between_their_two_writes(spark, warehouse, tmp_p
         deliver(("b", DAY2))
     deliver()
     assert bag(warehouse.read(contracts.COUNTS_TABLE)) == bag([("b", 1, 0, 0, 0, 0)])
+
+
+def test_a_batch_is_judged_by_the_state_store_and_reads_no_stored_payment(spark, warehouse, tmp_path):
+    def deliver(day, amount, *numbers):
+        rows = ({"payment_id": n, "payment_amount": amount, "load_date": day} for n in numbers)
+        export_rows(spark, MAG_PAYMENTS, *rows).write.parquet(f"{tmp_path}/in", mode="append")
+        landed = read_landing(spark, f"{tmp_path}/in", MAG_PAYMENTS.schema)
+        payments.maintain_payments(warehouse, landed)
+
+    deliver(DAY2, "20", "1", "2")
+    with unreadable(Path(warehouse.table(payments.PAYMENTS_TABLE).path).rglob("*.parquet")):
+        deliver(DAY1, "10", "02", "3")
+    stored = warehouse.read(payments.PAYMENTS_TABLE).select("payment_id", "payment_amount")
+    assert bag(stored) == bag([(1, 20), (2, 20), (3, 10)])
