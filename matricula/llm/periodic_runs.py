@@ -20,7 +20,8 @@ from matricula.llm.words import text_portions
 
 SHORTEST_RUN = 12
 
-_FOUND = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
+_RUN = "struct<start: long, length: long, period: long>"
+_FOUND = f"n_words long, runs array<{_RUN}>, collapsed string"
 
 
 def with_periodic_runs(docs: DataFrame, min_words: int = SHORTEST_RUN) -> DataFrame:
