@@ -29,7 +29,8 @@ class Contest:
 
     def winners(self, claims: DataFrame) -> DataFrame:
         ranking = [c for c in claims.columns if c not in (*self.key, *self.attributes)]
-        return (keep_first if self.lowest_wins else keep_last)(claims, self.key, ranking or self.key)
+        keep = keep_first if self.lowest_wins else keep_last
+        return keep(claims, self.key, ranking or self.key)
 
     def challenged(self, held: DataFrame, withdrawn: DataFrame, new: DataFrame) -> DataFrame:
         """The best claim to each key, from its `held` winner and the changed claims alone.

@@ -39,12 +39,12 @@ def with_key_not_in(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> Da
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark's planner judges `rows`. For stored rows it is that of their files."""
+    """The size by which Spark's planner judges `rows`. For stored rows, that of their files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will of itself broadcast `rows` to a join, and leave the other side in place."""
+    """Whether Spark will itself broadcast `rows` to a join, and leave the other side in place."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 

@@ -25,7 +25,7 @@ GRAM_FACTS = ("place", "commoner", "before", "after")
 
 @dataclass(frozen=True)
 class GramFilter:
-    """The filter for the pairs at `cutoff` that are too long for masks and too short for skip-grams.
+    """The filter for pairs at `cutoff` that are too long for masks, but too short for skip-grams.
 
     Its methods take rows of `id`, `field` and `text`, and pass over texts in no such pair.
     """

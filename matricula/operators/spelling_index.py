@@ -34,7 +34,7 @@ def index_entries(texts: Search, frequencies: DataFrame) -> DataFrame:
 
 
 def first_map(uses: DataFrame, cutoff: float) -> DataFrame:
-    """`spelling_map`, with the `similarity` of each closest value for `revised_map` to start from."""
+    """`spelling_map`, with each closest value's `similarity` for `revised_map` to start from."""
     search = Search.among(uses.withColumnRenamed("value", "text"), cutoff)
     return with_canonical(search.closest(), search.rows)
 
@@ -72,7 +72,8 @@ class _Probe(Search):
         keys = _stored_keys(self.index, reach)
         if self.count > self.tile_rows:
             probing = with_key_among(self.index, self.rows.where("held IS NULL"), ["id"])
-            keys = self._shared(BloomFilter.of(_stored_keys(probing, reach), ["key"]).possible(keys))
+            wanted = BloomFilter.of(_stored_keys(probing, reach), ["key"])
+            keys = self._shared(wanted.possible(keys))
         yield self._of(keys, "is_value AND held IS NULL"), self._of(keys, "is_candidate")
         yield self._of(keys, "is_value AND held IS NOT NULL"), self._of(keys, "held IS NULL")
 

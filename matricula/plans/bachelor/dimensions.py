@@ -28,7 +28,8 @@ def _mentions(*records: DataFrame) -> DataFrame:
     return mentions.select("code_applicant", *_PERSONAL, "source", *arrival_order(mentions))
 
 
-APPLICANT_MEMBERS = Members(APPLICANTS, Contest(APPLICANTS.key, _PERSONAL, _mentions), RECORD_TABLES)
+_MOST_TRUSTED = Contest(APPLICANTS.key, _PERSONAL, _mentions)
+APPLICANT_MEMBERS = Members(APPLICANTS, _MOST_TRUSTED, RECORD_TABLES)
 
 
 def applicants(records: Records) -> DataFrame:
@@ -36,7 +37,7 @@ def applicants(records: Records) -> DataFrame:
 
     Scores carry no `uniq_code`, so an applicant with scores but no contract has none.
     """
-    return APPLICANT_MEMBERS.contest.members(*records)
+    return _MOST_TRUSTED.members(*records)
 
 
 def program_uses(records: Records) -> DataFrame:

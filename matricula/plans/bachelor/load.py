@@ -72,6 +72,9 @@ def _load_facts(warehouse: Warehouse, day: date) -> None:
     applicants = warehouse.table(dimensions.APPLICANTS.table).read(named)
     spellings, known = map(warehouse.read, (SPELLING_TABLE, dimensions.PROGRAMS.table))
     offered = records.map(lambda rows: respelled(rows, spellings))
+    if named is None and (applicants.isEmpty() or known.isEmpty()):
+        # No row finds its ids then, but the facts must exist for the marts to be built.
+        log.warning("Skipping the facts: the applicant or the program dimension is empty")
     facts.load_facts(warehouse, offered, applicants, known, day)
     for table, news in zip(tables, changes):
         table.note(marks([news]))
@@ -121,5 +124,9 @@ BACHELOR_FEED = Feed(
     offers=_offers,
     mart=_students,
     reporting_views=marts.VIEWS,
-    working_tables=(dimensions.APPLICANT_MEMBERS.winners_table, programs.USES_TABLE, SPELLING_TABLE),
+    working_tables=(
+        dimensions.APPLICANT_MEMBERS.winners_table,
+        programs.USES_TABLE,
+        SPELLING_TABLE,
+    ),
 )

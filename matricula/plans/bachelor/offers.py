@@ -41,7 +41,7 @@ def offer_list(facts: Records, applicants: DataFrame, criteria: DataFrame) -> Da
 
 
 def _choices(facts: Records) -> DataFrame:
-    """Each ranked choice that was applied for. The facts are stacked, so none multiplies another."""
+    """Each ranked choice that was applied for. Stacked facts cannot multiply one another."""
     parts = stack(
         [
             open_versions(facts.applications).select(*_CHOICE, "app_id"),

@@ -66,6 +66,9 @@ def _affected(counted: Changes, mapped: Changes) -> DataFrame:
     if counted.is_whole or mapped.is_whole:
         return tally
     before = mapped.displaced(["field", "value"])
-    turned = materialize(with_key_not_in(before, mapped.rows, ["field", "value", "canonical"]), "turned")
-    names = (turned.where(F.col("field") == f).selectExpr(f"value AS {f}") for f in RESPELLED_FIELDS)
-    return stack([counted.rows, *(with_key_among(tally, some, some.columns) for some in names)])
+    turned = with_key_not_in(before, mapped.rows, ["field", "value", "canonical"])
+    turned, affected = materialize(turned, "corrections"), [counted.rows]
+    for field in RESPELLED_FIELDS:
+        names = turned.where(F.col("field") == field).select(F.col("value").alias(field))
+        affected.append(with_key_among(tally, names, [field]))
+    return stack(affected)

@@ -96,10 +96,13 @@ class Feed:
     def views(self, warehouse: Warehouse) -> dict[str, DataFrame]:
         """The feed's six views over the dimensional layer as it stands, by name."""
         read = cache(warehouse.read)
-        return {v.name: v(*(read(t.table) for t in v.tables.values())) for v in self.reporting_views}
+        return {
+            view.name: view(*(read(spec.table) for spec in view.tables.values()))
+            for view in self.reporting_views
+        }
 
     def publish_script(self, warehouse: Warehouse) -> str:
-        """Put the SQL that declares the views beside the tables, once, and return the file's path."""
+        """Put the SQL that declares the views beside the tables, once, and return its path."""
         path = f"{warehouse.root}/{self.name}/views.sql"
         if not warehouse.files.exists(path):
             statements = view_statements(warehouse, self.reporting_views)

@@ -31,7 +31,7 @@ class View:
 def view_statements(
     warehouse: Warehouse, views: Iterable[View], database: str | None = None
 ) -> list[str]:
-    """SQL that declares the views and their tables, for one session or in a catalog's `database`."""
+    """SQL that declares the views and their tables, for one session or in a `database`."""
     kind, home = ("VIEW", f"{quoted(database)}.") if database else ("TEMPORARY VIEW", "")
     tables, reports = {}, {}
     for view in views:

@@ -148,7 +148,7 @@ def stage_all(
 
 def staging_counts(spark: SparkSession, counts: Iterable[LoadCounts]) -> DataFrame:
     """Counts as a table, to show or to log."""
-    rows = (f"({literal(name)}, DATE '{day}', {', '.join(map(str, n))})" for name, day, *n in counts)
+    rows = (f"({literal(c[0])}, DATE '{c[1]}', {', '.join(map(str, c[2:]))})" for c in counts)
     types = zip(LoadCounts._fields, ["string", "date", *["bigint"] * 5])
     layout = ", ".join(f"{name}: {kind}" for name, kind in types)
     return spark.sql(f"SELECT inline(CAST(array({', '.join(rows)}) AS array<struct<{layout}>>))")

@@ -120,8 +120,8 @@ class TypedTable:
                 rivals = stack([self._winners(keyed, []), stored.drop("created_on", "updated_on")])
                 winners = self._keep(rivals, self.key, arrival_order(rivals))
             else:
-                spellings = with_key_among(self._with_keys(staging.read()), keyed, self._key_columns)
-                winners = self._winners(spellings, [])
+                staged = self._with_keys(staging.read())
+                winners = self._winners(with_key_among(staged, keyed, self._key_columns), [])
             merged = upsert(stored, winners, self.key, day)
             write = partial(table.upsert, merged, self.key, bucket_by=self._bucket_by)
             self._store(warehouse, write, raw)

@@ -37,7 +37,8 @@ _EXTRACTED = {
     "contracts": """code has_files is_active contract_code applicant_code payment_status
         applicant_name contract_date source city specialization faculty program_name application_id
         discount_percent semester_cost total_sum email""",
-    "schedules": "schedule_code owner applicant_code discount_value payment_status discount_percent",
+    "schedules": """schedule_code owner applicant_code discount_value payment_status
+        discount_percent""",
     "payments": """payment_id contract_code payment_date payment_amount applicant_code payment_name
         has_security_payment""",
     "criteria": "program_name criteria_id",

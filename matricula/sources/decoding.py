@@ -94,7 +94,7 @@ def _beside(files: pa.RecordBatch, chunks: list[tuple[int, dict, pa.Array]]) ->
 
 
 def _chunks(file_name: str, content: bytes | str) -> Iterator[tuple[dict, pa.Array]]:
-    """No record may leave before the last has been read. Too many to hold are read a second time."""
+    """No record may leave before the last is read. Too many to hold are read a second time."""
     with open_file(content) if isinstance(content, str) else io.BytesIO(content) as file:
         chunks, filled = [], 0
         try:

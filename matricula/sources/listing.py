@@ -49,7 +49,8 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     tasks = spark.sparkContext.defaultParallelism
 
     def entries(folders: DataFrame, recursive: bool) -> DataFrame:
-        found = folders.mapInArrow(partial(_entries, recursive=recursive), from_arrow_schema(_ENTRY))
+        list_each = partial(_entries, recursive=recursive)
+        found = folders.mapInArrow(list_each, from_arrow_schema(_ENTRY))
         return found.withColumn("name", F.substring_index("path", "/", -1))
 
     folders = spark.range(1, numPartitions=1).select(F.lit("/".join(levels[:fixed])).alias("path"))

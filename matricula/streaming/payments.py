@@ -72,7 +72,8 @@ def match_payments(warehouse: Warehouse, raw_payments: DataFrame, raw_contracts:
         delayed.append(late.select("applicant_code", *_KEY))
 
     key = [*_KEY, "if(payment_id IS NULL, applicant_code, NULL)"]
-    drain_winners(warehouse, "payment_matching", stack([payments, mentions]), process, key, _ARRIVAL)
+    both = stack([payments, mentions])
+    drain_winners(warehouse, "payment_matching", both, process, key, _ARRIVAL)
 
 
 def _with_state(payments: DataFrame, applicants: DataFrame) -> DataFrame:

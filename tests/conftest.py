@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), buckets=2)
 
 
 @pytest.fixture

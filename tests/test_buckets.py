@@ -16,6 +16,11 @@ from tests.support import DAY1, DAY2, DAY3, bag, final_plan, frame, unreadable
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "склад 1"), buckets=8)
+
+
 def numbered(spark, first, end, value=0):
     return spark.range(first, end).selectExpr("'K' || id AS k", f"{value} AS v")
 
@@ -48,7 +53,9 @@ def test_stored_versions_are_compared_without_being_shuffled(spark, warehouse, s
         assert not any("FileScan" in plan for plan, _ in shuffles(changes))
 
 
-def test_a_small_batch_reads_only_its_own_partition(spark, warehouse):
+@pytest.mark.parametrize("options", [{}, NO_BROADCAST])
+def test_a_small_batch_reads_only_its_own_partition(spark, warehouse, set_options, options):
+    set_options(options)
     table = warehouse.table("t")
     table.upsert(numbered(spark, 0, 500), ["k"], bucket_by=["k"])
     table.upsert(numbered(spark, 0, 250, value=1), ["k"])

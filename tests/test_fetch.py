@@ -183,7 +183,7 @@ def test_only_the_newest_master_file_is_opened(spark, tmp_path):
 )
 def test_folders_are_listed_by_the_tasks(spark, tmp_path, pattern, offices):
     for office in ("north", "south", "a.b 1%"):
-        drop(tmp_path / office, {"bak/a.csv": "", "bak/old/b.csv": "xy", "bak/.c": "", "mag/d": "z"})
+        drop(tmp_path / office, {"bak/a.csv": "", "bak/old/b.csv": "xy", "bak/.c": "", "d/e": "z"})
     listed = drop_folder.read_drops(spark, f"{tmp_path}/{pattern}", "bak")
     assert not listed.inputFiles() and "LocalTableScan" not in final_plan(listed)
     assert bag(listed.selectExpr("folder", "file_name", "length", "bigint(modified_at)")) == bag(

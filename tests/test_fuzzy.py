@@ -130,7 +130,8 @@ def test_a_text_meets_its_longest_possible_partner(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices(LETTERS, k=n)) for n in [*range(4, 170), 900, 940, 3000]]
     added = ["".join(chr(0x4E00 + n) for n in range(len(text) * 3 // 11)) for text in texts]
-    assert_all_meet(spark, [(t, end) for t, more in zip(texts, added) for end in (t + more, more + t)])
+    pairs = [(t, longer) for t, more in zip(texts, added) for longer in (t + more, more + t)]
+    assert_all_meet(spark, pairs)
 
 
 @pytest.mark.parametrize("cutoff", [0.6, 0.8, CUTOFF, 0.95])
@@ -164,7 +165,8 @@ def test_a_word_that_all_texts_have_is_no_key(spark):
 
 def test_few_long_spellings_of_the_sample_meet(spark, sample_season):
     names = bachelor.program_spelling_map(spark, sample_season).where("field = 'program'")
-    search = Search.among(names.selectExpr("field", "value text").where("length(text) > 32"), CUTOFF)
+    long = names.selectExpr("field", "value AS text").where("length(text) > 32")
+    search = Search.among(long, CUTOFF)
     meeting = search.meetings(AT_CUTOFF, search.allowance).count()
     assert 0 < meeting < 0.05 * search.count * (search.count - 1)
 

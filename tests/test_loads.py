@@ -17,7 +17,8 @@ from matricula.plans.quarantine import quarantine_of
 from matricula.plans.runs import Run, Step, run_log
 from matricula.plans.staging import StagingMode
 from matricula.plans.star import BackdatedRunError, OrphanError
-from matricula.queries import loads, loads_sql, quality, quality_sql
+from matricula.queries import bachelor_sql, loads, loads_sql, master_sql, quality, quality_sql
+from matricula.queries.common_sql import through
 from matricula.queries.season import SEASON_END, read_exports
 from matricula.sources.exports import EXPORTS_BY_FEED, MAG_CONTRACTS, MAG_PAYMENTS, read_outline
 from matricula.sources.warehouse import Table
@@ -223,9 +224,45 @@ def versions_of_two_runs(messy_season):
     return [(feed, *row[:2], row[-3], row[-1]) for feed, row in rows]
 
 
+def member_keys(season, typed_table):
+    """The keys that a rebuild from these typed tables gives each dimension, by feed and table."""
+    records = (typed_table(f"bak_{entity}") for entity in ("applications", "scores", "contracts"))
+    statements = {
+        "bak": f"""{bachelor_sql.with_layers(*records)}
+            SELECT 'applicants', [code_applicant] FROM applicants
+            UNION ALL SELECT 'programs', [program, specialization, city] FROM programs
+            UNION ALL SELECT 'criteria', [scep, program_name]
+            FROM ({typed_table("bak_criteria")})""",
+        "mag": f"""{master_sql.with_dimensions(typed_table)}
+            SELECT 'applicants', [applicant_code] FROM applicants
+            UNION ALL SELECT 'programs', [program_name] FROM programs
+            UNION ALL SELECT 'criteria', [program_name, criteria_id::VARCHAR] FROM dim_criteria
+            UNION ALL SELECT 'plans', [program_name] FROM plans""",
+    }
+    keys = {}
+    for feed, statement in statements.items():
+        for table, key in run_sql(season, statement)[1]:
+            keys.setdefault((feed, f"dim_{table}"), set()).add(tuple(key))
+    return keys
+
+
+def foreseen_dimensions(season):
+    stored = member_keys(season, lambda export: loads_sql._typed(export, through))
+    offered, names = member_keys(season, loads_sql._overwritten), set()
+    for keys in (stored, offered):
+        names |= {program for program, *_ in keys["bak", "dim_programs"]}
+        keys["bak", "dim_criteria"] = {k for k, of in keys["bak", "dim_criteria"] if of in names}
+    return {
+        table: tuple(map(len, (new, new - stored[table], new & stored[table], new | stored[table])))
+        for table, new in offered.items()
+    }
+
+
 def test_the_impact_preview_foresees_the_second_run(spark, messy_season, versions_of_two_runs):
     impact = {row[:2]: row for row in loads.impact_preview(spark, messy_season).collect()}
     assert len(impact) == 15
+    dimensions = {table: row[2:] for table, row in impact.items() if table[1].startswith("dim_")}
+    assert dimensions == foreseen_dimensions(messy_season)
     for feed, entity in {version[:2] for version in versions_of_two_runs}:
         own = [version for version in versions_of_two_runs if version[:2] == (feed, entity)]
         opened = sum(valid_from == SEASON_END for *_, valid_from, _ in own)

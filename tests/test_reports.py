@@ -10,7 +10,7 @@ from matricula.plans.bachelor import typed as bachelor
 from matricula.plans.master import dimensions as master_dimensions
 from matricula.plans.master import facts, report, typed
 from matricula.plans.master.marts import applicant_summary
-from matricula.plans.master.report_export import export_report, read_report_export
+from matricula.plans.master.report_export import export_report, latest_export, read_report_export
 from matricula.sources.exports import OUTLINE_SCHEMA
 from tests.support import DAY1, DAY2, DAY3, NO_BREAK_SPACE, as_dict, bag, export_rows, frame
 
@@ -112,6 +112,8 @@ def test_the_export_is_one_ordered_file_and_never_overwrites(warehouse, tables,
 
     assert first.name == "master_report_2025-07-01.csv"
     assert second.name == "master_report_2025-07-01_2.csv"
+    assert latest_export(warehouse.spark, str(tmp_path), DAY1) == str(second)
+    assert latest_export(warehouse.spark, str(tmp_path), DAY2) is None
     assert first.read_text(encoding="utf-8").splitlines()[:5] == [
         "1,2,3,4,5,6,7,8,9,11,12,14,row_class",
         "1,Очное обучение,40,,2,0,2,1,300.0000,1,0,2,top",

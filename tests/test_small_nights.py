@@ -18,7 +18,7 @@ from tests.support import DAY1, DAY2, DAY3, as_dict, bag, export_rows, frame, un
 
 COLUMNS = {
     BAK_APPLICATIONS: ("id", "code_applicant", "full_name", "program", "priority"),
-    MAG_CONTRACTS: ("contract_code", "applicant_code", "applicant_name", "specialization", "faculty"),
+    MAG_CONTRACTS: "contract_code applicant_code applicant_name specialization faculty".split(),
     MAG_PAYMENTS: ("payment_id", "applicant_code", "payment_amount"),
 }
 
@@ -34,8 +34,9 @@ def night(spark, warehouse):
 
     def load(feed, day, delivered, staging=StagingMode.REPLACE):
         exports = {export: delivery(spark, export, day, rows) for export, rows in delivered.items()}
-        how = {"staging": staging, "options": LoadOptions(change_log=True), "stop_after": "change_log"}
-        load_warehouse(warehouse, feed, day, exports=exports, run=True, **how).raise_on_failure()
+        how = {"run": True, "options": LoadOptions(change_log=True), "stop_after": "change_log"}
+        report = load_warehouse(warehouse, feed, day, exports=exports, staging=staging, **how)
+        report.raise_on_failure()
         return bag(change_log(warehouse, feed.name).read().where(f"night = '{day}'").drop("night"))
 
     return load
@@ -58,13 +59,14 @@ def test_a_withdrawn_winner_gives_way_and_an_orphan_is_admitted(warehouse, night
     assert now.items() > ids.items() and len(set(now.values())) == 3
     assert bag(waiting_orphans(warehouse, facts.PAYMENTS).read().select("payment_id")) == {(8,): 1}
 
-    contents = {table: bag(warehouse.table(table).read_if_exists() or []) for table in MASTER_FEED.tables}
+    contents = {t: bag(warehouse.table(t).read_if_exists() or []) for t in MASTER_FEED.tables}
     MASTER_FEED.compact(warehouse)
     assert night(MASTER_FEED, DAY2, moved) == bag(expected)
     assert {t: bag(warehouse.table(t).read_if_exists() or []) for t in contents} == contents
 
 
 def test_a_one_row_night_opens_only_the_partitions_of_its_keys(spark, warehouse, night):
+    warehouse.buckets = 8
     contracts = [(f"K{n}", f"A{n}", "Old", "Право") for n in range(200)]
     payments = [(f"{n}", f"A{n}", "1") for n in range(200)]
     night(MASTER_FEED, DAY1, {MAG_CONTRACTS: contracts, MAG_PAYMENTS: payments}, StagingMode.APPEND)
@@ -87,7 +89,7 @@ def test_members_equal_a_rebuild_after_random_nights_and_crashes(spark, warehous
         sheet.load(warehouse, DAY1)
     for number, day in enumerate(DAY1 + timedelta(n) for n in range(4)):
         rows = [
-            (f"K{n:02}", rng.choice([None, *"ABCDEFGHIJ"]), str(day), rng.choice("абвгдежз"), str(n))
+            (f"K{n}", rng.choice([None, *"ABCDEFGHIJ"]), str(day), rng.choice("абвгдежз"), str(n))
             for n in rng.sample(range(25), 14)
         ]
         typed.CONTRACTS.upsert_loads(warehouse, delivery(spark, MAG_CONTRACTS, day, rows))

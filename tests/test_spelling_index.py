@@ -24,7 +24,8 @@ def brute_map(uses):
 def night(spark, warehouse):
     def revise(uses):
         schema = "program string, specialization string, uses bigint"
-        spelling.revise_spellings(warehouse, frame(spark, schema, [(v, None, uses[v]) for v in uses]))
+        rows = [(value, None, count) for value, count in uses.items()]
+        spelling.revise_spellings(warehouse, frame(spark, schema, rows))
         return bag(warehouse.read(spelling.SPELLING_TABLE).drop("similarity"))
 
     return revise

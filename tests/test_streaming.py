@@ -209,7 +209,7 @@ def test_counts_survive_a_crash_between_their_two_writes(spark, warehouse, tmp_p
     assert bag(warehouse.read(contracts.COUNTS_TABLE)) == bag([("b", 1, 0, 0, 0, 0)])
 
 
-def test_a_batch_is_judged_by_the_state_store_and_reads_no_stored_payment(spark, warehouse, tmp_path):
+def test_a_late_row_is_judged_without_reading_a_stored_payment(spark, warehouse, tmp_path):
     def deliver(day, amount, *numbers):
         rows = ({"payment_id": n, "payment_amount": amount, "load_date": day} for n in numbers)
         export_rows(spark, MAG_PAYMENTS, *rows).write.parquet(f"{tmp_path}/in", mode="append")
