@@ -18,7 +18,7 @@ import numpy as np
 from matricula.llm.arrays import run_starts
 
 # The places in an LCP interval, in rising order, by the word that stands before them.
-type Classes = dict[int, list[int]]
+Classes = dict[int, list[int]]
 
 
 def find_runs(stream: np.ndarray, min_length: int) -> list[tuple[int, int, int]]:
