@@ -59,6 +59,7 @@ POOLS = {
     "full_name applicant_name": NAMES,
     "city": ["Север", "Север", "Юг"],
     "priority": PRIORITIES,
+    "criteria_value": ["0", "1", "2,0", "-2,7", ".5", "собеседование"] * 4,
     "is_active": ["2", "2", "2,9", "1"],
     "payment_status": STATUSES,
     "payment_method": ["Кредит", "образовательный КРЕДИТ", "материнский капитал", "Свои средства"],
