@@ -62,13 +62,15 @@ class BucketedFiles:
         rows = self.spark.table(self._name).where(f"{WRITE_NO} IN ({', '.join(map(str, writes))})")
         if keys is None:
             return rows
-        # Spark prunes only by a side that is broadcast and has a filter.
+        # Spark prunes only by a side that is broadcast, has a filter, and gets the same plan alone
+        # as in the join. Keys straight from another bucketed table would not, without the distinct.
+        keys = keys.distinct()
         hashed = keys.withColumn(KEY_HASH, self._key_hash).where(f"{KEY_HASH} >= 0")
         if fits_broadcast(hashed):
             return rows.join(hashed, hashed.columns, "left_semi")
         # There are no more hashes than buckets.
         hashes = F.broadcast(hashed.select(KEY_HASH).distinct())
-        return rows.join(hashes, KEY_HASH, "left_semi").join(keys.distinct(), self.key, "left_semi")
+        return rows.join(hashes, KEY_HASH, "left_semi").join(keys, self.key, "left_semi")
 
     @property
     def _partitions(self) -> list[str]:

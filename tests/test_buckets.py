@@ -66,6 +66,8 @@ def test_a_small_batch_reads_only_its_own_partition(spark, warehouse, set_option
     with unreadable(file for file in files if file.parent.name != f"key_hash={own}"):
         assert "dynamicpruning" in final_plan(found := table.read(keys))
         assert bag(found) == bag([("K7", 1)])
+        stored_keys = warehouse.table("keys").append(keys, bucket_by=["k"])
+        assert bag(table.read(stored_keys).groupBy("v").count()) == bag([(1, 1)])
 
 
 def test_a_later_application_declares_the_buckets_again_and_can_change_them(spark, warehouse):

@@ -167,8 +167,9 @@ def test_few_long_spellings_of_the_sample_meet(spark, sample_season):
     names = bachelor.program_spelling_map(spark, sample_season).where("field = 'program'")
     long = names.selectExpr("field", "value AS text").where("length(text) > 32")
     search = Search.among(long, CUTOFF)
-    meeting = search.meetings(AT_CUTOFF, search.allowance).count()
-    assert 0 < meeting < 0.05 * search.count * (search.count - 1)
+    pairs, holders = search.count * (search.count - 1), search._keys(AT_CUTOFF).groupBy("key")
+    assert 0 < search.meetings(AT_CUTOFF, search.allowance).count() < 0.05 * pairs
+    assert holders.count().selectExpr("sum(count * (count - 1))").first()[0] < 6 * pairs
 
 
 @pytest.mark.parametrize("tile_rows", TILE_SIZES)
