@@ -1,4 +1,4 @@
-"""Listing and opening files inside tasks, so that no list of paths passes through the Spark driver.
+"""Listing and opening files inside tasks, so that no single process holds the list of all paths.
 
 Tasks reach the files through Arrow, which takes its credentials from the executor's environment.
 Paths are written as Spark's `binaryFile` source writes them.
