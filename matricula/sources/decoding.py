@@ -1,18 +1,11 @@
-"""Turning the bytes of one CSV file or workbook into text records, inside a Spark task.
+"""Turning the bytes of one workbook into text records inside a task. Spark has no such reader."""
 
-Spark's CSV reader needs the encoding and the delimiter up front and mends broken quoting in
-silence, and it has no reader for workbooks. Drop folders need both decided file by file.
-"""
-
-import codecs
-import csv
 import io
 import posixpath
 import re
 import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
 from datetime import datetime, time, timedelta
 from decimal import Decimal
 from itertools import accumulate, batched, chain
@@ -22,21 +15,17 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from matricula.sources.listing import READ_BYTES, open_file
+from matricula.sources.listing import open_file
 
 # This module travels with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Tried in this order.
-_ENCODINGS = ("utf-8", "windows-1251")
-_DELIMITERS = ",;\t|"
-
 # The number formats that the workbook standard (ECMA-376) reserves for dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 # Addresses beyond these come only from damaged files.
 _LAST_SHEET_COLUMN, _LAST_SHEET_ROW = 16_384, 2**32
 
-_RECORDS_PER_CHUNK = 1_000
+RECORDS_PER_CHUNK = 1_000
 _RECORDS_PER_BATCH = 20_000
 _MOST_CHUNKS_HELD = 200
 
@@ -99,7 +88,7 @@ def _chunks(file_name: str, content: bytes | str) -> Iterator[tuple[dict, pa.Arr
         chunks, filled = [], 0
         try:
             sheet = decode_file(file_name, file)
-            for records in batched(sheet.records, _RECORDS_PER_CHUNK):
+            for records in batched(sheet.records, RECORDS_PER_CHUNK):
                 filled += sum(any(cells) for _, cells in records)
                 if len(chunks) < _MOST_CHUNKS_HELD:
                     chunks.append(pa.array(records, _RECORD))
@@ -107,63 +96,20 @@ def _chunks(file_name: str, content: bytes | str) -> Iterator[tuple[dict, pa.Arr
         except UnreadableFile as problem:
             chunks, facts = [], {"problem": str(problem)}
         if len(chunks) == _MOST_CHUNKS_HELD:
-            again = batched(decode_file(file_name, file).records, _RECORDS_PER_CHUNK)
+            again = batched(decode_file(file_name, file).records, RECORDS_PER_CHUNK)
             chunks = (pa.array(records, _RECORD) for records in again)
         for number, records in enumerate(chunks or [pa.array([], _RECORD)]):
             yield facts | {"chunk_no": number}, records
 
 
 def decode_file(file_name: str, content: bytes | BinaryIO) -> Sheet:
-    """Open a file by its extension, or raise `UnreadableFile` with the reason."""
+    """Open a workbook, or raise `UnreadableFile` with the reason."""
     file = io.BytesIO(content) if isinstance(content, bytes) else content
-    if file_name.endswith(".csv"):
-        return _decode_csv(file)
     if file_name.endswith(".xlsx"):
         return _decode_workbook(file)
     raise UnreadableFile("unsupported format; save the file as .xlsx or .csv")
 
 
-def _decode_csv(file: BinaryIO) -> Sheet:
-    encoding = _detect_encoding(file)
-    file.seek(0)
-    if encoding != "utf-8" or file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-        file.seek(0)
-    text = (line.decode(encoding) for line in file)
-    first_line = next((line for line in text if line not in ("\n", "\r\n")), None)
-    if first_line is None:
-        raise UnreadableFile("no header")
-    delimiter = max(_DELIMITERS, key=first_line.count)
-    records = _csv_records(chain([first_line], text), delimiter)
-    return Sheet(next(records), enumerate(records, start=1), encoding, delimiter)
-
-
-def _detect_encoding(file: BinaryIO) -> str:
-    for encoding in _ENCODINGS:
-        file.seek(0)
-        with suppress(UnicodeDecodeError):
-            while lines := file.read(READ_BYTES) + file.readline():
-                lines.decode(encoding)
-            return encoding
-    raise UnreadableFile(f"neither {' nor '.join(_ENCODINGS)}")
-
-
-def _csv_records(lines: Iterable[str], delimiter: str) -> Iterator[list[str]]:
-    # The csv module ends a record at a lone CR. A surrogate, which decoded text cannot contain,
-    # stands in for it while the lines are split.
-    lone_return, stand_in = re.compile(r"\r(?!\n)"), chr(0xD800)
-    guarded = (lone_return.sub(stand_in, line) for line in lines)
-    csv.field_size_limit(2**31 - 1)
-    reader, width = csv.reader(guarded, delimiter=delimiter, strict=True), None
-    try:
-        for cells in filter(None, reader):
-            width = width or len(cells)
-            if len(cells) > width:
-                raise UnreadableFile(f"line {reader.line_num} has more cells than the header")
-            yield [cell.replace(stand_in, "\r") for cell in cells]
-    except csv.Error as error:
-        raise UnreadableFile(f"broken quoting in line {reader.line_num}: {error}") from error
-
-
 def _decode_workbook(file: BinaryIO) -> Sheet:
     def filled_rows() -> Iterator[tuple[int, list[str]]]:
         try:

@@ -17,6 +17,14 @@ from matricula.functions.text import literal, literals, matches, quoted
 from matricula.operators.dedup import keep_last, stack
 from matricula.operators.joins import estimated_bytes, lookup, with_key_in
 from matricula.operators.running import number_rows
+from matricula.scratch import materialize
+from matricula.sources.csv_records import (
+    PIECE_BYTES,
+    RANGE_BYTES,
+    parse_spans,
+    split_spans,
+    whole_spans,
+)
 from matricula.sources.decoding import CHUNK_SCHEMA, decode_batches
 from matricula.sources.exports import BACHELOR, EXPORTS, Export
 from matricula.sources.listing import ARROW_SCHEMES, list_files
@@ -142,17 +150,49 @@ def decode(files: DataFrame) -> DataFrame:
 
     Chunk 0 exists for every file. A broken file has only that, with the `problem` and no records.
     """
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    if "content" not in files.columns:
+        # Folders change, and every step must see the same listing.
+        files = materialize(files, "listing")
+    is_csv = F.col("file_name").endswith(".csv")
+    return decode_csv(files.where(is_csv)).union(decode_workbooks(files.where(~is_csv)))
+
+
+def decode_csv(
+    files: DataFrame, range_bytes: int = RANGE_BYTES, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """`decode` for CSV files. Tasks share a listed file by ranges, and parse it piece by piece.
+
+    Neither size affects the records. The bytes of an archived file are one cell, and so one task's.
+    """
+    if "content" in files.columns:
+        return parse_spans(whole_spans(_spread(files)), piece_bytes)
+    return parse_spans(split_spans(_located(files), _tasks(files), range_bytes), piece_bytes)
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """`decode` for workbooks. A sheet is one compressed stream, so one task reads it."""
     schema = StructType([*files.drop("content", "length").schema, *from_arrow_schema(CHUNK_SCHEMA)])
+    return _spread(files).mapInArrow(decode_batches, schema)
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Whole files, with their bytes or their path as `content`, dealt out over the tasks."""
     if "content" not in files.columns:
-        tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        located = files.drop("length").selectExpr("*", "folder || '/' || file_name AS content")
-        files = located.repartition(tasks, "file_id")
-    elif estimated_bytes(files) < cores * _SMALLEST_SPLIT:
-        # Decoding costs much per byte, so an archive too small to split must reach every core.
-        files = files.repartition(cores, "file_id")
-    return files.mapInArrow(decode_batches, schema)
+        return _located(files).drop("length").repartition(_tasks(files), "file_id")
+    # Decoding costs much per byte, so an archive too small to split must reach every core.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(files) < cores * _SMALLEST_SPLIT
+    return files.repartition(cores, "file_id") if is_small else files
+
+
+def _located(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", "folder || '/' || file_name AS content")
+
+
+def _tasks(files: DataFrame) -> int:
+    spark = files.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions)
 
 
 def cells(chunks: DataFrame) -> DataFrame:

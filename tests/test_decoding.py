@@ -1,13 +1,10 @@
-"""Decoding single files. All content is made up, and some of it is broken on purpose."""
+"""Decoding single workbooks. All content is made up, and some of it is broken on purpose."""
 
 import zipfile
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from matricula.sources.decoding import UnreadableFile, decode_file
-from tests.brute_force import parse_csv
 from tests.support import damaged_workbook, text_rows, workbook
 
 
@@ -15,39 +12,7 @@ def lines_of(sheet):
     return [sheet.header, *(cells for _, cells in sheet.records)]
 
 
-@settings(max_examples=1_500, deadline=None, database=None)
-@given(
-    text=st.text('aя ,,;\t|""\r\n\n\\\0', max_size=14),
-    codec=st.sampled_from(["utf-8", "utf-8-sig", "cp1251"]),
-)
-def test_csv_agrees_with_reading_cell_by_cell(text, codec):
-    for content in (text.encode(codec), f"a,b,c\n{text}".encode(codec)):
-        try:
-            sheet = decode_file("a.csv", content)
-            decoded = sheet.encoding, sheet.delimiter, lines_of(sheet)
-        except UnreadableFile:
-            decoded = None
-        assert decoded == parse_csv(content)
-
-
-def test_csv_keeps_cells_as_they_are():
-    text = 'Код;b\r\n\r\n 007 ;"x;""y""\r\nz"\nnan\na"b;c\rd'
-    sheet = decode_file("a.csv", text.encode("cp1251"))
-    assert (sheet.encoding, sheet.delimiter, sheet.header) == ("windows-1251", ";", ["Код", "b"])
-    assert dict(sheet.records) == {1: [" 007 ", 'x;"y"\r\nz'], 2: ["nan"], 3: ['a"b', "c\rd"]}
-
-
-def test_csv_cells_can_be_very_long():
-    assert lines_of(decode_file("a.csv", b"a\n" + b"x" * 500_000)) == [["a"], ["x" * 500_000]]
-
-
 BROKEN_FILES = {
-    "empty.csv": b"",
-    "blank.csv": b"\xef\xbb\xbf\r\n\n",
-    "undecodable.csv": b"a\n\x98",
-    "open quote.csv": b'a\n"b',
-    "after quote.csv": b'a\n"b"c',
-    "overlong.csv": b"a,b\n1,2\n1,2,",
     "legacy.xls": workbook(text_rows(["a"])),
     "empty.xlsx": b"",
     "cut off.xlsx": workbook(text_rows(["a"]))[:-40],
