@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matricula.functions.text import literal, quoted
 from matricula.operators.merge import offers_by_key
 from matricula.plans.quarantine import quarantine
+from matricula.scratch import materialize
 from matricula.session import side_by_side
 from matricula.sources.exports import Export
 from matricula.sources.warehouse import Table, Warehouse
@@ -94,7 +95,9 @@ def stage(
     for them, and work that is redone after an executor is lost does not count twice.
     """
     rows, table = conform(rows, export), warehouse.table(staging_table(export))
-    stored = None if mode == StagingMode.REPLACE else table.read_if_exists()
+    is_bucketed = table.state().buckets > 0
+    keys = rows.where(export.has_key).select(*export.key) if is_bucketed else None
+    stored = None if mode == StagingMode.REPLACE else table.read_if_exists(keys)
     size = _size(table) if counted and stored is not None else 0
     latest, days = mode == StagingMode.LATEST, sorted(counted)
     tallies = [F.expr(f"count_if(load_date = DATE '{day}') AS `{day}`") for day in days]
@@ -113,8 +116,12 @@ def stage(
         StagingMode.LATEST: partial(table.upsert, key=export.key),
         StagingMode.REPLACE: table.replace,
     }[mode]
+    accepted = offers.where(taken).select("row.*")
+    if is_bucketed and days:
+        # Dealing rows into buckets is one more stage, which must not follow the observed one.
+        accepted = materialize(accepted, "accepted")
     set_aside = partial(quarantine_keyless, warehouse, export, rows)
-    side_by_side(warehouse.spark, [partial(write, offers.where(taken).select("row.*")), set_aside])
+    side_by_side(warehouse.spark, [partial(write, accepted), set_aside])
 
     counts = []
     for day in days:

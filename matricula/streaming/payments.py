@@ -69,7 +69,7 @@ def match_payments(warehouse: Warehouse, raw_payments: DataFrame, raw_contracts:
         known = applicants.read(winners.select("applicant_code"))
         judged = matching.upsert(_with_state(affected, known), _KEY, bucket_by=_KEY)
         late = judged.where("state = 'waiting' OR days_waited > 0")
-        delayed.append(late.select("applicant_code", *_KEY))
+        delayed.append(late.select("applicant_code", *_KEY), bucket_by=["applicant_code"])
 
     key = [*_KEY, "if(payment_id IS NULL, applicant_code, NULL)"]
     both = stack([payments, mentions])

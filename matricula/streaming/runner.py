@@ -62,7 +62,8 @@ def merge_batch(
 ) -> None:
     """Rewrite the keys that a batch touches as `resolve` of their stored and their new rows.
 
-    This is for a table that other jobs load too, so that no stream's state can speak for it.
+    This is for a table that other jobs load too, so that no stream's state can speak for it. If it
+    starts here it is bucketed by `key`, and a batch then reads only the partitions of its keys.
     `resolve` must pick its winners by their values alone. Then it can thin out the batch before
     the stored rows join it, and neither order nor repeats of batches affect the table.
     """
@@ -70,4 +71,4 @@ def merge_batch(
     stored = table.read_if_exists(batch.select(*key))
     if stored is not None:
         offered = resolve(stack([stored, offered]))
-    table.upsert(offered, key)
+    table.upsert(offered, key, bucket_by=key)

@@ -221,3 +221,42 @@ def test_a_late_row_is_judged_without_reading_a_stored_payment(spark, warehouse,
         deliver(DAY1, "10", "02", "3")
     stored = warehouse.read(payments.PAYMENTS_TABLE).select("payment_id", "payment_amount")
     assert bag(stored) == bag([(1, 20), (2, 20), (3, 10)])
+
+
+def files_of_other_keys(warehouse, table, key):
+    own = warehouse.spark.sql(f"SELECT pmod(hash('{key}'), {warehouse.buckets})").first()[0]
+    files = Path(warehouse.table(table).path).rglob("*.parquet")
+    return [file for file in files if f"key_hash={own}" not in file.parts]
+
+
+def test_a_dropped_file_reads_only_the_staged_partitions_of_its_keys(warehouse, tmp_path):
+    def drop(name, total, *numbers):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("dogovor,total" + "".join(f"\nK{n},{total}" for n in numbers))
+        return str((tmp_path / name).parent)
+
+    stage_directories(warehouse, drop("streamed/dogovor_1.csv", "new", *range(20)), DAY1)
+    with unreadable(files_of_other_keys(warehouse, "bak/stg_contracts", "K7")):
+        folder = drop("streamed/dogovor_2.csv", "old", 7)
+        date_back(f"{folder}/dogovor_2.csv", 30)
+        stage_directories(warehouse, folder, DAY1)
+    folder = drop("fetched/dogovor.csv", "fetched", 7, 20)
+    counts = fetch_folder(warehouse, "bak", folder, DAY2, run=True).counts
+    assert bag(counts.select("offered", "inserted", "rows_after")) == bag([(2, 1, 21)])
+    totals = bag(warehouse.read("bak/stg_contracts").select("total"))
+    assert totals == {("new",): 19, ("old",): 1, ("fetched",): 1}
+
+
+def test_a_contract_reads_only_its_applicants_partition_of_the_delayed(spark, warehouse, tmp_path):
+    def deliver(export, *rows):
+        export_rows(spark, export, *rows).write.parquet(f"{tmp_path}/{export.name}", mode="append")
+        streams = (read_landing(spark, f"{tmp_path}/{e.name}", e.schema) for e in exports)
+        payments.match_payments(warehouse, *streams)
+
+    for export in (exports := (MAG_PAYMENTS, MAG_CONTRACTS)):
+        (tmp_path / export.name).mkdir()
+    deliver(MAG_PAYMENTS, *({"payment_id": str(n), "applicant_code": f"A{n}"} for n in range(20)))
+    with unreadable(files_of_other_keys(warehouse, "live/delayed_payments", "A7")):
+        deliver(MAG_CONTRACTS, {"contract_code": "K1", "applicant_code": "A7"})
+    released = warehouse.read(payments.MATCHING_TABLE).where("state = 'released'")
+    assert bag(released.select("payment_id")) == bag([(7,)])
