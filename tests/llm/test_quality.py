@@ -1,3 +1,5 @@
+import string
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -80,6 +82,69 @@ def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark, sample):
     assert score == pytest.approx(np.average(by_line, weights=[len(x.encode()) for x in lines]))
 
 
+BYTE_CLASSES = [
+    string.ascii_uppercase.encode(),
+    string.digits.encode(),
+    b".",
+    b",;:",
+    b"!?",
+    b"\"'()-",
+    b"#$%&*+/<=>@[\\]^_`{|}~",
+    bytes(range(0x80, 0x100)),
+]
+
+
+def plain_features(lines):
+    pairs = Counter(pair for line in lines for pair in pairwise([None, *line.lower().split()]))
+    for line in lines:
+        words = line.lower().split()
+        letters, uses = b"".join(line.split()), Counter(words)
+        yield [
+            *(sum(byte in members for byte in letters) / len(letters) for members in BYTE_CLASSES),
+            len(words),
+            len(letters) / len(words),
+            sum(len(word) <= 3 for word in words) / len(words),
+            sum(one == other for one, other in pairwise(words)) / len(words),
+            sum(uses[word] > 1 for word in words) / len(words),
+            sum(pairs[pair] > 1 for pair in pairwise([None, *words])) / len(words),
+            line[:1].isupper(),
+            line[-1] in b".!?",
+        ]
+
+
+def plain_score(crf, text):
+    """A text's score by the textbook forward-backward algorithm, one line at a time."""
+    lines = [line.strip() for line in (text or "").encode().split(b"\n") if line.strip()]
+    if not lines:
+        return 0
+    features = np.array(list(plain_features(lines)), np.float32)
+    levels = (features[:, :, None] > crf.edges).sum(axis=2)
+    emissions = []
+    for n in range(len(lines)):
+        near = [(table, m) for table, m in enumerate((n - 1, n, n + 1)) if 0 <= m < len(lines)]
+        cells = ((table, *cell) for table, m in near for cell in enumerate(levels[m]))
+        emissions.append(np.array([1, np.exp(sum(crf.weights[cell] for cell in cells))]))
+
+    def arriving(emissions):
+        message = np.ones(2)
+        for emission in emissions:
+            yield message
+            message = (message * emission) @ np.exp(crf.coupling * np.eye(2))
+            message /= message.sum()
+
+    forward, backward = list(arriving(emissions)), list(arriving(emissions[::-1]))[::-1]
+    beliefs = np.array(emissions) * forward * backward
+    return np.average(beliefs[:, 1] / beliefs.sum(axis=1), weights=list(map(len, lines)))
+
+
+def test_the_sample_scores_equal_a_plain_computation_from_the_texts(spark, sample_season, sample):
+    docs = sample[0]
+    crf = queries.quality_model(spark, docs, sample_season).crf
+    expected = {row.doc_id: plain_score(crf, row.text) for row in docs.collect()}
+    found = as_dict(queries.quality_scores(spark, sample_season), "doc_id", "score")
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
 def test_awkward_texts_get_a_score(spark, sample):
     found = scores(sample[2], documents(spark, [*AWKWARD, "line\n" * 20_000]))
     assert [found[n] for n in range(3)] == [0, 0, 0]
