@@ -208,6 +208,50 @@ def probes(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
     return _identified(docs, rows, run=places["first"], shingle=shingle, largest=largest)
 
 
+def match_tile(tile: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
+    """Compare one row's `runs`, which lie in `own_pieces`, with those around its `shingle`.
+
+    Returns each `run` that matches one in the `pieces` of an earlier document: the earliest such
+    `source`, and the words from `low` to `high` that the run shares with earlier documents there.
+    """
+    width, percent = rule.width, rule.percent
+    asked, own = _asked_runs(tile, width)
+    doc_id, run = numbers(asked["doc_id"]), numbers(asked["run"])
+    excerpts, source_at = _excerpts(tile["pieces"], np.zeros(1, np.uint64), 1)
+    real, is_key = excerpts != 1, excerpts.view(np.int64) == tile["shingle"][0].as_py()
+    starts = np.flatnonzero((_run_sums(real, width) == width) & (_run_sums(is_key, width) > 0))
+    sizes = (_distinct_counts(excerpts, real, width)[starts, None] + _set_sizes(own)).astype("i4")
+
+    # Running counts of each own run's shingles bound its overlap with all other runs at once.
+    vocabulary = np.unique(own)
+    holds = np.zeros((len(vocabulary) + 1, len(own)), np.min_scalar_type(width))
+    holds[np.searchsorted(vocabulary, own), np.arange(len(own))[:, None]] = 1
+    totals = holds[find(excerpts, vocabulary)].cumsum(axis=0, dtype=holds.dtype)
+    most = (totals[starts + width - 1] - totals[starts - 1]).astype("i4")
+    hopeful = ((100 + percent) * most >= percent * sizes) & (source_at[starts, None] < doc_id)
+
+    none, pairs = len(starts), np.flatnonzero(hopeful)
+    partners, there = np.full(len(own), none), sliding_window_view(excerpts, width)
+    for first in range(0, len(pairs), _RUNS_AT_ONCE):
+        some = pairs[first : first + _RUNS_AT_ONCE]
+        other, one = np.divmod(some[partners[some % len(own)] == none], len(own))
+        union = _set_sizes(np.hstack([own[one], there[starts[other]]]))
+        similar = 100 * (sizes[other, one] - union) >= percent * union
+        np.minimum.at(partners, one[similar], other[similar])
+
+    matched = np.flatnonzero(partners != none)
+    places = find(own[matched].ravel(), excerpts).reshape(-1, width)
+    shared = (places >= 0) & (source_at[places] < doc_id[matched, None])
+    return _identified(
+        asked,
+        matched,
+        run=run[matched],
+        low=run[matched] + shared.argmax(axis=1),
+        high=run[matched] + rule.min_words - shared[:, ::-1].argmax(axis=1),
+        source=source_at[starts[partners[matched]]],
+    )
+
+
 def join_matches(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
     """Overlapping `matches` as spans of at least `min_words` words, and their `source_ids`."""
     rows, matches = list_fields(docs["matches"])
@@ -363,6 +407,18 @@ def _excerpts(lists: pa.Array, salts: np.ndarray, gap: int) -> tuple[np.ndarray,
     return Ragged(salted, bounds).spaced(gap, filler=1)[0], sources.spaced(gap)[0]
 
 
+def _asked_runs(tile: pa.RecordBatch, width: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """A tile's `runs`, and a row of shingles for each."""
+    asked, fields = list_fields(tile["runs"])[1], list_fields(tile["own_pieces"])[1]
+    hashes = Ragged.of_lists(fields["shingles"])
+    begins = dict(zip(zip(*(numbers(c).tolist() for c in fields.columns[:3])), hashes.bounds))
+    starts = [
+        begins[doc_id, edition, run // PIECE_SHINGLES] + run % PIECE_SHINGLES
+        for doc_id, edition, run in zip(*(numbers(c).tolist() for c in asked.columns))
+    ]
+    return asked, sliding_window_view(hashes.values.view(np.uint64), width)[starts]
+
+
 def _near_runs(
     stream: np.ndarray, excerpts: np.ndarray, places: np.ndarray, among: np.ndarray, rule: Passages
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@
 7. Runs that share a joint and still have no match go on to all other earlier runs that could match.
    Equal runs are folded into their earliest, and the rest meet on their rarest shingles. A crowd is
    tried in growing turns, so that a run stops at its first match and otherwise meets all of it.
+   After the first few holders, blocks of runs meet blocks of holders in tiles: no pair is a row.
 
 So every word-for-word repeat is found. And at any size of the corpus, a run is found if it matches
 any run of an earlier document with which it agrees in enough min-hashes.
@@ -50,6 +51,8 @@ _VERDICTS = (
 _WINDOWS_AT_ONCE = 1 << 14
 _HOLDERS_AT_ONCE = 8
 _TURN_GROWTH = 32
+_BLOCK_SIZE = 256
+_BLOCKS_AT_ONCE = 8
 
 
 def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> DataFrame:
@@ -174,12 +177,24 @@ def _pieces_between(first: str, last: str) -> str:
     return f"explode(sequence(greatest({first}, 0) DIV {size}, ({last}) DIV {size})) AS piece"
 
 
+def _pieces_around(rule: Passages) -> str:
+    return _pieces_between(f"place - {rule.width - 1}", f"place + {rule.width - 1}")
+
+
 def _delivered(texts: DataFrame, wanted: DataFrame, rule: Passages) -> DataFrame:
     """The sorted `pieces` for each value of the other columns of `wanted`."""
+    return _gathered(wanted, _source_pieces(texts, wanted, rule))
+
+
+def _source_pieces(texts: DataFrame, wanted: DataFrame, rule: Passages) -> DataFrame:
     sources, _ = split_by_ids(texts, wanted.select("source"))
     pieces = _by_text(sources, passages.pieces, rule, "piece long, shingles array<long>")
+    return pieces.toDF(*_PIECE_KEY, "shingles")
+
+
+def _gathered(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
     return (
-        lookup(wanted, pieces.toDF(*_PIECE_KEY, "shingles"), _PIECE_KEY, "inner")
+        lookup(wanted, pieces, _PIECE_KEY, "inner")
         .groupBy(*wanted.drop(*_PIECE_KEY).columns)
         .agg(F.sort_array(F.collect_list(F.struct(*_PIECE_KEY, "shingles"))).alias("pieces"))
     )
@@ -262,7 +277,6 @@ def _further_matches(cases: DataFrame, rule: Passages) -> Iterator[DataFrame]:
     questions = checkpoint(_questions(cases, postings, rule), "questions")
     # A hash orders a crowd without sorting it in one task, and orders all crowds alike.
     draw = "floor(shiftrightunsigned(xxhash64(doc_id, edition), 32) / pow(2, 32) * crowd)"
-    around = _pieces_between(f"place - {rule.width - 1}", f"place + {rule.width - 1}")
     tried, reach = 0, _HOLDERS_AT_ONCE
     while not questions.isEmpty():
         crowds = questions.select(*_CROWD_KEY, "crowd", "earliest").distinct()
@@ -274,16 +288,8 @@ def _further_matches(cases: DataFrame, rule: Passages) -> Iterator[DataFrame]:
             f"if(doc_id = earliest, 0, {draw}) AS rank",
         )
         holders = checkpoint(holders.where(F.col("rank").between(tried, reach - 1)), "holders")
-        askers = questions.select(*_TEXT_KEY, *_CROWD_KEY).distinct()
-        pairs = join_in_tiles(askers, holders, _CROWD_KEY).where("source < doc_id")
-        wanted = pairs.selectExpr(
-            *_TEXT_KEY, f"rank DIV {_HOLDERS_AT_ONCE} AS tile", "source", "source_edition", around
-        )
-        wanted = checkpoint(wanted.distinct(), "wanted")
-        suspects, _ = split_by_ids(texts, wanted.select("doc_id"))
-        tiles = lookup(_delivered(texts, wanted, rule), suspects, _TEXT_KEY, "inner")
-        found = _compared(tiles.withColumn("contested", F.array().cast(_INTERVALS)), rule)
-        found = checkpoint(found.select(*_TEXT_KEY, "matches"), "matches")
+        compare = _matches_in_tiles if tried else _matches_by_text
+        found = checkpoint(compare(texts, questions, holders, rule), "matches")
         yield found
 
         settled = found.select(*_TEXT_KEY, F.inline("matches")).selectExpr(
@@ -294,6 +300,52 @@ def _further_matches(cases: DataFrame, rule: Passages) -> Iterator[DataFrame]:
         tried, reach = reach, reach * _TURN_GROWTH
 
 
+def _matches_by_text(
+    texts: DataFrame, questions: DataFrame, holders: DataFrame, rule: Passages
+) -> DataFrame:
+    """Bring each text the few first holders of its crowds."""
+    askers = questions.select(*_TEXT_KEY, *_CROWD_KEY).distinct()
+    pairs = join_in_tiles(askers, holders, _CROWD_KEY).where("source < doc_id")
+    wanted = pairs.selectExpr(*_TEXT_KEY, "source", "source_edition", _pieces_around(rule))
+    wanted = checkpoint(wanted.distinct(), "wanted")
+    suspects, _ = split_by_ids(texts, wanted.select("doc_id"))
+    cases = lookup(_delivered(texts, wanted, rule), suspects, _TEXT_KEY, "inner")
+    found = _compared(cases.withColumn("contested", F.array().cast(_INTERVALS)), rule)
+    return found.select(*_TEXT_KEY, "matches")
+
+
+def _matches_in_tiles(
+    texts: DataFrame, questions: DataFrame, holders: DataFrame, rule: Passages
+) -> DataFrame:
+    """Let every block of a crowd's runs meet every block of its holders, for one match per run."""
+    block = [*_CROWD_KEY, "block"]
+    counts = questions.groupBy(*_CROWD_KEY).agg(F.expr(f"ceil(count(*) / {_BLOCK_SIZE}) AS blocks"))
+    draw = F.expr(f"pmod(xxhash64(doc_id, edition, run DIV {passages.PIECE_SHINGLES}), blocks)")
+    runs = lookup(questions, counts, _CROWD_KEY, "inner").withColumn("block", draw)
+    own = runs.selectExpr(*block, *_TEXT_KEY, _pieces_between("run", f"run + {rule.width - 1}"))
+    own = own.toDF(*block, *_PIECE_KEY)
+    held = holders.withColumn("block", F.expr(f"rank DIV {_BLOCK_SIZE}"))
+    held = held.selectExpr(*block, "source", "source_edition", _pieces_around(rule))
+
+    # The pieces of near copies take so little room as files that Spark would broadcast too many.
+    involved = holders.select("source").union(questions.select("doc_id"))
+    pieces = checkpoint(_source_pieces(texts, involved, rule), "pieces").hint("merge")
+    listed = F.sort_array(F.collect_list(F.struct(*_TEXT_KEY, "run"))).alias("runs")
+    askers = _gathered(own.distinct(), pieces).withColumnRenamed("pieces", "own_pieces")
+    askers = askers.hint("merge").join(runs.groupBy(*block).agg(listed), block).drop("block")
+    tiles = join_in_tiles(askers, _gathered(held.distinct(), pieces), _CROWD_KEY, _BLOCKS_AT_ONCE)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (passages.match_tile(batch.slice(n, 1), rule) for n in range(len(batch)))
+            yield from filter(len, found)
+
+    schema = "doc_id long, edition long, run long, low long, high long, source long"
+    match = "struct(run first, run + 1 AS end, min(low) low, max(high) high, min(source) source)"
+    by_run = tiles.mapInArrow(compare, schema).groupBy(*_TEXT_KEY, "run")
+    return by_run.agg(F.expr(f"array({match}) AS matches")).drop("run")
+
+
 def _findings(matches: DataFrame, repeats: DataFrame, rule: Passages) -> DataFrame:
     """For each text with anything to cut: its matches, and the unsettled runs that are repeats."""
 

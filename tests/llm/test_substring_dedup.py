@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matricula.llm import passages, queries
+from matricula.llm import passages, queries, substring_dedup
 from matricula.llm.arrays import find
 from matricula.llm.compact_windows import compact_windows
 from matricula.llm.passages import Passages
@@ -99,6 +99,39 @@ def test_verification_finds_what_comparing_all_runs_finds(texts, width, percent)
         assert similar(set(stream[start:][:width]), set(excerpts[partner:][:width]), percent)
 
 
+def one_list(rows):
+    structs = pa.RecordBatch.from_pylist(rows).to_struct_array()
+    return pa.ListArray.from_arrays([0, len(rows)], structs)
+
+
+def piece_list(texts):
+    size = passages.PIECE_SHINGLES
+    return [
+        {"source": doc_id, "edition": 0, "piece": first // size, "shingles": text[first:][:size]}
+        for doc_id, text in enumerate(texts)
+        for first in range(0, len(text), size)
+    ]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.integers(), st.integers(1, 12), st.sampled_from([50, 80, 100]))
+def test_a_tile_finds_the_earliest_match_that_comparing_all_runs_finds(seed, width, percent):
+    draw, key = random.Random(seed), 2
+    texts = [draw.choices(range(2, 15), k=draw.randint(width, 90)) for _ in range(4)]
+    every = [(n, at, set(r)) for n, t in enumerate(texts) for at, r in enumerate(runs(t, width))]
+    asked = [{"doc_id": n, "edition": 0, "run": start} for n, start, _ in every]
+    pieces = one_list(piece_list(texts))
+    tile = {"shingle": [key], "runs": one_list(asked), "own_pieces": pieces, "pieces": pieces}
+    found = passages.match_tile(pa.record_batch(tile), Passages(width, 1, percent)).to_pylist()
+    assert {(row["doc_id"], row["run"]): row["source"] for row in found} == {
+        (n, start): source
+        for source, _, other in reversed(every)
+        if key in other
+        for n, start, run in every
+        if source < n and similar(run, other, percent)
+    }
+
+
 def test_passages_are_cut_from_all_but_their_first_document(spark):
     passage = prose(0, 120)
     docs = documents(
@@ -201,6 +234,33 @@ def test_no_near_repeat_hides_behind_earlier_fragments_or_variants(spark):
     assert [n for n, (must, may) in enumerate(bounds) if not must <= removed[n] <= may] == []
 
 
+def filled_forms(count):
+    """A made-up form of 50 words with six slots. Any two fillings differ in two slots or more."""
+    form, fillings = prose(7, 50), random.Random(7).sample(range(6**5), count)
+    for filling in fillings:
+        choices = [filling // 6**slot % 6 for slot in range(5)]
+        slots = dict(zip(range(7, 43, 7), [*choices, sum(choices) % 6]))
+        yield [f"slot{n}-{slots[n]}" if n in slots else word for n, word in enumerate(form)]
+
+
+def test_a_crowd_of_templates_stores_no_row_per_pair_and_hides_no_match(spark, monkeypatch):
+    def counted(rows, purpose, checkpoint=substring_dedup.checkpoint):
+        stored[count] += (rows := checkpoint(rows, purpose)).count()
+        return rows
+
+    stored = Counter()
+    monkeypatch.setattr(substring_dedup, "checkpoint", counted)
+    for count in (500, 1000):
+        forms = list(filled_forms(count))
+        # One more slot differs, so each is just similar enough to a few of the forms.
+        near = [[*a[:7], b[7], *a[8:]] for a, b in zip(forms[-40:], forms) if a[7] != b[7]]
+        result = remove_repeated_passages(documents(spark, [*forms, *near]))
+        removed = [row.removed_words for row in sorted(result.collect())]
+        assert not any(removed[:count])
+        assert removed[count:].count(50) >= 0.9 * len(near)
+    assert stored[1000] < 2.3 * stored[500], stored
+
+
 def test_the_sample_corpus_loses_every_verbatim_repeat_and_little_else(spark, sample_season):
     docs = queries.read_table(spark, sample_season, "documents")
     removed = removed_places(docs, queries.repeated_passages(spark, sample_season))
