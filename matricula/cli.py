@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,23 @@ from matricula.sources.plain_csv import read_csv
 from matricula.sources.warehouse import Warehouse
 from matricula.streaming.folder_staging import load_dropped_files
 
-_ROWS_SHOWN = 300
+_PAGE_ROWS = 300
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+    """Print all rows, in pages under a heading each. They are fetched a partition at a time."""
+    pages = batched(rows.toLocalIterator(), _PAGE_ROWS)
+    for page in chain([next(pages, ())], pages):
+        lines = [rows.columns, *([_printable(cell) for cell in row] for row in page)]
+        widths = [max(map(len, column)) for column in zip(*lines)]
+        lines.insert(1, ["-" * width for width in widths])
+        print(*(f"|{'|'.join(map(str.ljust, line, widths))}|" for line in lines), "", sep="\n")
+
+
+def _printable(cell: object) -> str:
+    """A cell on one line, with its control characters spelled out."""
+    text = "NULL" if cell is None else str(cell)
+    return "".join(letter if letter.isprintable() else ascii(letter)[1:-1] for letter in text)
 
 
 def _report(feed: str, results: Iterable[StepResult]) -> int:
@@ -122,7 +135,7 @@ def _audit(warehouse: Warehouse, args: argparse.Namespace) -> int:
     feed = FEEDS[args.feed]
     _show(feed.row_counts(warehouse).orderBy("table_name"))
     _show(audits.quarantine_summary(warehouse, feed).orderBy("table_name"))
-    breaches = audits.integrity(warehouse, feed).where("value > 0").take(_ROWS_SHOWN)
+    breaches = audits.integrity(warehouse, feed).where("value > 0").collect()
     for breach in breaches:
         print(f"{breach.table_name}: {breach.value} {breach.check_name}")
     return int(bool(breaches))
@@ -167,7 +180,7 @@ _ARGUMENTS = {
     "file": {},
     "query": {},
     "name": {},
-    "--out": {"metavar": "FOLDER", "help": "write all rows there instead of showing the first"},
+    "--out": {"metavar": "FOLDER", "help": "write the rows there instead of printing them"},
     "--format": {"choices": FILE_FORMATS, "default": "parquet"},
     "--on-orphan": {"choices": ORPHAN_POLICIES, "default": "quarantine"},
     "--outbox": {"metavar": "FOLDER", "help": "export the daily master report there"},

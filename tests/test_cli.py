@@ -64,3 +64,13 @@ def test_two_nights_from_folders_to_an_exported_report(spark, tmp_path, capsys):
 def test_a_mistake_ends_with_a_plain_message(spark, tmp_path, capsys, arguments, message):
     assert main(["--warehouse", str(tmp_path), *arguments.split()]) == 1
     assert capsys.readouterr().err.startswith(f"matricula: {message}")
+
+
+@pytest.mark.parametrize("count", [0, 1, 700])
+def test_a_listing_prints_every_row_in_order(spark, tmp_path, capsys, count):
+    query = f"SELECT id, 'a\\nb' AS note, NULL AS gap FROM range({count}) ORDER BY id DESC"
+    assert main(["--warehouse", str(tmp_path), "sql", query]) == 0
+    lines = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines()]
+    assert lines[0] == "|id|note|gap|"
+    expected = [f"|{number}|a\\nb|NULL|" for number in reversed(range(count))]
+    assert [line for line in lines if line[1:2].isdigit()] == expected
