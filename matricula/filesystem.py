@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -60,12 +61,14 @@ class FileSystem:
         summed = "getRawFileSystem" in dir(self._hadoop)
         self._rename(self._hadoop.getRawFileSystem() if summed else self._hadoop, source, target)
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed again when the application ends."""
-        if self._hadoop.exists(self._path(path)):
+    def make_temporary_folder(self, path: str) -> Callable[[], object]:
+        """Create a new folder. It lasts until the application ends, or the result is called."""
+        folder = self._path(path)
+        if self._hadoop.exists(folder):
             raise FileExistsError(path)
-        self._hadoop.mkdirs(self._path(path))
-        self._hadoop.deleteOnExit(self._path(path))
+        self._hadoop.mkdirs(folder)
+        self._hadoop.deleteOnExit(folder)
+        return lambda: self._hadoop.delete(folder, True)
 
     def _rename(self, hadoop, source: str, target: str) -> None:
         """Give a file a name that is not taken yet."""

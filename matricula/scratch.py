@@ -2,13 +2,17 @@
 
 import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matricula.filesystem import FileSystem
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -23,12 +27,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder inside the shared one. It lasts until the application ends."""
+    """A new, empty folder inside the shared one, until it is freed or the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/matricula-{purpose}-{uuid4().hex}"
-    FileSystem(spark, folder).make_temporary_folder(folder)
+    remove = FileSystem(spark, folder).make_temporary_folder(folder)
+    if (removals := _removals.get()) is not None:
+        removals.callback(remove)
     return folder
 
 
+@contextmanager
+def intermediates() -> Iterator[Callable[[], None]]:
+    """Give a function that frees the scratch folders which this thread makes inside the block.
+
+    Call it once the result of those steps has been stored outside the block.
+    """
+    removals = ExitStack()
+    outer = _removals.set(removals)
+    try:
+        yield removals.close
+    finally:
+        _removals.reset(outer)
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once and return them as a scratch Parquet table.
 
