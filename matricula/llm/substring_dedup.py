@@ -18,6 +18,7 @@ any run of an earlier document with which it agrees in enough min-hashes.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,9 +28,10 @@ from pyspark.sql import functions as F
 from matricula.llm import passages
 from matricula.llm.arrays import numbers, portions
 from matricula.llm.passages import Passages
+from matricula.llm.shared_keys import sharing_a_key
 from matricula.llm.tables import checkpoint, packed, split_by_ids, unpacked
 from matricula.llm.words import PORTION_BYTES, in_portions, text_portions
-from matricula.operators.joins import join_in_tiles, lookup, with_key_in, with_key_not_in
+from matricula.operators.joins import join_in_tiles, lookup, with_key_not_in
 
 _TEXT_KEY = ["doc_id", "edition"]
 _PIECE_KEY = ["source", "source_edition", "piece"]
@@ -119,17 +121,11 @@ def _by_text(
 
 
 def _colliding_windows(texts: DataFrame, rule: Passages) -> DataFrame:
-    """The windows whose min-hash occurs more than once."""
-    windows = _by_text(texts, passages.windows, rule, "min_hash long, first int, end int")
-    repeated = windows.groupBy("min_hash").count().where("count > 1")
-    return checkpoint(with_key_in(windows, repeated, ["min_hash"]), "windows")
-
-
-def _with_origins(windows: DataFrame) -> DataFrame:
-    """Add each window's `place`, and as `origin` the earliest place with its min-hash."""
-    placed = windows.withColumn("place", F.struct("doc_id", "edition", "first", "end"))
-    earliest = placed.groupBy("min_hash").agg(F.min("place").alias("origin"))
-    return lookup(placed, earliest, ["min_hash"], "inner")
+    """The windows whose min-hash occurs more than once, and as `origin` its earliest `place`."""
+    schema = "min_hash long, first int, end int"
+    windows = partial(_by_text, step=passages.windows, rule=rule, schema=schema)
+    place = F.struct(*_TEXT_KEY, "first", "end")
+    return sharing_a_key(texts, windows, "min_hash", origin=F.min(place)).withColumn("place", place)
 
 
 def _leads(windows: DataFrame, rule: Passages) -> DataFrame:
@@ -140,7 +136,7 @@ def _leads(windows: DataFrame, rule: Passages) -> DataFrame:
         " min_hash, place != origin AS later)"
     )
     fewest = min(rule.enough, rule.hashes - rule.enough + 1)
-    by_text = _with_origins(windows).groupBy(*_TEXT_KEY)
+    by_text = windows.groupBy(*_TEXT_KEY)
     grouped = by_text.agg(F.sort_array(F.collect_list(collision)).alias("collisions"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,12 +245,12 @@ def _cases(
 
 def _shared_postings(cases: DataFrame, rule: Passages) -> DataFrame:
     """The places of the shingles that original runs of several documents have."""
-    postings = _by_text(cases, passages.postings, rule, "shingle long, fewest int, place int")
-    ends = postings.groupBy("shingle").agg(
-        F.min("doc_id").alias("bottom"), F.max("doc_id").alias("top"), F.count("*").alias("holders")
+    schema = "shingle long, fewest int, place int"
+    postings = partial(_by_text, step=passages.postings, rule=rule, schema=schema)
+    shared = sharing_a_key(cases, postings, "shingle", bottom=F.min("doc_id"), top=F.max("doc_id"))
+    return shared.where("bottom < top").selectExpr(
+        *_TEXT_KEY, *_CROWD_KEY, "place", "holders", "bottom < doc_id AS later"
     )
-    shared = lookup(postings, ends.where("bottom < top"), ["shingle"], "inner")
-    return shared.selectExpr(*postings.columns, "holders", "bottom < doc_id AS later")
 
 
 def _questions(cases: DataFrame, postings: DataFrame, rule: Passages) -> DataFrame:
@@ -273,7 +269,7 @@ def _questions(cases: DataFrame, postings: DataFrame, rule: Passages) -> DataFra
 def _further_matches(cases: DataFrame, rule: Passages) -> Iterator[DataFrame]:
     """The `matches` of each turn, until every run has one or has met all of its crowds."""
     texts = cases.select(*_TEXT_KEY, "text")
-    postings = checkpoint(_shared_postings(cases, rule), "postings")
+    postings = _shared_postings(cases, rule)
     questions = checkpoint(_questions(cases, postings, rule), "questions")
     # A hash orders a crowd without sorting it in one task, and orders all crowds alike.
     draw = "floor(shiftrightunsigned(xxhash64(doc_id, edition), 32) / pow(2, 32) * crowd)"

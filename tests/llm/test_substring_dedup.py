@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matricula.llm import passages, queries, substring_dedup
+from matricula.llm import passages, queries, shared_keys, substring_dedup
 from matricula.llm.arrays import find
 from matricula.llm.compact_windows import compact_windows
 from matricula.llm.passages import Passages
@@ -249,7 +249,8 @@ def test_a_crowd_of_templates_stores_no_row_per_pair_and_hides_no_match(spark, m
         return rows
 
     stored = Counter()
-    monkeypatch.setattr(substring_dedup, "checkpoint", counted)
+    for module in (substring_dedup, shared_keys):
+        monkeypatch.setattr(module, "checkpoint", counted)
     for count in (500, 1000):
         forms = list(filled_forms(count))
         # One more slot differs, so each is just similar enough to a few of the forms.
