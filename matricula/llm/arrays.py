@@ -59,8 +59,22 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
-    """The first position of each value in `pool`, or -1."""
-    return pc.index_in(pa.array(values), pa.array(pool)).fill_null(-1).to_numpy()
+    """The first position of each 64-bit value in a `pool` of the same type, or -1.
+
+    A table with one entry per slot answers most, in half the time that Arrow's growing one takes.
+    """
+    if not len(pool):
+        return np.full(len(values), -1, np.int32)
+    bits = len(pool).bit_length() + 1
+    held, asked = ((x.view(np.uint64) * GOLDEN >> 64 - bits).view(np.int64) for x in (pool, values))
+    table = np.full(1 << bits, -1, np.int32)
+    table[held[::-1].copy()] = np.arange(len(pool) - 1, -1, -1, dtype=np.int32)
+    found = table.take(asked)
+    displaced = np.flatnonzero(pool.take(table.take(held)) != pool)
+    unsure = np.flatnonzero((found >= 0) & (pool.take(found) != values))
+    among_displaced = pc.index_in(pa.array(values[unsure]), pa.array(pool[displaced]))
+    found[unsure] = np.append(displaced, -1)[among_displaced.fill_null(-1).to_numpy()]
+    return found
 
 
 def overlaps(firsts: np.ndarray, ends: np.ndarray, depth: int = 1) -> tuple[np.ndarray, np.ndarray]:

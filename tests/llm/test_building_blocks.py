@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from matricula.llm import tables
-from matricula.llm.arrays import Ragged, overlapping_sets, overlaps
+from matricula.llm.arrays import Ragged, find, overlapping_sets, overlaps
 from matricula.llm.components import components, union_find
 from matricula.llm.tallies import from_varints, to_varints
 from matricula.llm.tiles import in_tiles
@@ -116,3 +116,13 @@ def test_ids_are_broadcast_only_while_they_are_few(spark, set_options, monkeypat
 def test_cuts_below_counts_smaller_cuts(spark, cuts):
     counted = spark.range(10).select("id", tables.cuts_below(F.col("id"), cuts).alias("below"))
     assert as_dict(counted, "id", "below") == {n: sum(c < n for c in cuts) for n in range(10)}
+
+
+@pytest.mark.parametrize("dtype", [np.int64, np.uint64])
+@pytest.mark.parametrize(("asked", "held"), [(0, 0), (5, 0), (0, 5), (5, 1), (3000, 2000)])
+def test_values_are_found_at_their_first_place(dtype, asked, held):
+    draw = np.random.default_rng(held)
+    universe = draw.integers(-(2**63), 2**63, held + 2).astype(dtype)
+    values, pool = draw.choice(universe, asked), draw.choice(universe, held)
+    first = {value: place for place, value in reversed(list(enumerate(pool.tolist())))}
+    assert find(values, pool).tolist() == [first.get(value, -1) for value in values.tolist()]
