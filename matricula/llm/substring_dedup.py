@@ -32,6 +32,7 @@ from matricula.llm.shared_keys import sharing_a_key
 from matricula.llm.tables import checkpoint, packed, split_by_ids, unpacked
 from matricula.llm.words import PORTION_BYTES, in_portions, text_portions
 from matricula.operators.joins import join_in_tiles, lookup, with_key_not_in
+from matricula.scratch import intermediates
 
 _TEXT_KEY = ["doc_id", "edition"]
 _PIECE_KEY = ["source", "source_edition", "piece"]
@@ -76,15 +77,17 @@ def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> Da
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL").withColumns(identity)
     texts = texts if unique else texts.distinct()
 
-    leads = checkpoint(_leads(_colliding_windows(texts, rule), rule), "leads")
-    joints = checkpoint(_shared_joints(leads), "joints")
-    verified = checkpoint(_verified(texts, leads, joints, rule), "matches")
-    repeats = checkpoint(_repeats(verified), "repeats")
-    cases = checkpoint(_cases(texts, leads, joints, verified, repeats), "cases")
-    matches = verified.select(*_TEXT_KEY, "matches")
-    for further in _further_matches(cases, rule):
-        matches = matches.union(further)
+    with intermediates() as free_intermediates:
+        leads = checkpoint(_leads(_colliding_windows(texts, rule), rule), "leads")
+        joints = checkpoint(_shared_joints(leads), "joints")
+        verified = checkpoint(_verified(texts, leads, joints, rule), "matches")
+        repeats = checkpoint(_repeats(verified), "repeats")
+        cases = checkpoint(_cases(texts, leads, joints, verified, repeats), "cases")
+        matches = verified.select(*_TEXT_KEY, "matches")
+        for further in _further_matches(cases, rule):
+            matches = matches.union(further)
     findings = checkpoint(_findings(matches, repeats, rule), "cuts")
+    free_intermediates()
 
     @F.arrow_udf(f"text string, removed_words long, spans {_SPANS}")
     def cut(text: pa.Array, matches: pa.Array, repeated: pa.Array) -> pa.Array:
