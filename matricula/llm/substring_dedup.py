@@ -29,7 +29,7 @@ from matricula.llm import passages
 from matricula.llm.arrays import numbers, portions
 from matricula.llm.passages import Passages
 from matricula.llm.shared_keys import sharing_a_key
-from matricula.llm.tables import checkpoint, packed, split_by_ids, unpacked
+from matricula.llm.tables import checkpoint, packed, sift_by_ids, unpacked
 from matricula.llm.words import PORTION_BYTES, in_portions, text_portions
 from matricula.operators.joins import join_in_tiles, lookup, with_key_not_in
 from matricula.scratch import intermediates
@@ -95,7 +95,7 @@ def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> Da
             [passages.cut(text[n], matches[n], repeated[n], rule) for n in text_portions(text)]
         )
 
-    touched, clean = split_by_ids(docs, findings.select("doc_id"))
+    touched, clean = sift_by_ids(docs, findings.select("doc_id"))
     touched = lookup(packed(touched, **identity), findings, _TEXT_KEY)
     no_sources = F.array().cast("array<long>")
     # Otherwise a caller's filter on the result would make Spark cut every text twice.
@@ -186,7 +186,7 @@ def _delivered(texts: DataFrame, wanted: DataFrame, rule: Passages) -> DataFrame
 
 
 def _source_pieces(texts: DataFrame, wanted: DataFrame, rule: Passages) -> DataFrame:
-    sources, _ = split_by_ids(texts, wanted.select("source"))
+    sources, _ = sift_by_ids(texts, wanted.select("source"))
     pieces = _by_text(sources, passages.pieces, rule, "piece long, shingles array<long>")
     return pieces.toDF(*_PIECE_KEY, "shingles")
 
@@ -214,7 +214,7 @@ def _verified(texts: DataFrame, leads: DataFrame, joints: DataFrame, rule: Passa
     delivered = _delivered(texts, wanted, rule)
     contests = leads.select(*_TEXT_KEY, "contested")
     contesting = contests.where("size(contested) > 0").select("doc_id")
-    suspects, _ = split_by_ids(texts, wanted.select("doc_id").union(contesting))
+    suspects, _ = sift_by_ids(texts, wanted.select("doc_id").union(contesting))
     return _compared(suspects.join(contests, _TEXT_KEY).join(delivered, _TEXT_KEY, "left"), rule)
 
 
@@ -238,7 +238,7 @@ def _cases(
         *_TEXT_KEY, "concat(together, coalesce(scattered, array())) AS alike"
     )
     alike = alike.where("size(alike) > 0")
-    suspects, _ = split_by_ids(texts, alike.select("doc_id"))
+    suspects, _ = sift_by_ids(texts, alike.select("doc_id"))
     return (
         suspects.join(alike, _TEXT_KEY)
         .join(verified.drop("unsettled"), _TEXT_KEY, "left")
@@ -307,7 +307,7 @@ def _matches_by_text(
     pairs = join_in_tiles(askers, holders, _CROWD_KEY).where("source < doc_id")
     wanted = pairs.selectExpr(*_TEXT_KEY, "source", "source_edition", _pieces_around(rule))
     wanted = checkpoint(wanted.distinct(), "wanted")
-    suspects, _ = split_by_ids(texts, wanted.select("doc_id"))
+    suspects, _ = sift_by_ids(texts, wanted.select("doc_id"))
     cases = lookup(_delivered(texts, wanted, rule), suspects, _TEXT_KEY, "inner")
     found = _compared(cases.withColumn("contested", F.array().cast(_INTERVALS)), rule)
     return found.select(*_TEXT_KEY, "matches")

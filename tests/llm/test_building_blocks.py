@@ -15,7 +15,7 @@ from matricula.llm.tallies import from_varints, to_varints
 from matricula.llm.tiles import in_tiles
 from matricula.llm.words import split_words, text_shingles
 from tests.llm.texts import runs, smallest_reachable, words
-from tests.support import as_dict, bag, frame
+from tests.support import as_dict, bag, frame, plan_metrics
 
 TEXTS = st.lists(st.none() | st.text("aAbZzé\x00\x08\x0e\xa0 \t\n\x0b\r", max_size=40), max_size=6)
 patiently = settings(deadline=None)
@@ -112,6 +112,17 @@ def test_ids_are_broadcast_only_while_they_are_few(spark, set_options, monkeypat
     assert join in listed._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("kind", ["int", "long"])
+def test_many_ids_are_not_broadcast_and_most_other_rows_are_not_shuffled(spark, kind):
+    docs = spark.range(900_000).select(F.nullif("id", F.lit(1)).cast(kind).alias("doc_id"))
+    listed, others = tables.split_by_ids(docs, spark.range(0, 900_000, 3))
+    tallies = ["count(*)", "count_if(doc_id % 3 = 0)"]
+    listed, others = listed.selectExpr(*tallies), others.selectExpr(*tallies)
+    assert (bag(listed), bag(others)) == (bag([(300_000, 300_000)]), bag([(600_000, 0)]))
+    assert max(plan_metrics(listed, "BroadcastExchange", "numOutputRows")) < 10_000
+    assert max(plan_metrics(listed, "Exchange", "shuffleRecordsWritten")) < 301_000
+
+
 @pytest.mark.parametrize("cuts", [[], [3], [0, 2, 3, 7], [-5, 1, 1, 4, 6, 8, 2**40]])
 def test_cuts_below_counts_smaller_cuts(spark, cuts):
     counted = spark.range(10).select("id", tables.cuts_below(F.col("id"), cuts).alias("below"))

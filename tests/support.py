@@ -75,6 +75,23 @@ def final_plan(rows):
     return executed_plan(rows)
 
 
+def plan_metrics(rows, step, metric):
+    """A metric of each step of one kind that running `rows` takes."""
+
+    def below(node):
+        if node.nodeName() == step:
+            yield node.metrics().apply(metric).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for n in range(node.children().size()):
+            yield from below(node.children().apply(n))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 def files_under(folder):
     """Every file below a folder, with the time it was last changed."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
