@@ -29,7 +29,7 @@ from matricula.llm import passages
 from matricula.llm.arrays import numbers, portions
 from matricula.llm.passages import Passages
 from matricula.llm.shared_keys import sharing_a_key
-from matricula.llm.tables import checkpoint, packed, sift_by_ids, unpacked
+from matricula.llm.tables import checkpoint, measured_broadcasts, packed, sift_by_ids, unpacked
 from matricula.llm.words import PORTION_BYTES, in_portions, text_portions
 from matricula.operators.joins import join_in_tiles, lookup, with_key_not_in
 from matricula.scratch import intermediates
@@ -77,17 +77,9 @@ def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> Da
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL").withColumns(identity)
     texts = texts if unique else texts.distinct()
 
-    with intermediates() as free_intermediates:
-        leads = checkpoint(_leads(_colliding_windows(texts, rule), rule), "leads")
-        joints = checkpoint(_shared_joints(leads), "joints")
-        verified = checkpoint(_verified(texts, leads, joints, rule), "matches")
-        repeats = checkpoint(_repeats(verified), "repeats")
-        cases = checkpoint(_cases(texts, leads, joints, verified, repeats), "cases")
-        matches = verified.select(*_TEXT_KEY, "matches")
-        for further in _further_matches(cases, rule):
-            matches = matches.union(further)
-    findings = checkpoint(_findings(matches, repeats, rule), "cuts")
-    free_intermediates()
+    spark = docs.sparkSession
+    with measured_broadcasts(spark):
+        findings = _stored_findings(texts, rule)
 
     @F.arrow_udf(f"text string, removed_words long, spans {_SPANS}")
     def cut(text: pa.Array, matches: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -96,7 +88,7 @@ def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> Da
         )
 
     touched, clean = sift_by_ids(docs, findings.select("doc_id"))
-    touched = lookup(packed(touched, **identity), findings, _TEXT_KEY)
+    touched = lookup(packed(touched, **identity), findings.hint("merge"), _TEXT_KEY)
     no_sources = F.array().cast("array<long>")
     # Otherwise a caller's filter on the result would make Spark cut every text twice.
     cut_once = cut.asNondeterministic()
@@ -111,6 +103,21 @@ def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> Da
     return unpacked(packed(clean), **nothing, source_ids=no_sources).union(shortened)
 
 
+def _stored_findings(texts: DataFrame, rule: Passages) -> DataFrame:
+    with intermediates() as free_intermediates:
+        leads = checkpoint(_leads(_colliding_windows(texts, rule), rule), "leads")
+        joints = checkpoint(_shared_joints(leads), "joints")
+        verified = checkpoint(_verified(texts, leads, joints, rule), "matches")
+        repeats = checkpoint(_repeats(verified), "repeats")
+        cases = checkpoint(_cases(texts, leads, joints, verified, repeats), "cases")
+        matches = verified.select(*_TEXT_KEY, "matches")
+        for further in _further_matches(cases, rule):
+            matches = matches.union(further)
+    findings = checkpoint(_findings(matches, repeats, rule), "cuts")
+    free_intermediates()
+    return findings
+
+
 def _by_text(
     rows: DataFrame,
     step: Callable[[pa.RecordBatch, Passages], pa.RecordBatch],

@@ -13,7 +13,7 @@ from matricula.llm.compact_windows import compact_windows
 from matricula.llm.passages import Passages
 from matricula.llm.substring_dedup import remove_repeated_passages
 from tests.llm.texts import AWKWARD, documents, edited, prose, runs, words
-from tests.support import bag, final_plan, frame
+from tests.support import bag, executed_plan, final_plan, frame
 
 
 def wide_nodes(ranks, left, right, width):
@@ -285,3 +285,18 @@ def test_repeated_ids_null_ids_and_clashing_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_small_files_of_large_rows_are_not_broadcast(spark, monkeypatch):
+    def watched(rows, purpose, checkpoint=substring_dedup.checkpoint):
+        plans.append(executed_plan(rows))
+        return checkpoint(rows, purpose)
+
+    plans, threshold = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(substring_dedup, "checkpoint", watched)
+    result = remove_repeated_passages(documents(spark, [prose(1, 60)] * 2))
+    plans.append(executed_plan(result))
+    joins = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert joins and not any("edition" in join for join in joins)
+    assert bag(result.select("removed_words")) == bag([(0,), (60,)])
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
