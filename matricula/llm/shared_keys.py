@@ -39,7 +39,10 @@ def sharing_a_key(
     shared = checkpoint(shared.drop("lane"), "shared-keys")
 
     crowds = shared.where("hot").drop("holders", *totals)
-    whole = (total.alias(name) for name, total in {"holders": F.count("*"), **totals}.items())
-    of_crowds = checkpoint(crowds.groupBy(key).agg(*whole).where("holders > 1"), "hot-totals")
-    crowds = crowds.join(F.broadcast(of_crowds), key)
-    return shared.where("hot IS NULL").unionByName(crowds).drop("hot")
+    totals = {"holders": F.count("*"), **totals}
+    whole = F.struct(*(total.alias(name) for name, total in totals.items())).alias("whole")
+    of_crowds = checkpoint(crowds.groupBy(key).agg(whole), "hot-totals")
+    # Both kinds of keys pass this lookup, so that a reader scans the stored rows only once.
+    shared = shared.join(F.broadcast(of_crowds), key, "left")
+    shared = shared.withColumns({name: F.expr(f"if(hot, whole.{name}, {name})") for name in totals})
+    return shared.where("holders > 1").drop("hot", "whole")

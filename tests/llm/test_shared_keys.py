@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matricula.llm import shared_keys
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 
 def keys_of(docs):
@@ -45,3 +45,11 @@ def test_a_key_of_every_document_is_dealt_among_all_tasks(spark, set_options):
     by_task = stored.where("key = 0").groupBy("_metadata.file_path").count().collect()
     assert sum(count for _, count in by_task) == 3000
     assert max(count for _, count in by_task) < 3000 / 6
+
+
+def test_hot_and_other_keys_come_from_one_scan_of_the_stored_rows(spark, set_options):
+    set_options({"spark.sql.maxMetadataStringLength": "1000"})
+    docs = frame(spark, "doc_id long, keys array<long>", corpus(3000))
+    shared = shared_keys.sharing_a_key(docs, keys_of, "key")
+    assert final_plan(shared).count("matricula-shared-keys") == 1
+    assert bag(shared.where("key = 0").select("holders")) == bag([(3000,)] * 3000)
