@@ -29,7 +29,14 @@ from matricula.llm import passages
 from matricula.llm.arrays import numbers, portions
 from matricula.llm.passages import Passages
 from matricula.llm.shared_keys import sharing_a_key
-from matricula.llm.tables import checkpoint, measured_broadcasts, packed, sift_by_ids, unpacked
+from matricula.llm.tables import (
+    checkpoint,
+    measured_broadcasts,
+    packed,
+    sift_by_ids,
+    small_arrow_batches,
+    unpacked,
+)
 from matricula.llm.words import PORTION_BYTES, in_portions, text_portions
 from matricula.operators.joins import join_in_tiles, lookup, with_key_not_in
 from matricula.scratch import intermediates
@@ -78,7 +85,7 @@ def remove_repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> Da
     texts = texts if unique else texts.distinct()
 
     spark = docs.sparkSession
-    with measured_broadcasts(spark):
+    with measured_broadcasts(spark), small_arrow_batches(spark):
         findings = _stored_findings(texts, rule)
 
     @F.arrow_udf(f"text string, removed_words long, spans {_SPANS}")

@@ -300,3 +300,15 @@ def test_small_files_of_large_rows_are_not_broadcast(spark, monkeypatch):
     assert joins and not any("edition" in join for join in joins)
     assert bag(result.select("removed_words")) == bag([(0,), (60,)])
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
+def test_python_gets_small_batches_whatever_the_session_allows(spark, monkeypatch, set_options):
+    def watched(rows, purpose, checkpoint=substring_dedup.checkpoint):
+        limits.add(spark.conf.get(option))
+        return checkpoint(rows, purpose)
+
+    limits, option = set(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    set_options({option: "256m"})
+    monkeypatch.setattr(substring_dedup, "checkpoint", watched)
+    remove_repeated_passages(documents(spark, [prose(1, 60)]))
+    assert (limits, spark.conf.get(option)) == ({str(2 << 20)}, "256m")
