@@ -8,9 +8,10 @@ the rest is scored in Python. No candidate list is capped, and no pair at the cu
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from math import ceil
+from math import ceil, isqrt
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from matricula.functions.fingerprints import (
     two_typo_fingerprints,
     typo_fingerprints,
 )
+from matricula.functions.masked_pairs import close_pairs, longest_short
 from matricula.functions.similarity import LONG_PAIR, best_candidates, similarity
 from matricula.operators.dedup import stack
 from matricula.operators.joins import TILE_ROWS, join_in_tiles, lookup, with_key_in
@@ -34,6 +36,8 @@ _FEWEST_PER_TASK = 6_000
 _MOST_PER_TASK = 500_000
 # Narrow searches pay off once the pairs that share a word would fill this much of a tile.
 _CROWDED_SHARE = 1 / 8
+# Masks leave so few pairs of a block that it may have this many times the rows of a join's tile.
+_BLOCK_TILES = 128
 
 _ROLES = ("is_value", "is_candidate")
 
@@ -94,7 +98,10 @@ class Search:
 
     def alike(self) -> DataFrame:
         """All (text, other_text, similarity) pairs that reach the cutoff."""
-        pairs = self._pairs(AT_CUTOFF, self.allowance)
+        long = self.rows.where(F.length("text") > longest_short(self.cutoff))
+        long, pairs = Search.among(long, self.cutoff, self.tile_rows), self._short_pairs()
+        if long.count:
+            pairs = stack([pairs, long._pairs(AT_CUTOFF, self.allowance)])
         scored = pairs.repartition(self.tasks, "id", "other_id").select(
             "text", "other_text", similarity("text", "other_text", self.cutoff).alias("similarity")
         )
@@ -174,6 +181,39 @@ class Search:
         within = spelled.selectExpr("*", edits).where("edits >= 0")
         return within.selectExpr("id", "text", "other_id", "other_text", ceiling)
 
+    def _short_pairs(self) -> DataFrame:
+        """The (id, text, other_id, other_text) that may reach the cutoff and have a short text.
+
+        A name has hundreds of fingerprints at the cutoff, and a steady share of all pairs has one
+        in common. So neither is shuffled. The texts are dealt into blocks, every two blocks meet in
+        a tile, and only the close pairs leave it.
+        """
+        cutoff, cores = self.cutoff, self.rows.sparkSession.sparkContext.defaultParallelism
+        longest_partner = ceil(longest_short(cutoff) * (2 - cutoff) / cutoff)
+        texts = self.rows.where(F.length("text") <= longest_partner)
+        filled = texts.count() / self.tile_rows
+        blocks = max(1, ceil(filled / _BLOCK_TILES), min(ceil(filled), isqrt(4 * cores)))
+        dealt = texts.selectExpr(
+            "*",
+            f"pmod(xxhash64(text), {blocks}) AS own",
+            f"explode(sequence(0, {blocks - 1})) AS other",
+        ).selectExpr(
+            "field",
+            "id",
+            "text",
+            "tinyint(sign(own - other)) AS side",
+            "int(greatest(own, other) * (greatest(own, other) + 1) DIV 2 + least(own, other)) tile",
+        )
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return close_pairs(batches, cutoff)
+
+        tiles = dealt.repartitionById(blocks * (blocks + 1) // 2, "tile").groupBy("tile", "field")
+        pairs = tiles.applyInArrow(compare, "id bigint, other_id bigint").distinct()
+        values, candidates = (self.rows.where(role).select("id", "text") for role in _ROLES)
+        spelled = lookup(pairs, values, ["id"], "inner")
+        return lookup(spelled, candidates.toDF("other_id", "other_text"), ["other_id"], "inner")
+
     def _keys(self, reach: str) -> DataFrame:
         """A row for each key of each text."""
         spread = self.rows.select("id", "field", "text").repartition(self.tasks, "id")

@@ -2,15 +2,16 @@
 
 import random
 from functools import partial
-from itertools import combinations, product
+from itertools import combinations, permutations, product
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matricula.functions import fingerprints
+from matricula.functions import fingerprints, masked_pairs
 from matricula.functions.similarity import may_reach, ratio, snapped
 from matricula.operators import fuzzy
 from matricula.operators.fuzzy import (
@@ -238,6 +239,38 @@ def test_latin_look_alikes_are_found_among_thousands_of_names(spark):
     assert bag(found.select("text_a", "text_b")) == bag(planted)
 
 
+def test_a_search_among_names_stores_no_row_per_fingerprint(spark, monkeypatch):
+    def counted(rows, purpose, materialize=fuzzy.materialize):
+        stored.append((rows := materialize(rows, purpose)).count())
+        return rows
+
+    rng, stored = random.Random(6), []
+    monkeypatch.setattr(fuzzy, "materialize", counted)
+    names = [random_words(rng, 27) for _ in range(80)]
+    texts = names + [misspell(rng, name, 2) for name in names]
+    records = [(f"{n:03}", text) for n, text in enumerate(texts)]
+    found = similar_records(frame(spark, "c string, t string", records), CUTOFF, 16)
+    assert bag(found) == brute_pairs(records)
+    assert sum(stored) < 4 * len(records)
+
+
+@pytest.mark.parametrize("cutoff", [0.6, 0.8, CUTOFF, 0.95])
+@pytest.mark.parametrize("sides", [(0,), (-1, 1)])
+def test_a_tile_keeps_every_similar_pair_with_a_short_text(monkeypatch, cutoff, sides):
+    monkeypatch.setattr(masked_pairs, "_TEXTS_AT_ONCE", 64)
+    monkeypatch.setattr(masked_pairs, "_PAIRS_HELD", 50)
+    rng, short = random.Random(7), masked_pairs.longest_short(cutoff)
+    names = ["".join(rng.choices(LETTERS + "\0", k=n)) for n in (0, 3, 5, short // 2, short)]
+    texts = list({misspell(rng, name, rng.randrange(5)): None for name in names * 25})
+    side = rng.choices(sides, k=len(texts))
+    tile = pa.record_batch({"id": range(len(texts)), "text": texts, "side": side})
+    found = pa.Table.from_batches(masked_pairs.close_pairs([tile], cutoff))
+    met = {(a, b) for a, b in permutations(range(len(texts)), 2) if side[a] == -side[b]}
+    met = {(a, b) for a, b in met if min(len(texts[a]), len(texts[b])) <= short}
+    similar = {(a, b) for a, b in met if ratio(texts[a], texts[b]) >= cutoff}
+    assert set() < similar <= set(zip(*found.to_pydict().values())) < met
+
+
 def test_a_correction_is_one_hop(spark):
     found = canonicals(spark, {"abcdefghij": 1, "abcdefghix": 2, "abcdefghyx": 3})
     assert (found["abcdefghij"], found["abcdefghix"]) == ("abcdefghix", "abcdefghyx")
