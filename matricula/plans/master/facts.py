@@ -75,7 +75,11 @@ def quarantine_incomplete(warehouse: Warehouse, contracts: DataFrame, day: date)
 
 def applicant_offers(fact: Fact, typed: DataFrame, applicants: DataFrame) -> DataFrame:
     """The typed schedules or payments of known applicants, with their key as text."""
-    known = with_key_in(typed, applicants, ["applicant_code"])
+    return admitted(fact, with_key_in(typed, applicants, ["applicant_code"]))
+
+
+def admitted(fact: Fact, known: DataFrame) -> DataFrame:
+    """`applicant_offers` for rows whose applicants are all known."""
     return known.withColumn(fact.key, F.col(fact.key).cast("string"))
 
 
@@ -83,5 +87,10 @@ def quarantine_orphans(
     warehouse: Warehouse, fact: Fact, typed: DataFrame, applicants: DataFrame, day: date
 ) -> None:
     """Record the rows that `applicant_offers` leaves out."""
+    refuse(warehouse, fact, with_key_not_in(typed, applicants, ["applicant_code"]), day)
+
+
+def refuse(warehouse: Warehouse, fact: Fact, orphans: DataFrame, day: date) -> None:
+    """`quarantine_orphans` for rows of which none has a known applicant."""
     reason = "if(applicant_code IS NULL, 'no applicant', 'unknown applicant')"
-    fact.set_aside(warehouse, with_key_not_in(typed, applicants, ["applicant_code"]), reason, day)
+    fact.set_aside(warehouse, orphans, reason, day)

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from matricula.operators.joins import split_by_key
 from matricula.operators.merge import replace_by_key
 from matricula.operators.quality import orphans
 from matricula.plans.changes import Changes, changes_for, marks
@@ -67,11 +68,12 @@ def _load_payment_facts(warehouse: Warehouse, day: date, on_orphan: str) -> None
     def load(fact: Fact) -> None:
         changes, rows, known = _unsettled(warehouse, fact)
         if any(news.fresh for news in changes):
-            offer = partial(fact.load, warehouse, facts.applicant_offers(fact, rows, known), day)
-            set_aside = partial(facts.quarantine_orphans, warehouse, fact, rows, known, day)
+            of_known, of_unknown = split_by_key(rows, known, ["applicant_code"])
+            offer = partial(fact.load, warehouse, facts.admitted(fact, of_known), day)
+            set_aside = partial(facts.refuse, warehouse, fact, of_unknown, day)
             side_by_side(warehouse.spark, [offer, set_aside])
             # A row may stop waiting only once the fact has it.
-            held_back = orphans(rows, "applicant_code", known, "applicant_code")
+            held_back = of_unknown.where("applicant_code IS NOT NULL")
             waiting_orphans(warehouse, fact).replace(held_back)
             warehouse.table(fact.table).note(marks(changes))
 

@@ -1,9 +1,12 @@
 """What a load shuffles once its tables are too large to be broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from matricula.operators.joins import split_by_key
 from matricula.operators.merge import offers_by_key
 from tests.support import bag, frame, plan_metrics
+from tests.test_buckets import shuffles
 
 
 @pytest.fixture(autouse=True)
@@ -17,3 +20,11 @@ def test_only_the_rows_of_repeated_keys_are_shuffled(spark, last):
     offers = offers_by_key(None, frame(spark, "k string, n int", rows), ["k"], ["n"], last)
     assert bag(offers.select("row.*")) == bag(dict(rows if last else rows[::-1]).items())
     assert sum(plan_metrics(offers, "Exchange", "shuffleRecordsWritten")) < 50
+
+
+def test_rows_are_split_by_their_key_without_being_shuffled(spark, set_options):
+    set_options({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    rows = spark.range(5003).select(F.nullif("id", F.lit(7)).alias("k"), "id")
+    known, unknown = split_by_key(rows, spark.range(5000).toDF("k"), ["k"])
+    assert (known.count(), bag(unknown.select("id"))) == (4999, bag(zip([7, 5000, 5001, 5002])))
+    assert not shuffles(known) and not shuffles(unknown)
