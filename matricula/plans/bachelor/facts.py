@@ -11,7 +11,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from matricula.operators.joins import lookup
+from matricula.operators.joins import fits_broadcast, lookup
 from matricula.plans.bachelor.dimensions import PROGRAM_KEY
 from matricula.plans.bachelor.typed import RANKS, Records
 from matricula.plans.star import Fact
@@ -76,10 +76,19 @@ def offers(typed: DataFrame) -> DataFrame:
 
 
 def load_facts(
-    warehouse: Warehouse, respelled: Records, applicants: DataFrame, programs: DataFrame, day: date
+    warehouse: Warehouse,
+    respelled: Records,
+    applicants: DataFrame,
+    programs: DataFrame,
+    day: date,
+    bucketed: Records | None = None,
 ) -> None:
-    """Version the three facts as of `day`, and quarantine the rows that resolve to no ids."""
-    _store(partial(Fact.load, day=day), warehouse, respelled, applicants, programs, day)
+    """Version the three facts as of `day`, and quarantine the rows that resolve to no ids.
+
+    `bucketed` are the same rows before respelling, if they are stored in buckets by their unique
+    key. Then only keys travel to a large applicant dimension, and the rows stay in their buckets.
+    """
+    _store(partial(Fact.load, day=day), warehouse, respelled, applicants, programs, day, bucketed)
 
 
 def open_facts(
@@ -96,14 +105,21 @@ def _store(
     applicants: DataFrame,
     programs: DataFrame,
     day: date,
+    bucketed: Records | None = None,
 ) -> None:
     """The dimensions are built from these same rows, so every offer finds both of its ids."""
     applicant_ids = applicants.select("code_applicant", "applicant_id")
     program_ids = programs.select(*PROGRAM_KEY, "program_id")
 
     def link_and_write(fact: Fact, rows: DataFrame) -> None:
-        linked = lookup(offers(rows), applicant_ids, ["code_applicant"], "inner")
-        write(fact, warehouse, lookup(linked, program_ids, PROGRAM_KEY, "inner"))
+        linked = lookup(offers(rows), program_ids, PROGRAM_KEY, "inner")
+        if bucketed is None or fits_broadcast(applicant_ids):
+            linked = lookup(linked, applicant_ids, ["code_applicant"], "inner")
+        else:
+            codes = bucketed[FACTS.index(fact)].select(fact.key, "code_applicant")
+            ids = lookup(codes, applicant_ids, ["code_applicant"], "inner")
+            linked = linked.join(ids.drop("code_applicant"), fact.key)
+        write(fact, warehouse, linked)
 
     def set_aside(fact: Fact, rows: DataFrame) -> None:
         reason = "if(code_applicant IS NULL, 'no applicant', 'no program')"

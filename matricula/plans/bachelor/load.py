@@ -75,7 +75,8 @@ def _load_facts(warehouse: Warehouse, day: date) -> None:
     if named is None and (applicants.isEmpty() or known.isEmpty()):
         # No row finds its ids then, but the facts must exist for the marts to be built.
         log.warning("Skipping the facts: the applicant or the program dimension is empty")
-    facts.load_facts(warehouse, offered, applicants, known, day)
+    bucketed = records if warehouse.buckets else None
+    facts.load_facts(warehouse, offered, applicants, known, day, bucketed)
     for table, news in zip(tables, changes):
         table.note(marks([news]))
 

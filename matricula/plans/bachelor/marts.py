@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from matricula.functions.identifiers import displayed_application_number, person_number
 from matricula.functions.text import literals
+from matricula.operators.bloom import BloomFilter
 from matricula.operators.dedup import stack
 from matricula.operators.history import open_versions
-from matricula.operators.joins import left_join_many, lookup
+from matricula.operators.joins import fits_broadcast, left_join_many, lookup
 from matricula.operators.pivot import pack_by_position, unpack_positions
 from matricula.plans.bachelor.dimensions import APPLICANTS, PROGRAM_KEY, PROGRAMS
 from matricula.plans.bachelor.facts import APPLICATIONS, CONTRACTS, SCORES
@@ -188,8 +189,15 @@ def enriched_students(facts: Records, applicants: DataFrame) -> DataFrame:
         .selectExpr(*_CHOICE_KEY, f"{displayed_application_number('app_id')} AS id_application")
     )
     contracts = open_versions(facts.contracts).drop("full_name", "uniq_code", "id_application")
-    matched = lookup(left_join_many(contracts, applied, _CHOICE_KEY), people, ["code_applicant"])
     numbers = people.select("code_applicant", "person").dropna()
+    if not fits_broadcast(facts.applications):
+        # Most applications lead to no contract, and most people sign none. Theirs are not shuffled.
+        applied = BloomFilter.stored(contracts, _CHOICE_KEY).possible(applied)
+        signers = BloomFilter.packed(contracts, "code_applicant").possible(numbers)
+        related = BloomFilter.packed(signers, "person").possible(numbers)
+        needed = BloomFilter.stored(related, ["code_applicant"])
+        facts, numbers = facts.map(needed.possible), needed.possible(numbers)
+    matched = lookup(left_join_many(contracts, applied, _CHOICE_KEY), people, ["code_applicant"])
     packed = _packed_by_person(lookup(_choices(facts), numbers, ["code_applicant"], "inner"))
     students = lookup(matched, packed, ["person"]).select(
         "dogovor",

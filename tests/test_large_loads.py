@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from matricula.operators.joins import split_by_key
 from matricula.operators.merge import offers_by_key
-from tests.support import bag, frame, plan_metrics
+from matricula.plans.bachelor import facts, marts
+from matricula.plans.bachelor.typed import Records
+from matricula.plans.star import Fact
+from tests.support import DAY1, bag, frame, plan_metrics
 from tests.test_buckets import shuffles
 
 
@@ -28,3 +31,39 @@ def test_rows_are_split_by_their_key_without_being_shuffled(spark, set_options):
     known, unknown = split_by_key(rows, spark.range(5000).toDF("k"), ["k"])
     assert (known.count(), bag(unknown.select("id"))) == (4999, bag(zip([7, 5000, 5001, 5002])))
     assert not shuffles(known) and not shuffles(unknown)
+
+
+def fact_rows(spark, fact, count):
+    """Row n has n in every cell, except that all have the first priority."""
+    cells = {column: "string(id + 1)" for column in (fact.key, *fact.attributes)} | {"priority": 1}
+    return spark.range(count).selectExpr(*(f"{cell} AS {name}" for name, cell in cells.items()))
+
+
+def test_the_student_mart_shuffles_no_choice_of_people_without_a_contract(spark):
+    rows = Records(*(fact_rows(spark, fact, n) for fact, n in zip(facts.FACTS, (3000, 3000, 1))))
+    second_choice = {"is_current": F.lit(True), "priority": F.expr("if(program = '2', 2, 1)")}
+    schema = "code_applicant string, full_name string, uniq_code string"
+    applicants = frame(spark, schema, [("1", "A", "77"), ("2", "A", "77"), ("3", "B", "78")])
+    students = marts.enriched_students(rows.map(lambda r: r.withColumns(second_choice)), applicants)
+    assert max(plan_metrics(students, "Exchange", "shuffleRecordsWritten")) < 20
+    assert bag(students.select("dogovor", "prog_p1", "prog_p2")) == bag([("1", "1", "2")])
+
+
+def test_bucketed_rows_get_their_applicant_id_in_place(spark, warehouse, set_options, monkeypatch):
+    set_options({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    offered = []
+    monkeypatch.setattr(Fact, "load", lambda fact, warehouse, rows, day: offered.append(rows))
+    program = dict.fromkeys(facts.PROGRAM_KEY, F.lit("P"))
+
+    def stored(fact):
+        rows = fact_rows(spark, fact, 2000).withColumns(program)
+        return warehouse.table(fact.key).append(rows, bucket_by=[fact.key])
+
+    rows = Records(*map(stored, facts.FACTS))
+    applicants = spark.range(3000).selectExpr("string(id) AS code_applicant", "-id AS applicant_id")
+    programs = spark.range(1).toDF("program_id").withColumns(program)
+    facts.load_facts(warehouse, rows, applicants, programs, DAY1, rows)
+    assert len(offered) == 3
+    for linked in offered:
+        assert not any("priority" in plan for plan, _ in shuffles(linked))
+        assert linked.where("applicant_id = -int(code_applicant)").count() == 2000
