@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from matricula.operators.joins import split_by_key
 from matricula.operators.merge import offers_by_key
 from matricula.plans.bachelor import facts, marts
-from matricula.plans.bachelor.typed import Records
+from matricula.plans.bachelor.typed import SCORES, Records
+from matricula.plans.staging import stage
 from matricula.plans.star import Fact
-from tests.support import DAY1, bag, frame, plan_metrics
+from matricula.sources.warehouse import Table
+from tests.support import DAY1, bag, export_rows, final_plan, frame, plan_metrics
 from tests.test_buckets import shuffles
 
 
@@ -67,3 +69,14 @@ def test_bucketed_rows_get_their_applicant_id_in_place(spark, warehouse, set_opt
     for linked in offered:
         assert not any("priority" in plan for plan, _ in shuffles(linked))
         assert linked.where("applicant_id = -int(code_applicant)").count() == 2000
+
+
+def test_staged_rows_are_shuffled_and_sorted_once_to_be_typed(spark, warehouse, monkeypatch):
+    offered = []
+    monkeypatch.setattr(Table, "upsert", lambda table, rows, key, **how: offered.append(rows))
+    rows = export_rows(spark, SCORES.export, {"nomer": "1"}, {"nomer": "1 "}, {"nomer": "2"})
+    stage(warehouse, SCORES.export, rows)
+    SCORES.load(warehouse, DAY1)
+    plan = final_plan(offered[0])
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+    assert bag(offered[0].select("nomer")) == bag(zip("12"))
