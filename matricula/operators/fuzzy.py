@@ -6,7 +6,7 @@ the rest is scored in Python. No candidate list is capped, and no pair at the cu
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import partial
 from math import ceil, isqrt
 from typing import Self
@@ -23,6 +23,7 @@ from matricula.functions.fingerprints import (
 )
 from matricula.functions.masked_pairs import close_pairs, longest_short
 from matricula.functions.similarity import LONG_PAIR, best_candidates, similarity
+from matricula.operators.bloom import BloomFilter
 from matricula.operators.dedup import stack
 from matricula.operators.joins import TILE_ROWS, join_in_tiles, lookup, with_key_in
 from matricula.operators.rare_grams import GramFilter
@@ -54,6 +55,9 @@ class Search:
     characters: int
     cutoff: float
     tile_rows: int
+    _: KW_ONLY
+    # Whether a narrow search has settled values, which normally leaves few.
+    is_remainder: bool = False
 
     @classmethod
     def among(cls, texts: DataFrame, cutoff: float, tile_rows: int = TILE_ROWS, **more) -> Self:
@@ -164,7 +168,7 @@ class Search:
         """The same search, in which the settled values remain only as candidates."""
         marked = lookup(self.rows, settled.select("id", "closest"), ["id"])
         rows = marked.withColumn("is_value", F.expr("is_value AND closest IS NULL"))
-        return replace(self, rows=rows.drop("closest"))
+        return replace(self, rows=rows.drop("closest"), is_remainder=True)
 
     def _pairs(self, reach: str, most_unmatched: str) -> DataFrame:
         """The `meetings` that may be close enough: (id, text, other_id, other_text, ceiling).
@@ -231,6 +235,9 @@ class Search:
 
     def _shared(self, keys: DataFrame) -> DataFrame:
         """Most keys belong to one text only, or to no value, and need not be shuffled again."""
+        if self.is_remainder:
+            asked = BloomFilter.packed(self.rows.where("is_value"), "id").possible(keys)
+            keys = BloomFilter.stored(asked, ["key"]).possible(keys)
         holders = lookup(keys, self.rows.select("id", "is_value"), ["id"], "inner").groupBy("key")
         shared = holders.agg(F.expr("count(*) > 1 AND any(is_value) AS shared")).where("shared")
         return materialize(with_key_in(keys, shared, ["key"]), "shared")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from matricula.operators import fuzzy
 from matricula.operators.joins import split_by_key
 from matricula.operators.merge import offers_by_key
 from matricula.plans.bachelor import facts, marts
@@ -12,6 +13,7 @@ from matricula.plans.star import Fact
 from matricula.sources.warehouse import Table
 from tests.support import DAY1, bag, export_rows, final_plan, frame, plan_metrics
 from tests.test_buckets import shuffles
+from tests.test_fuzzy import CUTOFF, USES_SCHEMA, brute_closest, vocabulary
 
 
 @pytest.fixture(autouse=True)
@@ -80,3 +82,17 @@ def test_staged_rows_are_shuffled_and_sorted_once_to_be_typed(spark, warehouse,
     plan = final_plan(offered[0])
     assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
     assert bag(offered[0].select("nomer")) == bag(zip("12"))
+
+
+def test_only_the_keys_of_unsettled_spellings_are_shuffled_at_the_cutoff(spark, monkeypatch):
+    def watched(keys, *others, with_key_in=fuzzy.with_key_in):
+        shuffled.append(keys)
+        return with_key_in(keys, *others)
+
+    shuffled, values = [], [text + end for text in vocabulary(1)[::9] for end in ("вага", "вага.")]
+    values.append("Прикладная ботаника")
+    monkeypatch.setattr(fuzzy, "with_key_in", watched)
+    uses = frame(spark, USES_SCHEMA, [("f", value, 1) for value in values])
+    found = fuzzy.spelling_map(uses, CUTOFF, tile_rows=16).select("value", "closest")
+    assert bag(found) == bag((value, brute_closest(value, values)) for value in values)
+    assert shuffled[-1].count() < 100
