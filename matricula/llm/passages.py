@@ -122,6 +122,31 @@ def interval_join(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
     )
 
 
+def listed_joints(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for each of the texts' `joints`, with 1 or 0 for whether it `asks`."""
+    rows, joints = list_fields(docs["joints"])
+    columns = {name: joints[name] for name in ("min_hash", "first", "end")}
+    return _identified(docs, rows, **columns, asks=joints["asks"].cast(pa.int32()))
+
+
+def gathered_joints(joints: pa.RecordBatch) -> pa.RecordBatch:
+    """For each text: the `scattered` runs that have its joints, and the `origins` they ask for."""
+    joints = joints.sort_by([("doc_id", "ascending"), ("edition", "ascending")])
+    place = ("doc_id", "edition", "first", "end")
+    doc_id, edition, first, end = (numbers(joints[name]) for name in place)
+    opens = run_starts(doc_id, edition)
+    rows, starts = np.cumsum(opens) - 1, np.flatnonzero(opens)
+    low, high = overlaps(rows << 32 | first, rows << 32 | end)
+    scattered = struct_lists(low >> 32, len(starts), first=low & _POSITION, end=high & _POSITION)
+
+    origin = {name: numbers(joints[f"origin_{name}"]) for name in place}
+    asking = np.flatnonzero((numbers(joints["asks"]) > 0) & (origin["doc_id"] < doc_id))
+    asking = asking[np.lexsort([column[asking] for column in (*origin.values(), rows)])]
+    asking = asking[run_starts(*(column[asking] for column in (*origin.values(), rows)))]
+    origins = struct_lists(rows[asking], len(starts), **{n: origin[n][asking] for n in place})
+    return _identified(joints, starts, scattered=scattered, origins=origins)
+
+
 def pieces(docs: pa.RecordBatch, rule: Passages) -> pa.RecordBatch:
     """Each text's shingles in numbered pieces."""
     hashes = text_shingles(docs["text"], rule.shingle_words)

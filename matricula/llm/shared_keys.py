@@ -19,6 +19,13 @@ SAMPLED_ONE_IN = 128
 HOT_FROM = 4
 
 
+def hot_keys(docs: DataFrame, rows_of: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+    """The commonest keys in the `rows_of` a sample of the documents, `MOST_HOT_KEYS` at most."""
+    sample = rows_of(docs.where(F.pmod(F.xxhash64("doc_id"), SAMPLED_ONE_IN) == 0))
+    common = sample.groupBy(key).count().where(F.col("count") >= HOT_FROM)
+    return common.orderBy(F.desc("count"), key).limit(MOST_HOT_KEYS)
+
+
 def sharing_a_key(
     docs: DataFrame, rows_of: Callable[[DataFrame], DataFrame], key: str, **totals: Column
 ) -> DataFrame:
@@ -27,9 +34,7 @@ def sharing_a_key(
     Adds the key's number of `holders`, and the aggregates in `totals` over all of its rows. The key
     is a long and never null. Documents and rows have a `doc_id`. No documents give no rows.
     """
-    sample = rows_of(docs.where(F.pmod(F.xxhash64("doc_id"), SAMPLED_ONE_IN) == 0))
-    common = sample.groupBy(key).count().where(F.col("count") >= HOT_FROM)
-    hot = checkpoint(common.orderBy(F.desc("count"), key).limit(MOST_HOT_KEYS), "hot-keys")
+    hot = checkpoint(hot_keys(docs, rows_of, key), "hot-keys")
     rows = rows_of(docs).join(F.broadcast(hot.selectExpr(key, "true AS hot")), key, "left")
 
     lane = Window.partitionBy("lane")

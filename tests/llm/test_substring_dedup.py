@@ -3,9 +3,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from matricula.llm import passages, queries, shared_keys, substring_dedup
 from matricula.llm.arrays import find
@@ -283,6 +285,17 @@ def test_repeated_ids_null_ids_and_clashing_columns(spark):
     assert bag(result.select("doc_id", "text", "edition")) == bag((*row, "e") for row in rows)
 
 
+def test_the_windows_of_copies_are_not_stored_as_a_row_each(spark, monkeypatch):
+    def counted(writer, path, *others, parquet=DataFrameWriter.parquet, **named):
+        parquet(writer, path, *others, **named)
+        stored.append(ds.dataset(path.removeprefix("file:")).count_rows())
+
+    stored, docs = [], documents(spark, [prose(1, 3000)] * 10)
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    assert bag(remove_repeated_passages(docs).select("removed_words")) == {(0,): 1, (3000,): 9}
+    assert 0 < max(stored) < 1000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
