@@ -88,7 +88,14 @@ def load_facts(
     `bucketed` are the same rows before respelling, if they are stored in buckets by their unique
     key. Then only keys travel to a large applicant dimension, and the rows stay in their buckets.
     """
-    _store(partial(Fact.load, day=day), warehouse, respelled, applicants, programs, day, bucketed)
+
+    def write(fact: Fact, warehouse: Warehouse, linked: DataFrame) -> None:
+        if bucketed is None:
+            fact.load(warehouse, linked, day)
+        else:
+            fact.load_from(warehouse, bucketed[FACTS.index(fact)], linked, day)
+
+    _store(write, warehouse, respelled, applicants, programs, day, bucketed)
 
 
 def open_facts(

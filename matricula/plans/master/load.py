@@ -41,7 +41,8 @@ def _load_contract_fact(warehouse: Warehouse, day: date) -> None:
     table = warehouse.table(facts.CONTRACTS.table)
     (news,) = changes_for(table, [warehouse.table(typed.CONTRACTS.table)])
     if news.fresh:
-        load = partial(facts.CONTRACTS.load, warehouse, facts.contract_offers(news.rows), day)
+        offers = facts.contract_offers(news.rows)
+        load = partial(facts.CONTRACTS.load_from, warehouse, news.rows, offers, day)
         set_aside = partial(facts.quarantine_incomplete, warehouse, news.rows, day)
         side_by_side(warehouse.spark, [load, set_aside])
         table.note(marks([news]))
@@ -69,7 +70,8 @@ def _load_payment_facts(warehouse: Warehouse, day: date, on_orphan: str) -> None
         changes, rows, known = _unsettled(warehouse, fact)
         if any(news.fresh for news in changes):
             of_known, of_unknown = split_by_key(rows, known, ["applicant_code"])
-            offer = partial(fact.load, warehouse, facts.admitted(fact, of_known), day)
+            offers = facts.admitted(fact, of_known)
+            offer = partial(fact.load_from, warehouse, changes[0].rows, offers, day)
             set_aside = partial(facts.refuse, warehouse, fact, of_unknown, day)
             side_by_side(warehouse.spark, [offer, set_aside])
             # A row may stop waiting only once the fact has it.

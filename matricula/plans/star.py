@@ -135,12 +135,27 @@ class Fact:
 
         Only the versions that close and those that open are written, together in one write.
         """
+        self._apply(warehouse, offers, day, in_bulk=False)
+
+    def load_from(
+        self, warehouse: Warehouse, source: DataFrame, offers: DataFrame, day: date
+    ) -> None:
+        """`load` the offers that the stored rows in `source` give.
+
+        If those are many, they meet all open versions at once, without a copy or a list of keys.
+        """
+        if warehouse.table(self.table).is_swept_by(source):
+            self._apply(warehouse, offers, day, in_bulk=True)
+        else:
+            self.load(warehouse, offers, day)
+
+    def _apply(self, warehouse: Warehouse, offers: DataFrame, day: date, in_bulk: bool) -> None:
         batch = offers.select(self.key, *self.links, *self.attributes)
         table = warehouse.table(self.table)
         self.refuse_if_backdated(warehouse, day)
         if table.exists():
-            batch = materialize(batch, "offers")
-            stored = table.read(batch.select(self.key))
+            batch = batch if in_bulk else materialize(batch, "offers")
+            stored = table.read(None if in_bulk else batch.select(self.key))
             changes = version_changes(stored, batch, self.key, self.tracked, day)
         else:
             changes = opened_on(batch, day)
