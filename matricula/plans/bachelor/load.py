@@ -68,8 +68,10 @@ def _load_facts(warehouse: Warehouse, day: date) -> None:
     # A row is offered once, so it must find its ids even if it was typed after the last step.
     _load_dimensions(warehouse, day)
     records = Records(*(news.rows for news in changes))
-    named = None if all(n.is_whole for n in changes) else stack(records).select("code_applicant")
-    applicants = warehouse.table(dimensions.APPLICANTS.table).read(named)
+    members = warehouse.table(dimensions.APPLICANTS.table)
+    needs_all = all(news.is_whole for news in changes) or any(map(members.is_swept_by, records))
+    named = None if needs_all else stack(records).select("code_applicant")
+    applicants = members.read(named)
     spellings, known = map(warehouse.read, (SPELLING_TABLE, dimensions.PROGRAMS.table))
     offered = records.map(lambda rows: respelled(rows, spellings))
     if named is None and (applicants.isEmpty() or known.isEmpty()):
