@@ -13,7 +13,7 @@ from matricula.functions.text import literal, quoted
 from matricula.operators.dedup import stack
 from matricula.operators.quality import row_counts
 from matricula.plans.change_log import log_changes
-from matricula.plans.changes import compact
+from matricula.plans.changes import Changes, compact
 from matricula.plans.runs import Run, Step, StepResult, raise_first_error
 from matricula.plans.sql_views import View, view_statements
 from matricula.plans.staging import StagingMode, read_staged, stage_all, staging_table
@@ -206,21 +206,29 @@ def rehearse_load(
 
 
 def _rehearse(warehouse: Warehouse, feed: Feed, day: date, steps: list[Step]) -> DataFrame:
-    """The changed rows go to a sandbox. The mart is only counted, and nothing is sent anywhere."""
-    sandbox, layers = warehouse.sandbox(), {step.layer for step in steps}
+    """The changed rows go to a sandbox. The mart is only counted, and nothing is sent anywhere.
+
+    No figure depends on the refused rows, so they are not searched for.
+    """
+    sandbox, layers = warehouse.sandbox(quarantines=False), {step.layer for step in steps}
     if layers != {"mart"}:
         refuse_if_backdated(warehouse, feed, day)
     for step in (step for step in steps if step.layer != "mart"):
         step.action(sandbox, day)
 
-    counted = {}
+    counted, versioned = {}, {fact.table for fact in feed.facts}
     for table, offered in (feed.offers(sandbox) if "dds" in layers else {}).items():
         labels = (table.removeprefix(f"{feed.name}/"), "dds")
+        real, rehearsed = warehouse.table(table), sandbox.table(table)
         counted[*labels, "offered"] = offered
-        for moment, state in (("before", warehouse), ("after", sandbox)):
-            rows = counted[*labels, moment] = state.table(table).read_if_exists()
-            if rows is not None and "is_current" in rows.columns:
-                counted[*labels, f"closed_{moment}"] = rows.where("NOT is_current")
+        counted[*labels, "before"] = real.read_if_exists()
+        if table in versioned and rehearsed.exists():
+            # A load writes only the versions that open or close, and each that opens is a new row.
+            written = Changes.since(rehearsed, real.state().last_write).rows
+            counted[*labels, "opened"] = written.where("is_current")
+            counted[*labels, "closed"] = written.where("NOT is_current")
+        else:
+            counted[*labels, "after"] = rehearsed.read_if_exists()
     if "mart" in layers:
         labels = (feed.mart_table.removeprefix(f"{feed.name}/"), "mart")
         stored = counted[*labels, "before"] = warehouse.table(feed.mart_table).read_if_exists()
@@ -228,13 +236,13 @@ def _rehearse(warehouse: Warehouse, feed: Feed, day: date, steps: list[Step]) ->
         counted[*labels, "offered"] = feed.mart(sandbox, day)
         counted[*labels, "kept"] = stored.where(F.col("report_date") != day) if is_dated else None
 
-    figures = ("offered", "before", "after", "kept", "closed_before", "closed_after")
+    figures = ("offered", "before", "after", "kept", "opened", "closed")
     counts = row_counts(warehouse.spark, counted).toDF("table_name", "layer", "figure", "n")
     wide = counts.groupBy("table_name", "layer").agg(
         *(F.expr(f"max(if(figure = '{figure}', n, NULL)) AS {figure}") for figure in figures)
     )
-    wide = wide.withColumn("after", F.expr("coalesce(after, kept + offered)"))
-    return wide.withColumn("closed", F.expr("closed_after - zeroifnull(closed_before)")).selectExpr(
+    after = F.expr("coalesce(after, before + opened, kept + offered)")
+    return wide.withColumn("after", after).selectExpr(
         "table_name",
         "offered",
         "if(layer = 'mart', offered, after - before - zeroifnull(closed)) AS would_insert",

@@ -155,12 +155,14 @@ class Fact:
         self.refuse_if_backdated(warehouse, day)
         if table.exists():
             batch = batch if in_bulk else materialize(batch, "offers")
-            stored = table.read(None if in_bulk else batch.select(self.key))
+            needs_all = in_bulk or table.is_swept_by(batch)
+            stored = table.read(None if needs_all else batch.select(self.key))
             changes = version_changes(stored, batch, self.key, self.tracked, day)
         else:
             changes = opened_on(batch, day)
         last_id = self._newest(table)["last_id"]
-        changes = with_ids(changes, self.id_column, [self.key, "is_current"], after=last_id)
+        # With the partition column first, a table without buckets is written in this same order.
+        changes = with_ids(changes, self.id_column, ["is_current", self.key], after=last_id)
         table.upsert(changes, self.stored_key, **self._layout)
         table.note(self._newest(table))
 
