@@ -2,6 +2,7 @@
 
 A changed row takes one use from what it named and gives one to what it names now. The spelling map
 follows the tally, and the dimension is offered only the programs whose uses or spelling changed.
+After a large batch it is cheaper to count all uses again, and to offer every program.
 """
 
 from datetime import date
@@ -47,7 +48,7 @@ def _count_uses(warehouse: Warehouse) -> None:
     def uses(rows: DataFrame, sign: int) -> DataFrame:
         return rows.selectExpr(*PROGRAM_KEY, f"{sign} AS uses")
 
-    if any(news.is_whole for news in changes):
+    if any(news.is_whole or news.is_large for news in changes):
         everything = summed(*(uses(news.source.read(), 1) for news in changes))
         tally.replace(everything, progress=marks(changes))
         return

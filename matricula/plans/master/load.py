@@ -60,7 +60,8 @@ def _unsettled(warehouse: Warehouse, fact: Fact) -> tuple[list[Changes], DataFra
     if news.is_whole:
         return changes, news.rows, known.read()
     rows = replace_by_key(waiting_orphans(warehouse, fact).read(), news.rows, [fact.key])
-    return changes, rows, known.read(rows.select("applicant_code"))
+    named = None if known.is_swept_by(news.rows) else rows.select("applicant_code")
+    return changes, rows, known.read(named)
 
 
 def _load_payment_facts(warehouse: Warehouse, day: date, on_orphan: str) -> None:

@@ -22,7 +22,8 @@ class Members:
 
     Each member's winning claim is stored with its rank, so a changed row has only that to beat. The
     typed tables are searched only for members whose winner has been withdrawn, and without a
-    shuffle of the other rows. A member that no row names any more stays in the dimension.
+    shuffle of the other rows. A large batch nearly always withdraws some, so it has all winners
+    chosen again in one pass. A member that no row names any more stays in the dimension.
     """
 
     dimension: Dimension
@@ -52,7 +53,7 @@ class Members:
         def all_claims() -> DataFrame:
             return contest.claims(*(news.source.read() for news in changes))
 
-        if any(news.is_whole for news in changes):
+        if any(news.is_whole or news.is_large for news in changes):
             table.replace(contest.winners(all_claims()), **how)
         elif any(news.fresh for news in changes):
             before = (news.displaced(typed.key) for news, typed in zip(changes, self.sources))

@@ -85,7 +85,8 @@ class Dimension:
         """`load` only the members that are new or have changed."""
         table = warehouse.table(self.table)
         if table.exists():
-            touched = table.read(members.select(*self.key) if self.bucketed else None)
+            by_key = self.bucketed and not table.is_swept_by(members)
+            touched = table.read(members.select(*self.key) if by_key else None)
             members = materialize(with_key_not_in(members, touched, members.columns), "members")
             if members.isEmpty():
                 table.note(progress or {})
