lasting_views_export: stop reading facts and dimensions back after a write

Symptom: Every load scanned the fact and dimension rows that it had just written once more.
Evidence: The highest id and the newest day came from an aggregate of their own over each write, at one scan and two stages each, 21 times in this query.
Fix: Observe both values during the write. The write is read back only if Spark gives no observation, as when it drops an empty stage.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 6349 -> 4780 s, shuffle 10.75 -> 11.07 GB, spill 0.00 -> 0.00 GB, read 15.69 -> 13.89 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 17826 -> 12301 s, shuffle 61.65 -> 63.32 GB, spill 0.00 -> 0.00 GB, read 80.10 -> 72.67 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 446 -> 446 MB; with hot keys, at 1 GB of input CPU 6570 -> 5514 s, shuffle 10.70 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 15.62 -> 13.82 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -1,10 +1,12 @@
 """The dimensional layer: dimensions that are overwritten in place, and facts that keep versions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matricula.operators.history import VALIDITY, build_history, opened_on, version_changes
@@ -46,6 +48,20 @@ def _maxima(table: Table, **terms: str) -> dict[str, int]:
     return found | marks([news])
 
 
+def _write_with_maxima(
+    table: Table, write: Callable[[DataFrame], object], rows: DataFrame, **terms: str
+) -> None:
+    """Write `rows` and store the table's new `_maxima`, observed on the way and not read back."""
+    known, seen = _maxima(table, **terms), Observation()
+    write(rows.observe(seen, *(F.expr(f"max({term}) AS {name}") for name, term in terms.items())))
+    try:
+        found = {name: max(known[name], seen.get[name] or 0) for name in terms}
+    except (KeyError, Py4JJavaError):
+        # Spark drops a stage that turns out empty, and its observation with it.
+        found = _maxima(table, **terms)
+    table.note(found | {table.name: table.state().last_write})
+
+
 @dataclass(frozen=True)
 class Dimension:
     table: str
@@ -74,9 +90,8 @@ class Dimension:
         last_id = _maxima(table, last_id=self.id_column)["last_id"]
         touched = table.read_if_exists(members.select(*self.key))
         merged = merge_members(touched, members, self.key, self.id_column, day, last_id)
-        table.upsert(merged, self.key, bucket_by=self.bucket_by, progress=progress)
-        if table.state().buckets:
-            table.note(_maxima(table, last_id=self.id_column))
+        write = partial(table.upsert, key=self.key, bucket_by=self.bucket_by, progress=progress)
+        _write_with_maxima(table, write, merged, last_id=self.id_column)
         return table.read()
 
     def refresh(
@@ -164,8 +179,8 @@ class Fact:
         last_id = self._newest(table)["last_id"]
         # With the partition column first, a table without buckets is written in this same order.
         changes = with_ids(changes, self.id_column, ["is_current", self.key], after=last_id)
-        table.upsert(changes, self.stored_key, **self._layout)
-        table.note(self._newest(table))
+        write = partial(table.upsert, key=self.stored_key, **self._layout)
+        _write_with_maxima(table, write, changes, **self._watermarks)
 
     def set_aside(self, warehouse: Warehouse, rows: DataFrame, reason: str, day: date) -> None:
         """Quarantine typed rows that cannot be offered on `day`, for a reason given as SQL.
@@ -182,7 +197,12 @@ class Fact:
             raise BackdatedRunError(f"{self.table} has versions from {newest}, later than {day}")
 
     def _newest(self, table: Table) -> dict[str, int]:
-        return _maxima(table, last_day="unix_date(valid_from)", last_id=self.id_column)
+        return _maxima(table, **self._watermarks)
+
+    @property
+    def _watermarks(self) -> dict[str, str]:
+        """The SQL terms whose greatest values the next load starts from."""
+        return {"last_day": "unix_date(valid_from)", "last_id": self.id_column}
 
     @property
     def _layout(self) -> dict[str, list[str]]:
